@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import is_one_of, month_of
+from isotach.functions.times import month_of
 from isotach.functions.values import measures
 from isotach.model import POINT, SPEED_100M
-from isotach.operators.keys import distinct_values
+from isotach.operators.periods import touched_months
 from isotach.sinks.warehouse import Warehouse
 
 # `squares` is the sum of squared differences from the mean, which merges without cancellation.
@@ -41,8 +41,8 @@ class MonthlyWindSummary:
             )
         )
         if self.table.version():
-            touched = is_one_of("month", distinct_values(new_facts, month_of("ts")))
-            moments = _merge_pairs(moments.unionByName(self.table.read().where(touched)))
+            stored = self.table.read(month=touched_months(new_facts, "ts"))
+            moments = _merge_pairs(moments.unionByName(stored))
         self.table.replace_partitions(moments.hint("rebalance", "month"), tag=batch)
 
     def read(self) -> DataFrame:

@@ -2,25 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, datetime, timedelta
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literal
 from isotach.model import STORAGE_RANGES, StorageRange
 
 HOUR = timedelta(hours=1)
 MICROSECOND = timedelta(microseconds=1)
 MICROS_PER_HOUR = HOUR // MICROSECOND
 
-
-def time_literal(moment: datetime) -> str:
-    """SQL for a wall time. ``F.lit`` would read a datetime in the machine's time zone."""
-    return f"TIMESTAMP_NTZ'{moment.isoformat(sep=' ')}'"
-
-
-_EPOCH = time_literal(datetime(1970, 1, 1))
+_EPOCH = literal(datetime(1970, 1, 1))
 
 
 def micros_between(start: str, end: str) -> Column:
@@ -43,6 +38,16 @@ def on_whole_hour(time: str) -> Column:
     return F.expr(f"CAST({time} - {_EPOCH} AS INTERVAL HOUR) = {time} - {_EPOCH}")
 
 
+def is_before(time: str, moment: datetime) -> Column:
+    """Whether the timestamp lies strictly before a wall time."""
+    return F.expr(f"{time} < {literal(moment)}")
+
+
+def is_within(time: str, start: datetime, end: datetime) -> Column:
+    """Whether the timestamp lies from ``start`` up to, but not including, ``end``."""
+    return F.expr(f"{time} >= {literal(start)} AND {time} < {literal(end)}")
+
+
 def week_of(time: str) -> Column:
     """The Monday on which the timestamp's week starts."""
     return F.expr(f"trunc(date({time}), 'week')")
@@ -53,12 +58,6 @@ def month_of(time: str) -> Column:
     return F.expr(f"trunc(date({time}), 'month')")
 
 
-def is_one_of(name: str, days: Iterable[date]) -> Column:
-    """Whether a date column holds one of ``days``, in a form that prunes partitions."""
-    listed = ", ".join(f"DATE'{day.isoformat()}'" for day in days)
-    return F.expr(f"{name} IN ({listed})" if listed else "false")
-
-
 def delivered_late(grace_days: int) -> Column:
     """Whether ``loaded_at`` is at or past the midnight ``grace_days`` after ``time0``'s date."""
     return F.expr(f"datediff(date(loaded_at), date(time0)) >= {grace_days:d}")
@@ -66,12 +65,7 @@ def delivered_late(grace_days: int) -> Column:
 
 def storage_range(time: str, ranges: Sequence[StorageRange] = STORAGE_RANGES) -> Column:
     """The name of the storage range that takes the timestamp, or null if none does."""
-    cases = " ".join(
-        f"WHEN {time} >= {time_literal(span.start)} AND {time} < {time_literal(span.end)} "
-        f"THEN '{span.name}'"
-        for span in ranges
-    )
-    return F.expr(f"CASE {cases} END")
+    return F.coalesce(*(F.when(is_within(time, r.start, r.end), r.name) for r in ranges))
 
 
 def obs_date(time: str = "ts") -> Column:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach import model
-from isotach.functions.times import HOUR, time_literal
+from isotach.functions.times import HOUR, is_before
 from isotach.functions.values import measures
 from isotach.learning.correction import Correction, daily_waves
 from isotach.model import FACT_KEY, FREEZING_POINT
@@ -61,10 +61,10 @@ def estimate_hub_wind(facts: DataFrame, model_path: str, cutoff: datetime = CUTO
     cases = measures(
         facts, low=model.SPEED_10M, high=model.SPEED_100M, snow=model.SNOW_DENSITY
     ).where("low IS NOT NULL AND high IS NOT NULL")
-    training = cases.where(f"ts < {time_literal(cutoff)}").where(
+    training = cases.where(is_before("ts", cutoff)).where(
         " AND ".join(is_plausible(name, model.SPEED_100M) for name in ("low", "high"))
     )
-    later = cases.where(f"ts >= {time_literal(cutoff)}")
+    later = cases.where(~is_before("ts", cutoff))
     return HUB_WIND.backtest(training, later, model_path).selectExpr(
         *FACT_KEY, "float(high) AS actual_speed", "baseline AS baseline_speed", "predicted_speed"
     )
@@ -100,6 +100,6 @@ def _cases(facts: DataFrame, measure: str, cutoff: datetime) -> tuple[DataFrame,
         return with_context(rows, course, before=_HISTORY, after=LEAD).where("later IS NOT NULL")
 
     series = measures(facts, now=measure).where("now IS NOT NULL")
-    past = series.where(f"ts < {time_literal(cutoff)} AND {is_plausible('now', measure)}")
-    recent = series.where(f"ts >= {time_literal(cutoff - _HISTORY)}")
-    return cases(past), cases(recent).where(f"ts >= {time_literal(cutoff)}")
+    past = series.where(is_before("ts", cutoff)).where(is_plausible("now", measure))
+    recent = series.where(~is_before("ts", cutoff - _HISTORY))
+    return cases(past), cases(recent).where(~is_before("ts", cutoff))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.wind import with_derived_wind
-from isotach.model import DELIVERY_SCHEMA, FACT_KEY, VARIABLES
-from isotach.operators.keys import even_spans, months_of_weeks
-from isotach.operators.readings import align, latest_readings, usable, variable_mask
-from isotach.sinks.fact_table import INSERTED, UPDATED
+from isotach.model import FACT_KEY, VARIABLES
+from isotach.operators.deliveries import LATEST
+from isotach.operators.periods import even_spans, months_of_weeks
+from isotach.operators.readings import usable
+from isotach.sinks.fact_table import INSERTED, KEPT, LINEAGE, UPDATED
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
 
@@ -22,38 +23,30 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     readings makes the result independent of how deliveries are batched, ordered or repeated, so
     a stopped batch is simply applied again.
     """
-    path = warehouse.path("staging/latest_readings")
-    ledger = CellLedger(warehouse.spark, path, DELIVERY_SCHEMA, latest_readings)
-    touched = ledger.merge(usable(deliveries))
+    facts, path = warehouse.facts, warehouse.path("staging/latest_readings")
+    ledger = CellLedger(warehouse.spark, path, LATEST.schema, LATEST.settle)
+    touched = ledger.merge(LATEST.spread(usable(deliveries)))
 
-    facts = warehouse.facts
-    stored = facts.read(months_of_weeks(touched.weeks), outcome=True).selectExpr(
-        *FACT_KEY, f"struct({', '.join(VARIABLES)}) AS stored", "outcome"
+    current = LATEST.readings(touched.rows.withColumn("is_complete", LATEST.is_complete()))
+    stored = facts.read(months_of_weeks(touched.weeks), LINEAGE).selectExpr(
+        *FACT_KEY, *LINEAGE, f"struct({', '.join(VARIABLES)}) AS stored"
     )
-    is_new = F.expr(f"stored IS NULL AND delivered = {variable_mask()}") & facts.takes("ts")
+    merged = F.expr(f"struct({', '.join(f'coalesce({v}, stored.{v}) AS {v}' for v in VARIABLES)})")
+    is_new = F.expr("stored IS NULL AND is_complete") & facts.takes("ts")
     # A first reading marks a kept row as updated even if it is equal; later only changes count.
-    is_revised = F.expr(
-        f"stored IS NOT NULL AND coalesce({', '.join(VARIABLES)}) IS NOT NULL"
-        f" AND (outcome NOT IN ('{UPDATED}', '{INSERTED}') OR "
-        + " OR ".join(f"NOT (coalesce({v}, stored.{v}) <=> stored.{v})" for v in VARIABLES)
-        + ")"
-    )
+    is_first_reading = (F.col("outcome") == KEPT) & F.coalesce(*VARIABLES).isNotNull()
+    outcome = F.when(F.col("outcome") != INSERTED, UPDATED).otherwise(INSERTED)
     changes = (
-        align(touched.rows)
-        .withColumnRenamed("time0", "ts")
+        current.withColumnRenamed("time0", "ts")
         .join(stored, list(FACT_KEY), "left")
-        .where(is_new | is_revised)
-        .selectExpr(
-            *FACT_KEY,
-            *(f"coalesce({name}, stored.{name}) AS {name}" for name in VARIABLES),
-            f"if(stored IS NULL OR outcome = '{INSERTED}', '{INSERTED}', '{UPDATED}') AS outcome",
-        )
+        .withColumn("merged", merged)
+        .where(is_new | is_first_reading | F.expr("merged != stored"))
+        .select(*FACT_KEY, "merged.*", outcome.alias("outcome"), "completed_at")
     )
     facts.upsert(with_derived_wind(changes))
 
 
 def apply_backlog(warehouse: Warehouse, deliveries: DataFrame, batches: int) -> None:
     """Apply many days of deliveries, oldest first, in up to ``batches`` of about equal size."""
-    for first, last in even_spans(deliveries, "loaded_at", batches):
-        batch = deliveries.where(f"date(loaded_at) BETWEEN DATE'{first}' AND DATE'{last}'")
-        apply_deliveries(warehouse, batch)
+    for span in even_spans(deliveries, "loaded_at", batches):
+        apply_deliveries(warehouse, deliveries.where(span.holds("loaded_at")))

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literals
+from isotach.functions.times import cal_year
 from isotach.functions.values import missing_as_null
 from isotach.model import FACT_COLUMNS, FACT_KEY, MEASURES, POINT
 from isotach.sinks.fact_table import UNROUTED, FactTable
 from isotach.sinks.warehouse import Warehouse
-from isotach.workspace import side_by_side
+from isotach.workspace import store
 
 PIECE = ("cal_year", "measure_name")
 
@@ -22,7 +26,7 @@ def range_contents(table: FactTable) -> DataFrame:
     """What each storage range holds on disk, and what was set aside as 'unrouted'."""
     stored = table.files.read().selectExpr("storage_range AS range_name", *FACT_COLUMNS)
     set_aside = table.rejected().selectExpr("reason AS range_name", *FACT_COLUMNS)
-    names = ", ".join(f"'{name}'" for name in [*(span.name for span in table.ranges), UNROUTED])
+    names = literals([*(span.name for span in table.ranges), UNROUTED])
     every_range = stored.sparkSession.sql(f"SELECT explode(array({names})) AS range_name")
     by_point = (
         stored.unionByName(missing_as_null(set_aside.where(f"reason = '{UNROUTED}'"), *MEASURES))
@@ -50,47 +54,51 @@ def range_contents(table: FactTable) -> DataFrame:
 def split_by_year_and_measure(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store each year of each measure in a folder of its own, and return the pieces.
 
-    Missing values are kept as nulls, so every piece has all the keys of its year. Raises
-    :class:`LayoutMismatch` unless the written pieces reassemble to ``facts``.
+    Missing values are kept as nulls, so every piece has all the keys of its year. The rows are
+    gathered by year once, while they are wide; each measure is then a columnar copy of that.
     """
-    cleaned = missing_as_null(facts, *MEASURES)
-    # Rows are gathered by year while they are wide, so each key is shuffled once, not 12 times.
-    by_year = cleaned.withColumn("cal_year", F.year("ts")).hint("rebalance", "cal_year")
-    values = by_year.unpivot([*FACT_KEY, "cal_year"], list(MEASURES), "measure_name", "value")
-    pieces, expected = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.publish("products/facts_by_measure", values, PIECE),
-        lambda: _fingerprint(cleaned),
-    )
-    found = _fingerprint(reassemble(pieces))
-    if found != expected:
-        raise LayoutMismatch(f"the pieces give {found}, but the facts give {expected}")
-    return pieces
+    cleaned = missing_as_null(facts, *MEASURES).select("*", cal_year())
+    by_year = store(cleaned.hint("rebalance", "cal_year"), "years").rows
+    columns = [
+        by_year.selectExpr(*FACT_KEY, f"{name} AS value", "cal_year", f"'{name}' AS measure_name")
+        for name in MEASURES
+    ]
+    return warehouse.publish("products/facts_by_measure", reduce(DataFrame.union, columns), PIECE)
 
 
 def reassemble(pieces: DataFrame) -> DataFrame:
     """Put the pieces of :func:`split_by_year_and_measure` back together as fact rows."""
-    numbers = " ".join(f"WHEN '{name}' THEN {i}" for i, name in enumerate(MEASURES))
-    return (
-        pieces.withColumn("no", F.expr(f"CASE measure_name {numbers} END"))
-        .groupBy(*FACT_KEY)
-        .agg(*(F.expr(f"max(if(no = {i}, value, NULL)) AS {m}") for i, m in enumerate(MEASURES)))
-    )
+    values = (F.expr(f"max(value) FILTER (WHERE measure_name = '{m}') AS {m}") for m in MEASURES)
+    return pieces.groupBy(*FACT_KEY).agg(*values)
 
 
-def piece_contents(pieces: DataFrame) -> DataFrame:
-    """Rows, values, extremes and mean of each piece."""
-    return pieces.groupBy(*PIECE).agg(
+def verified_contents(pieces: DataFrame, facts: DataFrame) -> DataFrame:
+    """Rows, values, extremes and mean of each piece, once they are known to give back ``facts``.
+
+    The pieces reassemble to the facts exactly if each holds its year's keys, with its measure's
+    value at each. Counts and checksums show that without a shuffle of the rows. Raises
+    :class:`LayoutMismatch`, naming a piece, if any differs.
+    """
+    found = pieces.groupBy(*PIECE).agg(
         F.expr("count(*) AS row_count"),
         F.expr("count(value) AS value_count"),
         F.expr("min(value) AS min_value"),
         F.expr("max(value) AS max_value"),
         F.expr("avg(value) AS mean_value"),
+        _fingerprint("value").alias("found"),
+    )
+    expected = (
+        missing_as_null(facts, *MEASURES)
+        .groupBy(cal_year())
+        .agg(*(_fingerprint(name).alias(name) for name in MEASURES))
+        .unpivot("cal_year", list(MEASURES), "measure_name", "expected")
     )
+    compared = store(found.join(expected, list(PIECE), "full"), "pieces").rows
+    if wrong := compared.where("found IS DISTINCT FROM expected").first():
+        raise LayoutMismatch(f"{wrong.measure_name} of {wrong.cal_year} differs from the facts")
+    return compared.drop("found", "expected")
 
 
-def _fingerprint(facts: DataFrame) -> Row:
-    """The number of rows and a checksum that does not depend on their order."""
-    # A hash passes over nulls, so they are spelled as NaN to keep each value in its place.
-    columns = ", ".join([*FACT_KEY, *(f"coalesce({name}, float('nan'))" for name in MEASURES)])
-    return facts.selectExpr("count(*) AS rows", f"bit_xor(xxhash64({columns})) AS checksum").first()
+def _fingerprint(value: str) -> Column:
+    """The number of rows, and a checksum of keys and values that ignores their order."""
+    return F.expr(f"array(count(*), bit_xor(xxhash64({', '.join(FACT_KEY)}, {value})))")

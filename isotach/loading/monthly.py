@@ -17,12 +17,14 @@ from typing import TypeVar
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row, SparkSession
 
-from isotach.loading.staging import stage_slices
+from isotach.loading.publishers import Publisher
 from isotach.model import LOAD_BOX, Box, FileMonth
+from isotach.operators.periods import touched_months
 from isotach.operators.readings import assemble
 from isotach.quality import gates
+from isotach.sinks.fact_table import FactTable, Insert
 from isotach.sinks.warehouse import Warehouse
-from isotach.sources.listing import MonthUnavailable, require_published
+from isotach.sources.listing import MonthUnavailable
 
 LOADED, REJECTED, UNAVAILABLE = "loaded", "rejected", "unavailable"
 
@@ -78,18 +80,13 @@ class RunOutcome:
 
 
 class MonthlyLoad:
-    """Loads months of ``slices`` into a warehouse, once ``listing`` shows them as published."""
+    """Loads a publisher's months into a warehouse."""
 
     def __init__(
-        self,
-        warehouse: Warehouse,
-        listing: DataFrame,
-        slices: DataFrame,
-        settings: LoadSettings = LoadSettings(),
+        self, warehouse: Warehouse, publisher: Publisher, settings: LoadSettings = LoadSettings()
     ) -> None:
         self._warehouse = warehouse
-        self._listing = listing
-        self._slices = slices
+        self._publisher = publisher
         self._settings = settings
 
     def run(self, run_date: date, run_id: str | None = None) -> RunOutcome:
@@ -101,7 +98,7 @@ class MonthlyLoad:
         month = FileMonth.loaded_on(run_date)
         outcome = RunOutcome(run_id or uuid.uuid4().hex, run_date, month.year, month.month)
         try:
-            self._retried("marker check", lambda: require_published(self._listing, month))
+            self._retried("marker check", lambda: self._publisher.require_published(month))
         except MonthUnavailable as absence:
             outcome = replace(outcome, problem=str(absence))
         else:
@@ -127,13 +124,14 @@ class MonthlyLoad:
         staged_by = f"{month.year}-{month.month}.{uuid.uuid5(uuid.NAMESPACE_OID, outcome.run_id)}"
 
         def stage() -> None:
-            if not (staging.last_tag() or "").startswith(staged_by):
+            if not staging.last_tag().startswith(staged_by):
                 tag = f"{staged_by}.{staging.version()}"
-                stage_slices(self._warehouse, self._slices, month, box=box, tag=tag)
+                self._publisher.stage(self._warehouse, month, box, tag)
 
         self._retried("staging", stage)
         checks = gates.staging_checks(box, self._settings.row_floor)
-        report = self._gate("staging", gates.run_checks_by_variable(staging.read(), checks), outcome)
+        results = gates.run_checks_by_variable(staging.read(), checks)
+        report = self._gate("staging", results, outcome)
         failures = [check for check in report if not check.passed]
         return replace(
             outcome,
@@ -144,9 +142,8 @@ class MonthlyLoad:
         )
 
     def _insert(self, outcome: RunOutcome) -> RunOutcome:
-        facts = self._warehouse.facts
-        rows = assemble(self._warehouse.staging.read())
-        insert = self._retried("insert", lambda: facts.insert(rows, unique_keys=True))
+        facts, staged = self._warehouse.facts, self._warehouse.staging.read()
+        insert = self._retried("insert", lambda: insert_readings(facts, staged))
         checks = gates.fact_checks(self._settings.box, self._settings.row_floor)
         report = self._gate("fact", gates.run_checks(facts.read(), checks), outcome)
         return replace(
@@ -175,6 +172,12 @@ class MonthlyLoad:
         return work()
 
 
+def insert_readings(facts: FactTable, readings: DataFrame) -> Insert:
+    """Assemble staged readings into wide rows, and insert those that the table lacks."""
+    months = touched_months(readings, "time0")
+    return facts.insert(assemble(readings), unique_keys=True, months=months)
+
+
 def monthly_run_dates(first: date, last: date) -> Iterator[date]:
     """The first of every month from ``first`` to ``last``."""
     for index in range(first.year * 12 + first.month - 1, last.year * 12 + last.month):

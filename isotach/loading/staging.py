@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -11,8 +12,19 @@ from isotach.operators.grid import flatten, is_well_formed, of_file_month
 from isotach.operators.readings import is_variable
 from isotach.quality.slice_audits import with_verdict
 from isotach.sinks.warehouse import Warehouse
-from isotach.sources import bulk_text, netcdf
-from isotach.workspace import cached, side_by_side
+from isotach.sources import bulk_text
+from isotach.sources.grid_files import GridFiles
+from isotach.workspace import cached, session_settings, side_by_side
+
+# By default Spark counts every file as 4 MB, and so gives a task only 32 files however small.
+_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
+
+
+class Staged(NamedTuple):
+    """What a staging job wrote: the cells, and what it sent to quarantine."""
+
+    cells: DataFrame
+    refused: DataFrame
 
 
 def stage_slices(
@@ -23,48 +35,70 @@ def stage_slices(
     box: Box = LOAD_BOX,
     variables: Sequence[str] = VARIABLES,
     tag: str = "",
-) -> DataFrame:
-    """Replace the staged cells of ``variables`` by those of a file month, and return them.
+) -> Staged:
+    """Replace the staged cells of ``variables`` by those of a file month, without a shuffle.
 
     A variable without slices in that month ends up empty. Malformed slices go to quarantine.
     """
     wanted = of_file_month(slices, month).where(is_variable(variables))
-    # Slices are spread over the writers while they are still packed, at a tenth of the bytes.
-    cells = flatten(wanted.hint("rebalance", "var_name"), box)
-    malformed = with_verdict(wanted.where(~is_well_formed()))
-    staged, _ = side_by_side(
+    cells, refused = side_by_side(
         warehouse.spark,
-        lambda: warehouse.staging.replace_partitions(cells, tag, even_if_empty=variables),
-        lambda: warehouse.quarantine("slices", malformed),
+        lambda: warehouse.staging.replace_partitions(
+            flatten(wanted, box), tag, even_if_empty=variables
+        ),
+        lambda: warehouse.quarantine("slices", with_verdict(wanted.where(~is_well_formed()))),
     )
-    return staged
+    return Staged(cells, refused)
 
 
-def stage_grid_files(
-    warehouse: Warehouse, folder: str, box: Box = LOAD_BOX
-) -> tuple[DataFrame, DataFrame]:
-    """Stage the NetCDF files under ``folder``, decoding each once.
+def stage_grid_files(warehouse: Warehouse, folder: str, box: Box = LOAD_BOX) -> Staged:
+    """Stage every NetCDF file under ``folder``, keeping with each cell the ``path`` of its file."""
 
-    Returns the staged cells, each with the ``path`` of its file, and the quarantined files.
-    """
-    spark = warehouse.spark
-    with cached(netcdf.read_grid_files(spark, folder)) as slices:
-        readable = slices.where("problem IS NULL").hint("rebalance", "var_name")
-        cells = flatten(readable, box, keep=["path"])
-        staged = warehouse.publish("staging/file_cells", cells, ["var_name"])
-        unreadable = slices.where("problem IS NOT NULL").select("path", "problem")
-        refused = unreadable.unionByName(netcdf.empty_files(spark, folder))
-        return staged, warehouse.quarantine("grid_files", refused)
+    def write(cells: DataFrame) -> DataFrame:
+        return warehouse.publish("staging/file_cells", cells, ["var_name"])
+
+    return _stage_files(warehouse, [folder], box, write)
 
 
-def stage_bulk_text(warehouse: Warehouse, folder: str) -> tuple[DataFrame, DataFrame]:
-    """Stage the lines of the bulk-load files under ``folder``.
+def stage_month_files(
+    warehouse: Warehouse, paths: Sequence[str], box: Box = LOAD_BOX, tag: str = ""
+) -> Staged:
+    """Replace the staged cells of all variables by those of one month's NetCDF files."""
 
-    Returns the staged rows and the quarantined lines, both with their ``path`` and ``line_no``.
+    def write(cells: DataFrame) -> DataFrame:
+        return warehouse.staging.replace(cells.where(is_variable()), tag)
+
+    return _stage_files(warehouse, paths, box, write)
+
+
+def stage_bulk_text(warehouse: Warehouse, folder: str) -> Staged:
+    """Stage the lines of the bulk-load files under ``folder``, reading each file once.
+
+    Staged rows and quarantined lines both keep their ``path`` and ``line_no``.
     """
-    lines = bulk_text.read_numbered_lines(warehouse.spark, folder)
-    with cached(bulk_text.parse_lines(lines.hint("rebalance", "var_name"))) as parsed:
-        accepted = parsed.where("problem IS NULL").drop("line_text", "problem")
-        staged = warehouse.publish("staging/text_cells", accepted, ["var_name"])
-        rejected = parsed.where("problem IS NOT NULL").drop(*bulk_text.FIELD_TYPES)
-        return staged, warehouse.quarantine("lines", rejected)
+    lines = bulk_text.parse_lines(bulk_text.read_lines(warehouse.spark, folder))
+    with session_settings(warehouse.spark, _MANY_SMALL_FILES), cached(lines):
+        numbered = bulk_text.with_line_numbers(lines)
+        accepted = numbered.where("problem IS NULL").drop("line_text", "problem")
+        rejected = numbered.where("problem IS NOT NULL").drop(*bulk_text.FIELD_TYPES)
+        cells, refused = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.publish("staging/text_cells", accepted, ["var_name"]),
+            lambda: warehouse.quarantine("lines", rejected),
+        )
+    return Staged(cells, refused)
+
+
+def _stage_files(
+    warehouse: Warehouse, paths: Sequence[str], box: Box, write: Callable[[DataFrame], DataFrame]
+) -> Staged:
+    """Decode each file once, ``write`` its cells, and quarantine the unreadable files."""
+    files = GridFiles(warehouse.spark, paths)
+    with session_settings(warehouse.spark, _MANY_SMALL_FILES), cached(files.slices(box)) as slices:
+        unreadable = slices.where("problem IS NOT NULL").select("path", "problem")
+        cells, refused = side_by_side(
+            warehouse.spark,
+            lambda: write(flatten(slices, box, keep=["path"])),
+            lambda: warehouse.quarantine("grid_files", unreadable.unionByName(files.empty())),
+        )
+    return Staged(cells, refused)

@@ -12,7 +12,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import time_literal
+from isotach.functions.literals import literal
 from isotach.functions.values import is_present, present
 from isotach.model import GRID_STEP, POINT, Box, FileMonth
 
@@ -50,7 +50,7 @@ def flatten(slices: DataFrame, box: Box | None = None, keep: Sequence[str] = ())
 def maps_at(slices: DataFrame, label: datetime) -> DataFrame:
     """Every variable's map at one exact time label; of repeated values the smallest is shown."""
     return (
-        flatten(slices.where(f"time0 = {time_literal(label)}"))
+        flatten(slices.where(f"time0 = {literal(label)}"))
         .groupBy("var_name", *POINT)
         .agg(F.expr("min(reading) AS reading"), F.expr("count(*) AS copies"))
     )
@@ -64,7 +64,7 @@ def pack_tiles(facts: DataFrame, measure: str) -> DataFrame:
     """
     side = TILE_SIDE
     slot = f"int((lat - floor(lat)) * {side * side} + (lon - floor(lon)) * {side})"
-    dense = ", ".join(f"by_slot[{index}]" for index in range(side * side))
+    dense = f"transform(sequence(0, {side * side - 1}), slot -> by_slot[slot])"
     return (
         facts.where(" AND ".join(f"{axis} * {side} = rint({axis} * {side})" for axis in POINT))
         .withColumns({"slot": F.expr(slot), "value": present(measure)})
@@ -72,7 +72,6 @@ def pack_tiles(facts: DataFrame, measure: str) -> DataFrame:
         # Fact keys are unique, so a group has at most one row per slot.
         .agg(F.expr("collect_list(if(value IS NULL, NULL, struct(slot, value))) AS filled"))
         .withColumn("by_slot", F.map_from_entries("filled"))
-        .selectExpr(
-            "ts", "tile_lat", "tile_lon", f"array({dense}) AS cells", "size(filled) AS value_count"
-        )
+        .withColumns({"cells": F.expr(dense), "value_count": F.size("filled")})
+        .drop("filled", "by_slot")
     )

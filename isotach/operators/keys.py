@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from datetime import date, timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,11 +14,20 @@ class KeyViolation(ValueError):
     """Rows that should have a primary key repeat it or lack part of it."""
 
 
+def pick_per_key(rows: DataFrame, key: Sequence[str], *picks: Column) -> DataFrame:
+    """Group by ``key`` for aggregates that pick the least or greatest of a struct.
+
+    Unlike a window, an aggregate shrinks a key that is sent over and over to one row in every
+    task before the shuffle. Spark computes these by sorting and compares the first grouping
+    column cheapest, so a hash of the key goes in front.
+    """
+    return rows.groupBy(F.xxhash64(*key).alias("key_hash"), *key).agg(*picks).drop("key_hash")
+
+
 def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """Keep one whole row per key: the least by its other columns, so that reruns agree."""
-    others = ", ".join(name for name in rows.columns if name not in key)
-    least = rows.groupBy(*key).agg(F.expr(f"min(struct({others})) AS least"))
-    return least.selectExpr(*key, "least.*")
+    others = F.struct(*(name for name in rows.columns if name not in key))
+    return pick_per_key(rows, key, F.min(others).alias("least")).select(*key, "least.*")
 
 
 def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
@@ -31,27 +39,6 @@ def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
         raise KeyViolation(f"({', '.join(key)}, rows) = {example[0]} breaks the primary key")
 
 
-def distinct_values(rows: DataFrame, period: Column) -> list:
-    """The weeks or months that ``rows`` touch. The calendar bounds the size of the list."""
-    return [value for (value,) in rows.select(period).distinct().collect() if value is not None]
-
-
-def months_of_weeks(weeks: Iterable[date]) -> list[date]:
-    """The first days of the months that weeks, given by their Mondays, reach into."""
-    return sorted({(week + timedelta(days)).replace(day=1) for week in weeks for days in (0, 6)})
-
-
-def even_spans(rows: DataFrame, time: str, count: int) -> list[tuple[date, date]]:
-    """The first and last date of up to ``count`` successive spans with about equally many rows."""
-    rows_by_day = sorted(rows.groupBy(F.to_date(time)).count().collect())
-    total, before = sum(day_rows for _, day_rows in rows_by_day), 0
-    days_by_span: dict[int, list[date]] = {}
-    for day, day_rows in rows_by_day:
-        days_by_span.setdefault(before * count // total, []).append(day)
-        before += day_rows
-    return [(days[0], days[-1]) for days in days_by_span.values()]
-
-
 def salted_join(
     series: DataFrame, users: DataFrame, on: Sequence[str], salts: int = SALTS
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Staged readings: which are usable, which repeat wins, and their alignment into wide rows."""
+"""Staged readings: which are usable, and their alignment into wide rows."""
 
 from __future__ import annotations
 
@@ -7,25 +7,22 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literals
 from isotach.functions.values import is_present, missing_as_null
 from isotach.functions.wind import with_derived_wind
-from isotach.model import CELL, DERIVED_WIND, VARIABLES, WIND_COMPONENTS
+from isotach.model import CELL, DERIVED_WIND, POINT, VARIABLES, WIND_COMPONENTS
 
 READING_KEY = (*CELL, "var_name")
 
 
-def _quoted(variables: Sequence[str]) -> str:
-    return ", ".join(f"'{name}'" for name in variables)
-
-
 def is_variable(variables: Sequence[str] = VARIABLES) -> Column:
     """Whether ``var_name`` is exactly one of ``variables``; case and blanks count."""
-    return F.expr(f"var_name IN ({_quoted(variables)})")
+    return F.expr(f"var_name IN ({literals(variables)})")
 
 
 def each_variable() -> Column:
     """Repeats a row for every variable, as ``var_no`` (from 0) and ``var_name``."""
-    return F.expr(f"posexplode(array({_quoted(VARIABLES)})) AS (var_no, var_name)")
+    return F.expr(f"posexplode(array({literals(VARIABLES)})) AS (var_no, var_name)")
 
 
 def all_variables(spark: SparkSession) -> DataFrame:
@@ -40,68 +37,52 @@ def variable_mask(variables: Sequence[str] = VARIABLES) -> int:
 
 def usable(readings: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The rows of ``variables`` that have a whole key. A missing reading stays, as null."""
-    keyed = readings.where(is_variable(variables)).where("time0 IS NOT NULL")
-    return missing_as_null(keyed.where(is_present("lat", "lon")), "reading")
+    return missing_as_null(readings.where(is_variable(variables) & _has_key()), "reading")
 
 
 def unusable(readings: DataFrame) -> DataFrame:
     """The rows that :func:`usable` drops, with the ``reason``."""
-    has_key = F.col("time0").isNotNull() & is_present("lat", "lon")
-    key_problem = F.when(has_key, None).otherwise("null_key")
+    key_problem = F.when(_has_key(), None).otherwise("null_key")
     reason = F.when(is_variable(), key_problem).otherwise("unknown_variable")
     return readings.withColumn("reason", reason).where("reason IS NOT NULL")
 
 
-# The three rules below are aggregates rather than windows, so a cell that is sent over and over
-# shrinks to one row in every task before anything is shuffled.
-
-
 def smallest_readings(readings: DataFrame) -> DataFrame:
     """Per variable and cell the smallest reading; null only if all are."""
     return readings.groupBy(*READING_KEY).agg(F.expr("min(reading) AS reading"))
 
 
-def latest_readings(deliveries: DataFrame) -> DataFrame:
-    """Per variable and cell the reading delivered last, ties to the greatest.
-
-    A delivery without a reading wins only if no delivery has one.
-    """
-    return _winners(deliveries, "max(struct(reading IS NOT NULL, loaded_at, reading))")
-
-
-def first_deliveries(deliveries: DataFrame) -> DataFrame:
-    """Per variable and cell the first delivery, even a null one; ties to the smallest reading."""
-    return _winners(deliveries, "min(struct(loaded_at, reading IS NULL, reading))")
+def align(
+    readings: DataFrame, variables: Sequence[str] = VARIABLES, value: str = "reading"
+) -> DataFrame:
+    """One wide row per cell of usable readings, with each variable's smallest ``value``.
 
-
-def _winners(deliveries: DataFrame, choice: str) -> DataFrame:
-    chosen = deliveries.groupBy(*READING_KEY).agg(F.expr(f"{choice} AS winner"))
-    return chosen.selectExpr(*READING_KEY, "winner.reading", "winner.loaded_at")
-
-
-def align(readings: DataFrame, variables: Sequence[str] = VARIABLES, *also: Column) -> DataFrame:
-    """One wide row per cell of usable readings, with each variable's smallest reading.
-
-    ``delivered`` has a bit for every variable that has a row there, even a null one, and
-    ``also`` adds further aggregates. One shuffle does the work of joining a table per variable,
-    and repeats, which would multiply in such joins, collapse before it.
+    ``delivered`` has a bit for every variable that has a row there, even a null one. One shuffle
+    does the work of joining a table per variable, and repeats, which would multiply in such
+    joins, collapse before it.
     """
-    bits = " ".join(f"WHEN '{name}' THEN {variable_mask([name])}" for name in variables)
+    bits = {name: variable_mask([name]) for name in variables}
+    cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
     smallest = [
-        F.expr(f"min(if(var_bit = {variable_mask([name])}, reading, NULL)) AS {name}")
-        for name in variables
+        F.expr(f"min({value}) FILTER (WHERE var_bit = {bit}) AS {name}")
+        for name, bit in bits.items()
     ]
     return (
-        readings.withColumn("var_bit", F.expr(f"CASE var_name {bits} ELSE 0 END"))
+        readings.withColumn("var_bit", F.expr(f"CASE var_name {cases} ELSE 0 END"))
         .groupBy(*CELL)
-        .agg(*smallest, F.expr("bit_or(var_bit) AS delivered"), *also)
+        .agg(*smallest, F.expr("bit_or(var_bit) AS delivered"))
     )
 
 
+def by_variable(wide: DataFrame, keep: Sequence[str], value: str = "reading") -> DataFrame:
+    """The way back from wide rows: ``keep``, ``var_name`` and ``value``, where it is not null."""
+    return wide.unpivot(list(keep), list(VARIABLES), "var_name", value).where(F.isnotnull(value))
+
+
 def complete_cells(readings: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
     """The wide rows of cells that all ``variables`` were staged for, as an inner join gives."""
     aligned = align(usable(readings, variables), variables)
-    return aligned.where(f"delivered = {variable_mask(variables)}").drop("delivered")
+    return aligned.where(F.col("delivered") == variable_mask(variables)).drop("delivered")
 
 
 def derive_wind(readings: DataFrame) -> DataFrame:
@@ -118,3 +99,7 @@ def as_facts(wide: DataFrame) -> DataFrame:
 def assemble(readings: DataFrame) -> DataFrame:
     """Fact rows for the cells that have all eight variables, one per key."""
     return as_facts(complete_cells(readings))
+
+
+def _has_key() -> Column:
+    return F.isnotnull("time0") & is_present(*POINT)

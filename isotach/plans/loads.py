@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from isotach.functions.times import cal_year
 from isotach.loading import layouts
 from isotach.loading.daily import apply_backlog
-from isotach.loading.monthly import MonthlyLoad, outcome_table
+from isotach.loading.monthly import MonthlyLoad, insert_readings, outcome_table
+from isotach.loading.publishers import SliceArchive
 from isotach.model import FACT_KEY, SPEED_100M, Box
 from isotach.operators import readings
 from isotach.operators.grid import pack_tiles
@@ -32,13 +33,17 @@ def warehouse_with_facts(spark: SparkSession, data_dir: str, output: str | None)
     return warehouse
 
 
+def slice_archive(spark: SparkSession, data_dir: str) -> SliceArchive:
+    """The months that ``source_objects`` lists and ``grid_slices`` holds."""
+    return SliceArchive(SOURCE_OBJECTS.read(spark, data_dir), GRID_SLICES.read(spark, data_dir))
+
+
 def monthly_load(
     spark: SparkSession, data_dir: str, run_date: date = FIRST_RUN, output: str | None = None
 ) -> DataFrame:
     """Load the month before the run date through its gates, and return the fact table."""
     warehouse = warehouse_with_facts(spark, data_dir, output)
-    listing, slices = SOURCE_OBJECTS.read(spark, data_dir), GRID_SLICES.read(spark, data_dir)
-    MonthlyLoad(warehouse, listing, slices).run(run_date)
+    MonthlyLoad(warehouse, slice_archive(spark, data_dir)).run(run_date)
     return warehouse.facts.read()
 
 
@@ -51,8 +56,7 @@ def catchup_backfill(
 ) -> DataFrame:
     """Do all monthly runs of a period, oldest first, and report what each loaded or why not."""
     warehouse = warehouse_with_facts(spark, data_dir, output)
-    listing, slices = SOURCE_OBJECTS.read(spark, data_dir), GRID_SLICES.read(spark, data_dir)
-    outcomes = MonthlyLoad(warehouse, listing, slices).catch_up(first_run, last_run)
+    outcomes = MonthlyLoad(warehouse, slice_archive(spark, data_dir)).catch_up(first_run, last_run)
     return outcome_table(spark, outcomes).drop("unrouted_rows", "run_id", "problem")
 
 
@@ -75,7 +79,7 @@ def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None =
     staged, before = STAGED_READINGS.read(spark, data_dir), warehouse.facts.read()
     insert, _ = side_by_side(
         spark,
-        lambda: warehouse.facts.insert(readings.assemble(staged), unique_keys=True),
+        lambda: insert_readings(warehouse.facts, staged),
         lambda: warehouse.quarantine("readings", readings.unusable(staged)),
     )
     return before.selectExpr("*", "false AS is_new").union(insert.rows.select("*", F.lit(True)))
@@ -87,7 +91,7 @@ def daily_upsert(
     """Apply the daily deliveries to the fact table, and return it with each row's outcome."""
     warehouse = warehouse_with_facts(spark, data_dir, output)
     apply_backlog(warehouse, STAGED_READINGS.read(spark, data_dir), batches)
-    return warehouse.facts.read(outcome=True)
+    return warehouse.facts.read(also=["outcome"])
 
 
 def fact_partitioned_write(
@@ -118,7 +122,7 @@ def fact_split_by_year_and_measure(
     """Store the facts by year and measure, verify the pieces, and report what each holds."""
     facts = WEATHER_FACTS.read(spark, data_dir)
     pieces = layouts.split_by_year_and_measure(Warehouse(spark, output), facts)
-    return layouts.piece_contents(pieces)
+    return layouts.verified_contents(pieces, facts)
 
 
 def fact_to_grid_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

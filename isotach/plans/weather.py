@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.analytics import analogs, climate, gap_fill, maps, spells, weather_systems, wind_field
 from isotach.analytics.monthly_summary import MonthlyWindSummary
-from isotach.functions.times import time_literal
+from isotach.functions.times import is_before
 from isotach.learning import forecasts
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import AREA_BOXES, WEATHER_FACTS
@@ -26,10 +26,10 @@ def monthly_summary_refresh(
     output: str | None = None,
 ) -> DataFrame:
     """Store the monthly wind summary of the older facts, then merge the newer ones into it."""
-    facts, is_new = WEATHER_FACTS.read(spark, data_dir), f"ts >= {time_literal(new_from)}"
+    facts, is_old = WEATHER_FACTS.read(spark, data_dir), is_before("ts", new_from)
     summary = MonthlyWindSummary(Warehouse(spark, output))
-    summary.add(facts.where(f"NOT {is_new}"), batch=f"before-{new_from:%Y%m%dT%H%M%S}")
-    summary.add(facts.where(is_new), batch=f"from-{new_from:%Y%m%dT%H%M%S}")
+    summary.add(facts.where(is_old), batch=f"before-{new_from:%Y%m%dT%H%M%S}")
+    summary.add(facts.where(~is_old), batch=f"from-{new_from:%Y%m%dT%H%M%S}")
     return summary.read()
 
 

@@ -10,22 +10,25 @@ from pyspark.sql import functions as F
 from isotach.functions.times import (
     MICROS_PER_HOUR,
     delivered_late,
+    is_before,
     micros_between,
+    obs_date,
     storage_range,
-    time_literal,
 )
 from isotach.functions.values import missing_as_null, present
 from isotach.model import CELL, FACT_KEY, STORAGE_RANGES, VARIABLES, StorageRange
+from isotach.operators.deliveries import LATEST
 from isotach.operators.ranks import log_bucket, order_statistics
 from isotach.operators.readings import (
     READING_KEY,
     align,
+    by_variable,
     each_variable,
     is_variable,
-    latest_readings,
     usable,
     variable_mask,
 )
+from isotach.workspace import store
 
 # A day's data is due the next morning, so it is late once that next day is over.
 DELIVERY_GRACE_DAYS = 2
@@ -33,14 +36,14 @@ DELIVERY_GRACE_DAYS = 2
 
 def key_violations(readings: DataFrame) -> DataFrame:
     """The keys that a primary key would refuse, as 'null_key', 'conflict' or 'repeat'."""
-    null_key = " OR ".join(f"{name} IS NULL" for name in READING_KEY)
-    problem = f"CASE WHEN {null_key} THEN 'null_key' WHEN value_count > 1 THEN 'conflict' ELSE 'repeat' END"
+    null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in READING_KEY))
+    problem = F.when(null_key, "null_key").when(F.col("value_count") > 1, "conflict")
     return (
         missing_as_null(readings, "lat", "lon", "reading")
         .groupBy("var_name", *CELL)
         .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT reading) AS value_count"))
-        .where(f"{null_key} OR row_count > 1")
-        .withColumn("problem", F.expr(problem))
+        .where(null_key | (F.col("row_count") > 1))
+        .withColumn("problem", problem.otherwise("repeat"))
     )
 
 
@@ -48,14 +51,15 @@ def with_destination(
     readings: DataFrame, ranges: Sequence[StorageRange] = STORAGE_RANGES
 ) -> DataFrame:
     """Add ``routed``, and as ``destination`` the row's storage range or why it has none."""
-    refusal = f"""CASE
-        WHEN time0 IS NULL THEN 'no_time'
-        WHEN time0 < {time_literal(min(span.start for span in ranges))} THEN 'too_early'
-        WHEN time0 >= {time_literal(max(span.end for span in ranges))} THEN 'too_late'
-        ELSE 'gap' END"""
+    refusal = (
+        F.when(F.isnull("time0"), "no_time")
+        .when(is_before("time0", min(span.start for span in ranges)), "too_early")
+        .when(is_before("time0", max(span.end for span in ranges)), "gap")
+        .otherwise("too_late")
+    )
     taken_by = storage_range("time0", ranges)
     return readings.withColumns(
-        {"routed": taken_by.isNotNull(), "destination": F.coalesce(taken_by, F.expr(refusal))}
+        {"routed": taken_by.isNotNull(), "destination": F.coalesce(taken_by, refusal)}
     )
 
 
@@ -73,7 +77,7 @@ def rows_per_day(readings: DataFrame) -> DataFrame:
     return (
         readings.where(is_variable())
         .where("time0 IS NOT NULL")
-        .groupBy("var_name", F.to_date("time0").alias("obs_date"))
+        .groupBy("var_name", obs_date("time0"))
         .agg(
             F.expr("count(*) AS row_count"),
             F.expr("count(DISTINCT time0) AS label_count"),
@@ -88,7 +92,7 @@ def join_loss(readings: DataFrame) -> DataFrame:
     complete, bit = variable_mask(), "shiftleft(1, var_no)"
     return (
         align(usable(readings))
-        .groupBy(F.to_date("time0").alias("obs_date"), "delivered")
+        .groupBy(obs_date("time0"), "delivered")
         .agg(F.expr("count(*) AS cells"))
         .select("*", each_variable())
         .groupBy("obs_date", "var_name")
@@ -106,19 +110,22 @@ def revision_diff(readings: DataFrame, facts: DataFrame) -> DataFrame:
 
     Deliveries are made wide before the join, so each fact row is matched once, not eight times.
     """
-    delivered = align(latest_readings(usable(readings).where("reading IS NOT NULL")))
+    deliveries = usable(readings).where("reading IS NOT NULL")
+    delivered = LATEST.readings(LATEST.settle(LATEST.spread(deliveries)))
     stored = facts.selectExpr(*FACT_KEY, f"struct({', '.join(VARIABLES)}) AS fact")
-    pairs = ", ".join(f"'{name}', double({name}), double(fact.{name})" for name in VARIABLES)
-    return (
+    compared = (
         delivered.withColumnRenamed("time0", "ts")
         .join(stored, list(FACT_KEY), "left")
         .selectExpr(
             "date(ts) AS obs_date",
             "fact IS NULL AS is_new",
-            f"stack({len(VARIABLES)}, {pairs}) AS (var_name, reading, stored)",
+            # NaN marks a delivered reading that has no stored value to be compared with.
+            *(f"double({v}) - coalesce(fact.{v}, float('nan')) AS {v}" for v in VARIABLES),
         )
-        .where("reading IS NOT NULL")
-        .withColumn("change", F.col("reading") - present("stored"))
+    )
+    return (
+        by_variable(compared, ["obs_date", "is_new"], "change")
+        .withColumn("change", present("change"))
         .groupBy("var_name", "obs_date")
         .agg(
             F.expr("count_if(is_new) AS new_count"),
@@ -133,26 +140,30 @@ def revision_diff(readings: DataFrame, facts: DataFrame) -> DataFrame:
 
 def arrival_delay(readings: DataFrame) -> DataFrame:
     """Per variable and day, the exact median, 95th percentile and longest wait for a cell."""
+    arrivals = by_variable(align(usable(readings), value="loaded_at"), ["time0"], "loaded_at")
+    # Whole maps arrive together, so there are far fewer distinct delays than cells.
     delays = (
-        usable(readings)
-        .groupBy(*READING_KEY)
-        .agg(F.expr("min(loaded_at) AS loaded_at"))
-        .groupBy(
+        arrivals.groupBy("var_name", "time0", "loaded_at")
+        .count()
+        .select(
             "var_name",
-            F.to_date("time0").alias("obs_date"),
+            obs_date("time0"),
             (micros_between("time0", "loaded_at") / MICROS_PER_HOUR).alias("hours"),
-            delivered_late(DELIVERY_GRACE_DAYS).alias("is_late"),
+            "count",
+            (F.col("count") * delivered_late(DELIVERY_GRACE_DAYS).cast("int")).alias("late_count"),
         )
-        .count()
-        .withColumn("late_count", F.expr("if(is_late, count, 0)"))
     )
-    ranks = {"median_hours": "(n + 1) DIV 2", "p95_hours": "(95 * n + 99) DIV 100", "max_hours": "n"}
+    ranks = {
+        "median_hours": "(n + 1) DIV 2",
+        "p95_hours": "(95 * n + 99) DIV 100",
+        "max_hours": "n",
+    }
     return order_statistics(
-        delays,
+        store(delays, "delays").rows,
         ["var_name", "obs_date"],
         "hours",
         ranks,
         bucket=log_bucket("hours", per_octave=256),
         weight="count",
         sums=["late_count"],
-    ).selectExpr("var_name", "obs_date", "n AS cell_count", *ranks, "late_count")
+    ).select("var_name", "obs_date", F.col("n").alias("cell_count"), *ranks, "late_count")

@@ -13,7 +13,8 @@ from datetime import date, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from isotach.functions.times import is_one_of, month_of, storage_range, time_literal
+from isotach.functions.literals import literal
+from isotach.functions.times import is_within, month_of, storage_range
 from isotach.functions.values import is_present, missing_as_null
 from isotach.model import (
     FACT_COLUMNS,
@@ -25,15 +26,22 @@ from isotach.model import (
     Box,
     StorageRange,
 )
-from isotach.operators.keys import distinct_values, one_row_per_key
+from isotach.operators.keys import one_row_per_key
+from isotach.operators.periods import touched_months
 from isotach.sinks.versioned import VersionedTable
-from isotach.workspace import cached
+from isotach.workspace import cached, side_by_side
 
 UNROUTED, NULL_KEY = "unrouted", "null_key"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
+LINEAGE = ("outcome", "completed_at")
 
 _PARTITIONS = ("storage_range", "month")
-_STORED_SCHEMA = f"{FACT_SCHEMA}, outcome string, storage_range string, month date"
+# Parquet readers skip by dates but not by timestamps without a zone, hence the column `day`.
+_STORED_SCHEMA = (
+    f"{FACT_SCHEMA}, outcome string, completed_at timestamp_ntz, "
+    "day date, storage_range string, month date"
+)
+_DAYS_PER_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -47,8 +55,9 @@ class Insert:
 class FactTable:
     """Keeps keys unique and never null, and stores missing measures as nulls.
 
-    Beside its measures every row has an ``outcome``, which tells how it got there: 'kept' since
-    the table was adopted, 'updated' since then, or 'inserted' by a load.
+    Beside its measures every row has its lineage. ``outcome`` tells how it got there: 'kept'
+    since the table was adopted, 'updated' since then, or 'inserted' by a load. ``completed_at``
+    is when its last variable was delivered, if the load that wrote it said so.
     """
 
     def __init__(
@@ -62,22 +71,20 @@ class FactTable:
         """Whether one of the table's storage ranges takes the timestamp."""
         return storage_range(time, self.ranges).isNotNull()
 
-    def read(self, months: Iterable[date] | None = None, *, outcome: bool = False) -> DataFrame:
-        """The whole table, or only ``months`` (their first days); with ``outcome`` if asked."""
-        rows = self.files.read()
-        if months is not None:
-            rows = rows.where(is_one_of("month", months))
-        return rows.drop(*_PARTITIONS, *([] if outcome else ["outcome"]))
+    def read(self, months: Iterable[date] | None = None, also: Sequence[str] = ()) -> DataFrame:
+        """The whole table, or only ``months`` (their first days); ``also`` adds lineage columns."""
+        rows = self.files.read() if months is None else self.files.read(month=months)
+        return rows.selectExpr(*FACT_COLUMNS, *also)
 
     def read_between(self, start: datetime, end: datetime, box: Box | None = None) -> DataFrame:
         """The rows from ``start`` up to ``end`` inside ``box``; other partitions stay unread."""
         names = [span.name for span in self.ranges if span.overlaps(start, end)]
-        first, last = time_literal(start), time_literal(end)
+        first_day, last_day = start.date(), end.date()
         rows = (
-            self.files.read()
-            .where(F.col("storage_range").isin(names))
-            .where(F.col("month").between(month_of(first), month_of(last)))
-            .where(f"ts >= {first} AND ts < {last}")
+            self.files.read(storage_range=names)
+            .where(f"month BETWEEN {literal(first_day.replace(day=1))} AND {literal(last_day)}")
+            .where(f"day BETWEEN {literal(first_day)} AND {literal(last_day)}")
+            .where(is_within("ts", start, end))
         )
         if box is not None:
             rows = rows.where(box.holds_lat() & box.holds_lon())
@@ -96,49 +103,61 @@ class FactTable:
         if not self.files.version():
             self.files.append(self._laid_out(facts.withColumn("outcome", F.lit(KEPT))), based_on=0)
 
-    def insert(self, rows: DataFrame, *, unique_keys: bool = False) -> Insert:
+    def insert(
+        self, rows: DataFrame, *, unique_keys: bool = False, months: Iterable[date] | None = None
+    ) -> Insert:
         """Add the rows whose key the table lacks. An existing row always wins.
 
         Rows with a missing key or a time in no storage range go to :meth:`rejected`. Repeats of
         a key collapse to one row; ``unique_keys`` saves that shuffle where there can be none.
+        A caller that knows all ``months`` in which the rows can fall saves a pass over them.
         """
         version = self.files.version()
-        rows = rows.selectExpr(*FACT_COLUMNS)
-        if not unique_keys:
-            rows = one_row_per_key(rows, FACT_KEY)
-        has_key = F.col("ts").isNotNull() & is_present(*POINT)
+        stored = self.read(touched_months(rows, "ts") if months is None else months)
+        batch = rows if unique_keys else one_row_per_key(rows, FACT_KEY)
+        has_key = F.isnotnull("ts") & is_present(*POINT)
         reason = F.when(has_key, F.when(~self.takes("ts"), UNROUTED)).otherwise(NULL_KEY)
-
-        with cached(rows.withColumn("reason", reason)) as batch:
-            month = F.when(F.col("reason").isNull(), month_of("ts"))
-            rows_by_month = dict(batch.groupBy(month).count().collect())
-            rejected_count = rows_by_month.pop(None, 0)
-            if rejected_count:
-                self._rejected.append(batch.where("reason IS NOT NULL").hint("rebalance"))
-            absent = (
-                batch.where("reason IS NULL")
-                .join(self.read(rows_by_month), list(FACT_KEY), "left_anti")
-                .withColumn("outcome", F.lit(INSERTED))
-            )
-            added = self.files.append(self._laid_out(absent), based_on=version)
+        absent = (
+            batch.where(reason.isNull())
+            .join(stored, list(FACT_KEY), "left_anti")
+            .withColumn("outcome", F.lit(INSERTED))
+        )
+        added, rejected_count = side_by_side(
+            rows.sparkSession,
+            lambda: self.files.append(self._laid_out(absent), based_on=version),
+            lambda: self._reject(batch.where(reason.isNotNull()).withColumn("reason", reason)),
+        )
         return Insert(added.selectExpr(*FACT_COLUMNS), rejected_count)
 
     def upsert(self, changes: DataFrame) -> None:
         """Put rows, one per key and each with its ``outcome``, in place of the stored ones."""
         version = self.files.version()
-        with cached(changes.selectExpr(*FACT_COLUMNS, "outcome")) as batch:
-            months = distinct_values(batch, month_of("ts"))
-            if months:
-                others = self.read(months, outcome=True).join(batch, list(FACT_KEY), "left_anti")
-                merged = self._laid_out(others.unionByName(batch))
-                self.files.replace_partitions(merged, based_on=version)
+        with cached(changes) as batch:
+            if months := touched_months(batch, "ts"):
+                others = self.read(months, LINEAGE).join(batch, list(FACT_KEY), "left_anti")
+                merged = others.unionByName(batch, allowMissingColumns=True)
+                self.files.replace_partitions(self._laid_out(merged), based_on=version)
+
+    def compact(self, months: Iterable[date]) -> None:
+        """Rewrite months that many small inserts have left in many files. No row changes."""
+        version = self.files.version()
+        self.files.replace_partitions(self._laid_out(self.read(months, LINEAGE)), based_on=version)
+
+    def _reject(self, rows: DataFrame) -> int:
+        if count := rows.count():
+            self._rejected.append(rows.hint("rebalance"))
+        return count
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """Gather rows into evenly sized files, sorted by key so that readers can skip pages."""
+        """Gather rows into evenly sized files, sorted by key so that readers can skip pages.
+
+        Adaptive execution splits the days that are too large for one file and one task.
+        """
         places = {
             "storage_range": F.coalesce(storage_range("ts", self.ranges), F.lit(UNROUTED)),
             "month": month_of("ts"),
-            "part_of_month": F.expr("day(ts) DIV 8"),
+            "day": F.to_date("ts"),
+            "part_of_month": F.expr(f"(day(ts) - 1) DIV {_DAYS_PER_FILE}"),
         }
         return (
             missing_as_null(rows, *MEASURES)

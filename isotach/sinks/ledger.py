@@ -1,4 +1,4 @@
-"""A table of one winning reading per variable and cell, kept up to date batch by batch."""
+"""A table of the readings that count for each cell, kept up to date batch by batch."""
 
 from __future__ import annotations
 
@@ -8,8 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotach.functions.times import is_one_of, week_of
-from isotach.operators.keys import distinct_values
+from isotach.functions.times import week_of
+from isotach.operators.periods import touched_weeks
 from isotach.sinks.versioned import VersionedTable
 
 
@@ -23,23 +23,23 @@ class TouchedWeeks(NamedTuple):
 class CellLedger:
     """Remembers every cell, however old, but opens only the weeks that a batch touches.
 
-    ``pick`` reduces rows to one per variable and cell. It must give the same winner however the
-    rows are grouped or repeated, as the functions of :mod:`isotach.operators.readings` do.
+    ``settle`` reduces rows to one per key. It must give the same winner however the rows are
+    grouped or repeated, so that merging a batch twice does no harm.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, pick: Callable[[DataFrame], DataFrame]
+        self, spark: SparkSession, path: str, schema: str, settle: Callable[[DataFrame], DataFrame]
     ) -> None:
         self._table = VersionedTable(spark, path, f"{schema}, week date", ["week"])
-        self._pick = pick
+        self._settle = settle
 
     def read(self) -> DataFrame:
-        """All winning readings so far."""
+        """All that counts so far."""
         return self._table.read().drop("week")
 
-    def merge(self, rows: DataFrame, tag: str = "") -> TouchedWeeks:
-        """Take in a batch."""
-        weeks = distinct_values(rows, week_of("time0"))
-        earlier = self._table.read().where(is_one_of("week", weeks)).drop("week")
-        winners = self._pick(rows.unionByName(earlier)).withColumn("week", week_of("time0"))
+    def merge(self, rows: DataFrame, tag: str = "", weeks: list[date] | None = None) -> TouchedWeeks:
+        """Take in a batch. A caller that knows its ``weeks`` saves a pass over it."""
+        weeks = touched_weeks(rows, "time0") if weeks is None else weeks
+        earlier = self._table.read(week=weeks).drop("week")
+        winners = self._settle(rows.unionByName(earlier)).withColumn("week", week_of("time0"))
         return TouchedWeeks(weeks, self._table.replace_partitions(winners, tag))

@@ -1,16 +1,17 @@
 """Parquet tables whose writes count either whole or not at all.
 
 Overwriting Parquet in place removes the old files before the new ones are there, so a stopped
-job loses data and a running reader fails. Here every write goes to a new folder,
-``version=<n>/``, and counts once a marker file lies in it. Nothing is ever removed:
-:meth:`VersionedTable.superseded` names the folders that a retention job may take.
+job loses data and a running reader fails. Here Spark writes each batch to a new folder,
+``version=<n>/``, which counts once an empty marker file in ``_commits/`` names it. Nothing is
+ever removed: :meth:`VersionedTable.superseded` names the folders that a retention job may take.
 """
 
 from __future__ import annotations
 
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
-from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,7 +19,7 @@ from pyspark.sql.types import StructType
 from isotach.workspace import Folder
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
-_MARKER = re.compile(r"version=(\d+)/_committed\.(\w+)-(.*)")
+_MARKER = re.compile(r"_commits/(\d+)\.(\w+)-(.*)")
 _TAG = re.compile(r"[\w.-]*", re.ASCII)
 
 
@@ -26,8 +27,7 @@ class ConcurrentWrite(RuntimeError):
     """Another writer changed the table while this write was being prepared."""
 
 
-@dataclass(frozen=True, order=True)
-class _Commit:
+class _Commit(NamedTuple):
     version: int
     mode: str
     tag: str
@@ -38,7 +38,8 @@ class VersionedTable:
 
     Writes return the rows they wrote, read back from the files. A write may carry a ``tag``
     that names its batch; a later write with the same tag is skipped and returns the rows of the
-    first, so a repeated batch counts once. Only reading can do without a ``schema``.
+    first, so a repeated batch counts once. A write that is ``based_on`` a version fails if the
+    table has moved on from it. Only reading can do without a ``schema``.
     """
 
     def __init__(
@@ -57,17 +58,21 @@ class VersionedTable:
         """The number of the last complete write; 0 if there was none."""
         return max((commit.version for commit in self._commits()), default=0)
 
-    def last_tag(self) -> str | None:
-        """The tag of the last complete write, if it had one."""
+    def last_tag(self) -> str:
+        """The tag of the last complete write; empty if there was none, or it had none."""
         commits = self._commits()
-        return commits[-1].tag or None if commits else None
+        return commits[-1].tag if commits else ""
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._scan(self._live_folders())
+    def read(self, **only: Iterable[object]) -> DataFrame:
+        """The table as it is now. Later writes do not change the returned rows.
+
+        ``read(month=[...])`` gives some partitions without even listing the files of the others.
+        """
+        wanted = [{f"{key}={value}" for value in values} for key, values in only.items()]
+        return self._scan(self._live_folders(wanted))
 
     def append(self, rows: DataFrame, tag: str = "", based_on: int | None = None) -> DataFrame:
-        """Add rows. With ``based_on``, fail if the table has moved on from that version."""
+        """Add rows."""
         return self._write(rows, _APPEND, tag, based_on)
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
@@ -91,13 +96,13 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, those of stopped writes included."""
-        latest, live = self.version(), set(self._live_folders())
+        latest, live, partitions = self.version(), set(self._live_folders()), self._partitions()
         unused = []
         for name in self._folder.glob("version=*"):
             if name not in live and _number(name) < latest:
-                partly_live = any(folder.startswith(f"{name}/") for folder in live)
-                unused += self._partition_folders(name) if partly_live else [name]
-        return [self._folder / name for name in unused if name not in live]
+                held = {f"{name}/{partition}" for partition in partitions[name]}
+                unused += sorted(held - live) if held & live else [name]
+        return [self._folder / name for name in unused]
 
     def _write(
         self,
@@ -113,7 +118,8 @@ class VersionedTable:
             if commit.tag == tag:
                 return self._scan([f"version={commit.version}"])
 
-        name = f"version={max(map(_number, self._folder.glob('version=*')), default=0) + 1}"
+        version = max(map(_number, self._folder.glob("version=*")), default=0) + 1
+        name = f"version={version}"
         writer = rows.to(self._schema.toNullable()).write.partitionBy(*self._partition_by)
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
         writer.parquet(self._folder / name)
@@ -121,28 +127,34 @@ class VersionedTable:
             self._folder.make(f"{name}/{partition}")
         if based_on is not None and self.version() != based_on:
             raise ConcurrentWrite(f"{self._folder.path} is no longer at version {based_on}")
-        self._folder.touch(f"{name}/_committed.{mode}-{tag}")
+        self._folder.touch(f"_commits/{version}.{mode}-{tag}")
         return self._scan([name])
 
     def _commits(self) -> list[_Commit]:
-        markers = map(_MARKER.fullmatch, self._folder.glob("version=*/_committed.*"))
+        markers = filter(None, map(_MARKER.fullmatch, self._folder.glob("_commits/*")))
         return sorted(_Commit(int(marker[1]), marker[2], marker[3]) for marker in markers)
 
-    def _partition_folders(self, name: str) -> list[str]:
-        return self._folder.glob("/".join([name, *(f"{key}=*" for key in self._partition_by)]))
+    def _partitions(self) -> dict[str, set[str]]:
+        """The partition folders within each version's folder."""
+        held = defaultdict(set)
+        if self._partition_by:
+            pattern = "/".join(f"{key}=*" for key in ("version", *self._partition_by))
+            for name, partition in (folder.split("/", 1) for folder in self._folder.glob(pattern)):
+                held[name].add(partition)
+        return held
+
+    def _live_folders(self, wanted: Sequence[set[str]] = ()) -> list[str]:
+        def is_wanted(partition: str) -> bool:
+            return all(names.intersection(partition.split("/")) for names in wanted)
 
-    def _live_folders(self) -> list[str]:
         live: list[str] = []
         replaced: set[str] = set()
-        for commit in reversed(self._commits()):
+        commits, partitions = self._commits(), self._partitions()
+        for commit in reversed(commits):
             name = f"version={commit.version}"
-            held = set()
-            if replaced or commit.mode == _REPLACE_PARTITIONS:
-                held = {folder.split("/", 1)[1] for folder in self._partition_folders(name)}
-            if held & replaced:
-                live += [f"{name}/{partition}" for partition in sorted(held - replaced)]
-            else:
-                live.append(name)
+            held = partitions[name]
+            shown = sorted(filter(is_wanted, held - replaced))
+            live += [name] if len(shown) == len(held) else [f"{name}/{part}" for part in shown]
             if commit.mode == _REPLACE:
                 break
             if commit.mode == _REPLACE_PARTITIONS:
@@ -153,6 +165,8 @@ class VersionedTable:
         paths = [self._folder / name for name in folders]
         reader = self._spark.read.option("basePath", self._folder.path)
         if self._schema is None:
+            if not folders:
+                raise FileNotFoundError(f"no table has been written to {self._folder.path}")
             return reader.parquet(*paths).drop("version")
         if not folders:
             blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self._schema]

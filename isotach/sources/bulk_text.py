@@ -38,13 +38,9 @@ def read_bulk_text(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Every line with its ``var_name``, ``path``, ``line_no`` (from 1) and ``line_text``.
-
-    A large file is read by many tasks. Each numbers its own split, and the lengths of the
-    splits before it are added afterwards, so no file passes through one task.
-    """
-    lines = (
+def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every ``line_text`` with its ``var_name``, its ``path`` and its place in the file's split."""
+    return (
         spark.read.schema("line_text string, var_name string")
         .text(folder, lineSep="\n")
         .selectExpr(
@@ -55,14 +51,25 @@ def read_numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
             "line_text",
         )
     )
+
+
+def with_line_numbers(lines: DataFrame) -> DataFrame:
+    """Turn the places given by :func:`read_lines` into a ``line_no``, from 1 in each file.
+
+    A large file is read by many tasks. Each numbers its own split, and the lengths of the
+    splits before it are added here, so no file passes through one task.
+    """
     splits_so_far = Window.partitionBy("path").orderBy("split_start")
     shifts = (
         lines.groupBy("path", "split_start")
         .agg(F.expr("count(*) AS length"), F.expr("max(serial) AS last_serial"))
         .withColumn("shift", F.sum("length").over(splits_so_far) - F.col("last_serial"))
+        .drop("length", "last_serial")
     )
-    return lines.join(shifts, ["path", "split_start"]).selectExpr(
-        "var_name", "path", "serial + shift AS line_no", "line_text"
+    return (
+        lines.join(shifts, ["path", "split_start"])
+        .withColumn("line_no", F.expr("serial + shift"))
+        .drop("split_start", "serial", "shift")
     )
 
 

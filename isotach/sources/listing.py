@@ -22,17 +22,24 @@ _KEY = rf"\A([1-9][0-9]{{3}})/([1-9]|1[0-2])/({'|'.join(map(re.escape, MONTH_OBJ
 class MonthUnavailable(LookupError):
     """The publisher has not marked a month as published."""
 
+    def __init__(self, month: FileMonth) -> None:
+        super().__init__(f"the store does not list {marker_key(month)}")
+
 
 def marker_key(month: FileMonth) -> str:
     """The key of the object that marks ``month`` as published."""
     return f"{month.year}/{month.month}/{MARKER}"
 
 
+def data_keys(month: FileMonth) -> list[str]:
+    """The keys of the month's files, one for each variable."""
+    return [f"{month.year}/{month.month}/{name}" for name in DATA_FILES.values()]
+
+
 def require_published(listing: DataFrame, month: FileMonth) -> None:
     """Stop the caller with :class:`MonthUnavailable` unless the month's marker is listed."""
-    key = marker_key(month)
-    if listing.where(F.col("object_key") == key).isEmpty():
-        raise MonthUnavailable(f"the store does not list {key}")
+    if listing.where(F.col("object_key") == marker_key(month)).isEmpty():
+        raise MonthUnavailable(month)
 
 
 def month_objects(listing: DataFrame) -> DataFrame:
@@ -86,11 +93,7 @@ def backlog(listing: DataFrame, facts: DataFrame) -> DataFrame:
     month = month_of("ts").alias("month")
     # Points and hours are counted in separate narrow scans, each combined before its shuffle.
     points = facts.groupBy(month, *POINT).count().selectExpr("month", "count AS point_rows")
-    hours = (
-        facts.select("ts")
-        .distinct()
-        .select(month, on_whole_hour("ts").alias("is_hour"))
-    )
+    hours = facts.select("ts").distinct().select(month, on_whole_hour("ts").alias("is_hour"))
     markers = (
         month_objects(listing)
         .where(f"object_name = '{MARKER}'")

@@ -7,6 +7,7 @@ by time, of which a batch opens only the part that it touches.
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import timedelta
@@ -17,8 +18,9 @@ from pyspark.sql.streaming import StreamingQuery
 from isotach.model import DELIVERY_SCHEMA
 from isotach.sinks.versioned import VersionedTable
 from isotach.sinks.warehouse import Warehouse
+from isotach.workspace import session_settings
 
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+_STARTING = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -27,11 +29,14 @@ class StreamJob(ABC):
     name: str
     schema: str = DELIVERY_SCHEMA
     output_mode: str = "append"
-    state_partitions: int | None = None
 
     def __init__(self, warehouse: Warehouse) -> None:
         self.warehouse = warehouse
 
+    def state_partitions(self) -> int | None:
+        """How many parts the job's state in Spark's store has, or None if it keeps none there."""
+        return None
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs as a streaming query."""
         return stream
@@ -61,12 +66,10 @@ class StreamJob(ABC):
             .foreachBatch(lambda batch, number: self.write(batch, f"batch-{number}"))
         )
         # A query takes its number of state partitions from the session when it first starts.
-        partitions = spark.conf.get(_SHUFFLE_PARTITIONS)
-        spark.conf.set(_SHUFFLE_PARTITIONS, self.state_partitions or partitions)
-        try:
+        partitions = self.state_partitions()
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+        with _STARTING, session_settings(spark, settings):
             return writer.start()
-        finally:
-            spark.conf.set(_SHUFFLE_PARTITIONS, partitions)
 
     def drain(self, inbox: str, files_per_batch: int | None = None) -> None:
         """Take in every file that has arrived since the last time, then stop."""

@@ -5,19 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import is_one_of, obs_date, week_of
-from isotach.model import (
-    CELL,
-    CELL_SCHEMA,
-    FACT_KEY,
-    FACT_SCHEMA,
-    LOAD_BOX,
-    VARIABLES,
-    Box,
-)
+from isotach.functions.times import obs_date, week_of
+from isotach.model import CELL, CELL_SCHEMA, LOAD_BOX, VARIABLES, Box
 from isotach.operators import readings
+from isotach.operators.deliveries import FIRST
 from isotach.operators.grid import flatten, is_well_formed
-from isotach.operators.keys import distinct_values, months_of_weeks
+from isotach.operators.periods import months_of_weeks, touched_weeks
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import GRID_SLICES
@@ -40,10 +33,11 @@ class SliceStaging(StreamJob):
         self.malformed = self.table("malformed", self.schema)
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        cells = flatten(batch.where(readings.is_variable()), self._box)
+        slices = batch.where(readings.is_variable())
+        cells = flatten(slices, self._box)
         side_by_side(
             batch.sparkSession,
-            lambda: self.cells.merge(cells, tag),
+            lambda: self.cells.merge(cells, tag, touched_weeks(slices, "time0")),
             lambda: self.malformed.append(batch.where(~is_well_formed()).hint("rebalance"), tag),
         )
 
@@ -73,49 +67,29 @@ class FactLoad(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        slots = ", ".join(f"{name} float, {name}_at timestamp_ntz" for name in VARIABLES)
-        self.waiting = self.table(
-            "waiting", f"ts timestamp_ntz, lat double, lon double, {slots}, week date", ["week"]
-        )
-        self._completed = self.table("completed", f"{FACT_SCHEMA}, completed_at timestamp_ntz")
+        self.waiting = self.table("waiting", f"{FIRST.schema}, week date", ["week"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return readings.usable(stream).where(self.warehouse.facts.takes("time0"))
+        return readings.usable(stream)
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        facts, weeks = self.warehouse.facts, distinct_values(batch, week_of("time0"))
-        firsts = readings.first_deliveries(batch.unionByName(self._waiting_deliveries(weeks)))
-        arrivals = [
-            F.expr(f"min(if(var_bit = {readings.variable_mask([v])}, loaded_at, NULL)) AS {v}_at")
-            for v in VARIABLES
-        ]
-        cells = readings.align(firsts, VARIABLES, *arrivals, F.expr("max(loaded_at) completed_at"))
-        absent = readings.as_facts(cells).join(
-            facts.read(months_of_weeks(weeks)), list(FACT_KEY), "left_anti"
-        )
-        is_complete = F.col("delivered") == readings.variable_mask()
-        with cached(absent):
-            # In this order a repeated batch finds its completed cells again and inserts the rest.
-            completed = self._completed.append(absent.where(is_complete), tag)
-            still_waiting = absent.where(~is_complete).withColumn("week", week_of("ts"))
-            side_by_side(
-                batch.sparkSession,
-                lambda: facts.insert(completed, unique_keys=True),
-                lambda: self.waiting.replace_partitions(
-                    still_waiting.hint("rebalance", "week"), tag, even_if_empty=weeks
-                ),
-            )
+        # The waiting cells are written last. Until then a repeated batch finds them unchanged.
+        if self.waiting.last_tag() == tag:
+            return
+        facts, weeks = self.warehouse.facts, touched_weeks(batch, "time0")
+        months = months_of_weeks(weeks)
+        stored = facts.read(months).withColumnRenamed("ts", "time0")
+        deliveries = FIRST.spread(batch).unionByName(self.waiting.read(week=weeks).drop("week"))
+        last_arrival = F.greatest(*(f"{name}.loaded_at" for name in VARIABLES))
+
+        with cached(FIRST.settle(deliveries)) as cells:
+            complete = cells.where(FIRST.is_complete()).withColumn("completed_at", last_arrival)
+            rows = readings.as_facts(FIRST.readings(complete))
+            facts.insert(rows, unique_keys=True, months=months)
+            incomplete = cells.where(~FIRST.is_complete()).join(stored, list(CELL), "left_anti")
+            by_week = incomplete.withColumn("week", week_of("time0")).hint("rebalance", "week")
+            self.waiting.replace_partitions(by_week, tag, even_if_empty=weeks)
 
     def result(self) -> DataFrame:
         """The inserted rows, each with the time at which its last variable arrived."""
-        return self._completed.read()
-
-    def _waiting_deliveries(self, weeks: list) -> DataFrame:
-        slots = ", ".join(f"'{name}', {name}, {name}_at" for name in VARIABLES)
-        return (
-            self.waiting.read()
-            .where(is_one_of("week", weeks))
-            .withColumnRenamed("ts", "time0")
-            .selectExpr(*CELL, f"stack({len(VARIABLES)}, {slots}) (var_name, reading, loaded_at)")
-            .where("loaded_at IS NOT NULL")
-        )
+        return self.warehouse.facts.read(also=["completed_at"]).where("completed_at IS NOT NULL")

@@ -1,4 +1,4 @@
-"""Streaming jobs whose state is bounded by the calendar or the grid: plain streaming aggregates."""
+"""Plain streaming aggregates, whose state is bounded by the calendar or the grid."""
 
 from __future__ import annotations
 
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from isotach.functions.times import delivered_late, obs_date
 from isotach.functions.values import missing_as_null
 from isotach.model import DELIVERY_SCHEMA, LOAD_BOX, POINT, Box
+from isotach.operators.keys import pick_per_key
 from isotach.operators.readings import is_variable, usable
 from isotach.quality.gates import extent_checks
 from isotach.quality.staging_audits import DELIVERY_GRACE_DAYS
@@ -23,7 +24,6 @@ class MonthReadiness(StreamJob):
     name = "month_readiness"
     schema = SOURCE_OBJECTS.schema
     output_mode = "update"
-    state_partitions = 2
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
@@ -33,6 +33,9 @@ class MonthReadiness(StreamJob):
             "run_date date",
         )
 
+    def state_partitions(self) -> int:
+        return 2  # a row per month
+
     def transform(self, stream: DataFrame) -> DataFrame:
         # One term per object: the sum is null until all have come, and a relisted one counts once.
         sizes = " + ".join(f"max(if(object_name = '{o}', size_bytes, NULL))" for o in MONTH_OBJECTS)
@@ -62,7 +65,6 @@ class DailyQuality(StreamJob):
 
     name = "daily_quality"
     output_mode = "complete"
-    state_partitions = 4
 
     def __init__(self, warehouse: Warehouse, box: Box = LOAD_BOX) -> None:
         super().__init__(warehouse)
@@ -74,6 +76,9 @@ class DailyQuality(StreamJob):
             "extent_ok boolean",
         )
 
+    def state_partitions(self) -> int:
+        return 2  # a row per variable and day
+
     def transform(self, stream: DataFrame) -> DataFrame:
         at_edges = " AND ".join(f"{check.name} {check.requirement}" for check in self._extent)
         return (
@@ -110,14 +115,14 @@ class LatestConditions(StreamJob):
         super().__init__(warehouse)
         self._current = self.table("current", DELIVERY_SCHEMA)
 
+    def state_partitions(self) -> int:
+        return self.warehouse.spark.sparkContext.defaultParallelism
+
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            usable(stream)
-            .where("reading IS NOT NULL AND time0 <= loaded_at")
-            .groupBy(*POINT, "var_name")
-            .agg(F.expr("max(struct(time0, loaded_at, reading)) AS newest"))
-            .selectExpr("var_name", *POINT, "newest.*")
-        )
+        key = ["var_name", *POINT]
+        values = usable(stream).where("reading IS NOT NULL AND time0 <= loaded_at")
+        newest = F.expr("max(struct(time0, loaded_at, reading)) AS newest")
+        return pick_per_key(values, key, newest).select(*key, "newest.*")
 
     def write(self, batch: DataFrame, tag: str) -> None:
         self._current.replace(batch)

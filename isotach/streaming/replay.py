@@ -5,25 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.operators.keys import even_spans
+from isotach.operators.periods import even_spans
 from isotach.streaming.job import StreamJob
 from isotach.workspace import Folder
 
+_FEWEST_ROWS_PER_FILE = 20_000
+
 
 def replay(job: StreamJob, archive: DataFrame, order_by: str, batches: int = 3) -> DataFrame:
-    """Deliver ``archive`` to a job that has not run yet, oldest first, and return its result.
+    """Deliver ``archive`` to a job, oldest first, and return the job's result.
 
     The rows are cut by the date of ``order_by`` into batches of about equal size. Each is put
     in the job's inbox whole, and the job resumes from its checkpoint for each, as it does when
-    a scheduler starts it every morning.
+    a scheduler starts it every morning. Called again, a replay goes on where it was stopped.
     """
     folder = Folder(job.warehouse.spark, job.path("replay"))
-    spans = even_spans(archive, order_by, batches)
-    spans_before = " + ".join(f"int(date({order_by}) > DATE'{last}')" for _, last in spans)
-    numbered = archive.withColumn("batch", F.expr(spans_before or "0"))
-    numbered.write.partitionBy("batch").parquet(folder / "waiting")
-    folder.make("inbox")
-    for number in range(len(spans)):
-        folder.move(f"waiting/batch={number}", f"inbox/{number}")
+    if not folder.holds("waiting"):
+        attempt = f"cutting-{len(folder.glob('cutting-*'))}"
+        _write_batches(archive, order_by, batches, folder / attempt)
+        folder.make("inbox")
+        folder.move(attempt, "waiting")
+    elif folder.glob("inbox/*"):
+        job.drain(folder / "inbox")
+    for batch in folder.glob("waiting/first_day=*"):
+        folder.move(batch, f"inbox/{batch.partition('=')[2]}")
         job.drain(folder / "inbox")
     return job.result()
+
+
+def _write_batches(archive: DataFrame, order_by: str, batches: int, path: str) -> None:
+    """Write a folder per batch, in enough files for all cores to share in reading it."""
+    spans = even_spans(archive, order_by, batches)
+    first_days = [F.when(span.holds(order_by), span.first.isoformat()) for span in spans]
+    cores = archive.sparkSession.sparkContext.defaultParallelism
+    rows_per_file = max([_FEWEST_ROWS_PER_FILE, *(span.row_count // cores + 1 for span in spans)])
+    (
+        archive.withColumn("first_day", F.coalesce(*first_days, F.lit("undated")))
+        .write.partitionBy("first_day")
+        .option("maxRecordsPerFile", rows_per_file)
+        .parquet(path)
+    )

@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.analytics.weather_systems import STRONG_WIND
-from isotach.functions.times import HOUR, cal_month, delivered_late, is_one_of, month_of, obs_date
+from isotach.functions.literals import literal
+from isotach.functions.times import HOUR, cal_month, delivered_late, month_of, obs_date
 from isotach.functions.values import known_measures
 from isotach.functions.wind import wind_speed
 from isotach.model import CELL, DELIVERY_SCHEMA, POINT, TEMPERATURE, U_100M, V_100M
-from isotach.operators.keys import distinct_values
-from isotach.operators.readings import align, first_deliveries, latest_readings, usable
+from isotach.operators.deliveries import FIRST, LATEST
+from isotach.operators.keys import one_row_per_key
+from isotach.operators.periods import touched_months
+from isotach.operators.readings import by_variable, usable
 from isotach.operators.series import Runs
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
@@ -36,8 +39,9 @@ class StrongWindEpisodes(StreamJob):
         super().__init__(warehouse)
         self._min_speed = min_speed
         self._episodes = Runs(totals={"speed": "max"}, step=max_lull)
+        self._first = FIRST.only(U_100M, V_100M)
         self._components = CellLedger(
-            warehouse.spark, self.path("components"), DELIVERY_SCHEMA, first_deliveries
+            warehouse.spark, self.path("components"), self._first.schema, self._first.settle
         )
         self._pieces = self.table(
             "pieces",
@@ -47,15 +51,15 @@ class StrongWindEpisodes(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return usable(stream, [U_100M, V_100M]).where("reading IS NOT NULL")
+        return usable(stream, self._first.variables).where("reading IS NOT NULL")
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        touched = self._components.merge(batch, tag)
+        touched = self._components.merge(self._first.spread(batch), tag)
         strong = (
-            align(touched.rows, [U_100M, V_100M], F.expr("min(week) AS week"))
+            self._first.readings(touched.rows)
             .withColumn("speed", wind_speed(U_100M, V_100M))
-            .where(f"speed >= {self._min_speed}D")
-            .selectExpr(*POINT, "time0 start_ts", "time0 end_ts", "1L row_count", "speed", "week")
+            .where(F.col("speed") >= self._min_speed)
+            .selectExpr("*", "time0 AS start_ts", "time0 AS end_ts", "1L AS row_count")
         )
         pieces = self._episodes.of_pieces(strong, "week")
         self._pieces.replace_partitions(pieces, tag, even_if_empty=touched.weeks)
@@ -83,7 +87,7 @@ class DailyClose(StreamJob):
     def __init__(self, warehouse: Warehouse, grace_days: int = 3) -> None:
         super().__init__(warehouse)
         self._grace_days = grace_days
-        self.open_readings = self.table("open", DELIVERY_SCHEMA)
+        self.open_readings = self.table("open", LATEST.schema)
         self.late_rows = self.table("late", DELIVERY_SCHEMA)
         self.closed_days = self.table(
             "closed",
@@ -96,16 +100,17 @@ class DailyClose(StreamJob):
 
     def write(self, batch: DataFrame, tag: str) -> None:
         # The open readings are written last, tagged with their batch and the first open day.
-        last_batch, _, was_open = (self.open_readings.last_tag() or f".{date.min}").partition(".")
+        last_batch, _, first_open_day = self.open_readings.last_tag().partition(".")
         if last_batch == tag:
             return
-        first_open = f"max(date_sub(date(loaded_at), {self._grace_days - 1:d}))"
-        now_open = batch.selectExpr(f"greatest({first_open}, DATE'{was_open}')").first()[0]
-
-        is_late = delivered_late(self._grace_days) | F.expr(f"date(time0) < DATE'{was_open}'")
-        closes = F.expr(f"date(time0) < DATE'{now_open}'")
-        on_time = batch.where(~is_late).unionByName(self.open_readings.read())
-        with cached(latest_readings(on_time)) as counting:
+        was_open = literal(date.fromisoformat(first_open_day) if last_batch else date.min)
+        clock_day = f"max(date_sub(date(loaded_at), {self._grace_days - 1:d}))"
+        now_open = batch.selectExpr(f"greatest({clock_day}, {was_open})").first()[0]
+
+        is_late = delivered_late(self._grace_days) | F.expr(f"date(time0) < {was_open}")
+        closes = F.expr(f"date(time0) < {literal(now_open)}")
+        on_time = LATEST.spread(batch.where(~is_late)).unionByName(self.open_readings.read())
+        with cached(LATEST.settle(on_time)) as counting:
             side_by_side(
                 batch.sparkSession,
                 lambda: self.late_rows.append(batch.where(is_late).hint("rebalance"), tag),
@@ -130,8 +135,10 @@ class DailyClose(StreamJob):
 
     @staticmethod
     def _means(counting: DataFrame) -> DataFrame:
-        return counting.groupBy("var_name", *POINT, obs_date("time0")).agg(
-            F.expr("count(*) AS value_count"), F.expr("avg(reading) AS mean_value")
+        return (
+            by_variable(LATEST.readings(counting), CELL)
+            .groupBy("var_name", *POINT, obs_date("time0"))
+            .agg(F.expr("count(*) AS value_count"), F.expr("avg(reading) AS mean_value"))
         )
 
 
@@ -161,8 +168,12 @@ class TemperatureAlerts(StreamJob):
         self._normals.replace(
             known_measures(facts, temp=TEMPERATURE)
             .groupBy(*POINT, cal_month())
-            .agg(F.expr("count(*) n"), F.expr("avg(temp) mean"), F.expr("stddev(temp) deviation"))
-            .where(f"n >= {min_values:d} AND deviation >= 1e-6")
+            .agg(
+                F.expr("count(*) AS value_count"),
+                F.expr("avg(temp) AS mean"),
+                F.expr("stddev_samp(temp) AS deviation"),
+            )
+            .where((F.col("value_count") >= min_values) & (F.col("deviation") >= 1e-6))
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -173,18 +184,16 @@ class TemperatureAlerts(StreamJob):
             .select("*", cal_month("time0"))
             .join(self._normals.read(), [*POINT, "cal_month"])
             .selectExpr(*CELL, "loaded_at", "reading", "(reading - mean) / deviation AS z_score")
-            .where(f"abs(z_score) > {self._max_deviations}D")
+            .where(F.abs("z_score") > self._max_deviations)
         )
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        earliest = (
-            batch.groupBy(*CELL)
-            .agg(F.expr("min(struct(loaded_at, reading, z_score)) AS first"))
-            .select(*CELL, "first.*", month_of("time0").alias("month"))
-        )
-        touched = is_one_of("month", distinct_values(batch, month_of("time0")))
-        new = earliest.join(self._alerts.read().where(touched), list(CELL), "left_anti")
-        self._alerts.append(new, tag)
+        # The columns are ordered so that a cell's least row is its earliest, smallest reading.
+        with cached(one_row_per_key(batch, CELL)) as earliest:
+            raised = self._alerts.read(month=touched_months(earliest, "time0"))
+            new = earliest.join(raised, list(CELL), "left_anti")
+            by_month = new.withColumn("month", month_of("time0")).hint("rebalance", "month")
+            self._alerts.append(by_month, tag)
 
     def result(self) -> DataFrame:
         return self._alerts.read().drop("month")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -29,6 +29,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def holds(self, name: str) -> bool:
+        """Whether there is a file or folder of that name."""
+        return self._files.exists(self._hadoop_path(self / name))
+
     def glob(self, pattern: str) -> list[str]:
         """The entries that match ``pattern``, relative to this folder and sorted."""
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
@@ -40,11 +44,10 @@ class Folder:
 
     def make_temporary(self, name: str) -> None:
         """Create a new subfolder that goes away when the application ends."""
-        path = self._hadoop_path(self / name)
-        if self._files.exists(path):
+        if self.holds(name):
             raise FileExistsError(self / name)
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
+        self.make(name)
+        self._files.deleteOnExit(self._hadoop_path(self / name))
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
@@ -108,6 +111,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply tuning settings, for which Spark has no option per query, while a block runs."""
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:
     """Run independent Spark actions at once, so that a small one does not idle the cluster.
 
