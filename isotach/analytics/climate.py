@@ -6,17 +6,18 @@ windows and lists hold one row per day or year of one point, so the calendar bou
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach import model
 from isotach.functions.geo import area_weight
-from isotach.functions.times import cal_month, cal_year, obs_date
-from isotach.functions.values import known_measures, measures
+from isotach.functions.times import cal_month, cal_year, is_within, obs_date
+from isotach.functions.values import is_plausible, known_measures, measures, middle_of, present
 from isotach.functions.wind import wind_direction
 from isotach.model import FACT_KEY, FREEZING_POINT, POINT
 from isotach.operators.areas import in_areas
-from isotach.quality.fact_audits import is_plausible
 from isotach.workspace import store
 
 NORMAL_YEARS = (1991, 2020)
@@ -60,7 +61,7 @@ def normals(facts: DataFrame, years: tuple[int, int] = NORMAL_YEARS) -> DataFram
     """Per point, calendar month and measure, the mean and spread of its yearly means."""
     return (
         measures(facts, **{name: name for name in NORMAL_MEASURES})
-        .where(f"ts >= TIMESTAMP_NTZ'{years[0]:04d}' AND ts < TIMESTAMP_NTZ'{years[1] + 1:04d}'")
+        .where(is_within("ts", datetime(years[0], 1, 1), datetime(years[1] + 1, 1, 1)))
         .groupBy(*POINT, cal_month(), cal_year())
         .agg(*(F.expr(f"avg({name}) AS {name}") for name in NORMAL_MEASURES))
         .unpivot([*POINT, "cal_month"], list(NORMAL_MEASURES), "measure_name", "mean")
@@ -76,20 +77,22 @@ def normals(facts: DataFrame, years: tuple[int, int] = NORMAL_YEARS) -> DataFram
 
 def temperature_anomalies(facts: DataFrame, years: tuple[int, int] = NORMAL_YEARS) -> DataFrame:
     """Each day's mean temperature against the point's days of that month in ``years``."""
-    baseline = f"if(year(obs_date) BETWEEN {years[0]:d} AND {years[1]:d}, mean_temp, NULL)"
-    same_month = "OVER (PARTITION BY lat, lon, month(obs_date))"
+    baseline = F.when(F.year("obs_date").between(*years), F.col("mean_temp"))
+    same_month = Window.partitionBy(*POINT, "cal_month")
     return (
         known_measures(facts, temp=model.TEMPERATURE)
         .groupBy(*POINT, obs_date())
         .agg(F.expr("avg(temp) AS mean_temp"))
-        .withColumn("baseline", F.expr(baseline))
-        .selectExpr(
-            "* EXCEPT (baseline)",
-            f"int(count(baseline) {same_month}) AS baseline_days",
-            f"mean_temp - avg(baseline) {same_month} AS anomaly",
-            f"stddev_samp(baseline) {same_month} AS spread",
+        .select("*", cal_month("obs_date"), baseline.alias("baseline"))
+        .withColumns(
+            {
+                "baseline_days": F.count("baseline").over(same_month).cast("int"),
+                "anomaly": F.col("mean_temp") - F.avg("baseline").over(same_month),
+                "spread": F.stddev_samp("baseline").over(same_month),
+            }
         )
-        .selectExpr("* EXCEPT (spread)", "if(spread >= 1e-6, anomaly / spread, NULL) AS z_score")
+        .withColumn("z_score", F.expr("if(spread >= 1e-6, anomaly / spread, NULL)"))
+        .drop("cal_month", "baseline", "spread")
     )
 
 
@@ -101,7 +104,6 @@ def temperature_trend(facts: DataFrame, min_years: int = 3) -> DataFrame:
     """
     slopes = """sort_array(flatten(transform(years, (a, i) ->
         transform(slice(years, 1, i), b -> (a.mean - b.mean) / (a.cal_year - b.cal_year)))))"""
-    middle = "(slopes[int((size(slopes) - 1) / 2)] + slopes[int(size(slopes) / 2)]) / 2"
     return (
         known_measures(facts, temp=model.TEMPERATURE)
         .groupBy(*POINT, cal_month(), cal_year())
@@ -112,9 +114,10 @@ def temperature_trend(facts: DataFrame, min_years: int = 3) -> DataFrame:
             F.expr("10 * regr_slope(mean, cal_year) AS linear_trend"),
             F.expr("collect_list(struct(cal_year, mean)) AS years"),
         )
-        .where(f"year_count >= {max(min_years, 2):d}")
-        .selectExpr("* EXCEPT (years)", f"{slopes} AS slopes")
-        .selectExpr("* EXCEPT (slopes)", f"10 * {middle} AS median_trend")
+        .where(F.col("year_count") >= min_years)
+        .withColumn("slopes", F.expr(slopes))
+        .withColumn("median_trend", 10 * middle_of("slopes"))
+        .drop("years", "slopes")
     )
 
 
@@ -144,29 +147,29 @@ def area_daily_means(facts: DataFrame, areas: DataFrame) -> DataFrame:
 def moist_air(facts: DataFrame) -> DataFrame:
     """Relative humidity, air density and wind power density; null where an input is impossible."""
 
-    def checked(measure: str) -> str:
-        return f"if({is_plausible(measure, measure)}, double({measure}), NULL)"
+    def checked(measure: str) -> Column:
+        return F.when(is_plausible(measure), F.col(measure).cast("double"))
 
-    def vapour_pressure(kelvin: str) -> str:
+    def vapour_pressure(kelvin: str) -> Column:
         """The Magnus formula, in pascals."""
-        celsius = f"({kelvin} - {FREEZING_POINT}D)"
-        magnus = f"610.94 * exp(17.625 * {celsius} / ({celsius} + 243.04))"
-        return f"if({is_plausible(kelvin, model.TEMPERATURE)}, {magnus}, NULL)"
-
-    density = "(pressure - 0.378 * vapour) / (287.05 * temp)"
-    return facts.selectExpr(
-        *FACT_KEY,
-        f"{checked(model.TEMPERATURE)} AS temp",
-        f"{checked(model.PRESSURE)} AS pressure",
-        f"{vapour_pressure(model.DEW_POINT)} AS vapour",
-        f"{vapour_pressure(model.TEMPERATURE)} AS saturated",
-        f"double({model.SPEED_100M}) AS speed",
-    ).selectExpr(
-        *FACT_KEY,
-        "if(vapour > saturated, 100, 100 * vapour / saturated) AS relative_humidity",
-        f"{density} AS air_density",
-        f"if(abs(speed) < double('inf'), 0.5 * {density} * speed * speed * speed, NULL)"
-        " AS power_density",
+        celsius = f"({kelvin} - {FREEZING_POINT})"
+        return F.expr(f"610.94 * exp(17.625 * {celsius} / ({celsius} + 243.04))")
+
+    inputs = {
+        "temp": checked(model.TEMPERATURE),
+        "dew_point": checked(model.DEW_POINT),
+        "pressure": checked(model.PRESSURE),
+        "speed": present(model.SPEED_100M).cast("double"),
+    }
+    return (
+        facts.withColumns(inputs)
+        .withColumns({"vapour": vapour_pressure("dew_point"), "saturated": vapour_pressure("temp")})
+        .selectExpr(
+            *FACT_KEY,
+            "if(vapour > saturated, 100, 100 * vapour / saturated) AS relative_humidity",
+            "(pressure - 0.378 * vapour) / (287.05 * temp) AS air_density",
+            "0.5 * air_density * speed * speed * speed AS power_density",
+        )
     )
 
 
@@ -180,9 +183,9 @@ def degree_days(
         .agg(
             F.expr("count(*) AS value_count"),
             F.expr("min(temp) AS lowest"),
-            F.expr(f"(min(temp) + max(temp)) / 2 - {base}D AS excess"),
+            ((F.min("temp") + F.max("temp")) / 2 - base).alias("excess"),
         )
-        .where(f"value_count >= {min_values:d}")
+        .where(F.col("value_count") >= min_values)
         .groupBy(*POINT, cal_year("obs_date"))
         .agg(
             F.expr("int(count(*)) AS day_count"),
@@ -225,11 +228,11 @@ def point_records(facts: DataFrame) -> DataFrame:
     )
     extremes = [F.expr(f"{extreme}({of}) AS {name}") for name, (extreme, of) in RECORDS.items()]
     records = store(hours.groupBy(*POINT).agg(*extremes), "records")
-    held = ", ".join(f"'{name}', if({of} = {name}, {of}, NULL)" for name, (_, of) in RECORDS.items())
+    held = {name: F.expr(f"if({of} = {name}, {of}, NULL)") for name, (_, of) in RECORDS.items()}
     return (
         hours.join(records.for_lookup(), list(POINT))
-        .where(" OR ".join(f"{of} = {name}" for name, (_, of) in RECORDS.items()))
-        .selectExpr(*FACT_KEY, f"stack({len(RECORDS)}, {held}) AS (record_name, value)")
+        .withColumns(held)
+        .unpivot(list(FACT_KEY), list(RECORDS), "record_name", "value")
         .where("value IS NOT NULL")
         .groupBy(*POINT, "record_name")
         .agg(

@@ -146,7 +146,8 @@ def _solve_by_tiles(holes: DataFrame, tile_points: int) -> DataFrame:
 
 def _sweep(holes: DataFrame, size: float, offset: float) -> DataFrame:
     crosses = " OR ".join(
-        f"{tile_of(axis, size, offset)} != {tile_of(f'next_{axis}', size, offset)}" for axis in POINT
+        f"{tile_of(axis, size, offset)} != {tile_of(f'next_{axis}', size, offset)}"
+        for axis in POINT
     )
     from_outside = (
         holes.selectExpr("*", _beside())

@@ -100,7 +100,7 @@ def wind_contours(
 
 
 def _triangles(points: DataFrame, floors: str, tile_squares: int) -> DataFrame:
-    """Corners ``a``, ``b``, ``c``, anticlockwise: two per full grid square, one per three corners."""
+    """Corners ``a``, ``b``, ``c``, anticlockwise: two per grid square, one if a corner lacks."""
     node = f"""struct(mean_speed AS speed, lon AS x, lat AS y,
         size(filter({floors}, floor -> mean_speed >= floor)) AS class)"""
     squares = ", ".join(f"'{name}', row - {n}, col - {e}" for name, (n, e) in _CORNERS.items())

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions import geo
@@ -46,13 +48,14 @@ def nearest_points(
         lower = f"floor(({axis} - {reach}) / {2 * reach})"
         probes = probes.withColumn(axis, F.expr(f"explode(array({lower}, {lower} + 1))"))
     metres = geo.great_circle_metres("lat", "lon", "point_lat", "point_lon")
-    place = "row_number() OVER (PARTITION BY site_id ORDER BY distance_m, point_lat, point_lon)"
+    nearest_first = Window.partitionBy("site_id").orderBy("distance_m", "point_lat", "point_lon")
     return (
         probes.join(points, list("xyz"))
         .withColumn("distance_m", F.floor(metres + 0.5))
-        .where(f"distance_m <= {max_metres:d}")
-        .selectExpr("site_id", f"{place} AS place", "point_lat", "point_lon", "distance_m")
-        .where(f"place <= {count:d}")
+        .where(F.col("distance_m") <= max_metres)
+        .withColumn("place", F.row_number().over(nearest_first))
+        .where(F.col("place") <= count)
+        .select("site_id", "place", "point_lat", "point_lon", "distance_m")
     )
 
 
@@ -114,7 +117,7 @@ def energy_yield(sites: DataFrame, curves: DataFrame, facts: DataFrame) -> DataF
     yields = (
         salted_join(hours, placed.select(*design).distinct(), POINT)
         .selectExpr(*design, "high * pow(hub_height_m / 100, shear) AS speed")
-        .withColumn("bin", F.expr(_speed_bin("speed")))
+        .withColumn("bin", _speed_bin("speed"))
         .join(_curve_segments(curves), ["turbine_id", "bin"])
         .where("speed >= from_speed AND (speed < to_speed OR to_speed IS NULL)")
         .selectExpr("*", "from_kw + if(speed = from_speed, 0, slope * (speed - from_speed)) power")
@@ -140,8 +143,8 @@ def energy_yield(sites: DataFrame, curves: DataFrame, facts: DataFrame) -> DataF
     )
 
 
-def _speed_bin(speed: str) -> str:
-    return f"int(greatest(0D, least({_FASTEST_BIN}D, {speed})))"
+def _speed_bin(speed: str) -> Column:
+    return F.expr(f"int(greatest(0, least({_FASTEST_BIN}, {speed})))")
 
 
 def _curve_segments(curves: DataFrame) -> DataFrame:
@@ -149,24 +152,21 @@ def _curve_segments(curves: DataFrame) -> DataFrame:
 
     The pieces below and above the curve have no slope: the turbine stands still there.
     """
-    turbine = "PARTITION BY turbine_id ORDER BY wind_speed"
-    piece = "wind_speed, next_speed, power_kw, try_divide(next_kw - power_kw, next_speed - wind_speed)"
-    standstill = "if(is_first, double('-inf'), NULL), wind_speed, NULL, NULL"
-    bins = f"sequence({_speed_bin('from_speed')}, {_speed_bin('to_speed')})"
+    turbine = Window.partitionBy("turbine_id")
+    ascending = turbine.orderBy("from_speed")
+    corners = curves.where(is_present("wind_speed", "power_kw")).selectExpr(
+        "turbine_id", "wind_speed AS from_speed", "power_kw AS from_kw"
+    )
+    standstill = corners.select("turbine_id", F.lit(-math.inf).alias("from_speed")).distinct()
     return (
-        curves.where(is_present("wind_speed", "power_kw"))
-        .selectExpr(
-            "*",
-            f"row_number() OVER ({turbine}) = 1 AS is_first",
-            f"lead(wind_speed) OVER ({turbine}) AS next_speed",
-            f"lead(power_kw) OVER ({turbine}) AS next_kw",
-            "max(power_kw) OVER (PARTITION BY turbine_id) AS rated_kw",
-        )
-        .selectExpr(
-            "turbine_id",
-            "rated_kw",
-            f"stack(2, {piece}, {standstill}) AS (from_speed, to_speed, from_kw, slope)",
+        corners.unionByName(standstill, allowMissingColumns=True)
+        .withColumns(
+            {
+                "to_speed": F.lead("from_speed").over(ascending),
+                "to_kw": F.lead("from_kw").over(ascending),
+                "rated_kw": F.max("from_kw").over(turbine),
+            }
         )
-        .where("from_speed IS NOT NULL")
-        .selectExpr("*", f"explode({bins}) AS bin")
+        .withColumn("slope", F.expr("try_divide(to_kw - from_kw, to_speed - from_speed)"))
+        .withColumn("bin", F.explode(F.sequence(_speed_bin("from_speed"), _speed_bin("to_speed"))))
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.times import HOUR, MICROSECOND, cal_month, on_whole_hour
@@ -44,15 +44,15 @@ def warm_spells(facts: DataFrame, percentile: int = 90, min_hours: int = 3) -> D
 def calm_spells(facts: DataFrame, cut_in_speed: float = 3.0, min_hours: int = 3) -> DataFrame:
     """Unbroken hours below a turbine's cut-in speed, placed longest first within each point."""
     hours = known_measures(facts.where(on_whole_hour("ts")), speed=SPEED_100M)
-    spells = Runs(totals={"speed": "sum"}).of_rows(hours.where(f"speed < {cut_in_speed}D"), min_hours)
-    return spells.selectExpr(
-        *POINT,
-        "start_ts",
-        "end_ts",
-        "row_count AS hour_count",
-        "speed / row_count AS mean_speed",
-        # Spells do not overlap, so the calendar bounds how many a point can have.
-        "row_number() OVER (PARTITION BY lat, lon ORDER BY row_count DESC, start_ts) AS place",
+    calm = hours.where(F.col("speed") < cut_in_speed)
+    # Spells do not overlap, so the calendar bounds how many a point can have.
+    longest_first = Window.partitionBy(*POINT).orderBy(F.desc("hour_count"), "start_ts")
+    return (
+        Runs(totals={"speed": "sum"})
+        .of_rows(calm, min_hours)
+        .withColumnRenamed("row_count", "hour_count")
+        .selectExpr(*POINT, "start_ts", "end_ts", "hour_count", "speed / hour_count AS mean_speed")
+        .withColumn("place", F.row_number().over(longest_first))
     )
 
 
@@ -62,7 +62,7 @@ def wind_ramps(facts: DataFrame, min_change: float = 3.0, span: timedelta = 3 *
     ramping = (
         with_context(hours, {"change": F.col("speed") - value_at("speed", -span)}, before=span)
         .selectExpr(*FACT_KEY, "change > 0 AS rises", "abs(change) AS size")
-        .where(f"size >= {min_change}D")
+        .where(F.col("size") >= min_change)
     )
     ramps = Runs(keys=[*POINT, "rises"], totals={"size": "max"}).of_rows(ramping)
     return ramps.selectExpr(

@@ -6,19 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.values import known_measures
-from isotach.model import FACT_KEY, GRID_STEP, POINT, PRESSURE, SPEED_100M
+from isotach.model import FACT_KEY, GRID_STEP, POINT, PRESSURE, SPEED_100M, STRONG_WIND
 from isotach.operators.components import connected_components, label_regions, relabel
 from isotach.operators.neighbours import SURROUNDING, gather_neighbours, pairs_within
 from isotach.workspace import store
 
-STRONG_WIND = 12.0  # m/s
-
 _START = ("first.ts AS start_ts", "first.lat AS start_lat", "first.lon AS start_lon")
 
 
 def storms(facts: DataFrame, min_speed: float = STRONG_WIND) -> DataFrame:
     """Connected sets of strong-wind cells, each named by its first cell, with size and peak."""
-    strong = known_measures(facts, speed=SPEED_100M).where(f"speed >= {min_speed}D")
+    strong = known_measures(facts, speed=SPEED_100M).where(F.col("speed") >= min_speed)
     return (
         label_regions(strong, through_time=True)
         .rows.groupBy("region", *POINT)

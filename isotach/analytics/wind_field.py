@@ -45,5 +45,5 @@ def neighbour_correlation(
             F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation"),
             F.expr("avg(speed_a - speed_b) AS mean_difference"),
         )
-        .where(f"shared_count >= {min_shared:d}")
+        .where(F.col("shared_count") >= min_shared)
     )

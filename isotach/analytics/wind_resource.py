@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.times import cal_month, cal_year
@@ -27,7 +27,7 @@ def mean_speeds(facts: DataFrame, min_values: int = 24) -> DataFrame:
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT)
         .agg(F.expr("avg(speed) AS mean_speed"), F.expr("count(*) AS value_count"))
-        .where(f"value_count >= {min_values:d}")
+        .where(F.col("value_count") >= min_values)
     )
 
 
@@ -103,13 +103,13 @@ def shear_and_veer(facts: DataFrame) -> DataFrame:
 
 def speed_percentiles(facts: DataFrame, percents: Sequence[int] = (10, 50, 90, 99)) -> DataFrame:
     """Exact, linearly interpolated percentiles of hub-height speed per point and calendar month."""
-    ranks = {}
+    ranks, interpolated = {}, []
     for p in percents:
-        ranks[f"lower_{p:d}"] = f"{p} * (n - 1) DIV 100 + 1"
-        ranks[f"upper_{p:d}"] = f"({p} * (n - 1) + 99) DIV 100 + 1"
-    interpolated = [
-        f"lower_{p} + (upper_{p} - lower_{p}) * ({p} * (n - 1) % 100 / 100) AS p{p}" for p in percents
-    ]
+        hundredths = f"{p:d} * (n - 1)"
+        lower, upper = f"lower_{p}", f"upper_{p}"
+        ranks[lower] = f"{hundredths} DIV 100 + 1"
+        ranks[upper] = f"({hundredths} + 99) DIV 100 + 1"
+        interpolated.append(f"{lower} + ({upper} - {lower}) * ({hundredths} % 100 / 100) AS p{p}")
     speeds = known_measures(facts, speed=SPEED_100M).select("*", cal_month())
     return order_statistics(
         speeds, [*POINT, "cal_month"], "speed", ranks, bucket=log_bucket("speed", per_octave=8)
@@ -118,12 +118,12 @@ def speed_percentiles(facts: DataFrame, percents: Sequence[int] = (10, 50, 90, 9
 
 def yearly_index(facts: DataFrame) -> DataFrame:
     """Each year's wind as a percentage of the long-term wind in the same mix of months."""
-    same_month = "OVER (PARTITION BY lat, lon, cal_month)"
+    same_month = Window.partitionBy(*POINT, "cal_month")
     return (
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT, cal_year(), cal_month())
         .agg(F.expr("count(*) AS n"), F.expr("sum(speed) AS total"))
-        .selectExpr("*", f"sum(total) {same_month} / sum(n) {same_month} AS usual")
+        .withColumn("usual", F.sum("total").over(same_month) / F.sum("n").over(same_month))
         .groupBy(*POINT, "cal_year")
         .agg(
             F.expr("sum(n) AS value_count"),
@@ -142,10 +142,8 @@ def return_levels(
     def deviations_above_mean(years: int) -> float:
         return -math.sqrt(6) / math.pi * (EULER_GAMMA + math.log(-math.log(1 - 1 / years)))
 
-    levels = [
-        F.expr(f"avg(peak) + stddev_samp(peak) * {deviations_above_mean(years)}D AS speed_{years}y")
-        for years in periods
-    ]
+    mean, deviation = F.avg("peak"), F.stddev_samp("peak")
+    levels = [(mean + deviation * deviations_above_mean(n)).alias(f"speed_{n}y") for n in periods]
     return (
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT, cal_year())
@@ -156,15 +154,16 @@ def return_levels(
             F.expr("float(max(peak)) AS highest_speed"),
             *levels,
         )
-        .where(f"year_count >= {min_years:d}")
+        .where(F.col("year_count") >= min_years)
     )
 
 
 def windiest_points(facts: DataFrame, areas: DataFrame, top: int = 5) -> DataFrame:
     """Each area's ``top`` points by mean speed. Every task keeps only its own best few."""
-    place = "row_number() OVER (PARTITION BY area_id ORDER BY mean_speed DESC, lat, lon)"
+    windiest_first = Window.partitionBy("area_id").orderBy(F.desc("mean_speed"), *POINT)
     return (
         in_areas(mean_speeds(facts), areas)
-        .selectExpr("area_id", f"{place} AS place", *POINT, "mean_speed", "value_count")
-        .where(f"place <= {top:d}")
+        .withColumn("place", F.row_number().over(windiest_first))
+        .where(F.col("place") <= top)
+        .select("area_id", "place", *POINT, "mean_speed", "value_count")
     )

@@ -1,11 +1,11 @@
-"""Missing values. Null, NaN and the infinities all mean that nothing was measured."""
+"""Measured values. Null, NaN and the infinities all mean that nothing was measured."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.model import FACT_KEY
+from isotach.model import FACT_KEY, PLAUSIBLE
 
 
 def _finite(name: str) -> str:
@@ -23,6 +23,18 @@ def present(name: str) -> Column:
     return F.expr(f"if({_finite(name)}, {name}, NULL)")
 
 
+def is_plausible(name: str, measure: str | None = None) -> Column:
+    """Whether a column has a value that is physically possible for the measure that it holds."""
+    least, greatest = PLAUSIBLE[measure or name]
+    return F.expr(f"{name} >= {least} AND {name} <= {greatest}")
+
+
+def middle_of(ascending: str) -> Column:
+    """The median of a sorted array: the mean of the middle two for an even size, null if empty."""
+    lower, upper = (f"get({ascending}, int((size({ascending}) - {less}) / 2))" for less in (1, 0))
+    return F.expr(f"({lower} + {upper}) / 2")
+
+
 def missing_as_null(rows: DataFrame, *names: str) -> DataFrame:
     """Turn NaN and infinite values of the named columns into nulls."""
     return rows.withColumns({name: present(name) for name in names})

@@ -5,17 +5,18 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literal
 from isotach.workspace import cached
 
 _RIDGE = 1e-3
 _LEAST_ERROR = 1e-3
+_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -33,44 +34,39 @@ class Correction:
     output: str
     untrained_error: float = 1.0
 
-    def train(self, cases: DataFrame, path: str) -> bool:
-        """Fit on ``cases`` and save the model at a new ``path``; false if there are no cases."""
-        labelled = self._with_features(cases).selectExpr("features", f"{self.target} - baseline label")
-        with cached(labelled) as examples:
-            if not examples.count():
-                return False
-            regression = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
-        error = round(max(regression.summary.rootMeanSquaredError, _LEAST_ERROR), 6)
-        PipelineModel([regression, self._finish(error)]).save(path)
-        return True
-
-    def score(self, cases: DataFrame, path: str | None) -> DataFrame:
-        """Add the output of the model saved at ``path``; without one the baseline stands."""
-        prepared = self._with_features(cases)
-        if path is None:
-            return self._finish(self.untrained_error).transform(prepared.selectExpr("*", "0D prediction"))
-        return PipelineModel.load(path).transform(prepared)
+    def fit(self, cases: DataFrame) -> SQLTransformer:
+        """A model that adds ``baseline`` and the output. Without cases the baseline stands.
 
-    def backtest(self, training: DataFrame, later: DataFrame, path: str) -> DataFrame:
-        """Train, save, reload, and score the ``later`` cases."""
-        return self.score(later, path if self.train(training, path) else None)
-
-    def _with_features(self, cases: DataFrame) -> DataFrame:
-        values = ", ".join(f"coalesce(double({feature}), 0)" for feature in self.features)
-        return cases.withColumns(
-            {"baseline": F.expr(self.baseline), "features": array_to_vector(F.expr(f"array({values})"))}
+        The model is one formula that includes its features, so any Spark application can load
+        it, and scoring runs as generated code.
+        """
+        examples = cases.select(
+            array_to_vector(F.expr(f"array({', '.join(self._inputs())})")).alias("features"),
+            F.expr(f"{self.target} - ({self.baseline}) AS label"),
         )
+        with cached(examples):
+            if not examples.count():
+                return self._formula(0.0, [0.0] * len(self.features), self.untrained_error)
+            fitted = LinearRegression(solver="normal", regParam=_RIDGE).fit(examples)
+            error = max(fitted.summary.rootMeanSquaredError, _LEAST_ERROR)
+        return self._formula(fitted.intercept, fitted.coefficients.toArray().tolist(), error)
 
-    def _finish(self, error: float) -> SQLTransformer:
-        # The last digits depend on the order in which tasks were summed, so they are dropped.
-        estimates = (
-            f"SELECT *, baseline + rint(prediction * 1e6) / 1e6 AS estimate,"
-            f" {error}D AS typical_error FROM __THIS__"
-        )
+    def backtest(self, training: DataFrame, later: DataFrame, path: str) -> DataFrame:
+        """Train, save the model at a new ``path``, reload it, and score the ``later`` cases."""
+        self.fit(training).save(path)
+        return SQLTransformer.load(path).transform(later)
+
+    def _inputs(self) -> list[str]:
+        return [f"coalesce(double({feature}), 0)" for feature in self.features]
+
+    def _formula(self, intercept: float, weights: Sequence[float], error: float) -> SQLTransformer:
+        def steady(number: float) -> str:
+            # The last digits depend on the order in which tasks were summed.
+            return literal(round(number, _DECIMALS))
+
+        terms = [f"{steady(weight)} * {value}" for weight, value in zip(weights, self._inputs())]
+        estimates = f"""
+            SELECT *, {self.baseline} AS baseline, {steady(error)} AS typical_error,
+                   ({self.baseline}) + {" + ".join([steady(intercept), *terms])} AS estimate
+            FROM __THIS__"""
         return SQLTransformer(statement=f"SELECT *, {self.output} FROM ({estimates})")
-
-
-def daily_waves(harmonics: int = 1) -> list[str]:
-    """Features for the time of the local solar day, from ``ts`` and ``lon``."""
-    angle = "radians(15 * hour(ts) + minute(ts) / 4 + lon)"
-    return [f"{wave}({n} * {angle})" for n in range(1, harmonics + 1) for wave in ("sin", "cos")]

@@ -12,16 +12,22 @@ from pyspark.sql import functions as F
 
 from isotach import model
 from isotach.functions.times import HOUR, is_before
-from isotach.functions.values import measures
-from isotach.learning.correction import Correction, daily_waves
+from isotach.functions.values import is_plausible, known_measures, measures
+from isotach.learning.correction import Correction
 from isotach.model import FACT_KEY, FREEZING_POINT
 from isotach.operators.series import between, value_at, with_context
-from isotach.quality.fact_audits import is_plausible
 
 CUTOFF = datetime(2015, 1, 1)
 LEAD = 6 * HOUR
 _HISTORY = 24 * HOUR
 
+
+def _daily_waves(harmonics: int = 1) -> list[str]:
+    """Features for the time of the local solar day, from ``ts`` and ``lon``."""
+    angle = "radians(15 * hour(ts) + minute(ts) / 4 + lon)"
+    return [f"{wave}({n} * {angle})" for n in range(1, harmonics + 1) for wave in ("sin", "cos")]
+
+
 # Shear follows the stability of the air, which the sun sets, and the roughness of land or sea.
 HUB_WIND = Correction(
     target="high",
@@ -29,8 +35,8 @@ HUB_WIND = Correction(
     features=[
         "low",
         "low * int(snow IS NULL)",
-        *daily_waves(),
-        *(f"low * {wave}" for wave in daily_waves(2)),
+        *_daily_waves(),
+        *(f"low * {wave}" for wave in _daily_waves(2)),
     ],
     output="greatest(estimate, 0) AS predicted_speed",
 )
@@ -40,7 +46,12 @@ _RECENT_COURSE = ["now - day_mean", "now - hour_ago", "now - lead_ago", "now - d
 WIND_FORECAST = Correction(
     target="later",
     baseline="now",
-    features=["now", *_RECENT_COURSE, *daily_waves(), *(f"now * {wave}" for wave in daily_waves())],
+    features=[
+        "now",
+        *_RECENT_COURSE,
+        *_daily_waves(),
+        *(f"now * {wave}" for wave in _daily_waves()),
+    ],
     output="greatest(estimate, 0) AS forecast_speed",
 )
 
@@ -49,7 +60,7 @@ WIND_FORECAST = Correction(
 FROST_RISK = Correction(
     target="later",
     baseline="now",
-    features=[*_RECENT_COURSE, *daily_waves(2)],
+    features=[*_RECENT_COURSE, *_daily_waves(2)],
     output=f"1 / (1 + exp(1.702 * (estimate - {FREEZING_POINT}D) / typical_error))"
     " AS frost_probability",
     untrained_error=3.0,
@@ -61,9 +72,8 @@ def estimate_hub_wind(facts: DataFrame, model_path: str, cutoff: datetime = CUTO
     cases = measures(
         facts, low=model.SPEED_10M, high=model.SPEED_100M, snow=model.SNOW_DENSITY
     ).where("low IS NOT NULL AND high IS NOT NULL")
-    training = cases.where(is_before("ts", cutoff)).where(
-        " AND ".join(is_plausible(name, model.SPEED_100M) for name in ("low", "high"))
-    )
+    is_sound = is_plausible("low", model.SPEED_10M) & is_plausible("high", model.SPEED_100M)
+    training = cases.where(is_before("ts", cutoff) & is_sound)
     later = cases.where(~is_before("ts", cutoff))
     return HUB_WIND.backtest(training, later, model_path).selectExpr(
         *FACT_KEY, "float(high) AS actual_speed", "baseline AS baseline_speed", "predicted_speed"
@@ -99,7 +109,7 @@ def _cases(facts: DataFrame, measure: str, cutoff: datetime) -> tuple[DataFrame,
     def cases(rows: DataFrame) -> DataFrame:
         return with_context(rows, course, before=_HISTORY, after=LEAD).where("later IS NOT NULL")
 
-    series = measures(facts, now=measure).where("now IS NOT NULL")
-    past = series.where(is_before("ts", cutoff)).where(is_plausible("now", measure))
+    series = known_measures(facts, now=measure)
+    past = series.where(is_before("ts", cutoff) & is_plausible("now", measure))
     recent = series.where(~is_before("ts", cutoff - _HISTORY))
     return cases(past), cases(recent).where(~is_before("ts", cutoff))

@@ -1,127 +1,23 @@
-"""Group grid points into wind regimes by k-means on their long-term wind.
-
-Spark ML's k-means starts from a sample that depends on how the rows are partitioned. A map
-should not change colour when the cluster does, so the starts here are fixed by the data alone:
-equal-sized groups along each feature. All starts improve together, one aggregate per pass.
-"""
+"""Group grid points into wind regimes by their long-term wind."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.values import known_measures
+from isotach.learning.kmeans import k_means
 from isotach.model import POINT, SPEED_100M, U_100M, V_100M
 from isotach.workspace import store
 
-FEATURES = ("mean_u", "mean_v", "mean_speed")
-_SETTLED_SHARE = 0.005
-_MAX_PASSES = 300
-
-Centres = Sequence[Sequence[float]]
-
-
-@dataclass(frozen=True)
-class _Grouping:
-    """An assignment of the points, as SQL, with what one pass measured of its clusters."""
-
-    rule: str
-    clusters: Sequence[Row]
-
-    @property
-    def scatter(self) -> float:
-        return sum(cluster.scatter for cluster in self.clusters)
-
-    def lacks_a_cluster(self, regimes: int) -> bool:
-        return len(self.clusters) < regimes and any(c.least != c.greatest for c in self.clusters)
-
-    def next_centres(self, regimes: int) -> Centres:
-        """The clusters' means. In place of an empty cluster, the widest one is split."""
-        centres = [cluster.mean for cluster in self.clusters]
-        if self.lacks_a_cluster(regimes):
-            varied = (cluster for cluster in self.clusters if cluster.least != cluster.greatest)
-            centres.append(max(varied, key=lambda cluster: cluster.scatter).greatest)
-        return centres
-
 
 def wind_regimes(facts: DataFrame, regimes: int = 4) -> DataFrame:
     """Each point's mean wind and its ``regime``, numbered from the calmest.
 
-    There are fewer regimes only if there are fewer distinct points.
+    The same facts give the same regimes on any cluster, so a map of them keeps its colours.
     """
     hours = known_measures(facts, u=U_100M, v=V_100M, speed=SPEED_100M)
-    means = [F.expr(f"avg({name}) AS mean_{name}") for name in ("u", "v", "speed")]
+    means = [F.avg(name).alias(f"mean_{name}") for name in ("u", "v", "speed")]
     points = store(hours.groupBy(*POINT).agg(*means), "regimes")
-    if not points.count:
-        return points.rows.selectExpr("*", "0 AS regime")
-
-    starts = _equal_groups(points.rows, regimes)
-    open_groupings, settled = _measure(points.rows, starts, starts), []
-    for _ in range(_MAX_PASSES):
-        rules = [_nearest(grouping.next_centres(regimes)) for grouping in open_groupings]
-        improved = _measure(points.rows, rules, [_numbered(g) for g in open_groupings])
-        still_open = []
-        for before, after in zip(open_groupings, improved):
-            moved = sum(cluster.newcomers for cluster in after.clusters)
-            if moved <= _SETTLED_SHARE * points.count and not before.lacks_a_cluster(regimes):
-                settled.append(before)
-            else:
-                still_open.append(after)
-        open_groupings = still_open
-        if not open_groupings:
-            break
-
-    best = min(settled or open_groupings, key=lambda grouping: float(f"{grouping.scatter:.9g}"))
-    calmest_first = sorted(best.clusters, key=lambda cluster: cluster.mean[::-1])
-    return points.rows.selectExpr("*", f"{_numbered(_Grouping(best.rule, calmest_first))} AS regime")
-
-
-def _equal_groups(points: DataFrame, regimes: int) -> list[str]:
-    """For each feature, SQL that cuts the points into groups of equal size along it."""
-    fractions = ", ".join(f"{part / regimes}D" for part in range(1, regimes))
-    # In whole mm/s there are few enough distinct speeds for an exact percentile.
-    cuts = points.selectExpr(
-        *(f"percentile(rint({name} * 1000), array({fractions}))" for name in FEATURES)
-    ).first()
-    return [
-        " + ".join(f"int(rint({name} * 1000) > {cut}D)" for cut in feature_cuts)
-        for name, feature_cuts in zip(FEATURES, cuts)
-    ]
-
-
-def _nearest(centres: Centres) -> str:
-    distances = ", ".join(
-        " + ".join(f"pow({name} - {value!r}D, 2)" for name, value in zip(FEATURES, centre))
-        for centre in centres
-    )
-    return f"int(array_position(array({distances}), array_min(array({distances})))) - 1"
-
-
-def _numbered(grouping: _Grouping) -> str:
-    """SQL for a point's cluster as its position in the grouping's list, which has no gaps."""
-    listed = ", ".join(str(cluster.number) for cluster in grouping.clusters)
-    return f"int(array_position(array({listed}), {grouping.rule})) - 1"
-
-
-def _measure(points: DataFrame, rules: Sequence[str], earlier: Sequence[str]) -> list[_Grouping]:
-    """Apply several rules in one pass, counting the points that each moves from ``earlier``."""
-    pairs = ", ".join(f"{i}, {now}, {was}" for i, (now, was) in enumerate(zip(rules, earlier)))
-    clusters = (
-        points.selectExpr(*FEATURES, f"stack({len(rules)}, {pairs}) AS (start, number, earlier)")
-        .groupBy("start", "number")
-        .agg(
-            F.expr(f"array({', '.join(f'avg({name})' for name in FEATURES)}) AS mean"),
-            F.expr(f"count(*) * ({' + '.join(f'var_pop({name})' for name in FEATURES)}) scatter"),
-            F.expr(f"min(array({', '.join(FEATURES)})) AS least"),
-            F.expr(f"max(array({', '.join(FEATURES)})) AS greatest"),
-            F.expr("count_if(number != earlier) AS newcomers"),
-        )
-        .collect()
-    )
-    return [
-        _Grouping(rule, sorted(cluster for cluster in clusters if cluster.start == start))
-        for start, rule in enumerate(rules)
-    ]
+    regime = k_means(points, ["mean_speed", "mean_u", "mean_v"], regimes)
+    return points.rows.withColumn("regime", regime)

@@ -48,6 +48,10 @@ _log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 
+class LoadFailure(RuntimeError):
+    """Runs found their month unavailable, or their data failed a gate."""
+
+
 @dataclass(frozen=True)
 class LoadSettings:
     """The region to keep, the volume that the gates demand, and how failed stages are retried."""
@@ -178,6 +182,12 @@ def insert_readings(facts: FactTable, readings: DataFrame) -> Insert:
     return facts.insert(assemble(readings), unique_keys=True, months=months)
 
 
+def require_success(outcomes: Sequence[RunOutcome]) -> None:
+    """Stop the caller with :class:`LoadFailure` if any of the runs had a problem."""
+    if problems := [f"run of {run.run_date}: {run.problem}" for run in outcomes if run.problem]:
+        raise LoadFailure("\n".join(problems))
+
+
 def monthly_run_dates(first: date, last: date) -> Iterator[date]:
     """The first of every month from ``first`` to ``last``."""
     for index in range(first.year * 12 + first.month - 1, last.year * 12 + last.month):

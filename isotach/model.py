@@ -29,6 +29,17 @@ VARIABLES = (*WIND_COMPONENTS, PRESSURE, TEMPERATURE, DEW_POINT, SNOW_DENSITY)
 DERIVED_WIND = (SPEED_10M, DIRECTION_10M, SPEED_100M, DIRECTION_100M)
 MEASURES = (*VARIABLES, *DERIVED_WIND)
 
+# The least and greatest value that is physically possible, in each measure's unit.
+PLAUSIBLE = {
+    **dict.fromkeys(WIND_COMPONENTS, (-100, 100)),
+    PRESSURE: (85_000, 110_000),
+    TEMPERATURE: (170, 340),
+    DEW_POINT: (170, 340),
+    SNOW_DENSITY: (50, 600),
+    **dict.fromkeys((SPEED_10M, SPEED_100M), (0, 100)),
+    **dict.fromkeys((DIRECTION_10M, DIRECTION_100M), (0, 360)),
+}
+
 POINT = ("lat", "lon")
 CELL = ("time0", *POINT)
 FACT_KEY = ("ts", *POINT)
@@ -42,6 +53,7 @@ FACT_SCHEMA = ", ".join(
 
 GRID_STEP = 0.125  # degrees
 FREEZING_POINT = 273.15  # K
+STRONG_WIND = 12.0  # m/s
 
 
 @dataclass(frozen=True)

@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from isotach.model import CELL, VARIABLES
 from isotach.operators.keys import pick_per_key
 
+_DELIVERY = "struct<loaded_at timestamp_ntz, reading float>"
+
 
 @dataclass(frozen=True)
 class Precedence:
@@ -32,7 +34,7 @@ class Precedence:
     @property
     def schema(self) -> str:
         """The schema of the side-by-side rows."""
-        slots = (f"{name} struct<loaded_at timestamp_ntz, reading float>" for name in self.variables)
+        slots = (f"{name} {_DELIVERY}" for name in self.variables)
         return ", ".join(["time0 timestamp_ntz", "lat double", "lon double", *slots])
 
     def only(self, *variables: str) -> Precedence:

@@ -62,16 +62,15 @@ def pack_tiles(facts: DataFrame, measure: str) -> DataFrame:
     Cells run east, then north, from the square's corner (``tile_lat``, ``tile_lon``) and are
     null where the facts have no value. Points off the grid have no place in a tile.
     """
-    side = TILE_SIDE
-    slot = f"int((lat - floor(lat)) * {side * side} + (lon - floor(lon)) * {side})"
-    dense = f"transform(sequence(0, {side * side - 1}), slot -> by_slot[slot])"
+    on_grid = " AND ".join(f"{axis} * {TILE_SIDE} = rint({axis} * {TILE_SIDE})" for axis in POINT)
+    slot = f"int(((lat - floor(lat)) * {TILE_SIDE} + lon - floor(lon)) * {TILE_SIDE})"
+    by_slot = (f"max(value) FILTER (WHERE slot = {number})" for number in range(TILE_SIDE**2))
     return (
-        facts.where(" AND ".join(f"{axis} * {side} = rint({axis} * {side})" for axis in POINT))
+        facts.where(on_grid)
         .withColumns({"slot": F.expr(slot), "value": present(measure)})
         .groupBy("ts", F.expr("int(floor(lat)) AS tile_lat"), F.expr("int(floor(lon)) AS tile_lon"))
-        # Fact keys are unique, so a group has at most one row per slot.
-        .agg(F.expr("collect_list(if(value IS NULL, NULL, struct(slot, value))) AS filled"))
-        .withColumn("by_slot", F.map_from_entries("filled"))
-        .withColumns({"cells": F.expr(dense), "value_count": F.size("filled")})
-        .drop("filled", "by_slot")
+        .agg(
+            F.expr(f"array({', '.join(by_slot)}) AS cells"),
+            F.expr("int(count(value)) AS value_count"),
+        )
     )

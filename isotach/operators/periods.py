@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -23,7 +23,9 @@ class DaySpan(NamedTuple):
 
     def holds(self, time: str) -> Column:
         """Whether the timestamp falls on one of the days."""
-        return F.expr(f"date({time}) BETWEEN {literal(self.first)} AND {literal(self.last)}")
+        start = datetime.combine(self.first, datetime.min.time())
+        end = datetime.combine(self.last, datetime.max.time())
+        return F.expr(f"{time} BETWEEN {literal(start)} AND {literal(end)}")
 
 
 def touched_months(rows: DataFrame, time: str) -> list[date]:

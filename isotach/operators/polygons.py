@@ -42,7 +42,7 @@ def to_wkt(rings: list[Ring]) -> str:
 
 
 def _rings(edges: Iterable[tuple[Point, Point]]) -> Iterator[Ring]:
-    """Simple closed rings. Where outlines touch in a point, the walk turns as far left as it can."""
+    """Simple closed rings. Where outlines touch in a point, the walk turns furthest left."""
     onward = defaultdict(list)
     for start, end in sorted(edges):
         onward[start].append(end)

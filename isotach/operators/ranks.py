@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -20,52 +20,60 @@ def order_statistics(
     ranks: Mapping[str, str],
     *,
     bucket: Column | None = None,
-    weight: str = "1L",
+    weight: str | None = None,
     sums: Sequence[str] = (),
 ) -> DataFrame:
     """Per group its size ``n``, the values at some ranks, and the totals of the ``sums`` columns.
 
     ``ranks`` maps result columns to SQL for a 1-based position in terms of ``n``. A row counts
-    ``weight`` times. Keys and values must not be null, and ``bucket`` must never decrease as the
-    value rises.
+    as often as its ``weight`` column says, or once. Keys and values must not be null, and
+    ``bucket`` must never decrease as the value rises.
 
     A histogram of the buckets tells which of them hold the wanted ranks. Only the distinct
     values of those few buckets are then sorted, so no task sees the rows of a whole group.
     """
-    bucketed = rows.withColumn("bucket", log_bucket(value) if bucket is None else bucket)
-    group = f"PARTITION BY {', '.join(keys)}"
-
-    def holds(rank: str) -> str:
-        return f"({rank}) BETWEEN through - size + 1 AND through"
-
-    wanted = (
-        bucketed.groupBy(*keys, "bucket")
-        .agg(F.expr(f"sum({weight}) AS size"), *(F.expr(f"sum({s}) AS {s}") for s in sums))
-        .selectExpr(
-            *keys,
-            "bucket",
-            "size",
-            f"sum(size) OVER ({group} ORDER BY bucket ROWS UNBOUNDED PRECEDING) AS through",
-            f"sum(size) OVER ({group}) AS n",
-            *(f"sum({name}) OVER ({group}) AS {name}" for name in sums),
+    sized = rows.withColumns(
+        {
+            "bucket": log_bucket(value) if bucket is None else bucket,
+            "size": F.lit(1) if weight is None else F.col(weight),
+        }
+    )
+    group = Window.partitionBy(*keys)
+    wanted_buckets = (
+        sized.groupBy(*keys, "bucket")
+        .agg(*(F.sum(name).alias(name) for name in ("size", *sums)))
+        .withColumns(
+            {
+                "through": _running_size(keys, "bucket"),
+                "n": F.sum("size").over(group),
+                **{name: F.sum(name).over(group) for name in sums},
+            }
         )
-        .where(" OR ".join(map(holds, ranks.values())))
+        .where(" OR ".join(map(_holds, ranks.values())))
         .selectExpr(*keys, "bucket", "through - size AS below", "n", *sums)
     )
-    carried = [F.expr(f"max({name}) AS {name}") for name in ["n", *sums]]
-    in_bucket = f"PARTITION BY shard, {', '.join(keys)}, below ORDER BY {value}"
+
+    carried = [F.max(name).alias(name) for name in ("n", *sums)]
+    picks = [
+        F.expr(f"max({value}) FILTER (WHERE {_holds(rank)}) AS {name}")
+        for name, rank in ranks.items()
+    ]
     return (
-        bucketed.selectExpr(*keys, "bucket", value, f"{weight} AS size")
-        .join(wanted, [*keys, "bucket"])
+        sized.select(*keys, "bucket", value, "size")
+        .join(wanted_buckets, [*keys, "bucket"])
         .groupBy(*keys, "below", value)
-        .agg(F.expr("sum(size) AS size"), *carried)
-        .withColumn("shard", F.xxhash64(*keys))
-        .repartition("shard")
-        .selectExpr("*", f"below + sum(size) OVER ({in_bucket} ROWS UNBOUNDED PRECEDING) through")
-        .groupBy("shard", *keys)
-        .agg(
-            *carried,
-            *(F.expr(f"max(if({holds(r)}, {value}, NULL)) AS {name}") for name, r in ranks.items()),
-        )
-        .drop("shard")
+        .agg(F.sum("size").alias("size"), *carried)
+        .withColumn("through", F.col("below") + _running_size([*keys, "below"], value))
+        .groupBy(*keys)
+        .agg(*carried, *picks)
     )
+
+
+def _running_size(group: Sequence[str], order: str) -> Column:
+    in_order = Window.partitionBy(*group).orderBy(order)
+    return F.sum("size").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+
+
+def _holds(rank: str) -> str:
+    """SQL for whether the ``size`` values that end at position ``through`` include a rank."""
+    return f"({rank}) BETWEEN through - size + 1 AND through"

@@ -108,10 +108,9 @@ class Runs:
         return spans.withColumns(clocks)
 
     def _merge(self, spans: DataFrame, *within: str) -> DataFrame:
-        group = ", ".join(["shard", *self.keys, *within])
-        in_order = f"PARTITION BY {group} ORDER BY start_clock"
-        follows = f"start_clock - lag(end_clock) OVER ({in_order}) <= {self.step // MICROSECOND}"
-        run_no = f"count_if(starts_run) OVER ({in_order} ROWS UNBOUNDED PRECEDING)"
+        in_order = Window.partitionBy("shard", *self.keys, *within).orderBy("start_clock")
+        pause = F.col("start_clock") - F.lag("end_clock").over(in_order)
+        so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         reducers = {
             **dict.fromkeys(["start_ts", "start_clock"], "min"),
             **dict.fromkeys(["end_ts", "end_clock"], "max"),
@@ -120,8 +119,8 @@ class Runs:
         }
         return (
             _sharded(spans, [*self.keys, *within])
-            .selectExpr("*", f"({follows}) IS NOT TRUE AS starts_run")
-            .selectExpr("*", f"{run_no} AS run_no")
+            .withColumn("breaks", pause > self.step // MICROSECOND)
+            .withColumn("run_no", F.count_if("breaks").over(so_far))
             .groupBy("shard", *self.keys, *within, "run_no")
             .agg(*(F.expr(f"{reducer}({name}) AS {name}") for name, reducer in reducers.items()))
             .drop("shard", "run_no")
@@ -133,10 +132,8 @@ def gaps(rows: DataFrame, step: timedelta = HOUR) -> DataFrame:
 
     Returns the point with ``previous_ts`` and ``ts``, the times on either side of the gap.
     """
-    in_blocks = (
-        rows.select(*POINT, "ts", epoch_micros("ts").alias("clock"))
-        .withColumn("block", F.expr(_block_of("clock")))
-    )
+    clocked = rows.select(*POINT, "ts", epoch_micros("ts").alias("clock"))
+    in_blocks = clocked.withColumn("block", F.expr(_block_of("clock")))
     is_gap = f"ts - previous_ts > INTERVAL {step // MICROSECOND} MICROSECONDS"
     in_order = along_time()
     before = F.lag("ts").over(in_order)

@@ -166,4 +166,5 @@ def _rotate(widened: DataFrame, values: np.ndarray, rotation: np.ndarray, width:
 
 
 def _column_totals(row: dict, count: int) -> np.ndarray:
-    return np.stack([(row["fresh"][:, :count] ** 2).sum(axis=0), row["basis"][:, :count].sum(axis=0)])
+    residuals, vectors = row["fresh"][:, :count], row["basis"][:, :count]
+    return np.stack([(residuals**2).sum(axis=0), vectors.sum(axis=0)])

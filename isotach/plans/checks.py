@@ -49,6 +49,11 @@ def rule_driven_gates(
     return outcomes
 
 
+def preflight_gates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the staging gates on all file months at once, to vet a backfill before it starts."""
+    return slice_audits.preflight(GRID_SLICES.read(spark, data_dir))
+
+
 def slice_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Judge the name, shape and time label of every slice, and quarantine the faulty ones."""
     judged = slice_audits.with_verdict(GRID_SLICES.read(spark, data_dir))
@@ -90,6 +95,11 @@ def rows_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_audits.rows_per_day(STAGED_READINGS.read(spark, data_dir))
 
 
+def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the staged readings that are placeholders, in the wrong unit or out of range."""
+    return staging_audits.suspect_readings(STAGED_READINGS.read(spark, data_dir))
+
+
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the cells that assembly drops each day, by the variable that they lack."""
     return staging_audits.join_loss(STAGED_READINGS.read(spark, data_dir))
@@ -117,6 +127,11 @@ def plausibility_checks(spark: SparkSession, data_dir: str, output: str | None =
     return Warehouse(spark, output).quarantine("fact_values", findings)
 
 
+def derived_wind_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check for each month that stored wind speed and direction agree with their components."""
+    return fact_audits.derived_wind_errors(WEATHER_FACTS.read(spark, data_dir))
+
+
 def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where a variable repeats one value for six hours or more."""
     return fact_audits.stuck_values(WEATHER_FACTS.read(spark, data_dir))

@@ -7,7 +7,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.loading.staging import stage_slices
-from isotach.model import LOAD_BOX, Box, FileMonth
+from isotach.model import LOAD_BOX, TEMPERATURE, Box, FileMonth
 from isotach.operators import grid
 from isotach.operators.readings import is_variable
 from isotach.sinks.warehouse import Warehouse
@@ -60,6 +60,19 @@ def stage_month(
     return warehouse.staging.read()
 
 
+def stage_variable(
+    spark: SparkSession,
+    data_dir: str,
+    variable: str = TEMPERATURE,
+    month: FileMonth = FileMonth(2020, 10),
+    output: str | None = None,
+) -> DataFrame:
+    """Stage one variable anew, as when it was published again, and leave the others as they are."""
+    slices = GRID_SLICES.read(spark, data_dir)
+    staged = stage_slices(Warehouse(spark, output), slices, month, variables=[variable])
+    return staged.cells.drop("var_name").withColumnRenamed("reading", variable)
+
+
 def tsv_export_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Export the staged variables as bulk-load text, and load the files back."""
     folder = Warehouse(spark, output).new_folder("exports")

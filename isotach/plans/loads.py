@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from isotach.functions.times import cal_year
 from isotach.loading import layouts
 from isotach.loading.daily import apply_backlog
-from isotach.loading.monthly import MonthlyLoad, insert_readings, outcome_table
+from isotach.loading.monthly import MonthlyLoad, insert_readings, outcome_table, require_success
 from isotach.loading.publishers import SliceArchive
-from isotach.model import FACT_KEY, SPEED_100M, Box
+from isotach.model import FACT_KEY, SPEED_100M, U_10M, U_100M, V_10M, V_100M, WIND_COMPONENTS, Box
 from isotach.operators import readings
 from isotach.operators.grid import pack_tiles
 from isotach.operators.keys import require_primary_key
@@ -24,6 +24,7 @@ from isotach.sources.tables import GRID_SLICES, SOURCE_OBJECTS, STAGED_READINGS,
 from isotach.workspace import side_by_side
 
 FIRST_RUN = date(2020, 11, 1)
+SHORT_WIND_NAMES = {U_100M: "u_100m", U_10M: "u_10m", V_100M: "v_100m", V_10M: "v_10m"}
 
 
 def warehouse_with_facts(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
@@ -39,11 +40,17 @@ def slice_archive(spark: SparkSession, data_dir: str) -> SliceArchive:
 
 
 def monthly_load(
-    spark: SparkSession, data_dir: str, run_date: date = FIRST_RUN, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    run_date: date = FIRST_RUN,
+    enforce: bool = False,
+    output: str | None = None,
 ) -> DataFrame:
     """Load the month before the run date through its gates, and return the fact table."""
     warehouse = warehouse_with_facts(spark, data_dir, output)
-    MonthlyLoad(warehouse, slice_archive(spark, data_dir)).run(run_date)
+    outcome = MonthlyLoad(warehouse, slice_archive(spark, data_dir)).run(run_date)
+    if enforce:
+        require_success([outcome])
     return warehouse.facts.read()
 
 
@@ -60,6 +67,17 @@ def catchup_backfill(
     return outcome_table(spark, outcomes).drop("unrouted_rows", "run_id", "problem")
 
 
+def batch_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collapse repeated staged keys to the one reading that a monthly load takes of each."""
+    return readings.smallest_readings(readings.usable(STAGED_READINGS.read(spark, data_dir)))
+
+
+def wind_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Put the four staged wind components side by side, for the cells that have them all."""
+    cells = readings.complete_cells(STAGED_READINGS.read(spark, data_dir), WIND_COMPONENTS)
+    return cells.withColumnsRenamed(SHORT_WIND_NAMES)
+
+
 def wind_speed_direction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:

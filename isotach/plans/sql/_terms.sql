@@ -36,8 +36,8 @@ fact_values AS (
     SELECT * FROM facts UNPIVOT INCLUDE NULLS (value FOR measure_name IN (COLUMNS('_')))
 ),
 staged AS (
-    SELECT var_name, if(isfinite(lat), lat, NULL) AS lat, if(isfinite(lon), lon, NULL) AS lon, time0,
-           if(isfinite(reading), reading, NULL) AS reading, loaded_at
+    SELECT var_name, if(isfinite(lat), lat, NULL) AS lat, if(isfinite(lon), lon, NULL) AS lon,
+           time0, if(isfinite(reading), reading, NULL) AS reading, loaded_at
     FROM staged_readings
 ),
 usable AS (

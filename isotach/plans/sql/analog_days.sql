@@ -3,7 +3,8 @@ WITH complete AS (
     FROM weather WHERE on_hour GROUP BY ALL HAVING count(speed) = 24
 )
 SELECT lat, lon, obs_date,
-       row_number() OVER (PARTITION BY lat, lon, obs_date ORDER BY distance, analog_date)::INT AS place,
+       row_number() OVER (PARTITION BY lat, lon, obs_date ORDER BY distance, analog_date)::INT
+           AS place,
        analog_date, distance
 FROM (
     SELECT lat, lon, a.obs_date, b.obs_date AS analog_date,

@@ -6,6 +6,7 @@ FROM (FROM area_boxes, variables)
 LEFT JOIN (
     SELECT area_id, var_name, count(*) AS cells, count(DISTINCT (lat, lon)) AS points,
            min(lat) AS min_lat, max(lat) AS max_lat, min(lon) AS min_lon, max(lon) AS max_lon
-    FROM grid_cells JOIN areas ON lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max
+    FROM grid_cells JOIN areas
+        ON lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max
     GROUP BY ALL
 ) USING (area_id, var_name)

@@ -1,4 +1,5 @@
-SELECT area_id, ts::DATE AS obs_date, count(*) AS row_count, count(DISTINCT (lat, lon)) AS point_count,
+SELECT area_id, ts::DATE AS obs_date, count(*) AS row_count,
+       count(DISTINCT (lat, lon)) AS point_count,
        sum(temp * weight) / sum(weight) FILTER (temp IS NOT NULL) AS mean_temp,
        sum(speed * weight) / sum(weight) FILTER (speed IS NOT NULL) AS mean_speed
 FROM (SELECT *, cos(radians(lat)) AS weight FROM weather)

@@ -1,4 +1,5 @@
-SELECT *, coalesce(if(check_name = 'row_count', actual > expected, actual = expected), false) AS passed
+SELECT *, coalesce(if(check_name = 'row_count', actual > expected, actual = expected), false)
+       AS passed
 FROM (
     SELECT unnest(['max_lat', 'min_lat', 'max_lon', 'min_lon', 'row_count']) AS check_name,
            unnest([max(lat), min(lat), max(lon), min(lon), count(*)]) AS actual,

@@ -5,5 +5,6 @@ SELECT var_name, time0::DATE AS obs_date, count(*) FILTER (ts IS NULL) AS new_co
        avg(reading::DOUBLE - value) AS mean_change,
        max(abs(reading::DOUBLE - value)) AS max_abs_change
 FROM latest_readings r
-LEFT JOIN fact_values f ON ts = time0 AND f.lat = r.lat AND f.lon = r.lon AND measure_name = var_name
+LEFT JOIN fact_values f
+    ON ts = time0 AND f.lat = r.lat AND f.lon = r.lon AND measure_name = var_name
 GROUP BY ALL

@@ -1,5 +1,6 @@
 SELECT site_id,
-       row_number() OVER (PARTITION BY site_id ORDER BY distance_m, point_lat, point_lon)::INT AS place,
+       row_number() OVER (PARTITION BY site_id ORDER BY distance_m, point_lat, point_lon)::INT
+           AS place,
        point_lat, point_lon, distance_m
 FROM (
     SELECT site_id, p.lat AS point_lat, p.lon AS point_lon,

@@ -1,6 +1,7 @@
 WITH firsts AS (
     SELECT * FROM usable WHERE reading IS NOT NULL AND var_name LIKE '%ward_wind_at_100_metres'
-    QUALIFY row_number() OVER (PARTITION BY var_name, time0, lat, lon ORDER BY loaded_at, reading) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY var_name, time0, lat, lon ORDER BY loaded_at, reading) = 1
 ),
 strong AS (
     SELECT lat, lon, time0, sqrt(sum(pow(reading::DOUBLE, 2))) AS speed,

@@ -4,7 +4,8 @@ WITH means AS (
 )
 SELECT *
 FROM (
-    SELECT lat, lon, cal_month, count(*)::INT AS year_count, 10 * regr_slope(mean, y) AS linear_trend
+    SELECT lat, lon, cal_month, count(*)::INT AS year_count,
+           10 * regr_slope(mean, y) AS linear_trend
     FROM means GROUP BY ALL HAVING count(*) >= 3
 ) JOIN (
     SELECT lat, lon, cal_month, 10 * median((b.mean - a.mean) / (b.y - a.y)) AS median_trend

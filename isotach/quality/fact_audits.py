@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach import model
-from isotach.functions.times import HOUR, MICROS_PER_HOUR, on_whole_hour
-from isotach.functions.values import known_measures, measures, missing_as_null
+from isotach.functions.times import HOUR, MICROS_PER_HOUR, cal_month, cal_year, on_whole_hour
+from isotach.functions.values import (
+    is_plausible,
+    known_measures,
+    measures,
+    middle_of,
+    missing_as_null,
+)
+from isotach.functions.wind import wind_direction, wind_speed
 from isotach.model import FACT_KEY, POINT
 from isotach.operators.neighbours import SURROUNDING, gather_neighbours
 from isotach.operators.series import Runs, along_time, gaps, with_context
 
-# The least and greatest value that is physically possible, in each measure's unit.
-PLAUSIBLE = {
-    model.TEMPERATURE: (170, 340),
-    model.PRESSURE: (85_000, 110_000),
-    model.SNOW_DENSITY: (50, 600),
-    model.SPEED_100M: (0, 100),
-    model.DIRECTION_100M: (0, 360),
-}
-DEW_POINT_TOLERANCE = 0.5
+DEW_POINT_TOLERANCE = 0.5  # K
+DERIVED_WIND_TOLERANCE = 0.001  # m/s or degrees
 
 _RANGE_PROBLEMS = {
     "temperature_range": model.TEMPERATURE,
@@ -31,24 +31,56 @@ _RANGE_PROBLEMS = {
 }
 
 
-def is_plausible(name: str, measure: str) -> str:
-    """SQL for whether a column that holds ``measure`` has a physically possible value."""
-    least, greatest = PLAUSIBLE[measure]
-    return f"({name} >= {least} AND {name} <= {greatest})"
-
-
 def implausible_values(facts: DataFrame) -> DataFrame:
     """One row per fact and ``problem``, with the ``found_value``. Missing values raise none."""
-    dew_excess = f"double({model.DEW_POINT}) - {model.TEMPERATURE}"
-    rules = [(name, of, f"NOT {is_plausible(of, of)}") for name, of in _RANGE_PROBLEMS.items()]
-    rules.append(("dew_above_temperature", model.DEW_POINT, f"{dew_excess} > {DEW_POINT_TOLERANCE}"))
-    findings = ", ".join(f"'{name}', {measure}, {fires}" for name, measure, fires in rules)
+    found = {name: F.when(~is_plausible(of), F.col(of)) for name, of in _RANGE_PROBLEMS.items()}
+    dew_point = F.col(model.DEW_POINT)
+    dew_excess = dew_point.cast("double") - F.col(model.TEMPERATURE)
+    found["dew_above_temperature"] = F.when(dew_excess > DEW_POINT_TOLERANCE, dew_point)
+    return (
+        missing_as_null(facts, *_RANGE_PROBLEMS.values(), model.DEW_POINT)
+        .withColumns(found)
+        .where(F.coalesce(*found).isNotNull())
+        .unpivot(list(FACT_KEY), list(found), "problem", "found_value")
+        .where("found_value IS NOT NULL")
+    )
+
+
+def derived_wind_errors(facts: DataFrame) -> DataFrame:
+    """Per month and height, how well stored speed and direction agree with their components.
+
+    ``underived_count`` rows have both components but lack a derived value, ``orphan_count`` rows
+    have a derived value without them, and ``stale_count`` rows disagree by more than rounding,
+    as after a correction that changed the components alone.
+    """
+
+    def errors(height: int, u: str, v: str, speed: str, direction: str) -> Column:
+        turn = F.pmod(F.col(direction) - wind_direction(u, v) + 180, F.lit(360)) - 180
+        return F.struct(
+            F.lit(height).alias("height_m"),
+            F.expr(f"{u} IS NOT NULL AND {v} IS NOT NULL AS has_components"),
+            F.expr(f"int({speed} IS NOT NULL) + int({direction} IS NOT NULL) AS derived"),
+            F.abs(F.col(speed) - wind_speed(u, v)).alias("speed_error"),
+            F.abs(turn).alias("direction_error"),
+        )
+
+    heights = F.array(
+        errors(10, model.U_10M, model.V_10M, model.SPEED_10M, model.DIRECTION_10M),
+        errors(100, model.U_100M, model.V_100M, model.SPEED_100M, model.DIRECTION_100M),
+    )
+    is_stale = F.greatest("speed_error", "direction_error") > DERIVED_WIND_TOLERANCE
     return (
-        missing_as_null(facts, *PLAUSIBLE, model.DEW_POINT)
-        .where(" OR ".join(fires for _, _, fires in rules))
-        .selectExpr(*FACT_KEY, f"stack({len(rules)}, {findings}) AS (problem, found_value, fires)")
-        .where("fires")
-        .drop("fires")
+        missing_as_null(facts, *model.WIND_COMPONENTS, *model.DERIVED_WIND)
+        .select(cal_year(), cal_month(), F.inline(heights))
+        .groupBy("cal_year", "cal_month", "height_m")
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("count_if(has_components AND derived < 2) AS underived_count"),
+            F.expr("count_if(NOT has_components AND derived > 0) AS orphan_count"),
+            F.count_if(is_stale).alias("stale_count"),
+            F.expr("max(speed_error) AS max_speed_error"),
+            F.expr("max(direction_error) AS max_direction_error"),
+        )
     )
 
 
@@ -87,16 +119,15 @@ def neighbour_outliers(
 ) -> DataFrame:
     """Temperatures more than ``tolerance`` kelvin from the median of the points around them."""
     temperatures = known_measures(facts, temp=model.TEMPERATURE)
-    around = ", ".join(f"temp_{direction}" for direction in SURROUNDING)
-    middle = "(get(around, int((size(around) - 1) / 2)) + get(around, int(size(around) / 2))) / 2"
+    temp, around = F.col("temp"), [f"temp_{direction}" for direction in SURROUNDING]
     return (
         gather_neighbours(temperatures, ["temp"], SURROUNDING)
         # The median lies between the extremes, so nearly all cells are cleared without a sort.
-        .where(f"greatest(temp - least({around}), greatest({around}) - temp) > {tolerance}D")
-        .withColumn("around", F.expr(f"sort_array(array_compact(array({around})))"))
-        .selectExpr("*", "size(around) AS neighbour_count", f"{middle} AS neighbour_median")
-        .where(f"neighbour_count >= {min_neighbours:d}")
-        .where(f"abs(temp - neighbour_median) > {tolerance}D")
+        .where(F.greatest(temp - F.least(*around), F.greatest(*around) - temp) > tolerance)
+        .withColumn("around", F.sort_array(F.array_compact(F.array(*around))))
+        .withColumns({"neighbour_count": F.size("around"), "neighbour_median": middle_of("around")})
+        .where(F.col("neighbour_count") >= min_neighbours)
+        .where(F.abs(temp - F.col("neighbour_median")) > tolerance)
         .selectExpr(*FACT_KEY, "float(temp) AS temp", "neighbour_count", "neighbour_median")
     )
 

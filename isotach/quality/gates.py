@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literal
 from isotach.functions.values import missing_as_null
 from isotach.model import LOAD_BOX, Box
 from isotach.operators.readings import all_variables, is_variable
@@ -77,11 +78,16 @@ def run_checks(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:
     return _report(rows.agg(*_statistics(checks)), checks)
 
 
+def run_checks_by_group(rows: DataFrame, checks: Sequence[Check], groups: DataFrame) -> DataFrame:
+    """The report of :func:`run_checks` for each row of ``groups``, even one without any rows."""
+    found = rows.groupBy(*groups.columns).agg(*_statistics(checks))
+    return _report(groups.join(found, groups.columns, "left"), checks, *groups.columns)
+
+
 def run_checks_by_variable(cells: DataFrame, checks: Sequence[Check]) -> DataFrame:
-    """The report of :func:`run_checks` for every ``var_name``, even one that has no rows."""
-    found = cells.where(is_variable()).groupBy("var_name").agg(*_statistics(checks))
-    statistics = all_variables(cells.sparkSession).join(found, "var_name", "left")
-    return _report(statistics, checks, "var_name")
+    """The report of :func:`run_checks` for each of the eight variables."""
+    variables = all_variables(cells.sparkSession)
+    return run_checks_by_group(cells.where(is_variable()), checks, variables)
 
 
 def enforce(report: DataFrame) -> None:
@@ -96,19 +102,15 @@ def _statistics(checks: Sequence[Check]) -> list[Column]:
 
 
 def _report(statistics: DataFrame, checks: Sequence[Check], *group: str) -> DataFrame:
-    def text(value: str) -> str:
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-    def number(value: float | None) -> str:
-        return f"double({'NULL' if value is None else text(str(value))})"
-
-    lines = []
-    for i, check in enumerate(checks):
-        actual = f"coalesce(actual_{i}, {number(check.if_empty)})"
-        lines.append(
-            f"struct({text(check.name)} AS check_name, {actual} AS actual,"
-            f" {number(check.expected)} AS expected, {text(check.requirement)} AS requirement,"
-            f" ({actual} {check.requirement}) IS TRUE AS passed)"
-        )
-    cleaned = missing_as_null(statistics, *(f"actual_{i}" for i in range(len(checks))))
-    return cleaned.selectExpr(*group, f"inline(array({', '.join(lines)}))")
+    def line(check: Check, statistic: str) -> str:
+        actual = f"coalesce({statistic}, {literal(check.if_empty)})"
+        return f"""struct(
+            {literal(check.name)} AS check_name,
+            {actual} AS actual,
+            double({literal(check.expected)}) AS expected,
+            {literal(check.requirement)} AS requirement,
+            ({actual} {check.requirement}) IS TRUE AS passed)"""
+
+    names = [f"actual_{i}" for i in range(len(checks))]
+    lines = ", ".join(map(line, checks, names))
+    return missing_as_null(statistics, *names).selectExpr(*group, f"inline(array({lines}))")

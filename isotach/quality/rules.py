@@ -6,7 +6,7 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from numbers import Number
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.values import missing_as_null
@@ -63,10 +63,9 @@ def evaluate_rules(
     if custom:
         rows = [rule.verdict(readings, context or {}) for rule in custom]
         verdicts = verdicts.unionByName(rules.sparkSession.createDataFrame(rows, _VERDICT_SCHEMA))
-    earlier = "PARTITION BY gate_name ORDER BY rule_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return verdicts.selectExpr(
-        "*", f"count_if(NOT holds) OVER ({earlier}) > 0 AS skipped"
-    ).selectExpr(
+    in_gate = Window.partitionBy("gate_name").orderBy("rule_id")
+    earlier = in_gate.rowsBetween(Window.unboundedPreceding, -1)
+    return verdicts.withColumn("skipped", F.count_if(~F.col("holds")).over(earlier) > 0).selectExpr(
         "rule_id",
         "gate_name",
         "if(skipped, NULL, actual) AS actual",
@@ -96,5 +95,6 @@ def _declared_verdicts(rules: DataFrame, readings: DataFrame) -> DataFrame:
         missing_as_null(rules, "expected")
         .join(by_variable, "var_name", "left")
         .withColumn("actual", F.expr(f"CASE {actual} END"))
-        .selectExpr("rule_id", "gate_name", "actual", f"CASE comparator {holds} END IS TRUE holds")
+        .withColumn("holds", F.expr(f"CASE comparator {holds} END IS TRUE"))
+        .select("rule_id", "gate_name", "actual", "holds")
     )

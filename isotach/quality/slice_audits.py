@@ -10,7 +10,7 @@ from isotach.model import LOAD_BOX, POINT, Box
 from isotach.operators.areas import BOUNDS, in_areas
 from isotach.operators.grid import flatten, is_well_formed
 from isotach.operators.readings import each_variable, is_variable, smallest_readings
-from isotach.quality.gates import FEWEST_DAYS, MOST_DAYS
+from isotach.quality.gates import FEWEST_DAYS, MOST_DAYS, run_checks_by_group, staging_checks
 
 FILE_MONTH = ("file_year", "file_month")
 OK = "ok"
@@ -91,6 +91,16 @@ def month_completeness(slices: DataFrame) -> DataFrame:
     )
 
 
+def preflight(slices: DataFrame, box: Box = LOAD_BOX) -> DataFrame:
+    """The staging gates of every file month at once, as each would fare if it were loaded now.
+
+    Nothing is staged, so a backfill of decades can be vetted in one pass before it starts.
+    """
+    expected = slices.select(*FILE_MONTH).distinct().select("*", each_variable()).drop("var_no")
+    cells = flatten(slices.where(is_variable()), box, keep=FILE_MONTH)
+    return run_checks_by_group(cells, staging_checks(box), expected).drop("expected")
+
+
 def area_coverage(slices: DataFrame, areas: DataFrame) -> DataFrame:
     """Per area and variable, the cells delivered there and whether they reach its edges.
 

@@ -15,8 +15,17 @@ from isotach.functions.times import (
     obs_date,
     storage_range,
 )
-from isotach.functions.values import missing_as_null, present
-from isotach.model import CELL, FACT_KEY, STORAGE_RANGES, VARIABLES, StorageRange
+from isotach.functions.values import is_plausible, missing_as_null, present
+from isotach.model import (
+    CELL,
+    DEW_POINT,
+    FACT_KEY,
+    FREEZING_POINT,
+    STORAGE_RANGES,
+    TEMPERATURE,
+    VARIABLES,
+    StorageRange,
+)
 from isotach.operators.deliveries import LATEST
 from isotach.operators.ranks import log_bucket, order_statistics
 from isotach.operators.readings import (
@@ -33,6 +42,9 @@ from isotach.workspace import store
 # A day's data is due the next morning, so it is late once that next day is over.
 DELIVERY_GRACE_DAYS = 2
 
+# Numbers that producers commonly write in place of a missing value.
+PLACEHOLDERS = (-999, -9999, -32767)
+
 
 def key_violations(readings: DataFrame) -> DataFrame:
     """The keys that a primary key would refuse, as 'null_key', 'conflict' or 'repeat'."""
@@ -87,6 +99,33 @@ def rows_per_day(readings: DataFrame) -> DataFrame:
     )
 
 
+def suspect_readings(readings: DataFrame) -> DataFrame:
+    """Per variable, day of delivery and ``problem``, the readings that cannot be right.
+
+    The gates look only at keys and counts, so a load would take these as they are. A reading is
+    a 'placeholder' for a missing value, a temperature in 'celsius', or else 'out_of_range'.
+    """
+    var_name = F.col("var_name")
+    in_range = F.coalesce(*(F.when(var_name == v, is_plausible("reading", v)) for v in VARIABLES))
+    is_celsius = is_variable([TEMPERATURE, DEW_POINT]) & is_plausible("kelvin", TEMPERATURE)
+    problem = (
+        F.when(F.col("reading").isin(*PLACEHOLDERS), "placeholder")
+        .when(is_celsius, "celsius")
+        .otherwise("out_of_range")
+    )
+    return (
+        usable(readings)
+        .where(~in_range)
+        .withColumn("kelvin", F.col("reading") + FREEZING_POINT)
+        .groupBy("var_name", F.to_date("loaded_at").alias("delivered_on"), problem.alias("problem"))
+        .agg(
+            F.expr("count(*) AS row_count"),
+            F.expr("min(reading) AS min_reading"),
+            F.expr("max(reading) AS max_reading"),
+        )
+    )
+
+
 def join_loss(readings: DataFrame) -> DataFrame:
     """Per day and variable, the cells that assembly drops for lack of that variable."""
     complete, bit = variable_mask(), "shiftleft(1, var_no)"

@@ -1,4 +1,7 @@
-"""A Spark session with the settings that suit the library's jobs."""
+"""A Spark session with the settings that suit the library's jobs.
+
+They only add speed: every job gives the same results in a session without them.
+"""
 
 from __future__ import annotations
 
@@ -12,6 +15,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task keeps a file open for every variable instead of sorting its rows by variable.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Every month and every batch runs the same few hundred pieces of generated code.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every column makes building a wide plan slow.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

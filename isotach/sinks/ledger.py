@@ -37,7 +37,9 @@ class CellLedger:
         """All that counts so far."""
         return self._table.read().drop("week")
 
-    def merge(self, rows: DataFrame, tag: str = "", weeks: list[date] | None = None) -> TouchedWeeks:
+    def merge(
+        self, rows: DataFrame, tag: str = "", weeks: list[date] | None = None
+    ) -> TouchedWeeks:
         """Take in a batch. A caller that knows its ``weeks`` saves a pass over it."""
         weeks = touched_weeks(rows, "time0") if weeks is None else weeks
         earlier = self._table.read(week=weeks).drop("week")

@@ -16,7 +16,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from isotach.workspace import Folder
+from isotach.workspace import Folder, parquet_writer
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
 _MARKER = re.compile(r"_commits/(\d+)\.(\w+)-(.*)")
@@ -120,9 +120,8 @@ class VersionedTable:
 
         version = max(map(_number, self._folder.glob("version=*")), default=0) + 1
         name = f"version={version}"
-        writer = rows.to(self._schema.toNullable()).write.partitionBy(*self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        writer.parquet(self._folder / name)
+        writer = parquet_writer(rows.to(self._schema.toNullable()))
+        writer.partitionBy(*self._partition_by).save(self._folder / name)
         for partition in emptied:
             self._folder.make(f"{name}/{partition}")
         if based_on is not None and self.version() != based_on:

@@ -55,14 +55,16 @@ class GridFiles:
         which open it through PyArrow and fetch only the latitudes inside the box.
         """
         path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
-        whole = self._files.where(size <= bytes_per_task).select(path, "content")
+        whole = self._files.where(size <= bytes_per_task).select(
+            path, "content", F.lit(1).alias("shares"), F.lit(0).alias("share")
+        )
         shared = (
             self._files.where(size > bytes_per_task)
             .select(path, F.ceil(size / bytes_per_task).alias("shares"))
             .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
             .repartition(self._files.sparkSession.sparkContext.defaultParallelism)
         )
-        tasks = whole.unionByName(shared, allowMissingColumns=True).fillna({"share": 0, "shares": 1})
+        tasks = whole.unionByName(shared, allowMissingColumns=True)
         return tasks.mapInArrow(partial(_decode, box=box), _SCHEMA)
 
     def empty(self) -> DataFrame:

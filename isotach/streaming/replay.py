@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotach.operators.periods import even_spans
 from isotach.streaming.job import StreamJob
-from isotach.workspace import Folder
+from isotach.workspace import Folder, parquet_writer
 
 _FEWEST_ROWS_PER_FILE = 20_000
 
@@ -39,9 +39,5 @@ def _write_batches(archive: DataFrame, order_by: str, batches: int, path: str) -
     first_days = [F.when(span.holds(order_by), span.first.isoformat()) for span in spans]
     cores = archive.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max([_FEWEST_ROWS_PER_FILE, *(span.row_count // cores + 1 for span in spans)])
-    (
-        archive.withColumn("first_day", F.coalesce(*first_days, F.lit("undated")))
-        .write.partitionBy("first_day")
-        .option("maxRecordsPerFile", rows_per_file)
-        .parquet(path)
-    )
+    writer = parquet_writer(archive.withColumn("first_day", F.coalesce(*first_days, F.lit("none"))))
+    writer.partitionBy("first_day").option("maxRecordsPerFile", rows_per_file).save(path)

@@ -7,12 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.analytics.weather_systems import STRONG_WIND
 from isotach.functions.literals import literal
 from isotach.functions.times import HOUR, cal_month, delivered_late, month_of, obs_date
 from isotach.functions.values import known_measures
 from isotach.functions.wind import wind_speed
-from isotach.model import CELL, DELIVERY_SCHEMA, POINT, TEMPERATURE, U_100M, V_100M
+from isotach.model import CELL, DELIVERY_SCHEMA, POINT, STRONG_WIND, TEMPERATURE, U_100M, V_100M
 from isotach.operators.deliveries import FIRST, LATEST
 from isotach.operators.keys import one_row_per_key
 from isotach.operators.periods import touched_months

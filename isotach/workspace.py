@@ -10,7 +10,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -80,6 +80,13 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return shared / name
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that builds no dictionaries for measurements, which hardly ever repeat."""
+    floats = (name for name, kind in rows.dtypes if kind == "float")
+    options = {f"parquet.enable.dictionary#{name}": False for name in floats}
+    return rows.write.format("parquet").options(**options)
+
+
 @dataclass(frozen=True)
 class Stored:
     """Rows that were written to shared storage, and how many there are."""
@@ -97,7 +104,7 @@ def store(rows: DataFrame, label: str) -> Stored:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.mode("append").parquet(path)
+    parquet_writer(rows.observe(written, F.expr("count(*) AS rows"))).mode("append").save(path)
     return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
 
 
