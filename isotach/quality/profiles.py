@@ -26,7 +26,8 @@ def measure_quantiles(facts: DataFrame, fractions: Sequence[float] = FRACTIONS)
         f" kll_sketch_agg_float({name}, {_QUANTILE_SKETCH_ITEMS}) AS sketch)"
         for name in MEASURES
     )
-    wanted = f"array({', '.join(f'{fraction}D' for fraction in fractions)})"
+    group = ["measure_name", "period_name"]
+    wanted = F.lit([float(fraction) for fraction in fractions])
     return (
         missing_as_null(facts, *MEASURES)
         .groupBy(F.year("ts").alias("year"))
@@ -34,36 +35,39 @@ def measure_quantiles(facts: DataFrame, fractions: Sequence[float] = FRACTIONS)
         .selectExpr("year", "inline(sketches)")
         .where("value_count > 0")
         .selectExpr("*", f"explode(array(string(year), '{ALL_PERIODS}')) AS period_name")
-        .groupBy("measure_name", "period_name")
+        .groupBy(*group)
         .agg(
             F.expr("sum(value_count) AS value_count"),
             F.expr(f"kll_merge_agg_float(sketch, {_QUANTILE_SKETCH_ITEMS}) AS sketch"),
         )
-        .selectExpr(
-            "* EXCEPT (sketch)",
-            f"inline(arrays_zip({wanted}, kll_sketch_get_quantile_float(sketch, {wanted})))"
-            " AS (fraction, estimate)",
-        )
+        .withColumn("fraction", wanted)
+        .withColumn("estimate", F.kll_sketch_get_quantile_float("sketch", wanted))
+        .selectExpr(*group, "value_count", "inline(arrays_zip(fraction, estimate))")
+        .select(*group, "fraction", "value_count", "estimate")
     )
 
 
 def distinct_cells(readings: DataFrame) -> DataFrame:
-    """Rows against estimated distinct cells and points, per variable and day and overall."""
+    """Rows against estimated distinct cells and points, per variable and day and overall.
+
+    A theta sketch keeps the smallest hashes, so its estimate depends on the set of values alone.
+    That of Spark's HLL sketch changes with their order.
+    """
     bits = _DISTINCT_SKETCH_BITS
     return (
         usable(readings)
         .groupBy("var_name", F.to_date("time0").alias("day"))
         .agg(
             F.expr("count(*) AS row_count"),
-            F.expr(f"hll_sketch_agg(xxhash64(time0, lat, lon), {bits}) AS cells"),
-            F.expr(f"hll_sketch_agg(xxhash64(lat, lon), {bits}) AS points"),
+            F.expr(f"theta_sketch_agg(xxhash64(time0, lat, lon), {bits}) AS cells"),
+            F.expr(f"theta_sketch_agg(xxhash64(lat, lon), {bits}) AS points"),
         )
         .selectExpr("*", f"explode(array(string(day), '{ALL_PERIODS}')) AS period_name")
         .groupBy("var_name", "period_name")
         .agg(
             F.expr("sum(row_count) AS row_count"),
-            F.expr("hll_sketch_estimate(hll_union_agg(cells)) AS cell_estimate"),
-            F.expr("hll_sketch_estimate(hll_union_agg(points)) AS point_estimate"),
+            F.expr("theta_sketch_estimate(theta_union_agg(cells)) AS cell_estimate"),
+            F.expr("theta_sketch_estimate(theta_union_agg(points)) AS point_estimate"),
         )
     )
 

@@ -53,6 +53,7 @@ class VersionedTable:
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._partition_by = tuple(partition_by)
+        self.path = self._folder.path
 
     def version(self) -> int:
         """The number of the last complete write; 0 if there was none."""
@@ -125,7 +126,7 @@ class VersionedTable:
         for partition in emptied:
             self._folder.make(f"{name}/{partition}")
         if based_on is not None and self.version() != based_on:
-            raise ConcurrentWrite(f"{self._folder.path} is no longer at version {based_on}")
+            raise ConcurrentWrite(f"{self.path} is no longer at version {based_on}")
         self._folder.touch(f"_commits/{version}.{mode}-{tag}")
         return self._scan([name])
 
@@ -165,7 +166,7 @@ class VersionedTable:
         reader = self._spark.read.option("basePath", self._folder.path)
         if self._schema is None:
             if not folders:
-                raise FileNotFoundError(f"no table has been written to {self._folder.path}")
+                raise FileNotFoundError(f"no table has been written to {self.path}")
             return reader.parquet(*paths).drop("version")
         if not folders:
             blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self._schema]

@@ -40,17 +40,16 @@ def read_bulk_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every ``line_text`` with its ``var_name``, its ``path`` and its place in the file's split."""
-    return (
-        spark.read.schema("line_text string, var_name string")
-        .text(folder, lineSep="\n")
-        .selectExpr(
-            "var_name",
-            "_metadata.file_path AS path",
-            "_metadata.file_block_start AS split_start",
-            "monotonically_increasing_id() AS serial",
-            "line_text",
-        )
+    lines = spark.read.schema("line_text string, var_name string").text(folder, lineSep="\n")
+    placed = lines.selectExpr(
+        "var_name",
+        "_metadata.file_path AS path",
+        "_metadata.file_block_start AS split_start",
+        "monotonically_increasing_id() AS serial",
+        "line_text",
     )
+    # In an empty folder Spark cannot tell that var_name comes from the names of subfolders.
+    return placed if Folder(spark, folder).glob("*") else placed.limit(0)
 
 
 def with_line_numbers(lines: DataFrame) -> DataFrame:

@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.model import DELIVERY_SCHEMA, FACT_SCHEMA
+from isotach.sinks.warehouse import Warehouse
+from isotach.workspace import Folder
 
 
 @dataclass(frozen=True)
@@ -25,6 +27,17 @@ class InputTable:
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
 
 
+class InputFacts(InputTable):
+    """The facts, for which a warehouse may stand in place of the data folder."""
+
+    def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
+        if not Folder(spark, data_dir).holds(f"{self.name}.parquet"):
+            loaded = Warehouse(spark, data_dir).facts
+            if loaded.files.version():
+                return loaded.read()
+        return super().read(spark, data_dir)
+
+
 SOURCE_OBJECTS = InputTable(
     "source_objects", "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 )
@@ -34,7 +47,7 @@ GRID_SLICES = InputTable(
     "lats array<double>, lons array<double>, cells array<float>",
 )
 STAGED_READINGS = InputTable("staged_readings", DELIVERY_SCHEMA)
-WEATHER_FACTS = InputTable("weather_facts", FACT_SCHEMA)
+WEATHER_FACTS = InputFacts("weather_facts", FACT_SCHEMA)
 CHECK_RULES = InputTable(
     "check_rules",
     "rule_id bigint, gate_name string, var_name string, statistic string, field_name string, "
