@@ -2,92 +2,79 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.values import known_measures
-from isotach.model import POINT, SPEED_100M
-from isotach.operators.tiled_matrix import leading_eigenvectors, to_tiles, unpack
-from isotach.workspace import Stored, cached, side_by_side, store
+from isotach.model import GRID_STEP, POINT, SPEED_100M
+from isotach.operators.eigen import leading_eigenvectors
+from isotach.operators.tiled_matrix import (
+    BLOCK_SIZE,
+    Batches,
+    TiledMatrix,
+    in_blocks,
+    to_tiles,
+    unpacked,
+)
+from isotach.workspace import cached, side_by_side, store
 
-BLOCK_SIZE = 768
-SEARCH_WIDTH = 128
+_REGION_DEGREES = 256 * GRID_STEP
 _NEGLIGIBLE_SHARE = 1e-9
 _TOLERANCE = 1e-3
 _COLUMNS = ("mode_no", *POINT, "loading", "variance_share")
 
 
 def variability_modes(
-    facts: DataFrame, modes: int = 3, block_size: int = BLOCK_SIZE, width: int = SEARCH_WIDTH
+    facts: DataFrame, modes: int = 3, block_size: int = BLOCK_SIZE, width: int | None = None
 ) -> DataFrame:
     """The leading empirical orthogonal functions: a ``loading`` per mode and point.
 
     They come from the matrix of times by points that holds each speed less its point's mean,
-    and zero where there is no speed. Times and points are dealt to blocks by hash, so the tiles
-    are even however the rows are spread.
+    and zero where there is no speed.
     """
     speeds = known_measures(facts, speed=SPEED_100M)
-    moments = [F.expr("avg(speed) AS mean"), F.expr("var_pop(speed) * count(*) AS squares")]
+    moments = speeds.groupBy(*POINT).agg(
+        F.expr("avg(speed) AS mean"), F.expr("var_pop(speed) * count(*) AS squares")
+    )
+    square = F.array(*(F.floor(F.col(axis) / _REGION_DEGREES) for axis in POINT))
+    hours = speeds.select("ts").distinct()
     points, times = side_by_side(
         facts.sparkSession,
-        lambda: store(speeds.groupBy(*POINT).agg(*moments), "points"),
-        lambda: store(speeds.select("ts").distinct(), "times"),
+        lambda: store(in_blocks(moments, POINT, "col", square, block_size), "points"),
+        lambda: store(in_blocks(hours, ["ts"], "row", F.year("ts"), block_size), "times"),
     )
     total_variance = points.rows.agg(F.sum("squares")).first()[0]
     if not total_variance:
         return points.rows.selectExpr("0", *POINT, "0D", "0D").toDF(*_COLUMNS).limit(0)
 
-    points = _in_blocks(points, POINT, "col", block_size)
-    times = _in_blocks(times, ["ts"], "row", block_size)
     entries = (
         speeds.join(points.for_lookup(), list(POINT))
         .join(times.for_lookup(), "ts")
         .withColumn("value", F.expr("speed - mean"))
-        .drop("ts", *POINT, "speed", "mean", "squares")
     )
-    col_sizes = points.rows.where("col_slot = 0").select("col_block", "col_size")
     with cached(to_tiles(entries)) as tiles:
+        matrix = TiledMatrix(tiles, times.count, points.count)
         floor = _NEGLIGIBLE_SHARE * total_variance
-        values, vectors = leading_eigenvectors(
-            tiles, col_sizes, modes, floor, max(width, modes), _TOLERANCE
-        )
+        values, vectors = leading_eigenvectors(matrix, modes, floor, _TOLERANCE, width)
     shares = F.lit((values / total_variance).tolist()).cast("array<double>")
     return (
-        vectors.mapInArrow(_loadings, "col_block int, col_slot int, mode_no int, loading double")
-        .join(points.rows, ["col_block", "col_slot"])
+        vectors.mapInArrow(_loadings, "col_block string, col_slot int, mode_no int, loading double")
+        .join(points.for_lookup(), ["col_block", "col_slot"])
         .withColumn("variance_share", F.element_at(shares, F.col("mode_no")))
         .select(*_COLUMNS)
     )
 
 
-def _in_blocks(labels: Stored, key: Sequence[str], axis: str, block_size: int) -> Stored:
-    """Give each label of an axis its block, its slot in that block and the block's size."""
-    columns = ", ".join(key)
-    blocks = -(-labels.count // block_size)
-    in_block = f"PARTITION BY {axis}_block"
-    placed = labels.rows.selectExpr("*", f"int(pmod(xxhash64({columns}), {blocks})) {axis}_block")
-    numbered = placed.selectExpr(
-        "*",
-        f"row_number() OVER ({in_block} ORDER BY {columns}) - 1 AS {axis}_slot",
-        f"int(count(*) OVER ({in_block})) AS {axis}_size",
-    )
-    return Stored(numbered, labels.count)
-
-
-def _loadings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for block in batch.to_pylist():
-            vectors = unpack(block["vectors"])
-            slot, mode = np.indices(vectors.shape, np.int32).reshape(2, -1)
-            yield pa.record_batch(
-                {
-                    "col_block": np.full_like(slot, block["col_block"]),
-                    "col_slot": slot,
-                    "mode_no": mode + 1,
-                    "loading": vectors.ravel(),
-                }
-            )
+def _loadings(batches: Batches) -> Batches:
+    for block in unpacked(batches):
+        slot, mode = np.indices(block["vectors"].shape, np.int32).reshape(2, -1)
+        yield pa.record_batch(
+            {
+                "col_block": pa.repeat(block["col_block"], len(slot)),
+                "col_slot": slot,
+                "mode_no": mode + 1,
+                "loading": block["vectors"].ravel(),
+            }
+        )

@@ -1,170 +1,134 @@
-"""A matrix too large for any one machine, held as dense tiles, and its leading eigenvectors.
+"""A matrix too large for any one machine, held as tiles, and its product with sets of vectors.
 
-A tile is a row with its ``row_block``, ``col_block`` and a packed NumPy array. Sets of vectors
-are cut the same way. Spark pairs and sums the blocks and NumPy multiplies them; only matrices
-as small as the number of vectors squared are ever collected.
+Both axes are cut into blocks. A tile holds the entries that exist in one ``row_block`` and
+``col_block``, so storage follows the entries however sparse the matrix is. A set of vectors is
+a row per block with a packed NumPy array. Spark pairs and sums the blocks; NumPy multiplies them.
 """
 
 from __future__ import annotations
 
 import io
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from isotach.workspace import cached, store
+BLOCK_SIZE = 512
+MAX_BROADCAST_NUMBERS = 2**24
 
-_MAX_PASSES = 200
-_DEPENDENT = 1e-10
+_SUBTOTALS = 32
 
-
-def pack(matrix: np.ndarray) -> bytes:
-    """A matrix as bytes, shape included."""
-    buffer = io.BytesIO()
-    np.save(buffer, matrix)
-    return buffer.getvalue()
-
-
-def unpack(packed: bytes) -> np.ndarray:
-    """The inverse of :func:`pack`."""
-    return np.load(io.BytesIO(packed))
+Batches = Iterator[pa.RecordBatch]
 
 
-def to_tiles(entries: DataFrame) -> DataFrame:
-    """Gather entries into tiles; what is not given is zero.
+def in_blocks(
+    labels: DataFrame, key: Sequence[str], axis: str, region: Column, size: int = BLOCK_SIZE
+) -> DataFrame:
+    """Give the labels of the 'row' or 'col' axis an ``<axis>_block``, ``_slot`` and ``_size``.
 
-    An entry has a ``value`` and, for ``row`` and for ``col``, the columns ``<axis>_block``,
-    ``<axis>_slot`` (its place in the block) and ``<axis>_size`` (the size of the block).
+    A block holds up to ``size`` labels of one ``region``. Regions of labels that tend to have
+    their entries together make for few and full tiles.
     """
-
-    def fill(rows: pa.Table) -> pa.Table:
-        tile = np.zeros((rows["row_size"][0].as_py(), rows["col_size"][0].as_py()))
-        tile[rows["row_slot"].to_numpy(), rows["col_slot"].to_numpy()] = rows["value"].to_numpy()
-        place = rows.select(["row_block", "col_block"]).slice(0, 1)
-        return place.append_column("tile", pa.array([pack(tile)]))
-
-    return entries.groupBy("row_block", "col_block").applyInArrow(
-        fill, "row_block int, col_block int, tile binary"
+    number = F.row_number().over(Window.partitionBy("region").orderBy(*key)) - 1
+    places = {
+        f"{axis}_block": F.expr(f"concat(region, '#', number DIV {size:d})"),
+        f"{axis}_slot": F.expr(f"smallint(number % {size:d})"),
+        f"{axis}_size": F.expr(f"least({size:d}, in_region - number + number % {size:d})"),
+    }
+    return (
+        labels.withColumn("region", region.cast("string"))
+        .withColumns({"number": number, "in_region": F.expr("count(*) OVER (PARTITION BY region)")})
+        .withColumns(places)
+        .drop("region", "number", "in_region")
     )
 
 
-def leading_eigenvectors(
-    tiles: DataFrame, col_sizes: DataFrame, count: int, floor: float, width: int, tolerance: float
-) -> tuple[np.ndarray, DataFrame]:
-    """Up to ``count`` eigenvalues of XᵀX above ``floor``, and their vectors by ``col_block``.
+def to_tiles(entries: DataFrame) -> DataFrame:
+    """Gather entries, each a ``value`` with the places that :func:`in_blocks` gave its labels."""
+    place = ["row_block", "col_block", "row_size", "col_size"]
+    arrays = ["row_slot", "col_slot", "value"]
 
-    Block Lanczos with thick restarts. Each pass multiplies ``width`` new directions by XᵀX and
-    takes the best vectors in the space so far; their residuals are the next directions. It ends
-    when every wanted residual is within ``tolerance`` of its eigenvalue. No vector's sum is
-    negative.
-    """
+    def gather(rows: pa.Table) -> pa.Table:
+        packed = {name: [_pack(rows[name].to_numpy())] for name in arrays}
+        return pa.table({**{name: rows[name][:1] for name in place}, **packed})
 
-    def random_start(row: dict) -> dict:
-        fresh = np.random.default_rng(row["col_block"]).standard_normal((row["col_size"], width))
-        return {"basis": fresh[:, :0], "image": fresh[:, :0], "fresh": fresh}
+    schema = ", ".join([entries.select(*place).schema.toNullable().toDDL(), _packed(arrays)])
+    return entries.select(*place, *arrays).groupBy(*place[:2]).applyInArrow(gather, schema)
 
-    space = _map_blocks(col_sizes, "col_block", random_start, ("basis", "image", "fresh"))
-    for _ in range(_MAX_PASSES):
-        directions = space.selectExpr("col_block", "fresh AS vectors")
-        images = _multiply(tiles, _multiply(tiles, directions), transposed=True)
-        with cached(space.join(images, "col_block")) as widened:
-            values, rotation = _best_combinations(*_total(widened, _projections), 2 * width)
-            space = store(_rotate(widened, values, rotation, width), "eigenvectors").rows
-        values = values[:count][values[:count] > floor]
-        squared_residuals, sums = _total(space, lambda row: _column_totals(row, len(values)))
-        if np.all(squared_residuals <= (tolerance * values) ** 2):
-            break
-    else:
-        raise ArithmeticError(f"the eigenvectors did not settle within {_MAX_PASSES} passes")
 
-    def oriented(row: dict) -> dict:
-        return {"vectors": row["basis"][:, : len(values)] * np.where(sums < 0, -1, 1)}
+@dataclass(frozen=True)
+class TiledMatrix:
+    """The result of :func:`to_tiles`, and the number of rows and columns of the whole matrix."""
 
-    return values, _map_blocks(space, "col_block", oriented, ("vectors",))
+    tiles: DataFrame
+    row_count: int
+    col_count: int
 
+    def times(self, vectors: DataFrame, width: int, *, transposed: bool = False) -> DataFrame:
+        """The product with ``width`` vectors, given and returned in a column ``vectors``."""
+        source, target = ("row", "col") if transposed else ("col", "row")
+        target_block = f"{target}_block"
 
-def _unpacked(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    for batch in batches:
-        for index in range(len(batch)):
-            row = batch.slice(index, 1).to_pylist()[0]
-            yield {name: unpack(v) if isinstance(v, bytes) else v for name, v in row.items()}
+        def product(row: dict) -> dict:
+            tile = np.zeros((row[f"{target}_size"], row[f"{source}_size"]))
+            tile[row[f"{target}_slot"], row[f"{source}_slot"]] = row["value"]
+            return {"vectors": tile @ row["vectors"]}
 
+        def add_up(key: tuple[pa.Scalar, ...], batches: Batches) -> Batches:
+            total = sum(row["vectors"] for row in unpacked(batches))
+            yield pa.record_batch({target_block: [key[0].as_py()], "vectors": [_pack(total)]})
 
-def _block_row(key: str, block: int, matrices: dict[str, np.ndarray]) -> pa.RecordBatch:
-    packed = {name: [pack(matrix)] for name, matrix in matrices.items()}
-    return pa.record_batch({key: pa.array([block], pa.int32()), **packed})
+        # Spark cannot estimate the size of packed arrays, so the join is chosen here.
+        numbers = width * (self.row_count if transposed else self.col_count)
+        strategy = "broadcast" if numbers <= MAX_BROADCAST_NUMBERS else "merge"
+        pairs = self.tiles.join(vectors.hint(strategy), f"{source}_block")
+        products = map_blocks(pairs, target_block, product, ["vectors"])
+        return products.groupBy(target_block).applyInArrow(add_up, products.schema)
 
 
-def _map_blocks(
-    blocks: DataFrame, key: str, compute: Callable[[dict], dict], names: tuple[str, ...]
+def map_blocks(
+    blocks: DataFrame, key: str, compute: Callable[[dict], dict], names: Sequence[str]
 ) -> DataFrame:
-    """Turn each row into its ``key`` and the named matrices that ``compute`` makes of it."""
+    """Turn each row into its ``key`` and the named arrays that ``compute`` makes of it."""
 
-    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in _unpacked(batches):
-            yield _block_row(key, row[key], compute(row))
+    def each(batches: Batches) -> Batches:
+        for row in unpacked(batches):
+            packed = {name: [_pack(array)] for name, array in compute(row).items()}
+            yield pa.record_batch({key: [row[key]], **packed})
 
-    return blocks.mapInArrow(each, ", ".join([f"{key} int", *(f"{n} binary" for n in names)]))
+    return blocks.mapInArrow(each, f"{key} string, {_packed(names)}")
 
 
-def _total(blocks: DataFrame, compute: Callable[[dict], np.ndarray]) -> np.ndarray:
-    """The sum over all rows of a small matrix, added up within each task first."""
+def sum_blocks(blocks: DataFrame, compute: Callable[[dict], np.ndarray]) -> np.ndarray:
+    """The sum over all rows of a small array. A fixed number of subtotals is collected."""
 
-    def subtotal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield pa.record_batch({"subtotal": [pack(sum(map(compute, _unpacked(batches))))]})
+    def subtotal(batches: Batches) -> Batches:
+        yield pa.record_batch({"subtotal": [_pack(sum(map(compute, unpacked(batches))))]})
 
-    subtotals = blocks.coalesce(32).mapInArrow(subtotal, "subtotal binary")
-    return sum(unpack(row.subtotal) for row in subtotals.collect())
+    subtotals = blocks.coalesce(_SUBTOTALS).mapInArrow(subtotal, "subtotal binary")
+    return sum(_unpack(row.subtotal) for row in subtotals.collect())
 
 
-def _multiply(tiles: DataFrame, vectors: DataFrame, transposed: bool = False) -> DataFrame:
-    source, target = ("row_block", "col_block") if transposed else ("col_block", "row_block")
-
-    def product(row: dict) -> dict:
-        return {"vectors": (row["tile"].T if transposed else row["tile"]) @ row["vectors"]}
-
-    def add_up(
-        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
-    ) -> Iterator[pa.RecordBatch]:
-        total = sum(row["vectors"] for row in _unpacked(batches))
-        yield _block_row(target, key[0].as_py(), {"vectors": total})
-
-    products = _map_blocks(tiles.join(vectors, source), target, product, ("vectors",))
-    return products.groupBy(target).applyInArrow(add_up, products.schema)
-
-
-def _widened(row: dict) -> tuple[np.ndarray, np.ndarray]:
-    return np.hstack([row["basis"], row["fresh"]]), np.hstack([row["image"], row["vectors"]])
-
-
-def _projections(row: dict) -> np.ndarray:
-    basis, image = _widened(row)
-    return np.stack([basis.T @ basis, basis.T @ image])
-
+def unpacked(batches: Batches) -> Iterator[dict]:
+    """The rows of Arrow batches one by one, with their packed columns as arrays."""
+    for batch in batches:
+        for index in range(len(batch)):
+            row = batch.slice(index, 1).to_pylist()[0]
+            yield {name: _unpack(v) if isinstance(v, bytes) else v for name, v in row.items()}
 
-def _best_combinations(
-    overlap: np.ndarray, projected: np.ndarray, keep: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Rayleigh-Ritz for a basis that need not be orthogonal, or even independent."""
-    lengths = np.sqrt(np.diag(overlap))
-    scale = np.divide(1, lengths, out=np.zeros_like(lengths), where=lengths > 0)
-    weights, axes = np.linalg.eigh(overlap * np.outer(scale, scale))
-    independent = weights > _DEPENDENT * weights[-1]
-    orthonormal = scale[:, None] * axes[:, independent] / np.sqrt(weights[independent])
-    values, vectors = np.linalg.eigh(orthonormal.T @ (projected + projected.T) @ orthonormal / 2)
-    return values[::-1][:keep], (orthonormal @ vectors)[:, ::-1][:, :keep]
 
+def _packed(names: Sequence[str]) -> str:
+    return ", ".join(f"{name} binary" for name in names)
 
-def _rotate(widened: DataFrame, values: np.ndarray, rotation: np.ndarray, width: int) -> DataFrame:
-    def rotated(row: dict) -> dict:
-        basis, image = (matrix @ rotation for matrix in _widened(row))
-        return {"basis": basis, "image": image, "fresh": (image - basis * values)[:, :width]}
 
-    return _map_blocks(widened, "col_block", rotated, ("basis", "image", "fresh"))
+def _pack(array: np.ndarray) -> bytes:
+    buffer = io.BytesIO()
+    np.save(buffer, array)
+    return buffer.getvalue()
 
 
-def _column_totals(row: dict, count: int) -> np.ndarray:
-    residuals, vectors = row["fresh"][:, :count], row["basis"][:, :count]
-    return np.stack([(residuals**2).sum(axis=0), vectors.sum(axis=0)])
+def _unpack(packed: bytes) -> np.ndarray:
+    return np.load(io.BytesIO(packed))
