@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.times import epoch_day, on_whole_hour
@@ -22,20 +22,12 @@ _SEEKERS_AT_ONCE = 256
 
 def analog_days(facts: DataFrame, analogs: int = 3, era_days: int = ERA_DAYS) -> DataFrame:
     """Each complete day's nearest earlier days, by root mean squared difference of speed."""
-    by_hour = ", ".join(f"max(if(hour = {hour}, speed, NULL))" for hour in range(_HOURS))
-    day_no = "row_number() OVER (PARTITION BY lat, lon ORDER BY day) - 1"
-    days = (
-        known_measures(facts.where(on_whole_hour("ts")), speed=SPEED_100M)
-        .withColumns({"day": epoch_day("ts"), "hour": F.hour("ts")})
-        .groupBy(*POINT, "day")
-        .agg(F.expr("count(*) AS hours"), F.expr(f"array({by_hour}) AS speeds"))
-        .where(f"hours = {_HOURS}")
-        .selectExpr(*POINT, "day", "CAST(speeds AS array<float>) AS speeds")
-        .selectExpr(
-            "*",
-            f"({day_no}) DIV {era_days:d} AS era",
-            f"(count(*) OVER (PARTITION BY lat, lon) - 1) DIV {era_days:d} AS last_era",
-        )
+    point = Window.partitionBy(*POINT)
+    days = _complete_days(facts).withColumns(
+        {
+            "era": F.floor((F.row_number().over(point.orderBy("day")) - 1) / era_days),
+            "last_era": F.floor((F.count("*").over(point) - 1) / era_days),
+        }
     )
 
     def search(rows: pa.Table) -> pa.Table:
@@ -47,19 +39,34 @@ def analog_days(facts: DataFrame, analogs: int = 3, era_days: int = ERA_DAYS) ->
         matches = rows.select([*POINT, "day"]).take(seeker)
         return matches.append_column("analog", [day[found]]).append_column("distance", [distance])
 
+    eras = {"earlier_era": F.least("era", "other_era"), "later_era": F.greatest("era", "other_era")}
+    nearest_first = Window.partitionBy("day", *POINT).orderBy("distance", "analog")
     return (
-        days.selectExpr("*", "explode(sequence(0, last_era)) AS other")
-        .selectExpr("* EXCEPT (other, last_era)", "least(era, other) a", "greatest(era, other) b")
-        .groupBy(*POINT, "a", "b")
+        days.withColumn("other_era", F.explode(F.sequence(F.lit(0), "last_era")))
+        .withColumns(eras)
+        .groupBy(*POINT, *eras)
         .applyInArrow(search, "lat double, lon double, day int, analog int, distance double")
-        .selectExpr(
+        .select(
             *POINT,
-            "date_from_unix_date(day) AS obs_date",
-            "row_number() OVER (PARTITION BY day, lat, lon ORDER BY distance, analog) AS place",
-            "date_from_unix_date(analog) AS analog_date",
+            F.date_from_unix_date("day").alias("obs_date"),
+            F.row_number().over(nearest_first).alias("place"),
+            F.date_from_unix_date("analog").alias("analog_date"),
             "distance",
         )
-        .where(f"place <= {analogs:d}")
+        .where(F.col("place") <= analogs)
+    )
+
+
+def _complete_days(facts: DataFrame) -> DataFrame:
+    """Each point's days that have all 24 hours, as a ``day`` number and an array of ``speeds``."""
+    by_hour = (F.expr(f"max(speed) FILTER (WHERE hour = {hour})") for hour in range(_HOURS))
+    return (
+        known_measures(facts.where(on_whole_hour("ts")), speed=SPEED_100M)
+        .withColumns({"day": epoch_day("ts"), "hour": F.hour("ts")})
+        .groupBy(*POINT, "day")
+        .agg(F.count("*").alias("hours"), F.array(*by_hour).cast("array<float>").alias("speeds"))
+        .where(F.col("hours") == _HOURS)
+        .drop("hours")
     )
 
 
@@ -85,7 +92,7 @@ def _nearest_earlier(
         at_least, cutoff = _bounds(day, speeds, chunk, similar, count)
         rows, columns = np.nonzero(np.isfinite(at_least) & (at_least <= cutoff[:, None]))
         seeker, found = chunk[rows], similar[columns]
-        squares = sum((speeds[seeker, hour] - speeds[found, hour]) ** 2 for hour in range(_HOURS))
+        squares = np.cumsum((speeds[seeker] - speeds[found]) ** 2, axis=1)[:, -1]
         distance = np.sqrt(squares / _HOURS)
         order = np.lexsort((day[found], distance, seeker))
         best = order[np.arange(len(order)) - np.searchsorted(seeker[order], seeker[order]) < count]

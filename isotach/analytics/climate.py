@@ -26,11 +26,11 @@ COMFORT_TEMPERATURE = 291.15  # K
 NO_SNOW = 100  # the density, in kg/m³, that stands for bare ground
 
 RECORDS = {
-    "hottest": ("max", "temp"),
-    "coldest": ("min", "temp"),
-    "windiest": ("max", "speed"),
-    "lowest_pressure": ("min", "pressure"),
-    "densest_snow": ("max", "snow"),
+    "hottest": (F.max, "temp"),
+    "coldest": (F.min, "temp"),
+    "windiest": (F.max, "speed"),
+    "lowest_pressure": (F.min, "pressure"),
+    "densest_snow": (F.max, "snow"),
 }
 
 
@@ -44,15 +44,16 @@ def daily_summary(facts: DataFrame) -> DataFrame:
         u=model.U_100M,
         v=model.V_100M,
     )
-    direction = wind_direction("avg(if(v IS NULL, NULL, u))", "avg(if(u IS NULL, NULL, v))")
+    has_both = F.isnotnull("u") & F.isnotnull("v")
+    direction = wind_direction(*(F.avg(F.when(has_both, F.col(name))) for name in "uv"))
     return hours.groupBy(*POINT, obs_date()).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("float(min(temp)) AS min_temp"),
-        F.expr("float(max(temp)) AS max_temp"),
-        F.expr("avg(temp) AS mean_temp"),
-        F.expr("avg(pressure) AS mean_pressure"),
-        F.expr("avg(speed) AS mean_speed"),
-        F.expr("float(max(speed)) AS max_speed"),
+        F.count("*").alias("row_count"),
+        F.min("temp").cast("float").alias("min_temp"),
+        F.max("temp").cast("float").alias("max_temp"),
+        F.avg("temp").alias("mean_temp"),
+        F.avg("pressure").alias("mean_pressure"),
+        F.avg("speed").alias("mean_speed"),
+        F.max("speed").cast("float").alias("max_speed"),
         direction.alias("mean_direction"),
     )
 
@@ -68,9 +69,9 @@ def normals(facts: DataFrame, years: tuple[int, int] = NORMAL_YEARS) -> DataFram
         .where("mean IS NOT NULL")
         .groupBy(*POINT, "cal_month", "measure_name")
         .agg(
-            F.expr("int(count(*)) AS year_count"),
-            F.expr("avg(mean) AS normal_value"),
-            F.expr("stddev_samp(mean) AS year_stddev"),
+            F.count("*").cast("int").alias("year_count"),
+            F.avg("mean").alias("normal_value"),
+            F.stddev_samp("mean").alias("year_stddev"),
         )
     )
 
@@ -82,7 +83,7 @@ def temperature_anomalies(facts: DataFrame, years: tuple[int, int] = NORMAL_YEAR
     return (
         known_measures(facts, temp=model.TEMPERATURE)
         .groupBy(*POINT, obs_date())
-        .agg(F.expr("avg(temp) AS mean_temp"))
+        .agg(F.avg("temp").alias("mean_temp"))
         .select("*", cal_month("obs_date"), baseline.alias("baseline"))
         .withColumns(
             {
@@ -107,10 +108,10 @@ def temperature_trend(facts: DataFrame, min_years: int = 3) -> DataFrame:
     return (
         known_measures(facts, temp=model.TEMPERATURE)
         .groupBy(*POINT, cal_month(), cal_year())
-        .agg(F.expr("avg(temp) AS mean"))
+        .agg(F.avg("temp").alias("mean"))
         .groupBy(*POINT, "cal_month")
         .agg(
-            F.expr("int(count(*)) AS year_count"),
+            F.count("*").cast("int").alias("year_count"),
             F.expr("10 * regr_slope(mean, cal_year) AS linear_trend"),
             F.expr("collect_list(struct(cal_year, mean)) AS years"),
         )
@@ -128,19 +129,19 @@ def area_daily_means(facts: DataFrame, areas: DataFrame) -> DataFrame:
         measures(facts, temp=model.TEMPERATURE, speed=model.SPEED_100M)
         .groupBy(*POINT, obs_date())
         .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"{of}({name}) AS {name}_{of}") for name in names for of in ("sum", "count")),
+            F.count("*").alias("row_count"),
+            *((F.sum(name) * area_weight()).alias(f"{name}_sum") for name in names),
+            *((F.count(name) * area_weight()).alias(f"{name}_weight") for name in names),
         )
-        .withColumn("weight", area_weight())
     )
     means = [
-        F.expr(f"try_divide(sum({name}_sum * weight), sum({name}_count * weight)) AS mean_{name}")
+        F.try_divide(F.sum(f"{name}_sum"), F.sum(f"{name}_weight")).alias(f"mean_{name}")
         for name in names
     ]
     return (
         in_areas(point_days, areas)
         .groupBy("area_id", "obs_date")
-        .agg(F.expr("sum(row_count) AS row_count"), F.expr("count(*) AS point_count"), *means)
+        .agg(F.sum("row_count").alias("row_count"), F.count("*").alias("point_count"), *means)
     )
 
 
@@ -152,8 +153,8 @@ def moist_air(facts: DataFrame) -> DataFrame:
 
     def vapour_pressure(kelvin: str) -> Column:
         """The Magnus formula, in pascals."""
-        celsius = f"({kelvin} - {FREEZING_POINT})"
-        return F.expr(f"610.94 * exp(17.625 * {celsius} / ({celsius} + 243.04))")
+        celsius = F.col(kelvin) - FREEZING_POINT
+        return 610.94 * F.exp(17.625 * celsius / (celsius + 243.04))
 
     inputs = {
         "temp": checked(model.TEMPERATURE),
@@ -181,17 +182,17 @@ def degree_days(
         known_measures(facts, temp=model.TEMPERATURE)
         .groupBy(*POINT, obs_date())
         .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("min(temp) AS lowest"),
+            F.count("*").alias("value_count"),
+            F.min("temp").alias("lowest"),
             ((F.min("temp") + F.max("temp")) / 2 - base).alias("excess"),
         )
         .where(F.col("value_count") >= min_values)
         .groupBy(*POINT, cal_year("obs_date"))
         .agg(
-            F.expr("int(count(*)) AS day_count"),
+            F.count("*").cast("int").alias("day_count"),
             F.expr("sum(greatest(-excess, 0)) AS heating_degree_days"),
             F.expr("sum(greatest(excess, 0)) AS cooling_degree_days"),
-            F.expr(f"int(count_if(lowest < {FREEZING_POINT}D)) AS frost_days"),
+            F.count_if(F.col("lowest") < FREEZING_POINT).cast("int").alias("frost_days"),
         )
     )
 
@@ -206,10 +207,10 @@ def diurnal_cycle(facts: DataFrame) -> DataFrame:
             F.expr("int(pmod(hour(ts) + floor(lon / 15), 24)) AS solar_hour"),
         )
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("avg(temp) AS mean_temp"),
-            F.expr("avg(low) AS mean_speed_10m"),
-            F.expr("avg(high) AS mean_speed_100m"),
+            F.count("*").alias("row_count"),
+            F.avg("temp").alias("mean_temp"),
+            F.avg("low").alias("mean_speed_10m"),
+            F.avg("high").alias("mean_speed_100m"),
         )
     )
 
@@ -226,7 +227,7 @@ def point_records(facts: DataFrame) -> DataFrame:
         pressure=model.PRESSURE,
         snow=model.SNOW_DENSITY,
     )
-    extremes = [F.expr(f"{extreme}({of}) AS {name}") for name, (extreme, of) in RECORDS.items()]
+    extremes = [extreme(of).alias(name) for name, (extreme, of) in RECORDS.items()]
     records = store(hours.groupBy(*POINT).agg(*extremes), "records")
     held = {name: F.expr(f"if({of} = {name}, {of}, NULL)") for name, (_, of) in RECORDS.items()}
     return (
@@ -236,9 +237,9 @@ def point_records(facts: DataFrame) -> DataFrame:
         .where("value IS NOT NULL")
         .groupBy(*POINT, "record_name")
         .agg(
-            F.expr("float(max(value)) AS record_value"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("count(*) AS times_reached"),
+            F.max("value").cast("float").alias("record_value"),
+            F.min("ts").alias("first_ts"),
+            F.count("*").alias("times_reached"),
         )
     )
 
@@ -247,21 +248,21 @@ def snow_cover(facts: DataFrame) -> DataFrame:
     """How much of each one-degree band lies under snow in each month, and how dense it is."""
     return (
         known_measures(facts, density=model.SNOW_DENSITY)
-        .withColumn("snow", F.expr(f"if(density > {NO_SNOW}, density, NULL)"))
+        .withColumn("snow", F.when(F.col("density") > NO_SNOW, F.col("density")))
         .groupBy(*POINT, cal_year(), cal_month())
         .agg(
-            F.expr("count(*) AS value_count"),
-            F.expr("count(snow) AS snow_count"),
-            F.expr("sum(snow) AS snow_sum"),
+            F.count("*").alias("value_count"),
+            F.count("snow").alias("snow_count"),
+            F.sum("snow").alias("snow_sum"),
             # One bit per day of the month counts distinct days without another shuffle.
             F.expr("bit_count(bit_or(if(snow IS NULL, 0L, shiftleft(1L, day(ts))))) AS snow_days"),
         )
         .groupBy(F.expr("int(floor(lat)) AS lat_band"), "cal_year", "cal_month")
         .agg(
-            F.expr("sum(value_count) AS value_count"),
+            F.sum("value_count").alias("value_count"),
             F.expr("sum(snow_count) / sum(value_count) AS snow_share"),
             F.expr("count_if(snow_count > 0) AS snow_points"),
-            F.expr("sum(snow_days) AS snow_point_days"),
+            F.sum("snow_days").alias("snow_point_days"),
             F.expr("try_divide(sum(snow_sum), sum(snow_count)) AS mean_density"),
         )
     )

@@ -6,14 +6,14 @@ import itertools
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import HOUR, MICROS_PER_HOUR, on_whole_hour
+from isotach.functions.times import HOUR, hours_between, on_whole_hour
 from isotach.functions.values import is_present, known_measures
 from isotach.model import FACT_KEY, GRID_STEP, POINT, TEMPERATURE
 from isotach.operators.components import adjacent, label_regions
-from isotach.operators.neighbours import SIDES, tile_of
+from isotach.operators.neighbours import SIDES, each_step, tile_of
 from isotach.operators.series import along_time, with_context
 from isotach.workspace import Stored, store
 
@@ -28,12 +28,12 @@ def fill_in_time(facts: DataFrame, max_hours: int = 6) -> DataFrame:
     """The hours in holes of up to ``max_hours``, on the line between the known values around."""
     known = known_measures(facts.where(on_whole_hour("ts")), temp=TEMPERATURE)
     in_order = along_time()
-    previous = {f"last_{name}": F.lag(name).over(in_order) for name in ("clock", "temp")}
+    previous = {f"last_{name}": F.lag(name).over(in_order) for name in ("ts", "temp")}
     return (
         with_context(known, previous, before=(max_hours + 1) * HOUR)
-        .selectExpr("*", f"int((clock - last_clock) DIV {MICROS_PER_HOUR}) - 1 AS gap_hours")
-        .where(f"gap_hours BETWEEN 1 AND {max_hours:d}")
-        .selectExpr("*", "explode(sequence(1, gap_hours)) AS back")
+        .withColumn("gap_hours", (hours_between("last_ts", "ts") - 1).cast("int"))
+        .where(F.col("gap_hours").between(1, max_hours))
+        .withColumn("back", F.explode(F.sequence(F.lit(1), "gap_hours")))
         .selectExpr(
             "ts - back * INTERVAL 1 HOUR AS ts",
             *POINT,
@@ -54,7 +54,7 @@ def fill_in_space(facts: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
     solvable = holes.rows.where("coldest IS NOT NULL")
     fits_one_task = F.col("patch_size") <= tile_points**2
 
-    batch = F.expr(f"pmod(hash(region), {holes.count // _HOLES_PER_BATCH + 1})")
+    batch = F.pmod(F.hash("region"), F.lit(holes.count // _HOLES_PER_BATCH + 1))
     filled = _solve(solvable.where(fits_one_task).withColumn("batch", batch))
     if holes.count > tile_points**2 and not solvable.where(~fits_one_task).isEmpty():
         filled = filled.unionByName(_solve_by_tiles(solvable.where(~fits_one_task), tile_points))
@@ -63,32 +63,33 @@ def fill_in_space(facts: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame
     )
 
 
-def _beside() -> str:
-    """SQL that repeats a row for the four points next to it, as ``next_lat`` and ``next_lon``."""
-    steps = ", ".join(f"lat + {n * GRID_STEP}D, lon + {e * GRID_STEP}D" for n, e in SIDES.values())
-    return f"stack({len(SIDES)}, {steps}) AS (next_lat, next_lon)"
+def _beside(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the four points next to it, as ``next_lat`` and ``next_lon``."""
+    return rows.select("*", each_step(SIDES.values())).selectExpr(
+        *rows.columns, "lat + north AS next_lat", "lon + east AS next_lon"
+    )
 
 
 def _with_boundary(holes: Stored, facts: DataFrame) -> Stored:
     """Add the count and sum of each hole's known neighbours, and the figures of its patch."""
-    wanted = Stored(holes.rows.selectExpr("*", _beside()), len(SIDES) * holes.count)
+    wanted = Stored(_beside(holes.rows), len(SIDES) * holes.count)
     known = known_measures(facts, temp=TEMPERATURE).toDF("ts", "next_lat", "next_lon", "temp")
     bordering = (
         known.join(wanted.for_lookup(), ["ts", "next_lat", "next_lon"])
         .unionByName(holes.rows, allowMissingColumns=True)
         .groupBy("region", *FACT_KEY)
         .agg(
-            F.expr("count(temp) AS known"),
-            F.expr("coalesce(sum(temp), 0) AS known_sum"),
-            F.expr("min(temp) AS coldest"),
-            F.expr("max(temp) AS warmest"),
+            F.count("temp").alias("known"),
+            F.coalesce(F.sum("temp"), F.lit(0)).alias("known_sum"),
+            F.min("temp").alias("coldest"),
+            F.max("temp").alias("warmest"),
         )
     )
     rows = store(bordering, "holes").rows
     patches = rows.groupBy("region").agg(
-        F.expr("count(*) AS patch_size"),
-        F.expr("min(coldest) AS coldest"),
-        F.expr("max(warmest) AS warmest"),
+        F.count("*").alias("patch_size"),
+        F.min("coldest").alias("coldest"),
+        F.max("warmest").alias("warmest"),
         F.expr("try_divide(sum(known_sum), sum(known)) AS value"),
     )
     return Stored(rows.drop("coldest", "warmest").join(patches, "region"), holes.count)
@@ -145,21 +146,22 @@ def _solve_by_tiles(holes: DataFrame, tile_points: int) -> DataFrame:
 
 
 def _sweep(holes: DataFrame, size: float, offset: float) -> DataFrame:
-    crosses = " OR ".join(
-        f"{tile_of(axis, size, offset)} != {tile_of(f'next_{axis}', size, offset)}"
-        for axis in POINT
-    )
+    def tile(*axes: str) -> Column:
+        return F.array(*(tile_of(F.col(axis), size, offset) for axis in axes))
+
     from_outside = (
-        holes.selectExpr("*", _beside())
-        .where(crosses)
+        _beside(holes)
+        .where(tile("lat", "lon") != tile("next_lat", "next_lon"))
         .groupBy("ts", F.col("next_lat").alias("lat"), F.col("next_lon").alias("lon"))
-        .agg(F.expr("count(*) AS fixed"), F.expr("sum(value) AS fixed_sum"))
+        .agg(F.count("*").alias("fixed"), F.sum("value").alias("fixed_sum"))
     )
-    tiles = holes.join(from_outside, list(FACT_KEY), "left").selectExpr(
-        "* EXCEPT (known, known_sum, fixed, fixed_sum)",
-        "struct(known, known_sum) AS boundary",
-        "known + coalesce(fixed, 0) AS known",
-        "known_sum + coalesce(fixed_sum, 0) AS known_sum",
-        f"struct(region, {', '.join(tile_of(axis, size, offset) for axis in POINT)}) AS batch",
+    tiles = holes.join(from_outside, list(FACT_KEY), "left").withColumns(
+        {
+            "boundary": F.struct("known", "known_sum"),
+            "known": F.expr("known + coalesce(fixed, 0)"),
+            "known_sum": F.expr("known_sum + coalesce(fixed_sum, 0)"),
+            "batch": F.concat("region", tile("lat", "lon").cast("string")),
+        }
     )
-    return _solve(tiles).selectExpr("* EXCEPT (known, known_sum, boundary)", "boundary.*")
+    solved = _solve(tiles.drop("fixed", "fixed_sum"))
+    return solved.selectExpr("* EXCEPT (known, known_sum, boundary)", "boundary.*")

@@ -1,54 +1,36 @@
-"""Layers for a prospecting map: coarser zoom levels, and contour polygons of wind classes."""
+"""Coarser zoom levels for a map of wind and temperature."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.analytics.wind_resource import mean_speeds
-from isotach.functions.geo import EARTH_RADIUS_M
 from isotach.functions.times import cal_year
 from isotach.functions.values import measures
-from isotach.model import GRID_STEP, POINT, SPEED_100M, TEMPERATURE
-from isotach.operators import polygons
+from isotach.model import POINT, SPEED_100M, TEMPERATURE
 
 SQUARE_SIZES = (0.25, 1.0, 4.0)  # degrees
-# Wind class n runs from the n-th of these mean speeds, in m/s, to the next; class 0 lies below.
-CLASS_FLOORS = (5.0, 6.0, 7.0, 8.0, 9.0, 10.0)
-CONTOUR_TILE_SQUARES = 64
-
-_KM_PER_DEGREE = math.radians(EARTH_RADIUS_M / 1000)
-_CORNERS = {"sw": (0, 0), "se": (0, 1), "ne": (1, 1), "nw": (1, 0)}
-_BAND = ("south", "west", "wind_class")
-_POLYGON_SCHEMA = pa.schema(
-    {
-        "south": pa.float64(),
-        "west": pa.float64(),
-        "wind_class": pa.int32(),
-        "polygon_no": pa.int32(),
-        "hole_count": pa.int32(),
-        "area_km2": pa.float64(),
-        "wkt": pa.string(),
-    }
-)
 
 
 def pyramid(facts: DataFrame, square_sizes: Sequence[float] = SQUARE_SIZES) -> DataFrame:
-    """Yearly wind and temperature per square at each zoom level, from one pass over the facts."""
-    sizes = ", ".join(f"{size}D" for size in square_sizes)
+    """Yearly wind and temperature per square at each zoom level, from one pass over the facts.
+
+    Levels are built from sums and counts, so every hour weighs the same at all of them.
+    """
     return (
         measures(facts, speed=SPEED_100M, temp=TEMPERATURE)
         .groupBy(*POINT, cal_year())
         .agg(
-            F.expr("count(*) AS row_count"),
-            *(F.expr(f"{of}(speed) AS speed_{of}") for of in ("sum", "count", "max")),
-            *(F.expr(f"{of}(temp) AS temp_{of}") for of in ("sum", "count")),
+            F.count("*").alias("row_count"),
+            F.count("speed").alias("speed_count"),
+            F.sum("speed").alias("speed_sum"),
+            F.max("speed").alias("max_speed"),
+            F.count("temp").alias("temp_count"),
+            F.sum("temp").alias("temp_sum"),
         )
-        .selectExpr("*", f"explode(array({sizes})) AS square_size")
+        .withColumn("square_size", F.explode(F.lit([float(size) for size in square_sizes])))
         .groupBy(
             "square_size",
             F.expr("floor(lat / square_size) * square_size AS south"),
@@ -56,122 +38,10 @@ def pyramid(facts: DataFrame, square_sizes: Sequence[float] = SQUARE_SIZES) -> D
             "cal_year",
         )
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("count(*) AS point_count"),
-            F.expr("try_divide(sum(speed_sum), sum(speed_count)) AS mean_speed"),
-            F.expr("float(max(speed_max)) AS max_speed"),
-            F.expr("try_divide(sum(temp_sum), sum(temp_count)) AS mean_temp"),
-        )
-    )
-
-
-def wind_contours(
-    facts: DataFrame,
-    class_floors: Sequence[float] = CLASS_FLOORS,
-    min_values: int = 24,
-    tile_squares: int = CONTOUR_TILE_SQUARES,
-) -> DataFrame:
-    """Polygons, as WKT in lon and lat, within which long-term mean speed stays in one class.
-
-    Speed is taken as linear over the triangles between adjacent grid points that have data.
-    The polygons cover exactly those triangles, without overlap. They are cut at the edges of
-    map tiles, whose corner is ``south``, ``west``, so that no outline outgrows a task.
-    """
-    floors = f"array({', '.join(f'{floor}D' for floor in sorted(set(class_floors)))})"
-    triangles = _triangles(mean_speeds(facts, min_values), floors, tile_squares)
-    return (
-        _outlines(_band_pieces(triangles, floors))
-        .groupBy(*_BAND)
-        .applyInArrow(
-            _trace,
-            "south double, west double, wind_class int, polygon_no int, hole_count int, "
-            "area_km2 double, wkt string",
-        )
-        .selectExpr(
-            *_BAND,
-            "polygon_no",
-            f"get({floors}, wind_class - 1) AS min_speed",
-            f"get({floors}, wind_class) AS max_speed",
-            "hole_count",
-            "area_km2",
-            "wkt",
-        )
-    )
-
-
-def _triangles(points: DataFrame, floors: str, tile_squares: int) -> DataFrame:
-    """Corners ``a``, ``b``, ``c``, anticlockwise: two per grid square, one if a corner lacks."""
-    node = f"""struct(mean_speed AS speed, lon AS x, lat AS y,
-        size(filter({floors}, floor -> mean_speed >= floor)) AS class)"""
-    squares = ", ".join(f"'{name}', row - {n}, col - {e}" for name, (n, e) in _CORNERS.items())
-    tile = tile_squares * GRID_STEP
-    return (
-        points.selectExpr(f"lat / {GRID_STEP}D row", f"lon / {GRID_STEP}D col", f"{node} AS node")
-        .where("row = rint(row) AND col = rint(col)")
-        .selectExpr("node", f"stack({len(_CORNERS)}, {squares}) AS (corner, row, col)")
-        .groupBy("row", "col")
-        .agg(*(F.expr(f"max(if(corner = '{name}', node, NULL)) AS {name}") for name in _CORNERS))
-        .selectExpr(
-            f"floor(row / {tile_squares:d}) * {tile}D AS south",
-            f"floor(col / {tile_squares:d}) * {tile}D AS west",
-            """stack(4, sw, se, ne,  sw, ne, nw,
-                        if(ne IS NULL, sw, NULL), se, nw,
-                        if(sw IS NULL, se, NULL), ne, nw) AS (a, b, c)""",
+            F.sum("row_count").alias("row_count"),
+            F.count("*").alias("point_count"),
+            F.try_divide(F.sum("speed_sum"), F.sum("speed_count")).alias("mean_speed"),
+            F.max("max_speed").cast("float").alias("max_speed"),
+            F.try_divide(F.sum("temp_sum"), F.sum("temp_count")).alias("mean_temp"),
         )
-        .where("a IS NOT NULL AND b IS NOT NULL AND c IS NOT NULL")
-    )
-
-
-def _band_pieces(triangles: DataFrame, floors: str) -> DataFrame:
-    """The part of each triangle in each class, as a ``ring`` of points along its sides."""
-
-    def crossing(level: str) -> str:
-        # Measured from the slower end, so both triangles along a side get the very same point,
-        # and held a hair away from the corners, so that no two outlines meet there.
-        share = f"(get({floors}, {level} - 1) - s.low.speed) / (s.high.speed - s.low.speed)"
-        share = f"(1e-6 + (1 - 2e-6) * {share})"
-        place = ", ".join(f"s.low.{k} + (s.high.{k} - s.low.{k}) * {share} AS {k}" for k in "xy")
-        return f"if(s.low.class < {level} AND {level} <= s.high.class, struct({place}), NULL)"
-
-    sides = ", ".join(
-        f"struct({p} AS start, least({p}, {q}) AS low, greatest({p}, {q}) AS high,"
-        f" int({p}.class > {q}.class) AS falls)"
-        for p, q in ("ab", "bc", "ca")
     )
-    along_side = f"""array(
-        if(s.start.class = wind_class, struct(s.start.x, s.start.y), NULL),
-        {crossing("(wind_class + s.falls)")}, {crossing("(wind_class + 1 - s.falls)")})"""
-    classes = "sequence(least(a.class, b.class, c.class), greatest(a.class, b.class, c.class))"
-    return triangles.selectExpr("*", f"explode({classes}) AS wind_class").selectExpr(
-        *_BAND, f"array_compact(flatten(transform(array({sides}), s -> {along_side}))) AS ring"
-    )
-
-
-def _outlines(pieces: DataFrame) -> DataFrame:
-    """Dissolve the pieces: an edge that two of them share runs both ways and cancels out."""
-    return (
-        pieces.selectExpr("*", "posexplode(ring) AS (position, p)")
-        .selectExpr(*_BAND, "p", "ring[(position + 1) % size(ring)] AS q")
-        .where("p != q")
-        .groupBy(*_BAND, F.expr("least(p, q) AS lower"), F.expr("greatest(p, q) AS upper"))
-        .agg(F.expr("sum(if(p < q, 1, -1)) AS net"))
-        .where("net != 0")
-        .selectExpr(*_BAND, "if(net > 0, lower, upper) AS p", "if(net > 0, upper, lower) AS q")
-        .selectExpr(*_BAND, "p.x AS x0", "p.y AS y0", "q.x AS x1", "q.y AS y1")
-    )
-
-
-def _trace(outline: pa.Table) -> pa.Table:
-    band = outline.select(_BAND).slice(0, 1).to_pylist()[0]
-    x0, y0, x1, y1 = (outline[name].to_pylist() for name in ("x0", "y0", "x1", "y1"))
-    rows = [
-        {
-            **band,
-            "polygon_no": number,
-            "hole_count": len(rings) - 1,
-            "area_km2": _KM_PER_DEGREE**2 * sum(map(polygons.area_on_sphere, rings)),
-            "wkt": polygons.to_wkt(rings),
-        }
-        for number, rings in enumerate(polygons.assemble(zip(zip(x0, y0), zip(x1, y1))), 1)
-    ]
-    return pa.Table.from_pylist(rows, _POLYGON_SCHEMA)

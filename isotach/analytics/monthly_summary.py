@@ -33,11 +33,11 @@ class MonthlyWindSummary:
             measures(new_facts, speed=SPEED_100M)
             .groupBy(*POINT, month_of("ts").alias("month"))
             .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("count(speed) AS value_count"),
-                F.expr("sum(speed) AS total"),
+                F.count("*").alias("row_count"),
+                F.count("speed").alias("value_count"),
+                F.sum("speed").alias("total"),
                 F.expr("var_pop(speed) * count(speed) AS squares"),
-                F.expr("float(max(speed)) AS max_speed"),
+                F.max("speed").cast("float").alias("max_speed"),
             )
         )
         if self.table.version():
@@ -69,10 +69,10 @@ def _merge_pairs(moments: DataFrame) -> DataFrame:
         moments.withColumn("mean", F.expr("try_divide(total, value_count)"))
         .groupBy(*POINT, "month")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("sum(value_count) AS value_count"),
-            F.expr("sum(total) AS total"),
+            F.sum("row_count").alias("row_count"),
+            F.sum("value_count").alias("value_count"),
+            F.sum("total").alias("total"),
             F.expr(f"sum(squares) + {between_means} AS squares"),
-            F.expr("max(max_speed) AS max_speed"),
+            F.max("max_speed").alias("max_speed"),
         )
     )

@@ -8,7 +8,9 @@ asks for an hour or for thirty years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.analytics.sites import at_grid_points
@@ -20,29 +22,25 @@ _DAY = 24 * MICROS_PER_HOUR
 # The length of a node at each level, in microseconds. The lowest are single rows.
 _SPANS = (1, _DAY, 32 * _DAY, 1024 * _DAY)
 _OPEN_END = 2**62
-_ROOT = "0L"
+_SALTS = 32
 
 
 def answer_requests(requests: DataFrame, sites: DataFrame, facts: DataFrame) -> DataFrame:
     """Per request its ``status`` and the count, mean and peak of hub-height speed."""
-    places = sites.selectExpr("site_id", "true AS is_known").join(
-        at_grid_points(sites).select("site_id", *POINT), "site_id", "left"
-    )
-    asked = requests.join(places, "site_id", "left").withColumns(
-        {
-            "since": F.coalesce(epoch_micros("from_ts"), F.lit(-_OPEN_END)),
-            "until": F.coalesce(epoch_micros("to_ts"), F.lit(_OPEN_END)),
-            "refusal": F.expr(
-                "CASE WHEN is_known IS NULL THEN 'unknown_site'"
-                " WHEN to_ts <= from_ts THEN 'bad_period' END"
-            ),
-        }
-    )
-    speeds = known_measures(facts, speed=SPEED_100M).join(
-        at_grid_points(sites).select(*POINT).distinct(), list(POINT)
+    places = at_grid_points(sites).select("site_id", *POINT, F.lit(True).alias("is_known"))
+    is_reversed = F.col("to_ts") <= F.col("from_ts")
+    refusal = F.when(F.isnull("is_known"), "unknown_site").when(is_reversed, "bad_period")
+    asked = requests.join(places, "site_id", "left").select(
+        "request_id",
+        *POINT,
+        F.coalesce(epoch_micros("from_ts"), F.lit(-_OPEN_END)).alias("since"),
+        F.coalesce(epoch_micros("to_ts"), F.lit(_OPEN_END)).alias("until"),
+        refusal.alias("refusal"),
     )
+    speeds = known_measures(facts, speed=SPEED_100M).join(places, list(POINT), "left_semi")
     covering = (
-        _probes(asked.where("refusal IS NULL"))
+        asked.where("refusal IS NULL")
+        .select("*", _probes())
         .join(_nodes(speeds), [*POINT, "span", "parent"])
         .where("start >= since AND start + span <= until")
         .select("request_id", "n", "total", "peak")
@@ -52,55 +50,50 @@ def answer_requests(requests: DataFrame, sites: DataFrame, facts: DataFrame) ->
         .groupBy("request_id")
         .agg(
             F.expr("coalesce(max(refusal), if(sum(n) > 0, 'ok', 'no_data')) AS status"),
-            F.expr("coalesce(sum(n), 0) AS value_count"),
-            F.expr("sum(total) / sum(n) AS mean_speed"),
-            F.expr("float(max(peak)) AS max_speed"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("value_count"),
+            (F.sum("total") / F.sum("n")).alias("mean_speed"),
+            F.max("peak").cast("float").alias("max_speed"),
         )
     )
 
 
-def _node_start(clock: str, span: int | None) -> str:
-    return _ROOT if span is None else f"({clock} - pmod({clock}, {span}))"
-
-
-def _levels() -> list[tuple[int, int | None]]:
-    """Each level's span with that of its parents; the top level's only parent is the root."""
-    return list(zip(_SPANS, [*_SPANS[1:], None]))
-
-
 def _nodes(speeds: DataFrame) -> DataFrame:
-    """The tree: per point, ``span`` and ``start`` a summary, with its ``parent``'s start."""
-    merged = [F.expr("sum(n) AS n"), F.expr("sum(total) AS total"), F.expr("max(peak) AS peak")]
+    """The tree: per point, ``span`` and ``start`` a summary, with its ``parent``'s start.
+
+    Every request looks at the top level, which has no parent. Its few nodes are listed under
+    each salt instead, so that the requests for a popular site do not all meet in one task.
+    """
+    merged = [F.sum("n").alias("n"), F.sum("total").alias("total"), F.max("peak").alias("peak")]
     rows = speeds.withColumn("start", epoch_micros("ts")).selectExpr(
-        *POINT,
-        "1L AS span",
-        "start",
-        f"{_node_start('start', _DAY)} AS parent",
-        "1L AS n",
-        "speed AS total",
-        "speed AS peak",
-    )
-    upper = _levels()[1:]
-    ancestors = ", ".join(
-        f"{span}L, {_node_start('day', span)}, {_node_start('day', above)}" for span, above in upper
+        *POINT, "1L AS span", "start", "1L AS n", "speed AS total", "speed AS peak"
     )
     summaries = (
-        rows.groupBy(*POINT, F.col("parent").alias("day"))
+        rows.groupBy(*POINT, _node_start("start", F.lit(_DAY)).alias("day"))
         .agg(*merged)
-        .selectExpr("*", f"stack({len(upper)}, {ancestors}) AS (span, start, parent)")
-        .groupBy(*POINT, "span", "start", "parent")
+        .withColumn("span", F.explode(F.lit(list(_SPANS[1:]))))
+        .groupBy(*POINT, "span", _node_start("day", F.col("span")).alias("start"))
         .agg(*merged)
     )
-    return rows.unionByName(summaries)
+    parents = [
+        F.when(F.col("span") == span, F.array(_node_start("start", F.lit(above))))
+        for span, above in itertools.pairwise(_SPANS)
+    ]
+    salts = F.sequence(F.lit(0), F.lit(_SALTS - 1))
+    return rows.unionByName(summaries).withColumn("parent", F.explode(F.coalesce(*parents, salts)))
 
 
-def _probes(asked: DataFrame) -> DataFrame:
-    """Per request and level, the parents that its ends cut through, and the root."""
-    cut = [
-        f"if({'true' if above is None else f'pmod({end}, {above}) != 0'},"
-        f" struct({span}L AS span, {_node_start(end, above)} AS parent), NULL)"
-        for span, above in _levels()
-        for end in ("since", "until")
-    ]
-    probes = f"inline(array_distinct(array({', '.join(cut)})))"
-    return asked.selectExpr("request_id", *POINT, "since", "until", probes)
+def _probes() -> Column:
+    """Repeats a request for each ``span`` and ``parent`` whose nodes it has to look at."""
+
+    def probe(span: int, parent: Column) -> Column:
+        return F.struct(F.lit(span).cast("bigint").alias("span"), parent.alias("parent"))
+
+    probes = [probe(_SPANS[-1], F.pmod(F.xxhash64("request_id"), F.lit(_SALTS)))]
+    for (span, above), end in itertools.product(itertools.pairwise(_SPANS), ("since", "until")):
+        cut_parent = _node_start(end, F.lit(above))
+        probes.append(F.when(cut_parent != F.col(end), probe(span, cut_parent)))
+    return F.inline(F.array_distinct(F.array(*probes)))
+
+
+def _node_start(clock: str, span: Column) -> Column:
+    return F.col(clock) - F.pmod(clock, span)

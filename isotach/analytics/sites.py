@@ -12,15 +12,16 @@ from isotach.functions.values import is_present, known_measures
 from isotach.functions.wind import wind_speed
 from isotach.model import GRID_STEP, POINT, SPEED_10M, SPEED_100M, U_100M, V_100M
 from isotach.operators.keys import salted_join
+from isotach.operators.neighbours import CORNERS, at_step, each_step
 
 HOURS_PER_YEAR = 8766
 _FASTEST_BIN = 64  # m/s; faster winds share the last bin of a power curve's index
 
 
 def at_grid_points(sites: DataFrame) -> DataFrame:
-    """The sites that have coordinates, each moved to its nearest grid point."""
-    located = sites.where(is_present(*POINT))
-    return located.withColumns({axis: geo.nearest_grid_line(axis) for axis in POINT})
+    """Move each site to its nearest grid point. A missing coordinate becomes null."""
+    nearest = {axis: F.when(is_present(axis), geo.nearest_grid_line(axis)) for axis in POINT}
+    return sites.withColumns(nearest)
 
 
 def nearest_points(
@@ -31,27 +32,22 @@ def nearest_points(
     Space is cut into cubes twice as wide as the reach. A site's reach touches two cubes along
     each axis, and only the points in those eight are measured.
     """
-    reach = max_metres + 1
-    cube = [f"floor({axis} / {2 * reach}) AS {axis}" for axis in "xyz"]
+    reach, position = max_metres + 1, geo.earth_centred(*POINT)
     points = (
         facts.select(*POINT)
         .distinct()
-        .withColumns(geo.earth_centred(*POINT))
-        .selectExpr("lat AS point_lat", "lon AS point_lon", *cube)
+        .withColumns({axis: F.floor(metres / (2 * reach)) for axis, metres in position.items()})
+        .withColumnsRenamed({"lat": "point_lat", "lon": "point_lon"})
     )
-    probes = (
-        sites.where(is_present(*POINT))
-        .where("lat BETWEEN -90 AND 90")
-        .withColumns(geo.earth_centred(*POINT))
-    )
-    for axis in "xyz":
-        lower = f"floor(({axis} - {reach}) / {2 * reach})"
-        probes = probes.withColumn(axis, F.expr(f"explode(array({lower}, {lower} + 1))"))
-    metres = geo.great_circle_metres("lat", "lon", "point_lat", "point_lon")
+    probes = sites.where(is_present(*POINT) & F.col("lat").between(-90, 90))
+    for axis, metres in position.items():
+        lower = F.floor((metres - reach) / (2 * reach))
+        probes = probes.withColumn(axis, F.explode(F.array(lower, lower + 1)))
+    distance = geo.great_circle_metres("lat", "lon", "point_lat", "point_lon")
     nearest_first = Window.partitionBy("site_id").orderBy("distance_m", "point_lat", "point_lon")
     return (
-        probes.join(points, list("xyz"))
-        .withColumn("distance_m", F.floor(metres + 0.5))
+        probes.join(points, list(position))
+        .withColumn("distance_m", F.floor(distance + 0.5))
         .where(F.col("distance_m") <= max_metres)
         .withColumn("place", F.row_number().over(nearest_first))
         .where(F.col("place") <= count)
@@ -65,38 +61,35 @@ def interpolated_wind(sites: DataFrame, facts: DataFrame) -> DataFrame:
     A time counts if every corner that has any weight has both components. Corners are put
     together once per square, so the large result is written out without being shuffled.
     """
-    corners = [(north * GRID_STEP, east * GRID_STEP) for north in (0, 1) for east in (0, 1)]
-    numbers = range(len(corners))
+
+    def nearness(axis: str, edge: str, steps: int) -> Column:
+        return 1 - F.abs(F.col(axis) - (F.col(edge) + steps * GRID_STEP)) / GRID_STEP
+
+    def blend(component: str) -> Column:
+        return sum(F.expr(f"if({at} > 0, {at} * {component}_{at}, 0)") for at in CORNERS)
+
+    square = {"south": geo.grid_line_below("lat"), "west": geo.grid_line_below("lon")}
     weights = [
-        f"(1 - abs(lat - (south + {north}D)) / {GRID_STEP}D)"
-        f" * (1 - abs(lon - (west + {east}D)) / {GRID_STEP}D) AS weight_{i}"
-        for i, (north, east) in enumerate(corners)
+        (nearness("lat", "south", north) * nearness("lon", "west", east)).alias(corner)
+        for corner, (north, east) in CORNERS.items()
     ]
-    weighted = (
-        sites.where(is_present(*POINT))
-        .withColumns({"south": geo.grid_line_below("lat"), "west": geo.grid_line_below("lon")})
-        .selectExpr("site_id", "south", "west", *weights)
-    )
-    places = ", ".join(f"{i}, south + {n}D, west + {e}D" for i, (n, e) in enumerate(corners))
+    located = sites.where(is_present(*POINT)).withColumns(square)
     needed = (
-        weighted.select("south", "west")
+        located.select(*square)
         .distinct()
-        .selectExpr("*", f"stack({len(corners)}, {places}) AS (corner, lat, lon)")
+        .select("*", each_step(CORNERS.values()))
+        .selectExpr(*square, "step_no", "south + north AS lat", "west + east AS lon")
     )
-    squares = (
+    winds = (
         known_measures(facts, u=U_100M, v=V_100M)
         .join(needed, list(POINT))
-        .groupBy("ts", "south", "west")
-        .agg(*(F.expr(f"max(if(corner = {i}, {c}, NULL)) {c}_{i}") for c in "uv" for i in numbers))
+        .groupBy("ts", *square)
+        .agg(*(at_step(c, no).alias(f"{c}_{at}") for c in "uv" for no, at in enumerate(CORNERS)))
     )
-    blends = [
-        " + ".join(f"if(weight_{i} > 0, weight_{i} * {c}_{i}, 0)" for i in numbers) + f" AS {c}"
-        for c in "uv"
-    ]
     return (
-        salted_join(squares, weighted, ["south", "west"])
-        .where(" AND ".join(f"(weight_{i} = 0 OR u_{i} IS NOT NULL)" for i in numbers))
-        .selectExpr("site_id", "ts", *blends)
+        salted_join(winds, located.select("site_id", *square, *weights), list(square))
+        .select("site_id", "ts", blend("u").alias("u"), blend("v").alias("v"))
+        .where("u IS NOT NULL")
         .withColumn("speed", wind_speed("u", "v"))
     )
 
@@ -108,43 +101,40 @@ def energy_yield(sites: DataFrame, curves: DataFrame, facts: DataFrame) -> DataF
     turbine's power curve. Sites that share a grid point, height and turbine are computed once.
     """
     design = [*POINT, "hub_height_m", "turbine_id"]
-    placed = at_grid_points(sites).where(is_present("hub_height_m")).where("hub_height_m > 0")
+    placed = at_grid_points(sites)
+    designs = placed.where(is_present(*design) & (F.col("hub_height_m") > 0)).select(*design)
     hours = (
         known_measures(facts, low=SPEED_10M, high=SPEED_100M)
         .where("low > 0 AND high > 0")
         .selectExpr("ts", *POINT, "high", "log10(high / low) AS shear")
     )
+    power = F.expr("coalesce(from_kw + if(speed = from_speed, 0, slope * (speed - from_speed)), 0)")
     yields = (
-        salted_join(hours, placed.select(*design).distinct(), POINT)
+        salted_join(hours, designs.distinct(), POINT)
         .selectExpr(*design, "high * pow(hub_height_m / 100, shear) AS speed")
         .withColumn("bin", _speed_bin("speed"))
         .join(_curve_segments(curves), ["turbine_id", "bin"])
         .where("speed >= from_speed AND (speed < to_speed OR to_speed IS NULL)")
-        .selectExpr("*", "from_kw + if(speed = from_speed, 0, slope * (speed - from_speed)) power")
         .groupBy(*design)
         .agg(
-            F.expr("count(*) AS samples"),
-            F.expr("avg(speed) AS mean_hub_speed"),
-            F.expr("avg(coalesce(power, 0)) AS mean_power_kw"),
-            F.expr("max(rated_kw) AS rated_kw"),
+            F.count("*").alias("samples"),
+            F.avg("speed").alias("mean_hub_speed"),
+            F.avg(power).alias("mean_power_kw"),
+            F.max("rated_kw").alias("rated_kw"),
         )
     )
-    return (
-        sites.select("site_id")
-        .join(placed.join(yields, design), "site_id", "left")
-        .selectExpr(
-            "site_id",
-            "coalesce(samples, 0) AS sample_count",
-            "mean_hub_speed",
-            "mean_power_kw",
-            "if(rated_kw > 0, mean_power_kw / rated_kw, NULL) AS capacity_factor",
-            f"mean_power_kw * {HOURS_PER_YEAR / 1000}D AS annual_mwh",
-        )
+    return placed.join(yields, design, "left").select(
+        "site_id",
+        F.coalesce("samples", F.lit(0)).alias("sample_count"),
+        "mean_hub_speed",
+        "mean_power_kw",
+        F.expr("if(rated_kw > 0, mean_power_kw / rated_kw, NULL) AS capacity_factor"),
+        (F.col("mean_power_kw") * (HOURS_PER_YEAR / 1000)).alias("annual_mwh"),
     )
 
 
 def _speed_bin(speed: str) -> Column:
-    return F.expr(f"int(greatest(0, least({_FASTEST_BIN}, {speed})))")
+    return F.greatest(F.lit(0), F.least(F.lit(_FASTEST_BIN), speed)).cast("int")
 
 
 def _curve_segments(curves: DataFrame) -> DataFrame:

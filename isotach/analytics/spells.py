@@ -30,7 +30,7 @@ def warm_spells(facts: DataFrame, percentile: int = 90, min_hours: int = 3) -> D
         .where("temp > threshold")
         .withColumn("excess", F.expr("temp - threshold"))
     )
-    spells = Runs(totals={"temp": "max", "excess": "sum"}).of_rows(warm, min_hours)
+    spells = Runs(totals={"temp": F.max, "excess": F.sum}).of_rows(warm, min_hours)
     return spells.selectExpr(
         *POINT,
         "start_ts",
@@ -48,7 +48,7 @@ def calm_spells(facts: DataFrame, cut_in_speed: float = 3.0, min_hours: int = 3)
     # Spells do not overlap, so the calendar bounds how many a point can have.
     longest_first = Window.partitionBy(*POINT).orderBy(F.desc("hour_count"), "start_ts")
     return (
-        Runs(totals={"speed": "sum"})
+        Runs(totals={"speed": F.sum})
         .of_rows(calm, min_hours)
         .withColumnRenamed("row_count", "hour_count")
         .selectExpr(*POINT, "start_ts", "end_ts", "hour_count", "speed / hour_count AS mean_speed")
@@ -64,7 +64,7 @@ def wind_ramps(facts: DataFrame, min_change: float = 3.0, span: timedelta = 3 *
         .selectExpr(*FACT_KEY, "change > 0 AS rises", "abs(change) AS size")
         .where(F.col("size") >= min_change)
     )
-    ramps = Runs(keys=[*POINT, "rises"], totals={"size": "max"}).of_rows(ramping)
+    ramps = Runs(keys=[*POINT, "rises"], totals={"size": F.max}).of_rows(ramping)
     return ramps.selectExpr(
         *POINT,
         "start_ts",

@@ -36,7 +36,7 @@ def variability_modes(
     """
     speeds = known_measures(facts, speed=SPEED_100M)
     moments = speeds.groupBy(*POINT).agg(
-        F.expr("avg(speed) AS mean"), F.expr("var_pop(speed) * count(*) AS squares")
+        F.avg("speed").alias("mean"), F.expr("var_pop(speed) * count(*) AS squares")
     )
     square = F.array(*(F.floor(F.col(axis) / _REGION_DEGREES) for axis in POINT))
     hours = speeds.select("ts").distinct()

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotach.functions.times import HOUR, hours_between
 from isotach.functions.values import known_measures
 from isotach.model import FACT_KEY, GRID_STEP, POINT, PRESSURE, SPEED_100M, STRONG_WIND
 from isotach.operators.components import connected_components, label_regions, relabel
@@ -21,18 +22,18 @@ def storms(facts: DataFrame, min_speed: float = STRONG_WIND) -> DataFrame:
         label_regions(strong, through_time=True)
         .rows.groupBy("region", *POINT)
         .agg(
-            F.expr("min(ts) AS ts"),
-            F.expr("max(ts) AS end_ts"),
-            F.expr("count(*) AS cells"),
-            F.expr("max(speed) AS speed"),
+            F.min("ts").alias("ts"),
+            F.max("ts").alias("end_ts"),
+            F.count("*").alias("cells"),
+            F.max("speed").alias("speed"),
         )
         .groupBy("region")
         .agg(
             F.expr("min(struct(ts, lat, lon)) AS first"),
-            F.expr("max(end_ts) AS end_ts"),
-            F.expr("sum(cells) AS cell_count"),
-            F.expr("count(*) AS point_count"),
-            F.expr("float(max(speed)) AS peak_speed"),
+            F.max("end_ts").alias("end_ts"),
+            F.sum("cells").alias("cell_count"),
+            F.count("*").alias("point_count"),
+            F.max("speed").cast("float").alias("peak_speed"),
         )
         .selectExpr(*_START, "* EXCEPT (region, first)")
     )
@@ -54,27 +55,25 @@ def low_tracks(facts: DataFrame, reach: float = 2 * GRID_STEP) -> DataFrame:
     """
     named = pressure_lows(facts).selectExpr("*", "string(struct(ts, lat, lon)) AS track")
     lows = store(named, "lows").rows
-    an_hour_later = lows.withColumn("ts", F.expr("ts - INTERVAL 1 HOUR"))
+    an_hour_later = lows.withColumn("ts", F.col("ts") - HOUR)
 
-    def is_choice(of: str, among: str) -> str:
-        nearest = f"ORDER BY distance, lat_{among}, lon_{among}"
-        return f"row_number() OVER (PARTITION BY track_{of} {nearest}) = 1"
+    def is_choice(of: str, *other_point: str) -> Column:
+        return F.row_number().over(Window.partitionBy(of).orderBy("distance", *other_point)) == 1
 
+    mutual = is_choice("track_a", "lat_b", "lon_b") & is_choice("track_b", "lat_a", "lon_a")
     links = (
         pairs_within(lows, an_hour_later, reach, on=["ts"])
-        .selectExpr("*", "pow(lat_a - lat_b, 2) + pow(lon_a - lon_b, 2) AS distance")
-        .selectExpr("*", f"{is_choice('a', 'b')} AND {is_choice('b', 'a')} AS mutual")
+        .withColumn("distance", F.expr("pow(lat_a - lat_b, 2) + pow(lon_a - lon_b, 2)"))
+        .withColumn("mutual", mutual)
         .where("mutual")
         .selectExpr("track_a AS a", "track_b AS b")
     )
     tracked = relabel(lows, "track", connected_components(links))
     tracks = tracked.groupBy("track").agg(
-        F.expr("min(struct(ts, lat, lon)) AS first"), F.expr("count(*) AS track_length")
+        F.expr("min(struct(ts, lat, lon)) AS first"), F.count("*").alias("track_length")
     )
-    return tracked.join(tracks, "track").selectExpr(
-        *FACT_KEY,
-        "pressure",
-        *_START,
-        "bigint(CAST(ts - first.ts AS INTERVAL HOUR)) + 1 AS step_no",
-        "track_length",
+    return (
+        tracked.join(tracks, "track")
+        .withColumn("step_no", hours_between("first.ts", "ts") + 1)
+        .selectExpr(*FACT_KEY, "pressure", *_START, "step_no", "track_length")
     )

@@ -32,7 +32,7 @@ def fit_weibull(facts: DataFrame, min_values: int = 30, min_spread: float = 1.1)
     speeds = known_measures(facts, speed=SPEED_100M).where("speed > 0")
     fittable = (
         speeds.groupBy(*POINT)
-        .agg(F.expr("count(*) AS n"), F.expr("min(speed) AS least"), F.expr("max(speed) AS top"))
+        .agg(F.count("*").alias("n"), F.min("speed").alias("least"), F.max("speed").alias("top"))
         .where(f"n >= {min_values:d} AND top > least AND top >= {min_spread}D * least")
         .select(*POINT, "top")
     )

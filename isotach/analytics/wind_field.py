@@ -15,16 +15,16 @@ from isotach.operators.neighbours import SIDES, gather_neighbours, pairs_within
 
 def vorticity_and_divergence(facts: DataFrame) -> DataFrame:
     """Rotation and spreading of the 100-metre wind, per second, by centred differences."""
-    dy = f"{EARTH_RADIUS_M * math.radians(2 * GRID_STEP)}D"
-    dx = f"({dy} * cos(radians(lat)))"
+    dy = EARTH_RADIUS_M * math.radians(2 * GRID_STEP)
     return (
         gather_neighbours(measures(facts, u=U_100M, v=V_100M), ["u", "v"], SIDES)
-        .where(" AND ".join(f"u_{side} + v_{side} IS NOT NULL" for side in SIDES))
+        .withColumns({"dy": F.lit(dy), "dx": dy * F.cos(F.radians("lat"))})
         .selectExpr(
             *FACT_KEY,
-            f"(v_e - v_w) / {dx} - (u_n - u_s) / {dy} AS vorticity",
-            f"(u_e - u_w) / {dx} + (v_n - v_s) / {dy} AS divergence",
+            "(v_e - v_w) / dx - (u_n - u_s) / dy AS vorticity",
+            "(u_e - u_w) / dx + (v_n - v_s) / dy AS divergence",
         )
+        .dropna(subset=["vorticity", "divergence"])
     )
 
 
@@ -34,15 +34,16 @@ def neighbour_correlation(
     """The correlation of hub-height speed between points at most ``reach`` degrees apart."""
     speeds = known_measures(facts, speed=SPEED_100M)
     # Rounding can leave a constant series with a tiny variance, so the extremes decide.
-    both_vary = "min(speed_a) < max(speed_a) AND min(speed_b) < max(speed_b)"
-    pearson = "try_divide(covar_pop(speed_a, speed_b), stddev_pop(speed_a) * stddev_pop(speed_b))"
+    both_vary = F.expr("min(speed_a) < max(speed_a) AND min(speed_b) < max(speed_b)")
+    spreads = F.stddev_pop("speed_a") * F.stddev_pop("speed_b")
+    pearson = F.try_divide(F.covar_pop("speed_a", "speed_b"), spreads)
     return (
         pairs_within(speeds, speeds, reach, on=["ts"])
         .where("lat_a < lat_b OR (lat_a = lat_b AND lon_a < lon_b)")
         .groupBy("lat_a", "lon_a", "lat_b", "lon_b")
         .agg(
-            F.expr("count(*) AS shared_count"),
-            F.expr(f"if({both_vary}, {pearson}, NULL) AS correlation"),
+            F.count("*").alias("shared_count"),
+            F.when(both_vary, pearson).alias("correlation"),
             F.expr("avg(speed_a - speed_b) AS mean_difference"),
         )
         .where(F.col("shared_count") >= min_shared)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.times import cal_month, cal_year
@@ -26,7 +26,7 @@ def mean_speeds(facts: DataFrame, min_values: int = 24) -> DataFrame:
     return (
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT)
-        .agg(F.expr("avg(speed) AS mean_speed"), F.expr("count(*) AS value_count"))
+        .agg(F.avg("speed").alias("mean_speed"), F.count("*").alias("value_count"))
         .where(F.col("value_count") >= min_values)
     )
 
@@ -34,20 +34,21 @@ def mean_speeds(facts: DataFrame, min_values: int = 24) -> DataFrame:
 def atlas(facts: DataFrame) -> DataFrame:
     """Speed, power density and the share of time a turbine would run, per point and height."""
 
-    def at(height: int, speed: str) -> str:
-        return f"""struct(
-            {height} AS height_m,
-            count({speed}) AS value_count,
-            avg({speed}) AS mean_speed,
-            stddev_samp({speed}) AS stddev_speed,
-            avg({speed} * {speed} * {speed}) * {STANDARD_AIR_DENSITY / 2}D AS power_density,
-            avg(int({speed} BETWEEN {CUT_IN_SPEED} AND {CUT_OUT_SPEED})) AS usable_share)"""
+    def at(height: int, speed: Column) -> Column:
+        return F.struct(
+            F.lit(height).alias("height_m"),
+            F.count(speed).alias("value_count"),
+            F.avg(speed).alias("mean_speed"),
+            F.stddev_samp(speed).alias("stddev_speed"),
+            F.avg(STANDARD_AIR_DENSITY / 2 * speed * speed * speed).alias("power_density"),
+            F.avg(speed.between(CUT_IN_SPEED, CUT_OUT_SPEED).cast("int")).alias("usable_share"),
+        )
 
     return (
         measures(facts, low=SPEED_10M, high=SPEED_100M)
         .groupBy(*POINT)
-        .agg(F.expr(f"array({at(10, 'low')}, {at(100, 'high')}) AS heights"))
-        .selectExpr(*POINT, "inline(heights)")
+        .agg(F.array(at(10, F.col("low")), at(100, F.col("high"))).alias("heights"))
+        .select(*POINT, F.inline("heights"))
         .where("value_count > 0")
     )
 
@@ -55,17 +56,18 @@ def atlas(facts: DataFrame) -> DataFrame:
 def wind_rose(facts: DataFrame) -> DataFrame:
     """How often the wind comes from each sector in each speed class; calm is sector -1."""
     width = 360 / ROSE_SECTORS
-    sector = f"int(pmod(floor((direction + {width / 2}D) / {width}D), {ROSE_SECTORS}))"
-    speed_class = " + ".join(f"int(speed >= {floor})" for floor in ROSE_CLASS_FLOORS)
+    sector = F.pmod(F.floor((F.col("direction") + width / 2) / width), F.lit(ROSE_SECTORS))
+    speed_class = sum((F.col("speed") >= floor).cast("int") for floor in ROSE_CLASS_FLOORS)
+    point_rows = F.sum("row_count").over(Window.partitionBy(*POINT))
     return (
         known_measures(facts, speed=SPEED_100M, direction=DIRECTION_100M)
         .groupBy(
             *POINT,
-            F.expr(f"if(speed < {ROSE_CLASS_FLOORS[0]}, -1, {sector}) AS sector"),
-            F.expr(f"{speed_class} AS speed_class"),
+            F.when(speed_class == 0, -1).otherwise(sector.cast("int")).alias("sector"),
+            speed_class.alias("speed_class"),
         )
-        .agg(F.expr("count(*) AS row_count"))
-        .selectExpr("*", "row_count / sum(row_count) OVER (PARTITION BY lat, lon) AS frequency")
+        .agg(F.count("*").alias("row_count"))
+        .withColumn("frequency", F.col("row_count") / point_rows)
     )
 
 
@@ -75,7 +77,7 @@ def shear_and_veer(facts: DataFrame) -> DataFrame:
         known_measures(
             facts, low=SPEED_10M, high=SPEED_100M, from_low=DIRECTION_10M, from_high=DIRECTION_100M
         )
-        .where(f"low >= {CUT_IN_SPEED} AND high >= {CUT_IN_SPEED}")
+        .where(F.least("low", "high") >= CUT_IN_SPEED)
         .selectExpr(
             *POINT,
             "hour(ts) AS hour_of_day",
@@ -122,11 +124,11 @@ def yearly_index(facts: DataFrame) -> DataFrame:
     return (
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT, cal_year(), cal_month())
-        .agg(F.expr("count(*) AS n"), F.expr("sum(speed) AS total"))
+        .agg(F.count("*").alias("n"), F.sum("speed").alias("total"))
         .withColumn("usual", F.sum("total").over(same_month) / F.sum("n").over(same_month))
         .groupBy(*POINT, "cal_year")
         .agg(
-            F.expr("sum(n) AS value_count"),
+            F.sum("n").alias("value_count"),
             F.expr("sum(total) / sum(n) AS mean_speed"),
             F.expr("sum(usual * n) / sum(n) AS expected_speed"),
         )
@@ -147,11 +149,11 @@ def return_levels(
     return (
         known_measures(facts, speed=SPEED_100M)
         .groupBy(*POINT, cal_year())
-        .agg(F.expr("max(speed) AS peak"))
+        .agg(F.max("speed").alias("peak"))
         .groupBy(*POINT)
         .agg(
-            F.expr("int(count(*)) AS year_count"),
-            F.expr("float(max(peak)) AS highest_speed"),
+            F.count("*").cast("int").alias("year_count"),
+            F.max("peak").cast("float").alias("highest_speed"),
             *levels,
         )
         .where(F.col("year_count") >= min_years)

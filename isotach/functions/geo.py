@@ -10,35 +10,42 @@ from isotach.model import GRID_STEP
 EARTH_RADIUS_M = 6_371_000
 
 
+def is_on_grid() -> Column:
+    """Whether ``lat`` and ``lon`` are both exact multiples of the grid step."""
+    return (F.col("lat") == grid_line_below("lat")) & (F.col("lon") == grid_line_below("lon"))
+
+
 def grid_line_below(coordinate: str) -> Column:
     """The multiple of the grid step at or just below a coordinate."""
-    return F.expr(f"floor({coordinate} / {GRID_STEP}D) * {GRID_STEP}D")
+    return F.floor(F.col(coordinate) / GRID_STEP) * GRID_STEP
 
 
 def nearest_grid_line(coordinate: str) -> Column:
     """The nearest multiple of the grid step; halves go to the greater."""
-    return F.expr(f"floor({coordinate} / {GRID_STEP}D + 0.5D) * {GRID_STEP}D")
+    return F.floor(F.col(coordinate) / GRID_STEP + 0.5) * GRID_STEP
 
 
 def area_weight(lat: str = "lat") -> Column:
     """The area of a grid square relative to one on the equator."""
-    return F.expr(f"cos(radians({lat}))")
+    return F.cos(F.radians(lat))
 
 
 def great_circle_metres(lat_a: str, lon_a: str, lat_b: str, lon_b: str) -> Column:
     """The haversine distance between two positions on a spherical Earth."""
-    haversine = (
-        f"pow(sin(radians({lat_b} - {lat_a}) / 2), 2) + cos(radians({lat_a}))"
-        f" * cos(radians({lat_b})) * pow(sin(radians({lon_b} - {lon_a}) / 2), 2)"
-    )
-    return F.expr(f"{2 * EARTH_RADIUS_M} * asin(sqrt(greatest(0D, least(1D, {haversine}))))")
+
+    def haversine(start: str, end: str) -> Column:
+        return F.pow(F.sin(F.radians(F.col(end) - F.col(start)) / 2), 2)
+
+    narrowing = F.cos(F.radians(lat_a)) * F.cos(F.radians(lat_b))
+    total = haversine(lat_a, lat_b) + narrowing * haversine(lon_a, lon_b)
+    return 2 * EARTH_RADIUS_M * F.asin(F.sqrt(F.greatest(F.lit(0.0), F.least(F.lit(1.0), total))))
 
 
 def earth_centred(lat: str, lon: str) -> dict[str, Column]:
     """A position's x, y and z in metres. These have no seam at the poles or the date line."""
-    from_axis = f"{EARTH_RADIUS_M} * cos(radians({lat}))"
+    from_axis = EARTH_RADIUS_M * F.cos(F.radians(lat))
     return {
-        "x": F.expr(f"{from_axis} * cos(radians({lon}))"),
-        "y": F.expr(f"{from_axis} * sin(radians({lon}))"),
-        "z": F.expr(f"{EARTH_RADIUS_M} * sin(radians({lat}))"),
+        "x": from_axis * F.cos(F.radians(lon)),
+        "y": from_axis * F.sin(F.radians(lon)),
+        "z": EARTH_RADIUS_M * F.sin(F.radians(lat)),
     }

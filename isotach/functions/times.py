@@ -23,14 +23,29 @@ def micros_between(start: str, end: str) -> Column:
     return F.expr(f"bigint(CAST({end} - {start} AS DECIMAL(19, 6)) * 1000000)")
 
 
+def hours_between(start: str, end: str) -> Column:
+    """The number of whole hours from one timestamp to another."""
+    return (F.col(end) - F.col(start)).cast("interval hour").cast("bigint")
+
+
 def epoch_micros(time: str) -> Column:
     """Microseconds since 1970."""
     return micros_between(_EPOCH, time)
 
 
+def epoch_hour(time: str) -> Column:
+    """The number of a whole hour, counted from 1970."""
+    return (F.col(time) - F.expr(_EPOCH)).cast("interval hour").cast("bigint")
+
+
+def from_epoch_hour(number: Column) -> Column:
+    """The inverse of :func:`epoch_hour`."""
+    return F.expr(_EPOCH) + number * HOUR
+
+
 def epoch_day(time: str) -> Column:
     """The number of the timestamp's date, counted from 1970."""
-    return F.expr(f"unix_date(date({time}))")
+    return F.unix_date(F.to_date(time))
 
 
 def on_whole_hour(time: str) -> Column:
@@ -50,17 +65,17 @@ def is_within(time: str, start: datetime, end: datetime) -> Column:
 
 def week_of(time: str) -> Column:
     """The Monday on which the timestamp's week starts."""
-    return F.expr(f"trunc(date({time}), 'week')")
+    return F.trunc(F.to_date(time), "week")
 
 
 def month_of(time: str) -> Column:
     """The first day of the timestamp's month."""
-    return F.expr(f"trunc(date({time}), 'month')")
+    return F.trunc(F.to_date(time), "month")
 
 
 def delivered_late(grace_days: int) -> Column:
     """Whether ``loaded_at`` is at or past the midnight ``grace_days`` after ``time0``'s date."""
-    return F.expr(f"datediff(date(loaded_at), date(time0)) >= {grace_days:d}")
+    return F.datediff(F.to_date("loaded_at"), F.to_date("time0")) >= grace_days
 
 
 def storage_range(time: str, ranges: Sequence[StorageRange] = STORAGE_RANGES) -> Column:
@@ -70,14 +85,14 @@ def storage_range(time: str, ranges: Sequence[StorageRange] = STORAGE_RANGES) ->
 
 def obs_date(time: str = "ts") -> Column:
     """The timestamp's date, under the name that reports give it."""
-    return F.expr(f"date({time}) AS obs_date")
+    return F.to_date(time).alias("obs_date")
 
 
 def cal_year(time: str = "ts") -> Column:
     """The timestamp's year, under the name that reports give it."""
-    return F.expr(f"year({time}) AS cal_year")
+    return F.year(time).alias("cal_year")
 
 
 def cal_month(time: str = "ts") -> Column:
     """The timestamp's month from 1 to 12, under the name that reports give it."""
-    return F.expr(f"month({time}) AS cal_month")
+    return F.month(time).alias("cal_month")

@@ -10,15 +10,16 @@ from isotach import model
 
 def wind_speed(u: str, v: str) -> Column:
     """The length of the wind vector, in double precision."""
-    return F.expr(f"sqrt(double({u}) * double({u}) + double({v}) * double({v}))")
+    east, north = F.col(u).cast("double"), F.col(v).cast("double")
+    return F.sqrt(east * east + north * north)
 
 
-def wind_direction(u: str, v: str) -> Column:
+def wind_direction(u: Column | str, v: Column | str) -> Column:
     """Where the wind comes from, in degrees: east is 90, due north 360 and calm 180.
 
     Spark's ``atan2`` reads negative zero as zero, so north never comes out as 0.
     """
-    return F.expr(f"180 + degrees(atan2({u}, {v}))")
+    return 180 + F.degrees(F.atan2(u, v))
 
 
 def with_derived_wind(rows: DataFrame) -> DataFrame:

@@ -6,13 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.wind import with_derived_wind
+from isotach.loading.backlog import BATCH_FOLDERS, write_batches
 from isotach.model import FACT_KEY, VARIABLES
 from isotach.operators.deliveries import LATEST
-from isotach.operators.periods import even_spans, months_of_weeks
+from isotach.operators.periods import months_of_weeks
 from isotach.operators.readings import usable
 from isotach.sinks.fact_table import INSERTED, KEPT, LINEAGE, UPDATED
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
+from isotach.workspace import Folder, scratch_folder
 
 
 def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -28,10 +30,10 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     touched = ledger.merge(LATEST.spread(usable(deliveries)))
 
     current = LATEST.readings(touched.rows.withColumn("is_complete", LATEST.is_complete()))
-    stored = facts.read(months_of_weeks(touched.weeks), LINEAGE).selectExpr(
-        *FACT_KEY, *LINEAGE, f"struct({', '.join(VARIABLES)}) AS stored"
+    stored = facts.read(months_of_weeks(touched.weeks), LINEAGE).select(
+        *FACT_KEY, *LINEAGE, F.struct(*VARIABLES).alias("stored")
     )
-    merged = F.expr(f"struct({', '.join(f'coalesce({v}, stored.{v}) AS {v}' for v in VARIABLES)})")
+    merged = F.struct(*(F.coalesce(name, f"stored.{name}").alias(name) for name in VARIABLES))
     is_new = F.expr("stored IS NULL AND is_complete") & facts.takes("ts")
     # A first reading marks a kept row as updated even if it is equal; later only changes count.
     is_first_reading = (F.col("outcome") == KEPT) & F.coalesce(*VARIABLES).isNotNull()
@@ -48,5 +50,8 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def apply_backlog(warehouse: Warehouse, deliveries: DataFrame, batches: int) -> None:
     """Apply many days of deliveries, oldest first, in up to ``batches`` of about equal size."""
-    for span in even_spans(deliveries, "loaded_at", batches):
-        apply_deliveries(warehouse, deliveries.where(span.holds("loaded_at")))
+    spark, wanted = warehouse.spark, usable(deliveries)
+    folder = Folder(spark, f"{scratch_folder(spark, 'backlog')}/batches")
+    write_batches(wanted, "loaded_at", batches, folder.path)
+    for batch in folder.glob(BATCH_FOLDERS):
+        apply_deliveries(warehouse, spark.read.schema(wanted.schema).parquet(folder / batch))

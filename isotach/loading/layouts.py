@@ -7,7 +7,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.literals import literals
 from isotach.functions.times import cal_year
 from isotach.functions.values import missing_as_null
 from isotach.model import FACT_COLUMNS, FACT_KEY, MEASURES, POINT
@@ -25,28 +24,29 @@ class LayoutMismatch(RuntimeError):
 def range_contents(table: FactTable) -> DataFrame:
     """What each storage range holds on disk, and what was set aside as 'unrouted'."""
     stored = table.files.read().selectExpr("storage_range AS range_name", *FACT_COLUMNS)
-    set_aside = table.rejected().selectExpr("reason AS range_name", *FACT_COLUMNS)
-    names = literals([*(span.name for span in table.ranges), UNROUTED])
-    every_range = stored.sparkSession.sql(f"SELECT explode(array({names})) AS range_name")
+    unrouted = table.rejected().where(F.col("reason") == UNROUTED)
+    set_aside = missing_as_null(unrouted, *MEASURES).withColumnRenamed("reason", "range_name")
+    names = F.lit([*(span.name for span in table.ranges), UNROUTED])
+    every_range = stored.sparkSession.range(1).select(F.explode(names).alias("range_name"))
     by_point = (
-        stored.unionByName(missing_as_null(set_aside.where(f"reason = '{UNROUTED}'"), *MEASURES))
+        stored.unionByName(set_aside)
         .groupBy("range_name", *POINT)
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(ts) AS first_ts"),
-            F.expr("max(ts) AS last_ts"),
-            F.expr(" + ".join(f"count({name})" for name in MEASURES) + " AS value_count"),
+            F.count("*").alias("row_count"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            sum(map(F.count, MEASURES)).alias("value_count"),
         )
     )
     return (
         by_point.unionByName(every_range, allowMissingColumns=True)
         .groupBy("range_name")
         .agg(
-            F.expr("coalesce(sum(row_count), 0) AS row_count"),
-            F.expr("count(row_count) AS point_count"),
-            F.expr("min(first_ts) AS first_ts"),
-            F.expr("max(last_ts) AS last_ts"),
-            F.expr("coalesce(sum(value_count), 0) AS value_count"),
+            F.coalesce(F.sum("row_count"), F.lit(0)).alias("row_count"),
+            F.count("row_count").alias("point_count"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.coalesce(F.sum("value_count"), F.lit(0)).alias("value_count"),
         )
     )
 
@@ -80,11 +80,11 @@ def verified_contents(pieces: DataFrame, facts: DataFrame) -> DataFrame:
     :class:`LayoutMismatch`, naming a piece, if any differs.
     """
     found = pieces.groupBy(*PIECE).agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("count(value) AS value_count"),
-        F.expr("min(value) AS min_value"),
-        F.expr("max(value) AS max_value"),
-        F.expr("avg(value) AS mean_value"),
+        F.count("*").alias("row_count"),
+        F.count("value").alias("value_count"),
+        F.min("value").alias("min_value"),
+        F.max("value").alias("max_value"),
+        F.avg("value").alias("mean_value"),
         _fingerprint("value").alias("found"),
     )
     expected = (

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame, Row, SparkSession
 
 from isotach.loading.publishers import Publisher
 from isotach.model import LOAD_BOX, Box, FileMonth
-from isotach.operators.periods import touched_months
 from isotach.operators.readings import assemble
 from isotach.quality import gates
 from isotach.sinks.fact_table import FactTable, Insert
@@ -106,11 +105,11 @@ class MonthlyLoad:
         except MonthUnavailable as absence:
             outcome = replace(outcome, problem=str(absence))
         else:
-            outcome = self._stage(outcome, month)
-
-        if outcome.problem is None:
-            outcome = self._insert(outcome)
-        else:
+            staged = self._retried("staging", lambda: self._stage(month, outcome.run_id))
+            outcome = self._check_staging(staged, outcome)
+            if outcome.status == LOADED:
+                outcome = self._insert(staged, outcome)
+        if outcome.status != LOADED:
             outcome = replace(outcome, table_rows=self._warehouse.facts.read().count())
         self._warehouse.log("runs", outcome_table(self._warehouse.spark, [outcome]), outcome.run_id)
         _log.info("%s", outcome)
@@ -123,19 +122,19 @@ class MonthlyLoad:
         """
         return [self.run(run_date) for run_date in monthly_run_dates(first_run, last_run)]
 
-    def _stage(self, outcome: RunOutcome, month: FileMonth) -> RunOutcome:
-        staging, box = self._warehouse.staging, self._settings.box
-        staged_by = f"{month.year}-{month.month}.{uuid.uuid5(uuid.NAMESPACE_OID, outcome.run_id)}"
-
-        def stage() -> None:
-            if not staging.last_tag().startswith(staged_by):
-                tag = f"{staged_by}.{staging.version()}"
-                self._publisher.stage(self._warehouse, month, box, tag)
-
-        self._retried("staging", stage)
-        checks = gates.staging_checks(box, self._settings.row_floor)
-        results = gates.run_checks_by_variable(staging.read(), checks)
-        report = self._gate("staging", results, outcome)
+    def _stage(self, month: FileMonth, run_id: str) -> DataFrame:
+        """The run's own staged cells. They stay the same even if another run stages meanwhile."""
+        staging = self._warehouse.staging
+        staged_by = f"{month.year}-{month.month}.{uuid.uuid5(uuid.NAMESPACE_OID, run_id)}"
+        tag = staging.last_tag()
+        if not tag.startswith(staged_by):
+            tag = f"{staged_by}.{staging.version()}"
+            self._publisher.stage(self._warehouse, month, self._settings.box, tag)
+        return staging.tagged(tag)
+
+    def _check_staging(self, staged: DataFrame, outcome: RunOutcome) -> RunOutcome:
+        checks = gates.staging_checks(self._settings.box, self._settings.row_floor)
+        report = self._gate("staging", gates.run_checks_by_variable(staged, checks), outcome)
         failures = [check for check in report if not check.passed]
         return replace(
             outcome,
@@ -145,8 +144,8 @@ class MonthlyLoad:
             problem=_describe(failures),
         )
 
-    def _insert(self, outcome: RunOutcome) -> RunOutcome:
-        facts, staged = self._warehouse.facts, self._warehouse.staging.read()
+    def _insert(self, staged: DataFrame, outcome: RunOutcome) -> RunOutcome:
+        facts = self._warehouse.facts
         insert = self._retried("insert", lambda: insert_readings(facts, staged))
         checks = gates.fact_checks(self._settings.box, self._settings.row_floor)
         report = self._gate("fact", gates.run_checks(facts.read(), checks), outcome)
@@ -178,8 +177,8 @@ class MonthlyLoad:
 
 def insert_readings(facts: FactTable, readings: DataFrame) -> Insert:
     """Assemble staged readings into wide rows, and insert those that the table lacks."""
-    months = touched_months(readings, "time0")
-    return facts.insert(assemble(readings), unique_keys=True, months=months)
+    keys = readings.withColumnRenamed("time0", "ts")
+    return facts.insert(assemble(readings), unique_keys=True, possible_keys=keys)
 
 
 def require_success(outcomes: Sequence[RunOutcome]) -> None:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from isotach.functions.values import is_present
 
@@ -10,11 +11,6 @@ BOUNDS = ("lat_min", "lat_max", "lon_min", "lon_max")
 _SQUARE_DEGREES = 10
 
 
-def _square(coordinate: str) -> str:
-    # Beyond the globe all coordinates share the outermost square, so a huge area stays cheap.
-    return f"floor(greatest(-360D, least(360D, {coordinate})) / {_SQUARE_DEGREES})"
-
-
 def in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
     """Repeat each row, with an ``area_id``, for every area that holds its point, edges included.
 
@@ -25,12 +21,17 @@ def in_areas(points: DataFrame, areas: DataFrame) -> DataFrame:
         areas.where(is_present(*BOUNDS))
         .where("lat_min <= lat_max AND lon_min <= lon_max")
         .select("area_id", *BOUNDS)
-        .selectExpr("*", f"explode(sequence({_square('lat_min')}, {_square('lat_max')})) AS band")
-        .selectExpr("*", f"explode(sequence({_square('lon_min')}, {_square('lon_max')})) AS strip")
+        .withColumn("band", F.explode(F.sequence(_square("lat_min"), _square("lat_max"))))
+        .withColumn("strip", F.explode(F.sequence(_square("lon_min"), _square("lon_max"))))
     )
     return (
-        points.selectExpr("*", f"{_square('lat')} AS band", f"{_square('lon')} AS strip")
+        points.withColumns({"band": _square("lat"), "strip": _square("lon")})
         .join(squares, ["band", "strip"])
         .where("lat BETWEEN lat_min AND lat_max AND lon BETWEEN lon_min AND lon_max")
         .drop("band", "strip", *BOUNDS)
     )
+
+
+def _square(coordinate: str) -> Column:
+    # Beyond the globe all coordinates share the outermost square, so a huge area stays cheap.
+    return F.floor(F.greatest(F.lit(-360.0), F.least(F.lit(360.0), coordinate)) / _SQUARE_DEGREES)

@@ -6,11 +6,11 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import MICROS_PER_HOUR
-from isotach.model import GRID_STEP
+from isotach.functions.times import HOUR, MICROS_PER_HOUR
+from isotach.model import FACT_KEY, GRID_STEP
 from isotach.operators.neighbours import tile_of
 from isotach.workspace import Stored, store
 
@@ -72,8 +72,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     graph = store(edges.select("a", "b").where("a != b").distinct(), "edges")
     while graph.count > edges_per_task:
         offers = graph.rows.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, other)")
-        choice = f"min(struct(xxhash64(other, {len(merges)}), other)).other AS component"
-        merges.append(store(offers.groupBy("node").agg(F.expr(choice)), "merges"))
+        choice = F.min(F.struct(F.xxhash64("other", F.lit(len(merges))), "other")).other
+        merges.append(store(offers.groupBy("node").agg(choice.alias("component")), "merges"))
         contracted = graph.rows
         for end in ("a", "b"):
             contracted = relabel(contracted, end, merges[-1])
@@ -110,23 +110,21 @@ def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
     """
     steps = (MICROS_PER_HOUR if through_time else 0, GRID_STEP, GRID_STEP)
 
-    def block(ts: str = "ts", lat: str = "lat", lon: str = "lon") -> str:
-        period = f"floor(unix_date(date({ts})) / {BLOCK_DAYS})"
-        return f"array({period}, {tile_of(lat, BLOCK_DEGREES)}, {tile_of(lon, BLOCK_DEGREES)})"
-
     def label_block(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([(name, "ascending") for name in ("ts", "lat", "lon")])
+        rows = rows.sort_by([(name, "ascending") for name in FACT_KEY])
         axes = [rows["ts"].cast(pa.int64()), rows["lat"], rows["lon"]]
         piece = least_connected(len(rows), *adjacent([axis.to_numpy() for axis in axes], steps))
         return rows.append_column("piece", pa.array(piece))
 
-    reached = [block(), block(lat=f"lat + {GRID_STEP}D"), block(lon=f"lon + {GRID_STEP}D")]
+    ts, lat, lon = map(F.col, FACT_KEY)
+    reached = [(ts, lat, lon), (ts, lat + GRID_STEP, lon), (ts, lat, lon + GRID_STEP)]
     if through_time:
-        reached.append(block(ts="ts + INTERVAL 1 HOUR"))
-    in_blocks = (
-        cells.selectExpr("*", f"array_distinct(array({', '.join(reached)})) AS blocks")
-        .selectExpr("*", "size(blocks) > 1 AS shared", "posexplode(blocks) AS (copy_no, block)")
-        .drop("blocks")
+        reached.append((ts + HOUR, lat, lon))
+    blocks = F.array_distinct(F.array(*(_block_of(*cell) for cell in reached)))
+    in_blocks = cells.withColumn("blocks", blocks).select(
+        *cells.columns,
+        (F.size("blocks") > 1).alias("shared"),
+        F.posexplode("blocks").alias("copy_no", "block"),
     )
     pieces = store(
         in_blocks.groupBy("block")
@@ -136,9 +134,14 @@ def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
     )
     links = (
         pieces.rows.where("shared")
-        .groupBy("ts", "lat", "lon")
-        .agg(F.expr("collect_list(region) AS labels"))  # at most four blocks share a cell
+        .groupBy(*FACT_KEY)
+        .agg(F.collect_list("region").alias("labels"))  # at most four blocks share a cell
         .selectExpr("array_min(labels) AS a", "explode(labels) AS b")
     )
     own = pieces.rows.where("copy_no = 0").drop("shared", "copy_no")
     return Stored(relabel(own, "region", connected_components(links)), pieces.count)
+
+
+def _block_of(ts: Column, lat: Column, lon: Column) -> Column:
+    period = F.floor(F.unix_date(ts.cast("date")) / BLOCK_DAYS)
+    return F.array(period, tile_of(lat, BLOCK_DEGREES), tile_of(lon, BLOCK_DEGREES))

@@ -8,7 +8,7 @@ has one key for eight readings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -24,10 +24,10 @@ _DELIVERY = "struct<loaded_at timestamp_ntz, reading float>"
 class Precedence:
     """A rule that picks the same delivery however they are batched, ordered or repeated.
 
-    ``rank`` is SQL for a delivery's struct, and ``pick`` tells whether 'min' or 'max' wins.
+    ``rank`` is SQL for a delivery's struct, and ``pick`` is ``F.min`` or ``F.max``.
     """
 
-    pick: str
+    pick: Callable[[str], Column]
     rank: str
     variables: Sequence[str] = VARIABLES
 
@@ -48,8 +48,7 @@ class Precedence:
 
     def settle(self, cells: DataFrame) -> DataFrame:
         """Reduce side-by-side rows, new or settled earlier, to one per cell."""
-        picks = (F.expr(f"{self.pick}({name}) AS {name}") for name in self.variables)
-        return pick_per_key(cells, CELL, *picks)
+        return pick_per_key(cells, CELL, *(self.pick(name).alias(name) for name in self.variables))
 
     def is_complete(self) -> Column:
         """Whether every variable has been delivered, with or without a reading."""
@@ -62,7 +61,7 @@ class Precedence:
 
 
 # The last delivery wins, ties to the greatest. One without a reading ranks below all others.
-LATEST = Precedence("max", "struct(if(reading IS NULL, NULL, loaded_at) AS loaded_at, reading)")
+LATEST = Precedence(F.max, "struct(if(reading IS NULL, NULL, loaded_at) AS loaded_at, reading)")
 
 # The first delivery wins even without a reading, ties to the smallest. NaN ranks above numbers.
-FIRST = Precedence("min", "struct(loaded_at, coalesce(reading, float('nan')) AS reading)")
+FIRST = Precedence(F.min, "struct(loaded_at, coalesce(reading, float('nan')) AS reading)")

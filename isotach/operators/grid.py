@@ -12,9 +12,11 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.geo import is_on_grid
 from isotach.functions.literals import literal
 from isotach.functions.values import is_present, present
 from isotach.model import GRID_STEP, POINT, Box, FileMonth
+from isotach.operators.neighbours import at_step
 
 TILE_SIDE = round(1 / GRID_STEP)
 
@@ -26,7 +28,7 @@ def is_well_formed() -> Column:
 
 def of_file_month(slices: DataFrame, month: FileMonth) -> DataFrame:
     """The slices published under ``month``, whatever their time labels say."""
-    return slices.where(f"file_year = {month.year:d} AND file_month = {month.month:d}")
+    return slices.where((F.col("file_year") == month.year) & (F.col("file_month") == month.month))
 
 
 def flatten(slices: DataFrame, box: Box | None = None, keep: Sequence[str] = ()) -> DataFrame:
@@ -35,15 +37,16 @@ def flatten(slices: DataFrame, box: Box | None = None, keep: Sequence[str] = ())
     Cells outside ``box`` or without coordinates are dropped, and missing values become null.
     Latitudes are tested first, so grid rows outside the box are never unpacked.
     """
-    grid_row = "slice(cells, lat_no * size(lons) + 1, size(lons))"
+    carried = [*keep, "var_name", "time0", "lons"]
+    grid_row = F.expr("slice(cells, lat_no * size(lons) + 1, size(lons))")
     return (
         slices.where(is_well_formed())
-        .selectExpr(*keep, "var_name", "time0", "lons", "cells", "posexplode(lats) (lat_no, lat)")
+        .select(*carried, "cells", F.posexplode("lats").alias("lat_no", "lat"))
         .where(box.holds_lat() if box else is_present("lat"))
-        .selectExpr("* EXCEPT (cells)", f"posexplode({grid_row}) AS (lon_no, reading)")
-        .selectExpr(*keep, "var_name", "lat", "get(lons, lon_no) AS lon", "time0", "reading")
+        .select(*carried, "lat", F.posexplode(grid_row).alias("lon_no", "reading"))
+        .withColumns({"lon": F.get("lons", "lon_no"), "reading": present("reading")})
         .where(box.holds_lon() if box else is_present("lon"))
-        .withColumn("reading", present("reading"))
+        .select(*keep, "var_name", *POINT, "time0", "reading")
     )
 
 
@@ -52,7 +55,7 @@ def maps_at(slices: DataFrame, label: datetime) -> DataFrame:
     return (
         flatten(slices.where(f"time0 = {literal(label)}"))
         .groupBy("var_name", *POINT)
-        .agg(F.expr("min(reading) AS reading"), F.expr("count(*) AS copies"))
+        .agg(F.min("reading").alias("reading"), F.count("*").alias("copies"))
     )
 
 
@@ -62,15 +65,14 @@ def pack_tiles(facts: DataFrame, measure: str) -> DataFrame:
     Cells run east, then north, from the square's corner (``tile_lat``, ``tile_lon``) and are
     null where the facts have no value. Points off the grid have no place in a tile.
     """
-    on_grid = " AND ".join(f"{axis} * {TILE_SIDE} = rint({axis} * {TILE_SIDE})" for axis in POINT)
-    slot = f"int(((lat - floor(lat)) * {TILE_SIDE} + lon - floor(lon)) * {TILE_SIDE})"
-    by_slot = (f"max(value) FILTER (WHERE slot = {number})" for number in range(TILE_SIDE**2))
+    corner = [F.floor(axis).cast("int").alias(f"tile_{axis}") for axis in POINT]
+    north, east = ((F.col(axis) - F.floor(axis)) * TILE_SIDE for axis in POINT)
     return (
-        facts.where(on_grid)
-        .withColumns({"slot": F.expr(slot), "value": present(measure)})
-        .groupBy("ts", F.expr("int(floor(lat)) AS tile_lat"), F.expr("int(floor(lon)) AS tile_lon"))
+        facts.where(is_on_grid())
+        .withColumns({"step_no": (north * TILE_SIDE + east).cast("int"), "value": present(measure)})
+        .groupBy("ts", *corner)
         .agg(
-            F.expr(f"array({', '.join(by_slot)}) AS cells"),
-            F.expr("int(count(value)) AS value_count"),
+            F.array(*(at_step("value", step_no) for step_no in range(TILE_SIDE**2))).alias("cells"),
+            F.count("value").cast("int").alias("value_count"),
         )
     )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-SALTS = 16
+USERS_PER_SALT = 64
 
 
 class KeyViolation(ValueError):
@@ -40,13 +40,16 @@ def require_primary_key(rows: DataFrame, key: Sequence[str]) -> None:
 
 
 def salted_join(
-    series: DataFrame, users: DataFrame, on: Sequence[str], salts: int = SALTS
+    series: DataFrame, users: DataFrame, on: Sequence[str], users_per_salt: int = USERS_PER_SALT
 ) -> DataFrame:
     """Give every user the whole time series of its key, however many users share that key.
 
-    The series is dealt into ``salts`` parts by ``ts`` and each user is paired with every part,
-    so the output of a crowded key is produced by that many tasks.
+    Adaptive execution splits keys with much input, but not keys with much output. So the users
+    of a crowded key are dealt into groups, and each group gets its own copy of the series.
     """
-    dealt = series.withColumn("salt", F.expr(f"pmod(hash(ts), {salts:d})"))
-    copied = users.withColumn("salt", F.expr(f"explode(sequence(0, {salts - 1:d}))"))
-    return dealt.join(copied, [*on, "salt"]).drop("salt")
+    salts = users.groupBy(*on).agg(F.ceil(F.count("*") / users_per_salt).alias("salts"))
+    own_salt = F.pmod(F.xxhash64(*users.columns), "salts")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("salts") - 1))
+    dealt = users.join(salts, list(on)).withColumn("salt", own_salt)
+    copied = series.join(salts, list(on)).withColumn("salt", every_salt)
+    return copied.join(dealt, [*on, "salt"]).drop("salt", "salts")

@@ -2,69 +2,71 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from isotach.functions.literals import literals
 from isotach.model import GRID_STEP, POINT
 
 TILE = ("tile_row", "tile_col")
 
 # Grid steps to the north and to the east.
+Step = tuple[int, int]
 SIDES = {"n": (1, 0), "e": (0, 1), "s": (-1, 0), "w": (0, -1)}
 SURROUNDING = {**SIDES, "ne": (1, 1), "se": (-1, 1), "sw": (-1, -1), "nw": (1, -1)}
+CORNERS = {"sw": (0, 0), "se": (0, 1), "ne": (1, 1), "nw": (1, 0)}
 
 _STENCIL_TILE_DEGREES = 64 * GRID_STEP
 
 
-def tile_of(coordinate: str, size: float, offset: float = 0.0) -> str:
-    """SQL for the number of the tile that holds a coordinate, for tiles of ``size`` degrees."""
-    return f"floor(({coordinate} + {offset}D) / {size}D)"
+def tile_of(coordinate: Column, size: float, offset: float = 0.0) -> Column:
+    """The number of the tile that holds a coordinate, for tiles of ``size`` degrees."""
+    return F.floor((coordinate + offset) / size)
 
 
-def with_halo(rows: DataFrame, size: float, reach: float, offset: float = 0.0) -> DataFrame:
-    """Copy each row to every tile within ``reach`` degrees; ``own`` marks the copy at home."""
+def each_step(steps: Iterable[Step]) -> Column:
+    """Repeats a row for each step, as ``step_no`` (from 0) and degrees ``north`` and ``east``."""
+    rows = (f"({literals([no, n * GRID_STEP, e * GRID_STEP])})" for no, (n, e) in enumerate(steps))
+    return F.expr(f"inline(array({', '.join(rows)})) AS (step_no, north, east)")
 
-    def reached(axis: str) -> str:
-        low, high = (tile_of(f"{axis} {sign} {reach}D", size, offset) for sign in "-+")
-        return f"explode(sequence({low}, {high}))"
 
-    home = " AND ".join(f"{tile} = {tile_of(a, size, offset)}" for tile, a in zip(TILE, POINT))
-    return (
-        rows.selectExpr("*", f"{reached('lat')} AS tile_row")
-        .selectExpr("*", f"{reached('lon')} AS tile_col")
-        .selectExpr("*", f"{home} AS own")
-    )
+def at_step(name: str, step_no: int) -> Column:
+    """An aggregate that gives the column's value in the one row with that ``step_no``."""
+    return F.expr(f"max({name}) FILTER (WHERE step_no = {step_no:d})")
+
+
+def with_halo(rows: DataFrame, size: float, reach: float, offset: float = 0.0) -> DataFrame:
+    """Copy each row to every tile within ``reach`` degrees; ``own`` marks the copy at home."""
+    for tile, axis in zip(TILE, map(F.col, POINT)):
+        first, last = tile_of(axis - reach, size, offset), tile_of(axis + reach, size, offset)
+        rows = rows.withColumn(tile, F.explode(F.sequence(first, last)))
+    return rows.withColumn("own", _is_in_tile(size, offset))
 
 
 def gather_neighbours(
-    rows: DataFrame, values: Sequence[str], directions: Mapping[str, tuple[int, int]]
+    rows: DataFrame, values: Sequence[str], directions: Mapping[str, Step]
 ) -> DataFrame:
     """Each fact key with its ``values`` and, as ``<value>_<direction>``, those next to it.
 
     Rows cross the network about once, to their time and tile. Only there is each offered to its
     neighbours, which takes no further shuffle; a join would move it once per direction.
     """
-    size = _STENCIL_TILE_DEGREES
     steps = {"": (0, 0), **{f"_{name}": step for name, step in directions.items()}}
-    offers = ", ".join(
-        f"struct({side} AS side, {north * GRID_STEP}D AS north, {east * GRID_STEP}D AS east)"
-        for side, (north, east) in enumerate(steps.values())
-    )
     received = [
-        F.expr(f"max(if(side = {side}, {value}, NULL)) AS {value}{suffix}")
-        for side, suffix in enumerate(steps)
+        at_step(value, step_no).alias(value + suffix)
+        for step_no, suffix in enumerate(steps)
         for value in values
     ]
     return (
-        with_halo(rows, size, GRID_STEP)
+        with_halo(rows, _STENCIL_TILE_DEGREES, GRID_STEP)
         .repartition("ts", *TILE)
-        .selectExpr("*", f"inline(array({offers}))")
-        .selectExpr("ts", *TILE, "lat - north AS lat", "lon - east AS lon", "side", *values)
-        .where(f"tile_row = {tile_of('lat', size)} AND tile_col = {tile_of('lon', size)}")
+        .select("*", each_step(steps.values()))
+        .selectExpr("ts", *TILE, "lat - north AS lat", "lon - east AS lon", "step_no", *values)
+        .where(_is_in_tile(_STENCIL_TILE_DEGREES))
         .groupBy("ts", *TILE, *POINT)
-        .agg(F.expr("min(side) = 0 AS has_row"), *received)
+        .agg((F.min("step_no") == 0).alias("has_row"), *received)
         .where("has_row")
         .drop("has_row", *TILE)
     )
@@ -76,16 +78,21 @@ def pairs_within(a: DataFrame, b: DataFrame, reach: float, on: Sequence[str] = (
     Every other column gets the suffix ``_a`` or ``_b``. The join is on small tiles, so a row
     is compared with a fixed number of nearby grid points only.
     """
-    size = 2 * reach
 
-    def suffixed(rows: DataFrame, suffix: str) -> list[str]:
-        return [name if name in on else f"{name} AS {name}{suffix}" for name in rows.columns]
+    def suffixed(rows: DataFrame, suffix: str) -> dict[str, str]:
+        return {name: name + suffix for name in rows.columns if name not in on}
 
-    tiles = [f"{tile_of(axis, size)} AS {tile}" for tile, axis in zip(TILE, POINT)]
-    left = a.selectExpr(*suffixed(a, "_a"), *tiles)
-    right = with_halo(b, size, reach).selectExpr(*suffixed(b, "_b"), *TILE)
+    size = 2 * reach
+    tiles = {tile: tile_of(F.col(axis), size) for tile, axis in zip(TILE, POINT)}
+    left = a.withColumns(tiles).withColumnsRenamed(suffixed(a, "_a"))
+    right = with_halo(b, size, reach).withColumnsRenamed(suffixed(b, "_b"))
     return (
         left.join(right, [*on, *TILE])
-        .where(f"abs(lat_a - lat_b) <= {reach}D AND abs(lon_a - lon_b) <= {reach}D")
-        .drop(*TILE)
+        .where(F.expr("greatest(abs(lat_a - lat_b), abs(lon_a - lon_b))") <= reach)
+        .drop("own", *TILE)
     )
+
+
+def _is_in_tile(size: float, offset: float = 0.0) -> Column:
+    row, col = (tile_of(F.col(axis), size, offset) for axis in POINT)
+    return (F.col("tile_row") == row) & (F.col("tile_col") == col)

@@ -28,14 +28,19 @@ class DaySpan(NamedTuple):
         return F.expr(f"{time} BETWEEN {literal(start)} AND {literal(end)}")
 
 
+def distinct_periods(rows: DataFrame, period: Column) -> set[date | None]:
+    """The first days of the rows' periods, with None if ``period`` is null for any row."""
+    return {start for (start,) in rows.select(period).distinct().collect()}
+
+
 def touched_months(rows: DataFrame, time: str) -> list[date]:
     """The first days of the months that the rows fall in."""
-    return _distinct(rows, month_of(time))
+    return sorted(distinct_periods(rows, month_of(time)) - {None})
 
 
 def touched_weeks(rows: DataFrame, time: str) -> list[date]:
     """The Mondays of the weeks that the rows fall in."""
-    return _distinct(rows, week_of(time))
+    return sorted(distinct_periods(rows, week_of(time)) - {None})
 
 
 def months_of_weeks(weeks: Iterable[date]) -> list[date]:
@@ -55,7 +60,3 @@ def even_spans(rows: DataFrame, time: str, count: int) -> list[DaySpan]:
         spans[number] = DaySpan(first, day, row_count + day_rows)
         before += day_rows
     return list(spans.values())
-
-
-def _distinct(rows: DataFrame, period: Column) -> list[date]:
-    return sorted(start for (start,) in rows.select(period).distinct().collect() if start)

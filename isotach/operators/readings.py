@@ -49,7 +49,7 @@ def unusable(readings: DataFrame) -> DataFrame:
 
 def smallest_readings(readings: DataFrame) -> DataFrame:
     """Per variable and cell the smallest reading; null only if all are."""
-    return readings.groupBy(*READING_KEY).agg(F.expr("min(reading) AS reading"))
+    return readings.groupBy(*READING_KEY).agg(F.min("reading").alias("reading"))
 
 
 def align(
@@ -70,7 +70,7 @@ def align(
     return (
         readings.withColumn("var_bit", F.expr(f"CASE var_name {cases} ELSE 0 END"))
         .groupBy(*CELL)
-        .agg(*smallest, F.expr("bit_or(var_bit) AS delivered"))
+        .agg(*smallest, F.bit_or("var_bit").alias("delivered"))
     )
 
 

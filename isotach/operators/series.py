@@ -6,7 +6,7 @@ runs that cross blocks are joined afterwards from their few pieces.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import timedelta
 
@@ -20,8 +20,10 @@ BLOCK = timedelta(days=128)
 _BLOCK_MICROS = BLOCK // MICROSECOND
 
 
-def _block_of(clock: str) -> str:
-    return f"(({clock}) - pmod({clock}, {_BLOCK_MICROS})) DIV {_BLOCK_MICROS}"
+def _block_of(clock: str, shift: timedelta = timedelta(0)) -> Column:
+    """The start of the block that holds the moment ``shift`` after a time in microseconds."""
+    moment = F.col(clock) + shift // MICROSECOND
+    return moment - F.pmod(moment, F.lit(_BLOCK_MICROS))
 
 
 def _sharded(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -56,15 +58,13 @@ def with_context(
     The windows may use ``clock``, which is ``ts`` in microseconds. Rows near the edge of a
     block are lent to the adjoining block as context and dropped there again.
     """
-    first = _block_of(f"clock - {after // MICROSECOND}")
-    last = _block_of(f"clock + {before // MICROSECOND}")
-    in_blocks = rows.withColumn("clock", epoch_micros("ts")).withColumn(
-        "block", F.expr(f"explode(sequence({first}, {last}))")
-    )
+    first, last = _block_of("clock", -after), _block_of("clock", before)
+    blocks = F.sequence(first, last, F.lit(_BLOCK_MICROS))
+    in_blocks = rows.withColumn("clock", epoch_micros("ts")).withColumn("block", F.explode(blocks))
     return (
         _sharded(in_blocks, [*POINT, "block"])
         .withColumns(dict(columns))
-        .where(f"block = {_block_of('clock')}")
+        .where(F.col("block") == _block_of("clock"))
         .drop("shard", "block")
     )
 
@@ -74,11 +74,11 @@ class Runs:
     """Maximal sequences of rows with equal ``keys``, each at most ``step`` after the last.
 
     A run has its keys, ``start_ts``, ``end_ts``, ``row_count`` and the columns of ``totals``,
-    each reduced by the aggregate named there: 'sum', 'min' or 'max'.
+    each reduced by the aggregate given there: ``F.sum``, ``F.min`` or ``F.max``.
     """
 
     keys: Sequence[str] = POINT
-    totals: Mapping[str, str] = field(default_factory=dict)
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
     step: timedelta = HOUR
 
     def of_rows(self, rows: DataFrame, min_rows: int = 1) -> DataFrame:
@@ -86,17 +86,15 @@ class Runs:
         spans = rows.selectExpr(
             *self.keys, "ts AS start_ts", "ts AS end_ts", "1L AS row_count", *self.totals
         )
-        block = F.expr(_block_of("start_clock"))
-        pieces = self._merge(self._clocked(spans).withColumn("block", block), "block")
+        in_blocks = self._clocked(spans).withColumn("block", _block_of("start_clock"))
+        pieces = self._merge(in_blocks, "block")
 
-        step = self.step // MICROSECOND
-        at_edge = f"{_block_of(f'start_clock - {step}')} != {_block_of(f'end_clock + {step}')}"
+        is_long = F.col("row_count") >= min_rows
+        at_edge = _block_of("start_clock", -self.step) != _block_of("end_clock", self.step)
         # Pieces at the edge of a block meet in one group per key; all others are already whole.
-        candidates = pieces.where(f"{at_edge} OR row_count >= {min_rows:d}").withColumn(
-            "block", F.expr(f"if({at_edge}, NULL, block)")
-        )
-        runs = self._merge(candidates, "block").where(f"row_count >= {min_rows:d}")
-        return runs.drop("block", "start_clock", "end_clock")
+        regrouped = pieces.withColumn("block", F.when(~at_edge, F.col("block")))
+        runs = self._merge(regrouped.where(at_edge | is_long), "block")
+        return runs.where(is_long).drop("block", "start_clock", "end_clock")
 
     def of_pieces(self, pieces: DataFrame, *within: str) -> DataFrame:
         """Join disjoint partial runs that follow one another and agree in ``within``."""
@@ -112,9 +110,9 @@ class Runs:
         pause = F.col("start_clock") - F.lag("end_clock").over(in_order)
         so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         reducers = {
-            **dict.fromkeys(["start_ts", "start_clock"], "min"),
-            **dict.fromkeys(["end_ts", "end_clock"], "max"),
-            "row_count": "sum",
+            **dict.fromkeys(["start_ts", "start_clock"], F.min),
+            **dict.fromkeys(["end_ts", "end_clock"], F.max),
+            "row_count": F.sum,
             **self.totals,
         }
         return (
@@ -122,31 +120,6 @@ class Runs:
             .withColumn("breaks", pause > self.step // MICROSECOND)
             .withColumn("run_no", F.count_if("breaks").over(so_far))
             .groupBy("shard", *self.keys, *within, "run_no")
-            .agg(*(F.expr(f"{reducer}({name}) AS {name}") for name, reducer in reducers.items()))
+            .agg(*(reducer(name).alias(name) for name, reducer in reducers.items()))
             .drop("shard", "run_no")
         )
-
-
-def gaps(rows: DataFrame, step: timedelta = HOUR) -> DataFrame:
-    """Each point's successive rows that lie more than ``step`` apart, however far.
-
-    Returns the point with ``previous_ts`` and ``ts``, the times on either side of the gap.
-    """
-    clocked = rows.select(*POINT, "ts", epoch_micros("ts").alias("clock"))
-    in_blocks = clocked.withColumn("block", F.expr(_block_of("clock")))
-    is_gap = f"ts - previous_ts > INTERVAL {step // MICROSECOND} MICROSECONDS"
-    in_order = along_time()
-    before = F.lag("ts").over(in_order)
-    # A block's first and last row meet those of the point's other blocks in a second window.
-    marked = (
-        _sharded(in_blocks, [*POINT, "block"])
-        .withColumns({"previous_ts": before, "next_ts": F.lead("ts").over(in_order)})
-        .withColumn("block", F.expr("if(previous_ts IS NULL OR next_ts IS NULL, NULL, block)"))
-        .where(f"block IS NULL OR {is_gap}")
-    )
-    return (
-        _sharded(marked, [*POINT, "block"])
-        .withColumn("previous_ts", F.coalesce("previous_ts", before))
-        .where(is_gap)
-        .select(*POINT, "previous_ts", "ts")
-    )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.quality import fact_audits, gates, profiles, rules, slice_audits, staging_audits
+from isotach.quality.hour_gaps import hour_gaps
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import (
     AREA_BOXES,
@@ -18,7 +19,11 @@ from isotach.sources.tables import (
 def staging_quality_gates(
     spark: SparkSession, data_dir: str, enforce: bool = False, output: str | None = None
 ) -> DataFrame:
-    """Run and log each staged variable's extent, volume and day-count checks."""
+    """Run and log each staged variable's extent, volume and day-count checks.
+
+    A variable must reach all four edges of the box and no further, have more than 10,000 rows,
+    and cover 28 to 31 days. With ``enforce`` a failed check fails the job.
+    """
     staged = STAGED_READINGS.read(spark, data_dir)
     report = gates.run_checks_by_variable(staged, gates.staging_checks())
     report = Warehouse(spark, output).log("staging_checks", report)
@@ -30,7 +35,11 @@ def staging_quality_gates(
 def fact_quality_gates(
     spark: SparkSession, data_dir: str, enforce: bool = False, output: str | None = None
 ) -> DataFrame:
-    """Run and log the fact table's extent and volume checks."""
+    """Run and log the fact table's extent and volume checks.
+
+    The table must reach all four edges of the box and no further, and have more than 10,000 rows.
+    With ``enforce`` a failed check fails the job.
+    """
     report = gates.run_checks(WEATHER_FACTS.read(spark, data_dir), gates.fact_checks())
     report = Warehouse(spark, output).log("fact_checks", report)
     if enforce:
@@ -41,7 +50,10 @@ def fact_quality_gates(
 def rule_driven_gates(
     spark: SparkSession, data_dir: str, enforce: bool = False, output: str | None = None
 ) -> DataFrame:
-    """Run and log the checks declared in ``check_rules``, each gate up to its first failure."""
+    """Run and log the checks declared in ``check_rules``, each gate up to its first failure.
+
+    A team can thus add a check by adding a row. With ``enforce`` a failed rule fails the job.
+    """
     declared, staged = CHECK_RULES.read(spark, data_dir), STAGED_READINGS.read(spark, data_dir)
     outcomes = Warehouse(spark, output).log("rules", rules.evaluate_rules(declared, staged))
     if enforce:
@@ -55,35 +67,55 @@ def preflight_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge the name, shape and time label of every slice, and quarantine the faulty ones."""
+    """Judge the name, shape and time label of every slice, and quarantine the faulty ones.
+
+    Returns the slices and cells per file month, variable and verdict, to show what a load would
+    pass over before it runs.
+    """
     judged = slice_audits.with_verdict(GRID_SLICES.read(spark, data_dir))
     Warehouse(spark, output).quarantine("slices", judged.where(judged.verdict != slice_audits.OK))
     return slice_audits.count_verdicts(judged)
 
 
 def grid_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise each variable's map at each time label, so that a bad label stands out."""
+    """Summarise each variable's map at each time label, so that a bad label stands out.
+
+    Only cells inside the box count, each once, and the mean weights them by their area.
+    """
     return slice_audits.field_summary(GRID_SLICES.read(spark, data_dir))
 
 
 def month_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell for each file month and variable whether all its days arrived."""
+    """Tell for each file month and variable whether all its days arrived.
+
+    The load's gate accepts any 28 to 31 days. This also holds them against the calendar, which
+    shows absent and stray days that the gate lets through.
+    """
     return slice_audits.month_completeness(GRID_SLICES.read(spark, data_dir))
 
 
 def area_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tell how far each variable's slices cover each area."""
+    """Tell how far each variable's slices cover each area.
+
+    ``reaches_edges`` says whether a load for that area would pass its extent gates.
+    """
     slices = GRID_SLICES.read(spark, data_dir)
     return slice_audits.area_coverage(slices, AREA_BOXES.read(spark, data_dir))
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the staged keys that are null, repeated or given conflicting readings."""
+    """List the staged keys that are null, repeated or given conflicting readings.
+
+    A load collapses or drops these without a word, so this is where to see what it decided.
+    """
     return staging_audits.key_violations(STAGED_READINGS.read(spark, data_dir))
 
 
 def range_routing(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count the staged rows per storage range, and quarantine those that no range takes."""
+    """Count the staged rows per storage range, and quarantine those that no range takes.
+
+    Those are rows without a time, before or after all ranges, or in the last second of one.
+    """
     routed = staging_audits.with_destination(STAGED_READINGS.read(spark, data_dir))
     refused = routed.where("NOT routed").drop("routed")
     Warehouse(spark, output).quarantine("unrouted_readings", refused)
@@ -101,28 +133,44 @@ def suspect_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the cells that assembly drops each day, by the variable that they lack."""
+    """Count the cells that assembly drops each day, by the variable that they lack.
+
+    ``only_lacking_count`` is how many rows a new delivery of that variable alone would win back.
+    """
     return staging_audits.join_loss(STAGED_READINGS.read(spark, data_dir))
 
 
 def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the latest deliveries with the stored facts that would win over them."""
+    """Compare the latest deliveries with the stored facts that would win over them.
+
+    A monthly load discards revisions. This shows per variable and day how many there are and how
+    large, and so whether an upsert is worth running.
+    """
     staged = STAGED_READINGS.read(spark, data_dir)
     return staging_audits.revision_diff(staged, WEATHER_FACTS.read(spark, data_dir))
 
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how long each variable's cells take to arrive, and how many come late."""
+    """Measure how long each variable's cells take to arrive, and how many come late.
+
+    A cell arrives with its first delivery, and is late if it misses the next day's run.
+    """
     return staging_audits.arrival_delay(STAGED_READINGS.read(spark, data_dir))
 
 
 def fact_hour_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the stretches of hours that each point lacks."""
-    return fact_audits.hour_gaps(WEATHER_FACTS.read(spark, data_dir))
+    """List the stretches of hours that each point lacks.
+
+    Hours that other points hold were lost on the way; the rest have not been loaded at all.
+    """
+    return hour_gaps(WEATHER_FACTS.read(spark, data_dir))
 
 
 def plausibility_checks(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Quarantine the fact values that are physically impossible or contradict each other."""
+    """Quarantine the fact values that are physically impossible or contradict each other.
+
+    Returns a row per fact and problem, with the value that was found. The facts stay as they are.
+    """
     findings = fact_audits.implausible_values(WEATHER_FACTS.read(spark, data_dir))
     return Warehouse(spark, output).quarantine("fact_values", findings)
 
@@ -133,25 +181,41 @@ def derived_wind_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where a variable repeats one value for six hours or more."""
+    """Find where a variable repeats one value for six hours or more.
+
+    Real weather does not stand still, so such a stretch points to a copied or frozen field.
+    """
     return fact_audits.stuck_values(WEATHER_FACTS.read(spark, data_dir))
 
 
 def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find temperatures that are far from those of the points around them."""
+    """Find temperatures that are far from those of the points around them.
+
+    A spike of more than 5 K from their median is usually an error, even within the plausible
+    range.
+    """
     return fact_audits.neighbour_outliers(WEATHER_FACTS.read(spark, data_dir))
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate quantiles of every measure, per year and overall."""
+    """Estimate quantiles of every measure, per year and overall.
+
+    A year whose distribution has shifted stands out. Ranks are right to within half a percent.
+    """
     return profiles.measure_quantiles(WEATHER_FACTS.read(spark, data_dir))
 
 
 def approx_distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distinct cells and points among each variable's staged rows."""
+    """Estimate the distinct cells and points among each variable's staged rows.
+
+    Set against the rows per day, they show how much is being sent twice, without a shuffle of it.
+    """
     return profiles.distinct_cells(STAGED_READINGS.read(spark, data_dir))
 
 
 def approx_heavy_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the points that flood staging with repeated deliveries."""
+    """Find the points that flood staging with repeated deliveries.
+
+    A point is listed if it holds at least 5 percent of a variable's rows.
+    """
     return profiles.heavy_points(STAGED_READINGS.read(spark, data_dir))

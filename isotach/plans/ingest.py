@@ -21,30 +21,50 @@ def source_availability_gate(
     first_run: date = date(1979, 2, 1),
     last_run: date = date(2021, 4, 1),
 ) -> DataFrame:
-    """Tell for every monthly run whether its month's marker and variable files are published."""
+    """Tell for every monthly run whether its month's marker and variable files are published.
+
+    A run loads the calendar month before its date. Keys must match exactly, so a padded month or
+    a temporary upload does not count. The report shows which runs would fail, and for lack of
+    what.
+    """
     return listing.availability(SOURCE_OBJECTS.read(spark, data_dir), first_run, last_run)
 
 
 def source_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set the published months against the hours that are loaded, to plan a backfill."""
+    """Set the published months against the hours that are loaded, to plan a backfill.
+
+    A month is 'complete' once every whole hour of it is in the facts, else 'partial',
+    'not_loaded' or, if it has rows but no marker, 'unpublished'.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     return listing.backlog(SOURCE_OBJECTS.read(spark, data_dir), facts)
 
 
 def grid_to_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Flatten every well-formed slice to one row per cell."""
+    """Flatten every well-formed slice to one row per cell.
+
+    This is the whole archive as plain rows with their file month, for queries that no region
+    bounds.
+    """
     return grid.flatten(GRID_SLICES.read(spark, data_dir), keep=["file_year", "file_month"])
 
 
 def bbox_filter(spark: SparkSession, data_dir: str, box: Box = LOAD_BOX) -> DataFrame:
-    """Flatten every well-formed slice to the cells that lie inside a box."""
+    """Flatten every well-formed slice to the cells that lie inside a box.
+
+    Edges are included. Grid rows outside the box are skipped without being unpacked.
+    """
     return grid.flatten(GRID_SLICES.read(spark, data_dir), box)
 
 
 def time_slice(
     spark: SparkSession, data_dir: str, label: datetime = datetime(2020, 12, 1)
 ) -> DataFrame:
-    """Pull the map of every variable at one time label out of the slices."""
+    """Pull the map of every variable at one time label out of the slices.
+
+    This is for looking at one suspicious hour. Each cell shows its smallest value and how many
+    copies of it were delivered.
+    """
     return grid.maps_at(GRID_SLICES.read(spark, data_dir), label)
 
 
@@ -54,7 +74,11 @@ def stage_month(
     month: FileMonth = FileMonth(2020, 10),
     output: str | None = None,
 ) -> DataFrame:
-    """Replace staging with one file month's cells inside the box."""
+    """Replace staging with one file month's cells inside the box.
+
+    Repeated slices give repeated rows, so that the gates see what was delivered. Malformed slices
+    go to quarantine. Returns staging as it is read back.
+    """
     warehouse = Warehouse(spark, output)
     stage_slices(warehouse, GRID_SLICES.read(spark, data_dir), month)
     return warehouse.staging.read()
@@ -74,7 +98,11 @@ def stage_variable(
 
 
 def tsv_export_reload(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Export the staged variables as bulk-load text, and load the files back."""
+    """Export the staged variables as bulk-load text, and load the files back.
+
+    SQL databases load such files far faster than they take inserts. The rows that come back equal
+    those that went out, down to the last digit, with missing values as nulls.
+    """
     folder = Warehouse(spark, output).new_folder("exports")
     bulk_text.write_bulk_text(STAGED_READINGS.read(spark, data_dir).where(is_variable()), folder)
     return bulk_text.read_bulk_text(spark, folder)

@@ -1,4 +1,4 @@
-"""Jobs for a scheduler, which read the publisher's store or an inbox instead of a data folder."""
+"""Jobs that run a warehouse from day to day. They read files as they come, not a data folder."""
 
 from __future__ import annotations
 
@@ -7,9 +7,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from isotach.loading import staging
+from isotach.loading.daily import apply_deliveries
 from isotach.loading.monthly import LoadSettings, MonthlyLoad, outcome_table, require_success
 from isotach.loading.publishers import FileStore
-from isotach.model import LOAD_BOX, Box
+from isotach.model import DELIVERY_SCHEMA, LOAD_BOX, Box, FileMonth
+from isotach.operators.readings import unusable
 from isotach.quality.gates import ROW_FLOOR
 from isotach.sinks.warehouse import Warehouse
 from isotach.streaming.loads import FactLoad, SliceStaging
@@ -64,6 +66,17 @@ def stage_bulk_text(spark: SparkSession, folder: str, output: str) -> DataFrame:
     return staging.stage_bulk_text(Warehouse(spark, output), folder).refused
 
 
+def upsert_deliveries(spark: SparkSession, folder: str, output: str) -> DataFrame:
+    """Merge a day's Parquet deliveries into the facts, and return the rows that were quarantined.
+
+    The latest reading replaces the stored one. Running a day again changes nothing.
+    """
+    warehouse = Warehouse(spark, output)
+    deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(folder)
+    apply_deliveries(warehouse, deliveries)
+    return warehouse.quarantine("readings", unusable(deliveries))
+
+
 def follow_inbox(
     spark: SparkSession, stream: str, inbox: str, output: str, every_seconds: int | None = None
 ) -> DataFrame:
@@ -73,3 +86,16 @@ def follow_inbox(
     job = STREAM_JOBS[stream](Warehouse(spark, output))
     job.start(inbox, timedelta(seconds=every_seconds) if every_seconds else None).awaitTermination()
     return job.result()
+
+
+def compact_facts(spark: SparkSession, output: str, month: FileMonth) -> DataFrame:
+    """Merge the files of a month that a stream has filled in small steps, and return its rows."""
+    facts, months = Warehouse(spark, output).facts, [date(month.year, month.month, 1)]
+    facts.compact(months)
+    return facts.read(months)
+
+
+def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+    """Run Spark SQL on a warehouse's views ``facts`` and ``staging_<variable>``."""
+    Warehouse(spark, warehouse).create_views()
+    return spark.sql(statement)

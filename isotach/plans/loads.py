@@ -46,7 +46,12 @@ def monthly_load(
     enforce: bool = False,
     output: str | None = None,
 ) -> DataFrame:
-    """Load the month before the run date through its gates, and return the fact table."""
+    """Load the month before the run date through its gates, and return the fact table.
+
+    Nothing is inserted unless the month is published and all eight variables pass their gates,
+    and an existing row always wins, so a second run adds nothing. The outcome is logged; with
+    ``enforce`` a bad one also fails the job.
+    """
     warehouse = warehouse_with_facts(spark, data_dir, output)
     outcome = MonthlyLoad(warehouse, slice_archive(spark, data_dir)).run(run_date)
     if enforce:
@@ -61,19 +66,29 @@ def catchup_backfill(
     last_run: date = date(2021, 3, 1),
     output: str | None = None,
 ) -> DataFrame:
-    """Do all monthly runs of a period, oldest first, and report what each loaded or why not."""
+    """Do all monthly runs of a period, oldest first, and report what each loaded or why not.
+
+    A run is 'loaded', 'unavailable' without its marker, or 'rejected' by a staging gate. A bad
+    month leaves the table untouched and does not hold up the later ones.
+    """
     warehouse = warehouse_with_facts(spark, data_dir, output)
     outcomes = MonthlyLoad(warehouse, slice_archive(spark, data_dir)).catch_up(first_run, last_run)
     return outcome_table(spark, outcomes).drop("unrouted_rows", "run_id", "problem")
 
 
 def batch_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Collapse repeated staged keys to the one reading that a monthly load takes of each."""
+    """Collapse repeated staged keys to the one reading that a monthly load takes of each.
+
+    The smallest reading wins, so that the choice does not depend on the order of the rows.
+    """
     return readings.smallest_readings(readings.usable(STAGED_READINGS.read(spark, data_dir)))
 
 
 def wind_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put the four staged wind components side by side, for the cells that have them all."""
+    """Put the four staged wind components side by side, for the cells that have them all.
+
+    This is the input of the wind derivation, for tracing a doubtful speed back to its source.
+    """
     cells = readings.complete_cells(STAGED_READINGS.read(spark, data_dir), WIND_COMPONENTS)
     return cells.withColumnsRenamed(SHORT_WIND_NAMES)
 
@@ -81,18 +96,29 @@ def wind_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def wind_speed_direction(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Derive wind speed and direction from the staged components, as the staged wind table."""
+    """Derive wind speed and direction from the staged components, as the staged wind table.
+
+    A cell needs rows for all four components. Direction is where the wind comes from, in degrees:
+    east is 90, due north 360 and calm 180.
+    """
     wind = readings.derive_wind(STAGED_READINGS.read(spark, data_dir))
     return Warehouse(spark, output).publish("staging/wind", wind)
 
 
 def wide_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Preview the wide rows that the staged readings make, without writing anything."""
+    """Preview the wide rows that the staged readings make, without writing anything.
+
+    A cell that lacks any of the eight variables gives no row.
+    """
     return readings.assemble(STAGED_READINGS.read(spark, data_dir))
 
 
 def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert the staged cells that the fact table lacks, and return it with the new rows marked."""
+    """Insert the staged cells that the fact table lacks, and return it with the new rows marked.
+
+    This is the second half of a load, without gates, for staging that was filled in another way.
+    Readings without a whole key go to quarantine.
+    """
     warehouse = warehouse_with_facts(spark, data_dir, output)
     staged, before = STAGED_READINGS.read(spark, data_dir), warehouse.facts.read()
     insert, _ = side_by_side(
@@ -106,7 +132,11 @@ def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None =
 def daily_upsert(
     spark: SparkSession, data_dir: str, batches: int = 3, output: str | None = None
 ) -> DataFrame:
-    """Apply the daily deliveries to the fact table, and return it with each row's outcome."""
+    """Apply the daily deliveries to the fact table, and return it with each row's outcome.
+
+    Unlike in a monthly load, the latest reading replaces the stored one and the wind is derived
+    anew. Rows end up 'kept', 'updated' or 'inserted', however the deliveries are batched.
+    """
     warehouse = warehouse_with_facts(spark, data_dir, output)
     apply_backlog(warehouse, STAGED_READINGS.read(spark, data_dir), batches)
     return warehouse.facts.read(also=["outcome"])
@@ -115,7 +145,11 @@ def daily_upsert(
 def fact_partitioned_write(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Check the facts' keys, write them into the storage ranges, and report what each holds."""
+    """Check the facts' keys, write them into the storage ranges, and report what each holds.
+
+    This moves an existing table into a warehouse. The report is read back from the files, with
+    rows that no range takes as 'unrouted', so its counts must add up to the input's.
+    """
     facts, table = WEATHER_FACTS.read(spark, data_dir), Warehouse(spark, output).facts
     require_primary_key(facts, FACT_KEY)
     table.insert(facts, unique_keys=True)
@@ -130,21 +164,31 @@ def fact_range_read(
     box: Box = Box(lat_min=-50, lat_max=-20, lon_min=110, lon_max=150),
     output: str | None = None,
 ) -> DataFrame:
-    """Serve an interval and a region from the partitioned fact table."""
+    """Serve an interval and a region from the partitioned fact table.
+
+    ``start`` is included and ``end`` is not. Storage ranges and months outside them stay unread.
+    """
     return warehouse_with_facts(spark, data_dir, output).facts.read_between(start, end, box)
 
 
 def fact_split_by_year_and_measure(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Store the facts by year and measure, verify the pieces, and report what each holds."""
+    """Store the facts by year and measure, verify the pieces, and report what each holds.
+
+    A reader of a very large table can then open, or copy, one year of one measure alone.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     pieces = layouts.split_by_year_and_measure(Warehouse(spark, output), facts)
     return layouts.verified_contents(pieces, facts)
 
 
 def fact_to_grid_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish hub-height wind as dense map tiles, one folder per year."""
+    """Publish hub-height wind as dense map tiles, one folder per year.
+
+    A tile is the 8 by 8 points of one degree square at one time, which a map service can send as
+    it is.
+    """
     tiles = pack_tiles(WEATHER_FACTS.read(spark, data_dir), SPEED_100M)
     by_year = tiles.withColumnRenamed("cells", "speeds").select("*", cal_year())
     published = Warehouse(spark, output).publish(

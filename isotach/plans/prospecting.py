@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from isotach.analytics import maps, sites, spells, wind_field, wind_resource
+from isotach.analytics import contours, sites, spells, wind_field, wind_resource
 from isotach.analytics.site_requests import answer_requests
 from isotach.analytics.spacing import spaced_points
 from isotach.analytics.variability import variability_modes
@@ -22,113 +22,179 @@ from isotach.sources.tables import (
 
 
 def wind_resource_atlas(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish long-term speed, power density and usable share per point and height."""
+    """Publish long-term speed, power density and usable share per point and height.
+
+    This is the first map that a prospector looks at.
+    """
     atlas = wind_resource.atlas(WEATHER_FACTS.read(spark, data_dir))
     return Warehouse(spark, output).publish("products/wind_atlas", atlas)
 
 
 def wind_rose(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Tabulate each point's wind by direction and strength."""
+    """Tabulate each point's wind by direction and strength.
+
+    The layout of a wind farm follows from it. There are 12 sectors and 5 classes of speed.
+    """
     return wind_resource.wind_rose(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_shear_veer(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how the wind grows and turns with height, per point and hour of day."""
+    """Measure how the wind grows and turns with height, per point and hour of day.
+
+    Shear carries measurements up to a turbine's hub, and veer strains its blades.
+    """
     return wind_resource.shear_and_veer(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give exact percentiles of hub-height speed per point and calendar month."""
+    """Give exact percentiles of hub-height speed per point and calendar month.
+
+    They show how reliable a season's wind is, which its mean hides.
+    """
     return wind_resource.speed_percentiles(WEATHER_FACTS.read(spark, data_dir))
 
 
 def yearly_wind_index(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rate each year's wind at each point against the long term."""
+    """Rate each year's wind at each point against the long term.
+
+    100 is a usual year. A partly loaded year is compared with the same mix of months.
+    """
     return wind_resource.yearly_index(WEATHER_FACTS.read(spark, data_dir))
 
 
 def extreme_wind_return_level(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each point's 10-year and 50-year wind."""
+    """Estimate each point's 10-year and 50-year wind.
+
+    These decide how strong a turbine must be. A point needs the maxima of at least five years.
+    """
     return wind_resource.return_levels(WEATHER_FACTS.read(spark, data_dir))
 
 
 def windiest_points_by_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shortlist the five windiest points of every area."""
+    """Shortlist the five windiest points of every area.
+
+    A point needs at least 24 values to be ranked.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     return wind_resource.windiest_points(facts, AREA_BOXES.read(spark, data_dir))
 
 
 def weibull_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a Weibull distribution to each point's hub-height speeds."""
+    """Fit a Weibull distribution to each point's hub-height speeds.
+
+    Its shape and scale are the form in which planning tools take a site's wind.
+    """
     return fit_weibull(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_ramps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find sharp rises and falls of hub-height wind."""
+    """Find sharp rises and falls of hub-height wind.
+
+    A change of 3 m/s or more in three hours upsets power output. Successive such hours form one
+    ramp.
+    """
     return spells.wind_ramps(WEATHER_FACTS.read(spark, data_dir))
 
 
 def calm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells in which a point's wind is too weak to turn a turbine."""
+    """Find the spells in which a point's wind is too weak to turn a turbine.
+
+    A spell is three or more unbroken hours below 3 m/s; the longest tell how much storage is
+    needed.
+    """
     return spells.calm_spells(WEATHER_FACTS.read(spark, data_dir))
 
 
 def neighbour_wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how closely the wind at nearby points moves together."""
+    """Measure how closely the wind at nearby points moves together.
+
+    Sites that move apart smooth each other's output. Pairs lie within a quarter of a degree.
+    """
     return wind_field.neighbour_correlation(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_variability_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the three spatial patterns that explain most of the variation in hub-height wind."""
+    """Find the three spatial patterns that explain most of the variation in hub-height wind.
+
+    Points with loadings of opposite sign tend to be windy at different times.
+    """
     return variability_modes(WEATHER_FACTS.read(spark, data_dir))
 
 
 def spaced_point_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick the windiest points while keeping them more than a quarter of a degree apart."""
+    """Pick the windiest points while keeping them more than a quarter of a degree apart.
+
+    These are candidates for wind farms. A point that is not chosen names the one that blocks it.
+    """
     return spaced_points(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_map_contours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw the long-term mean wind as polygons of wind classes."""
-    return maps.wind_contours(WEATHER_FACTS.read(spark, data_dir))
+    """Draw the long-term mean wind as polygons of wind classes.
+
+    Each polygon comes as well-known text with its class and area, ready for a prospecting map.
+    """
+    return contours.wind_contours(WEATHER_FACTS.read(spark, data_dir))
 
 
 def wind_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group the points into four regimes by their long-term wind."""
+    """Group the points into four regimes by their long-term wind.
+
+    Points of one regime have a similar mean wind, so a study of one speaks for the others.
+    """
     return wind_regimes(WEATHER_FACTS.read(spark, data_dir))
 
 
 def hub_wind_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save an estimate of hub-height wind, and score the years from 2015 with it."""
+    """Train and save an estimate of hub-height wind, and score the years from 2015 with it.
+
+    Most stations measure only near the ground. The usual power law is given beside it as a
+    baseline.
+    """
     path = Warehouse(spark, output).new_folder("models/hub_wind")
     return forecasts.estimate_hub_wind(WEATHER_FACTS.read(spark, data_dir), path)
 
 
 def wind_speed_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save a six-hour wind forecast, and score the years from 2015 with it."""
+    """Train and save a six-hour wind forecast, and score the years from 2015 with it.
+
+    Each case shows the current speed, the forecast and what then happened.
+    """
     path = Warehouse(spark, output).new_folder("models/wind_forecast")
     return forecasts.forecast_wind(WEATHER_FACTS.read(spark, data_dir), path)
 
 
 def site_nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Match every site to the four nearest points that have data."""
+    """Match every site to the four nearest points that have data.
+
+    Only points within 50 km count, so a site far from any data gives no rows.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     return sites.nearest_points(WIND_SITES.read(spark, data_dir), facts)
 
 
 def site_interpolated_wind(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each site its own hub-height wind series, interpolated from the grid."""
+    """Give each site its own hub-height wind series, interpolated from the grid.
+
+    The components are interpolated, not the speeds, so opposing winds cancel as they should.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     return sites.interpolated_wind(WIND_SITES.read(spark, data_dir), facts)
 
 
 def site_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate each site's mean power, capacity factor and yearly energy."""
+    """Estimate each site's mean power, capacity factor and yearly energy.
+
+    A site without data, a hub height or a power curve is listed with no samples.
+    """
     curves, facts = TURBINE_CURVES.read(spark, data_dir), WEATHER_FACTS.read(spark, data_dir)
     return sites.energy_yield(WIND_SITES.read(spark, data_dir), curves, facts)
 
 
 def site_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer all users' requests for a site's wind over a period."""
+    """Answer all users' requests for a site's wind over a period.
+
+    Each gets 'ok' with its count, mean and peak, or 'unknown_site', 'bad_period' or 'no_data'.
+    """
     requests, facts = SITE_REQUESTS.read(spark, data_dir), WEATHER_FACTS.read(spark, data_dir)
     return answer_requests(requests, WIND_SITES.read(spark, data_dir), facts)

@@ -16,7 +16,10 @@ from isotach.streaming.weather import DailyClose, StrongWindEpisodes, Temperatur
 def stream_month_readiness(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Announce each month once its marker and all eight files have appeared."""
+    """Announce each month once its marker and all eight files have appeared.
+
+    A scheduler can then start a month's load as soon as it is ready, and not by the calendar.
+    """
     job = MonthReadiness(Warehouse(spark, output))
     return replay(job, SOURCE_OBJECTS.read(spark, data_dir), "modified_at")
 
@@ -24,13 +27,19 @@ def stream_month_readiness(
 def stream_slice_staging(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Stage slices as they arrive, one value per variable and cell, and summarise the days."""
+    """Stage slices as they arrive, one value per variable and cell, and summarise the days.
+
+    The smallest value ever delivered is kept, so a slice that comes again changes nothing.
+    """
     job = SliceStaging(Warehouse(spark, output))
     return replay(job, GRID_SLICES.read(spark, data_dir), "time0")
 
 
 def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Insert each cell into the fact table as soon as all its variables have arrived."""
+    """Insert each cell into the fact table as soon as all its variables have arrived.
+
+    A variable's first delivery counts. Returns the inserted rows, with when each was completed.
+    """
     job = FactLoad(warehouse_with_facts(spark, data_dir, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -38,7 +47,10 @@ def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = No
 def stream_daily_quality(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep running volume, lateness and extent figures for each variable and day."""
+    """Keep running volume, lateness and extent figures for each variable and day.
+
+    They show a short or late delivery on the day, long before the month's gates would.
+    """
     job = DailyQuality(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -46,7 +58,10 @@ def stream_daily_quality(
 def stream_latest_conditions(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Keep the newest value of every variable at every point."""
+    """Keep the newest value of every variable at every point.
+
+    This feeds a live map. A revision replaces a value, but a late row for an older time does not.
+    """
     job = LatestConditions(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -54,13 +69,20 @@ def stream_latest_conditions(
 def stream_strong_wind_episodes(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Pair the arriving wind components and group each point's strong winds into episodes."""
+    """Pair the arriving wind components and group each point's strong winds into episodes.
+
+    An episode is winds of 12 m/s or more, at most six hours apart. Late cells extend or join
+    them.
+    """
     job = StrongWindEpisodes(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
 
 def stream_daily_close(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Close each day's means at its cut-off, and divert the rows that come later."""
+    """Close each day's means at its cut-off, and divert the rows that come later.
+
+    The cut-off is the midnight three days on. A mean that was published never changes afterwards.
+    """
     job = DailyClose(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -68,7 +90,11 @@ def stream_daily_close(spark: SparkSession, data_dir: str, output: str | None =
 def stream_temperature_alerts(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
-    """Alert on arriving temperatures that are far from the point's normal for the month."""
+    """Alert on arriving temperatures that are far from the point's normal for the month.
+
+    Far means beyond three standard deviations. A cell alerts once, and revisions withdraw
+    nothing.
+    """
     job = TemperatureAlerts(Warehouse(spark, output))
     job.learn_normals(WEATHER_FACTS.read(spark, data_dir))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")

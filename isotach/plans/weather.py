@@ -15,7 +15,10 @@ from isotach.sources.tables import AREA_BOXES, WEATHER_FACTS
 
 
 def daily_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reduce the hourly facts to each point's daily weather."""
+    """Reduce the hourly facts to each point's daily weather.
+
+    Incomplete days are kept, and ``row_count`` tells them apart.
+    """
     return climate.daily_summary(WEATHER_FACTS.read(spark, data_dir))
 
 
@@ -25,7 +28,10 @@ def monthly_summary_refresh(
     new_from: datetime = datetime(2020, 9, 30, 12),
     output: str | None = None,
 ) -> DataFrame:
-    """Store the monthly wind summary of the older facts, then merge the newer ones into it."""
+    """Store the monthly wind summary of the older facts, then merge the newer ones into it.
+
+    Only the months of the newer rows are rewritten, and repeating a refresh counts nothing twice.
+    """
     facts, is_old = WEATHER_FACTS.read(spark, data_dir), is_before("ts", new_from)
     summary = MonthlyWindSummary(Warehouse(spark, output))
     summary.add(facts.where(is_old), batch=f"before-{new_from:%Y%m%dT%H%M%S}")
@@ -34,98 +40,159 @@ def monthly_summary_refresh(
 
 
 def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute 1991-2020 normals of temperature, pressure and wind per point and month."""
+    """Compute 1991-2020 normals of temperature, pressure and wind per point and month.
+
+    Every year weighs the same, however many of its hours are loaded.
+    """
     return climate.normals(WEATHER_FACTS.read(spark, data_dir))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Express each day's temperature as a departure from the point's 1991-2020 climate."""
+    """Express each day's temperature as a departure from the point's 1991-2020 climate.
+
+    The baseline is the point's days of the same calendar month, so places and seasons compare.
+    """
     return climate.temperature_anomalies(WEATHER_FACTS.read(spark, data_dir))
 
 
 def temperature_trend(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the warming per decade for each point and calendar month."""
+    """Estimate the warming per decade for each point and calendar month.
+
+    Beside the least-squares slope stands the median slope, which one odd year cannot tilt.
+    """
     return climate.temperature_trend(WEATHER_FACTS.read(spark, data_dir))
 
 
 def area_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build area-weighted daily series of temperature and wind for every area."""
+    """Build area-weighted daily series of temperature and wind for every area.
+
+    Areas may overlap. Without the weights, points nearer the pole would count for too much.
+    """
     facts = WEATHER_FACTS.read(spark, data_dir)
     return climate.area_daily_means(facts, AREA_BOXES.read(spark, data_dir))
 
 
 def humidity_air_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Derive relative humidity, air density and wind power density for every fact row."""
+    """Derive relative humidity, air density and wind power density for every fact row.
+
+    A turbine's power follows the density of the air as well as the cube of the speed.
+    """
     return climate.moist_air(WEATHER_FACTS.read(spark, data_dir))
 
 
 def degree_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Total the heating and cooling degree days and the frost days per point and year."""
+    """Total the heating and cooling degree days and the frost days per point and year.
+
+    These stand for the energy that buildings need. A day counts if it has at least 18 values.
+    """
     return climate.degree_days(WEATHER_FACTS.read(spark, data_dir))
 
 
 def diurnal_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show temperature and wind over the local solar day, by latitude band and month."""
+    """Show temperature and wind over the local solar day, by latitude band and month.
+
+    Solar time follows longitude, so places far apart share the same noon.
+    """
     return climate.diurnal_cycle(WEATHER_FACTS.read(spark, data_dir))
 
 
 def point_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each point's all-time records and when they were first set."""
+    """Find each point's all-time records and when they were first set.
+
+    They are the hottest, coldest and windiest hour, the lowest pressure and the densest snow.
+    """
     return climate.point_records(WEATHER_FACTS.read(spark, data_dir))
 
 
 def snow_cover_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the snow cover of each latitude band by month."""
+    """Track the snow cover of each latitude band by month.
+
+    A density above 100 kg/m³ means snow. Points at sea have no density and do not count.
+    """
     return climate.snow_cover(WEATHER_FACTS.read(spark, data_dir))
 
 
 def warm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the spells in which a point stays unusually warm for its season."""
+    """Find the spells in which a point stays unusually warm for its season.
+
+    A spell is three or more unbroken hours above the point's 90th percentile for the month.
+    """
     return spells.warm_spells(WEATHER_FACTS.read(spark, data_dir))
 
 
 def rolling_day_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every fact row its trailing 24-hour wind and three-hour pressure change."""
+    """Give every fact row its trailing 24-hour wind and three-hour pressure change.
+
+    The windows are measured in time, so absent hours do not stretch them.
+    """
     return spells.rolling_day_stats(WEATHER_FACTS.read(spark, data_dir))
 
 
 def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill holes of up to six hours in each point's temperature series."""
+    """Fill holes of up to six hours in each point's temperature series.
+
+    Returns only the filled hours. Longer holes stay open, since a straight line would miss the
+    day's swing.
+    """
     return gap_fill.fill_in_time(WEATHER_FACTS.read(spark, data_dir))
 
 
 def spatial_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill the holes in each hour's temperature map smoothly from the points around them."""
+    """Fill the holes in each hour's temperature map smoothly from the points around them.
+
+    Each hole becomes the mean of its neighbours, known or filled. ``patch_size`` tells how far a
+    value may be trusted.
+    """
     return gap_fill.fill_in_space(WEATHER_FACTS.read(spark, data_dir))
 
 
 def map_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Publish yearly wind and temperature at several zoom levels, one folder per level."""
+    """Publish yearly wind and temperature at several zoom levels, one folder per level.
+
+    A map then reads only the level that it shows.
+    """
     levels = maps.pyramid(WEATHER_FACTS.read(spark, data_dir))
     return Warehouse(spark, output).publish("products/map_pyramid", levels, ["square_size"])
 
 
 def vorticity_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compute the rotation and spreading of the 100-metre wind field."""
+    """Compute the rotation and spreading of the 100-metre wind field.
+
+    They mark where weather systems turn and where air converges. A cell needs all four
+    neighbours.
+    """
     return wind_field.vorticity_and_divergence(WEATHER_FACTS.read(spark, data_dir))
 
 
 def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each point and day the three earlier days with the most similar wind."""
+    """Find for each point and day the three earlier days with the most similar wind.
+
+    What followed those days is a simple forecast for this one. Only complete days are compared.
+    """
     return analogs.analog_days(WEATHER_FACTS.read(spark, data_dir))
 
 
 def storm_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join strong-wind cells that touch in space or time into storms, and measure each."""
+    """Join strong-wind cells that touch in space or time into storms, and measure each.
+
+    A storm is named by its first cell, and has an end, a size in cells and points, and a peak.
+    """
     return weather_systems.storms(WEATHER_FACTS.read(spark, data_dir))
 
 
 def pressure_low_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find pressure lows and follow them from hour to hour."""
+    """Find pressure lows and follow them from hour to hour.
+
+    A low lies below all eight cells around it. Each is returned with its track and its step on
+    it.
+    """
     return weather_systems.low_tracks(WEATHER_FACTS.read(spark, data_dir))
 
 
 def frost_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Train and save a six-hour frost forecast, and score the years from 2015 with it."""
+    """Train and save a six-hour frost forecast, and score the years from 2015 with it.
+
+    Each case comes with its chance of frost and whether frost came, so the model can be judged.
+    """
     path = Warehouse(spark, output).new_folder("models/frost_risk")
     return forecasts.forecast_frost(WEATHER_FACTS.read(spark, data_dir), path)

@@ -1,4 +1,4 @@
-"""Audits of the fact table: impossible values, stuck sensors, spikes and absent hours."""
+"""Audits of the fact table: impossible values, stale derived wind, stuck values and spikes."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach import model
-from isotach.functions.times import HOUR, MICROS_PER_HOUR, cal_month, cal_year, on_whole_hour
+from isotach.functions.times import HOUR, cal_month, cal_year, on_whole_hour
 from isotach.functions.values import (
     is_plausible,
     known_measures,
@@ -17,7 +17,7 @@ from isotach.functions.values import (
 from isotach.functions.wind import wind_direction, wind_speed
 from isotach.model import FACT_KEY, POINT
 from isotach.operators.neighbours import SURROUNDING, gather_neighbours
-from isotach.operators.series import Runs, along_time, gaps, with_context
+from isotach.operators.series import Runs, along_time, with_context
 
 DEW_POINT_TOLERANCE = 0.5  # K
 DERIVED_WIND_TOLERANCE = 0.001  # m/s or degrees
@@ -74,12 +74,12 @@ def derived_wind_errors(facts: DataFrame) -> DataFrame:
         .select(cal_year(), cal_month(), F.inline(heights))
         .groupBy("cal_year", "cal_month", "height_m")
         .agg(
-            F.expr("count(*) AS row_count"),
+            F.count("*").alias("row_count"),
             F.expr("count_if(has_components AND derived < 2) AS underived_count"),
             F.expr("count_if(NOT has_components AND derived > 0) AS orphan_count"),
             F.count_if(is_stale).alias("stale_count"),
-            F.expr("max(speed_error) AS max_speed_error"),
-            F.expr("max(direction_error) AS max_direction_error"),
+            F.max("speed_error").alias("max_speed_error"),
+            F.max("direction_error").alias("max_direction_error"),
         )
     )
 
@@ -95,12 +95,13 @@ def stuck_values(facts: DataFrame, min_hours: int = 6) -> DataFrame:
     variables = [name for name in model.VARIABLES if name != model.SNOW_DENSITY]
     hourly = measures(facts.where(on_whole_hour("ts")), **{name: name for name in variables})
     in_order = along_time()
-    earlier = {f"last_{name}": F.lag(name).over(in_order) for name in ["clock", *variables]}
-    repeated = ", ".join(f"'{name}', if({name} = last_{name}, {name}, NULL)" for name in variables)
+    earlier = {f"last_{name}": F.lag(name).over(in_order) for name in ["ts", *variables]}
+    repeated = {name: F.expr(f"if({name} = last_{name}, {name}, NULL)") for name in variables}
     repeats = (
         with_context(hourly, earlier, before=HOUR)
-        .where(f"clock - last_clock = {MICROS_PER_HOUR}")
-        .selectExpr(*FACT_KEY, f"stack({len(variables)}, {repeated}) AS (var_name, value)")
+        .where(F.col("ts") - F.col("last_ts") == HOUR)
+        .withColumns(repeated)
+        .unpivot(list(FACT_KEY), variables, "var_name", "value")
         .where("value IS NOT NULL")
     )
     runs = Runs(keys=["var_name", *POINT, "value"]).of_rows(repeats, min_rows=min_hours - 1)
@@ -130,41 +131,3 @@ def neighbour_outliers(
         .where(F.abs(temp - F.col("neighbour_median")) > tolerance)
         .selectExpr(*FACT_KEY, "float(temp) AS temp", "neighbour_count", "neighbour_median")
     )
-
-
-def hour_gaps(facts: DataFrame) -> DataFrame:
-    """The stretches of whole hours that each point lacks, and how many other points hold.
-
-    The hours held elsewhere are the difference of two positions in the list of all loaded
-    hours, so a gap of years costs no more than a gap of one hour.
-    """
-    hourly = facts.where(on_whole_hour("ts"))
-    positions = _numbered_times(hourly)
-    return (
-        gaps(hourly)
-        .join(positions, "ts")
-        .join(positions.toDF("previous_ts", "previous_position"), "previous_ts")
-        .selectExpr(
-            *POINT,
-            "previous_ts + INTERVAL 1 HOUR AS gap_start",
-            "ts - INTERVAL 1 HOUR AS gap_end",
-            "bigint(CAST(ts - previous_ts AS INTERVAL HOUR)) - 1 AS hours_absent",
-            "position - previous_position - 1 AS hours_held_elsewhere",
-        )
-    )
-
-
-def _numbered_times(hourly: DataFrame) -> DataFrame:
-    """Each distinct ``ts`` and its ``position``: its place in its year, plus all earlier years."""
-    times = hourly.select("ts").distinct().withColumn("year", F.year("ts"))
-    earlier = "aggregate(years, 0L, (total, y) -> total + if(y.year < year, y.count, 0))"
-    offsets = (
-        times.groupBy("year")
-        .count()
-        .agg(F.expr("collect_list(struct(year, count)) AS years"))
-        .selectExpr("years", "explode(years.year) AS year")
-        .selectExpr("year", f"{earlier} AS earlier")
-    )
-    return times.join(offsets, "year").selectExpr(
-        "ts", "earlier + row_number() OVER (PARTITION BY year ORDER BY ts) AS position"
-    )

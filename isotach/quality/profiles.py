@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.values import missing_as_null
-from isotach.model import MEASURES, POINT
+from isotach.model import CELL, MEASURES, POINT
 from isotach.operators.readings import usable
 
 FRACTIONS = (0.01, 0.25, 0.5, 0.75, 0.99)
@@ -21,24 +21,27 @@ _DISTINCT_SKETCH_BITS = 14
 
 def measure_quantiles(facts: DataFrame, fractions: Sequence[float] = FRACTIONS) -> DataFrame:
     """Approximate quantiles of every measure per year and, by merging the years, overall."""
-    sketches = ", ".join(
-        f"struct('{name}' AS measure_name, count({name}) AS value_count,"
-        f" kll_sketch_agg_float({name}, {_QUANTILE_SKETCH_ITEMS}) AS sketch)"
+    sketches = [
+        F.struct(
+            F.lit(name).alias("measure_name"),
+            F.count(name).alias("value_count"),
+            F.kll_sketch_agg_float(name, _QUANTILE_SKETCH_ITEMS).alias("sketch"),
+        )
         for name in MEASURES
-    )
+    ]
     group = ["measure_name", "period_name"]
     wanted = F.lit([float(fraction) for fraction in fractions])
     return (
         missing_as_null(facts, *MEASURES)
         .groupBy(F.year("ts").alias("year"))
-        .agg(F.expr(f"array({sketches}) AS sketches"))
-        .selectExpr("year", "inline(sketches)")
+        .agg(F.array(*sketches).alias("sketches"))
+        .select("year", F.inline("sketches"))
         .where("value_count > 0")
-        .selectExpr("*", f"explode(array(string(year), '{ALL_PERIODS}')) AS period_name")
+        .withColumn("period_name", _alone_and_overall("year"))
         .groupBy(*group)
         .agg(
-            F.expr("sum(value_count) AS value_count"),
-            F.expr(f"kll_merge_agg_float(sketch, {_QUANTILE_SKETCH_ITEMS}) AS sketch"),
+            F.sum("value_count").alias("value_count"),
+            F.kll_merge_agg_float("sketch", _QUANTILE_SKETCH_ITEMS).alias("sketch"),
         )
         .withColumn("fraction", wanted)
         .withColumn("estimate", F.kll_sketch_get_quantile_float("sketch", wanted))
@@ -58,16 +61,16 @@ def distinct_cells(readings: DataFrame) -> DataFrame:
         usable(readings)
         .groupBy("var_name", F.to_date("time0").alias("day"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr(f"theta_sketch_agg(xxhash64(time0, lat, lon), {bits}) AS cells"),
-            F.expr(f"theta_sketch_agg(xxhash64(lat, lon), {bits}) AS points"),
+            F.count("*").alias("row_count"),
+            F.theta_sketch_agg(F.xxhash64(*CELL), bits).alias("cells"),
+            F.theta_sketch_agg(F.xxhash64(*POINT), bits).alias("points"),
         )
-        .selectExpr("*", f"explode(array(string(day), '{ALL_PERIODS}')) AS period_name")
+        .withColumn("period_name", _alone_and_overall("day"))
         .groupBy("var_name", "period_name")
         .agg(
-            F.expr("sum(row_count) AS row_count"),
-            F.expr("theta_sketch_estimate(theta_union_agg(cells)) AS cell_estimate"),
-            F.expr("theta_sketch_estimate(theta_union_agg(points)) AS point_estimate"),
+            F.sum("row_count").alias("row_count"),
+            F.theta_sketch_estimate(F.theta_union_agg("cells", bits)).alias("cell_estimate"),
+            F.theta_sketch_estimate(F.theta_union_agg("points", bits)).alias("point_estimate"),
         )
     )
 
@@ -78,9 +81,13 @@ def heavy_points(readings: DataFrame, min_percent: int = 5) -> DataFrame:
     A counter per grid point is small enough to be exact, and it absorbs the flood that this
     looks for before the shuffle.
     """
-    counts = usable(readings).groupBy("var_name", *POINT).agg(F.expr("count(*) AS row_estimate"))
-    totals = counts.groupBy("var_name").agg(F.expr("sum(row_estimate) AS total_rows"))
+    counts = usable(readings).groupBy("var_name", *POINT).agg(F.count("*").alias("row_estimate"))
+    totals = counts.groupBy("var_name").agg(F.sum("row_estimate").alias("total_rows"))
     # There is one total for each of the eight variables.
-    return counts.join(F.broadcast(totals), "var_name").where(
-        f"100 * row_estimate >= {min_percent:d} * total_rows"
-    )
+    shares = counts.join(F.broadcast(totals), "var_name")
+    return shares.where(100 * F.col("row_estimate") >= min_percent * F.col("total_rows"))
+
+
+def _alone_and_overall(period: str) -> Column:
+    """Repeats a row under the name of its own period and under that of all periods."""
+    return F.explode(F.array(F.col(period).cast("string"), F.lit(ALL_PERIODS)))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from numbers import Number
@@ -9,12 +10,17 @@ from numbers import Number
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
-from isotach.functions.values import missing_as_null
+from isotach.functions.values import missing_as_null, present
 from isotach.quality.gates import enforce
 
-COMPARATORS = {"eq": "=", "gt": ">", "lt": "<"}
+COMPARATORS = {"eq": operator.eq, "gt": operator.gt, "lt": operator.lt}
 NUMERIC_FIELDS = ("lat", "lon", "reading")
-STATISTICS = {"min": NUMERIC_FIELDS, "max": NUMERIC_FIELDS, "count": (*NUMERIC_FIELDS, "time0")}
+# The aggregate behind each statistic and field_name that a rule may ask for.
+STATISTICS = {
+    **{("min", field): F.min for field in NUMERIC_FIELDS},
+    **{("max", field): F.max for field in NUMERIC_FIELDS},
+    **{("count", field): F.count for field in (*NUMERIC_FIELDS, "time0")},
+}
 
 _VERDICT_SCHEMA = "rule_id bigint, gate_name string, actual double, holds boolean"
 
@@ -79,22 +85,20 @@ def enforce_rules(outcomes: DataFrame) -> None:
 
 
 def _declared_verdicts(rules: DataFrame, readings: DataFrame) -> DataFrame:
-    offered = [(statistic, name) for statistic, names in STATISTICS.items() for name in names]
-    by_variable = (
-        missing_as_null(readings, *NUMERIC_FIELDS)
-        .groupBy("var_name")
-        .agg(*(F.expr(f"double({s}({name})) AS {s}_{name}") for s, name in offered))
-    )
-    actual = " ".join(
-        f"WHEN statistic = '{s}' AND field_name = '{name}'"
-        f" THEN coalesce({s}_{name}, {'0' if s == 'count' else 'NULL'})"
-        for s, name in offered
-    )
-    holds = " ".join(f"WHEN '{c}' THEN actual {sign} expected" for c, sign in COMPARATORS.items())
+    figures, choices = [], []
+    for (statistic, field), aggregate in STATISTICS.items():
+        name, if_empty = f"{statistic}_{field}", 0 if statistic == "count" else None
+        figures.append(aggregate(field).cast("double").alias(name))
+        is_asked = (F.col("statistic") == statistic) & (F.col("field_name") == field)
+        choices.append(F.when(is_asked, F.coalesce(name, F.lit(if_empty))))
+    comparisons = [
+        F.when(F.col("comparator") == comparator, compare(F.col("actual"), present("expected")))
+        for comparator, compare in COMPARATORS.items()
+    ]
+    by_variable = missing_as_null(readings, *NUMERIC_FIELDS).groupBy("var_name").agg(*figures)
     return (
-        missing_as_null(rules, "expected")
-        .join(by_variable, "var_name", "left")
-        .withColumn("actual", F.expr(f"CASE {actual} END"))
-        .withColumn("holds", F.expr(f"CASE comparator {holds} END IS TRUE"))
+        rules.join(by_variable, "var_name", "left")
+        .withColumn("actual", F.coalesce(*choices))
+        .withColumn("holds", F.coalesce(*comparisons, F.lit(False)))
         .select("rule_id", "gate_name", "actual", "holds")
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.geo import area_weight
@@ -16,20 +16,20 @@ FILE_MONTH = ("file_year", "file_month")
 OK = "ok"
 
 
-def _in_file_month(time: str) -> str:
-    return f"(year({time}) = file_year AND month({time}) = file_month)"
+def _in_file_month(time: str) -> Column:
+    return (F.year(time) == F.col("file_year")) & (F.month(time) == F.col("file_month"))
 
 
 def with_verdict(slices: DataFrame) -> DataFrame:
     """Add each slice's ``verdict``: the first thing that is wrong with it, or 'ok'."""
-    has_value = "exists(cells, value -> abs(value) < float('inf'))"
+    has_value = F.expr("exists(cells, value -> abs(value) < float('inf'))")
     verdict = (
         F.when(~is_variable(), "unknown_variable")
         .when(F.isnull("cells"), "no_cells")
         .when(~is_well_formed(), "wrong_size")
-        .when(F.expr(f"NOT {_in_file_month('time0')}"), "wrong_month")
-        .when(F.expr(f"{has_value} IS NOT TRUE"), "no_values")
-        .otherwise(OK)
+        .when(~_in_file_month("time0"), "wrong_month")
+        .when(has_value, OK)
+        .otherwise("no_values")
     )
     return slices.withColumn("verdict", verdict)
 
@@ -37,7 +37,7 @@ def with_verdict(slices: DataFrame) -> DataFrame:
 def count_verdicts(judged: DataFrame) -> DataFrame:
     """Slices and cells per file month, variable and verdict."""
     return judged.groupBy(*FILE_MONTH, "var_name", "verdict").agg(
-        F.expr("count(*) AS slice_count"),
+        F.count("*").alias("slice_count"),
         F.expr("sum(if(cells IS NULL, 0, size(cells))) AS cell_count"),
     )
 
@@ -49,10 +49,10 @@ def field_summary(slices: DataFrame, box: Box = LOAD_BOX) -> DataFrame:
         .withColumn("weight", F.when(F.isnotnull("reading"), area_weight()))
         .groupBy("var_name", "time0")
         .agg(
-            F.expr("count(*) AS cell_count"),
+            F.count("*").alias("cell_count"),
             F.expr("count(*) - count(reading) AS missing_count"),
-            F.expr("min(reading) AS min_value"),
-            F.expr("max(reading) AS max_value"),
+            F.min("reading").alias("min_value"),
+            F.max("reading").alias("max_value"),
             F.expr("try_divide(sum(reading * weight), sum(weight)) AS mean_value"),
         )
     )
@@ -65,9 +65,9 @@ def month_completeness(slices: DataFrame) -> DataFrame:
     ``complete`` is stricter: every day of the calendar month and none from outside it.
     """
     counted_day = F.when(is_well_formed(), F.to_date("time0")).alias("day")
-    is_real_month = "file_month BETWEEN 1 AND 12"
+    is_real_month = F.col("file_month").between(1, 12)
     # The calendar repeats every 400 years, which keeps even an absurd year a valid date.
-    first_day = "make_date(2000 + pmod(file_year, 400), file_month, 1)"
+    first_day = F.expr("make_date(2000 + pmod(file_year, 400), file_month, 1)")
     return (
         slices.select(*FILE_MONTH, F.col("var_name").alias("delivered"), counted_day)
         .distinct()
@@ -75,9 +75,9 @@ def month_completeness(slices: DataFrame) -> DataFrame:
         .withColumn("day", F.expr("if(delivered = var_name, day, NULL)"))
         .groupBy(*FILE_MONTH, "var_name")
         .agg(
-            F.expr("int(count(day)) AS day_count"),
-            F.expr(f"int(count_if(NOT {_in_file_month('day')})) AS stray_days"),
-            F.expr(f"if({is_real_month}, day(last_day({first_day})), 0) AS month_days"),
+            F.count("day").cast("int").alias("day_count"),
+            F.count_if(~_in_file_month("day")).cast("int").alias("stray_days"),
+            F.when(is_real_month, F.day(F.last_day(first_day))).otherwise(0).alias("month_days"),
         )
         .selectExpr(
             *FILE_MONTH,
@@ -111,31 +111,36 @@ def area_coverage(slices: DataFrame, areas: DataFrame) -> DataFrame:
         slices.where(is_variable() & is_well_formed())
         .groupBy("var_name", "lats", "lons")
         .count()
-        .selectExpr("var_name", "count", "lons", "explode(lats) AS lat")
-        .selectExpr("var_name", "count", "lat", "explode(lons) AS lon")
+        .withColumn("lat", F.explode("lats"))
+        .withColumn("lon", F.explode("lons"))
         .groupBy("var_name", *POINT)
-        .agg(F.expr("sum(count) AS cells"))
+        .agg(F.sum("count").alias("cells"))
     )
-    extremes = {f"{end}_{axis}": f"{end}({axis})" for axis in POINT for end in ("min", "max")}
+    extremes = {
+        "min_lat": F.min("lat"),
+        "max_lat": F.max("lat"),
+        "min_lon": F.min("lon"),
+        "max_lon": F.max("lon"),
+    }
     covered = (
         in_areas(points, areas)
         .groupBy("area_id", "var_name")
         .agg(
-            F.expr("sum(cells) AS cells"),
-            F.expr("count(*) AS points"),
-            *(F.expr(f"{extreme} AS {name}") for name, extreme in extremes.items()),
+            F.sum("cells").alias("cells"),
+            F.count("*").alias("points"),
+            *(extreme.alias(name) for name, extreme in extremes.items()),
         )
     )
-    at_edges = " AND ".join(f"{name} = {bound}" for name, bound in zip(extremes, BOUNDS))
+    at_edges = F.isnotnull("points") & (F.array(*extremes) == F.array(*BOUNDS))
     return (
         areas.select("area_id", *BOUNDS, each_variable())
         .join(covered, ["area_id", "var_name"], "left")
-        .selectExpr(
+        .select(
             "area_id",
             "var_name",
-            "coalesce(cells, 0) AS cell_count",
-            "coalesce(points, 0) AS point_count",
+            F.coalesce("cells", F.lit(0)).alias("cell_count"),
+            F.coalesce("points", F.lit(0)).alias("point_count"),
             *extremes,
-            f"({at_edges}) IS TRUE AS reaches_edges",
+            at_edges.alias("reaches_edges"),
         )
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.times import (
@@ -53,7 +53,7 @@ def key_violations(readings: DataFrame) -> DataFrame:
     return (
         missing_as_null(readings, "lat", "lon", "reading")
         .groupBy("var_name", *CELL)
-        .agg(F.expr("count(*) AS row_count"), F.expr("count(DISTINCT reading) AS value_count"))
+        .agg(F.count("*").alias("row_count"), F.count_distinct("reading").alias("value_count"))
         .where(null_key | (F.col("row_count") > 1))
         .withColumn("problem", problem.otherwise("repeat"))
     )
@@ -78,9 +78,9 @@ def with_destination(
 def count_destinations(routed: DataFrame) -> DataFrame:
     """Rows and their span of time per variable and destination."""
     return routed.groupBy("var_name", "destination").agg(
-        F.expr("count(*) AS row_count"),
-        F.expr("min(time0) AS first_time"),
-        F.expr("max(time0) AS last_time"),
+        F.count("*").alias("row_count"),
+        F.min("time0").alias("first_time"),
+        F.max("time0").alias("last_time"),
     )
 
 
@@ -91,10 +91,10 @@ def rows_per_day(readings: DataFrame) -> DataFrame:
         .where("time0 IS NOT NULL")
         .groupBy("var_name", obs_date("time0"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("count(DISTINCT time0) AS label_count"),
-            F.expr("min(time0) AS first_time"),
-            F.expr("max(time0) AS last_time"),
+            F.count("*").alias("row_count"),
+            F.count_distinct("time0").alias("label_count"),
+            F.min("time0").alias("first_time"),
+            F.max("time0").alias("last_time"),
         )
     )
 
@@ -119,27 +119,31 @@ def suspect_readings(readings: DataFrame) -> DataFrame:
         .withColumn("kelvin", F.col("reading") + FREEZING_POINT)
         .groupBy("var_name", F.to_date("loaded_at").alias("delivered_on"), problem.alias("problem"))
         .agg(
-            F.expr("count(*) AS row_count"),
-            F.expr("min(reading) AS min_reading"),
-            F.expr("max(reading) AS max_reading"),
+            F.count("*").alias("row_count"),
+            F.min("reading").alias("min_reading"),
+            F.max("reading").alias("max_reading"),
         )
     )
 
 
 def join_loss(readings: DataFrame) -> DataFrame:
     """Per day and variable, the cells that assembly drops for lack of that variable."""
-    complete, bit = variable_mask(), "shiftleft(1, var_no)"
+
+    def cells_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("cells")).otherwise(0))
+
+    lacking, this_variable = variable_mask() - F.col("delivered"), F.expr("shiftleft(1, var_no)")
     return (
         align(usable(readings))
         .groupBy(obs_date("time0"), "delivered")
-        .agg(F.expr("count(*) AS cells"))
+        .agg(F.count("*").alias("cells"))
         .select("*", each_variable())
         .groupBy("obs_date", "var_name")
         .agg(
-            F.expr("sum(cells) AS cell_count"),
-            F.expr(f"sum(if(delivered = {complete}, cells, 0)) AS complete_count"),
-            F.expr(f"sum(if(delivered & {bit} = 0, cells, 0)) AS lacking_count"),
-            F.expr(f"sum(if(delivered = {complete} - {bit}, cells, 0)) AS only_lacking_count"),
+            F.sum("cells").alias("cell_count"),
+            cells_where(lacking == 0).alias("complete_count"),
+            cells_where(lacking.bitwiseAND(this_variable) != 0).alias("lacking_count"),
+            cells_where(lacking == this_variable).alias("only_lacking_count"),
         )
     )
 
@@ -151,7 +155,7 @@ def revision_diff(readings: DataFrame, facts: DataFrame) -> DataFrame:
     """
     deliveries = usable(readings).where("reading IS NOT NULL")
     delivered = LATEST.readings(LATEST.settle(LATEST.spread(deliveries)))
-    stored = facts.selectExpr(*FACT_KEY, f"struct({', '.join(VARIABLES)}) AS fact")
+    stored = facts.select(*FACT_KEY, F.struct(*VARIABLES).alias("fact"))
     compared = (
         delivered.withColumnRenamed("time0", "ts")
         .join(stored, list(FACT_KEY), "left")
@@ -167,11 +171,11 @@ def revision_diff(readings: DataFrame, facts: DataFrame) -> DataFrame:
         .withColumn("change", present("change"))
         .groupBy("var_name", "obs_date")
         .agg(
-            F.expr("count_if(is_new) AS new_count"),
+            F.count_if("is_new").alias("new_count"),
             F.expr("count_if(NOT is_new AND change IS NULL) AS filled_count"),
             F.expr("count_if(change = 0) AS same_count"),
             F.expr("count_if(change != 0) AS changed_count"),
-            F.expr("avg(change) AS mean_change"),
+            F.avg("change").alias("mean_change"),
             F.expr("max(abs(change)) AS max_abs_change"),
         )
     )

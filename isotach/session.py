@@ -15,6 +15,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Packed grids grow tenfold when they are flattened, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
     # A task keeps a file open for every variable instead of sorting its rows by variable.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Every month and every batch runs the same few hundred pieces of generated code.

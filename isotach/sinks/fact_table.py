@@ -27,7 +27,7 @@ from isotach.model import (
     StorageRange,
 )
 from isotach.operators.keys import one_row_per_key
-from isotach.operators.periods import touched_months
+from isotach.operators.periods import distinct_periods, touched_months
 from isotach.sinks.versioned import VersionedTable
 from isotach.workspace import cached, side_by_side
 
@@ -104,28 +104,30 @@ class FactTable:
             self.files.append(self._laid_out(facts.withColumn("outcome", F.lit(KEPT))), based_on=0)
 
     def insert(
-        self, rows: DataFrame, *, unique_keys: bool = False, months: Iterable[date] | None = None
+        self, rows: DataFrame, *, unique_keys: bool = False, possible_keys: DataFrame | None = None
     ) -> Insert:
         """Add the rows whose key the table lacks. An existing row always wins.
 
         Rows with a missing key or a time in no storage range go to :meth:`rejected`. Repeats of
         a key collapse to one row; ``unique_keys`` saves that shuffle where there can be none.
-        A caller that knows all ``months`` in which the rows can fall saves a pass over them.
+        A first pass finds the months to look up. Where the rows are costly to compute, it can
+        read ``possible_keys`` instead, which must include all of theirs.
         """
-        version = self.files.version()
-        stored = self.read(touched_months(rows, "ts") if months is None else months)
-        batch = rows if unique_keys else one_row_per_key(rows, FACT_KEY)
         has_key = F.isnotnull("ts") & is_present(*POINT)
         reason = F.when(has_key, F.when(~self.takes("ts"), UNROUTED)).otherwise(NULL_KEY)
-        absent = (
-            batch.where(reason.isNull())
-            .join(stored, list(FACT_KEY), "left_anti")
-            .withColumn("outcome", F.lit(INSERTED))
+        keys = rows if possible_keys is None else possible_keys
+        months = distinct_periods(keys, F.when(reason.isNull(), month_of("ts")))
+
+        version = self.files.version()
+        batch = (rows if unique_keys else one_row_per_key(rows, FACT_KEY)).withColumns(
+            {"reason": reason, "outcome": F.lit(INSERTED)}
         )
+        absent = batch.where("reason IS NULL").join(self.read(months), list(FACT_KEY), "left_anti")
+        refused = batch.where("reason IS NOT NULL").hint("rebalance")
         added, rejected_count = side_by_side(
             rows.sparkSession,
             lambda: self.files.append(self._laid_out(absent), based_on=version),
-            lambda: self._reject(batch.where(reason.isNotNull()).withColumn("reason", reason)),
+            lambda: self._rejected.append(refused).count() if None in months else 0,
         )
         return Insert(added.selectExpr(*FACT_COLUMNS), rejected_count)
 
@@ -143,11 +145,6 @@ class FactTable:
         version = self.files.version()
         self.files.replace_partitions(self._laid_out(self.read(months, LINEAGE)), based_on=version)
 
-    def _reject(self, rows: DataFrame) -> int:
-        if count := rows.count():
-            self._rejected.append(rows.hint("rebalance"))
-        return count
-
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather rows into evenly sized files, sorted by key so that readers can skip pages.
 

@@ -51,7 +51,8 @@ class VersionedTable:
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
-        self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = declared and declared.toNullable()
         self._partition_by = tuple(partition_by)
         self.path = self._folder.path
 
@@ -72,6 +73,11 @@ class VersionedTable:
         wanted = [{f"{key}={value}" for value in values} for key, values in only.items()]
         return self._scan(self._live_folders(wanted))
 
+    def tagged(self, tag: str) -> DataFrame | None:
+        """The rows of the write that carried ``tag``, or None if there was none."""
+        versions = [commit.version for commit in self._commits() if commit.tag == tag]
+        return self._scan([f"version={versions[0]}"]) if versions else None
+
     def append(self, rows: DataFrame, tag: str = "", based_on: int | None = None) -> DataFrame:
         """Add rows."""
         return self._write(rows, _APPEND, tag, based_on)
@@ -115,13 +121,12 @@ class VersionedTable:
     ) -> DataFrame:
         if not _TAG.fullmatch(tag):
             raise ValueError(f"tag {tag!r} may only hold letters, digits, '_', '.' and '-'")
-        for commit in self._commits() if tag else ():
-            if commit.tag == tag:
-                return self._scan([f"version={commit.version}"])
+        if tag and (written_before := self.tagged(tag)) is not None:
+            return written_before
 
         version = max(map(_number, self._folder.glob("version=*")), default=0) + 1
         name = f"version={version}"
-        writer = parquet_writer(rows.to(self._schema.toNullable()))
+        writer = parquet_writer(rows.to(self._schema))
         writer.partitionBy(*self._partition_by).save(self._folder / name)
         for partition in emptied:
             self._folder.make(f"{name}/{partition}")
@@ -169,8 +174,7 @@ class VersionedTable:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return reader.parquet(*paths).drop("version")
         if not folders:
-            blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) {f.name}" for f in self._schema]
-            return self._spark.range(0).selectExpr(*blanks).limit(0)
+            return self._spark.range(0).drop("id").to(self._schema).limit(0)
         return reader.schema(self._schema).parquet(*paths).selectExpr(*self._schema.names)
 
 

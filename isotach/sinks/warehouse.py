@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotach.model import CELL_SCHEMA, STORAGE_RANGES, StorageRange
+from isotach.model import CELL_SCHEMA, STORAGE_RANGES, VARIABLES, StorageRange
 from isotach.sinks.fact_table import FactTable
 from isotach.sinks.versioned import VersionedTable
 from isotach.workspace import scratch_folder
@@ -75,6 +75,16 @@ class Warehouse:
         """A table that has been written, such as ``logs/runs``, with the schema of its files."""
         return VersionedTable(self.spark, self.path(name)).read()
 
+    def create_views(self) -> None:
+        """Open the tables to Spark SQL as they are now: ``facts`` and ``staging_<variable>``.
+
+        A staging view has ``lat``, ``lon``, ``time0`` and a column named for its variable.
+        """
+        self.facts.read().createOrReplaceTempView("facts")
+        for name in VARIABLES:
+            cells = self.staging.read(var_name=[name]).drop("var_name")
+            cells.withColumnRenamed("reading", name).createOrReplaceTempView(f"staging_{name}")
+
     def _record(self, name: str, rows: DataFrame) -> DataFrame:
         stamped = rows.selectExpr("*", "current_timestamp() AS recorded_at")
         return self.table(name, stamped.schema).append(stamped).drop("recorded_at")

@@ -14,19 +14,16 @@ from isotach.workspace import Folder
 NULL_MARK = r"\N"
 FIELD_TYPES = {"lat": "double", "lon": "double", "time0": "timestamp_ntz", "reading": "float"}
 
+_NUMERIC = ("lat", "lon", "reading")
 _NUMBER = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 _TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def write_bulk_text(cells: DataFrame, folder: str) -> None:
     """Export cells to a new folder. Every digit is kept; missing values are written as nulls."""
-    fields = ", ".join(f"coalesce(string({name}), r'{NULL_MARK}')" for name in FIELD_TYPES)
-    (
-        missing_as_null(cells, "lat", "lon", "reading")
-        .selectExpr("var_name", rf"concat_ws('\t', {fields}) AS line")
-        .write.partitionBy("var_name")
-        .text(folder)
-    )
+    fields = [F.coalesce(F.col(name).cast("string"), F.lit(NULL_MARK)) for name in FIELD_TYPES]
+    lines = missing_as_null(cells, *_NUMERIC).select("var_name", F.concat_ws("\t", *fields))
+    lines.write.partitionBy("var_name").text(folder)
 
 
 def read_bulk_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +59,7 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     splits_so_far = Window.partitionBy("path").orderBy("split_start")
     shifts = (
         lines.groupBy("path", "split_start")
-        .agg(F.expr("count(*) AS length"), F.expr("max(serial) AS last_serial"))
+        .agg(F.count("*").alias("length"), F.max("serial").alias("last_serial"))
         .withColumn("shift", F.sum("length").over(splits_so_far) - F.col("last_serial"))
         .drop("length", "last_serial")
     )
@@ -73,18 +70,6 @@ def with_line_numbers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _parsed(name: str) -> Column:
-    pattern = _TIME if name == "time0" else _NUMBER
-    text = f"fields.{name}"
-    return F.expr(f"if({text} RLIKE r'{pattern}', try_cast({text} AS {FIELD_TYPES[name]}), NULL)")
-
-
-def _is_bad(name: str) -> str:
-    absent = (NULL_MARK, "", "NaN") if name == "reading" else (NULL_MARK,)
-    marks = ", ".join(f"r'{mark}'" for mark in absent)
-    return f"{name} IS NULL AND fields.{name} NOT IN ({marks})"
-
-
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add the four typed fields of ``line_text`` and a ``problem``, null for a good line.
 
@@ -92,15 +77,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     not plainly a number or a time, such as a decimal comma or quotes, rejects the line rather
     than being guessed at. A rejected line has null in all four fields.
     """
-    fields = ", ".join(f"trim(get(parts, {i})) AS {name}" for i, name in enumerate(FIELD_TYPES))
-    bad_fields = " ".join(f"WHEN {_is_bad(name)} THEN 'bad {name}'" for name in FIELD_TYPES)
-    problem = f"CASE WHEN size(parts) != {len(FIELD_TYPES)} THEN 'not four fields' {bad_fields} END"
+    texts = {f"{name}_text": F.trim(F.get("parts", i)) for i, name in enumerate(FIELD_TYPES)}
+    problem = F.when(F.size("parts") != len(FIELD_TYPES), "not four fields")
+    for name in FIELD_TYPES:
+        problem = problem.when(F.isnull(name) & ~_is_marked_absent(name), f"bad {name}")
     return (
         lines.withColumn("parts", F.split(F.regexp_replace("line_text", r"\r\z", ""), "\t"))
-        .withColumn("fields", F.expr(f"struct({fields})"))
+        .withColumns(texts)
         .withColumns({name: _parsed(name) for name in FIELD_TYPES})
-        .transform(missing_as_null, "lat", "lon", "reading")
-        .withColumn("problem", F.expr(problem))
-        .withColumns({name: F.expr(f"if(problem IS NULL, {name}, NULL)") for name in FIELD_TYPES})
-        .drop("parts", "fields")
+        .transform(missing_as_null, *_NUMERIC)
+        .withColumn("problem", problem)
+        .withColumns({name: F.when(F.isnull("problem"), F.col(name)) for name in FIELD_TYPES})
+        .drop("parts", *texts)
     )
+
+
+def _parsed(name: str) -> Column:
+    text = F.col(f"{name}_text")
+    is_plain = text.rlike(_NUMBER if name in _NUMERIC else _TIME)
+    return F.when(is_plain, text.try_cast(FIELD_TYPES[name]))
+
+
+def _is_marked_absent(name: str) -> Column:
+    return F.col(f"{name}_text").isin([NULL_MARK, "", "NaN"] if name == "reading" else [NULL_MARK])

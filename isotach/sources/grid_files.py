@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from isotach.model import Box
 from isotach.sources.netcdf import GridFile, UnreadableFile
@@ -23,11 +24,7 @@ from isotach.sources.netcdf import GridFile, UnreadableFile
 BYTES_PER_TASK = 64 * 2**20
 
 _CELLS_PER_BATCH = 4_000_000
-_SCHEMA = (
-    "path string, problem string, var_name string, time0 timestamp_ntz, "
-    "lats array<double>, lons array<double>, cells array<float>"
-)
-_ARROW_SCHEMA = pa.schema(
+_SCHEMA = pa.schema(
     {
         "path": pa.string(),
         "problem": pa.string(),
@@ -65,7 +62,8 @@ class GridFiles:
             .repartition(self._files.sparkSession.sparkContext.defaultParallelism)
         )
         tasks = whole.unionByName(shared, allowMissingColumns=True)
-        return tasks.mapInArrow(partial(_decode, box=box), _SCHEMA)
+        schema = from_arrow_schema(_SCHEMA, prefer_timestamp_ntz=True)
+        return tasks.mapInArrow(partial(_decode, box=box), schema)
 
     def empty(self) -> DataFrame:
         """The ``path`` and ``problem`` of files without any bytes, which a scan passes over."""
@@ -86,9 +84,9 @@ def _decode(batches: Iterator[pa.RecordBatch], box: Box) -> Iterator[pa.RecordBa
                 rows.append(row)
                 cell_count += len(row.get("cells", ()))
                 if cell_count >= _CELLS_PER_BATCH:
-                    yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+                    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
                     rows, cell_count = [], 0
-    yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+    yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
 
 def _slice_rows(

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.times import month_of, on_whole_hour
@@ -47,10 +47,10 @@ def month_objects(listing: DataFrame) -> DataFrame:
 
     Keys must match exactly; temporary uploads, other variables and padded months are dropped.
     """
-    parts = "split(object_key, '/', 3)"
-    return listing.where(F.col("object_key").rlike(_KEY)).selectExpr(
-        f"try_cast(concat_ws('-', slice({parts}, 1, 2)) AS date) AS month",
-        f"get({parts}, 2) AS object_name",
+    parts = F.split("object_key", "/", limit=3)
+    return listing.where(F.col("object_key").rlike(_KEY)).select(
+        F.concat_ws("-", F.slice(parts, 1, 2)).try_cast("date").alias("month"),
+        F.get(parts, 2).alias("object_name"),
         "size_bytes",
         "modified_at",
     )
@@ -61,29 +61,29 @@ def availability(listing: DataFrame, first_run: date, last_run: date) -> DataFra
     runs = listing.sparkSession.sql(
         "SELECT explode(sequence(:first, :last, INTERVAL 1 MONTH)) AS run_date",
         args={"first": first_run, "last": last_run},
-    ).withColumn("month", month_of("add_months(run_date, -1)"))
+    )
+    data_bytes = F.sum(F.when(F.col("object_name") != MARKER, F.col("size_bytes")))
     listed = (
         month_objects(listing)
         .groupBy("month")
-        .agg(
-            F.expr("collect_set(object_name) AS found"),
-            F.expr(f"sum(size_bytes) FILTER (WHERE object_name != '{MARKER}') AS data_bytes"),
-        )
-    )
-    absent = ", ".join(
-        f"if(array_contains(found, '{DATA_FILES[variable]}'), NULL, '{variable}')"
-        for variable in sorted(VARIABLES)
+        .agg(F.collect_set("object_name").alias("found"), data_bytes.alias("data_bytes"))
     )
+
+    def is_listed(name: str) -> Column:
+        return F.array_contains("found", name).eqNullSafe(True)
+
+    absent = (F.when(~is_listed(DATA_FILES[name]), name) for name in sorted(VARIABLES))
     return (
-        runs.join(listed, "month", "left")
-        .withColumn("absent", F.expr(f"array_compact(array({absent}))"))
-        .selectExpr(
+        runs.withColumn("month", F.trunc(F.add_months("run_date", -1), "month"))
+        .join(listed, "month", "left")
+        .withColumn("absent", F.array_compact(F.array(*absent)))
+        .select(
             "run_date",
-            f"concat_ws('/', year(month), month(month), '{MARKER}') AS marker_key",
-            f"array_contains(found, '{MARKER}') IS TRUE AS available",
-            f"{len(VARIABLES)} - size(absent) AS files_found",
-            "coalesce(data_bytes, 0) AS total_bytes",
-            "array_join(absent, ',') AS missing_variables",
+            F.concat_ws("/", F.year("month"), F.month("month"), F.lit(MARKER)).alias("marker_key"),
+            is_listed(MARKER).alias("available"),
+            (len(VARIABLES) - F.size("absent")).alias("files_found"),
+            F.coalesce("data_bytes", F.lit(0)).alias("total_bytes"),
+            F.array_join("absent", ",").alias("missing_variables"),
         )
     )
 
@@ -96,7 +96,7 @@ def backlog(listing: DataFrame, facts: DataFrame) -> DataFrame:
     hours = facts.select("ts").distinct().select(month, on_whole_hour("ts").alias("is_hour"))
     markers = (
         month_objects(listing)
-        .where(f"object_name = '{MARKER}'")
+        .where(F.col("object_name") == MARKER)
         .selectExpr("month", "true AS is_marker")
     )
     return (
@@ -105,9 +105,9 @@ def backlog(listing: DataFrame, facts: DataFrame) -> DataFrame:
         .groupBy("month")
         .agg(
             F.expr("count(is_marker) > 0 AS published"),
-            F.expr("coalesce(sum(point_rows), 0) AS row_count"),
-            F.expr("count(point_rows) AS point_count"),
-            F.expr("int(count_if(is_hour)) AS hours_loaded"),
+            F.coalesce(F.sum("point_rows"), F.lit(0)).alias("row_count"),
+            F.count("point_rows").alias("point_count"),
+            F.count_if("is_hour").cast("int").alias("hours_loaded"),
             F.expr("24 * day(last_day(month)) AS hours_expected"),
         )
         .selectExpr(

@@ -47,11 +47,11 @@ class SliceStaging(StreamJob):
             self.cells.read()
             .groupBy("var_name", obs_date("time0"))
             .agg(
-                F.expr("count(*) AS cell_count"),
-                F.expr("count_if(reading IS NULL) AS missing_count"),
-                F.expr("min(reading) AS min_value"),
-                F.expr("max(reading) AS max_value"),
-                F.expr("avg(reading) AS mean_value"),
+                F.count("*").alias("cell_count"),
+                F.count_if(F.isnull("reading")).alias("missing_count"),
+                F.min("reading").alias("min_value"),
+                F.max("reading").alias("max_value"),
+                F.avg("reading").alias("mean_value"),
             )
         )
 
@@ -77,15 +77,13 @@ class FactLoad(StreamJob):
         if self.waiting.last_tag() == tag:
             return
         facts, weeks = self.warehouse.facts, touched_weeks(batch, "time0")
-        months = months_of_weeks(weeks)
-        stored = facts.read(months).withColumnRenamed("ts", "time0")
+        stored = facts.read(months_of_weeks(weeks)).withColumnRenamed("ts", "time0")
         deliveries = FIRST.spread(batch).unionByName(self.waiting.read(week=weeks).drop("week"))
         last_arrival = F.greatest(*(f"{name}.loaded_at" for name in VARIABLES))
 
         with cached(FIRST.settle(deliveries)) as cells:
             complete = cells.where(FIRST.is_complete()).withColumn("completed_at", last_arrival)
-            rows = readings.as_facts(FIRST.readings(complete))
-            facts.insert(rows, unique_keys=True, months=months)
+            facts.insert(readings.as_facts(FIRST.readings(complete)), unique_keys=True)
             incomplete = cells.where(~FIRST.is_complete()).join(stored, list(CELL), "left_anti")
             by_week = incomplete.withColumn("week", week_of("time0")).hint("rebalance", "week")
             self.waiting.replace_partitions(by_week, tag, even_if_empty=weeks)

@@ -38,11 +38,12 @@ class MonthReadiness(StreamJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # One term per object: the sum is null until all have come, and a relisted one counts once.
-        sizes = " + ".join(f"max(if(object_name = '{o}', size_bytes, NULL))" for o in MONTH_OBJECTS)
+        name, size = F.col("object_name"), F.col("size_bytes")
+        total_bytes = sum(F.max(F.when(name == expected, size)) for expected in MONTH_OBJECTS)
         return (
             month_objects(stream.where("size_bytes > 0"))
             .groupBy("month")
-            .agg(F.expr("max(modified_at) AS ready_at"), F.expr(f"{sizes} AS total_bytes"))
+            .agg(F.max("modified_at").alias("ready_at"), total_bytes.alias("total_bytes"))
             .where("total_bytes IS NOT NULL")
             .selectExpr(
                 "year(month) AS file_year",
@@ -86,10 +87,10 @@ class DailyQuality(StreamJob):
             .where("time0 IS NOT NULL")
             .groupBy("var_name", obs_date("time0"))
             .agg(
-                F.expr("count(*) AS row_count"),
-                F.expr("count_if(reading IS NULL) AS missing_count"),
+                F.count("*").alias("row_count"),
+                F.count_if(F.isnull("reading")).alias("missing_count"),
                 F.count_if(delivered_late(DELIVERY_GRACE_DAYS)).alias("late_count"),
-                *(F.expr(f"{check.statistic} AS {check.name}") for check in self._extent),
+                *(F.expr(check.statistic).alias(check.name) for check in self._extent),
             )
             .selectExpr("*", f"({at_edges}) IS TRUE AS extent_ok")
         )

@@ -3,13 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from isotach.operators.periods import even_spans
+from isotach.loading.backlog import BATCH_FOLDERS, write_batches
 from isotach.streaming.job import StreamJob
-from isotach.workspace import Folder, parquet_writer
-
-_FEWEST_ROWS_PER_FILE = 20_000
+from isotach.workspace import Folder
 
 
 def replay(job: StreamJob, archive: DataFrame, order_by: str, batches: int = 3) -> DataFrame:
@@ -22,22 +19,12 @@ def replay(job: StreamJob, archive: DataFrame, order_by: str, batches: int = 3)
     folder = Folder(job.warehouse.spark, job.path("replay"))
     if not folder.holds("waiting"):
         attempt = f"cutting-{len(folder.glob('cutting-*'))}"
-        _write_batches(archive, order_by, batches, folder / attempt)
+        write_batches(archive, order_by, batches, folder / attempt)
         folder.make("inbox")
         folder.move(attempt, "waiting")
     elif folder.glob("inbox/*"):
         job.drain(folder / "inbox")
-    for batch in folder.glob("waiting/first_day=*"):
+    for batch in folder.glob(f"waiting/{BATCH_FOLDERS}"):
         folder.move(batch, f"inbox/{batch.partition('=')[2]}")
         job.drain(folder / "inbox")
     return job.result()
-
-
-def _write_batches(archive: DataFrame, order_by: str, batches: int, path: str) -> None:
-    """Write a folder per batch, in enough files for all cores to share in reading it."""
-    spans = even_spans(archive, order_by, batches)
-    first_days = [F.when(span.holds(order_by), span.first.isoformat()) for span in spans]
-    cores = archive.sparkSession.sparkContext.defaultParallelism
-    rows_per_file = max([_FEWEST_ROWS_PER_FILE, *(span.row_count // cores + 1 for span in spans)])
-    writer = parquet_writer(archive.withColumn("first_day", F.coalesce(*first_days, F.lit("none"))))
-    writer.partitionBy("first_day").option("maxRecordsPerFile", rows_per_file).save(path)

@@ -37,7 +37,7 @@ class StrongWindEpisodes(StreamJob):
     ) -> None:
         super().__init__(warehouse)
         self._min_speed = min_speed
-        self._episodes = Runs(totals={"speed": "max"}, step=max_lull)
+        self._episodes = Runs(totals={"speed": F.max}, step=max_lull)
         self._first = FIRST.only(U_100M, V_100M)
         self._components = CellLedger(
             warehouse.spark, self.path("components"), self._first.schema, self._first.settle
@@ -126,9 +126,9 @@ class DailyClose(StreamJob):
             .unionByName(late, allowMissingColumns=True)
             .groupBy(*self._DAY_KEY)
             .agg(
-                F.expr("coalesce(max(value_count), 0) AS value_count"),
-                F.expr("max(mean_value) AS mean_value"),
-                F.expr("coalesce(max(count), 0) AS late_rows"),
+                F.coalesce(F.max("value_count"), F.lit(0)).alias("value_count"),
+                F.max("mean_value").alias("mean_value"),
+                F.coalesce(F.max("count"), F.lit(0)).alias("late_rows"),
             )
         )
 
@@ -137,7 +137,7 @@ class DailyClose(StreamJob):
         return (
             by_variable(LATEST.readings(counting), CELL)
             .groupBy("var_name", *POINT, obs_date("time0"))
-            .agg(F.expr("count(*) AS value_count"), F.expr("avg(reading) AS mean_value"))
+            .agg(F.count("*").alias("value_count"), F.avg("reading").alias("mean_value"))
         )
 
 
@@ -168,9 +168,9 @@ class TemperatureAlerts(StreamJob):
             known_measures(facts, temp=TEMPERATURE)
             .groupBy(*POINT, cal_month())
             .agg(
-                F.expr("count(*) AS value_count"),
-                F.expr("avg(temp) AS mean"),
-                F.expr("stddev_samp(temp) AS deviation"),
+                F.count("*").alias("value_count"),
+                F.avg("temp").alias("mean"),
+                F.stddev_samp("temp").alias("deviation"),
             )
             .where((F.col("value_count") >= min_values) & (F.col("deviation") >= 1e-6))
         )

@@ -104,7 +104,7 @@ def store(rows: DataFrame, label: str) -> Stored:
     spark = rows.sparkSession
     path = scratch_folder(spark, label)
     written = Observation()
-    parquet_writer(rows.observe(written, F.expr("count(*) AS rows"))).mode("append").save(path)
+    parquet_writer(rows.observe(written, F.count("*").alias("rows"))).mode("append").save(path)
     return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
 
 

@@ -13,7 +13,17 @@ from isotach.analytics.monthly_summary import MonthlyWindSummary
 from isotach.functions.values import missing_as_null
 from isotach.loading import layouts
 from isotach.loading.daily import apply_deliveries
-from isotach.model import MEASURES, PRESSURE, SPEED_10M, SPEED_100M, U_10M, V_10M, VARIABLES
+from isotach.model import (
+    MEASURES,
+    PRESSURE,
+    SPEED_10M,
+    SPEED_100M,
+    U_10M,
+    V_10M,
+    VARIABLES,
+    FileMonth,
+)
+from isotach.plans import live
 from isotach.plans.loads import warehouse_with_facts
 from isotach.plans.sql import statements
 from isotach.sources.tables import STAGED_READINGS
@@ -57,6 +67,14 @@ def test_an_incomplete_cell_waits_and_a_stopped_batch_can_be_rerun(spark, wareho
     assert warehouse.facts.files.version() == version
 
 
+def test_a_days_folder_is_upserted_and_its_month_compacted(spark, warehouse, tmp_path):
+    rows = [*whole_cell(START, hour(30)), (PRESSURE, NAN, 100, START, 1, hour(30))]
+    deliveries(spark, rows).write.parquet(str(tmp_path / "day"))
+    refused = live.upsert_deliveries(spark, str(tmp_path / "day"), warehouse.root)
+    assert tuples(refused, "reason") == [("null_key",)]
+    assert tuples(live.compact_facts(spark, warehouse.root, FileMonth(2020, 9)), "ts") == [(START,)]
+
+
 def test_upserts_in_any_order_give_the_same_table(spark, data_dirs):
     data = data_dirs["awkward"]
     warehouse, staged = warehouse_with_facts(spark, data, None), STAGED_READINGS.read(spark, data)

@@ -14,7 +14,7 @@ from isotach.loading.monthly import LoadFailure, LoadSettings, MonthlyLoad, mont
 from isotach.loading.publishers import FileStore, SliceArchive
 from isotach.loading.staging import stage_slices
 from isotach.model import SNOW_DENSITY, SPEED_100M, TEMPERATURE, VARIABLES, Box, FileMonth
-from isotach.plans.live import load_from_store
+from isotach.plans.live import load_from_store, query_warehouse
 from isotach.sources.tables import SOURCE_OBJECTS
 from tests.builders import START, facts, frame, grid_file, slices, tuples
 
@@ -70,6 +70,10 @@ def test_a_month_goes_from_the_publishers_files_into_the_fact_table(spark, wareh
     logged = [warehouse.read(f"logs/{log}") for log in ("staging_checks", "fact_checks", "runs")]
     assert [log.where(log.run_id == first.run_id).count() for log in logged] == [48, 5, 1]
 
+    statement = f"""SELECT count(*) FROM facts JOIN staging_{TEMPERATURE}
+                    USING (lat, lon, {TEMPERATURE}) WHERE ts = time0"""
+    assert tuples(query_warehouse(spark, warehouse.root, statement)) == [(OCTOBER_CELLS - 1,)]
+
 
 def test_a_catch_up_goes_past_bad_months_and_fails_at_the_end(spark, warehouse, tmp_path):
     publish(tmp_path, FileMonth(2020, 9), variables=[])
@@ -143,6 +147,17 @@ def test_a_restart_keeps_only_its_own_staging(spark, warehouse, monkeypatch, sta
     assert tuples(warehouse.facts.read(), TEMPERATURE) == [(3,)] * OCTOBER_CELLS
 
 
+def test_a_run_inserts_the_cells_that_it_checked_even_if_another_run_stages(spark, warehouse):
+    own, other = (archive(spark, month_slices(value=value)) for value in (3, 9))
+
+    def stage_and_be_overtaken(warehouse, month, box, tag):
+        own.stage(warehouse, month, box, tag)
+        other.stage(warehouse, month, box, "another-run")
+
+    MonthlyLoad(warehouse, Mock(stage=stage_and_be_overtaken), SETTINGS).run(RUN_DATE)
+    assert tuples(warehouse.facts.read(), TEMPERATURE) == [(3,)] * OCTOBER_CELLS
+
+
 def test_staging_replaces_whole_variables_and_reports_malformed_slices(spark, warehouse):
     november = FileMonth(2020, 11)
     malformed = (2020, 11, SNOW_DENSITY, START, LATS, LONS, [1.0])

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 import random
 from collections import defaultdict
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from functools import reduce
 
 import numpy as np
@@ -18,6 +18,7 @@ from isotach.operators import grid, keys, periods, readings, series
 from isotach.operators.deliveries import FIRST, LATEST
 from isotach.operators.neighbours import SURROUNDING, gather_neighbours, pairs_within
 from isotach.operators.ranks import order_statistics
+from isotach.quality.hour_gaps import hour_gaps
 from tests.builders import (
     INF,
     NAN,
@@ -135,9 +136,9 @@ def test_a_broken_primary_key_is_refused(spark, rows):
 
 
 def test_a_salted_join_shares_a_crowded_key_among_tasks_and_loses_nothing(spark):
-    hours = frame(spark, "k int, ts timestamp_ntz", [(n % 2, hour(n)) for n in range(400)])
-    users = frame(spark, "k int, user int", [(1, user) for user in range(10)] + [(3, 0)])
-    joined = keys.salted_join(hours, users, ["k"])
+    hours = frame(spark, "k int, ts timestamp_ntz", [(n % 2, hour(n)) for n in range(40)])
+    users = frame(spark, "k int, user int", [(1, user) for user in range(60)] + [(3, 0)])
+    joined = keys.salted_join(hours, users, ["k"], users_per_salt=4)
     assert tuples(joined) == tuples(hours.join(users, "k"))
     per_task = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(per_task) < sum(per_task) / 2
@@ -185,18 +186,30 @@ def test_windows_see_across_the_edge_of_a_block(spark):
     assert tuples(found, "ts", "past", "ahead") == expected
 
 
-def test_runs_and_gaps_can_span_many_blocks(spark):
+def test_runs_can_span_many_blocks(spark):
     stretches = [(-9000, -8998), (-2, 2), (3, 7000), (7001, 7002), (90_000, 90_003)]
     hours = [hour(n, BLOCK_EDGE) for first, end in stretches for n in range(first, end)]
     rows = frame(spark, SERIES, [(ts, 0, 0, 1) for ts in hours])
-    runs = series.Runs(totals={"x": "sum"}).of_rows(rows, min_rows=3)
+    runs = series.Runs(totals={"x": F.sum}).of_rows(rows, min_rows=3)
     assert tuples(runs, "start_ts", "end_ts", "row_count", "x") == [
         (hour(first, BLOCK_EDGE), hour(end - 1, BLOCK_EDGE), end - first, end - first)
         for first, end in stretches
         if end - first >= 3
     ]
-    apart = [pair for pair in itertools.pairwise(hours) if pair[1] - pair[0] > timedelta(hours=1)]
-    assert tuples(series.gaps(rows), "previous_ts", "ts") == apart
+
+
+def test_gaps_are_found_at_every_place_in_a_word_of_hours(spark):
+    chance, epoch = random.Random(17), datetime(1970, 1, 1)
+    hours = [*range(-300, 300), *range(200_000, 200_200)]
+    held = {lon: [n for n in hours if chance.random() < lon / 10] for lon in (1, 5, 8)}
+    rows = [(hour(n, epoch), 0, lon) for lon in held for n in held[lon]] + [(hour(0.5), 0, 1)]
+    anywhere = set().union(*held.values())
+    assert tuples(hour_gaps(frame(spark, SERIES, rows)).drop("lat")) == [
+        (lon, hour(a + 1, epoch), hour(b - 1, epoch), b - a - 1, sum(a < n < b for n in anywhere))
+        for lon in held
+        for a, b in itertools.pairwise(held[lon])
+        if b - a > 1
+    ]
 
 
 def scattered_cells() -> dict[tuple, float]:

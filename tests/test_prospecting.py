@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from isotach.analytics.analogs import analog_days
-from isotach.analytics.maps import wind_contours
+from isotach.analytics.contours import wind_contours
 from isotach.analytics.spacing import spaced_points
 from isotach.analytics.variability import variability_modes
 from isotach.analytics.weibull import fit_weibull
