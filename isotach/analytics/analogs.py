@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from isotach.functions.times import epoch_day, on_whole_hour
 from isotach.functions.values import known_measures
 from isotach.model import POINT, SPEED_100M
+from isotach.operators.series import pack_days
 
 ERA_DAYS = 8192
 _HOURS = 24
@@ -59,14 +60,9 @@ def analog_days(facts: DataFrame, analogs: int = 3, era_days: int = ERA_DAYS) ->
 
 def _complete_days(facts: DataFrame) -> DataFrame:
     """Each point's days that have all 24 hours, as a ``day`` number and an array of ``speeds``."""
-    by_hour = (F.expr(f"max(speed) FILTER (WHERE hour = {hour})") for hour in range(_HOURS))
-    return (
-        known_measures(facts.where(on_whole_hour("ts")), speed=SPEED_100M)
-        .withColumns({"day": epoch_day("ts"), "hour": F.hour("ts")})
-        .groupBy(*POINT, "day")
-        .agg(F.count("*").alias("hours"), F.array(*by_hour).cast("array<float>").alias("speeds"))
-        .where(F.col("hours") == _HOURS)
-        .drop("hours")
+    days = pack_days(known_measures(facts, speed=SPEED_100M), "speed")
+    return days.where(on_whole_hour("day_start") & (F.col("hours") == _HOURS)).select(
+        *POINT, epoch_day("day_start").alias("day"), F.col("by_hour").alias("speeds")
     )
 
 

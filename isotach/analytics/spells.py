@@ -12,6 +12,7 @@ from isotach.functions.values import known_measures, measures
 from isotach.model import FACT_KEY, POINT, PRESSURE, SPEED_100M, TEMPERATURE
 from isotach.operators.ranks import log_bucket, order_statistics
 from isotach.operators.series import Runs, between, value_at, with_context
+from isotach.workspace import store
 
 
 def warm_spells(facts: DataFrame, percentile: int = 90, min_hours: int = 3) -> DataFrame:
@@ -26,7 +27,7 @@ def warm_spells(facts: DataFrame, percentile: int = 90, min_hours: int = 3) -> D
         bucket=log_bucket("temp", per_octave=128),
     )
     warm = (
-        hours.join(thresholds, season)
+        hours.join(store(thresholds, "thresholds").for_lookup(), season)
         .where("temp > threshold")
         .withColumn("excess", F.expr("temp - threshold"))
     )

@@ -11,6 +11,7 @@ from isotach.functions.geo import EARTH_RADIUS_M
 from isotach.functions.values import known_measures, measures
 from isotach.model import FACT_KEY, GRID_STEP, SPEED_100M, U_100M, V_100M
 from isotach.operators.neighbours import SIDES, gather_neighbours, pairs_within
+from isotach.operators.series import pack_days
 
 
 def vorticity_and_divergence(facts: DataFrame) -> DataFrame:
@@ -31,15 +32,21 @@ def vorticity_and_divergence(facts: DataFrame) -> DataFrame:
 def neighbour_correlation(
     facts: DataFrame, reach: float = 2 * GRID_STEP, min_shared: int = 24
 ) -> DataFrame:
-    """The correlation of hub-height speed between points at most ``reach`` degrees apart."""
-    speeds = known_measures(facts, speed=SPEED_100M)
+    """The correlation of hub-height speed between points at most ``reach`` degrees apart.
+
+    Points are paired a whole day at a time, and the hours are unpacked only after the join.
+    """
+    days = pack_days(known_measures(facts, speed=SPEED_100M), "speed").drop("hours")
     # Rounding can leave a constant series with a tiny variance, so the extremes decide.
     both_vary = F.expr("min(speed_a) < max(speed_a) AND min(speed_b) < max(speed_b)")
     spreads = F.stddev_pop("speed_a") * F.stddev_pop("speed_b")
     pearson = F.try_divide(F.covar_pop("speed_a", "speed_b"), spreads)
     return (
-        pairs_within(speeds, speeds, reach, on=["ts"])
+        pairs_within(days, days, reach, on=["day_start"])
         .where("lat_a < lat_b OR (lat_a = lat_b AND lon_a < lon_b)")
+        .select("*", F.posexplode("by_hour_a").alias("hour", "speed_a"))
+        .withColumn("speed_b", F.get("by_hour_b", "hour").cast("double"))
+        .where("speed_a IS NOT NULL AND speed_b IS NOT NULL")
         .groupBy("lat_a", "lon_a", "lat_b", "lon_b")
         .agg(
             F.count("*").alias("shared_count"),

@@ -7,9 +7,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import cal_year
-from isotach.functions.values import missing_as_null
-from isotach.model import FACT_COLUMNS, FACT_KEY, MEASURES, POINT
+from isotach.functions.times import cal_year, obs_date
+from isotach.functions.values import measures, missing_as_null
+from isotach.model import FACT_COLUMNS, FACT_KEY, MEASURES, POINT, TEMPERATURE
 from isotach.sinks.fact_table import UNROUTED, FactTable
 from isotach.sinks.warehouse import Warehouse
 from isotach.workspace import store
@@ -51,6 +51,19 @@ def range_contents(table: FactTable) -> DataFrame:
     )
 
 
+def day_contents(table: FactTable) -> DataFrame:
+    """Each day's rows, distinct keys and mean temperature on disk, to check a restarted load."""
+    return (
+        measures(table.read(), temp=TEMPERATURE)
+        .groupBy(obs_date())
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct(*FACT_KEY).alias("key_count"),
+            F.avg("temp").alias("mean_temp"),
+        )
+    )
+
+
 def split_by_year_and_measure(warehouse: Warehouse, facts: DataFrame) -> DataFrame:
     """Store each year of each measure in a folder of its own, and return the pieces.
 

@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from isotach.workspace import store
+
 
 def log_bucket(value: str, per_octave: int = 4) -> Column:
     """Ordered buckets that suit numbers of any size: even near zero, geometric beyond one."""
@@ -60,7 +62,7 @@ def order_statistics(
     ]
     return (
         sized.select(*keys, "bucket", value, "size")
-        .join(wanted_buckets, [*keys, "bucket"])
+        .join(store(wanted_buckets, "buckets").for_lookup(), [*keys, "bucket"])
         .groupBy(*keys, "below", value)
         .agg(F.sum("size").alias("size"), *carried)
         .withColumn("through", F.col("below") + _running_size([*keys, "below"], value))

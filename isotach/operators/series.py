@@ -69,6 +69,20 @@ def with_context(
     )
 
 
+def pack_days(rows: DataFrame, value: str) -> DataFrame:
+    """One row per point and day, with its values as 24 floats in ``by_hour``, null where absent.
+
+    ``hours`` counts the values and ``day_start`` is the time of the first place. Rows off the whole
+    hour get days of their own, which start as far past midnight.
+    """
+    by_hour = (F.expr(f"max({value}) FILTER (WHERE hour = {hour})") for hour in range(24))
+    return (
+        rows.withColumn("hour", F.hour("ts"))
+        .groupBy(*POINT, (F.col("ts") - F.col("hour") * HOUR).alias("day_start"))
+        .agg(F.array(*by_hour).cast("array<float>").alias("by_hour"), F.count(value).alias("hours"))
+    )
+
+
 @dataclass(frozen=True)
 class Runs:
     """Maximal sequences of rows with equal ``keys``, each at most ``step`` after the last.

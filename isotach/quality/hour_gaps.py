@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions.times import epoch_hour, from_epoch_hour, on_whole_hour
 from isotach.model import POINT
+from isotach.workspace import store
 
 
 def hour_gaps(facts: DataFrame) -> DataFrame:
@@ -19,12 +20,13 @@ def hour_gaps(facts: DataFrame) -> DataFrame:
     The hours held elsewhere are the difference of two positions in the list of all loaded
     hours, so a gap of years costs no more than a gap of one hour.
     """
-    words = (
+    packed = (
         facts.where(on_whole_hour("ts"))
         .withColumn("hour", epoch_hour("ts"))
         .groupBy(*POINT, F.expr("hour >> 6 AS word"))
         .agg(F.expr("bit_or(1L << int(hour & 63)) AS held"))
     )
+    words = store(packed, "hours").rows
     edges = (
         words.join(_loaded_anywhere(words), "word")
         .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(63))))

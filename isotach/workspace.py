@@ -111,7 +111,10 @@ def store(rows: DataFrame, label: str) -> Stored:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while a block uses them more than once."""
-    rows.persist()
+    # Without this setting, cached rows keep every shuffle partition, however small or empty.
+    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+    with session_settings(rows.sparkSession, adaptive):
+        rows.persist()
     try:
         yield rows
     finally:

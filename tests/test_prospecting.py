@@ -112,6 +112,13 @@ def test_modes_of_noise_settle_over_many_tiles_and_passes(spark):
     assert_modes_are_eigenvectors(winds(spark, cube), block_size=16, width=8)
 
 
+@pytest.mark.parametrize("spike", [3e5, 3e38])
+def test_faint_modes_are_found_beside_a_spike_or_left_out(spark, spike):
+    cube = np.random.default_rng(18).normal(8, 2, (200, 12, 14))
+    cube[5, 5, 5] = spike
+    assert_modes_are_eigenvectors(winds(spark, cube))
+
+
 @pytest.mark.parametrize("swing", [0, 1], ids=["constant", "one pattern"])
 def test_modes_without_variance_are_left_out(spark, swing):
     cube = 5 + swing * np.arange(8).reshape(-1, 1, 1) * np.arange(6).reshape(2, 3)
