@@ -1,7 +1,7 @@
 """The monthly load: marker, staging, gates, assembly, insert, and gates again.
 
-These are plain functions for any scheduler to call. Every stage can be repeated safely, which
-is all that retries, restarts and catch-up runs need.
+Any scheduler can call it. Every stage can be repeated safely, which is all that retries, restarts
+and catch-up runs need.
 """
 
 from __future__ import annotations
@@ -25,7 +25,7 @@ from isotach.sinks.fact_table import FactTable, Insert
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.listing import MonthUnavailable
 
-LOADED, REJECTED, UNAVAILABLE = "loaded", "rejected", "unavailable"
+LOADED, REJECTED, UNAVAILABLE, FAILED = "loaded", "rejected", "unavailable", "failed"
 
 _RUN_SCHEMA = pa.schema(
     {
@@ -65,8 +65,9 @@ class LoadSettings:
 class RunOutcome:
     """What one run did.
 
-    ``failed_checks`` counts the failed staging checks. ``problem`` is why nothing was loaded
-    or, for a loaded month, the failure of the fact table's gates after the insert.
+    Its ``status`` is 'loaded', 'unavailable' without a marker, 'rejected' by ``failed_checks`` of
+    the staging gates, or 'failed' by an error that outlasted the retries. ``problem`` is why
+    nothing was loaded or, for a loaded month, what the fact table's gates found afterwards.
     """
 
     run_id: str
@@ -101,26 +102,39 @@ class MonthlyLoad:
         month = FileMonth.loaded_on(run_date)
         outcome = RunOutcome(run_id or uuid.uuid4().hex, run_date, month.year, month.month)
         try:
-            self._retried("marker check", lambda: self._publisher.require_published(month))
-        except MonthUnavailable as absence:
-            outcome = replace(outcome, problem=str(absence))
-        else:
-            staged = self._retried("staging", lambda: self._stage(month, outcome.run_id))
-            outcome = self._check_staging(staged, outcome)
-            if outcome.status == LOADED:
-                outcome = self._insert(staged, outcome)
+            outcome = self._load(month, outcome)
+        except Exception as error:
+            self._record(replace(outcome, status=FAILED, problem=repr(error)))
+            raise
         if outcome.status != LOADED:
             outcome = replace(outcome, table_rows=self._warehouse.facts.read().count())
-        self._warehouse.log("runs", outcome_table(self._warehouse.spark, [outcome]), outcome.run_id)
-        _log.info("%s", outcome)
+        self._record(outcome)
         return outcome
 
     def catch_up(self, first_run: date, last_run: date) -> list[RunOutcome]:
         """Do the runs due on the first of each month in the period, one by one, oldest first.
 
-        A month that is unavailable or rejected does not hold up the later ones.
+        No month holds up the later ones. If runs broke off, their errors are raised at the end.
         """
-        return [self.run(run_date) for run_date in monthly_run_dates(first_run, last_run)]
+        outcomes, errors = [], []
+        for run_date in monthly_run_dates(first_run, last_run):
+            try:
+                outcomes.append(self.run(run_date))
+            except Exception as error:
+                error.add_note(f"in the run of {run_date}")
+                errors.append(error)
+        if errors:
+            raise ExceptionGroup("runs of the catch-up broke off", errors)
+        return outcomes
+
+    def _load(self, month: FileMonth, outcome: RunOutcome) -> RunOutcome:
+        try:
+            self._retried("marker check", lambda: self._publisher.require_published(month))
+        except MonthUnavailable as absence:
+            return replace(outcome, problem=str(absence))
+        staged = self._retried("staging", lambda: self._stage(month, outcome.run_id))
+        outcome = self._check_staging(staged, outcome)
+        return self._insert(staged, outcome) if outcome.status == LOADED else outcome
 
     def _stage(self, month: FileMonth, run_id: str) -> DataFrame:
         """The run's own staged cells. They stay the same even if another run stages meanwhile."""
@@ -163,6 +177,10 @@ class MonthlyLoad:
 
         return self._retried(f"{gate} gate", check)
 
+    def _record(self, outcome: RunOutcome) -> None:
+        _log.info("%s", outcome)
+        self._warehouse.log("runs", outcome_table(self._warehouse.spark, [outcome]), outcome.run_id)
+
     def _retried(self, stage: str, work: Callable[[], T]) -> T:
         for _ in range(self._settings.retries):
             try:

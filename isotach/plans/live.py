@@ -95,6 +95,15 @@ def compact_facts(spark: SparkSession, output: str, month: FileMonth) -> DataFra
     return facts.read(months)
 
 
+def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List the folders of a warehouse that later writes have replaced.
+
+    Nothing is removed. A retention job may take them once the readers of that time have ended.
+    """
+    folders = Warehouse(spark, warehouse).superseded()
+    return spark.createDataFrame([(folder,) for folder in folders], "folder string")
+
+
 def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's views ``facts`` and ``staging_<variable>``."""
     Warehouse(spark, warehouse).create_views()

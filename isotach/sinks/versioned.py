@@ -18,8 +18,10 @@ from pyspark.sql.types import StructType
 
 from isotach.workspace import Folder, parquet_writer
 
+COMMITS = "_commits"
+
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
-_MARKER = re.compile(r"_commits/(\d+)\.(\w+)-(.*)")
+_MARKER = re.compile(rf"{COMMITS}/(\d+)\.(\w+)-(.*)")
 _TAG = re.compile(r"[\w.-]*", re.ASCII)
 
 
@@ -39,14 +41,14 @@ class VersionedTable:
     Writes return the rows they wrote, read back from the files. A write may carry a ``tag``
     that names its batch; a later write with the same tag is skipped and returns the rows of the
     first, so a repeated batch counts once. A write that is ``based_on`` a version fails if the
-    table has moved on from it. Only reading can do without a ``schema``.
+    table has moved on from it.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         path: str,
-        schema: str | StructType | None = None,
+        schema: str | StructType | None,
         partition_by: Sequence[str] = (),
     ) -> None:
         self._spark = spark
@@ -56,6 +58,14 @@ class VersionedTable:
         self._partition_by = tuple(partition_by)
         self.path = self._folder.path
 
+    @classmethod
+    def for_reading(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """A table that has been written, with the schema and partitioning that its files have."""
+        folder, partition_by, found = Folder(spark, path), [], ["version=*"]
+        while found := folder.glob(f"{found[0]}/*=*"):
+            partition_by.append(found[0].rpartition("/")[2].partition("=")[0])
+        return cls(spark, path, None, partition_by)
+
     def version(self) -> int:
         """The number of the last complete write; 0 if there was none."""
         return max((commit.version for commit in self._commits()), default=0)
@@ -132,20 +142,19 @@ class VersionedTable:
             self._folder.make(f"{name}/{partition}")
         if based_on is not None and self.version() != based_on:
             raise ConcurrentWrite(f"{self.path} is no longer at version {based_on}")
-        self._folder.touch(f"_commits/{version}.{mode}-{tag}")
+        self._folder.touch(f"{COMMITS}/{version}.{mode}-{tag}")
         return self._scan([name])
 
     def _commits(self) -> list[_Commit]:
-        markers = filter(None, map(_MARKER.fullmatch, self._folder.glob("_commits/*")))
+        markers = filter(None, map(_MARKER.fullmatch, self._folder.glob(f"{COMMITS}/*")))
         return sorted(_Commit(int(marker[1]), marker[2], marker[3]) for marker in markers)
 
     def _partitions(self) -> dict[str, set[str]]:
-        """The partition folders within each version's folder."""
+        """The partition folders within each version's folder; a single '' if there are none."""
         held = defaultdict(set)
-        if self._partition_by:
-            pattern = "/".join(f"{key}=*" for key in ("version", *self._partition_by))
-            for name, partition in (folder.split("/", 1) for folder in self._folder.glob(pattern)):
-                held[name].add(partition)
+        pattern = "/".join(f"{key}=*" for key in ("version", *self._partition_by))
+        for name, _, partition in (folder.partition("/") for folder in self._folder.glob(pattern)):
+            held[name].add(partition)
         return held
 
     def _live_folders(self, wanted: Sequence[set[str]] = ()) -> list[str]:
@@ -158,8 +167,8 @@ class VersionedTable:
         for commit in reversed(commits):
             name = f"version={commit.version}"
             held = partitions[name]
-            shown = sorted(filter(is_wanted, held - replaced))
-            live += [name] if len(shown) == len(held) else [f"{name}/{part}" for part in shown]
+            shown = set(filter(is_wanted, held - replaced))
+            live += [name] if shown and shown == held else [f"{name}/{p}" for p in sorted(shown)]
             if commit.mode == _REPLACE:
                 break
             if commit.mode == _REPLACE_PARTITIONS:
@@ -167,15 +176,13 @@ class VersionedTable:
         return live
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        paths = [self._folder / name for name in folders]
-        reader = self._spark.read.option("basePath", self._folder.path)
-        if self._schema is None:
-            if not folders:
-                raise FileNotFoundError(f"no table has been written to {self.path}")
-            return reader.parquet(*paths).drop("version")
-        if not folders:
+        if folders:
+            paths = [self._folder / name for name in folders]
+            rows = self._spark.read.load(paths, "parquet", self._schema, basePath=self.path)
+            return rows.selectExpr(*self._schema.names) if self._schema else rows.drop("version")
+        if self._schema:
             return self._spark.range(0).drop("id").to(self._schema).limit(0)
-        return reader.schema(self._schema).parquet(*paths).selectExpr(*self._schema.names)
+        raise FileNotFoundError(f"no rows have been written to {self.path}")
 
 
 def _number(version_folder: str) -> int:

@@ -13,8 +13,8 @@ from pyspark.sql.types import StructType
 
 from isotach.model import CELL_SCHEMA, STORAGE_RANGES, VARIABLES, StorageRange
 from isotach.sinks.fact_table import FactTable
-from isotach.sinks.versioned import VersionedTable
-from isotach.workspace import scratch_folder
+from isotach.sinks.versioned import COMMITS, VersionedTable
+from isotach.workspace import Folder, scratch_folder
 
 
 class Warehouse:
@@ -73,7 +73,15 @@ class Warehouse:
 
     def read(self, name: str) -> DataFrame:
         """A table that has been written, such as ``logs/runs``, with the schema of its files."""
-        return VersionedTable(self.spark, self.path(name)).read()
+        return VersionedTable.for_reading(self.spark, self.path(name)).read()
+
+    def superseded(self) -> list[str]:
+        """The folders of all tables that new readers no longer open, for a retention job."""
+        root, unused = Folder(self.spark, self.root), []
+        for commits in [*root.glob(f"*/*/{COMMITS}"), *root.glob(f"streams/*/*/{COMMITS}")]:
+            table = VersionedTable.for_reading(self.spark, root / commits.rpartition("/")[0])
+            unused += table.superseded()
+        return unused
 
     def create_views(self) -> None:
         """Open the tables to Spark SQL as they are now: ``facts`` and ``staging_<variable>``.

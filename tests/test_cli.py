@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -29,9 +30,10 @@ def test_bad_arguments_are_refused_before_anything_runs(argv):
         cli.main(argv)
 
 
-def test_help_lists_every_job():
+def test_help_and_catalogue_list_every_job():
     usage = cli.build_parser().format_help()
-    assert all(name in usage for name in cli.jobs())
+    catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
+    assert all(name in usage and f"`{name}`" in catalogue for name in cli.jobs())
     assert "warehouse_with_facts" not in usage
 
 

@@ -15,6 +15,7 @@ from isotach.loading.publishers import FileStore, SliceArchive
 from isotach.loading.staging import stage_slices
 from isotach.model import SNOW_DENSITY, SPEED_100M, TEMPERATURE, VARIABLES, Box, FileMonth
 from isotach.plans.live import load_from_store, query_warehouse
+from isotach.sources.listing import MonthUnavailable
 from isotach.sources.tables import SOURCE_OBJECTS
 from tests.builders import START, facts, frame, grid_file, slices, tuples
 
@@ -132,6 +133,16 @@ def test_a_failing_stage_is_retried_three_times(spark, warehouse):
     assert load.run(RUN_DATE).inserted_rows == OCTOBER_CELLS
 
 
+def test_a_run_that_breaks_off_is_logged_and_holds_up_no_later_one(warehouse):
+    publisher = Mock()
+    publisher.require_published.side_effect = [OSError] * 4 + [MonthUnavailable(OCTOBER)]
+    with pytest.raises(ExceptionGroup) as failure:
+        MonthlyLoad(warehouse, publisher, SETTINGS).catch_up(date(2020, 10, 1), RUN_DATE)
+    assert failure.group_contains(OSError)
+    runs = tuples(warehouse.read("logs/runs"), "file_month", "status")
+    assert runs == [(9, "failed"), (10, "unavailable")]
+
+
 @pytest.mark.parametrize("staging_replaced", [False, True])
 def test_a_restart_keeps_only_its_own_staging(spark, warehouse, monkeypatch, staging_replaced):
     publisher = Mock(wraps=archive(spark, month_slices()))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -9,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from isotach.model import FACT_KEY, PRESSURE, TEMPERATURE, Box
+from isotach.plans.live import superseded_folders
 from isotach.sinks.versioned import ConcurrentWrite, VersionedTable
+from isotach.sinks.warehouse import Warehouse
 from isotach.workspace import Folder
 from tests.builders import INF, NAN, START, facts, frame, hour, tuples
 
@@ -132,6 +135,28 @@ def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
     assert len(table.read().inputFiles()) == 2
 
 
+def test_a_warehouse_finds_out_how_its_tables_are_partitioned(warehouse, rows):
+    table = warehouse.table("streams/job/parts", SCHEMA, ["part"])
+    table.append(rows(("a", 1), ("b", 2)))
+    table.replace_partitions(rows(("a", 3)))
+    assert tuples(warehouse.read("streams/job/parts"), "part", "x") == [("a", 3), ("b", 2)]
+    assert warehouse.superseded() == [f"{table.path}/version=1/part=a"]
+
+
+def test_a_warehouse_is_whole_without_its_superseded_folders(spark, warehouse, tmp_path):
+    warehouse.facts.adopt(facts(spark, [fact(datetime(2001, 1, 1)), fact(START)]))
+    warehouse.facts.insert(facts(spark, [fact(hour(1))]))
+    warehouse.facts.compact([date(2020, 9, 1)])
+    unused = {row.folder for row in superseded_folders(spark, warehouse.root).collect()}
+
+    def left_behind(parent: str, names: list[str]) -> list[str]:
+        return [name for name in names if f"file:{parent}/{name}" in unused]
+
+    trimmed = shutil.copytree(warehouse.root, tmp_path / "trimmed", ignore=left_behind)
+    assert len(unused) == 2
+    assert tuples(Warehouse(spark, trimmed).facts.read()) == tuples(warehouse.facts.read())
+
+
 def test_logs_grow_and_products_are_replaced(warehouse, rows):
     for run in (1, 2):
         warehouse.log("notes", rows(("a", run)), run_id=f"run {run}")
