@@ -64,7 +64,7 @@ def normals(facts: DataFrame, years: tuple[int, int] = NORMAL_YEARS) -> DataFram
         measures(facts, **{name: name for name in NORMAL_MEASURES})
         .where(is_within("ts", datetime(years[0], 1, 1), datetime(years[1] + 1, 1, 1)))
         .groupBy(*POINT, cal_month(), cal_year())
-        .agg(*(F.expr(f"avg({name}) AS {name}") for name in NORMAL_MEASURES))
+        .agg(*(F.avg(name).alias(name) for name in NORMAL_MEASURES))
         .unpivot([*POINT, "cal_month"], list(NORMAL_MEASURES), "measure_name", "mean")
         .where("mean IS NOT NULL")
         .groupBy(*POINT, "cal_month", "measure_name")

@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-import itertools
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.times import HOUR, hours_between, on_whole_hour
-from isotach.functions.values import is_present, known_measures
-from isotach.model import FACT_KEY, GRID_STEP, POINT, TEMPERATURE
-from isotach.operators.components import adjacent, label_regions
-from isotach.operators.neighbours import SIDES, each_step, tile_of
+from isotach.functions.values import known_measures, present
+from isotach.model import FACT_KEY, POINT, TEMPERATURE
+from isotach.operators.components import label_regions
+from isotach.operators.laplace import TILE_POINTS, smooth_fill
+from isotach.operators.neighbours import SIDES, beside
 from isotach.operators.series import along_time, with_context
 from isotach.workspace import Stored, store
 
-# A patch of up to this many points squared is solved by one task; a larger one tile by tile.
-TILE_POINTS = 384
-_HOLES_PER_BATCH = 20_000
-_SOLVER_TOLERANCE = 1e-12
-_SWEEP_TOLERANCE = 1e-7
-
 
 def fill_in_time(facts: DataFrame, max_hours: int = 6) -> DataFrame:
     """The hours in holes of up to ``max_hours``, on the line between the known values around."""
@@ -46,33 +37,19 @@ def fill_in_time(facts: DataFrame, max_hours: int = 6) -> DataFrame:
 def fill_in_space(facts: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame:
     """Every row without a temperature, filled so that it equals the mean of its neighbours.
 
-    Holes that touch form a patch, and each patch is one linear system (Laplace's equation with
-    the known temperatures around it as boundary). A patch with no known neighbour stays null.
+    Holes that touch form a patch. A patch with no known neighbour stays null.
     """
-    absent = facts.where(~F.coalesce(is_present(TEMPERATURE), F.lit(False))).select(*FACT_KEY)
+    absent = facts.where(present(TEMPERATURE).isNull()).select(*FACT_KEY)
     holes = _with_boundary(label_regions(absent, through_time=False), facts)
-    solvable = holes.rows.where("coldest IS NOT NULL")
-    fits_one_task = F.col("patch_size") <= tile_points**2
-
-    batch = F.pmod(F.hash("region"), F.lit(holes.count // _HOLES_PER_BATCH + 1))
-    filled = _solve(solvable.where(fits_one_task).withColumn("batch", batch))
-    if holes.count > tile_points**2 and not solvable.where(~fits_one_task).isEmpty():
-        filled = filled.unionByName(_solve_by_tiles(solvable.where(~fits_one_task), tile_points))
+    filled = smooth_fill(Stored(holes.rows.where("coldest IS NOT NULL"), holes.count), tile_points)
     return filled.unionByName(holes.rows.where("coldest IS NULL")).selectExpr(
         *FACT_KEY, "patch_size", "greatest(coldest, least(warmest, value)) AS filled_temp"
     )
 
 
-def _beside(rows: DataFrame) -> DataFrame:
-    """Repeat each row for the four points next to it, as ``next_lat`` and ``next_lon``."""
-    return rows.select("*", each_step(SIDES.values())).selectExpr(
-        *rows.columns, "lat + north AS next_lat", "lon + east AS next_lon"
-    )
-
-
 def _with_boundary(holes: Stored, facts: DataFrame) -> Stored:
     """Add the count and sum of each hole's known neighbours, and the figures of its patch."""
-    wanted = Stored(_beside(holes.rows), len(SIDES) * holes.count)
+    wanted = Stored(beside(holes.rows), len(SIDES) * holes.count)
     known = known_measures(facts, temp=TEMPERATURE).toDF("ts", "next_lat", "next_lon", "temp")
     bordering = (
         known.join(wanted.for_lookup(), ["ts", "next_lat", "next_lon"])
@@ -93,75 +70,3 @@ def _with_boundary(holes: Stored, facts: DataFrame) -> Stored:
         F.expr("try_divide(sum(known_sum), sum(known)) AS value"),
     )
     return Stored(rows.drop("coldest", "warmest").join(patches, "region"), holes.count)
-
-
-def _solve(holes: DataFrame) -> DataFrame:
-    return holes.groupBy("batch").applyInArrow(_relax, holes.schema.toNullable()).drop("batch")
-
-
-def _relax(holes: pa.Table) -> pa.Table:
-    """Set ``value`` by conjugate gradients, for all patches in the table side by side."""
-    axes = [holes["ts"].cast(pa.int64()), holes["lat"], holes["lon"]]
-    left, right = adjacent([axis.to_numpy() for axis in axes], (0, GRID_STEP, GRID_STEP))
-    here, there = np.concatenate([left, right]), np.concatenate([right, left])
-    degree = holes["known"].to_numpy() + np.bincount(here, minlength=len(holes))
-    patch = holes["region"].combine_chunks().dictionary_encode().indices.to_numpy()
-
-    def laplacian(x: np.ndarray) -> np.ndarray:
-        return degree * x - np.bincount(here, x[there], len(x))
-
-    def ratio(above: np.ndarray, below: np.ndarray, active: np.ndarray) -> np.ndarray:
-        return np.divide(above, below, out=np.zeros_like(above), where=active)[patch]
-
-    value, known_sum = holes["value"].to_numpy(), holes["known_sum"].to_numpy()
-    direction = residual = known_sum - laplacian(value)
-    error = np.bincount(patch, residual**2)
-    goal = _SOLVER_TOLERANCE**2 * np.maximum(np.bincount(patch, known_sum**2), error)
-    while (active := error > goal).any():
-        pushed = laplacian(direction)
-        step = ratio(error, np.bincount(patch, direction * pushed), active)
-        value, residual = value + step * direction, residual - step * pushed
-        error, last_error = np.bincount(patch, residual**2), error
-        direction = residual + ratio(error, last_error, active) * direction
-    return holes.set_column(holes.schema.get_field_index("value"), "value", [value])
-
-
-def _solve_by_tiles(holes: DataFrame, tile_points: int) -> DataFrame:
-    """Schwarz's alternating method: solve each tile with the values outside it held fixed.
-
-    Three tilings, shifted by a third of a tile, take turns, so every hole lies well inside a
-    tile of one of them. The changes shrink geometrically, which tells how much error is left.
-    """
-    size, last_change = tile_points * GRID_STEP, None
-    holes = holes.withColumn("earlier", F.col("value"))
-    for third in itertools.cycle(range(3)):
-        holes = store(_sweep(holes, size, tile_points * third // 3 * GRID_STEP), "sweep").rows
-        if third == 2:
-            scale = "greatest(abs(coldest), abs(warmest), 1e-300)"
-            change = holes.selectExpr(f"max(abs(value - earlier) / {scale})").first()[0]
-            shrinkage = 1 - change / last_change if last_change else 0
-            if change <= max(_SWEEP_TOLERANCE * shrinkage, _SOLVER_TOLERANCE):
-                return holes.drop("earlier")
-            holes, last_change = holes.withColumn("earlier", F.col("value")), change
-
-
-def _sweep(holes: DataFrame, size: float, offset: float) -> DataFrame:
-    def tile(*axes: str) -> Column:
-        return F.array(*(tile_of(F.col(axis), size, offset) for axis in axes))
-
-    from_outside = (
-        _beside(holes)
-        .where(tile("lat", "lon") != tile("next_lat", "next_lon"))
-        .groupBy("ts", F.col("next_lat").alias("lat"), F.col("next_lon").alias("lon"))
-        .agg(F.count("*").alias("fixed"), F.sum("value").alias("fixed_sum"))
-    )
-    tiles = holes.join(from_outside, list(FACT_KEY), "left").withColumns(
-        {
-            "boundary": F.struct("known", "known_sum"),
-            "known": F.expr("known + coalesce(fixed, 0)"),
-            "known_sum": F.expr("known_sum + coalesce(fixed_sum, 0)"),
-            "batch": F.concat("region", tile("lat", "lon").cast("string")),
-        }
-    )
-    solved = _solve(tiles.drop("fixed", "fixed_sum"))
-    return solved.selectExpr("* EXCEPT (known, known_sum, boundary)", "boundary.*")

@@ -61,10 +61,8 @@ class MonthlyWindSummary:
 
 def _merge_pairs(moments: DataFrame) -> DataFrame:
     """Combine the stored and the new moments of a month (Chan, Golub and LeVeque, 1979)."""
-    between_means = (
-        "pow(max(mean) - min(mean), 2)"
-        " * try_divide(min(value_count) * max(value_count), sum(value_count))"
-    )
+    weight = F.try_divide(F.min("value_count") * F.max("value_count"), F.sum("value_count"))
+    between_means = weight * (F.max("mean") - F.min("mean")) ** 2
     return (
         moments.withColumn("mean", F.expr("try_divide(total, value_count)"))
         .groupBy(*POINT, "month")
@@ -72,7 +70,7 @@ def _merge_pairs(moments: DataFrame) -> DataFrame:
             F.sum("row_count").alias("row_count"),
             F.sum("value_count").alias("value_count"),
             F.sum("total").alias("total"),
-            F.expr(f"sum(squares) + {between_means} AS squares"),
+            (F.sum("squares") + between_means).alias("squares"),
             F.max("max_speed").alias("max_speed"),
         )
     )

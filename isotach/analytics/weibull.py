@@ -8,6 +8,9 @@ to about eight digits, from at most a few hundred bins per point, however long i
 
 from __future__ import annotations
 
+import itertools
+import math
+import operator
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,6 +25,8 @@ from isotach.workspace import store
 _BINS_PER_OCTAVE = 8
 _POWERS = 8
 _BISECTIONS = 32
+_FEW_POINTS = 10_000
+_FIT_SCHEMA = "lat double, lon double, value_count bigint, shape_k double, scale_c double"
 
 
 def fit_weibull(facts: DataFrame, min_values: int = 30, min_spread: float = 1.1) -> DataFrame:
@@ -30,27 +35,27 @@ def fit_weibull(facts: DataFrame, min_values: int = 30, min_spread: float = 1.1)
     A point needs ``min_values`` speeds, the greatest at least ``min_spread`` times the least.
     """
     speeds = known_measures(facts, speed=SPEED_100M).where("speed > 0")
-    fittable = (
-        speeds.groupBy(*POINT)
-        .agg(F.count("*").alias("n"), F.min("speed").alias("least"), F.max("speed").alias("top"))
-        .where(f"n >= {min_values:d} AND top > least AND top >= {min_spread}D * least")
-        .select(*POINT, "top")
+    ranges = speeds.groupBy(*POINT).agg(
+        F.count("*").alias("n"), F.min("speed").alias("least"), F.max("speed").alias("top")
     )
-    per_log = f"({_BINS_PER_OCTAVE} / ln(2))"
-    centre = f"if(depth > 0, exp(rint(ln(depth) * {per_log}) / {per_log}), 0)"
-    sums = ", ".join(f"sum({' * '.join(['offset'] * power)})" for power in range(1, _POWERS))
+    is_fittable = (F.col("n") >= min_values) & (F.col("top") >= min_spread * F.col("least"))
+    points = store(ranges.where(is_fittable).where("top > least").select(*POINT, "top"), "weibull")
+    if points.count > _FEW_POINTS:
+        # A task of a large map sees too few hours of a point to fill its bins, which are wide.
+        speeds = speeds.repartition(*POINT, F.year("ts"))
+
+    depth, per_log = F.col("depth"), _BINS_PER_OCTAVE / math.log(2)
+    centre = F.when(depth > 0, F.exp(F.rint(F.ln(depth) * per_log) / per_log)).otherwise(0)
+    powers = itertools.accumulate([depth - F.col("centre")] * (_POWERS - 1), operator.mul)
     return (
-        speeds.join(store(fittable, "weibull").for_lookup(), list(POINT))
-        .selectExpr(*POINT, "top", "ln(top / speed) AS depth")
-        .selectExpr("*", f"{centre} AS centre")
-        .selectExpr("*", "depth - centre AS offset")
+        speeds.join(points.for_lookup(), list(POINT))
+        .withColumn("depth", F.expr("ln(top / speed)"))
+        .withColumn("centre", centre)
         .groupBy(*POINT, "top", "centre")
-        .agg(F.expr(f"array(centre, count(*), {sums}) AS bin"))
+        .agg(F.array("centre", F.count("*"), *map(F.sum, powers)).alias("bin"))
         .groupBy(*POINT, "top")
-        .agg(F.expr("flatten(sort_array(collect_list(bin))) AS bins"))
-        .mapInArrow(
-            _solve, "lat double, lon double, value_count bigint, shape_k double, scale_c double"
-        )
+        .agg(F.flatten(F.sort_array(F.collect_list("bin"))).alias("bins"))
+        .mapInArrow(_solve, _FIT_SCHEMA)
     )
 
 

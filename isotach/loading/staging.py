@@ -11,14 +11,12 @@ from isotach.model import LOAD_BOX, VARIABLES, Box, FileMonth
 from isotach.operators.grid import flatten, is_well_formed, of_file_month
 from isotach.operators.readings import is_variable
 from isotach.quality.slice_audits import with_verdict
+from isotach.session import INGEST_SETTINGS
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources import bulk_text
 from isotach.sources.grid_files import GridFiles
 from isotach.workspace import cached, session_settings, side_by_side
 
-# By default Spark counts every file as 4 MB, and so gives a task only 32 files however small.
-_MANY_SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
-
 
 class Staged(NamedTuple):
     """What a staging job wrote: the cells, and what it sent to quarantine."""
@@ -41,13 +39,13 @@ def stage_slices(
     A variable without slices in that month ends up empty. Malformed slices go to quarantine.
     """
     wanted = of_file_month(slices, month).where(is_variable(variables))
-    cells, refused = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.staging.replace_partitions(
-            flatten(wanted, box), tag, even_if_empty=variables
-        ),
-        lambda: warehouse.quarantine("slices", with_verdict(wanted.where(~is_well_formed()))),
-    )
+    in_box, malformed = flatten(wanted, box), with_verdict(wanted.where(~is_well_formed()))
+    with session_settings(warehouse.spark, INGEST_SETTINGS):
+        cells, refused = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.staging.replace_partitions(in_box, tag, even_if_empty=variables),
+            lambda: warehouse.quarantine("slices", malformed),
+        )
     return Staged(cells, refused)
 
 
@@ -77,7 +75,7 @@ def stage_bulk_text(warehouse: Warehouse, folder: str) -> Staged:
     Staged rows and quarantined lines both keep their ``path`` and ``line_no``.
     """
     lines = bulk_text.parse_lines(bulk_text.read_lines(warehouse.spark, folder))
-    with session_settings(warehouse.spark, _MANY_SMALL_FILES), cached(lines):
+    with session_settings(warehouse.spark, INGEST_SETTINGS), cached(lines):
         numbered = bulk_text.with_line_numbers(lines)
         accepted = numbered.where("problem IS NULL").drop("line_text", "problem")
         rejected = numbered.where("problem IS NOT NULL").drop(*bulk_text.FIELD_TYPES)
@@ -94,7 +92,7 @@ def _stage_files(
 ) -> Staged:
     """Decode each file once, ``write`` its cells, and quarantine the unreadable files."""
     files = GridFiles(warehouse.spark, paths)
-    with session_settings(warehouse.spark, _MANY_SMALL_FILES), cached(files.slices(box)) as slices:
+    with session_settings(warehouse.spark, INGEST_SETTINGS), cached(files.slices(box)) as slices:
         unreadable = slices.where("problem IS NOT NULL").select("path", "problem")
         cells, refused = side_by_side(
             warehouse.spark,

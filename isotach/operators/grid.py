@@ -51,9 +51,15 @@ def flatten(slices: DataFrame, box: Box | None = None, keep: Sequence[str] = ())
 
 
 def maps_at(slices: DataFrame, label: datetime) -> DataFrame:
-    """Every variable's map at one exact time label; of repeated values the smallest is shown."""
+    """Every variable's map at one exact time label; of repeated values the smallest is shown.
+
+    Parquet readers cannot skip by timestamps without a zone. So a narrow scan first finds the
+    file months that have the label, and only their arrays are read.
+    """
+    labelled = slices.where(f"time0 = {literal(label)}")
+    years, months = labelled.agg(F.collect_set("file_year"), F.collect_set("file_month")).first()
     return (
-        flatten(slices.where(f"time0 = {literal(label)}"))
+        flatten(labelled.where(F.col("file_year").isin(years) & F.col("file_month").isin(months)))
         .groupBy("var_name", *POINT)
         .agg(F.min("reading").alias("reading"), F.count("*").alias("copies"))
     )

@@ -37,6 +37,13 @@ def at_step(name: str, step_no: int) -> Column:
     return F.expr(f"max({name}) FILTER (WHERE step_no = {step_no:d})")
 
 
+def beside(rows: DataFrame) -> DataFrame:
+    """Repeat each row for the four points next to it, as ``next_lat`` and ``next_lon``."""
+    return rows.select("*", each_step(SIDES.values())).selectExpr(
+        *rows.columns, "lat + north AS next_lat", "lon + east AS next_lon"
+    )
+
+
 def with_halo(rows: DataFrame, size: float, reach: float, offset: float = 0.0) -> DataFrame:
     """Copy each row to every tile within ``reach`` degrees; ``own`` marks the copy at home."""
     for tile, axis in zip(TILE, map(F.col, POINT)):

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.literals import literal
+from isotach.functions.literals import literal, literals
 from isotach.functions.times import month_of, week_of
 
 
@@ -43,6 +43,16 @@ def touched_weeks(rows: DataFrame, time: str) -> list[date]:
     return sorted(distinct_periods(rows, week_of(time)) - {None})
 
 
+def touched_days(rows: DataFrame, time: str) -> list[date]:
+    """The dates that the rows fall on."""
+    return sorted(distinct_periods(rows, F.to_date(time)) - {None})
+
+
+def falls_on(time: str, days: Iterable[date]) -> Column:
+    """A filter for the timestamps that fall on one of the days."""
+    return F.expr(f"date({time}) IN ({literals(days) or 'NULL'})")
+
+
 def months_of_weeks(weeks: Iterable[date]) -> list[date]:
     """The first days of the months that weeks, given by their Mondays, reach into."""
     ends = ((monday, monday + min(timedelta(days=6), date.max - monday)) for monday in weeks)

@@ -67,14 +67,15 @@ def preflight_gates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def slice_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Judge the name, shape and time label of every slice, and quarantine the faulty ones.
+    """Check the name, shape and time label of every slice, and quarantine the faulty ones.
 
     Returns the slices and cells per file month, variable and verdict, to show what a load would
     pass over before it runs.
     """
-    judged = slice_audits.with_verdict(GRID_SLICES.read(spark, data_dir))
-    Warehouse(spark, output).quarantine("slices", judged.where(judged.verdict != slice_audits.OK))
-    return slice_audits.count_verdicts(judged)
+    checked = slice_audits.with_verdict(GRID_SLICES.read(spark, data_dir))
+    faulty = checked.where(checked.verdict != slice_audits.OK)
+    Warehouse(spark, output).quarantine("slices", faulty)
+    return slice_audits.count_verdicts(checked)
 
 
 def grid_field_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -34,9 +34,9 @@ def with_verdict(slices: DataFrame) -> DataFrame:
     return slices.withColumn("verdict", verdict)
 
 
-def count_verdicts(judged: DataFrame) -> DataFrame:
+def count_verdicts(checked: DataFrame) -> DataFrame:
     """Slices and cells per file month, variable and verdict."""
-    return judged.groupBy(*FILE_MONTH, "var_name", "verdict").agg(
+    return checked.groupBy(*FILE_MONTH, "var_name", "verdict").agg(
         F.count("*").alias("slice_count"),
         F.expr("sum(if(cells IS NULL, 0, size(cells))) AS cell_count"),
     )

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.literals import literal
-from isotach.functions.times import HOUR, cal_month, delivered_late, month_of, obs_date
+from isotach.functions.times import HOUR, cal_month, delivered_late, is_before, month_of, obs_date
 from isotach.functions.values import known_measures
 from isotach.functions.wind import wind_speed
 from isotach.model import CELL, DELIVERY_SCHEMA, POINT, STRONG_WIND, TEMPERATURE, U_100M, V_100M
@@ -102,12 +101,12 @@ class DailyClose(StreamJob):
         last_batch, _, first_open_day = self.open_readings.last_tag().partition(".")
         if last_batch == tag:
             return
-        was_open = literal(date.fromisoformat(first_open_day) if last_batch else date.min)
-        clock_day = f"max(date_sub(date(loaded_at), {self._grace_days - 1:d}))"
-        now_open = batch.selectExpr(f"greatest({clock_day}, {was_open})").first()[0]
+        was_open = F.lit(first_open_day or date.min.isoformat()).cast("date")
+        by_clock = F.date_sub(F.to_date(F.max("loaded_at")), self._grace_days - 1)
+        now_open = batch.agg(F.greatest(by_clock, was_open)).first()[0]
 
-        is_late = delivered_late(self._grace_days) | F.expr(f"date(time0) < {was_open}")
-        closes = F.expr(f"date(time0) < {literal(now_open)}")
+        is_late = delivered_late(self._grace_days) | (F.to_date("time0") < was_open)
+        closes = is_before("time0", datetime.combine(now_open, time.min))
         on_time = LATEST.spread(batch.where(~is_late)).unionByName(self.open_readings.read())
         with cached(LATEST.settle(on_time)) as counting:
             side_by_side(

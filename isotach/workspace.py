@@ -89,7 +89,7 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that were written to shared storage, and how many there are."""
+    """Rows that were written to shared storage, or derive from such, and the most there can be."""
 
     rows: DataFrame
     count: int
@@ -123,15 +123,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply tuning settings, for which Spark has no option per query, while a block runs."""
+    """Apply tuning settings, for which Spark has no option per query, while a block runs.
+
+    Only the block that changed a setting restores it, so overlapping blocks leave none behind.
+    """
     before = {name: spark.conf.get(name) for name in settings}
+    changed = [name for name in settings if settings[name] != before[name]]
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, settings[name])
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        for name in changed:
+            spark.conf.set(name, before[name])
 
 
 def side_by_side(spark: SparkSession, *steps: Callable[[], object]) -> list:

@@ -92,7 +92,9 @@ def test_on_a_data_folder(spark, data_dirs, check, data):
     check(WEATHER_FACTS.read(spark, data_dirs[data]))
 
 
-def test_weibull_fits_of_unusual_winds(spark):
+@pytest.mark.parametrize("few_points", [0, 100], ids=["as a large map", "as a small map"])
+def test_weibull_fits_of_unusual_winds(spark, monkeypatch, few_points):
+    monkeypatch.setattr("isotach.analytics.weibull._FEW_POINTS", few_points)
     chance = np.random.default_rng(11)
     columns = [
         8 * chance.weibull(2, 400),
