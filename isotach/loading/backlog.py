@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.operators.periods import even_spans
-from isotach.session import INGEST_SETTINGS
+from isotach.session import SMALL_FILES
 from isotach.workspace import parquet_writer, session_settings
 
 BATCH_FOLDERS = "first_day=*"
@@ -25,5 +25,5 @@ def write_batches(backlog: DataFrame, order_by: str, count: int, path: str) -> N
     cores = backlog.sparkSession.sparkContext.defaultParallelism
     rows_per_file = max([_FEWEST_ROWS_PER_FILE, *(span.row_count // cores + 1 for span in spans)])
     writer = parquet_writer(backlog.withColumn("first_day", F.coalesce(*first_days, F.lit("none"))))
-    with session_settings(backlog.sparkSession, INGEST_SETTINGS):
+    with session_settings(backlog.sparkSession, SMALL_FILES):
         writer.partitionBy("first_day").option("maxRecordsPerFile", rows_per_file).save(path)

@@ -11,7 +11,7 @@ from isotach.model import LOAD_BOX, VARIABLES, Box, FileMonth
 from isotach.operators.grid import flatten, is_well_formed, of_file_month
 from isotach.operators.readings import is_variable
 from isotach.quality.slice_audits import with_verdict
-from isotach.session import INGEST_SETTINGS
+from isotach.session import SMALL_FILES
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources import bulk_text
 from isotach.sources.grid_files import GridFiles
@@ -40,7 +40,7 @@ def stage_slices(
     """
     wanted = of_file_month(slices, month).where(is_variable(variables))
     in_box, malformed = flatten(wanted, box), with_verdict(wanted.where(~is_well_formed()))
-    with session_settings(warehouse.spark, INGEST_SETTINGS):
+    with session_settings(warehouse.spark, SMALL_FILES):
         cells, refused = side_by_side(
             warehouse.spark,
             lambda: warehouse.staging.replace_partitions(in_box, tag, even_if_empty=variables),
@@ -75,7 +75,7 @@ def stage_bulk_text(warehouse: Warehouse, folder: str) -> Staged:
     Staged rows and quarantined lines both keep their ``path`` and ``line_no``.
     """
     lines = bulk_text.parse_lines(bulk_text.read_lines(warehouse.spark, folder))
-    with session_settings(warehouse.spark, INGEST_SETTINGS), cached(lines):
+    with session_settings(warehouse.spark, SMALL_FILES), cached(lines):
         numbered = bulk_text.with_line_numbers(lines)
         accepted = numbered.where("problem IS NULL").drop("line_text", "problem")
         rejected = numbered.where("problem IS NOT NULL").drop(*bulk_text.FIELD_TYPES)
@@ -92,7 +92,7 @@ def _stage_files(
 ) -> Staged:
     """Decode each file once, ``write`` its cells, and quarantine the unreadable files."""
     files = GridFiles(warehouse.spark, paths)
-    with session_settings(warehouse.spark, INGEST_SETTINGS), cached(files.slices(box)) as slices:
+    with session_settings(warehouse.spark, SMALL_FILES), cached(files.slices(box)) as slices:
         unreadable = slices.where("problem IS NOT NULL").select("path", "problem")
         cells, refused = side_by_side(
             warehouse.spark,

@@ -9,22 +9,20 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Jobs that write staging or batches apply these by themselves, in any session.
-INGEST_SETTINGS = {
-    # By default every file counts as 4 MB: a task gets only 32 files however small, and a small
-    # file is not split although packed grids grow tenfold when they are flattened.
-    "spark.sql.files.openCostInBytes": "128k",
-    # A task keeps a file open for every variable or batch instead of sorting its rows by it.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
-}
+# By default every file counts as 4 MB: a task gets only 32 files however small, and a small file
+# is not split although packed grids grow tenfold when flattened. Staging sets this in any session.
+SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
 SETTINGS = {
-    **INGEST_SETTINGS,
+    **SMALL_FILES,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A task keeps a file open for every variable instead of sorting its rows by variable. This
+    # must not change while the session runs: a write planned under one value fails under another.
+    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Every month and every batch runs the same few hundred pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes building a wide plan slow.
