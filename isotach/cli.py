@@ -52,6 +52,14 @@ _ARGUMENT_FORMS = {
     Box: {"type": box, "help": "as --box=SOUTH,NORTH,WEST,EAST"},
     FileMonth: {"type": month, "help": "as YYYY-MM"},
 }
+_ARGUMENT_HELP = {
+    "data_dir": "the folder of input tables, or a warehouse for jobs that read only the facts",
+    "output": "the warehouse to write to; without one this is a trial run",
+    "warehouse_dir": "the warehouse's folder",
+    "store": "the publisher's store, with a folder for each year",
+    "enforce": "exit with status 1 if a check or a load fails",
+    "stream": f"one of {', '.join(live.STREAM_JOBS)}",
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -61,7 +69,7 @@ def build_parser() -> argparse.ArgumentParser:
     )
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in jobs().items():
-        about = inspect.getdoc(job)
+        about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             _add_argument(command, parameter)
@@ -72,7 +80,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     (kind,) = set(get_args(parameter.annotation) or [parameter.annotation]) - {NoneType}
-    form = _ARGUMENT_FORMS.get(kind, {"type": kind})
+    form = {"help": _ARGUMENT_HELP.get(parameter.name), **_ARGUMENT_FORMS.get(kind, {"type": kind})}
     if parameter.default is parameter.empty:
         command.add_argument(parameter.name, **form)
     else:

@@ -50,8 +50,8 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
 
 def apply_backlog(warehouse: Warehouse, deliveries: DataFrame, batches: int) -> None:
     """Apply many days of deliveries, oldest first, in up to ``batches`` of about equal size."""
-    spark, wanted = warehouse.spark, usable(deliveries)
+    spark = warehouse.spark
     folder = Folder(spark, f"{scratch_folder(spark, 'backlog')}/batches")
-    write_batches(wanted, "loaded_at", batches, folder.path)
+    write_batches(deliveries, "loaded_at", batches, folder.path)
     for batch in folder.glob(BATCH_FOLDERS):
-        apply_deliveries(warehouse, spark.read.schema(wanted.schema).parquet(folder / batch))
+        apply_deliveries(warehouse, spark.read.schema(deliveries.schema).parquet(folder / batch))

@@ -27,6 +27,9 @@ from isotach.sources.listing import MonthUnavailable
 
 LOADED, REJECTED, UNAVAILABLE, FAILED = "loaded", "rejected", "unavailable", "failed"
 
+# A failed stage is tried three more times: soon for a hiccup, then later for an outage.
+RETRY_DELAYS = (timedelta(seconds=5), timedelta(minutes=1), timedelta(minutes=5))
+
 _RUN_SCHEMA = pa.schema(
     {
         "run_date": pa.date32(),
@@ -53,12 +56,11 @@ class LoadFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """The region to keep, the volume that the gates demand, and how failed stages are retried."""
+    """The region to keep, the volume that the gates demand, and the wait before each retry."""
 
     box: Box = LOAD_BOX
     row_floor: int = gates.ROW_FLOOR
-    retries: int = 3
-    retry_delay: timedelta = timedelta(minutes=5)
+    retry_delays: Sequence[timedelta] = RETRY_DELAYS
 
 
 @dataclass(frozen=True)
@@ -182,14 +184,14 @@ class MonthlyLoad:
         self._warehouse.log("runs", outcome_table(self._warehouse.spark, [outcome]), outcome.run_id)
 
     def _retried(self, stage: str, work: Callable[[], T]) -> T:
-        for _ in range(self._settings.retries):
+        for delay in self._settings.retry_delays:
             try:
                 return work()
             except MonthUnavailable:
                 raise
             except Exception:
                 _log.warning("%s failed and will be tried again", stage, exc_info=True)
-                time.sleep(self._settings.retry_delay.total_seconds())
+                time.sleep(delay.total_seconds())
         return work()
 
 

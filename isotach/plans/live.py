@@ -8,11 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.loading import staging
 from isotach.loading.daily import apply_deliveries
-from isotach.loading.monthly import LoadSettings, MonthlyLoad, outcome_table, require_success
+from isotach.loading.monthly import (
+    LoadSettings,
+    MonthlyLoad,
+    insert_readings,
+    outcome_table,
+    require_success,
+)
 from isotach.loading.publishers import FileStore
 from isotach.model import DELIVERY_SCHEMA, LOAD_BOX, Box, FileMonth
 from isotach.operators.readings import unusable
-from isotach.quality.gates import ROW_FLOOR
+from isotach.quality import gates
 from isotach.sinks.warehouse import Warehouse
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
@@ -36,11 +42,11 @@ STREAM_JOBS = {
 def load_from_store(
     spark: SparkSession,
     store: str,
-    output: str,
+    warehouse_dir: str,
     run_date: date,
     until: date | None = None,
     box: Box = LOAD_BOX,
-    row_floor: int = ROW_FLOOR,
+    row_floor: int = gates.ROW_FLOOR,
 ) -> DataFrame:
     """Load the month before the run date from the publisher's NetCDF files, and report the run.
 
@@ -48,63 +54,89 @@ def load_from_store(
     are done and logged, if any month was unavailable or failed a gate.
     """
     settings = LoadSettings(box=box, row_floor=row_floor)
-    load = MonthlyLoad(Warehouse(spark, output), FileStore(spark, store), settings)
+    load = MonthlyLoad(Warehouse(spark, warehouse_dir), FileStore(spark, store), settings)
     outcomes = load.catch_up(run_date, until) if until else [load.run(run_date)]
     require_success(outcomes)
     return outcome_table(spark, outcomes)
 
 
 def stage_grid_files(
-    spark: SparkSession, folder: str, output: str, box: Box = LOAD_BOX
+    spark: SparkSession, folder: str, warehouse_dir: str, box: Box = LOAD_BOX
 ) -> DataFrame:
     """Stage the NetCDF files in a folder, and return those that had to be quarantined."""
-    return staging.stage_grid_files(Warehouse(spark, output), folder, box).refused
+    return staging.stage_grid_files(Warehouse(spark, warehouse_dir), folder, box).refused
 
 
-def stage_bulk_text(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def stage_bulk_text(spark: SparkSession, folder: str, warehouse_dir: str) -> DataFrame:
     """Stage the tab-separated files in a folder, and return the lines that were quarantined."""
-    return staging.stage_bulk_text(Warehouse(spark, output), folder).refused
+    return staging.stage_bulk_text(Warehouse(spark, warehouse_dir), folder).refused
 
 
-def upsert_deliveries(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def insert_staged(
+    spark: SparkSession,
+    warehouse_dir: str,
+    table: str,
+    box: Box = LOAD_BOX,
+    row_floor: int = gates.ROW_FLOOR,
+) -> DataFrame:
+    """Take a staging table through the gates into the facts, and return the inserted rows.
+
+    Grid files are staged as 'file_cells' and bulk text as 'text_cells'. A failed check of the
+    staged cells fails the job before anything is inserted.
+    """
+    warehouse = Warehouse(spark, warehouse_dir)
+    staged = warehouse.read(f"staging/{table}")
+    report = gates.run_checks_by_variable(staged, gates.staging_checks(box, row_floor))
+    gates.enforce(warehouse.log("staging_checks", report))
+    insert = insert_readings(warehouse.facts, staged)
+    report = gates.run_checks(warehouse.facts.read(), gates.fact_checks(box, row_floor))
+    gates.enforce(warehouse.log("fact_checks", report))
+    return insert.rows
+
+
+def upsert_deliveries(spark: SparkSession, folder: str, warehouse_dir: str) -> DataFrame:
     """Merge a day's Parquet deliveries into the facts, and return the rows that were quarantined.
 
     The latest reading replaces the stored one. Running a day again changes nothing.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse = Warehouse(spark, warehouse_dir)
     deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(folder)
     apply_deliveries(warehouse, deliveries)
     return warehouse.quarantine("readings", unusable(deliveries))
 
 
 def follow_inbox(
-    spark: SparkSession, stream: str, inbox: str, output: str, every_seconds: int | None = None
+    spark: SparkSession,
+    stream: str,
+    inbox: str,
+    warehouse_dir: str,
+    every_seconds: int | None = None,
 ) -> DataFrame:
     """Run a streaming job on the Parquet files that are new in an inbox, once or continuously."""
     if stream not in STREAM_JOBS:
         raise ValueError(f"there is no stream {stream!r}; choose from {', '.join(STREAM_JOBS)}")
-    job = STREAM_JOBS[stream](Warehouse(spark, output))
+    job = STREAM_JOBS[stream](Warehouse(spark, warehouse_dir))
     job.start(inbox, timedelta(seconds=every_seconds) if every_seconds else None).awaitTermination()
     return job.result()
 
 
-def compact_facts(spark: SparkSession, output: str, month: FileMonth) -> DataFrame:
+def compact_facts(spark: SparkSession, warehouse_dir: str, month: FileMonth) -> DataFrame:
     """Merge the files of a month that a stream has filled in small steps, and return its rows."""
-    facts, months = Warehouse(spark, output).facts, [date(month.year, month.month, 1)]
+    facts, months = Warehouse(spark, warehouse_dir).facts, [date(month.year, month.month, 1)]
     facts.compact(months)
     return facts.read(months)
 
 
-def superseded_folders(spark: SparkSession, warehouse: str) -> DataFrame:
+def superseded_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:
     """List the folders of a warehouse that later writes have replaced.
 
     Nothing is removed. A retention job may take them once the readers of that time have ended.
     """
-    folders = Warehouse(spark, warehouse).superseded()
+    folders = Warehouse(spark, warehouse_dir).superseded()
     return spark.createDataFrame([(folder,) for folder in folders], "folder string")
 
 
-def query_warehouse(spark: SparkSession, warehouse: str, statement: str) -> DataFrame:
+def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:
     """Run Spark SQL on a warehouse's views ``facts`` and ``staging_<variable>``."""
-    Warehouse(spark, warehouse).create_views()
+    Warehouse(spark, warehouse_dir).create_views()
     return spark.sql(statement)

@@ -1,4 +1,8 @@
-"""Shared storage for working data, so that jobs survive the loss of any executor."""
+"""Where and how jobs keep their working data.
+
+Lineage is cut only by writing to the cluster's shared folder, and cached rows keep theirs, so a
+job survives the loss of any executor.
+"""
 
 from __future__ import annotations
 

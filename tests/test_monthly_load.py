@@ -10,17 +10,25 @@ from unittest.mock import DEFAULT, Mock
 import numpy as np
 import pytest
 
-from isotach.loading.monthly import LoadFailure, LoadSettings, MonthlyLoad, monthly_run_dates
+from isotach.loading.monthly import (
+    RETRY_DELAYS,
+    LoadFailure,
+    LoadSettings,
+    MonthlyLoad,
+    monthly_run_dates,
+)
 from isotach.loading.publishers import FileStore, SliceArchive
 from isotach.loading.staging import stage_slices
 from isotach.model import SNOW_DENSITY, SPEED_100M, TEMPERATURE, VARIABLES, Box, FileMonth
-from isotach.plans.live import load_from_store, query_warehouse
+from isotach.plans import live
+from isotach.quality.gates import GateFailure
 from isotach.sources.listing import MonthUnavailable
 from isotach.sources.tables import SOURCE_OBJECTS
 from tests.builders import START, facts, frame, grid_file, slices, tuples
 
 LATS, LONS = [2.0, 1.0, 0.0], [100.0, 101.0]
-SETTINGS = LoadSettings(Box(0, 1, 100, 101), row_floor=100, retry_delay=timedelta(0))
+NO_WAITING = [timedelta(0) for _ in RETRY_DELAYS]
+SETTINGS = LoadSettings(Box(0, 1, 100, 101), row_floor=100, retry_delays=NO_WAITING)
 OCTOBER, RUN_DATE = FileMonth(2020, 10), date(2020, 11, 1)
 OCTOBER_CELLS = 31 * 4
 
@@ -73,7 +81,7 @@ def test_a_month_goes_from_the_publishers_files_into_the_fact_table(spark, wareh
 
     statement = f"""SELECT count(*) FROM facts JOIN staging_{TEMPERATURE}
                     USING (lat, lon, {TEMPERATURE}) WHERE ts = time0"""
-    assert tuples(query_warehouse(spark, warehouse.root, statement)) == [(OCTOBER_CELLS - 1,)]
+    assert tuples(live.query_warehouse(spark, warehouse.root, statement)) == [(OCTOBER_CELLS - 1,)]
 
 
 def test_a_catch_up_goes_past_bad_months_and_fails_at_the_end(spark, warehouse, tmp_path):
@@ -83,7 +91,7 @@ def test_a_catch_up_goes_past_bad_months_and_fails_at_the_end(spark, warehouse,
     publish(tmp_path, FileMonth(2020, 12))
     period = date(2020, 10, 1), date(2021, 1, 1)
     with pytest.raises(LoadFailure, match="does not list 2020/11/main.nc"):
-        load_from_store(spark, str(tmp_path), warehouse.root, *period, SETTINGS.box, 100)
+        live.load_from_store(spark, str(tmp_path), warehouse.root, *period, SETTINGS.box, 100)
     runs = warehouse.read("logs/runs")
     assert tuples(runs, "file_month", "status", "failed_checks", "table_rows") == [
         (9, "rejected", 48, 0),
@@ -94,6 +102,15 @@ def test_a_catch_up_goes_past_bad_months_and_fails_at_the_end(spark, warehouse,
     assert warehouse.read("quarantine/grid_files").first().path.endswith(damaged.name)
 
 
+def test_separately_staged_files_reach_the_facts_only_through_the_gates(spark, warehouse, tmp_path):
+    folder = publish(tmp_path, OCTOBER) / "data"
+    assert live.stage_grid_files(spark, str(folder), warehouse.root, SETTINGS.box).isEmpty()
+    with pytest.raises(GateFailure, match="check_name=row_count"):
+        live.insert_staged(spark, warehouse.root, "file_cells", SETTINGS.box)
+    inserted = live.insert_staged(spark, warehouse.root, "file_cells", SETTINGS.box, row_floor=100)
+    assert inserted.count() == OCTOBER_CELLS
+
+
 def test_no_data_is_read_without_the_exact_marker(spark, warehouse):
     publisher = Mock(wraps=archive(spark, [], marker="2021/01/main.nc"))
     outcome = MonthlyLoad(warehouse, publisher, SETTINGS).run(date(2021, 2, 1))
