@@ -162,7 +162,7 @@ class MonthlyLoad:
 
     def _insert(self, staged: DataFrame, outcome: RunOutcome) -> RunOutcome:
         facts = self._warehouse.facts
-        insert = self._retried("insert", lambda: insert_readings(facts, staged))
+        insert = self._retried("insert", lambda: insert_readings(facts, staged, stored_apart=True))
         checks = gates.fact_checks(self._settings.box, self._settings.row_floor)
         report = self._gate("fact", gates.run_checks(facts.read(), checks), outcome)
         return replace(
@@ -195,10 +195,14 @@ class MonthlyLoad:
         return work()
 
 
-def insert_readings(facts: FactTable, readings: DataFrame) -> Insert:
-    """Assemble staged readings into wide rows, and insert those that the table lacks."""
+def insert_readings(facts: FactTable, readings: DataFrame, *, stored_apart: bool) -> Insert:
+    """Assemble staged readings into wide rows, and insert those that the table lacks.
+
+    ``stored_apart`` tells that each variable lies in files of its own, as in a warehouse's staging.
+    """
+    rows = assemble(readings, stored_apart=stored_apart)
     keys = readings.withColumnRenamed("time0", "ts")
-    return facts.insert(assemble(readings), unique_keys=True, possible_keys=keys)
+    return facts.insert(rows, unique_keys=True, possible_keys=keys)
 
 
 def require_success(outcomes: Sequence[RunOutcome]) -> None:

@@ -53,13 +53,21 @@ def smallest_readings(readings: DataFrame) -> DataFrame:
 
 
 def align(
-    readings: DataFrame, variables: Sequence[str] = VARIABLES, value: str = "reading"
+    readings: DataFrame,
+    variables: Sequence[str] = VARIABLES,
+    *,
+    value: str = "reading",
+    stored_apart: bool = False,
 ) -> DataFrame:
     """One wide row per cell of usable readings, with each variable's smallest ``value``.
 
     ``delivered`` has a bit for every variable that has a row there, even a null one. One shuffle
     does the work of joining a table per variable, and repeats, which would multiply in such
     joins, collapse before it.
+
+    Where the variables are ``stored_apart``, a task reads only one and has nothing to combine: it
+    would spill a wide row for every reading. The narrow rows are then gathered by grid row first.
+    Adaptive execution shares a flooded one among tasks, in each of which its repeats collapse.
     """
     bits = {name: variable_mask([name]) for name in variables}
     cases = " ".join(f"WHEN '{name}' THEN {bit}" for name, bit in bits.items())
@@ -67,11 +75,11 @@ def align(
         F.expr(f"min({value}) FILTER (WHERE var_bit = {bit}) AS {name}")
         for name, bit in bits.items()
     ]
-    return (
-        readings.withColumn("var_bit", F.expr(f"CASE var_name {cases} ELSE 0 END"))
-        .groupBy(*CELL)
-        .agg(*smallest, F.bit_or("var_bit").alias("delivered"))
-    )
+    narrow = readings.selectExpr(*CELL, value, f"CASE var_name {cases} ELSE 0 END AS var_bit")
+    if stored_apart:
+        # Spark would not split partitions by the keys themselves, as the aggregate relies on those.
+        narrow = narrow.withColumn("row", F.xxhash64("time0", "lat")).hint("rebalance", "row")
+    return narrow.groupBy(*CELL).agg(*smallest, F.bit_or("var_bit").alias("delivered"))
 
 
 def by_variable(wide: DataFrame, keep: Sequence[str], value: str = "reading") -> DataFrame:
@@ -79,9 +87,11 @@ def by_variable(wide: DataFrame, keep: Sequence[str], value: str = "reading") ->
     return wide.unpivot(list(keep), list(VARIABLES), "var_name", value).where(F.isnotnull(value))
 
 
-def complete_cells(readings: DataFrame, variables: Sequence[str] = VARIABLES) -> DataFrame:
+def complete_cells(
+    readings: DataFrame, variables: Sequence[str] = VARIABLES, *, stored_apart: bool = False
+) -> DataFrame:
     """The wide rows of cells that all ``variables`` were staged for, as an inner join gives."""
-    aligned = align(usable(readings, variables), variables)
+    aligned = align(usable(readings, variables), variables, stored_apart=stored_apart)
     return aligned.where(F.col("delivered") == variable_mask(variables)).drop("delivered")
 
 
@@ -96,9 +106,9 @@ def as_facts(wide: DataFrame) -> DataFrame:
     return with_derived_wind(wide.withColumnRenamed("time0", "ts"))
 
 
-def assemble(readings: DataFrame) -> DataFrame:
+def assemble(readings: DataFrame, *, stored_apart: bool = False) -> DataFrame:
     """Fact rows for the cells that have all eight variables, one per key."""
-    return as_facts(complete_cells(readings))
+    return as_facts(complete_cells(readings, stored_apart=stored_apart))
 
 
 def _has_key() -> Column:

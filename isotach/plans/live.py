@@ -88,7 +88,7 @@ def insert_staged(
     staged = warehouse.read(f"staging/{table}")
     report = gates.run_checks_by_variable(staged, gates.staging_checks(box, row_floor))
     gates.enforce(warehouse.log("staging_checks", report))
-    insert = insert_readings(warehouse.facts, staged)
+    insert = insert_readings(warehouse.facts, staged, stored_apart=True)
     report = gates.run_checks(warehouse.facts.read(), gates.fact_checks(box, row_floor))
     gates.enforce(warehouse.log("fact_checks", report))
     return insert.rows

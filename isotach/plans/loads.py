@@ -123,7 +123,7 @@ def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None =
     staged, before = STAGED_READINGS.read(spark, data_dir), warehouse.facts.read()
     insert, _ = side_by_side(
         spark,
-        lambda: insert_readings(warehouse.facts, staged),
+        lambda: insert_readings(warehouse.facts, staged, stored_apart=False),
         lambda: warehouse.quarantine("readings", readings.unusable(staged)),
     )
     return before.selectExpr("*", "false AS is_new").union(insert.rows.select("*", F.lit(True)))

@@ -20,6 +20,8 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs a following aggregate another shuffle.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # A task keeps a file open for every variable instead of sorting its rows by variable. This
     # must not change while the session runs: a write planned under one value fails under another.
     "spark.sql.maxConcurrentOutputFileWriters": "12",

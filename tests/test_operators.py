@@ -68,7 +68,8 @@ def test_tiles_unpack_to_the_values_that_were_packed(spark):
     assert sum(tile.value_count for tile in tiles) == len(known)
 
 
-def test_alignment_equals_joining_a_table_per_variable(spark):
+@pytest.mark.parametrize("stored_apart", [False, True])
+def test_alignment_equals_joining_a_table_per_variable(spark, stored_apart):
     chance = random.Random(2)
     rows = [
         (name, 0.0, float(lon), hour(n), chance.choice([None, 1, 2, 3]), START)
@@ -83,7 +84,7 @@ def test_alignment_equals_joining_a_table_per_variable(spark):
     joined = reduce(lambda left, right: left.join(right, list(CELL)), tables)
     expected = tuples(joined.groupBy(*CELL).min(*VARIABLES))
     assert 0 < len(expected) < 30
-    assert tuples(readings.complete_cells(staged)) == expected
+    assert tuples(readings.complete_cells(staged, stored_apart=stored_apart)) == expected
 
 
 def test_usable_and_unusable_rows_add_up(spark):

@@ -8,12 +8,15 @@ from datetime import datetime
 
 import pytest
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from isotach.cli import jobs
-from isotach.model import SPEED_100M, Box, FileMonth
+from isotach.model import SPEED_100M, TEMPERATURE, Box, FileMonth
 from isotach.operators.grid import flatten, of_file_month
+from isotach.operators.readings import align
 from isotach.plans.loads import warehouse_with_facts
 from isotach.sources.tables import GRID_SLICES
+from isotach.workspace import session_settings
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -81,6 +84,20 @@ def test_joins_on_ranges_and_distances_are_equi_joins(spark, data_dirs, plan_of,
     assert {"CartesianProduct", "BroadcastNestedLoopJoin"}.isdisjoint(names)
 
 
+def test_a_flooded_cell_is_shared_among_tasks_when_variables_are_gathered(spark, plan_of):
+    staged = spark.range(200_000, numPartitions=8).select(
+        F.lit(TEMPERATURE).alias("var_name"),
+        F.lit("2020-09-01").cast("timestamp_ntz").alias("time0"),
+        F.expr("double(if(id % 3 = 0, 0, id % 500)) AS lat"),
+        F.lit(100.0).alias("lon"),
+        F.col("id").cast("float").alias("reading"),
+    )
+    with session_settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "256k"}):
+        aligned = align(staged, stored_apart=True)
+        assert len(aligned.collect()) == 500
+    assert "Arguments: skewed" in plan_of(aligned)
+
+
 def test_a_scan_reads_only_the_columns_and_rows_that_it_needs(spark, data_dirs, plan_of):
     plan = plan_of(jobs()["extreme_wind_return_level"](spark, data_dirs["sf0.001"]))
     assert f"ReadSchema: struct<ts:timestamp_ntz,lat:double,lon:double,{SPEED_100M}:float>" in plan
