@@ -33,7 +33,9 @@ def test_bad_arguments_are_refused_before_anything_runs(argv):
 def test_help_and_catalogue_list_every_job():
     usage = cli.build_parser().format_help()
     catalogue = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
-    assert all(name in usage and f"`{name}`" in catalogue for name in cli.jobs())
+    for name, job in cli.jobs().items():
+        summary = job.__doc__.splitlines()[0].replace("``", "`")
+        assert name in usage and f"| `{name}` | {summary}" in catalogue
     assert "warehouse_with_facts" not in usage
 
 
