@@ -77,7 +77,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         contracted = graph.rows
         for end in ("a", "b"):
             contracted = relabel(contracted, end, merges[-1])
-        graph = store(contracted.where("a != b").distinct(), "edges")
+        spent, graph = graph, store(contracted.where("a != b").distinct(), "edges")
+        spent.free()
 
     node_type = graph.rows.schema["a"].dataType.simpleString()
     solved = graph.rows.groupBy().applyInArrow(
@@ -85,7 +86,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     )
     labels = store(solved, "components") if graph.count else Stored(solved.limit(0), 0)
     for merged in reversed(merges):
-        labels = store(relabel(merged.rows, "component", labels), "components")
+        spent, labels = labels, store(relabel(merged.rows, "component", labels), "components")
+        spent.free()
+        merged.free()
+    graph.free()
     return labels
 
 

@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_ROWS = 1_000_000
 
+# Spark keeps the shuffle files of a finished write until they happen to be garbage-collected.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 class Folder:
     """A folder on any file system that the session's Hadoop configuration can reach."""
@@ -46,12 +49,18 @@ class Folder:
         """Create a subfolder and its parents."""
         self._files.mkdirs(self._hadoop_path(self / name))
 
-    def make_temporary(self, name: str) -> None:
-        """Create a new subfolder that goes away when the application ends."""
+    def make_temporary(self, label: str) -> tuple[str, Callable[[], object]]:
+        """Create a new subfolder that goes away when the application ends.
+
+        Returns its path and a function that removes it sooner.
+        """
+        name = f"isotach-{label}-{uuid.uuid4().hex}"
         if self.holds(name):
             raise FileExistsError(self / name)
         self.make(name)
-        self._files.deleteOnExit(self._hadoop_path(self / name))
+        made = self._hadoop_path(self / name)
+        self._files.deleteOnExit(made)
+        return self / name, lambda: self._files.delete(made, True)
 
     def touch(self, name: str) -> None:
         """Create an empty file, which must not exist yet."""
@@ -70,7 +79,7 @@ def shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="isotach-"))
     return context.getCheckpointDir()
@@ -78,10 +87,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """A new, empty folder in shared storage that lasts as long as the application."""
-    shared = Folder(spark, shared_folder(spark))
-    name = f"isotach-{label}-{uuid.uuid4().hex}"
-    shared.make_temporary(name)
-    return shared / name
+    return Folder(spark, shared_folder(spark)).make_temporary(label)[0]
 
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
@@ -93,23 +99,28 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that were written to shared storage, or derive from such, and the most there can be."""
+    """Rows that were written to shared storage, or derive from such, and the most there can be.
+
+    ``free`` removes the scratch table behind them, once nothing will read it again.
+    """
 
     rows: DataFrame
     count: int
+    free: Callable[[], object] = lambda: None
 
     def for_lookup(self, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
         """These narrow rows as a join side: broadcast up to ``max_rows``, shuffled beyond."""
         return F.broadcast(self.rows) if self.count <= max_rows else self.rows
 
 
-def store(rows: DataFrame, label: str) -> Stored:
+def store(rows: DataFrame, label: str, compression: str = "snappy") -> Stored:
     """Compute ``rows`` once and cut their lineage, by writing them to a scratch table."""
     spark = rows.sparkSession
-    path = scratch_folder(spark, label)
+    path, free = Folder(spark, shared_folder(spark)).make_temporary(label)
     written = Observation()
-    parquet_writer(rows.observe(written, F.count("*").alias("rows"))).mode("append").save(path)
-    return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"])
+    writer = parquet_writer(rows.observe(written, F.count("*").alias("rows")))
+    writer.option("compression", compression).mode("append").save(path)
+    return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"], free)
 
 
 @contextmanager
