@@ -106,9 +106,10 @@ class _Work:
         """Tell each anchor's bucket where the anchor occurs in these documents."""
         ids, bounds, text = _joined(home)
         ids = ids.drop_null().to_numpy()
+        text = text[: bounds[len(ids)]]
         firsts, ends = bounds[: len(ids)], bounds[1 : len(ids) + 1] - self.min_bytes + 1
         starts, anchors = [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for base in range(0, bounds[len(ids)] - self.min_bytes + 1, LONGEST_STRETCH):
+        for base in range(0, len(text) - self.min_bytes + 1, LONGEST_STRETCH):
             block = text[base : base + LONGEST_STRETCH + self.min_bytes - 1]
             least = anchor_hashes(block, self.min_bytes)
             changes = np.r_[True, least[1:] != least[:-1]]
