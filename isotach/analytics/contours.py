@@ -43,8 +43,8 @@ _POLYGON_SCHEMA = pa.schema(
 def wind_contours(
     facts: DataFrame,
     class_floors: Sequence[float] = CLASS_FLOORS,
-    min_values: int = 24,
     tile_squares: int = TILE_SQUARES,
+    grid_step: float = GRID_STEP,
 ) -> DataFrame:
     """Polygons, as WKT in lon and lat, within which long-term mean speed stays in one class.
 
@@ -53,7 +53,7 @@ def wind_contours(
     map tiles, whose corner is ``south``, ``west``, so that no outline outgrows a task.
     """
     floors = F.lit(sorted(set(map(float, class_floors))))
-    triangles = _triangles(mean_speeds(facts, min_values), floors, tile_squares * GRID_STEP)
+    triangles = _triangles(mean_speeds(facts, min_values=1), floors, tile_squares, grid_step)
     return (
         _outlines(_band_pieces(triangles, floors))
         .groupBy(*_BAND)
@@ -70,8 +70,9 @@ def wind_contours(
     )
 
 
-def _triangles(points: DataFrame, floors: Column, tile_degrees: float) -> DataFrame:
+def _triangles(points: DataFrame, floors: Column, tile_squares: int, grid_step: float) -> DataFrame:
     """Nodes ``a``, ``b``, ``c``, anticlockwise: two per grid square, one if a corner is absent."""
+    tile_degrees = tile_squares * float(grid_step)
     node = F.struct(
         F.col("mean_speed").alias("speed"),
         F.col("lon").alias("x"),
@@ -79,9 +80,9 @@ def _triangles(points: DataFrame, floors: Column, tile_degrees: float) -> DataFr
         F.size(F.filter(floors, lambda floor: F.col("mean_speed") >= floor)).alias("level"),
     )
     return (
-        points.where(is_on_grid())
+        points.where(is_on_grid(grid_step))
         .withColumn("node", node)
-        .select("lat", "lon", "node", each_step(CORNERS.values()))
+        .select("lat", "lon", "node", each_step(CORNERS.values(), grid_step))
         .groupBy(F.expr("lat - north AS lat"), F.expr("lon - east AS lon"))
         .agg(*(at_step("node", step_no).alias(corner) for step_no, corner in enumerate(CORNERS)))
         .select(

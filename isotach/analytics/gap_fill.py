@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions.times import HOUR, hours_between, on_whole_hour
 from isotach.functions.values import known_measures, present
-from isotach.model import FACT_KEY, POINT, TEMPERATURE
+from isotach.model import FACT_KEY, GRID_STEP, POINT, TEMPERATURE
 from isotach.operators.components import label_regions
 from isotach.operators.laplace import TILE_POINTS, smooth_fill
 from isotach.operators.neighbours import SIDES, beside
@@ -34,22 +34,25 @@ def fill_in_time(facts: DataFrame, max_hours: int = 6) -> DataFrame:
     )
 
 
-def fill_in_space(facts: DataFrame, tile_points: int = TILE_POINTS) -> DataFrame:
+def fill_in_space(
+    facts: DataFrame, tile_points: int = TILE_POINTS, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Every row without a temperature, filled so that it equals the mean of its neighbours.
 
     Holes that touch form a patch. A patch with no known neighbour stays null.
     """
     absent = facts.where(present(TEMPERATURE).isNull()).select(*FACT_KEY)
-    holes = _with_boundary(label_regions(absent, through_time=False), facts)
-    filled = smooth_fill(Stored(holes.rows.where("coldest IS NOT NULL"), holes.count), tile_points)
+    holes = _with_boundary(label_regions(absent, grid_step, through_time=False), facts, grid_step)
+    bordered = Stored(holes.rows.where("coldest IS NOT NULL"), holes.count)
+    filled = smooth_fill(bordered, tile_points, grid_step)
     return filled.unionByName(holes.rows.where("coldest IS NULL")).selectExpr(
         *FACT_KEY, "patch_size", "greatest(coldest, least(warmest, value)) AS filled_temp"
     )
 
 
-def _with_boundary(holes: Stored, facts: DataFrame) -> Stored:
+def _with_boundary(holes: Stored, facts: DataFrame, grid_step: float) -> Stored:
     """Add the count and sum of each hole's known neighbours, and the figures of its patch."""
-    wanted = Stored(beside(holes.rows), len(SIDES) * holes.count)
+    wanted = Stored(beside(holes.rows, grid_step), len(SIDES) * holes.count)
     known = known_measures(facts, temp=TEMPERATURE).toDF("ts", "next_lat", "next_lon", "temp")
     bordering = (
         known.join(wanted.for_lookup(), ["ts", "next_lat", "next_lon"])

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from isotach.analytics.sites import at_grid_points
 from isotach.functions.times import MICROS_PER_HOUR, epoch_micros
 from isotach.functions.values import known_measures
-from isotach.model import POINT, SPEED_100M
+from isotach.model import GRID_STEP, POINT, SPEED_100M
 
 _DAY = 24 * MICROS_PER_HOUR
 # The length of a node at each level, in microseconds. The lowest are single rows.
@@ -25,9 +25,11 @@ _OPEN_END = 2**62
 _SALTS = 32
 
 
-def answer_requests(requests: DataFrame, sites: DataFrame, facts: DataFrame) -> DataFrame:
+def answer_requests(
+    requests: DataFrame, sites: DataFrame, facts: DataFrame, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Per request its ``status`` and the count, mean and peak of hub-height speed."""
-    places = at_grid_points(sites).select("site_id", *POINT, F.lit(True).alias("is_known"))
+    places = at_grid_points(sites, grid_step).selectExpr("site_id", *POINT, "true AS is_known")
     is_reversed = F.col("to_ts") <= F.col("from_ts")
     refusal = F.when(F.isnull("is_known"), "unknown_site").when(is_reversed, "bad_period")
     asked = requests.join(places, "site_id", "left").select(

@@ -18,10 +18,11 @@ HOURS_PER_YEAR = 8766
 _FASTEST_BIN = 64  # m/s; faster winds share the last bin of a power curve's index
 
 
-def at_grid_points(sites: DataFrame) -> DataFrame:
+def at_grid_points(sites: DataFrame, grid_step: float) -> DataFrame:
     """Move each site to its nearest grid point. A missing coordinate becomes null."""
-    nearest = {axis: F.when(is_present(axis), geo.nearest_grid_line(axis)) for axis in POINT}
-    return sites.withColumns(nearest)
+    return sites.withColumns(
+        {axis: F.when(is_present(axis), geo.nearest_grid_line(axis, grid_step)) for axis in POINT}
+    )
 
 
 def nearest_points(
@@ -55,7 +56,9 @@ def nearest_points(
     )
 
 
-def interpolated_wind(sites: DataFrame, facts: DataFrame) -> DataFrame:
+def interpolated_wind(
+    sites: DataFrame, facts: DataFrame, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Each site's 100-metre wind, bilinear between the corners of its grid square.
 
     A time counts if every corner that has any weight has both components. Corners are put
@@ -63,12 +66,15 @@ def interpolated_wind(sites: DataFrame, facts: DataFrame) -> DataFrame:
     """
 
     def nearness(axis: str, edge: str, steps: int) -> Column:
-        return 1 - F.abs(F.col(axis) - (F.col(edge) + steps * GRID_STEP)) / GRID_STEP
+        return 1 - F.abs(F.col(axis) - (F.col(edge) + steps * grid_step)) / grid_step
 
     def blend(component: str) -> Column:
         return sum(F.expr(f"if({at} > 0, {at} * {component}_{at}, 0)") for at in CORNERS)
 
-    square = {"south": geo.grid_line_below("lat"), "west": geo.grid_line_below("lon")}
+    square = {
+        "south": geo.grid_line_below("lat", grid_step),
+        "west": geo.grid_line_below("lon", grid_step),
+    }
     weights = [
         (nearness("lat", "south", north) * nearness("lon", "west", east)).alias(corner)
         for corner, (north, east) in CORNERS.items()
@@ -77,7 +83,7 @@ def interpolated_wind(sites: DataFrame, facts: DataFrame) -> DataFrame:
     needed = (
         located.select(*square)
         .distinct()
-        .select("*", each_step(CORNERS.values()))
+        .select("*", each_step(CORNERS.values(), grid_step))
         .selectExpr(*square, "step_no", "south + north AS lat", "west + east AS lon")
     )
     winds = (
@@ -94,14 +100,16 @@ def interpolated_wind(sites: DataFrame, facts: DataFrame) -> DataFrame:
     )
 
 
-def energy_yield(sites: DataFrame, curves: DataFrame, facts: DataFrame) -> DataFrame:
+def energy_yield(
+    sites: DataFrame, curves: DataFrame, facts: DataFrame, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Each site's mean power, capacity factor and yearly energy.
 
     Every hour's wind is carried to hub height by that hour's own shear and looked up on the
     turbine's power curve. Sites that share a grid point, height and turbine are computed once.
     """
     design = [*POINT, "hub_height_m", "turbine_id"]
-    placed = at_grid_points(sites)
+    placed = at_grid_points(sites, grid_step)
     designs = placed.where(is_present(*design) & (F.col("hub_height_m") > 0)).select(*design)
     hours = (
         known_measures(facts, low=SPEED_10M, high=SPEED_100M)

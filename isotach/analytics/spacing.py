@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from isotach.analytics.wind_resource import mean_speeds
 from isotach.model import GRID_STEP, POINT
 from isotach.operators.neighbours import TILE, pairs_within, with_halo
-from isotach.workspace import store
+from isotach.workspace import Stored, store
 
 TILE_DEGREES = 96 * GRID_STEP
 _SCHEMA = "lat double, lon double, mean_speed double, chosen boolean"
@@ -34,9 +34,12 @@ def spaced_points(
         return _decide_tile(points, spacing)
 
     points = mean_speeds(facts).selectExpr(*POINT, "mean_speed", "boolean(NULL) AS chosen")
+    latest = Stored(points, 0)
     for shift in itertools.cycle([0, tile_degrees / 3, tile_degrees * 2 / 3]):
         tiles = with_halo(points, tile_degrees, spacing, shift).groupBy(*TILE)
-        points = store(tiles.applyInArrow(decide, _SCHEMA), "spacing").rows
+        spent, latest = latest, store(tiles.applyInArrow(decide, _SCHEMA), "spacing")
+        spent.free()
+        points = latest.rows
         if points.where("chosen IS NULL").isEmpty():
             break
 

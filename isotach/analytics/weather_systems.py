@@ -15,11 +15,13 @@ from isotach.workspace import store
 _START = ("first.ts AS start_ts", "first.lat AS start_lat", "first.lon AS start_lon")
 
 
-def storms(facts: DataFrame, min_speed: float = STRONG_WIND) -> DataFrame:
+def storms(
+    facts: DataFrame, min_speed: float = STRONG_WIND, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Connected sets of strong-wind cells, each named by its first cell, with size and peak."""
     strong = known_measures(facts, speed=SPEED_100M).where(F.col("speed") >= min_speed)
     return (
-        label_regions(strong, through_time=True)
+        label_regions(strong, grid_step, through_time=True)
         .rows.groupBy("region", *POINT)
         .agg(
             F.min("ts").alias("ts"),
@@ -39,21 +41,22 @@ def storms(facts: DataFrame, min_speed: float = STRONG_WIND) -> DataFrame:
     )
 
 
-def pressure_lows(facts: DataFrame) -> DataFrame:
+def pressure_lows(facts: DataFrame, grid_step: float = GRID_STEP) -> DataFrame:
     """The cells whose pressure is below that of all eight cells around them."""
+    pressures = known_measures(facts, pressure=PRESSURE)
     return (
-        gather_neighbours(known_measures(facts, pressure=PRESSURE), ["pressure"], SURROUNDING)
+        gather_neighbours(pressures, ["pressure"], SURROUNDING, grid_step)
         .where(" AND ".join(f"pressure < pressure_{direction}" for direction in SURROUNDING))
         .selectExpr(*FACT_KEY, "float(pressure) AS pressure")
     )
 
 
-def low_tracks(facts: DataFrame, reach: float = 2 * GRID_STEP) -> DataFrame:
+def low_tracks(facts: DataFrame, reach: int = 2, grid_step: float = GRID_STEP) -> DataFrame:
     """Every low with the track that it belongs to and its step along it.
 
-    Lows one hour and at most ``reach`` degrees apart are linked if each is the other's nearest.
+    Lows one hour and at most ``reach`` steps apart are linked if each is the other's nearest.
     """
-    named = pressure_lows(facts).selectExpr("*", "string(struct(ts, lat, lon)) AS track")
+    named = pressure_lows(facts, grid_step).selectExpr("*", "string((ts, lat, lon)) AS track")
     lows = store(named, "lows").rows
     an_hour_later = lows.withColumn("ts", F.col("ts") - HOUR)
 
@@ -62,7 +65,7 @@ def low_tracks(facts: DataFrame, reach: float = 2 * GRID_STEP) -> DataFrame:
 
     mutual = is_choice("track_a", "lat_b", "lon_b") & is_choice("track_b", "lat_a", "lon_a")
     links = (
-        pairs_within(lows, an_hour_later, reach, on=["ts"])
+        pairs_within(lows, an_hour_later, reach * grid_step, on=["ts"])
         .withColumn("distance", F.expr("pow(lat_a - lat_b, 2) + pow(lon_a - lon_b, 2)"))
         .withColumn("mutual", mutual)
         .where("mutual")

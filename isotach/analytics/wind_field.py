@@ -14,11 +14,11 @@ from isotach.operators.neighbours import SIDES, gather_neighbours, pairs_within
 from isotach.operators.series import pack_days
 
 
-def vorticity_and_divergence(facts: DataFrame) -> DataFrame:
+def vorticity_and_divergence(facts: DataFrame, grid_step: float = GRID_STEP) -> DataFrame:
     """Rotation and spreading of the 100-metre wind, per second, by centred differences."""
-    dy = EARTH_RADIUS_M * math.radians(2 * GRID_STEP)
+    dy = EARTH_RADIUS_M * math.radians(2 * grid_step)
     return (
-        gather_neighbours(measures(facts, u=U_100M, v=V_100M), ["u", "v"], SIDES)
+        gather_neighbours(measures(facts, u=U_100M, v=V_100M), ["u", "v"], SIDES, grid_step)
         .withColumns({"dy": F.lit(dy), "dx": dy * F.cos(F.radians("lat"))})
         .selectExpr(
             *FACT_KEY,

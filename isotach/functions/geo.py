@@ -5,24 +5,25 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from isotach.model import GRID_STEP
+from isotach.model import exact_step
 
 EARTH_RADIUS_M = 6_371_000
 
 
-def is_on_grid() -> Column:
+def is_on_grid(grid_step: float) -> Column:
     """Whether ``lat`` and ``lon`` are both exact multiples of the grid step."""
-    return (F.col("lat") == grid_line_below("lat")) & (F.col("lon") == grid_line_below("lon"))
+    on_row, on_column = (F.col(axis) == grid_line_below(axis, grid_step) for axis in ("lat", "lon"))
+    return on_row & on_column
 
 
-def grid_line_below(coordinate: str) -> Column:
+def grid_line_below(coordinate: str, grid_step: float) -> Column:
     """The multiple of the grid step at or just below a coordinate."""
-    return F.floor(F.col(coordinate) / GRID_STEP) * GRID_STEP
+    return F.floor(F.col(coordinate) / exact_step(grid_step)) * float(grid_step)
 
 
-def nearest_grid_line(coordinate: str) -> Column:
+def nearest_grid_line(coordinate: str, grid_step: float) -> Column:
     """The nearest multiple of the grid step; halves go to the greater."""
-    return F.floor(F.col(coordinate) / GRID_STEP + 0.5) * GRID_STEP
+    return F.floor(F.col(coordinate) / exact_step(grid_step) + 0.5) * float(grid_step)
 
 
 def area_weight(lat: str = "lat") -> Column:

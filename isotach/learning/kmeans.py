@@ -17,7 +17,6 @@ from isotach.functions.literals import literal, literals
 from isotach.workspace import Stored
 
 _SETTLED_SHARE = 0.005
-_MAX_PASSES = 300
 # Features rounded to thousandths have few enough distinct values for an exact percentile.
 _CUT_STEPS = 1000
 
@@ -51,13 +50,14 @@ def k_means(points: Stored, features: Sequence[str], count: int) -> Column:
     """Each point's cluster, numbered from 0 in ascending order of the clusters' means.
 
     There are fewer than ``count`` clusters only if there are fewer distinct points. A grouping
-    has settled once at most one point in 200 is nearer to another cluster's mean.
+    has settled once at most one point in 200 is nearer to another cluster's mean. Every pass
+    before that lowers its scatter, so all groupings settle.
     """
     if not points.count or count == 1:
         return F.lit(0)
     starts = _equal_groups(points.rows, features, count)
     improving, settled = _measure(points.rows, features, starts, starts), []
-    for _ in range(_MAX_PASSES):
+    while improving:
         rules = [_nearest(features, grouping.centres(count)) for grouping in improving]
         positions = [grouping.position() for grouping in improving]
         steps = list(zip(improving, _measure(points.rows, features, rules, positions)))
@@ -69,10 +69,8 @@ def k_means(points: Stored, features: Sequence[str], count: int) -> Column:
                 settled.append(before)
             else:
                 improving.append(after)
-        if not improving:
-            break
 
-    best = min(settled or improving, key=_Grouping.scatter)
+    best = min(settled, key=_Grouping.scatter)
     return _Grouping(best.rule, sorted(best.clusters, key=lambda cluster: cluster.mean)).position()
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
@@ -51,7 +52,7 @@ FACT_SCHEMA = ", ".join(
     ["ts timestamp_ntz", "lat double", "lon double", *(f"{name} float" for name in MEASURES)]
 )
 
-GRID_STEP = 0.125  # degrees
+GRID_STEP = 0.125  # degrees, unless a job is given another
 FREEZING_POINT = 273.15  # K
 STRONG_WIND = 12.0  # m/s
 
@@ -128,3 +129,18 @@ class FileMonth:
         """The month that a run loads: the calendar month before its date."""
         last_day = run_date.replace(day=1) - timedelta(days=1)
         return cls(last_day.year, last_day.month)
+
+    def __str__(self) -> str:
+        return f"{self.year}-{self.month:02}"
+
+
+def last_day_of(month: date) -> date:
+    """The last day of the month in which a date lies."""
+    return month.replace(day=calendar.monthrange(month.year, month.month)[1])
+
+
+def exact_step(grid_step: float) -> float:
+    """The step, if its multiples are exact as doubles, which comparing points relies on."""
+    if not (grid_step > 0 and float(grid_step * 1024).is_integer()):
+        raise ValueError(f"the grid step must be a multiple of 1/1024 degree, not {grid_step}")
+    return float(grid_step)

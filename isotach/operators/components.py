@@ -10,14 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.times import HOUR, MICROS_PER_HOUR
-from isotach.model import FACT_KEY, GRID_STEP
+from isotach.model import FACT_KEY, GRID_STEP, exact_step
 from isotach.operators.neighbours import tile_of
 from isotach.workspace import Stored, store
 
 EDGES_PER_TASK = 500_000
 
 # A block of the grid holds at most 64 x 64 points for 96 hours, about 400,000 cells.
-BLOCK_DEGREES = 64 * GRID_STEP
+BLOCK_POINTS = 64
 BLOCK_DAYS = 4
 
 
@@ -104,7 +104,7 @@ def relabel(rows: DataFrame, name: str, labels: Stored) -> DataFrame:
     )
 
 
-def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
+def label_regions(cells: DataFrame, grid_step: float = GRID_STEP, *, through_time: bool) -> Stored:
     """Give fact-keyed cells a ``region`` that they share with all cells connected to them.
 
     Cells touch if they are one grid step apart in lat or in lon at the same time and, with
@@ -112,7 +112,7 @@ def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
     is labelled by itself. Cells on its upper faces are lent to the next block, so they get a
     label in both, and only these few pairs of labels enter the graph algorithm.
     """
-    steps = (MICROS_PER_HOUR if through_time else 0, GRID_STEP, GRID_STEP)
+    steps = (MICROS_PER_HOUR if through_time else 0, exact_step(grid_step), grid_step)
 
     def label_block(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([(name, "ascending") for name in FACT_KEY])
@@ -121,10 +121,10 @@ def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
         return rows.append_column("piece", pa.array(piece))
 
     ts, lat, lon = map(F.col, FACT_KEY)
-    reached = [(ts, lat, lon), (ts, lat + GRID_STEP, lon), (ts, lat, lon + GRID_STEP)]
+    reached = [(ts, lat, lon), (ts, lat + grid_step, lon), (ts, lat, lon + grid_step)]
     if through_time:
         reached.append((ts + HOUR, lat, lon))
-    blocks = F.array_distinct(F.array(*(_block_of(*cell) for cell in reached)))
+    blocks = F.array_distinct(F.array(*(_block_of(*cell, grid_step) for cell in reached)))
     in_blocks = cells.withColumn("blocks", blocks).select(
         *cells.columns,
         (F.size("blocks") > 1).alias("shared"),
@@ -146,6 +146,6 @@ def label_regions(cells: DataFrame, *, through_time: bool) -> Stored:
     return Stored(relabel(own, "region", connected_components(links)), pieces.count)
 
 
-def _block_of(ts: Column, lat: Column, lon: Column) -> Column:
+def _block_of(ts: Column, lat: Column, lon: Column, grid_step: float) -> Column:
     period = F.floor(F.unix_date(ts.cast("date")) / BLOCK_DAYS)
-    return F.array(period, tile_of(lat, BLOCK_DEGREES), tile_of(lon, BLOCK_DEGREES))
+    return F.array(period, *(tile_of(axis, BLOCK_POINTS * grid_step) for axis in (lat, lon)))

@@ -18,7 +18,7 @@ from isotach.operators.tiled_matrix import (
     map_blocks,
     sum_blocks,
 )
-from isotach.workspace import cached, store
+from isotach.workspace import Stored, cached, store
 
 _NARROWEST, _WIDEST = 16, 128
 _MAX_PASSES = 200
@@ -39,9 +39,11 @@ def leading_eigenvectors(
     affordable = MAX_BROADCAST_NUMBERS // max(matrix.row_count, matrix.col_count)
     width = max(count, width or min(max(affordable, _NARROWEST), _WIDEST))
     blocks = matrix.tiles.select("col_block", "col_size").distinct()
-    space = map_blocks(blocks, "col_block", partial(_random_start, width), _SPACE)
+    latest = Stored(map_blocks(blocks, "col_block", partial(_random_start, width), _SPACE), 0)
     for _ in range(_MAX_PASSES):
-        values, space = _improve(matrix, space, width)
+        spent, (values, latest) = latest, _improve(matrix, latest.rows, width)
+        spent.free()
+        space = latest.rows
         values = values[:count][values[:count] > floor]
         squared_residuals, sums = sum_blocks(space, partial(_column_totals, len(values)))
         if np.all(squared_residuals <= (tolerance * values) ** 2):
@@ -50,13 +52,13 @@ def leading_eigenvectors(
     raise ArithmeticError(f"the eigenvectors did not settle within {_MAX_PASSES} passes")
 
 
-def _improve(matrix: TiledMatrix, space: DataFrame, width: int) -> tuple[np.ndarray, DataFrame]:
+def _improve(matrix: TiledMatrix, space: DataFrame, width: int) -> tuple[np.ndarray, Stored]:
     directions = space.selectExpr("col_block", "fresh AS vectors")
     images = matrix.times(matrix.times(directions, width), width, transposed=True)
     with cached(space.join(images.hint("merge"), "col_block")) as widened:
         values, rotation = _best_combinations(*sum_blocks(widened, _projections), 2 * width)
         rotate = partial(_rotated, values, rotation, width)
-        return values, store(map_blocks(widened, "col_block", rotate, _SPACE), "eigenvectors").rows
+        return values, store(map_blocks(widened, "col_block", rotate, _SPACE), "eigenvectors")
 
 
 def _best_combinations(

@@ -18,8 +18,6 @@ from isotach.functions.values import is_present, present
 from isotach.model import GRID_STEP, POINT, Box, FileMonth
 from isotach.operators.neighbours import at_step
 
-TILE_SIDE = round(1 / GRID_STEP)
-
 
 def is_well_formed() -> Column:
     """Whether a slice has exactly one value for every point of its axes."""
@@ -65,20 +63,23 @@ def maps_at(slices: DataFrame, label: datetime) -> DataFrame:
     )
 
 
-def pack_tiles(facts: DataFrame, measure: str) -> DataFrame:
+def pack_tiles(facts: DataFrame, measure: str, grid_step: float = GRID_STEP) -> DataFrame:
     """The inverse of :func:`flatten`: a dense ``cells`` array per time and degree square.
 
     Cells run east, then north, from the square's corner (``tile_lat``, ``tile_lon``) and are
     null where the facts have no value. Points off the grid have no place in a tile.
     """
+    side = round(1 / grid_step)
+    if side * grid_step != 1:
+        raise ValueError(f"a step of {grid_step} does not divide a degree into whole squares")
     corner = [F.floor(axis).cast("int").alias(f"tile_{axis}") for axis in POINT]
-    north, east = ((F.col(axis) - F.floor(axis)) * TILE_SIDE for axis in POINT)
+    north, east = ((F.col(axis) - F.floor(axis)) * side for axis in POINT)
     return (
-        facts.where(is_on_grid())
-        .withColumns({"step_no": (north * TILE_SIDE + east).cast("int"), "value": present(measure)})
+        facts.where(is_on_grid(grid_step))
+        .withColumns({"step_no": (north * side + east).cast("int"), "value": present(measure)})
         .groupBy("ts", *corner)
         .agg(
-            F.array(*(at_step("value", step_no) for step_no in range(TILE_SIDE**2))).alias("cells"),
+            F.array(*(at_step("value", step_no) for step_no in range(side**2))).alias("cells"),
             F.count("value").cast("int").alias("value_count"),
         )
     )

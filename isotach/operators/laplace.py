@@ -2,11 +2,15 @@
 
 Each patch is one linear system: Laplace's equation, with the known values around it as boundary.
 A hole has its fact key, the ``known`` count and ``known_sum`` of the values beside it and, for its
-patch, the ``region``, the ``patch_size`` and a first guess as ``value``.
+patch, the ``region``, the ``patch_size``, the ``coldest`` and ``warmest`` value around it and a
+first guess as ``value``.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -21,30 +25,33 @@ from isotach.workspace import Stored, store
 TILE_POINTS = 384
 
 _HOLES_PER_BATCH = 20_000
-_SOLVER_TOLERANCE = 1e-12
-_SWEEP_TOLERANCE = 1e-7
-_MAX_CYCLES = 2_000
+# A patch is solved once its residuals' root mean square is this share of the values around it.
+_TOLERANCE = 1e-10
 
 
-def smooth_fill(holes: Stored, tile_points: int = TILE_POINTS) -> DataFrame:
+def smooth_fill(
+    holes: Stored, tile_points: int = TILE_POINTS, grid_step: float = GRID_STEP
+) -> DataFrame:
     """The holes with their solved ``value``. Every patch must have a known neighbour."""
-    fits_one_task = F.col("patch_size") <= tile_points**2
-    small, large = holes.rows.where(fits_one_task), holes.rows.where(~fits_one_task)
+    goal = (_TOLERANCE * F.greatest(F.abs("coldest"), F.abs("warmest"))) ** 2
+    rows, fits_one_task = holes.rows.withColumn("goal", goal), F.col("patch_size") <= tile_points**2
+    small, large = rows.where(fits_one_task), rows.where(~fits_one_task)
     batch = F.pmod(F.hash("region"), F.lit(holes.count // _HOLES_PER_BATCH + 1))
-    filled = _solve(small.withColumn("batch", batch))
-    if holes.count <= tile_points**2 or large.isEmpty():
-        return filled
-    return filled.unionByName(_solve_by_tiles(large, tile_points))
+    filled = [_solve(small.withColumn("batch", batch), grid_step)]
+    if holes.count > tile_points**2:
+        filled += _solve_by_tiles(store(large, "patches"), tile_points, grid_step)
+    return reduce(DataFrame.unionByName, filled).drop("goal")
 
 
-def _solve(holes: DataFrame) -> DataFrame:
-    return holes.groupBy("batch").applyInArrow(_relax, holes.schema.toNullable()).drop("batch")
+def _solve(holes: DataFrame, grid_step: float) -> DataFrame:
+    batches, schema = holes.groupBy("batch"), holes.schema.toNullable()
+    return batches.applyInArrow(lambda batch: _relax(batch, grid_step), schema).drop("batch")
 
 
-def _relax(holes: pa.Table) -> pa.Table:
+def _relax(holes: pa.Table, grid_step: float) -> pa.Table:
     """Set ``value`` by conjugate gradients, for all patches in the table side by side."""
     axes = [holes["ts"].cast(pa.int64()), holes["lat"], holes["lon"]]
-    left, right = adjacent([axis.to_numpy() for axis in axes], (0, GRID_STEP, GRID_STEP))
+    left, right = adjacent([axis.to_numpy() for axis in axes], (0, grid_step, grid_step))
     here, there = np.concatenate([left, right]), np.concatenate([right, left])
     degree = holes["known"].to_numpy() + np.bincount(here, minlength=len(holes))
     patch = holes["region"].combine_chunks().dictionary_encode().indices.to_numpy()
@@ -58,7 +65,7 @@ def _relax(holes: pa.Table) -> pa.Table:
     value, known_sum = holes["value"].to_numpy(), holes["known_sum"].to_numpy()
     direction = residual = known_sum - laplacian(value)
     error = np.bincount(patch, residual**2)
-    goal = _SOLVER_TOLERANCE**2 * np.maximum(np.bincount(patch, known_sum**2), error)
+    goal = np.bincount(patch, holes["goal"].to_numpy())
     while (active := error > goal).any():
         pushed = laplacian(direction)
         step = ratio(error, np.bincount(patch, direction * pushed), active)
@@ -68,44 +75,61 @@ def _relax(holes: pa.Table) -> pa.Table:
     return holes.set_column(holes.schema.get_field_index("value"), "value", [value])
 
 
-def _solve_by_tiles(holes: DataFrame, tile_points: int) -> DataFrame:
+def _solve_by_tiles(unsolved: Stored, tile_points: int, grid_step: float) -> Iterator[DataFrame]:
     """Schwarz's alternating method: solve each tile with the values outside it held fixed.
 
     Three tilings, shifted by a third of a tile, take turns, so every hole lies well inside a
-    tile of one of them. The changes shrink geometrically, which tells how much error is left.
+    tile of one of them. Patches are handed back as their residuals meet the goal.
     """
-    offsets = [tile_points * third // 3 * GRID_STEP for third in range(3)]
-    relative_change = F.expr("try_divide(max(abs(value - earlier)), max(abs(value))) AS change")
-    last_change = None
-    for _ in range(_MAX_CYCLES):
-        holes = holes.withColumn("earlier", F.col("value"))
+    offsets = [tile_points * third // 3 * grid_step for third in range(3)]
+    while unsolved.count:
         for offset in offsets:
-            holes = store(_sweep(holes, tile_points * GRID_STEP, offset), "sweep").rows
-        change = holes.groupBy("region").agg(relative_change).agg(F.max("change")).first()[0] or 0
-        shrinkage = 1 - change / last_change if last_change else 0
-        if change <= max(_SWEEP_TOLERANCE * shrinkage, _SOLVER_TOLERANCE):
-            return holes.drop("earlier")
-        last_change = change
-    raise ArithmeticError(f"the filled values did not settle within {_MAX_CYCLES} cycles")
+            swept = _sweep(unsolved.rows, tile_points * grid_step, offset, grid_step)
+            spent, unsolved = unsolved, store(swept, "sweep")
+            spent.free()
+        solved = store(_solved_regions(unsolved.rows, grid_step), "solved")
+        if solved.count:
+            spent, regions = unsolved, solved.for_lookup()
+            yield store(spent.rows.join(regions, "region", "left_semi"), "patches").rows
+            unsolved = store(spent.rows.join(regions, "region", "left_anti"), "patches")
+            spent.free()
+        solved.free()
+
+
+def _solved_regions(holes: DataFrame, grid_step: float) -> DataFrame:
+    around = (
+        beside(holes, grid_step)
+        .groupBy("ts", F.col("next_lat").alias("lat"), F.col("next_lon").alias("lon"))
+        .agg(F.count("*").alias("holes"), F.sum("value").alias("hole_sum"))
+    )
+    residual = "known_sum - known * value + coalesce(hole_sum - holes * value, 0)"
+    return (
+        holes.join(around, list(FACT_KEY), "left")
+        .groupBy("region")
+        .agg(F.expr(f"sum(pow({residual}, 2)) <= sum(goal) AS is_solved"))
+        .where("is_solved")
+        .select("region")
+    )
 
 
-def _sweep(holes: DataFrame, size: float, offset: float) -> DataFrame:
+def _sweep(holes: DataFrame, size: float, offset: float, grid_step: float) -> DataFrame:
     def tile(*axes: str) -> Column:
         return F.array(*(tile_of(F.col(axis), size, offset) for axis in axes))
 
     from_outside = (
-        beside(holes)
+        beside(holes, grid_step)
         .where(tile("lat", "lon") != tile("next_lat", "next_lon"))
         .groupBy("ts", F.col("next_lat").alias("lat"), F.col("next_lon").alias("lon"))
         .agg(F.count("*").alias("fixed"), F.sum("value").alias("fixed_sum"))
     )
     tiles = holes.join(from_outside, list(FACT_KEY), "left").withColumns(
         {
-            "boundary": F.struct("known", "known_sum"),
+            "boundary": F.struct("known", "known_sum", "goal"),
+            "goal": F.col("goal") / 100,
             "known": F.expr("known + coalesce(fixed, 0)"),
             "known_sum": F.expr("known_sum + coalesce(fixed_sum, 0)"),
             "batch": F.concat("region", tile("lat", "lon").cast("string")),
         }
     )
-    solved = _solve(tiles.drop("fixed", "fixed_sum"))
-    return solved.selectExpr("* EXCEPT (known, known_sum, boundary)", "boundary.*")
+    solved = _solve(tiles.drop("fixed", "fixed_sum"), grid_step)
+    return solved.selectExpr("* EXCEPT (known, known_sum, goal, boundary)", "boundary.*")

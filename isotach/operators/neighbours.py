@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literals
-from isotach.model import GRID_STEP, POINT
+from isotach.model import GRID_STEP, POINT, exact_step
 
 TILE = ("tile_row", "tile_col")
 
@@ -18,7 +18,7 @@ SIDES = {"n": (1, 0), "e": (0, 1), "s": (-1, 0), "w": (0, -1)}
 SURROUNDING = {**SIDES, "ne": (1, 1), "se": (-1, 1), "sw": (-1, -1), "nw": (1, -1)}
 CORNERS = {"sw": (0, 0), "se": (0, 1), "ne": (1, 1), "nw": (1, 0)}
 
-_STENCIL_TILE_DEGREES = 64 * GRID_STEP
+_STENCIL_TILE_POINTS = 64
 
 
 def tile_of(coordinate: Column, size: float, offset: float = 0.0) -> Column:
@@ -26,9 +26,10 @@ def tile_of(coordinate: Column, size: float, offset: float = 0.0) -> Column:
     return F.floor((coordinate + offset) / size)
 
 
-def each_step(steps: Iterable[Step]) -> Column:
+def each_step(steps: Iterable[Step], grid_step: float) -> Column:
     """Repeats a row for each step, as ``step_no`` (from 0) and degrees ``north`` and ``east``."""
-    rows = (f"({literals([no, n * GRID_STEP, e * GRID_STEP])})" for no, (n, e) in enumerate(steps))
+    size = exact_step(grid_step)
+    rows = (f"({literals([no, n * size, e * size])})" for no, (n, e) in enumerate(steps))
     return F.expr(f"inline(array({', '.join(rows)})) AS (step_no, north, east)")
 
 
@@ -37,9 +38,9 @@ def at_step(name: str, step_no: int) -> Column:
     return F.expr(f"max({name}) FILTER (WHERE step_no = {step_no:d})")
 
 
-def beside(rows: DataFrame) -> DataFrame:
+def beside(rows: DataFrame, grid_step: float) -> DataFrame:
     """Repeat each row for the four points next to it, as ``next_lat`` and ``next_lon``."""
-    return rows.select("*", each_step(SIDES.values())).selectExpr(
+    return rows.select("*", each_step(SIDES.values(), grid_step)).selectExpr(
         *rows.columns, "lat + north AS next_lat", "lon + east AS next_lon"
     )
 
@@ -53,7 +54,10 @@ def with_halo(rows: DataFrame, size: float, reach: float, offset: float = 0.0) -
 
 
 def gather_neighbours(
-    rows: DataFrame, values: Sequence[str], directions: Mapping[str, Step]
+    rows: DataFrame,
+    values: Sequence[str],
+    directions: Mapping[str, Step],
+    grid_step: float = GRID_STEP,
 ) -> DataFrame:
     """Each fact key with its ``values`` and, as ``<value>_<direction>``, those next to it.
 
@@ -67,11 +71,11 @@ def gather_neighbours(
         for value in values
     ]
     return (
-        with_halo(rows, _STENCIL_TILE_DEGREES, GRID_STEP)
+        with_halo(rows, _STENCIL_TILE_POINTS * grid_step, grid_step)
         .repartition("ts", *TILE)
-        .select("*", each_step(steps.values()))
+        .select("*", each_step(steps.values(), grid_step))
         .selectExpr("ts", *TILE, "lat - north AS lat", "lon - east AS lon", "step_no", *values)
-        .where(_is_in_tile(_STENCIL_TILE_DEGREES))
+        .where(_is_in_tile(_STENCIL_TILE_POINTS * grid_step))
         .groupBy("ts", *TILE, *POINT)
         .agg((F.min("step_no") == 0).alias("has_row"), *received)
         .where("has_row")

@@ -116,13 +116,16 @@ def stuck_values(facts: DataFrame, min_hours: int = 6) -> DataFrame:
 
 
 def neighbour_outliers(
-    facts: DataFrame, tolerance: float = 5.0, min_neighbours: int = 3
+    facts: DataFrame,
+    tolerance: float = 5.0,
+    min_neighbours: int = 3,
+    grid_step: float = model.GRID_STEP,
 ) -> DataFrame:
     """Temperatures more than ``tolerance`` kelvin from the median of the points around them."""
     temperatures = known_measures(facts, temp=model.TEMPERATURE)
     temp, around = F.col("temp"), [f"temp_{direction}" for direction in SURROUNDING]
     return (
-        gather_neighbours(temperatures, ["temp"], SURROUNDING)
+        gather_neighbours(temperatures, ["temp"], SURROUNDING, grid_step)
         # The median lies between the extremes, so nearly all cells are cleared without a sort.
         .where(F.greatest(temp - F.least(*around), F.greatest(*around) - temp) > tolerance)
         .withColumn("around", F.sort_array(F.array_compact(F.array(*around))))

@@ -194,3 +194,8 @@ def test_a_windy_hill_is_a_hole_in_the_class_around_it(spark):
 def test_lone_points_have_no_contours(spark):
     rows = [{"ts": hour(n, START), "lat": 0, "lon": 100, SPEED_100M: 7} for n in range(24)]
     assert wind_contours(facts(spark, rows)).isEmpty()
+
+
+def test_contours_cover_points_with_a_single_value(spark):
+    rows = cube_rows(SPEED_100M, np.full((1, 2, 2), 7.5), (0, 100))
+    assert wind_contours(facts(spark, rows)).count() == 1

@@ -46,3 +46,10 @@ def test_session_settings_are_restored_after_a_failure(spark):
     with pytest.raises(KeyError), workspace.session_settings(spark, {name: "3"}):
         raise KeyError(spark.conf.get(name))
     assert spark.conf.get(name) == before
+
+
+def test_a_freed_scratch_table_is_gone(spark):
+    stored = workspace.store(spark.range(3), "numbers")
+    folder = workspace.Folder(spark, stored.rows.inputFiles()[0].rpartition("/")[0])
+    stored.free()
+    assert not folder.holds("")
