@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.times import month_of
 from isotach.functions.values import measures
 from isotach.model import POINT, SPEED_100M
-from isotach.operators.periods import touched_months
 from isotach.sinks.warehouse import Warehouse
 
-# `squares` is the sum of squared differences from the mean, which merges without cancellation.
 _SCHEMA = (
-    "lat double, lon double, row_count bigint, value_count bigint, total double, squares double, "
-    "max_speed float, month date"
+    "lat double, lon double, cal_year int, cal_month int, row_count bigint, value_count bigint, "
+    "mean_speed double, stddev_speed double, max_speed float, month date"
 )
 
 
@@ -24,53 +24,27 @@ class MonthlyWindSummary:
     def __init__(self, warehouse: Warehouse) -> None:
         self.table = warehouse.table("products/monthly_wind", _SCHEMA, ["month"])
 
-    def add(self, new_facts: DataFrame, batch: str) -> None:
-        """Merge fact rows that the summary has not seen, rewriting only their months.
+    def stale_from(self, new_from: datetime) -> datetime:
+        """The start of the first month to redo: that of the new rows, or the last one stored."""
+        last_stored = map(datetime.fromisoformat, self.table.partition_values("month")[-1:])
+        return min([datetime(new_from.year, new_from.month, 1), *last_stored])
 
-        ``batch`` names these rows. A name that was added before is passed over.
-        """
-        moments = (
-            measures(new_facts, speed=SPEED_100M)
+    def replace_months(self, facts: DataFrame) -> None:
+        """Summarise the months of these rows anew, so that doing it twice changes nothing."""
+        summary = (
+            measures(facts, speed=SPEED_100M)
             .groupBy(*POINT, month_of("ts").alias("month"))
             .agg(
                 F.count("*").alias("row_count"),
                 F.count("speed").alias("value_count"),
-                F.sum("speed").alias("total"),
-                F.expr("var_pop(speed) * count(speed) AS squares"),
+                F.avg("speed").alias("mean_speed"),
+                F.stddev_samp("speed").alias("stddev_speed"),
                 F.max("speed").cast("float").alias("max_speed"),
             )
+            .selectExpr("*", "year(month) AS cal_year", "month(month) AS cal_month")
         )
-        if self.table.version():
-            stored = self.table.read(month=touched_months(new_facts, "ts"))
-            moments = _merge_pairs(moments.unionByName(stored))
-        self.table.replace_partitions(moments.hint("rebalance", "month"), tag=batch)
+        self.table.replace_partitions(summary.hint("rebalance", "month"))
 
     def read(self) -> DataFrame:
-        """The summary of all rows added so far."""
-        return self.table.read().selectExpr(
-            *POINT,
-            "year(month) AS cal_year",
-            "month(month) AS cal_month",
-            "row_count",
-            "value_count",
-            "try_divide(total, value_count) AS mean_speed",
-            "sqrt(try_divide(squares, value_count - 1)) AS stddev_speed",
-            "max_speed",
-        )
-
-
-def _merge_pairs(moments: DataFrame) -> DataFrame:
-    """Combine the stored and the new moments of a month (Chan, Golub and LeVeque, 1979)."""
-    weight = F.try_divide(F.min("value_count") * F.max("value_count"), F.sum("value_count"))
-    between_means = weight * (F.max("mean") - F.min("mean")) ** 2
-    return (
-        moments.withColumn("mean", F.expr("try_divide(total, value_count)"))
-        .groupBy(*POINT, "month")
-        .agg(
-            F.sum("row_count").alias("row_count"),
-            F.sum("value_count").alias("value_count"),
-            F.sum("total").alias("total"),
-            (F.sum("squares") + between_means).alias("squares"),
-            F.max("max_speed").alias("max_speed"),
-        )
-    )
+        """The summary as it is stored."""
+        return self.table.read().drop("month")

@@ -57,6 +57,8 @@ _ARGUMENT_HELP = {
     "output": "the warehouse to write to; without one this is a trial run",
     "warehouse_dir": "the warehouse's folder",
     "store": "the publisher's store, with a folder for each year",
+    "facts_dir": "a warehouse whose facts stand in for those of the data folder",
+    "grid_step": "the degrees between adjacent grid points of the facts",
     "enforce": "exit with status 1 if a check or a load fails",
     "stream": f"one of {', '.join(live.STREAM_JOBS)}",
 }

@@ -63,11 +63,6 @@ def is_within(time: str, start: datetime, end: datetime) -> Column:
     return F.expr(f"{time} >= {literal(start)} AND {time} < {literal(end)}")
 
 
-def week_of(time: str) -> Column:
-    """The Monday on which the timestamp's week starts."""
-    return F.trunc(F.to_date(time), "week")
-
-
 def month_of(time: str) -> Column:
     """The first day of the timestamp's month."""
     return F.trunc(F.to_date(time), "month")

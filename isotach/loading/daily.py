@@ -2,16 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.wind import with_derived_wind
 from isotach.loading.backlog import BATCH_FOLDERS, write_batches
-from isotach.model import FACT_KEY, VARIABLES
+from isotach.model import DERIVED_WIND, FACT_KEY, MEASURES, VARIABLES
 from isotach.operators.deliveries import LATEST
-from isotach.operators.periods import months_of_weeks
 from isotach.operators.readings import usable
-from isotach.sinks.fact_table import INSERTED, KEPT, LINEAGE, UPDATED
+from isotach.sinks.fact_table import INSERTED, KEPT, UPDATED
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
 from isotach.workspace import Folder, scratch_folder
@@ -28,24 +27,32 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     facts, path = warehouse.facts, warehouse.path("staging/latest_readings")
     ledger = CellLedger(warehouse.spark, path, LATEST.schema, LATEST.settle)
     touched = ledger.merge(LATEST.spread(usable(deliveries)))
-
     current = LATEST.readings(touched.rows.withColumn("is_complete", LATEST.is_complete()))
-    stored = facts.read(months_of_weeks(touched.weeks), LINEAGE).select(
-        *FACT_KEY, *LINEAGE, F.struct(*VARIABLES).alias("stored")
-    )
-    merged = F.struct(*(F.coalesce(name, f"stored.{name}").alias(name) for name in VARIABLES))
-    is_new = F.expr("stored IS NULL AND is_complete") & facts.takes("ts")
+    facts.upsert(touched.days, lambda stored: _revised(stored, current, facts.takes("ts")))
+
+
+def _revised(stored: DataFrame, current: DataFrame, has_range: Column) -> DataFrame:
+    """The stored rows with their current readings, and the new complete cells, by one join."""
+    stored = stored.select(*FACT_KEY, "outcome", "completed_at", F.struct(*MEASURES).alias("old"))
+    is_new = F.expr("old IS NULL AND is_complete") & has_range
     # A first reading marks a kept row as updated even if it is equal; later only changes count.
-    is_first_reading = (F.col("outcome") == KEPT) & F.coalesce(*VARIABLES).isNotNull()
-    outcome = F.when(F.col("outcome") != INSERTED, UPDATED).otherwise(INSERTED)
-    changes = (
+    takes_reading = " OR ".join(
+        f"({name} IS NOT NULL AND (outcome = '{KEPT}' OR NOT {name} <=> old.{name}))"
+        for name in VARIABLES
+    )
+    changed = F.col("changed")
+    merged = (
         current.withColumnRenamed("time0", "ts")
-        .join(stored, list(FACT_KEY), "left")
-        .withColumn("merged", merged)
-        .where(is_new | is_first_reading | F.expr("merged != stored"))
-        .select(*FACT_KEY, "merged.*", outcome.alias("outcome"), "completed_at")
+        .join(stored, list(FACT_KEY), "full")
+        .where(F.isnotnull("old") | is_new)
+        .withColumn("changed", F.expr(f"old IS NULL OR {takes_reading}"))
+        .withColumns({name: F.coalesce(name, f"old.{name}") for name in VARIABLES})
+    )
+    wind = {name: F.expr(f"if(changed, {name}, old.{name})") for name in DERIVED_WIND}
+    outcome = F.coalesce(F.when(changed & (F.col("outcome") == KEPT), UPDATED), "outcome")
+    return with_derived_wind(merged).withColumns(
+        {**wind, "outcome": F.coalesce(outcome, F.lit(INSERTED))}
     )
-    facts.upsert(with_derived_wind(changes))
 
 
 def apply_backlog(warehouse: Warehouse, deliveries: DataFrame, batches: int) -> None:

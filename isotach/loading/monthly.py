@@ -15,12 +15,15 @@ from datetime import date, timedelta
 from typing import TypeVar
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from isotach.loading.publishers import Publisher
-from isotach.model import LOAD_BOX, Box, FileMonth
+from isotach.loading.staging import unreadable_files
+from isotach.model import LOAD_BOX, Box, FileMonth, last_day_of
 from isotach.operators.readings import assemble
 from isotach.quality import gates
+from isotach.quality.caller_checks import PASSED, SKIPPED, CallerCheck, CheckResult, run_in_order
 from isotach.sinks.fact_table import FactTable, Insert
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.listing import MonthUnavailable
@@ -45,6 +48,18 @@ _RUN_SCHEMA = pa.schema(
         "problem": pa.string(),
     }
 )
+_CALLER_CHECK_SCHEMA = pa.schema(
+    {
+        "run_date": pa.date32(),
+        "check_name": pa.string(),
+        "actual": pa.float64(),
+        "outcome": pa.string(),
+        "table_rows": pa.int64(),
+        "query": pa.string(),
+    }
+)
+# How the statistics of the fact gates combine over parts of the table.
+_COMBINE = {"min": min, "max": max, "count": sum}
 
 _log = logging.getLogger(__name__)
 T = TypeVar("T")
@@ -56,20 +71,27 @@ class LoadFailure(RuntimeError):
 
 @dataclass(frozen=True)
 class LoadSettings:
-    """The region to keep, the volume that the gates demand, and the wait before each retry."""
+    """The region to keep, the volume that the gates demand, and the wait before each retry.
+
+    The caller's own checks run in order up to the first failure: ``before_insert`` once the
+    staging gates have passed, and ``after_insert`` whatever the fact gates say.
+    """
 
     box: Box = LOAD_BOX
     row_floor: int = gates.ROW_FLOOR
     retry_delays: Sequence[timedelta] = RETRY_DELAYS
+    before_insert: Sequence[CallerCheck] = ()
+    after_insert: Sequence[CallerCheck] = ()
 
 
 @dataclass(frozen=True)
 class RunOutcome:
     """What one run did.
 
-    Its ``status`` is 'loaded', 'unavailable' without a marker, 'rejected' by ``failed_checks`` of
-    the staging gates, or 'failed' by an error that outlasted the retries. ``problem`` is why
-    nothing was loaded or, for a loaded month, what the fact table's gates found afterwards.
+    Its ``status`` is 'loaded', 'unavailable' without a marker, 'rejected' by an unreadable file
+    or ``failed_checks`` before the insert, or 'failed' by an error that outlasted the retries or
+    a caller's check after the insert, which undoes nothing. ``problem`` tells why or, for a
+    loaded month, what the fact table's gates found afterwards.
     """
 
     run_id: str
@@ -83,6 +105,7 @@ class RunOutcome:
     unrouted_rows: int = 0
     table_rows: int = 0
     problem: str | None = None
+    caller_checks: tuple[CheckResult, ...] = ()
 
 
 class MonthlyLoad:
@@ -94,12 +117,14 @@ class MonthlyLoad:
         self._warehouse = warehouse
         self._publisher = publisher
         self._settings = settings
+        self._fact_checks = gates.fact_checks(settings.box, settings.row_floor)
+        self._figures_at: dict[int, list] = {}
 
     def run(self, run_date: date, run_id: str | None = None) -> RunOutcome:
         """Load the month before ``run_date``, and log the outcome and every check.
 
         To restart a stopped run, call this again. With the same ``run_id`` it keeps the
-        staging of the earlier try, if that was complete and has not been replaced since.
+        staging of the earlier try, if that was complete and neither rejected nor replaced since.
         """
         month = FileMonth.loaded_on(run_date)
         outcome = RunOutcome(run_id or uuid.uuid4().hex, run_date, month.year, month.month)
@@ -108,10 +133,7 @@ class MonthlyLoad:
         except Exception as error:
             self._record(replace(outcome, status=FAILED, problem=repr(error)))
             raise
-        if outcome.status != LOADED:
-            outcome = replace(outcome, table_rows=self._warehouse.facts.read().count())
-        self._record(outcome)
-        return outcome
+        return self._record(replace(outcome, table_rows=self._fact_figures()[-1]))
 
     def catch_up(self, first_run: date, last_run: date) -> list[RunOutcome]:
         """Do the runs due on the first of each month in the period, one by one, oldest first.
@@ -134,54 +156,114 @@ class MonthlyLoad:
             self._retried("marker check", lambda: self._publisher.require_published(month))
         except MonthUnavailable as absence:
             return replace(outcome, problem=str(absence))
-        staged = self._retried("staging", lambda: self._stage(month, outcome.run_id))
-        outcome = self._check_staging(staged, outcome)
-        return self._insert(staged, outcome) if outcome.status == LOADED else outcome
+        tag = self._retried("staging", lambda: self._stage(month, outcome.run_id))
+        staged = self._warehouse.staging.tagged(tag)
+        outcome = self._check_staging(staged, unreadable_files(self._warehouse, tag), outcome)
+        if outcome.status == LOADED:
+            outcome = self._ask_caller(self._settings.before_insert, staged, outcome, REJECTED)
+        if outcome.status == LOADED:
+            outcome = self._insert(staged, outcome)
+            outcome = self._ask_caller(self._settings.after_insert, staged, outcome, FAILED)
+        return outcome
 
-    def _stage(self, month: FileMonth, run_id: str) -> DataFrame:
-        """The run's own staged cells. They stay the same even if another run stages meanwhile."""
+    def _stage(self, month: FileMonth, run_id: str) -> str:
+        """The tag of the run's own staged cells, which stay even if another run stages next."""
         staging = self._warehouse.staging
-        staged_by = f"{month.year}-{month.month}.{uuid.uuid5(uuid.NAMESPACE_OID, run_id)}"
-        tag = staging.last_tag()
-        if not tag.startswith(staged_by):
-            tag = f"{staged_by}.{staging.version()}"
+        staged_by, tag = f"{month}.{uuid.uuid5(uuid.NAMESPACE_OID, run_id)}", staging.last_tag()
+        if not tag.startswith(staged_by) or self._was_rejected(run_id):
+            tag = f"{staged_by}.{uuid.uuid4().hex[:8]}"
             self._publisher.stage(self._warehouse, month, self._settings.box, tag)
-        return staging.tagged(tag)
+        return tag
 
-    def _check_staging(self, staged: DataFrame, outcome: RunOutcome) -> RunOutcome:
+    def _was_rejected(self, run_id: str) -> bool:
+        runs = self._warehouse.table("logs/runs", "run_id string, status string").read()
+        return not runs.where((runs.run_id == run_id) & (runs.status == REJECTED)).isEmpty()
+
+    def _check_staging(
+        self, staged: DataFrame, unreadable: list[str], outcome: RunOutcome
+    ) -> RunOutcome:
         checks = gates.staging_checks(self._settings.box, self._settings.row_floor)
         report = self._gate("staging", gates.run_checks_by_variable(staged, checks), outcome)
         failures = [check for check in report if not check.passed]
         return replace(
             outcome,
-            status=REJECTED if failures else LOADED,
-            staged_rows=_row_count(report),
+            status=REJECTED if failures or unreadable else LOADED,
+            staged_rows=sum(int(row.actual) for row in report if row.check_name == "row_count"),
             failed_checks=len(failures),
-            problem=_describe(failures),
+            problem=_joined(*unreadable, _describe(failures)),
+        )
+
+    def _ask_caller(
+        self, checks: Sequence[CallerCheck], staged: DataFrame, outcome: RunOutcome, otherwise: str
+    ) -> RunOutcome:
+        """Run a caller's checks. If one fails, the run's status becomes ``otherwise``."""
+        if not checks:
+            return outcome
+        first = date(outcome.file_year, outcome.file_month, 1)
+        context = {
+            "run_date": outcome.run_date,
+            "month_start": first,
+            "month_end": last_day_of(first) + timedelta(days=1),
+            "days_in_month": last_day_of(first).day,
+        }
+        results = run_in_order(checks, context, staged=staged, facts=self._warehouse.facts.read())
+        outcome = replace(outcome, caller_checks=(*outcome.caller_checks, *results))
+        if (last := results[-1]).outcome == PASSED:
+            return outcome
+        problem = f"check {last.check_name} failed with {last.actual} for: {last.query}"
+        return replace(
+            outcome, status=otherwise, failed_checks=1, problem=_joined(outcome.problem, problem)
         )
 
     def _insert(self, staged: DataFrame, outcome: RunOutcome) -> RunOutcome:
-        facts = self._warehouse.facts
+        facts, spark = self._warehouse.facts, self._warehouse.spark
+        version = facts.files.version()
         insert = self._retried("insert", lambda: insert_readings(facts, staged, stored_apart=True))
-        checks = gates.fact_checks(self._settings.box, self._settings.row_floor)
-        report = self._gate("fact", gates.run_checks(facts.read(), checks), outcome)
+        by_day = insert.rows.groupBy(F.to_date("ts").alias("day")).agg(*self._fact_statistics())
+        added = self._warehouse.log("inserted_days", by_day, outcome.run_id).drop("day").collect()
+        if version in self._figures_at and facts.files.version() == version + 1:
+            parts = zip(self._figures_at[version], *added)
+            self._figures_at = {version + 1: list(map(_combined, self._fact_checks, parts))}
+        report = gates.report_on(spark, self._fact_figures(), self._fact_checks)
+        failures = [check for check in self._gate("fact", report, outcome) if not check.passed]
         return replace(
             outcome,
-            inserted_rows=insert.rows.count(),
+            inserted_rows=sum(day.row_count for day in added),
             unrouted_rows=insert.rejected_count,
-            table_rows=_row_count(report),
-            problem=_describe([check for check in report if not check.passed]),
+            problem=_describe(failures),
         )
 
+    def _fact_figures(self) -> list:
+        """The table's extremes and, last, its row count. A catch-up scans for them only once."""
+        facts = self._warehouse.facts
+        version = facts.files.version()
+        if version not in self._figures_at:
+            scan = facts.read().agg(*self._fact_statistics())
+            self._figures_at = {version: list(self._retried("fact scan", scan.first))}
+        return self._figures_at[version]
+
+    def _fact_statistics(self) -> list[Column]:
+        return [F.expr(check.statistic).alias(check.name) for check in self._fact_checks]
+
     def _gate(self, gate: str, report: DataFrame, outcome: RunOutcome) -> list[Row]:
         def check() -> list[Row]:
             return self._warehouse.log(f"{gate}_checks", report, outcome.run_id).collect()
 
         return self._retried(f"{gate} gate", check)
 
-    def _record(self, outcome: RunOutcome) -> None:
+    def _record(self, outcome: RunOutcome) -> RunOutcome:
+        """Log the run and the caller's checks, of which those not reached count as skipped."""
+        spark = self._warehouse.spark
+        checks = [*self._settings.before_insert, *self._settings.after_insert]
+        unreached = checks[len(outcome.caller_checks) :]
+        skipped = (CheckResult(check.name, None, SKIPPED, check.query) for check in unreached)
+        outcome = replace(outcome, caller_checks=(*outcome.caller_checks, *skipped))
         _log.info("%s", outcome)
-        self._warehouse.log("runs", outcome_table(self._warehouse.spark, [outcome]), outcome.run_id)
+        if checks:
+            results = caller_check_table(spark, [outcome])
+            self._warehouse.log("caller_checks", results, outcome.run_id)
+        self._warehouse.log("runs", outcome_table(spark, [outcome]), outcome.run_id)
+        return outcome
 
     def _retried(self, stage: str, work: Callable[[], T]) -> T:
         for delay in self._settings.retry_delays:
@@ -225,8 +307,19 @@ def outcome_table(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFr
     return spark.createDataFrame(rows)
 
 
-def _row_count(report: Sequence[Row]) -> int:
-    return sum(int(check.actual) for check in report if check.check_name == "row_count")
+def caller_check_table(spark: SparkSession, outcomes: Sequence[RunOutcome]) -> DataFrame:
+    """A row for each run and each of the caller's checks."""
+    rows = [vars(run) | check._asdict() for run in outcomes for check in run.caller_checks]
+    return spark.createDataFrame(pa.Table.from_pylist(rows, _CALLER_CHECK_SCHEMA))
+
+
+def _combined(check: gates.Check, parts: Sequence[float | None]) -> float | None:
+    known = [part for part in parts if part is not None]
+    return _COMBINE[check.statistic.partition("(")[0]](known) if known else None
+
+
+def _joined(*problems: str | None) -> str | None:
+    return "\n".join(filter(None, problems)) or None
 
 
 def _describe(failures: Sequence[Row]) -> str | None:

@@ -36,8 +36,7 @@ class FileStore:
 
     def stage(self, warehouse: Warehouse, month: FileMonth, box: Box, tag: str) -> None:
         # A variable whose file is absent is staged empty, which its gates then refuse by name.
-        paths = [self._root / key for key in listing.data_keys(month) if self._root.holds(key)]
-        stage_month_files(warehouse, paths, box, tag)
+        stage_month_files(warehouse, self._root / listing.data_folder(month), box, tag)
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from isotach.model import LOAD_BOX, VARIABLES, Box, FileMonth
 from isotach.operators.grid import flatten, is_well_formed, of_file_month
@@ -15,7 +16,9 @@ from isotach.session import SMALL_FILES
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources import bulk_text
 from isotach.sources.grid_files import GridFiles
-from isotach.workspace import cached, session_settings, side_by_side
+from isotach.workspace import Folder, cached, session_settings, side_by_side
+
+MAX_NAMED_FILES = 20
 
 
 class Staged(NamedTuple):
@@ -38,13 +41,14 @@ def stage_slices(
 
     A variable without slices in that month ends up empty. Malformed slices go to quarantine.
     """
-    wanted = of_file_month(slices, month).where(is_variable(variables))
-    in_box, malformed = flatten(wanted, box), with_verdict(wanted.where(~is_well_formed()))
+    published = of_file_month(slices, month)
+    in_box = flatten(published.where(is_variable(variables)), box)
+    malformed = with_verdict(published.where(is_variable() & ~is_well_formed()))
     with session_settings(warehouse.spark, SMALL_FILES):
         cells, refused = side_by_side(
             warehouse.spark,
             lambda: warehouse.staging.replace_partitions(in_box, tag, even_if_empty=variables),
-            lambda: warehouse.quarantine("slices", malformed),
+            lambda: warehouse.quarantine("slices", malformed, f"staging {month}"),
         )
     return Staged(cells, refused)
 
@@ -55,18 +59,34 @@ def stage_grid_files(warehouse: Warehouse, folder: str, box: Box = LOAD_BOX) ->
     def write(cells: DataFrame) -> DataFrame:
         return warehouse.publish("staging/file_cells", cells, ["var_name"])
 
-    return _stage_files(warehouse, [folder], box, write)
+    return _stage_files(warehouse, GridFiles(warehouse.spark, [folder]), box, write, folder)
 
 
 def stage_month_files(
-    warehouse: Warehouse, paths: Sequence[str], box: Box = LOAD_BOX, tag: str = ""
+    warehouse: Warehouse, folder: str, box: Box = LOAD_BOX, tag: str = ""
 ) -> Staged:
-    """Replace the staged cells of all variables by those of one month's NetCDF files."""
+    """Replace the staged cells of all variables by those of one month's NetCDF files.
+
+    A variable's files are ``<variable>.nc`` and its pieces ``<variable>.*.nc``, directly in the
+    folder. All other files stay unread.
+    """
+    place = Folder(warehouse.spark, folder)
+    named = rf"^(?:[^/]*/){{{place.path.count('/') + 1}}}({'|'.join(VARIABLES)})(\.[^/]*)?\.nc\z"
+    files = GridFiles(warehouse.spark, [folder] if place.holds("") else [], named)
 
     def write(cells: DataFrame) -> DataFrame:
-        return warehouse.staging.replace(cells.where(is_variable()), tag)
+        return warehouse.staging.replace(cells, tag)
 
-    return _stage_files(warehouse, paths, box, write)
+    variable = F.regexp_extract("path", named, 1)
+    return _stage_files(warehouse, files, box, write, folder, tag, variable)
+
+
+def unreadable_files(warehouse: Warehouse, tag: str) -> list[str]:
+    """What is wrong with the first few files that the staging with that tag had to quarantine."""
+    table = warehouse.table("quarantine/grid_files", "path string, problem string")
+    refused = table.tagged(tag)
+    found = [] if refused is None else refused.orderBy("path").take(MAX_NAMED_FILES)
+    return [f"{path} is unreadable: {problem}" for path, problem in found]
 
 
 def stage_bulk_text(warehouse: Warehouse, folder: str) -> Staged:
@@ -82,21 +102,23 @@ def stage_bulk_text(warehouse: Warehouse, folder: str) -> Staged:
         cells, refused = side_by_side(
             warehouse.spark,
             lambda: warehouse.publish("staging/text_cells", accepted, ["var_name"]),
-            lambda: warehouse.quarantine("lines", rejected),
+            lambda: warehouse.quarantine("lines", rejected, folder),
         )
     return Staged(cells, refused)
 
 
 def _stage_files(
-    warehouse: Warehouse, paths: Sequence[str], box: Box, write: Callable[[DataFrame], DataFrame]
+    warehouse: Warehouse,
+    files: GridFiles,
+    box: Box,
+    write: Callable[[DataFrame], DataFrame],
+    source: str,
+    tag: str = "",
+    variable: Column | None = None,
 ) -> Staged:
-    """Decode each file once, ``write`` its cells, and quarantine the unreadable files."""
-    files = GridFiles(warehouse.spark, paths)
+    """Decode each file once, quarantine the unreadable ones, and only then ``write`` the cells."""
     with session_settings(warehouse.spark, SMALL_FILES), cached(files.slices(box)) as slices:
         unreadable = slices.where("problem IS NOT NULL").select("path", "problem")
-        cells, refused = side_by_side(
-            warehouse.spark,
-            lambda: write(flatten(slices, box, keep=["path"])),
-            lambda: warehouse.quarantine("grid_files", unreadable.unionByName(files.empty())),
-        )
-    return Staged(cells, refused)
+        refused = warehouse.quarantine("grid_files", unreadable.union(files.empty()), source, tag)
+        named = slices if variable is None else slices.withColumn("var_name", variable)
+        return Staged(write(flatten(named, box, keep=["path"])), refused)

@@ -1,17 +1,16 @@
-"""Which days, weeks and months a set of rows touches. The calendar bounds what is collected."""
+"""Which days and months a set of rows touches. The calendar bounds what is collected."""
 
 from __future__ import annotations
 
-import itertools
 from collections.abc import Iterable
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literal, literals
-from isotach.functions.times import month_of, week_of
+from isotach.functions.times import month_of
 
 
 class DaySpan(NamedTuple):
@@ -38,11 +37,6 @@ def touched_months(rows: DataFrame, time: str) -> list[date]:
     return sorted(distinct_periods(rows, month_of(time)) - {None})
 
 
-def touched_weeks(rows: DataFrame, time: str) -> list[date]:
-    """The Mondays of the weeks that the rows fall in."""
-    return sorted(distinct_periods(rows, week_of(time)) - {None})
-
-
 def touched_days(rows: DataFrame, time: str) -> list[date]:
     """The dates that the rows fall on."""
     return sorted(distinct_periods(rows, F.to_date(time)) - {None})
@@ -53,12 +47,6 @@ def falls_on(time: str, days: Iterable[date]) -> Column:
     return F.expr(f"date({time}) IN ({literals(days) or 'NULL'})")
 
 
-def months_of_weeks(weeks: Iterable[date]) -> list[date]:
-    """The first days of the months that weeks, given by their Mondays, reach into."""
-    ends = ((monday, monday + min(timedelta(days=6), date.max - monday)) for monday in weeks)
-    return sorted({day.replace(day=1) for day in itertools.chain.from_iterable(ends)})
-
-
 def even_spans(rows: DataFrame, time: str, count: int) -> list[DaySpan]:
     """Up to ``count`` spans of whole days, oldest first, that hold about equally many rows."""
     rows_by_day = sorted(rows.where(F.isnotnull(time)).groupBy(F.to_date(time)).count().collect())

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotach.model import GRID_STEP
+from isotach.operators.periods import touched_days
 from isotach.quality import fact_audits, gates, profiles, rules, slice_audits, staging_audits
 from isotach.quality.hour_gaps import hour_gaps
 from isotach.sinks.warehouse import Warehouse
@@ -74,7 +76,7 @@ def slice_validation(spark: SparkSession, data_dir: str, output: str | None = No
     """
     checked = slice_audits.with_verdict(GRID_SLICES.read(spark, data_dir))
     faulty = checked.where(checked.verdict != slice_audits.OK)
-    Warehouse(spark, output).quarantine("slices", faulty)
+    Warehouse(spark, output).quarantine("slices", faulty, "validation")
     return slice_audits.count_verdicts(checked)
 
 
@@ -119,7 +121,7 @@ def range_routing(spark: SparkSession, data_dir: str, output: str | None = None)
     """
     routed = staging_audits.with_destination(STAGED_READINGS.read(spark, data_dir))
     refused = routed.where("NOT routed").drop("routed")
-    Warehouse(spark, output).quarantine("unrouted_readings", refused)
+    Warehouse(spark, output).quarantine("unrouted_readings", refused, "routing")
     return staging_audits.count_destinations(routed)
 
 
@@ -141,14 +143,16 @@ def join_loss_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_audits.join_loss(STAGED_READINGS.read(spark, data_dir))
 
 
-def revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def revision_diff(spark: SparkSession, data_dir: str, facts_dir: str | None = None) -> DataFrame:
     """Compare the latest deliveries with the stored facts that would win over them.
 
     A monthly load discards revisions. This shows per variable and day how many there are and how
-    large, and so whether an upsert is worth running.
+    large, and so whether an upsert is worth running. The facts may lie in a warehouse, given as
+    ``facts_dir``, of which only the delivered days are read.
     """
     staged = STAGED_READINGS.read(spark, data_dir)
-    return staging_audits.revision_diff(staged, WEATHER_FACTS.read(spark, data_dir))
+    stored = WEATHER_FACTS.read_days(spark, facts_dir or data_dir, touched_days(staged, "time0"))
+    return staging_audits.revision_diff(staged, stored)
 
 
 def arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -173,7 +177,7 @@ def plausibility_checks(spark: SparkSession, data_dir: str, output: str | None =
     Returns a row per fact and problem, with the value that was found. The facts stay as they are.
     """
     findings = fact_audits.implausible_values(WEATHER_FACTS.read(spark, data_dir))
-    return Warehouse(spark, output).quarantine("fact_values", findings)
+    return Warehouse(spark, output).quarantine("fact_values", findings, "plausibility")
 
 
 def derived_wind_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,13 +193,15 @@ def stuck_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return fact_audits.stuck_values(WEATHER_FACTS.read(spark, data_dir))
 
 
-def neighbour_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_outliers(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Find temperatures that are far from those of the points around them.
 
     A spike of more than 5 K from their median is usually an error, even within the plausible
     range.
     """
-    return fact_audits.neighbour_outliers(WEATHER_FACTS.read(spark, data_dir))
+    return fact_audits.neighbour_outliers(WEATHER_FACTS.read(spark, data_dir), grid_step=grid_step)
 
 
 def approx_measure_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,9 @@ from isotach.loading.monthly import (
 from isotach.loading.publishers import FileStore
 from isotach.model import DELIVERY_SCHEMA, LOAD_BOX, Box, FileMonth
 from isotach.operators.readings import unusable
+from isotach.plans.loads import warehouse_with_facts
 from isotach.quality import gates
+from isotach.sinks.fact_table import INSERTED
 from isotach.sinks.warehouse import Warehouse
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
@@ -60,6 +62,27 @@ def load_from_store(
     return outcome_table(spark, outcomes)
 
 
+def facts_after_load(
+    spark: SparkSession,
+    store: str,
+    data_dir: str,
+    run_date: date,
+    box: Box = LOAD_BOX,
+    row_floor: int = gates.ROW_FLOOR,
+    output: str | None = None,
+) -> DataFrame:
+    """Load a month of NetCDF files into a copy of the facts, and return it with new rows marked.
+
+    This shows what a load from the store would do, and leaves the given facts as they are. A month
+    that is unpublished, has an unreadable file or fails a gate adds nothing; the logs say why.
+    """
+    warehouse = warehouse_with_facts(spark, data_dir, output)
+    settings = LoadSettings(box=box, row_floor=row_floor)
+    MonthlyLoad(warehouse, FileStore(spark, store), settings).run(run_date)
+    table = warehouse.facts.read(also=["outcome"])
+    return table.withColumn("is_new", table.outcome == INSERTED).drop("outcome")
+
+
 def stage_grid_files(
     spark: SparkSession, folder: str, warehouse_dir: str, box: Box = LOAD_BOX
 ) -> DataFrame:
@@ -102,7 +125,7 @@ def upsert_deliveries(spark: SparkSession, folder: str, warehouse_dir: str) -> D
     warehouse = Warehouse(spark, warehouse_dir)
     deliveries = spark.read.schema(DELIVERY_SCHEMA).parquet(folder)
     apply_deliveries(warehouse, deliveries)
-    return warehouse.quarantine("readings", unusable(deliveries))
+    return warehouse.quarantine("readings", unusable(deliveries), folder)
 
 
 def follow_inbox(
@@ -122,9 +145,7 @@ def follow_inbox(
 
 def compact_facts(spark: SparkSession, warehouse_dir: str, month: FileMonth) -> DataFrame:
     """Merge the files of a month that a stream has filled in small steps, and return its rows."""
-    facts, months = Warehouse(spark, warehouse_dir).facts, [date(month.year, month.month, 1)]
-    facts.compact(months)
-    return facts.read(months)
+    return Warehouse(spark, warehouse_dir).facts.compact([date(month.year, month.month, 1)])
 
 
 def superseded_folders(spark: SparkSession, warehouse_dir: str) -> DataFrame:

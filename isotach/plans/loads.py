@@ -5,6 +5,7 @@ Loads start their warehouse's fact table as a copy of ``weather_facts``, unless
 
 from __future__ import annotations
 
+import operator
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,12 +14,31 @@ from pyspark.sql import functions as F
 from isotach.functions.times import cal_year
 from isotach.loading import layouts
 from isotach.loading.daily import apply_backlog
-from isotach.loading.monthly import MonthlyLoad, insert_readings, outcome_table, require_success
+from isotach.loading.monthly import (
+    LoadSettings,
+    MonthlyLoad,
+    caller_check_table,
+    insert_readings,
+    outcome_table,
+    require_success,
+)
 from isotach.loading.publishers import SliceArchive
-from isotach.model import FACT_KEY, SPEED_100M, U_10M, U_100M, V_10M, V_100M, WIND_COMPONENTS, Box
+from isotach.model import (
+    FACT_KEY,
+    GRID_STEP,
+    SPEED_100M,
+    U_10M,
+    U_100M,
+    V_10M,
+    V_100M,
+    WIND_COMPONENTS,
+    Box,
+)
 from isotach.operators import readings
 from isotach.operators.grid import pack_tiles
 from isotach.operators.keys import require_primary_key
+from isotach.quality.caller_checks import CallerCheck, first_value_is
+from isotach.sinks.views import create_views
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import GRID_SLICES, SOURCE_OBJECTS, STAGED_READINGS, WEATHER_FACTS
 from isotach.workspace import side_by_side
@@ -26,6 +46,67 @@ from isotach.workspace import side_by_side
 FIRST_RUN = date(2020, 11, 1)
 SHORT_WIND_NAMES = {U_100M: "u_100m", U_10M: "u_10m", V_100M: "v_100m", V_10M: "v_10m"}
 
+# Checks for a table that must grow by whole months, one after another.
+UNBROKEN_MONTHS = LoadSettings(
+    before_insert=(
+        CallerCheck(
+            "missing_share",
+            "SELECT avg(int(reading IS NULL)) FROM {staged}",
+            first_value_is(operator.lt, 0.2),
+        ),
+        CallerCheck(
+            "gap_days",
+            "SELECT datediff(:month_start, date(max(ts))) FROM {facts}",
+            first_value_is(operator.le, 1),
+        ),
+        CallerCheck(
+            "stray_rows",
+            "SELECT count(*) FROM {staged} WHERE time0 < :month_start OR time0 >= :month_end",
+            first_value_is(operator.eq, 0),
+        ),
+    ),
+    after_insert=(
+        CallerCheck(
+            "days_loaded",
+            "SELECT count(DISTINCT date(ts)) FROM {facts} "
+            "WHERE ts >= :month_start AND ts < :month_end",
+            lambda row, context: row[0] == context["days_in_month"],
+        ),
+    ),
+)
+
+# Each point's staged hub-height wind beside its history. NaN ranks above infinity.
+WIND_AGAINST_HISTORY = f"""
+WITH components AS (
+    SELECT time0, lat, lon, double({U_100M}) AS u, double(NULL) AS v FROM staging_{U_100M}
+    UNION ALL
+    SELECT time0, lat, lon, NULL, double({V_100M}) FROM staging_{V_100M}
+), cells AS (
+    SELECT lat, lon, sqrt(min(u) * min(u) + min(v) * min(v)) AS speed
+    FROM components
+    WHERE time0 IS NOT NULL AND abs(coalesce(u, v)) < double('inf')
+        AND abs(lat) < double('inf') AND abs(lon) < double('inf')
+    GROUP BY time0, lat, lon
+), speeds AS (
+    SELECT lat, lon, speed AS staged, double(NULL) AS history FROM cells
+    UNION ALL
+    SELECT lat, lon, NULL, double({SPEED_100M})
+    FROM weather_facts
+    WHERE ts < TIMESTAMP_NTZ'2020-09-01' AND abs({SPEED_100M}) < double('inf')
+)
+SELECT
+    lat,
+    lon,
+    count(staged) AS staged_count,
+    avg(staged) AS staged_mean,
+    count(history) AS history_count,
+    avg(history) AS history_mean,
+    if(avg(history) > 0, avg(staged) / avg(history), NULL) AS wind_ratio
+FROM speeds
+GROUP BY lat, lon
+HAVING count(staged) > 0
+"""
+
 
 def warehouse_with_facts(spark: SparkSession, data_dir: str, output: str | None) -> Warehouse:
     """The warehouse at ``output``, its fact table started from ``weather_facts`` if it is new."""
@@ -76,6 +157,38 @@ def catchup_backfill(
     return outcome_table(spark, outcomes).drop("unrouted_rows", "run_id", "problem")
 
 
+def caller_gated_load(
+    spark: SparkSession,
+    data_dir: str,
+    first_run: date = FIRST_RUN,
+    last_run: date = date(2021, 1, 1),
+    output: str | None = None,
+) -> DataFrame:
+    """Do monthly runs under further checks written as SQL, and report each check of each run.
+
+    A month is stopped if a fifth of its readings is missing, it leaves a gap after the table's
+    last day, or it has rows of other months. It fails afterwards if any of its days is absent.
+    """
+    warehouse = warehouse_with_facts(spark, data_dir, output)
+    load = MonthlyLoad(warehouse, slice_archive(spark, data_dir), UNBROKEN_MONTHS)
+    return caller_check_table(spark, load.catch_up(first_run, last_run)).drop("query")
+
+
+def warehouse_sql(
+    spark: SparkSession, data_dir: str, statement: str = WIND_AGAINST_HISTORY
+) -> DataFrame:
+    """Answer any Spark SQL query over ``weather_facts`` and the views ``staging_<variable>``.
+
+    The views are made anew for each statement, so on a warehouse it sees what was last loaded. The
+    default sets each point's staged hub-height wind against its history before September 2020.
+    """
+    if warehouse := WEATHER_FACTS.warehouse(spark, data_dir):
+        warehouse.create_views()
+    else:
+        create_views(WEATHER_FACTS.read(spark, data_dir), STAGED_READINGS.read(spark, data_dir))
+    return spark.sql(statement)
+
+
 def batch_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collapse repeated staged keys to the one reading that a monthly load takes of each.
 
@@ -124,7 +237,7 @@ def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None =
     insert, _ = side_by_side(
         spark,
         lambda: insert_readings(warehouse.facts, staged, stored_apart=False),
-        lambda: warehouse.quarantine("readings", readings.unusable(staged)),
+        lambda: warehouse.quarantine("readings", readings.unusable(staged), "staging"),
     )
     return before.selectExpr("*", "false AS is_new").union(insert.rows.select("*", F.lit(True)))
 
@@ -166,9 +279,12 @@ def fact_range_read(
 ) -> DataFrame:
     """Serve an interval and a region from the partitioned fact table.
 
-    ``start`` is included and ``end`` is not. Storage ranges and months outside them stay unread.
+    ``start`` is included and ``end`` is not. Storage ranges and days outside them stay unread.
+    A warehouse is read in place, and a plain table is partitioned into one first.
     """
-    return warehouse_with_facts(spark, data_dir, output).facts.read_between(start, end, box)
+    in_place = WEATHER_FACTS.warehouse(spark, data_dir)
+    warehouse = in_place or warehouse_with_facts(spark, data_dir, output)
+    return warehouse.facts.read_between(start, end, box)
 
 
 def fact_split_by_year_and_measure(
@@ -183,13 +299,15 @@ def fact_split_by_year_and_measure(
     return layouts.verified_contents(pieces, facts)
 
 
-def fact_to_grid_tiles(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def fact_to_grid_tiles(
+    spark: SparkSession, data_dir: str, output: str | None = None, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Publish hub-height wind as dense map tiles, one folder per year.
 
-    A tile is the 8 by 8 points of one degree square at one time, which a map service can send as
-    it is.
+    A tile is the points of one degree square at one time, 8 by 8 on the default grid, which a map
+    service can send as it is.
     """
-    tiles = pack_tiles(WEATHER_FACTS.read(spark, data_dir), SPEED_100M)
+    tiles = pack_tiles(WEATHER_FACTS.read(spark, data_dir), SPEED_100M, grid_step)
     by_year = tiles.withColumnRenamed("cells", "speeds").select("*", cal_year())
     published = Warehouse(spark, output).publish(
         "products/wind_tiles", by_year.hint("rebalance", "cal_year"), ["cal_year"]

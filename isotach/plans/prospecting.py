@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from isotach.analytics import contours, sites, spells, wind_field, wind_resource
 from isotach.analytics.site_requests import answer_requests
 from isotach.analytics.spacing import spaced_points
+from isotach.analytics.typical_year import typical_year
 from isotach.analytics.variability import variability_modes
 from isotach.analytics.weibull import fit_weibull
 from isotach.learning import forecasts
 from isotach.learning.regimes import wind_regimes
+from isotach.model import GRID_STEP
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import (
     AREA_BOXES,
@@ -105,12 +107,14 @@ def calm_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return spells.calm_spells(WEATHER_FACTS.read(spark, data_dir))
 
 
-def neighbour_wind_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+def neighbour_wind_correlation(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Measure how closely the wind at nearby points moves together.
 
-    Sites that move apart smooth each other's output. Pairs lie within a quarter of a degree.
+    Sites that move apart smooth each other's output. Pairs lie within two grid steps.
     """
-    return wind_field.neighbour_correlation(WEATHER_FACTS.read(spark, data_dir))
+    return wind_field.neighbour_correlation(WEATHER_FACTS.read(spark, data_dir), 2 * grid_step)
 
 
 def wind_variability_modes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,20 +125,24 @@ def wind_variability_modes(spark: SparkSession, data_dir: str) -> DataFrame:
     return variability_modes(WEATHER_FACTS.read(spark, data_dir))
 
 
-def spaced_point_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def spaced_point_selection(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Pick the windiest points while keeping them more than a quarter of a degree apart.
 
     These are candidates for wind farms. A point that is not chosen names the one that blocks it.
     """
-    return spaced_points(WEATHER_FACTS.read(spark, data_dir))
+    return spaced_points(WEATHER_FACTS.read(spark, data_dir), 2 * grid_step, 96 * grid_step)
 
 
-def wind_map_contours(spark: SparkSession, data_dir: str) -> DataFrame:
+def wind_map_contours(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Draw the long-term mean wind as polygons of wind classes.
 
     Each polygon comes as well-known text with its class and area, ready for a prospecting map.
     """
-    return contours.wind_contours(WEATHER_FACTS.read(spark, data_dir))
+    return contours.wind_contours(WEATHER_FACTS.read(spark, data_dir), grid_step=grid_step)
 
 
 def wind_regime_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -164,6 +172,15 @@ def wind_speed_forecast(spark: SparkSession, data_dir: str, output: str | None =
     return forecasts.forecast_wind(WEATHER_FACTS.read(spark, data_dir), path)
 
 
+def typical_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Assemble a typical year of real hourly wind and temperature for each point.
+
+    Energy simulations need real sequences, which averages smooth away. Each calendar month comes
+    from the year whose values are distributed most like those of all years.
+    """
+    return typical_year(WEATHER_FACTS.read(spark, data_dir))
+
+
 def site_nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match every site to the four nearest points that have data.
 
@@ -173,28 +190,34 @@ def site_nearest_points(spark: SparkSession, data_dir: str) -> DataFrame:
     return sites.nearest_points(WIND_SITES.read(spark, data_dir), facts)
 
 
-def site_interpolated_wind(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_interpolated_wind(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Give each site its own hub-height wind series, interpolated from the grid.
 
     The components are interpolated, not the speeds, so opposing winds cancel as they should.
     """
     facts = WEATHER_FACTS.read(spark, data_dir)
-    return sites.interpolated_wind(WIND_SITES.read(spark, data_dir), facts)
+    return sites.interpolated_wind(WIND_SITES.read(spark, data_dir), facts, grid_step)
 
 
-def site_energy_yield(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_energy_yield(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Estimate each site's mean power, capacity factor and yearly energy.
 
     A site without data, a hub height or a power curve is listed with no samples.
     """
     curves, facts = TURBINE_CURVES.read(spark, data_dir), WEATHER_FACTS.read(spark, data_dir)
-    return sites.energy_yield(WIND_SITES.read(spark, data_dir), curves, facts)
+    return sites.energy_yield(WIND_SITES.read(spark, data_dir), curves, facts, grid_step)
 
 
-def site_request_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_request_answers(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Answer all users' requests for a site's wind over a period.
 
     Each gets 'ok' with its count, mean and peak, or 'unknown_site', 'bad_period' or 'no_data'.
     """
     requests, facts = SITE_REQUESTS.read(spark, data_dir), WEATHER_FACTS.read(spark, data_dir)
-    return answer_requests(requests, WIND_SITES.read(spark, data_dir), facts)
+    return answer_requests(requests, WIND_SITES.read(spark, data_dir), facts, grid_step)

@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.analytics import analogs, climate, gap_fill, maps, spells, weather_systems, wind_field
 from isotach.analytics.monthly_summary import MonthlyWindSummary
-from isotach.functions.times import is_before
 from isotach.learning import forecasts
+from isotach.model import GRID_STEP
+from isotach.operators.regrid import regrid
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import AREA_BOXES, WEATHER_FACTS
 
@@ -30,12 +31,14 @@ def monthly_summary_refresh(
 ) -> DataFrame:
     """Store the monthly wind summary of the older facts, then merge the newer ones into it.
 
-    Only the months of the newer rows are rewritten, and repeating a refresh counts nothing twice.
+    The first summary is built once. A refresh summarises the months from ``new_from`` on anew and
+    leaves the earlier ones untouched, so repeating it counts nothing twice.
     """
-    facts, is_old = WEATHER_FACTS.read(spark, data_dir), is_before("ts", new_from)
     summary = MonthlyWindSummary(Warehouse(spark, output))
-    summary.add(facts.where(is_old), batch=f"before-{new_from:%Y%m%dT%H%M%S}")
-    summary.add(facts.where(~is_old), batch=f"from-{new_from:%Y%m%dT%H%M%S}")
+    if not summary.table.partition_values("month"):
+        summary.replace_months(WEATHER_FACTS.read_between(spark, data_dir, datetime.min, new_from))
+    since = summary.stale_from(new_from)
+    summary.replace_months(WEATHER_FACTS.read_between(spark, data_dir, since, datetime.max))
     return summary.read()
 
 
@@ -44,7 +47,9 @@ def climate_normals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Every year weighs the same, however many of its hours are loaded.
     """
-    return climate.normals(WEATHER_FACTS.read(spark, data_dir))
+    first, last = climate.NORMAL_YEARS
+    period = datetime(first, 1, 1), datetime(last + 1, 1, 1)
+    return climate.normals(WEATHER_FACTS.read_between(spark, data_dir, *period))
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,13 +142,13 @@ def temperature_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     return gap_fill.fill_in_time(WEATHER_FACTS.read(spark, data_dir))
 
 
-def spatial_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def spatial_gap_fill(spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP) -> DataFrame:
     """Fill the holes in each hour's temperature map smoothly from the points around them.
 
     Each hole becomes the mean of its neighbours, known or filled. ``patch_size`` tells how far a
     value may be trusted.
     """
-    return gap_fill.fill_in_space(WEATHER_FACTS.read(spark, data_dir))
+    return gap_fill.fill_in_space(WEATHER_FACTS.read(spark, data_dir), grid_step=grid_step)
 
 
 def map_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -155,13 +160,26 @@ def map_pyramid(spark: SparkSession, data_dir: str, output: str | None = None) -
     return Warehouse(spark, output).publish("products/map_pyramid", levels, ["square_size"])
 
 
-def vorticity_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+def vorticity_divergence(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Compute the rotation and spreading of the 100-metre wind field.
 
     They mark where weather systems turn and where air converges. A cell needs all four
     neighbours.
     """
-    return wind_field.vorticity_and_divergence(WEATHER_FACTS.read(spark, data_dir))
+    return wind_field.vorticity_and_divergence(WEATHER_FACTS.read(spark, data_dir), grid_step)
+
+
+def conservative_regrid(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP, target_step: float = 0.3125
+) -> DataFrame:
+    """Move the eight variables onto another model's grid, keeping their area-weighted totals.
+
+    Values are averaged by how much their squares overlap a target square. ``coverage`` is the share
+    of that square for which there are values.
+    """
+    return regrid(WEATHER_FACTS.read(spark, data_dir), grid_step, target_step)
 
 
 def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,21 +190,23 @@ def analog_days(spark: SparkSession, data_dir: str) -> DataFrame:
     return analogs.analog_days(WEATHER_FACTS.read(spark, data_dir))
 
 
-def storm_objects(spark: SparkSession, data_dir: str) -> DataFrame:
+def storm_objects(spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP) -> DataFrame:
     """Join strong-wind cells that touch in space or time into storms, and measure each.
 
     A storm is named by its first cell, and has an end, a size in cells and points, and a peak.
     """
-    return weather_systems.storms(WEATHER_FACTS.read(spark, data_dir))
+    return weather_systems.storms(WEATHER_FACTS.read(spark, data_dir), grid_step=grid_step)
 
 
-def pressure_low_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
+def pressure_low_tracks(
+    spark: SparkSession, data_dir: str, grid_step: float = GRID_STEP
+) -> DataFrame:
     """Find pressure lows and follow them from hour to hour.
 
     A low lies below all eight cells around it. Each is returned with its track and its step on
     it.
     """
-    return weather_systems.low_tracks(WEATHER_FACTS.read(spark, data_dir))
+    return weather_systems.low_tracks(WEATHER_FACTS.read(spark, data_dir), grid_step=grid_step)
 
 
 def frost_risk_model(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literal
@@ -90,6 +90,14 @@ def run_checks_by_variable(cells: DataFrame, checks: Sequence[Check]) -> DataFra
     return run_checks_by_group(cells.where(is_variable()), checks, variables)
 
 
+def report_on(
+    spark: SparkSession, figures: Sequence[float | None], checks: Sequence[Check]
+) -> DataFrame:
+    """The report of :func:`run_checks` for statistics that are known already."""
+    known = (f"double({literal(figure)}) AS actual_{i}" for i, figure in enumerate(figures))
+    return _report(spark.sql(f"SELECT {', '.join(known)}"), checks)
+
+
 def enforce(report: DataFrame) -> None:
     """Stop the caller with :class:`GateFailure` if any check in the report did not pass."""
     failures = report.where("passed IS NOT TRUE").drop("passed").collect()

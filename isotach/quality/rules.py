@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import math
 import operator
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
-from numbers import Number
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.values import missing_as_null, present
+from isotach.quality.caller_checks import Condition, Context, judge
 from isotach.quality.gates import enforce
+from isotach.workspace import store
 
 COMPARATORS = {"eq": operator.eq, "gt": operator.gt, "lt": operator.lt}
 NUMERIC_FIELDS = ("lat", "lon", "reading")
@@ -36,40 +38,27 @@ class CustomRule:
     rule_id: int
     gate_name: str
     query: str
-    condition: Callable[[Row, Mapping[str, object]], bool]
-
-    def verdict(self, readings: DataFrame, context: Mapping[str, object]) -> tuple:
-        """Run the query; returns the rule's id and gate, the value and whether it holds."""
-        row = readings.sparkSession.sql(self.query, readings=readings).first()
-        actual = float(row[0]) if row is not None and isinstance(row[0], Number) else None
-        holds = row is not None and bool(self.condition(row, context))
-        return self.rule_id, self.gate_name, actual, holds
-
-
-def first_value_is(
-    compare: Callable[[object, object], bool], expected: object
-) -> Callable[[Row, Mapping[str, object]], bool]:
-    """A condition such as ``first_value_is(operator.gt, 0)``. A null value fails it."""
-    return lambda row, context: row[0] is not None and compare(row[0], expected)
+    condition: Condition
 
 
 def evaluate_rules(
     rules: DataFrame,
     readings: DataFrame,
     custom: Sequence[CustomRule] = (),
-    context: Mapping[str, object] | None = None,
+    context: Context | None = None,
 ) -> DataFrame:
     """Each rule's ``actual`` value and its ``outcome`` within its gate.
 
     A gate goes through its rules by ``rule_id``: they have 'passed' up to the first that does
     not hold, which has 'failed', and all later ones are 'skipped'. A rule that names an unknown
     statistic, field or comparator fails. All declared rules share one pass over the readings.
+    The query of a custom rule runs only if its gate is still open.
     """
     verdicts = _declared_verdicts(rules, readings)
     if custom:
-        rows = [rule.verdict(readings, context or {}) for rule in custom]
-        verdicts = verdicts.unionByName(rules.sparkSession.createDataFrame(rows, _VERDICT_SCHEMA))
-    in_gate = Window.partitionBy("gate_name").orderBy("rule_id")
+        verdicts = store(verdicts, "verdicts").rows
+        verdicts = verdicts.unionByName(_custom_verdicts(custom, verdicts, readings, context or {}))
+    in_gate = Window.partitionBy("gate_name").orderBy("rule_id", F.asc_nulls_last("holds"))
     earlier = in_gate.rowsBetween(Window.unboundedPreceding, -1)
     return verdicts.withColumn("skipped", F.count_if(~F.col("holds")).over(earlier) > 0).selectExpr(
         "rule_id",
@@ -84,6 +73,24 @@ def enforce_rules(outcomes: DataFrame) -> None:
     enforce(outcomes.selectExpr("gate_name", "rule_id", "actual", "outcome != 'failed' AS passed"))
 
 
+def _custom_verdicts(
+    custom: Sequence[CustomRule], declared: DataFrame, readings: DataFrame, context: Context
+) -> DataFrame:
+    spark, verdicts = readings.sparkSession, []
+    is_shared = F.col("gate_name").isin([rule.gate_name for rule in custom])
+    failures = declared.where(is_shared & ~F.col("holds")).groupBy("gate_name").min("rule_id")
+    closed_at = dict(failures.collect())
+    for rule in sorted(custom, key=lambda rule: rule.rule_id):
+        actual = holds = None
+        if rule.rule_id < closed_at.get(rule.gate_name, math.inf):
+            found = spark.sql(rule.query, readings=readings)
+            actual, holds = judge(found, rule.condition, context)
+            if not holds:
+                closed_at[rule.gate_name] = rule.rule_id
+        verdicts.append((rule.rule_id, rule.gate_name, actual, holds))
+    return spark.createDataFrame(verdicts, _VERDICT_SCHEMA)
+
+
 def _declared_verdicts(rules: DataFrame, readings: DataFrame) -> DataFrame:
     figures, choices = [], []
     for (statistic, field), aggregate in STATISTICS.items():

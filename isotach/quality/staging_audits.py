@@ -27,7 +27,6 @@ from isotach.model import (
     StorageRange,
 )
 from isotach.operators.deliveries import LATEST
-from isotach.operators.periods import falls_on, touched_days
 from isotach.operators.ranks import log_bucket, order_statistics
 from isotach.operators.readings import (
     READING_KEY,
@@ -152,13 +151,12 @@ def join_loss(readings: DataFrame) -> DataFrame:
 def revision_diff(readings: DataFrame, facts: DataFrame) -> DataFrame:
     """Per variable and day, how the latest deliveries compare with the stored facts.
 
-    Only the facts of the delivered days are shuffled. Deliveries are made wide before the join,
-    so each fact row is matched once, not eight times.
+    ``facts`` need hold only the delivered days. Deliveries are made wide before the join, so
+    each fact row is matched once, not eight times.
     """
     deliveries = usable(readings).where("reading IS NOT NULL")
     delivered = LATEST.readings(LATEST.settle(LATEST.spread(deliveries)))
-    on_same_days = facts.where(falls_on("ts", touched_days(readings, "time0")))
-    stored = on_same_days.select(*FACT_KEY, F.struct(*VARIABLES).alias("fact"))
+    stored = facts.select(*FACT_KEY, F.struct(*VARIABLES).alias("fact"))
     compared = (
         delivered.withColumnRenamed("time0", "ts")
         .join(stored, list(FACT_KEY), "left")

@@ -25,6 +25,8 @@ SETTINGS = {
     # A task keeps a file open for every variable instead of sorting its rows by variable. This
     # must not change while the session runs: a write planned under one value fails under another.
     "spark.sql.maxConcurrentOutputFileWriters": "12",
+    # Listing a few years of day folders is quicker than starting a job to list them.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Every month and every batch runs the same few hundred pieces of generated code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every column makes building a wide plan slow.

@@ -1,12 +1,12 @@
 """The wide fact table: one row per time and grid point, partitioned by storage range.
 
-Each range is divided further by month. A write looks up and rewrites only the months that it
+Each range is divided further by day. A write looks up and rewrites only the days that it
 touches, so its cost follows the size of the batch and not that of the table.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literal
-from isotach.functions.times import is_within, month_of, storage_range
+from isotach.functions.times import is_within, storage_range
 from isotach.functions.values import is_present, missing_as_null
 from isotach.model import (
     FACT_COLUMNS,
@@ -25,23 +25,21 @@ from isotach.model import (
     STORAGE_RANGES,
     Box,
     StorageRange,
+    last_day_of,
 )
 from isotach.operators.keys import one_row_per_key
-from isotach.operators.periods import distinct_periods, touched_months
+from isotach.operators.periods import distinct_periods, falls_on, touched_days
 from isotach.sinks.versioned import VersionedTable
-from isotach.workspace import cached, side_by_side
+from isotach.workspace import cached
 
 UNROUTED, NULL_KEY = "unrouted", "null_key"
 KEPT, UPDATED, INSERTED = "kept", "updated", "inserted"
 LINEAGE = ("outcome", "completed_at")
 
-_PARTITIONS = ("storage_range", "month")
-# Parquet readers skip by dates but not by timestamps without a zone, hence the column `day`.
+_PARTITIONS = ("storage_range", "day")
 _STORED_SCHEMA = (
-    f"{FACT_SCHEMA}, outcome string, completed_at timestamp_ntz, "
-    "day date, storage_range string, month date"
+    f"{FACT_SCHEMA}, outcome string, completed_at timestamp_ntz, storage_range string, day date"
 )
-_DAYS_PER_FILE = 4
 
 
 @dataclass(frozen=True)
@@ -71,21 +69,22 @@ class FactTable:
         """Whether one of the table's storage ranges takes the timestamp."""
         return storage_range(time, self.ranges).isNotNull()
 
-    def read(self, months: Iterable[date] | None = None, also: Sequence[str] = ()) -> DataFrame:
-        """The whole table, or only ``months`` (their first days); ``also`` adds lineage columns."""
-        rows = self.files.read() if months is None else self.files.read(month=months)
+    def read(self, days: Iterable[date] | None = None, also: Sequence[str] = ()) -> DataFrame:
+        """The whole table, or only some ``days``; ``also`` adds lineage columns."""
+        rows = self.files.read() if days is None else self.files.read(day=days)
         return rows.selectExpr(*FACT_COLUMNS, *also)
 
+    def days_between(self, first: date, last: date) -> list[date]:
+        """The days of a period, both ends included, on which the table has rows."""
+        stored = self.files.partition_values("day")
+        return [date.fromisoformat(day) for day in stored if str(first) <= day <= str(last)]
+
     def read_between(self, start: datetime, end: datetime, box: Box | None = None) -> DataFrame:
-        """The rows from ``start`` up to ``end`` inside ``box``; other partitions stay unread."""
-        names = [span.name for span in self.ranges if span.overlaps(start, end)]
-        first_day, last_day = start.date(), end.date()
-        rows = (
-            self.files.read(storage_range=names)
-            .where(f"month BETWEEN {literal(first_day.replace(day=1))} AND {literal(last_day)}")
-            .where(f"day BETWEEN {literal(first_day)} AND {literal(last_day)}")
-            .where(is_within("ts", start, end))
-        )
+        """The rows from ``start`` up to ``end`` inside ``box``; other days are not even listed."""
+        first, last = start.date(), end.date()
+        rows = self.files.read(day=self.days_between(first, last))
+        rows = rows.where(f"day BETWEEN {literal(first)} AND {literal(last)}")
+        rows = rows.where(is_within("ts", start, end))
         if box is not None:
             rows = rows.where(box.holds_lat() & box.holds_lon())
         return rows.selectExpr(*FACT_COLUMNS)
@@ -110,40 +109,46 @@ class FactTable:
 
         Rows with a missing key or a time in no storage range go to :meth:`rejected`. Repeats of
         a key collapse to one row; ``unique_keys`` saves that shuffle where there can be none.
-        A first pass finds the months to look up. Where the rows are costly to compute, it can
+        A first pass finds the days to look up. Where the rows are costly to compute, it can
         read ``possible_keys`` instead, which must include all of theirs.
         """
         has_key = F.isnotnull("ts") & is_present(*POINT)
         reason = F.when(has_key, F.when(~self.takes("ts"), UNROUTED)).otherwise(NULL_KEY)
         keys = rows if possible_keys is None else possible_keys
-        months = distinct_periods(keys, F.when(reason.isNull(), month_of("ts")))
+        days = distinct_periods(keys, F.when(reason.isNull(), F.to_date("ts")))
 
         version = self.files.version()
         batch = (rows if unique_keys else one_row_per_key(rows, FACT_KEY)).withColumns(
             {"reason": reason, "outcome": F.lit(INSERTED)}
         )
-        absent = batch.where("reason IS NULL").join(self.read(months), list(FACT_KEY), "left_anti")
+        # The facts are written last, so an insert that fails has added none and can be repeated.
         refused = batch.where("reason IS NOT NULL").hint("rebalance")
-        added, rejected_count = side_by_side(
-            rows.sparkSession,
-            lambda: self.files.append(self._laid_out(absent), based_on=version),
-            lambda: self._rejected.append(refused).count() if None in months else 0,
-        )
+        rejected_count = self._rejected.append(refused).count() if None in days else 0
+        absent = batch.where("reason IS NULL").join(self.read(days), list(FACT_KEY), "left_anti")
+        added = self.files.append(self._laid_out(absent), based_on=version)
         return Insert(added.selectExpr(*FACT_COLUMNS), rejected_count)
 
-    def upsert(self, changes: DataFrame) -> None:
-        """Put rows, one per key and each with its ``outcome``, in place of the stored ones."""
-        version = self.files.version()
-        with cached(changes) as batch:
-            if months := touched_months(batch, "ts"):
-                others = self.read(months, LINEAGE).join(batch, list(FACT_KEY), "left_anti")
-                merged = others.unionByName(batch, allowMissingColumns=True)
-                self.files.replace_partitions(self._laid_out(merged), based_on=version)
-
-    def compact(self, months: Iterable[date]) -> None:
-        """Rewrite months that many small inserts have left in many files. No row changes."""
+    def upsert(self, days: Iterable[date], revise: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite those of the ``days`` on which anything changes.
+
+        ``revise`` gets their stored rows with lineage. It returns all rows that the days are to
+        have, one per key, and tells in the column ``changed`` which are new or different.
+        """
         version = self.files.version()
-        self.files.replace_partitions(self._laid_out(self.read(months, LINEAGE)), based_on=version)
+        with cached(revise(self.read(days, LINEAGE))) as revised:
+            if changed_days := touched_days(revised.where("changed"), "ts"):
+                rewritten = self._laid_out(revised.where(falls_on("ts", changed_days)))
+                self.files.replace_partitions(rewritten, based_on=version)
+
+    def compact(self, months: Iterable[date]) -> DataFrame:
+        """Rewrite months, given by their first days, that small inserts have left in many files.
+
+        No row changes. Returns the rows of those months.
+        """
+        version, ends = self.files.version(), {month: last_day_of(month) for month in months}
+        days = [day for first, last in ends.items() for day in self.days_between(first, last)]
+        merged = self._laid_out(self.read(days, LINEAGE))
+        return self.files.replace_partitions(merged, based_on=version).selectExpr(*FACT_COLUMNS)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """Gather rows into evenly sized files, sorted by key so that readers can skip pages.
@@ -152,13 +157,11 @@ class FactTable:
         """
         places = {
             "storage_range": F.coalesce(storage_range("ts", self.ranges), F.lit(UNROUTED)),
-            "month": month_of("ts"),
             "day": F.to_date("ts"),
-            "part_of_month": F.expr(f"(day(ts) - 1) DIV {_DAYS_PER_FILE}"),
         }
         return (
             missing_as_null(rows, *MEASURES)
             .withColumns(places)
-            .hint("rebalance", "month", "part_of_month")
+            .hint("rebalance", "day")
             .sortWithinPartitions(*_PARTITIONS, *FACT_KEY)
         )

@@ -7,21 +7,21 @@ from datetime import date
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from isotach.functions.times import week_of
-from isotach.operators.periods import touched_weeks
+from isotach.operators.periods import touched_days
 from isotach.sinks.versioned import VersionedTable
 
 
-class TouchedWeeks(NamedTuple):
-    """The Mondays of the weeks that a batch touched, and all that the ledger now holds in them."""
+class TouchedDays(NamedTuple):
+    """The days that a batch touched, and all that the ledger now holds on them."""
 
-    weeks: list[date]
+    days: list[date]
     rows: DataFrame
 
 
 class CellLedger:
-    """Remembers every cell, however old, but opens only the weeks that a batch touches.
+    """Remembers every cell, however old, but opens only the days that a batch touches.
 
     ``settle`` reduces rows to one per key. It must give the same winner however the rows are
     grouped or repeated, so that merging a batch twice does no harm.
@@ -30,18 +30,17 @@ class CellLedger:
     def __init__(
         self, spark: SparkSession, path: str, schema: str, settle: Callable[[DataFrame], DataFrame]
     ) -> None:
-        self._table = VersionedTable(spark, path, f"{schema}, week date", ["week"])
+        self._table = VersionedTable(spark, path, f"{schema}, day date", ["day"])
         self._settle = settle
 
     def read(self) -> DataFrame:
         """All that counts so far."""
-        return self._table.read().drop("week")
-
-    def merge(
-        self, rows: DataFrame, tag: str = "", weeks: list[date] | None = None
-    ) -> TouchedWeeks:
-        """Take in a batch. A caller that knows its ``weeks`` saves a pass over it."""
-        weeks = touched_weeks(rows, "time0") if weeks is None else weeks
-        earlier = self._table.read(week=weeks).drop("week")
-        winners = self._settle(rows.unionByName(earlier)).withColumn("week", week_of("time0"))
-        return TouchedWeeks(weeks, self._table.replace_partitions(winners, tag))
+        return self._table.read().drop("day")
+
+    def merge(self, rows: DataFrame, tag: str = "", days: list[date] | None = None) -> TouchedDays:
+        """Take in a batch. A caller that knows its ``days`` saves a pass over it."""
+        days = touched_days(rows, "time0") if days is None else days
+        version, earlier = self._table.version(), self._table.read(day=days).drop("day")
+        winners = self._settle(rows.unionByName(earlier)).withColumn("day", F.to_date("time0"))
+        by_day = winners.hint("rebalance", "day")
+        return TouchedDays(days, self._table.replace_partitions(by_day, tag, based_on=version))

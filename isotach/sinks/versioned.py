@@ -1,16 +1,20 @@
 """Parquet tables whose writes count either whole or not at all.
 
 Overwriting Parquet in place removes the old files before the new ones are there, so a stopped
-job loses data and a running reader fails. Here Spark writes each batch to a new folder,
-``version=<n>/``, which counts once an empty marker file in ``_commits/`` names it. Nothing is
-ever removed: :meth:`VersionedTable.superseded` names the folders that a retention job may take.
+job loses data and a running reader fails. Here Spark writes each batch to a new folder, which
+counts once the marker ``_commits/<n>`` exists. The last marker names all folders that count, so a
+reader needs no other. Nothing is ever removed: :meth:`VersionedTable.superseded` names the
+folders that a retention job may take.
 """
 
 from __future__ import annotations
 
+import bisect
+import json
 import re
+import uuid
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,9 +23,9 @@ from pyspark.sql.types import StructType
 from isotach.workspace import Folder, parquet_writer
 
 COMMITS = "_commits"
+REMEMBERED_WRITES = 16
 
 _APPEND, _REPLACE, _REPLACE_PARTITIONS = "append", "replace", "partitions"
-_MARKER = re.compile(rf"{COMMITS}/(\d+)\.(\w+)-(.*)")
 _TAG = re.compile(r"[\w.-]*", re.ASCII)
 
 
@@ -29,19 +33,21 @@ class ConcurrentWrite(RuntimeError):
     """Another writer changed the table while this write was being prepared."""
 
 
-class _Commit(NamedTuple):
+class _State(NamedTuple):
+    """The folders that hold each partition, and the tag and folder of the last writes."""
+
     version: int
-    mode: str
-    tag: str
+    live: dict[str, list[str]]
+    recent: list[tuple[str, str]]
 
 
 class VersionedTable:
-    """A table with one writer at a time and any number of readers.
+    """A table with any number of readers. Of two writers at once, only one succeeds.
 
     Writes return the rows they wrote, read back from the files. A write may carry a ``tag``
-    that names its batch; a later write with the same tag is skipped and returns the rows of the
-    first, so a repeated batch counts once. A write that is ``based_on`` a version fails if the
-    table has moved on from it.
+    that names its batch. If one of the last writes had the same tag, it is skipped and returns
+    the rows of that one, so a retried batch counts once. A write that is ``based_on`` a version
+    fails if the table has moved on from it.
     """
 
     def __init__(
@@ -56,37 +62,40 @@ class VersionedTable:
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schema = declared and declared.toNullable()
         self._partition_by = tuple(partition_by)
+        self._seen = _State(0, {}, [])
         self.path = self._folder.path
 
     @classmethod
     def for_reading(cls, spark: SparkSession, path: str) -> VersionedTable:
         """A table that has been written, with the schema and partitioning that its files have."""
-        folder, partition_by, found = Folder(spark, path), [], ["version=*"]
-        while found := folder.glob(f"{found[0]}/*=*"):
-            partition_by.append(found[0].rpartition("/")[2].partition("=")[0])
-        return cls(spark, path, None, partition_by)
+        return cls(spark, path, None)
 
     def version(self) -> int:
-        """The number of the last complete write; 0 if there was none."""
-        return max((commit.version for commit in self._commits()), default=0)
+        """The number of complete writes."""
+        return self._state().version
 
     def last_tag(self) -> str:
         """The tag of the last complete write; empty if there was none, or it had none."""
-        commits = self._commits()
-        return commits[-1].tag if commits else ""
+        recent = self._state().recent
+        return recent[-1][0] if recent else ""
+
+    def partition_values(self, key: str) -> list[str]:
+        """The values that a partition column has, as text and sorted."""
+        levels = (level.partition("=") for name in self._state().live for level in name.split("/"))
+        return sorted({value for name, _, value in levels if name == key})
 
     def read(self, **only: Iterable[object]) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows.
 
-        ``read(month=[...])`` gives some partitions without even listing the files of the others.
+        ``read(day=[...])`` gives some partitions without even listing the files of the others.
         """
         wanted = [{f"{key}={value}" for value in values} for key, values in only.items()]
-        return self._scan(self._live_folders(wanted))
+        return self._scan(self._folders(lambda levels: all(names & levels for names in wanted)))
 
     def tagged(self, tag: str) -> DataFrame | None:
-        """The rows of the write that carried ``tag``, or None if there was none."""
-        versions = [commit.version for commit in self._commits() if commit.tag == tag]
-        return self._scan([f"version={versions[0]}"]) if versions else None
+        """The rows of the recent write that carried ``tag``, or None if there was none."""
+        name = dict(self._state().recent).get(tag)
+        return self._scan([name]) if name else None
 
     def append(self, rows: DataFrame, tag: str = "", based_on: int | None = None) -> DataFrame:
         """Add rows."""
@@ -113,12 +122,16 @@ class VersionedTable:
 
     def superseded(self) -> list[str]:
         """The folders that new readers no longer open, those of stopped writes included."""
-        latest, live, partitions = self.version(), set(self._live_folders()), self._partitions()
-        unused = []
+        state, unused, live = self._state(), [], defaultdict(set)
+        for partition, names in state.live.items():
+            for name in names:
+                live[name].add(partition)
         for name in self._folder.glob("version=*"):
-            if name not in live and _number(name) < latest:
-                held = {f"{name}/{partition}" for partition in partitions[name]}
-                unused += sorted(held - live) if held & live else [name]
+            if name not in live and _number(name) <= state.version:
+                unused.append(name)
+            elif levels := min(live[name], default="").count("="):
+                held = self._folder.glob(name + "/*=*" * levels)
+                unused += [path for path in held if path.partition("/")[2] not in live[name]]
         return [self._folder / name for name in unused]
 
     def _write(
@@ -131,49 +144,50 @@ class VersionedTable:
     ) -> DataFrame:
         if not _TAG.fullmatch(tag):
             raise ValueError(f"tag {tag!r} may only hold letters, digits, '_', '.' and '-'")
-        if tag and (written_before := self.tagged(tag)) is not None:
-            return written_before
+        state = self._state()
+        if tag and (name := dict(state.recent).get(tag)):
+            return self._scan([name])
+        if based_on not in (None, state.version):
+            raise ConcurrentWrite(f"{self.path} is no longer at version {based_on}")
 
-        version = max(map(_number, self._folder.glob("version=*")), default=0) + 1
-        name = f"version={version}"
+        name = f"version={state.version + 1}-{uuid.uuid4().hex[:8]}"
         writer = parquet_writer(rows.to(self._schema))
         writer.partitionBy(*self._partition_by).save(self._folder / name)
-        for partition in emptied:
-            self._folder.make(f"{name}/{partition}")
-        if based_on is not None and self.version() != based_on:
-            raise ConcurrentWrite(f"{self.path} is no longer at version {based_on}")
-        self._folder.touch(f"{COMMITS}/{version}.{mode}-{tag}")
+        held = self._folder.glob(name + "/*=*" * len(self._partition_by))
+        written = [path.partition("/")[2] for path in held]
+
+        gone = {_APPEND: (), _REPLACE: state.live, _REPLACE_PARTITIONS: {*written, *emptied}}[mode]
+        live = {key: names for key, names in state.live.items() if key not in gone}
+        live |= {partition: [*live.get(partition, ()), name] for partition in written}
+        after = _State(state.version + 1, live, [*state.recent, (tag, name)][-REMEMBERED_WRITES:])
+        if not self._folder.put_once(f"{COMMITS}/{after.version}", json.dumps(after._asdict())):
+            raise ConcurrentWrite(f"{self.path} is no longer at version {state.version}")
+        self._seen = after
         return self._scan([name])
 
-    def _commits(self) -> list[_Commit]:
-        markers = filter(None, map(_MARKER.fullmatch, self._folder.glob(f"{COMMITS}/*")))
-        return sorted(_Commit(int(marker[1]), marker[2], marker[3]) for marker in markers)
-
-    def _partitions(self) -> dict[str, set[str]]:
-        """The partition folders within each version's folder; a single '' if there are none."""
-        held = defaultdict(set)
-        pattern = "/".join(f"{key}=*" for key in ("version", *self._partition_by))
-        for name, _, partition in (folder.partition("/") for folder in self._folder.glob(pattern)):
-            held[name].add(partition)
-        return held
-
-    def _live_folders(self, wanted: Sequence[set[str]] = ()) -> list[str]:
-        def is_wanted(partition: str) -> bool:
-            return all(names.intersection(partition.split("/")) for names in wanted)
-
-        live: list[str] = []
-        replaced: set[str] = set()
-        commits, partitions = self._commits(), self._partitions()
-        for commit in reversed(commits):
-            name = f"version={commit.version}"
-            held = partitions[name]
-            shown = set(filter(is_wanted, held - replaced))
-            live += [name] if shown and shown == held else [f"{name}/{p}" for p in sorted(shown)]
-            if commit.mode == _REPLACE:
-                break
-            if commit.mode == _REPLACE_PARTITIONS:
-                replaced |= held
-        return live
+    def _state(self) -> _State:
+        """Markers are numbered without gaps, so a few probes find the last without a listing."""
+        seen, reach = self._seen, 1
+
+        def is_free(ahead: int) -> bool:
+            return not self._folder.holds(f"{COMMITS}/{seen.version + ahead}")
+
+        while not is_free(reach):
+            reach *= 2
+        if newer := bisect.bisect(range(reach), False, reach // 2 + 1, key=is_free) - 1:
+            seen = _State(**json.loads(self._folder.get(f"{COMMITS}/{seen.version + newer}")))
+        elif not seen.version and self._folder.holds("version=1"):
+            raise ValueError(f"{self.path} has the layout of release 0.1; load it anew")
+        self._seen = seen
+        return seen
+
+    def _folders(self, is_wanted: Callable[[set[str]], bool]) -> list[str]:
+        return [
+            f"{name}/{partition}"
+            for partition, names in self._state().live.items()
+            if is_wanted(set(partition.split("/")))
+            for name in names
+        ]
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         if folders:
@@ -186,4 +200,4 @@ class VersionedTable:
 
 
 def _number(version_folder: str) -> int:
-    return int(version_folder.removeprefix("version="))
+    return int(version_folder.removeprefix("version=").partition("-")[0])

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 import uuid
+import zlib
 from collections.abc import Sequence
 from datetime import UTC, datetime
 from functools import cached_property
@@ -11,9 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from isotach.model import CELL_SCHEMA, STORAGE_RANGES, VARIABLES, StorageRange
+from isotach.model import CELL_SCHEMA, STORAGE_RANGES, StorageRange
 from isotach.sinks.fact_table import FactTable
 from isotach.sinks.versioned import COMMITS, VersionedTable
+from isotach.sinks.views import create_views
 from isotach.workspace import Folder, scratch_folder
 
 
@@ -62,14 +65,21 @@ class Warehouse:
         """Replace a table with ``rows`` and return them as written."""
         return self.table(name, rows.schema, partition_by).replace(rows)
 
-    def quarantine(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows that need a person's attention to ``quarantine/<name>``, and return them."""
-        return self._record(f"quarantine/{name}", rows.hint("rebalance"))
+    def quarantine(self, name: str, rows: DataFrame, source: str, tag: str = "") -> DataFrame:
+        """Keep rows that need a person's attention in ``quarantine/<name>``, and return them.
+
+        They replace the earlier findings in the same ``source``, so a rerun doubles nothing.
+        """
+        label = f"{re.sub('[^A-Za-z0-9-]', '_', source)[-60:]}_{zlib.crc32(source.encode()):08x}"
+        found = _stamped(rows.hint("rebalance")).withColumn("source", F.lit(label))
+        table = self.table(f"quarantine/{name}", found.schema, ["source"])
+        return table.replace_partitions(found, tag, even_if_empty=[label]).select(*rows.columns)
 
     def log(self, name: str, rows: DataFrame, run_id: str | None = None) -> DataFrame:
         """Add rows to ``logs/<name>``, under the run that they belong to, and return them."""
-        labelled = rows.withColumn("run_id", F.lit(run_id).cast("string"))
-        return self._record(f"logs/{name}", labelled).drop("run_id")
+        entries = _stamped(rows.withColumn("run_id", F.lit(run_id).cast("string")))
+        logged = self.table(f"logs/{name}", entries.schema).append(entries)
+        return logged.drop("run_id", "recorded_at")
 
     def read(self, name: str) -> DataFrame:
         """A table that has been written, such as ``logs/runs``, with the schema of its files."""
@@ -84,15 +94,9 @@ class Warehouse:
         return unused
 
     def create_views(self) -> None:
-        """Open the tables to Spark SQL as they are now: ``facts`` and ``staging_<variable>``.
+        """Open the facts and the staged variables to Spark SQL, as they are now."""
+        create_views(self.facts.read(), self.staging.read())
 
-        A staging view has ``lat``, ``lon``, ``time0`` and a column named for its variable.
-        """
-        self.facts.read().createOrReplaceTempView("facts")
-        for name in VARIABLES:
-            cells = self.staging.read(var_name=[name]).drop("var_name")
-            cells.withColumnRenamed("reading", name).createOrReplaceTempView(f"staging_{name}")
-
-    def _record(self, name: str, rows: DataFrame) -> DataFrame:
-        stamped = rows.selectExpr("*", "current_timestamp() AS recorded_at")
-        return self.table(name, stamped.schema).append(stamped).drop("recorded_at")
+
+def _stamped(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", "current_timestamp() AS recorded_at")

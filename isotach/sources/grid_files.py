@@ -1,19 +1,17 @@
-"""Read NetCDF grid files of any size into slices.
+"""Read NetCDF grid files into slices.
 
+Spark fetches every file, so all mounts and credentials of the session apply at every size.
 Python only finds the arrays in each file. Flattening them to cells and writing them is left to
 Spark, with the same operators that serve the slice table.
 """
 
 from __future__ import annotations
 
-import io
 from collections.abc import Iterator, Sequence
 from functools import partial
-from typing import BinaryIO
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -21,8 +19,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from isotach.model import Box
 from isotach.sources.netcdf import GridFile, UnreadableFile
 
-BYTES_PER_TASK = 64 * 2**20
-
 _CELLS_PER_BATCH = 4_000_000
 _SCHEMA = pa.schema(
     {
@@ -38,40 +34,36 @@ _SCHEMA = pa.schema(
 
 
 class GridFiles:
-    """The files at some paths or anywhere beneath them, listed once."""
+    """The files at or beneath some paths, listed once. ``named`` is a pattern for their paths."""
 
-    def __init__(self, spark: SparkSession, paths: Sequence[str]) -> None:
+    def __init__(self, spark: SparkSession, paths: Sequence[str], named: str = "") -> None:
         reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        self._files = reader.load(list(paths))
+        self._is_wanted = F.col("path").rlike(named)
+        self._listed = reader.load(list(paths))
+        located = self._listed.selectExpr("_metadata.file_path AS path", "content")
+        self._files = located.where(self._is_wanted)
 
-    def slices(self, box: Box, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
+    def slices(self, box: Box) -> DataFrame:
         """The part inside ``box`` of each file's map at each time label, with the file's ``path``.
 
-        An unreadable file gives one row with a ``problem`` instead. Spark reads files of up to
-        ``bytes_per_task`` whole. The time labels of a larger one are shared out among tasks,
-        which open it through PyArrow and fetch only the latitudes inside the box.
+        An unreadable file gives one row with a ``problem`` instead. The slices are dealt out
+        anew, so that the costly flattening of a large file is shared among tasks.
         """
-        path, size = F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size")
-        whole = self._files.where(size <= bytes_per_task).select(
-            path, "content", F.lit(1).alias("shares"), F.lit(0).alias("share")
-        )
-        shared = (
-            self._files.where(size > bytes_per_task)
-            .select(path, F.ceil(size / bytes_per_task).alias("shares"))
-            .withColumn("share", F.expr("explode(sequence(0, shares - 1))"))
-            .repartition(self._files.sparkSession.sparkContext.defaultParallelism)
-        )
-        tasks = whole.unionByName(shared, allowMissingColumns=True)
         schema = from_arrow_schema(_SCHEMA, prefer_timestamp_ntz=True)
-        return tasks.mapInArrow(partial(_decode, box=box), schema)
+        return self._files.mapInArrow(partial(_decode, box=box), schema).hint("rebalance")
 
     def empty(self) -> DataFrame:
         """The ``path`` and ``problem`` of files without any bytes, which a scan passes over."""
-        listed = pa.table({"path": pa.array(self._files.inputFiles(), pa.string())})
+        spark = self._files.sparkSession
+        # Spark's own listing becomes a table without leaving the JVM.
+        listing = self._listed._jdf.inputFiles()
+        names = spark._jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(listing)
+        as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
         return (
-            self._files.sparkSession.createDataFrame(listed)
-            .selectExpr("replace(path, ':///', ':/') AS path")
-            .join(self._files.selectExpr("_metadata.file_path AS path"), "path", "left_anti")
+            DataFrame(spark._jsparkSession.createDataset(names, as_text).toDF(), spark)
+            .selectExpr("replace(value, ':///', ':/') AS path")
+            .where(self._is_wanted)
+            .join(self._files.select("path"), "path", "left_anti")
             .withColumn("problem", F.lit("empty file"))
         )
 
@@ -79,8 +71,8 @@ class GridFiles:
 def _decode(batches: Iterator[pa.RecordBatch], box: Box) -> Iterator[pa.RecordBatch]:
     rows, cell_count = [], 0
     for batch in batches:
-        for task in batch.to_pylist():
-            for row in _slice_rows(box, **task):
+        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
+            for row in _slice_rows(box, path, content.as_buffer()):
                 rows.append(row)
                 cell_count += len(row.get("cells", ()))
                 if cell_count >= _CELLS_PER_BATCH:
@@ -89,27 +81,18 @@ def _decode(batches: Iterator[pa.RecordBatch], box: Box) -> Iterator[pa.RecordBa
     yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
 
 
-def _slice_rows(
-    box: Box, path: str, content: bytes | None, share: int, shares: int
-) -> Iterator[dict]:
-    with _open(path) if content is None else io.BytesIO(content) as file:
-        try:
-            grid = GridFile(file)
-        except UnreadableFile as problem:
-            if share == 0:
-                yield {"path": path, "problem": str(problem)}
-            return
-        rows = np.flatnonzero((grid.lats >= box.lat_min) & (grid.lats <= box.lat_max))
-        columns = np.flatnonzero((grid.lons >= box.lon_min) & (grid.lons <= box.lon_max))
-        if not (len(rows) and len(columns)):
-            return
-        band, inside = range(rows[0], rows[-1] + 1), np.ix_(rows - rows[0], columns)
-        tile = {"var_name": grid.name, "lats": grid.lats[rows], "lons": grid.lons[columns]}
-        for label in range(share, len(grid.micros), shares):
-            cells = grid.field(label, band)[inside].ravel()
-            yield {"path": path, **tile, "time0": int(grid.micros[label]), "cells": cells}
-
-
-def _open(uri: str) -> BinaryIO:
-    storage, path = fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
-    return io.BufferedReader(storage.open_input_file(path))
+def _slice_rows(box: Box, path: str, content: pa.Buffer) -> Iterator[dict]:
+    try:
+        grid = GridFile(pa.BufferReader(content))
+    except UnreadableFile as problem:
+        yield {"path": path, "problem": str(problem)}
+        return
+    rows = np.flatnonzero((grid.lats >= box.lat_min) & (grid.lats <= box.lat_max))
+    columns = np.flatnonzero((grid.lons >= box.lon_min) & (grid.lons <= box.lon_max))
+    if not (len(rows) and len(columns)):
+        return
+    band, inside = range(rows[0], rows[-1] + 1), np.ix_(rows - rows[0], columns)
+    tile = {"var_name": grid.name, "lats": grid.lats[rows], "lons": grid.lons[columns]}
+    for label, micros in enumerate(grid.micros.tolist()):
+        cells = grid.field(label, band)[inside].ravel()
+        yield {"path": path, **tile, "time0": micros, "cells": cells}

@@ -31,9 +31,9 @@ def marker_key(month: FileMonth) -> str:
     return f"{month.year}/{month.month}/{MARKER}"
 
 
-def data_keys(month: FileMonth) -> list[str]:
-    """The keys of the month's files, one for each variable."""
-    return [f"{month.year}/{month.month}/{name}" for name in DATA_FILES.values()]
+def data_folder(month: FileMonth) -> str:
+    """The key of the folder that holds the month's files."""
+    return f"{month.year}/{month.month}/data"
 
 
 def require_published(listing: DataFrame, month: FileMonth) -> None:

@@ -6,11 +6,15 @@ schemas saves a pass over the file footers, and a delivery of another type fails
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from isotach.functions.times import is_within
 from isotach.model import DELIVERY_SCHEMA, FACT_SCHEMA
+from isotach.operators.periods import falls_on
 from isotach.sinks.warehouse import Warehouse
 from isotach.workspace import Folder
 
@@ -30,12 +34,30 @@ class InputTable:
 class InputFacts(InputTable):
     """The facts, for which a warehouse may stand in place of the data folder."""
 
+    def warehouse(self, spark: SparkSession, data_dir: str) -> Warehouse | None:
+        """The warehouse that ``data_dir`` is, if it has facts and no input table of them."""
+        if Folder(spark, data_dir).holds(f"{self.name}.parquet"):
+            return None
+        found = Warehouse(spark, data_dir)
+        return found if found.facts.files.version() else None
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
-        if not Folder(spark, data_dir).holds(f"{self.name}.parquet"):
-            loaded = Warehouse(spark, data_dir).facts
-            if loaded.files.version():
-                return loaded.read()
-        return super().read(spark, data_dir)
+        warehouse = self.warehouse(spark, data_dir)
+        return warehouse.facts.read() if warehouse else super().read(spark, data_dir)
+
+    def read_between(
+        self, spark: SparkSession, data_dir: str, start: datetime, end: datetime
+    ) -> DataFrame:
+        """The rows from ``start`` up to ``end``. A warehouse opens only those days."""
+        if warehouse := self.warehouse(spark, data_dir):
+            return warehouse.facts.read_between(start, end)
+        return super().read(spark, data_dir).where(is_within("ts", start, end))
+
+    def read_days(self, spark: SparkSession, data_dir: str, days: Sequence[date]) -> DataFrame:
+        """The rows of some days. A warehouse opens only those."""
+        if warehouse := self.warehouse(spark, data_dir):
+            return warehouse.facts.read(days)
+        return super().read(spark, data_dir).where(falls_on("ts", days))
 
 
 SOURCE_OBJECTS = InputTable(

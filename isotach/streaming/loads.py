@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import obs_date, week_of
+from isotach.functions.times import obs_date
 from isotach.model import CELL, CELL_SCHEMA, LOAD_BOX, VARIABLES, Box
 from isotach.operators import readings
 from isotach.operators.deliveries import FIRST
 from isotach.operators.grid import flatten, is_well_formed
-from isotach.operators.periods import months_of_weeks, touched_weeks
+from isotach.operators.periods import touched_days
 from isotach.sinks.ledger import CellLedger
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources.tables import GRID_SLICES
@@ -37,7 +37,7 @@ class SliceStaging(StreamJob):
         cells = flatten(slices, self._box)
         side_by_side(
             batch.sparkSession,
-            lambda: self.cells.merge(cells, tag, touched_weeks(slices, "time0")),
+            lambda: self.cells.merge(cells, tag, touched_days(slices, "time0")),
             lambda: self.malformed.append(batch.where(~is_well_formed()).hint("rebalance"), tag),
         )
 
@@ -67,7 +67,7 @@ class FactLoad(StreamJob):
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self.waiting = self.table("waiting", f"{FIRST.schema}, week date", ["week"])
+        self.waiting = self.table("waiting", f"{FIRST.schema}, day date", ["day"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return readings.usable(stream)
@@ -76,17 +76,17 @@ class FactLoad(StreamJob):
         # The waiting cells are written last. Until then a repeated batch finds them unchanged.
         if self.waiting.last_tag() == tag:
             return
-        facts, weeks = self.warehouse.facts, touched_weeks(batch, "time0")
-        stored = facts.read(months_of_weeks(weeks)).withColumnRenamed("ts", "time0")
-        deliveries = FIRST.spread(batch).unionByName(self.waiting.read(week=weeks).drop("week"))
+        facts, days = self.warehouse.facts, touched_days(batch, "time0")
+        stored = facts.read(days).withColumnRenamed("ts", "time0")
+        deliveries = FIRST.spread(batch).unionByName(self.waiting.read(day=days).drop("day"))
         last_arrival = F.greatest(*(f"{name}.loaded_at" for name in VARIABLES))
 
         with cached(FIRST.settle(deliveries)) as cells:
             complete = cells.where(FIRST.is_complete()).withColumn("completed_at", last_arrival)
             facts.insert(readings.as_facts(FIRST.readings(complete)), unique_keys=True)
             incomplete = cells.where(~FIRST.is_complete()).join(stored, list(CELL), "left_anti")
-            by_week = incomplete.withColumn("week", week_of("time0")).hint("rebalance", "week")
-            self.waiting.replace_partitions(by_week, tag, even_if_empty=weeks)
+            by_day = incomplete.withColumn("day", F.to_date("time0")).hint("rebalance", "day")
+            self.waiting.replace_partitions(by_day, tag, even_if_empty=days)
 
     def result(self) -> DataFrame:
         """The inserted rows, each with the time at which its last variable arrived."""

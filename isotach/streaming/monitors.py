@@ -16,6 +16,7 @@ from isotach.sinks.warehouse import Warehouse
 from isotach.sources.listing import MONTH_OBJECTS, month_objects
 from isotach.sources.tables import SOURCE_OBJECTS
 from isotach.streaming.job import StreamJob
+from isotach.workspace import cached
 
 
 class MonthReadiness(StreamJob):
@@ -106,27 +107,34 @@ class LatestConditions(StreamJob):
     """Keeps the newest value of every variable at every point.
 
     A revision replaces a value, but a late row for an older time does not. A row dated after its
-    own delivery has a wrong clock and is ignored, or it would hide every later value.
+    own delivery has a wrong clock and is ignored, or it would hide every later value. A batch
+    emits only the points that it touches, and rewrites only their map tiles.
     """
 
     name = "latest_conditions"
-    output_mode = "complete"
+    output_mode = "update"
+    _KEY = ["var_name", *POINT]
+    _TILE_DEGREES = 15
 
     def __init__(self, warehouse: Warehouse) -> None:
         super().__init__(warehouse)
-        self._current = self.table("current", DELIVERY_SCHEMA)
+        self._current = self.table("current", f"{DELIVERY_SCHEMA}, tile int", ["tile"])
 
     def state_partitions(self) -> int:
         return self.warehouse.spark.sparkContext.defaultParallelism
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        key = ["var_name", *POINT]
         values = usable(stream).where("reading IS NOT NULL AND time0 <= loaded_at")
         newest = F.expr("max(struct(time0, loaded_at, reading)) AS newest")
-        return pick_per_key(values, key, newest).select(*key, "newest.*")
+        return pick_per_key(values, self._KEY, newest).select(*self._KEY, "newest.*")
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        self._current.replace(batch)
+        row, column = (F.floor(F.pmod(axis, F.lit(360)) / self._TILE_DEGREES) for axis in POINT)
+        with cached(batch.withColumn("tile", (100 * row + column).cast("int"))) as changed:
+            tiles = [tile for (tile,) in changed.select("tile").distinct().collect()]
+            others = self._current.read(tile=tiles).join(changed, self._KEY, "left_anti")
+            merged = changed.unionByName(others).hint("rebalance", "tile")
+            self._current.replace_partitions(merged, tag)
 
     def result(self) -> DataFrame:
-        return self._current.read()
+        return self._current.read().drop("tile")

@@ -14,17 +14,26 @@ def replay(job: StreamJob, archive: DataFrame, order_by: str, batches: int = 3)
 
     The rows are cut by the date of ``order_by`` into batches of about equal size. Each is put
     in the job's inbox whole, and the job resumes from its checkpoint for each, as it does when
-    a scheduler starts it every morning. Called again, a replay goes on where it was stopped.
+    a scheduler starts it every morning. Called again, a replay goes on where it was stopped, and
+    then delivers the rows that the archive has gained since.
     """
     folder = Folder(job.warehouse.spark, job.path("replay"))
-    if not folder.holds("waiting"):
-        attempt = f"cutting-{len(folder.glob('cutting-*'))}"
-        write_batches(archive, order_by, batches, folder / attempt)
-        folder.make("inbox")
-        folder.move(attempt, "waiting")
-    elif folder.glob("inbox/*"):
-        job.drain(folder / "inbox")
-    for batch in folder.glob(f"waiting/{BATCH_FOLDERS}"):
-        folder.move(batch, f"inbox/{batch.partition('=')[2]}")
+    folder.make("inbox")
+    if folder.glob("inbox/*"):
         job.drain(folder / "inbox")
+    _deliver_waiting(job, folder)
+    if folder.glob("inbox/*"):
+        reader = job.warehouse.spark.read.schema(archive.schema).option("recursiveFileLookup", True)
+        archive = archive.exceptAll(reader.parquet(folder / "inbox"))
+
+    cut = len(folder.glob("*-*"))
+    write_batches(archive, order_by, batches, folder / f"cutting-{cut}")
+    folder.move(f"cutting-{cut}", f"waiting-{cut}")
+    _deliver_waiting(job, folder)
     return job.result()
+
+
+def _deliver_waiting(job: StreamJob, folder: Folder) -> None:
+    for batch in folder.glob(f"waiting-*/{BATCH_FOLDERS}"):
+        folder.move(batch, f"inbox/{len(folder.glob('inbox/*'))}")
+        job.drain(folder / "inbox")

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime, time, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from isotach.functions.times import HOUR, cal_month, delivered_late, is_before, month_of, obs_date
+from isotach.functions.times import HOUR, cal_month, delivered_late, month_of, obs_date
 from isotach.functions.values import known_measures
 from isotach.functions.wind import wind_speed
 from isotach.model import CELL, DELIVERY_SCHEMA, POINT, STRONG_WIND, TEMPERATURE, U_100M, V_100M
@@ -25,7 +25,7 @@ from isotach.workspace import cached, side_by_side
 class StrongWindEpisodes(StreamJob):
     """Groups each point's strong hub-height winds into episodes, however late they arrive.
 
-    Episodes are kept in pieces, one set per week. A batch redoes the pieces of the weeks that it
+    Episodes are kept in pieces, one set per day. A batch redoes the pieces of the days that it
     touches, so a late cell extends or joins episodes without the history being read again.
     """
 
@@ -44,8 +44,8 @@ class StrongWindEpisodes(StreamJob):
         self._pieces = self.table(
             "pieces",
             "lat double, lon double, start_ts timestamp_ntz, end_ts timestamp_ntz, "
-            "row_count bigint, speed double, week date",
-            ["week"],
+            "row_count bigint, speed double, day date",
+            ["day"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -59,8 +59,8 @@ class StrongWindEpisodes(StreamJob):
             .where(F.col("speed") >= self._min_speed)
             .selectExpr("*", "time0 AS start_ts", "time0 AS end_ts", "1L AS row_count")
         )
-        pieces = self._episodes.of_pieces(strong, "week")
-        self._pieces.replace_partitions(pieces, tag, even_if_empty=touched.weeks)
+        pieces = self._episodes.of_pieces(strong, "day").hint("rebalance", "day")
+        self._pieces.replace_partitions(pieces, tag, even_if_empty=touched.days)
 
     def result(self) -> DataFrame:
         return self._episodes.of_pieces(self._pieces.read()).selectExpr(
@@ -75,8 +75,8 @@ class StrongWindEpisodes(StreamJob):
 class DailyClose(StreamJob):
     """Closes each day's means at the midnight ``grace_days`` after it, and diverts what is later.
 
-    The stream's clock is the newest ``loaded_at``. Once it passes a day's cut-off, the day's
-    means are written for good and its readings are dropped, so only a few days are ever open.
+    Whether a row is late follows from its own ``loaded_at``, so no row with a wrong clock can close
+    a day for the others. A batch redoes the means of only the days for which it is on time.
     """
 
     name = "daily_close"
@@ -85,43 +85,34 @@ class DailyClose(StreamJob):
     def __init__(self, warehouse: Warehouse, grace_days: int = 3) -> None:
         super().__init__(warehouse)
         self._grace_days = grace_days
-        self.open_readings = self.table("open", LATEST.schema)
+        self._on_time = CellLedger(
+            warehouse.spark, self.path("on_time"), LATEST.schema, LATEST.settle
+        )
         self.late_rows = self.table("late", DELIVERY_SCHEMA)
-        self.closed_days = self.table(
-            "closed",
-            "var_name string, lat double, lon double, obs_date date, value_count bigint, "
-            "mean_value double",
+        self.means = self.table(
+            "means",
+            "var_name string, lat double, lon double, value_count bigint, mean_value double, "
+            "obs_date date",
+            ["obs_date"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return usable(stream).where("reading IS NOT NULL")
 
     def write(self, batch: DataFrame, tag: str) -> None:
-        # The open readings are written last, tagged with their batch and the first open day.
-        last_batch, _, first_open_day = self.open_readings.last_tag().partition(".")
-        if last_batch == tag:
-            return
-        was_open = F.lit(first_open_day or date.min.isoformat()).cast("date")
-        by_clock = F.date_sub(F.to_date(F.max("loaded_at")), self._grace_days - 1)
-        now_open = batch.agg(F.greatest(by_clock, was_open)).first()[0]
-
-        is_late = delivered_late(self._grace_days) | (F.to_date("time0") < was_open)
-        closes = is_before("time0", datetime.combine(now_open, time.min))
-        on_time = LATEST.spread(batch.where(~is_late)).unionByName(self.open_readings.read())
-        with cached(LATEST.settle(on_time)) as counting:
-            side_by_side(
-                batch.sparkSession,
-                lambda: self.late_rows.append(batch.where(is_late).hint("rebalance"), tag),
-                lambda: self.closed_days.append(self._means(counting.where(closes)), tag),
-            )
-            self.open_readings.replace(counting.where(~closes), f"{tag}.{now_open}")
+        is_late = delivered_late(self._grace_days)
+        _, touched = side_by_side(
+            batch.sparkSession,
+            lambda: self.late_rows.append(batch.where(is_late).hint("rebalance"), tag),
+            lambda: self._on_time.merge(LATEST.spread(batch.where(~is_late)), tag),
+        )
+        self.means.replace_partitions(self._means(touched.rows).hint("rebalance", "obs_date"), tag)
 
     def result(self) -> DataFrame:
         """The means of closed and still open days, with the number of rows that came too late."""
         late = self.late_rows.read().groupBy("var_name", *POINT, obs_date("time0")).count()
         return (
-            self.closed_days.read()
-            .unionByName(self._means(self.open_readings.read()))
+            self.means.read()
             .unionByName(late, allowMissingColumns=True)
             .groupBy(*self._DAY_KEY)
             .agg(

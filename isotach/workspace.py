@@ -10,7 +10,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
 
 from pyspark import inheritable_thread_target
@@ -62,9 +62,21 @@ class Folder:
         self._files.deleteOnExit(made)
         return self / name, lambda: self._files.delete(made, True)
 
-    def touch(self, name: str) -> None:
-        """Create an empty file, which must not exist yet."""
-        self._files.create(self._hadoop_path(self / name), False).close()
+    def put_once(self, name: str, text: str) -> bool:
+        """Keep a text under a name, whole or not at all, unless another writer was first.
+
+        The text travels in a folder of its own, since renaming a folder never replaces a full one.
+        """
+        draft = f"{name}.{uuid.uuid4().hex}"
+        with closing(self._files.create(self._hadoop_path(self / f"{draft}/text"))) as stream:
+            stream.write(text.encode())
+        self._files.rename(self._hadoop_path(self / draft), self._hadoop_path(self / name))
+        return self.get(name) == text
+
+    def get(self, name: str) -> str:
+        """The text that :meth:`put_once` keeps under a name."""
+        with closing(self._files.open(self._hadoop_path(self / f"{name}/text"))) as stream:
+            return stream.readAllBytes().decode()
 
     def move(self, name: str, new_name: str) -> None:
         """Move an entry to another place within this folder."""
@@ -119,7 +131,8 @@ def store(rows: DataFrame, label: str, compression: str = "snappy") -> Stored:
     path, free = Folder(spark, shared_folder(spark)).make_temporary(label)
     written = Observation()
     writer = parquet_writer(rows.observe(written, F.count("*").alias("rows")))
-    writer.option("compression", compression).mode("append").save(path)
+    writer.option("compression", compression).option("parquet.compression.codec.zstd.level", 1)
+    writer.mode("append").save(path)
     return Stored(spark.read.schema(rows.schema).parquet(path), written.get["rows"], free)
 
 

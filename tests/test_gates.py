@@ -9,6 +9,7 @@ import pytest
 from isotach.model import TEMPERATURE, VARIABLES
 from isotach.plans import checks
 from isotach.quality import gates, rules
+from isotach.quality.caller_checks import first_value_is
 from isotach.sources.tables import CHECK_RULES
 from tests.builders import NAN, START, deliveries, facts, frame, hour, tuples
 
@@ -65,9 +66,9 @@ def test_custom_rules_take_their_turn_among_declared_ones(spark):
     total = "SELECT sum(lon) FROM {readings}"
     custom = [
         rules.CustomRule(2, "g", total, lambda row, context: row[0] > context["floor"]),
-        rules.CustomRule(3, "g", "SELECT 7", rules.first_value_is(operator.eq, 8)),
+        rules.CustomRule(3, "g", "SELECT 7", first_value_is(operator.eq, 8)),
         rules.CustomRule(5, "no rows", "SELECT 1 WHERE false", lambda row, context: True),
-        rules.CustomRule(6, "null", "SELECT NULL", rules.first_value_is(operator.gt, 0)),
+        rules.CustomRule(6, "null", "SELECT NULL", first_value_is(operator.gt, 0)),
     ]
     readings = deliveries(spark, staged(TEMPERATURE, rows=3))
     table = frame(spark, CHECK_RULES.schema, declared)
@@ -96,3 +97,16 @@ def test_an_enforced_gate_logs_every_check_first(spark, data_dirs, warehouse, jo
     with pytest.raises(gates.GateFailure):
         job(spark, data_dirs["awkward"], enforce=True, output=warehouse.root)
     assert warehouse.read(f"logs/{log}").count() == size
+
+
+def test_a_custom_query_behind_a_failed_rule_never_runs(spark):
+    declared = frame(spark, CHECK_RULES.schema, [(1, "g", "x", "count", "reading", "gt", 0)])
+    ratio, is_positive = "SELECT 1 / count(*) FROM {readings}", first_value_is(operator.gt, 0)
+    custom = [
+        rules.CustomRule(2, "g", ratio, is_positive),
+        rules.CustomRule(4, "h", ratio, is_positive),
+        rules.CustomRule(3, "h", "SELECT count(*) FROM {readings}", is_positive),
+    ]
+    outcomes = rules.evaluate_rules(declared, deliveries(spark, []), custom)
+    expected = [(1, "failed"), (2, "skipped"), (3, "failed"), (4, "skipped")]
+    assert tuples(outcomes, "rule_id", "outcome") == expected

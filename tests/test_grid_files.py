@@ -82,10 +82,24 @@ def test_staging_takes_good_files_and_quarantines_the_others(warehouse, tmp_path
     ]
 
 
-def test_a_large_file_is_shared_out_among_tasks(spark, tmp_path):
+def test_small_and_large_files_load_through_a_mount_that_only_hadoop_knows(spark, tmp_path):
+    (tmp_path / "small.nc").write_bytes(CONTENT)
+    (tmp_path / "large.nc").write_bytes(CONTENT + bytes(65 * 2**20))
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.grids.link./in", tmp_path.as_uri())
+    slices = GridFiles(spark, ["viewfs://grids/in"]).slices(LOAD_BOX)
+    assert tuples(flatten(slices), "time0", "lat", "lon", "reading") == sorted(2 * CELLS_IN_BOX)
+
+
+def test_the_slices_of_a_file_are_shared_out_among_tasks(spark, tmp_path, spread_out):
     (tmp_path / "large file.nc").write_bytes(CONTENT)
     (tmp_path / "cut.nc").write_bytes(CONTENT[:-1])
-    slices = GridFiles(spark, [str(tmp_path)]).slices(LOAD_BOX, bytes_per_task=200)
+    slices = GridFiles(spark, [str(tmp_path)]).slices(LOAD_BOX)
     assert tuples(flatten(slices), "time0", "lat", "lon", "reading") == CELLS_IN_BOX
     assert slices.where("problem IS NOT NULL").count() == 1
     assert slices.where("problem IS NULL").select(F.spark_partition_id()).distinct().count() > 1
+
+
+def test_a_file_with_packed_values_is_refused_with_the_reason():
+    with pytest.raises(UnreadableFile, match="scale factor or an offset"):
+        GridFile(io.BytesIO(CONTENT.replace(b"_FillValue", b"add_offset")))

@@ -7,6 +7,7 @@ from unittest.mock import Mock
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.analytics.monthly_summary import MonthlyWindSummary
@@ -26,6 +27,7 @@ from isotach.model import (
 from isotach.plans import live
 from isotach.plans.loads import warehouse_with_facts
 from isotach.plans.sql import statements
+from isotach.plans.weather import monthly_summary_refresh
 from isotach.sources.tables import STAGED_READINGS
 from tests.builders import NAN, START, cube_rows, deliveries, facts, hour, tuples, whole_cell
 from tests.comparison import assert_matches_sql
@@ -83,20 +85,36 @@ def test_upserts_in_any_order_give_the_same_table(spark, data_dirs):
     assert_matches_sql(warehouse.facts.read(also=["outcome"]), statements()["daily_upsert"], data)
 
 
+def test_one_revised_reading_rewrites_only_its_day(spark, warehouse):
+    month = [row for day in range(30) for row in whole_cell(hour(24 * day), hour(800))]
+    apply_deliveries(warehouse, deliveries(spark, month))
+
+    def files() -> set[str]:
+        ledger = warehouse.read("staging/latest_readings")
+        return {*warehouse.facts.read().inputFiles(), *ledger.inputFiles()}
+
+    before = files()
+    apply_deliveries(warehouse, deliveries(spark, whole_cell(hour(48), hour(900), 2, [U_10M])))
+    assert [file.split("/")[-2] for file in files() - before] == ["day=2020-09-03"] * 2
+
+
 def test_a_refreshed_summary_equals_one_made_at_once(spark, warehouse):
     speeds = 1e6 + np.random.default_rng(6).integers(0, 4, 30)
     rows = cube_rows(SPEED_100M, speeds.reshape(-1, 1, 1), (0, 100))
-    summary = MonthlyWindSummary(warehouse)
-    summary.add(facts(spark, [{**rows[0], "ts": LONG_AGO}, *rows[:10]]), "first")
-    old_files = summary.table.read(month=[LONG_AGO.date()]).inputFiles()
-    for batch, part in [("second", rows[10:11]), ("third", rows[11:]), ("second", rows[10:11])]:
-        summary.add(facts(spark, part), batch)
-
-    found = summary.read().where("cal_year = 2020").first()
-    assert (found.value_count, found.max_speed) == (30, speeds.max())
+    table = MonthlyWindSummary(warehouse).table
+
+    def refresh(new_rows: list, new_from: datetime) -> DataFrame:
+        warehouse.facts.insert(facts(spark, new_rows))
+        return monthly_summary_refresh(spark, warehouse.root, new_from, warehouse.root)
+
+    refresh([{**rows[0], "ts": LONG_AGO}, *rows[:10]], hour(5))
+    old_files = table.read(month=[LONG_AGO.date()]).inputFiles()
+    assert tuples(refresh(rows[10:20], hour(5)), "row_count") == [(1,), (20,)]
+    found = refresh(rows[20:], datetime(2020, 10, 1)).where("cal_year = 2020").first()
+    assert (found.row_count, found.value_count, found.max_speed) == (30, 30, speeds.max())
     assert found.mean_speed == pytest.approx(speeds.mean(), abs=1e-9)
     assert found.stddev_speed == pytest.approx(speeds.std(ddof=1), abs=1e-9)
-    assert summary.table.read(month=[LONG_AGO.date()]).inputFiles() == old_files
+    assert table.read(month=[LONG_AGO.date()]).inputFiles() == old_files
 
 
 def test_split_facts_reassemble_and_a_difference_is_noticed(spark, warehouse):

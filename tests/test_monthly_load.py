@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import calendar
+import operator
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from unittest.mock import DEFAULT, Mock
@@ -21,6 +23,8 @@ from isotach.loading.publishers import FileStore, SliceArchive
 from isotach.loading.staging import stage_slices
 from isotach.model import SNOW_DENSITY, SPEED_100M, TEMPERATURE, VARIABLES, Box, FileMonth
 from isotach.plans import live
+from isotach.plans.loads import warehouse_sql
+from isotach.quality.caller_checks import CallerCheck, first_value_is
 from isotach.quality.gates import GateFailure
 from isotach.sources.listing import MonthUnavailable
 from isotach.sources.tables import SOURCE_OBJECTS
@@ -82,6 +86,9 @@ def test_a_month_goes_from_the_publishers_files_into_the_fact_table(spark, wareh
     statement = f"""SELECT count(*) FROM facts JOIN staging_{TEMPERATURE}
                     USING (lat, lon, {TEMPERATURE}) WHERE ts = time0"""
     assert tuples(live.query_warehouse(spark, warehouse.root, statement)) == [(OCTOBER_CELLS - 1,)]
+    assert tuples(warehouse_sql(spark, warehouse.root, statement)) == [(OCTOBER_CELLS - 1,)]
+    days = warehouse.read("logs/inserted_days")
+    assert tuples(days, "row_count") == [(3,)] + [(4,)] * 30
 
 
 def test_a_catch_up_goes_past_bad_months_and_fails_at_the_end(spark, warehouse, tmp_path):
@@ -201,3 +208,52 @@ def test_staging_replaces_whole_variables_and_reports_malformed_slices(spark, wa
 def test_runs_are_due_on_the_first_of_each_month():
     due = list(monthly_run_dates(date(2020, 11, 2), date(2021, 2, 1)))
     assert due == [date(2020, 12, 1), date(2021, 1, 1), date(2021, 2, 1)]
+
+
+def test_an_unreadable_piece_stops_a_month_until_it_is_mended(spark, warehouse, tmp_path):
+    folder = publish(tmp_path / "the store", OCTOBER) / "data"
+    piece = grid_file(TEMPERATURE, days_of(OCTOBER)[:1], [0], [100], np.full((1, 1, 1), -1))
+    # The stray and cut-off files are made up for the test.
+    (folder / "old").mkdir()
+    for stray in (f"old/{TEMPERATURE}.nc", f"{TEMPERATURE}.nc.tmp", f"{TEMPERATURE}.a.NC"):
+        (folder / stray).write_bytes(b"stray")
+    (folder / f"{TEMPERATURE}.a.nc").write_bytes(piece[:-1])
+    load = MonthlyLoad(warehouse, FileStore(spark, str(tmp_path / "the store")), SETTINGS)
+    outcome = load.run(RUN_DATE, run_id="november")
+    assert (outcome.status, outcome.failed_checks, outcome.table_rows) == ("rejected", 0, 0)
+    assert f"{TEMPERATURE}.a.nc is unreadable" in outcome.problem
+
+    (folder / f"{TEMPERATURE}.a.nc").write_bytes(piece)
+    assert load.run(RUN_DATE, run_id="november").inserted_rows == OCTOBER_CELLS
+    assert tuples(warehouse.facts.read(), TEMPERATURE)[:2] == [(-1,), (5,)]
+
+
+@pytest.mark.parametrize(
+    ("when", "status", "table_rows"),
+    [("before_insert", "rejected", 0), ("after_insert", "failed", OCTOBER_CELLS)],
+)
+def test_a_callers_failed_check_ends_the_run(spark, warehouse, when, status, table_rows):
+    days = "SELECT count(DISTINCT time0) FROM {staged} WHERE time0 >= :month_start"
+    checks = [
+        CallerCheck("days", days, lambda row, context: row[0] == context["days_in_month"]),
+        CallerCheck("no_row", "SELECT 1 FROM {facts} WHERE lat > 5", lambda row, context: True),
+        CallerCheck("unreached", "SELECT raise_error('ran')", first_value_is(operator.eq, 1)),
+    ]
+    settings = replace(SETTINGS, **{when: checks})
+    outcome = MonthlyLoad(warehouse, archive(spark, month_slices()), settings).run(RUN_DATE)
+    assert (outcome.status, outcome.table_rows) == (status, table_rows)
+    assert "no_row" in outcome.problem and checks[1].query in outcome.problem
+    logged = tuples(warehouse.read("logs/caller_checks"), "outcome", "actual")
+    assert logged == [("failed", None), ("passed", 31), ("skipped", None)]
+
+
+def test_a_catch_up_scans_the_old_table_once(spark, warehouse, monkeypatch):
+    markers = [(f"2020/{month}/main.nc", 0, START) for month in (10, 11)]
+    both = slices(spark, month_slices() + month_slices(FileMonth(2020, 11)))
+    publisher = SliceArchive(frame(spark, SOURCE_OBJECTS.schema, markers), both)
+    warehouse.facts.adopt(facts(spark, [(START, 5, 100)]))
+    monkeypatch.setattr(warehouse.facts, "read", Mock(wraps=warehouse.facts.read))
+    MonthlyLoad(warehouse, publisher, SETTINGS).catch_up(RUN_DATE, date(2021, 1, 1))
+    assert sum(not call.args for call in warehouse.facts.read.call_args_list) == 1
+    logged = warehouse.read("logs/fact_checks").where("check_name IN ('max_lat', 'row_count')")
+    assert tuples(logged, "actual") == [(5,), (5,), (1 + 31 * 4,), (1 + 61 * 4,)]

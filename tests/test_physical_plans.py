@@ -17,6 +17,7 @@ from isotach.operators.readings import align
 from isotach.plans.loads import warehouse_with_facts
 from isotach.sources.tables import GRID_SLICES
 from isotach.workspace import session_settings
+from tests.builders import START, deliveries, facts, whole_cell
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -105,8 +106,23 @@ def test_a_scan_reads_only_the_columns_and_rows_that_it_needs(spark, data_dirs,
     assert "EqualTo(file_year,2020), EqualTo(file_month,10)" in plan_of(flatten(month))
 
 
-def test_a_range_read_prunes_months_and_pushes_down_days_and_the_box(spark, data_dirs, plan_of):
+def test_a_range_read_prunes_days_and_pushes_down_the_box(spark, data_dirs, plan_of):
     table = warehouse_with_facts(spark, data_dirs["sf0.001"], None).facts
-    plan = plan_of(table.read_between(datetime(2020, 9, 3), datetime(2020, 9, 5), Box(0, 1, 2, 3)))
-    assert re.search(r"PartitionFilters: .*month#\d+ >= 2020-09-01", plan)
-    assert "GreaterThanOrEqual(day,2020-09-03)" in plan and "LessThanOrEqual(lon,3.0)" in plan
+    plan = plan_of(table.read_between(datetime(2020, 9, 3), datetime(2021, 1, 1), Box(0, 1, 2, 3)))
+    assert re.search(r"PartitionFilters: .*day#\d+ >= 2020-09-03", plan)
+    assert "LessThanOrEqual(lon,3.0)" in plan
+
+
+@pytest.mark.parametrize(
+    ("job", "year"), [("climate_normals", 2020), ("revision_diff", 2020), ("fact_range_read", 1990)]
+)
+def test_jobs_on_a_warehouse_open_only_the_days_that_they_need(
+    spark, warehouse, tmp_path, job, year
+):
+    moments = [datetime(stored, 9, 1) for stored in (1980, 1990, 2020, 2025)]
+    warehouse.facts.adopt(facts(spark, [(ts, -30, 120) for ts in moments]))
+    staged = deliveries(spark, whole_cell(START, START))
+    staged.write.parquet(warehouse.path("staged_readings.parquet"))
+    opened = [file for file in jobs()[job](spark, warehouse.root).inputFiles() if "/facts/" in file]
+    assert [file.split("/")[-2] for file in opened] == [f"day={year}-09-01"]
+    assert warehouse.root in opened[0]

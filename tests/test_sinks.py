@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import re
 import shutil
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -33,6 +35,10 @@ def fact(ts, temperature=280.0, lat=0.0, **more) -> dict:
     return {"ts": ts, "lat": lat, "lon": 100.0, TEMPERATURE: temperature, **more}
 
 
+def plain_names(folders: list[str], table: VersionedTable) -> list[str]:
+    return [re.sub("-[0-9a-f]{8}", "", folder.removeprefix(f"{table.path}/")) for folder in folders]
+
+
 def test_an_unwritten_table_is_empty_but_typed(table):
     assert table.version() == 0
     assert table.read().dtypes == [("part", "string"), ("x", "int")]
@@ -68,20 +74,19 @@ def test_a_tagged_batch_counts_once(table, rows):
 def test_files_of_a_write_that_stopped_before_its_marker_never_count(table, rows, monkeypatch):
     table.append(rows(("a", 1)))
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
-        patch.delattr(Folder, "touch")
+        patch.delattr(Folder, "put_once")
         table.replace(rows(("a", 2)))
     assert tuples(table.read()) == [("a", 1)]
     table.append(rows(("a", 3)))
     assert tuples(table.read()) == [("a", 1), ("a", 3)]
-    assert [Path(folder).name for folder in table.superseded()] == ["version=2"]
+    assert plain_names(table.superseded(), table) == ["version=2"]
 
 
 def test_superseded_folders_are_exactly_those_no_reader_opens(table, rows):
     table.append(rows(("a", 1), ("b", 2)))
     table.replace_partitions(rows(("a", 3)))
     table.replace_partitions(rows(("a", 4)))
-    unused = [folder.split("a table/")[1] for folder in table.superseded()]
-    assert unused == ["version=1/part=a", "version=2"]
+    assert plain_names(table.superseded(), table) == ["version=1/part=a", "version=2"]
 
 
 def test_a_write_based_on_an_old_version_is_refused(table, rows):
@@ -115,13 +120,15 @@ def test_adopting_a_second_time_changes_nothing(spark, warehouse):
     assert tuples(warehouse.facts.read(), "ts") == [(START,)]
 
 
-def test_a_range_read_opens_only_the_ranges_of_its_interval(spark, warehouse):
+def test_a_range_read_opens_only_the_days_of_its_interval(spark, warehouse):
     moments = [datetime(year, 6, 1) for year in (1980, 1990, 2000, 2010)]
     warehouse.facts.adopt(facts(spark, [fact(ts, lat=lat) for ts in moments for lat in (0, 5)]))
     served = warehouse.facts.read_between(moments[1], moments[2], Box(0, 1, 100, 100))
     assert tuples(served, "ts", "lat") == [(moments[1], 0)]
-    opened = {Path(file).parts[-3] for file in served.inputFiles()}
-    assert opened == {"storage_range=1988_1995", "storage_range=1996_2003"}
+    assert sorted(Path(file).parts[-3:-1] for file in served.inputFiles()) == [
+        ("storage_range=1988_1995", "day=1990-06-01"),
+        ("storage_range=1996_2003", "day=2000-06-01"),
+    ]
 
 
 def test_compaction_merges_files_and_keeps_rows(spark, warehouse):
@@ -140,7 +147,7 @@ def test_a_warehouse_finds_out_how_its_tables_are_partitioned(warehouse, rows):
     table.append(rows(("a", 1), ("b", 2)))
     table.replace_partitions(rows(("a", 3)))
     assert tuples(warehouse.read("streams/job/parts"), "part", "x") == [("a", 3), ("b", 2)]
-    assert warehouse.superseded() == [f"{table.path}/version=1/part=a"]
+    assert plain_names(warehouse.superseded(), table) == ["version=1/part=a"]
 
 
 def test_a_warehouse_is_whole_without_its_superseded_folders(spark, warehouse, tmp_path):
@@ -165,3 +172,52 @@ def test_logs_grow_and_products_are_replaced(warehouse, rows):
     assert tuples(warehouse.read("products/latest"), "part", "x") == [("a", 2)]
     with pytest.raises(FileNotFoundError):
         warehouse.read("logs/unheard_of")
+
+
+def test_of_two_racing_writers_only_one_commits(spark, table, rows, monkeypatch):
+    rival, put_once = VersionedTable(spark, table.path, SCHEMA, ["part"]), Folder.put_once
+
+    def overtaken(folder, name, text):
+        monkeypatch.undo()
+        rival.append(rows(("a", 2)))
+        return put_once(folder, name, text)
+
+    monkeypatch.setattr(Folder, "put_once", overtaken)
+    with pytest.raises(ConcurrentWrite):
+        table.append(rows(("a", 1)))
+    table.append(rows(("b", 3)))
+    assert tuples(table.read()) == tuples(rival.read()) == [("a", 2), ("b", 3)]
+
+
+def test_a_reader_lists_nothing_and_probes_little_after_many_writes(
+    spark, table, rows, tmp_path, monkeypatch
+):
+    table.append(rows(("a", 1)))
+    markers = tmp_path / "a table" / "_commits"
+    first = (markers / "1" / "text").read_text()
+    for number in range(2, 3001):
+        (markers / str(number)).mkdir()
+        (markers / str(number) / "text").write_text(first.replace(": 1,", f": {number},", 1))
+    probes, holds = [], Folder.holds
+    monkeypatch.setattr(Folder, "holds", lambda *given: probes.append(given) or holds(*given))
+    monkeypatch.delattr(Folder, "glob")
+    reader = VersionedTable(spark, table.path, SCHEMA, ["part"])
+    assert (reader.version(), tuples(reader.read(part=["a"]))) == (3000, [("a", 1)])
+    assert len(probes) < 30
+
+
+def test_an_insert_that_failed_reports_its_rows_when_repeated(spark, warehouse, monkeypatch):
+    batch = facts(spark, [fact(None), fact(START)])
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(warehouse.facts._rejected, "append", Mock(side_effect=OSError))
+        warehouse.facts.insert(batch)
+    insert = warehouse.facts.insert(batch)
+    assert (insert.rows.count(), insert.rejected_count) == (1, 1)
+
+
+def test_a_quarantine_holds_the_latest_findings_of_each_source(warehouse, rows):
+    for source, found in [("a/b", [("a", 1)]), ("a b", [("b", 2)]), ("a/b", [("a", 1)])]:
+        assert tuples(warehouse.quarantine("parts", rows(*found), source)) == found
+    assert tuples(warehouse.read("quarantine/parts"), "x") == [(1,), (2,)]
+    warehouse.quarantine("parts", rows(), "a/b")
+    assert tuples(warehouse.read("quarantine/parts"), "x") == [(2,)]

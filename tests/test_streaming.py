@@ -20,8 +20,9 @@ from isotach.sources.listing import MONTH_OBJECTS
 from isotach.streaming.job import StreamJob
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
+from isotach.streaming.replay import replay
 from isotach.streaming.weather import DailyClose, StrongWindEpisodes, TemperatureAlerts
-from tests.builders import START, arrow_table, facts, hour, tuples, whole_cell
+from tests.builders import START, arrow_table, deliveries, facts, hour, tuples, whole_cell
 from tests.comparison import assert_matches_sql
 
 
@@ -113,7 +114,7 @@ def test_only_incomplete_cells_are_carried_over(warehouse, deliver):
     assert job.waiting.read().isEmpty()
 
 
-def test_a_late_cell_joins_two_episodes_across_weeks(warehouse, deliver):
+def test_a_late_cell_joins_two_episodes_across_days(warehouse, deliver):
     job, monday = StrongWindEpisodes(warehouse), hour(6 * 24)
 
     def gale(hours: int, loaded_at) -> list:
@@ -126,12 +127,37 @@ def test_a_late_cell_joins_two_episodes_across_weeks(warehouse, deliver):
     assert found == [(hour(-6, monday), hour(6, monday), 3)]
 
 
-def test_a_closed_day_keeps_its_mean_and_drops_its_readings(warehouse, deliver):
+def test_a_closed_day_keeps_its_mean_and_its_files(warehouse, deliver):
     job = DailyClose(warehouse)
     deliver(job, [row for at in (30, 71.99) for row in whole_cell(START, hour(at), at // 1)])
+    closed = job.means.read().inputFiles()
     deliver(job, whole_cell(START, hour(72), 5))
     assert tuples(job.result(), "value_count", "mean_value", "late_rows") == [(1, 71, 1)] * 8
-    assert (job.late_rows.read().count(), job.open_readings.read().count()) == (8, 0)
+    assert (job.late_rows.read().count(), job.means.read().inputFiles()) == (8, closed)
+
+
+def test_a_row_from_the_future_closes_no_day(warehouse, deliver):
+    job = DailyClose(warehouse)
+    deliver(job, whole_cell(START, hour(50_000), 9, [TEMPERATURE]))
+    deliver(job, whole_cell(START, hour(30), 5, [TEMPERATURE]))
+    assert tuples(job.result(), "value_count", "mean_value", "late_rows") == [(1, 5, 1)]
+
+
+def test_a_replay_takes_in_what_its_archive_has_gained(spark, warehouse):
+    job, first = DailyQuality(warehouse), whole_cell(START, hour(30), 1, [TEMPERATURE])
+    grown = [*first, *first, *whole_cell(START, hour(60), 2, [TEMPERATURE])]
+    for archive in (first, grown, grown):
+        figures = replay(job, deliveries(spark, archive), "loaded_at")
+        assert tuples(figures, "row_count") == [(len(archive),)]
+
+
+def test_new_conditions_rewrite_only_their_map_tile(warehouse, deliver):
+    job = LatestConditions(warehouse)
+    deliver(job, [(TEMPERATURE, lat, 100, START, 1, hour(30)) for lat in (0, 1, 50)])
+    before = set(job.result().inputFiles())
+    deliver(job, [(TEMPERATURE, 0, 100, hour(1), 2, hour(31))])
+    assert tuples(job.result(), "lat", "reading") == [(0, 2), (1, 1), (50, 1)]
+    assert len(before & set(job.result().inputFiles())) == 1
 
 
 def test_an_alert_is_raised_once_from_the_warehouses_own_normals(spark, warehouse, deliver):
