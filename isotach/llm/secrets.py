@@ -7,7 +7,6 @@ first explains far better is reported as ``random``.
 
 from __future__ import annotations
 
-import json
 import math
 import string
 from collections import Counter
@@ -39,7 +38,7 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Positive where the token looks more like a random string than like an identifier."""
-        table = F.from_json(F.lit(json.dumps(self.log_ratios)), "array<double>")
+        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
         return F.aggregate(_steps(token), F.lit(0.0), lambda total, n: total + F.get(table, n))
 
 
@@ -116,10 +115,11 @@ def labelled_samples(docs: DataFrame, max_documents: int = 1000) -> DataFrame:
 
 
 def find_secrets(
-    docs: DataFrame, model: RandomnessModel, min_chars: int = 20, min_log_ratio: float = 10.0
+    docs: DataFrame, model: RandomnessModel, min_chars: int = 20, min_log_ratio: float = 0.5
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end``, in code points.
 
+    A token of ``min_chars`` or more is ``random`` from ``min_log_ratio`` per character on.
     Spans start at zero, exclude their end, and are ordered by start and then as in ``KINDS``.
     Spans of different kinds may overlap, but a ``random`` token that is just a match of a
     pattern is not reported twice. Rows are scanned one by one without a shuffle, so repeated rows
@@ -132,7 +132,7 @@ def find_secrets(
 
     def looks_random(match: Column) -> Column:
         known = match.rlike(f"^({ACCESS}|{HEX})$")
-        return ~known & (model.log_likelihood_ratio(match) >= min_log_ratio)
+        return ~known & (model.log_likelihood_ratio(match) >= min_log_ratio * F.length(match))
 
     rules = (
         (ASSIGN, long_value),
