@@ -146,6 +146,7 @@ def _verified_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
         .join(by_document, "identity")
         .select("identity", "hits", _words().alias("words"))
         .select("identity", "words", F.inline_outer("hits"))
+        .withColumn("first_word", F.expr("greatest(least(first_word, size(words) - n_words), 0)"))
         .withColumn("passage", F.expr("slice(words, first_word + 1, n_words)"))
         .drop("words")
     )
@@ -187,7 +188,7 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
         hamming_blocks(prints, search.radius)
         .join(index.for_lookup(), "block")
         .where(f"bit_count(fingerprint ^ wanted) <= {search.radius}")
-        .selectExpr("identity", "item", "greatest(start - offset, 0) AS first_word", "n_words")
+        .selectExpr("identity", "item", "start - offset AS first_word", "n_words")
         .distinct()
     )
 
