@@ -95,15 +95,25 @@ class Boosting:
         axis, deeper = axes[0], axes[1:]
         if gradient.shape[axis] == 1:
             return self._tree(gradient, weight, deeper)
-        across = tuple(other for other in range(gradient.ndim) if other != axis)
-        pull, mass = gradient.sum(axis=across).cumsum(), weight.sum(axis=across).cumsum()
-        below = pull**2 / (mass + self.penalty)
-        above = (pull[-1] - pull) ** 2 / (mass[-1] - mass + self.penalty)
-        cut = [(below + above)[:-1].argmax() + 1]
+        pull, mass = (
+            np.moveaxis(sums, axis, 0).reshape(sums.shape[axis], -1).cumsum(0).cumsum(1)
+            for sums in (gradient, weight)
+        )
+        # A cut is worth what the best cuts across its two sides gain. That finds interactions
+        # of which neither feature shows anything alone.
+        across = slice(None) if deeper else slice(-1, None)
+        sides = (pull, mass), (pull[-1] - pull, mass[-1] - mass)
+        gains = sum(self._cut_gains(*side)[:, across].max(axis=1) for side in sides)
+        cut = [gains[:-1].argmax() + 1]
         halves = zip(np.split(gradient, cut, axis), np.split(weight, cut, axis))
         gained, leaves = zip(*(self._tree(*half, deeper) for half in halves))
         return sum(gained), np.concatenate(leaves, axis)
 
+    def _cut_gains(self, pull: np.ndarray, mass: np.ndarray) -> np.ndarray:
+        """The gain of each cut along rows of cumulative gradients and weights."""
+        beyond = (pull[:, -1:] - pull) ** 2 / (mass[:, -1:] - mass + self.penalty)
+        return pull**2 / (mass + self.penalty) + beyond
+
 
 def _edges(column: np.ndarray, bins: int) -> np.ndarray:
     """Cuts for bins of equal counts and of equal widths, each halfway between two values."""
