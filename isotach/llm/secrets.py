@@ -39,7 +39,11 @@ class RandomnessModel:
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Positive where the token looks more like a random string than like an identifier."""
         table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
-        return F.aggregate(_steps(token), F.lit(0.0), lambda total, n: total + F.get(table, n))
+
+        def summed(ratios: Column) -> Column:
+            return F.aggregate(_steps(token), F.lit(0.0), lambda total, n: total + F.get(ratios, n))
+
+        return _let(table, summed)
 
 
 def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
