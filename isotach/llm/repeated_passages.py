@@ -3,7 +3,7 @@
 Comparing each shard with every other would grow with the square of the corpus. So the text is
 first dealt out such that equal strings meet in one bucket, and only a bucket's shards are merged.
 
-1. Each string of ``min_bytes`` has an *anchor*, the least hash of its parts of half that length.
+1. Each string of ``min_bytes`` has an *anchor*, the least hash of its parts of a fixed length.
    Equal strings have equal anchors. A *stretch* is a run of strings with the same anchor.
 2. A stretch whose anchor no other document has cannot hold a repeat. The others go to their
    anchor's bucket, or string by string to any bucket if the anchor is crowded.
@@ -31,7 +31,7 @@ from isotach.workspace import FREE_SHUFFLES, session_settings, store
 
 MIN_BYTES = 50
 BUCKET_BYTES = 4 << 20
-SHARD_BYTES = 256 << 10
+SHARD_BYTES = 480 << 10
 CROWDED_STRETCHES = 20_000
 LONGEST_STRETCH = 1 << 15
 
@@ -86,7 +86,7 @@ def remove_repeated_passages(
 
 def anchor_hashes(text: np.ndarray, min_bytes: int) -> np.ndarray:
     """The anchor of the string of ``min_bytes`` at each position where one fits."""
-    part = max(min_bytes // 2 - 1, 1)
+    part = max(2 * min_bytes // 5, 1)
     least, seen = _hashes(text, part), part
     while step := min(seen - part + 1, min_bytes - seen):
         least, seen = np.minimum(least[:-step], least[step:]), seen + step
@@ -134,13 +134,15 @@ class _Work:
         shared = np.bincount(anchor, _is_later(stretches, anchor))[anchor] > 0
         crowded = np.bincount(anchor)[anchor] > self.crowded
         stretches["route"] = np.where(crowded, _BY_STRING, met["bucket"][0].as_py())
-        return _parcels(stretches[shared], stretches["home"][shared])
+        wanted = stretches.compress(shared)
+        return _parcels(wanted, wanted["home"])
 
     def send(self, home: pa.Table, wanted: pa.Table) -> pa.Table:
         """Send off the bytes of the wanted stretches, those of equal stretches only once."""
         _, _, text = _joined(home)
         stretches = self._settle_copies(_stretches(wanted), text)
-        whole, crowded = (stretches[(stretches["route"] == _BY_STRING) == x] for x in (False, True))
+        by_string = stretches["route"] == _BY_STRING
+        whole, crowded = stretches.compress(~by_string), stretches.compress(by_string)
         singles = np.repeat(crowded, crowded["strings"])
         singles["start"], singles["strings"] = _spread(crowded["start"], crowded["strings"]), 1
         hashes = _hashes(text, self.min_bytes, singles["start"])
@@ -155,7 +157,7 @@ class _Work:
         pieces = _binary(self._sizes(stretches), _flat(met["text"]))
         kinds = pieces.dictionary_encode().indices.to_numpy()
         settled = (stretches["route"] == _SETTLED) | _is_later(stretches, kinds)
-        undecided = stretches[~settled]
+        undecided = stretches.compress(~settled)
         sizes, counts = self._sizes(undecided), undecided["strings"]
         offsets = np.cumsum(sizes) - sizes
         starts, owners = _spread(offsets, counts), np.repeat(undecided["doc_id"], counts)
@@ -168,16 +170,16 @@ class _Work:
         repeats = undecided[source]
         repeats["start"] += first - offsets[source]
         repeats["strings"] = end - first
-        repeats = np.concatenate([repeats, stretches[settled]])
+        repeats = np.concatenate([repeats, stretches.compress(settled)])
         return _parcels(repeats, repeats["home"])
 
     def cut(self, home: pa.Table, found: pa.Table) -> pa.Table:
         """Take the covered bytes out of these documents."""
         ids, bounds, text = _joined(home)
         repeats = _stretches(found)
-        covered = np.zeros(len(text), bool)
-        lengths = repeats["strings"].astype(np.int64) + self.min_bytes - 1
-        covered[_spread(repeats["start"], lengths)] = True
+        reach = np.zeros(len(text), np.int32)
+        reach[repeats["start"]] = repeats["start"] + repeats["strings"] + self.min_bytes - 1
+        covered = np.maximum.accumulate(reach) > np.arange(len(text), dtype=np.int32)
         first, end = _runs(covered, bounds[:-1])
         row = np.searchsorted(bounds, first, side="right") - 1
         base = bounds[row]
@@ -205,7 +207,7 @@ class _Work:
 
     def _bytes_of(self, stretches: np.ndarray, text: np.ndarray) -> pa.Array:
         sizes = self._sizes(stretches)
-        return _binary(sizes, text[_spread(stretches["start"], sizes)])
+        return _binary(sizes, text.take(_spread(stretches["start"], sizes)))
 
 
 def _hashes(text: np.ndarray, length: int, starts: np.ndarray | None = None) -> np.ndarray:

@@ -21,7 +21,7 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     alphabet = np.cumsum(np.bincount(text, minlength=256) > 0)
     symbol_bits = int(alphabet[-1]).bit_length() or 1
     depth = min((63 - bits) // symbol_bits, size)
-    symbols, keys = alphabet[text], np.zeros(size, np.int64)
+    symbols, keys = alphabet.astype(np.int16).take(text), np.zeros(size, np.int64)
     for ahead in range(depth):
         keys <<= symbol_bits
         keys[: size - ahead] |= symbols[ahead:]
@@ -29,15 +29,17 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     order, group_of = np.empty(size, np.int64), np.zeros(size + 1, np.int32)
     slots = suffixes = np.arange(size)
     while len(slots):
-        keys = keys << bits | suffixes
+        keys <<= bits
+        keys |= suffixes
         keys.sort()
         order[slots] = suffixes = keys & ((1 << bits) - 1)
         keys >>= bits
         border = np.r_[True, keys[1:] != keys[:-1], True]
         group_of[suffixes] = groups = np.maximum.accumulate(slots * border[:-1]) + 1
         undecided = np.flatnonzero(~(border[:-1] & border[1:]))
-        slots, suffixes = slots[undecided], suffixes[undecided]
-        keys = groups[undecided] << bits | group_of[np.minimum(suffixes + depth, size)]
+        slots, suffixes = slots.take(undecided), suffixes.take(undecided)
+        keys = groups.take(undecided) << bits
+        keys |= group_of[min(depth, size) :].take(suffixes, mode="clip")
         depth *= 2
     return order
 
@@ -48,25 +50,30 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     Kasai's algorithm walks through the text, as a suffix shares at most one byte less than the
     suffix to its left did. Here many short walks go side by side, comparing eight bytes at once.
     """
-    size = len(text)
-    words = eight_bytes(text)
-    before, shared = np.empty(size, np.int64), np.empty(size, np.int32)
+    size, words = len(text), eight_bytes(text)
+    before, shared = np.empty(size, np.int32), np.empty(size, np.int32)
     before[order] = np.r_[size, order][:-1]
+
+    def equal_bytes(here: np.ndarray, there: np.ndarray) -> np.ndarray:
+        differing = words.take(here) ^ words.take(there)
+        return np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+
     carried = np.zeros(size // LANE_POSITIONS + 1, np.int64)
     for step in range(min(LANE_POSITIONS, size)):
-        here, there = np.arange(step, size, LANE_POSITIONS), before[step::LANE_POSITIONS]
+        here = np.arange(step, size, LANE_POSITIONS)
+        there = before[step::LANE_POSITIONS].astype(np.int64)
         most = np.minimum(size - np.maximum(here, there), limit)
         length = np.minimum(carried[: len(here)], most)
-        going = np.arange(len(here))
+        length += (equal := equal_bytes(here + length, there + length))
+        going = np.flatnonzero((equal == 8) & (length < most))
         while len(going):
             known = length[going]
-            differing = words[here[going] + known] ^ words[there[going] + known]
-            equal = np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3
+            equal = equal_bytes(here[going] + known, there[going] + known)
             length[going] = known = known + equal
             going = going[(equal == 8) & (known < most[going])]
         shared[step::LANE_POSITIONS] = length = np.minimum(length, most)
         carried = np.maximum(length - 1, 0)
-    return shared[order]
+    return shared.take(order)
 
 
 def first_owners(
@@ -90,7 +97,7 @@ def first_owners(
         run_of = np.cumsum(common_prefixes(shard, order, length) < length)
         member_at = np.full(len(shard), -1, np.int32)
         member_at[starts[members] - first] = members
-        in_order = member_at[order]
+        in_order = member_at.take(order)
         wanted = np.flatnonzero(in_order >= 0)
         in_order, leads = in_order[wanted], np.diff(run_of[wanted], prepend=-1) > 0
 
