@@ -45,7 +45,9 @@ def look_up(
 def bounded_sample(rows: DataFrame, key: Column, size: int) -> DataFrame:
     """At most ``size`` rows with distinct keys, the same ones however the table is partitioned."""
     draw = F.xxhash64(key)
-    chosen = rows.select(draw.alias("draw")).distinct().orderBy("draw").limit(size)
+    share = (2 * size + 100) / max(rows.agg(F.approx_count_distinct(draw)).first()[0], 1)
+    lowest = rows.select(draw.alias("draw")).where(F.col("draw") <= (share - 0.5) * 2.0**64)
+    chosen = lowest.distinct().orderBy("draw").limit(size)
     drawn = rows.select(draw.alias("draw"), F.struct("*").alias("row"))
     sample = drawn.join(F.broadcast(chosen), "draw")
     return sample.groupBy("draw").agg(F.min("row").alias("row")).select("row.*")
