@@ -8,7 +8,7 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from types import NoneType
+from types import ModuleType, NoneType
 from typing import get_args, get_type_hints
 
 from pyspark.sql import DataFrame
@@ -20,13 +20,14 @@ from isotach.quality.gates import GateFailure
 from isotach.session import build_session
 
 Job = Callable[..., DataFrame]
+PLANS = (live, ingest, loads, checks, weather, prospecting, streams)
 
 
-def jobs() -> dict[str, Job]:
+def jobs(modules: Sequence[ModuleType] = PLANS) -> dict[str, Job]:
     """Every job by name: the functions of the plan modules that return a DataFrame."""
     return {
         name: function
-        for module in (live, ingest, loads, checks, weather, prospecting, streams)
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -64,13 +65,11 @@ _ARGUMENT_HELP = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = PLANS) -> argparse.ArgumentParser:
     """A command per job. Parameters without a default are positional, the others options."""
-    parser = argparse.ArgumentParser(
-        prog="isotach", description="Load, check and analyse gridded weather data on Spark."
-    )
+    parser = argparse.ArgumentParser(prog="isotach", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         about = inspect.getdoc(job).replace("``", "'")
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
@@ -90,14 +89,14 @@ def _add_argument(command: argparse.ArgumentParser, parameter: inspect.Parameter
         command.add_argument(option, default=parameter.default, **form)
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = PLANS) -> int:
     """Run one job. The exit status is 1 if data failed a gate or a month could not be loaded."""
-    arguments = vars(build_parser().parse_args(argv))
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, save, master = (arguments.pop(name) for name in ("job", "save", "master"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("isotach").setLevel(logging.INFO)
     try:
-        result = jobs()[job](build_session(master), **arguments)
+        result = jobs(modules)[job](build_session(master), **arguments)
     except (GateFailure, LoadFailure) as failure:
         print(failure, file=sys.stderr)
         return 1

@@ -82,7 +82,8 @@ class FactTable:
     def read_between(self, start: datetime, end: datetime, box: Box | None = None) -> DataFrame:
         """The rows from ``start`` up to ``end`` inside ``box``; other days are not even listed."""
         first, last = start.date(), end.date()
-        rows = self.files.read(day=self.days_between(first, last))
+        names = [span.name for span in self.ranges if span.overlaps(start, end)]
+        rows = self.files.read(storage_range=names, day=self.days_between(first, last))
         rows = rows.where(f"day BETWEEN {literal(first)} AND {literal(last)}")
         rows = rows.where(is_within("ts", start, end))
         if box is not None:

@@ -35,9 +35,11 @@ def stretched(data_dirs, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("stretched")
     for name in ("weather_facts", "wind_sites", "turbine_curves", "site_requests"):
         table = pq.read_table(f"{data_dirs['sf0.01']}/{name}.parquet")
-        columns = zip(table.column_names, table.columns)
-        doubled = {key: pc.multiply(data, 2) if key in POINT else data for key, data in columns}
-        pq.write_table(pa.table(doubled), folder / f"{name}.parquet")
+        columns = dict(zip(table.column_names, table.columns))
+        for axis in columns.keys() & POINT:
+            # A shift by whole map tiles keeps the latitudes on the globe.
+            columns[axis] = pc.add(pc.multiply(columns[axis], 2), 48)
+        pq.write_table(pa.table(columns), folder / f"{name}.parquet")
     return str(folder)
 
 
