@@ -10,13 +10,15 @@ that PyArrow can reach.
 
 from __future__ import annotations
 
+import base64
 import gzip
 import hashlib
 import string
 import uuid
+import zlib
 from collections.abc import Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, groupby
+from itertools import batched, chain, groupby
 from operator import itemgetter
 from urllib.parse import quote
 
@@ -34,6 +36,7 @@ ARCHIVE_BYTES = 256 << 20
 MAX_GAP_BYTES = 64 << 10
 MAX_REQUEST_BYTES = 4 << 20
 GZIP_LEVEL = 4
+INDEX_BATCH_ROWS = 10_000
 
 # The profile that WARC 1.1 defines for a record whose payload is stored in another.
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -108,6 +111,22 @@ class WarcCollection:
         index.write.parquet(self._index)
         originals.free()
 
+    def build_index(self) -> None:
+        """Index archives that were put into ``archives/`` by other means, streaming each once.
+
+        Records of every type are listed. Those that this library did not write have no page id.
+        """
+        archives = self._archives
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
+                for entries in batched(_index_entries(archives, name), INDEX_BATCH_ROWS):
+                    yield pa.RecordBatch.from_pylist(entries, INDEX)
+
+        files = self._spark.read.load(archives, "binaryFile", pathGlobFilter="*.warc.gz")
+        names = files.select(F.substring_index("path", "/", -1).alias("name"))
+        names.mapInArrow(scan, from_arrow_schema(INDEX)).write.parquet(self._index)
+
     def index(self) -> DataFrame:
         """Each record's page, url, id, type, payload digest, archive, offset and length."""
         return self._spark.read.schema(from_arrow_schema(INDEX)).parquet(self._index)
@@ -115,8 +134,9 @@ class WarcCollection:
     def read(self, selected: DataFrame | None = None) -> DataFrame:
         """``page_id``, ``url``, ``record_type``, ``refers_to`` and ``payload`` of index rows.
 
-        A revisit comes with the page id and the payload of its response, selected or not.
-        A payload that does not match its digest fails the read.
+        A revisit comes with the page id and the payload of its response, selected or not, or
+        with nulls if the collection lacks it. Records of other types are passed over. A payload
+        that does not match its digest fails the read.
         """
         selected = self.index() if selected is None else selected
         place = ["archive", "offset", "length"]
@@ -135,11 +155,11 @@ class WarcCollection:
         )
         redirected = look_up(revisits, store(targets, "targets"), "refers_to", "count")
         own = ["page_id", "url", "record_type"]
-        resolved = self._fetch(redirected.select("place.*", *own)).select(
-            *own, F.col("record.page_id").alias("refers_to"), "record.payload"
-        )
+        resolved = self._fetch(redirected.where("place IS NOT NULL").select("place.*", *own))
+        resolved = resolved.selectExpr(*own, "record.page_id AS refers_to", "record.payload")
+        dangling = redirected.where("place IS NULL").select(*own)
         responses = records("response").withColumn("refers_to", F.lit(None).cast("bigint"))
-        return resolved.unionByName(responses)
+        return resolved.unionByName(responses).unionByName(dangling, allowMissingColumns=True)
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the parsed ``record`` to rows that begin with an archive, an offset and a length."""
@@ -186,7 +206,26 @@ def _read_records(folder: str, wanted: pa.RecordBatch) -> Iterator[dict]:
             for request in coalesce_ranges((start, start + size) for _, start, size in records):
                 first, last = request[0][0], request[-1][1]
                 fetched = file.read_at(last - first, first)
-                yield from (_parse(fetched[start - first : end - first]) for start, end in request)
+                for start, end in request:
+                    yield _verified(_parse(gzip.decompress(fetched[start - first : end - first])))
+
+
+def _index_entries(folder: str, archive: str) -> Iterator[dict]:
+    """Inflate member after member: only that tells where one ends."""
+    files, root = _open_folder(folder)
+    with files.open_input_file(f"{root}/{archive}") as file:
+        offset, ahead = 0, b""
+        while offset < file.size():
+            member, parts = zlib.decompressobj(16 + zlib.MAX_WBITS), []
+            while not member.eof:
+                if not (ahead := ahead or file.read(MAX_GAP_BYTES)):
+                    raise EOFError(f"{archive} ends inside the record at {offset}")
+                parts.append(member.decompress(ahead))
+                ahead = member.unused_data
+            end, record = file.tell() - len(ahead), _parse(b"".join(parts))
+            del record["payload"]
+            yield record | {"archive": archive, "offset": offset, "length": end - offset}
+            offset = end
 
 
 def _write_archive(folder: str, members: Iterator[tuple], limit: int) -> pa.RecordBatch:
@@ -247,16 +286,26 @@ def _record_id(page_id: int | None, digest: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_OID, f'{page_id}/{digest}').urn}>"
 
 
-def _parse(member: bytes) -> dict:
-    head, _, rest = gzip.decompress(member).partition(b"\r\n\r\n")
-    fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
-    payload = rest[: int(fields["Content-Length"])].partition(b"\r\n\r\n")[2]
-    digest = f"sha1:{hashlib.sha1(payload).hexdigest()}"
-    if fields["WARC-Type"] == "response" and fields["WARC-Payload-Digest"] != digest:
-        raise ValueError(f"the payload of {fields['WARC-Record-ID']} does not match its digest")
+def _parse(record: bytes) -> dict:
+    head, _, rest = record.partition(b"\r\n\r\n")
+    lines = (line.partition(":") for line in head.decode(errors="replace").split("\r\n")[1:])
+    fields = {name.lower(): value.strip() for name, _, value in lines}
+    algorithm, _, digest = fields.get("warc-payload-digest", "").lower().partition(":")
+    if algorithm == "sha1" and len(digest) == 32:
+        digest = base64.b32decode(digest, casefold=True).hex()
     return {
-        "page_id": int(fields["Page-ID"]) if "Page-ID" in fields else None,
-        "record_type": fields["WARC-Type"],
-        "refers_to": fields.get("WARC-Refers-To"),
-        "payload": payload,
+        "page_id": int(fields["page-id"]) if "page-id" in fields else None,
+        "url": fields.get("warc-target-uri"),
+        "record_id": fields["warc-record-id"],
+        "record_type": fields["warc-type"],
+        "refers_to": fields.get("warc-refers-to"),
+        "payload_digest": digest if algorithm == "sha1" else None,
+        "payload": rest[: int(fields["content-length"])].partition(b"\r\n\r\n")[2],
     }
+
+
+def _verified(record: dict) -> dict:
+    promised = record["record_type"] == "response" and record["payload_digest"]
+    if promised and promised != hashlib.sha1(record["payload"]).hexdigest():
+        raise ValueError(f"the payload of {record['record_id']} does not match its digest")
+    return record

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import base64
 import gzip
+import hashlib
 import re
 
 import pytest
-from pyspark.errors import AnalysisException
+from pyspark.errors import AnalysisException, PythonException
 
 from isotach.llm.tables import PAGES
 from isotach.llm.warc import WarcCollection, coalesce_ranges
@@ -69,6 +71,36 @@ def test_a_collection_may_be_empty_but_is_written_only_once(spark, tmp_path):
         collection.write(pages)
 
 
+def test_archives_from_elsewhere_are_indexed_and_verified(spark, tmp_path):
+    def member(name: str, kind: str, payload: bytes = b"", refers_to: str = "") -> bytes:
+        digest = base64.b32encode(hashlib.sha1(b"page").digest()).decode()
+        block = b"HTTP/1.1 200 OK\r\n\r\n" + payload
+        head = (
+            f"WARC/1.0\r\nwarc-type:{kind}\r\nWARC-Record-ID: {name}\r\nWARC-Target-URI: {name}\r\n"
+            f"WARC-Refers-To: {refers_to}\r\nWARC-Payload-Digest: sha1:{digest}\r\n"
+            f"Content-Length: {len(block)}\r\n\r\n"
+        )
+        return gzip.compress(head.encode() + block + b"\r\n\r\n")
+
+    # The records, one of them corrupted, are made up for the test.
+    members = [
+        member("a", "request", prose(1, 100_000).encode()),
+        member("b", "response", b"page"),
+        member("c", "revisit", refers_to="b"),
+        member("d", "revisit", refers_to="elsewhere"),
+        member("e", "response", b"corrupted"),
+    ]
+    (tmp_path / "archives").mkdir()
+    (tmp_path / "archives" / "crawl 1.warc.gz").write_bytes(b"".join(members))
+    collection = WarcCollection(spark, str(tmp_path))
+    collection.build_index()
+    assert tuples(collection.index(), "url", "length") == list(zip("abcde", map(len, members)))
+    found = collection.read(collection.index().where("url != 'e'"))
+    assert tuples(found, "url", "payload") == [("b", b"page"), ("c", b"page"), ("d", None)]
+    with pytest.raises(PythonException, match="does not match its digest"):
+        collection.read().collect()
+
+
 def test_near_ranges_share_a_request_of_bounded_size():
     ranges = [(0, 10), (0, 10), (12, 30), (30, 50), (60, 200)]
     requests = list(coalesce_ranges(ranges, max_gap=5, max_bytes=40))
