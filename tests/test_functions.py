@@ -88,7 +88,8 @@ def test_literals_come_back_unchanged(spark):
 
 def test_halves_round_to_the_greater_grid_line(spark):
     rows = [(0.0625,), (-0.0625,), (-0.07,), (100.06,)]
-    assert evaluate(spark, "x double", rows, geo.nearest_grid_line("x")) == [0.125, 0, -0.125, 100]
+    nearest = geo.nearest_grid_line("x", 0.125)
+    assert evaluate(spark, "x double", rows, nearest) == [0.125, 0, -0.125, 100]
 
 
 def test_distances_have_no_seam_at_the_date_line_or_the_pole(spark):

@@ -52,8 +52,8 @@ def test_writing_the_partitioned_table_twice_leaves_the_same_table(run):
 @pytest.mark.parametrize(
     ("job", "folder", "condition"),
     [
-        (loads.fact_to_grid_tiles, "wind_tiles/version=1/cal_year=2000", "year(ts) = 2000"),
-        (weather.map_pyramid, "map_pyramid/version=1/square_size=4.0", "square_size = 4"),
+        (loads.fact_to_grid_tiles, "wind_tiles/version=1-*/cal_year=2000", "year(ts) = 2000"),
+        (weather.map_pyramid, "map_pyramid/version=1-*/square_size=4.0", "square_size = 4"),
     ],
 )
 def test_one_part_of_a_product_can_be_read_alone(spark, run, warehouse, job, folder, condition):
