@@ -20,8 +20,8 @@ from isotach.llm.page_templates import Filling, Role, Template
 from isotach.llm.rows import look_up, utf8
 from isotach.workspace import store
 
-COHORT_BYTES = 2 << 20
-ROW_BYTES = 256
+COHORT_PAGES = 100
+COHORT_BYTES = 8 << 20
 HOST = r"^\s*(?:(?:[a-z][a-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:]*)"
 
 # Elements, and words in classes, ids and roles, that mark what surrounds an article.
@@ -41,7 +41,7 @@ MIN_WITNESSES = 3
 ANNOUNCED_WEIGHT = 3.0
 
 
-def extract_articles(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> DataFrame:
+def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
     """Each row's ``page_id``, ``url`` and ``text``: its article's blocks, a line for each.
 
     Null or empty html and pages without an article give the empty text. Urls that are null or
@@ -50,7 +50,8 @@ def extract_articles(pages: DataFrame, cohort_bytes: int = COHORT_BYTES) -> Data
     """
     host = F.xxhash64(F.regexp_extract(F.lower(F.coalesce("url", F.lit(""))), HOST, 1))
     hosted = pages.select("page_id", "url", utf8("html").alias("html"), host.alias("host"))
-    cohorts = F.ceil(F.sum(F.length("html") + ROW_BYTES) / cohort_bytes).alias("cohorts")
+    load = F.greatest(F.count("*") / cohort_pages, F.sum(F.length("html")) / COHORT_BYTES)
+    cohorts = F.ceil(load).alias("cohorts")
     large_hosts = store(hosted.groupBy("host").agg(cohorts).where("cohorts > 1"), "hosts")
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
     return (

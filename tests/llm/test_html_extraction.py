@@ -61,7 +61,7 @@ def extracted(spark) -> dict[str, list[tuple[str, str]]]:
     hosts |= {f"only-{layout}": [page(layout, 3, 3)] for layout in ("semantic", "bare", "table")}
     rows = [(host, *one) for host, made in hosts.items() for one in made]
     pages = [(n, f"https://{host}.example.org/{n}", html) for n, (host, html, _) in enumerate(rows)]
-    found = extract_articles(with_clashes(frame(spark, PAGES.schema, pages)), cohort_bytes=200_000)
+    found = extract_articles(with_clashes(frame(spark, PAGES.schema, pages)))
     results = {host: [] for host in hosts}
     for (_, text), (host, _, expected) in zip(tuples(found, "page_id", "text"), rows, strict=True):
         results[host].append((text, expected))
