@@ -37,8 +37,9 @@ FURNITURE_NAME = re.compile(
 BOILERPLATE_SHARE = 0.7
 MIN_WITNESSES = 3
 
-# Text counts so many times in a container that a headline or a tag announces as the article.
-ANNOUNCED_WEIGHT = 3.0
+# Text counts so many times in an article element, or where only a byline parts it from a headline.
+ANNOUNCED_WEIGHT = 3
+BYLINE_CHARS = 80
 
 
 def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> DataFrame:
@@ -100,14 +101,9 @@ class _ArticleReader:
         self._votes: Counter[Role] = Counter()
         by_slot = defaultdict(list)
         for fillings in template.fillings:
-            own_text = Counter()
+            self._vote(fillings)
             for filling in fillings:
                 by_slot[filling.slot or filling.role].append(filling)
-                if not (setting := self._settings[filling.role]).furniture:
-                    plain = len(filling.part.text) - filling.part.link_chars
-                    own_text[setting.container] += setting.weight * plain / filling.pages
-            whole = own_text.total() or 1
-            self._votes.update({container: size / whole for container, size in own_text.items()})
         self._links = {slot for slot, found in by_slot.items() if _is_links(found)}
         self._stock = {slot for slot, found in by_slot.items() if _is_stock(found)}
 
@@ -132,6 +128,20 @@ class _ArticleReader:
             kept = [filling for filling in before if self._is_headline(filling)][-1:] + kept
         return "\n".join(filling.part.text for filling in kept)
 
+    def _vote(self, fillings: list[Filling]) -> None:
+        """Share a page's one vote among its containers, by the text that is the page's own."""
+        own_text, weights, since_headline = Counter(), {}, math.inf
+        for filling in fillings:
+            if not (setting := self._settings[filling.role]).furniture:
+                plain = len(filling.part.text) - filling.part.link_chars
+                is_headline = filling.role.tag == "h1"
+                announced = setting.article or is_headline or since_headline < BYLINE_CHARS
+                weight = weights.setdefault(setting.container, ANNOUNCED_WEIGHT if announced else 1)
+                own_text[setting.container] += weight * setting.weight * plain / filling.pages
+                since_headline = 0 if is_headline else since_headline + plain
+        whole = own_text.total() or 1
+        self._votes.update({container: size / whole for container, size in own_text.items()})
+
     def _without_boilerplate(self, fillings: list[Filling]) -> list[Filling]:
         """Drop link lists, stock phrases and records, unless such a slot is the whole body."""
         fillings = [one for one in fillings if not self._settings[one.role].furniture]
@@ -162,11 +172,12 @@ class _ArticleReader:
         repeats = self.template.class_of(role).repeats
         if role.tag not in PROSE and not repeats and not setting.listed:
             article = role if role.tag == "article" else setting.article
-            weight = ANNOUNCED_WEIGHT if article or role in self._leads_to_article else 1.0
-            setting = replace(setting, container=role, article=article, weight=weight)
-        elif repeats and role.tag in ("div", "article", "li") and _has_fields(role):
-            each = len(role.parent.elements) / len(role.elements)
-            setting = replace(setting, in_record=True, weight=setting.weight * min(each, 1))
+            setting = replace(setting, container=role, article=article)
+        elif repeats and role.tag in ("div", "article", "li") and role.elements[0].children:
+            # A list of boxes, such as comments, weighs as much as one of them.
+            weight = setting.weight * min(len(role.parent.elements) / len(role.elements), 1)
+            in_record = setting.in_record or _has_fields(role)
+            setting = replace(setting, in_record=in_record, weight=weight)
 
         names = {name for element in role.elements for name in element.names}
         named = role.tag == "form" or any(map(FURNITURE_NAME.search, names))
