@@ -7,13 +7,22 @@ from pyspark.sql import functions as F
 
 from isotach.operators.periods import even_spans
 from isotach.session import SMALL_FILES
-from isotach.workspace import parquet_writer, session_settings
+from isotach.workspace import Folder, parquet_writer, scratch_folder, session_settings
 
 BATCH_FOLDERS = "first_day=*"
 
 _FEWEST_ROWS_PER_FILE = 20_000
 
 
+def cut_batches(backlog: DataFrame, order_by: str, count: int) -> list[DataFrame]:
+    """The batches of :func:`write_batches` as scratch tables, oldest first."""
+    spark = backlog.sparkSession
+    folder = Folder(spark, f"{scratch_folder(spark, 'backlog')}/batches")
+    write_batches(backlog, order_by, count, folder.path)
+    reader = spark.read.schema(backlog.schema)
+    return [reader.parquet(folder / batch) for batch in folder.glob(BATCH_FOLDERS)]
+
+
 def write_batches(backlog: DataFrame, order_by: str, count: int, path: str) -> None:
     """Write up to ``count`` batches of about equal size to a new ``path``, in one pass.
 

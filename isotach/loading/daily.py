@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.functions.wind import with_derived_wind
-from isotach.loading.backlog import BATCH_FOLDERS, write_batches
 from isotach.model import DERIVED_WIND, FACT_KEY, MEASURES, VARIABLES
 from isotach.operators.deliveries import LATEST
 from isotach.operators.readings import usable
-from isotach.sinks.fact_table import INSERTED, KEPT, UPDATED
-from isotach.sinks.ledger import CellLedger
+from isotach.sinks.fact_table import INSERTED, KEPT, UPDATED, FactTable
+from isotach.sinks.ledger import CellLedger, TouchedDays
 from isotach.sinks.warehouse import Warehouse
-from isotach.workspace import Folder, scratch_folder
+from isotach.workspace import side_by_side
 
 
 def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
@@ -24,9 +26,27 @@ def apply_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     readings makes the result independent of how deliveries are batched, ordered or repeated, so
     a stopped batch is simply applied again.
     """
-    facts, path = warehouse.facts, warehouse.path("staging/latest_readings")
+    _update_facts(warehouse.facts, _update_ledger(warehouse, deliveries))
+
+
+def apply_backlog(warehouse: Warehouse, batches: Sequence[DataFrame]) -> None:
+    """Apply batches in order. While one goes into the facts, the ledger takes in the next."""
+    behind = []
+    for batch in batches:
+        remember = partial(_update_ledger, warehouse, batch)
+        touched, *_ = side_by_side(warehouse.spark, remember, *behind)
+        behind = [partial(_update_facts, warehouse.facts, touched)]
+    for last in behind:
+        last()
+
+
+def _update_ledger(warehouse: Warehouse, deliveries: DataFrame) -> TouchedDays:
+    path = warehouse.path("staging/latest_readings")
     ledger = CellLedger(warehouse.spark, path, LATEST.schema, LATEST.settle)
-    touched = ledger.merge(LATEST.spread(usable(deliveries)))
+    return ledger.merge(LATEST.spread(usable(deliveries)))
+
+
+def _update_facts(facts: FactTable, touched: TouchedDays) -> None:
     current = LATEST.readings(touched.rows.withColumn("is_complete", LATEST.is_complete()))
     facts.upsert(touched.days, lambda stored: _revised(stored, current, facts.takes("ts")))
 
@@ -53,12 +73,3 @@ def _revised(stored: DataFrame, current: DataFrame, has_range: Column) -> DataFr
     return with_derived_wind(merged).withColumns(
         {**wind, "outcome": F.coalesce(outcome, F.lit(INSERTED))}
     )
-
-
-def apply_backlog(warehouse: Warehouse, deliveries: DataFrame, batches: int) -> None:
-    """Apply many days of deliveries, oldest first, in up to ``batches`` of about equal size."""
-    spark = warehouse.spark
-    folder = Folder(spark, f"{scratch_folder(spark, 'backlog')}/batches")
-    write_batches(deliveries, "loaded_at", batches, folder.path)
-    for batch in folder.glob(BATCH_FOLDERS):
-        apply_deliveries(warehouse, spark.read.schema(deliveries.schema).parquet(folder / batch))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from isotach.functions.times import cal_year
 from isotach.loading import layouts
+from isotach.loading.backlog import cut_batches
 from isotach.loading.daily import apply_backlog
 from isotach.loading.monthly import (
     LoadSettings,
@@ -250,8 +251,12 @@ def daily_upsert(
     Unlike in a monthly load, the latest reading replaces the stored one and the wind is derived
     anew. Rows end up 'kept', 'updated' or 'inserted', however the deliveries are batched.
     """
-    warehouse = warehouse_with_facts(spark, data_dir, output)
-    apply_backlog(warehouse, STAGED_READINGS.read(spark, data_dir), batches)
+    warehouse, backlog = side_by_side(
+        spark,
+        lambda: warehouse_with_facts(spark, data_dir, output),
+        lambda: cut_batches(STAGED_READINGS.read(spark, data_dir), "loaded_at", batches),
+    )
+    apply_backlog(warehouse, backlog)
     return warehouse.facts.read(also=["outcome"])
 
 
