@@ -8,27 +8,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from isotach.llm.additive_model import AdditiveModel, Boosting
-from isotach.llm.rows import bounded_sample
-from isotach.llm.text_counts import text_counts
+from isotach.llm.rows import bounded_sample, utf8
+from isotach.llm.text_counts import count_texts
 
 MAX_TRAINING_ROWS = 50_000
 
-# All features come from the text alone.
-FEATURES = (
-    "ln(n_words + 1)",
-    "ln(word_chars / (n_words + 1) + 1)",
-    "ln(n_words / (n_lines + 1) + 1)",
-    "n_symbols / (word_chars + 1)",
-    "n_punctuation / (word_chars + 1)",
-    "n_digits / (word_chars + 1)",
-    "n_capitals / (word_chars + 1)",
-    "n_stops / (n_words + 1)",
-    "n_short_words / (n_words + 1)",
-    "n_distinct_words / (n_words + 1)",
-    "n_commonest_word / (n_words + 1)",
-    "n_repeat_words / (n_words + 1)",
-    "n_dup_lines / (n_lines + 1)",
-)
+
+def text_features(texts: pa.Array) -> np.ndarray:
+    """A row of sizes and shares for each UTF-8 text. Nothing but the text enters a score."""
+    counts = count_texts(texts)
+    chars, words, lines = (counts[name] + 1 for name in ("word_chars", "n_words", "n_lines"))
+    per_char = ("n_symbols", "n_punctuation", "n_digits", "n_capitals")
+    per_word = ("n_short_words", "n_distinct_words", "n_commonest_word", "n_repeat_words")
+    return np.column_stack(
+        [
+            *np.log([words, chars / words, words / lines]),
+            *(counts[name] / chars for name in per_char),
+            *(counts[name] / words for name in ("n_stops", *per_word)),
+            counts["n_dup_lines"] / lines,
+        ]
+    )
 
 
 def train_quality_model(
@@ -42,17 +41,23 @@ def train_quality_model(
     Labels other than 0 and 1 and labels without a document are ignored. Of several labels or
     texts under one id the least counts. Without labels, every text gets the score 0.5.
     """
+
+    @F.arrow_udf("array<double>")
+    def features(texts: pa.Array) -> pa.Array:
+        return pa.array(list(text_features(texts)), pa.list_(pa.float64()))
+
     known = labels.select("doc_id", "quality").where("quality IN (0, 1)")
     known = known.join(docs.select("doc_id"), "doc_id", "semi")
-    chosen = F.broadcast(bounded_sample(known, F.col("doc_id"), max_rows))
     sample = (
-        _with_features(docs.select("doc_id", "text").join(chosen, "doc_id"))
-        .groupBy("row.doc_id", "row.quality")
+        docs.select("doc_id", "text")
+        .join(F.broadcast(bounded_sample(known, F.col("doc_id"), max_rows)), "doc_id")
+        .select("doc_id", "quality", features(utf8("text")).alias("features"))
+        .groupBy("doc_id", "quality")
         .agg(F.min("features").alias("features"))
         .toArrow()
         .sort_by("doc_id")
     )
-    return boosting.fit(_matrix(sample["features"].combine_chunks()), sample["quality"].to_numpy())
+    return boosting.fit(np.array(sample["features"].to_pylist()), sample["quality"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
@@ -61,29 +66,17 @@ def score_quality(docs: DataFrame, model: AdditiveModel) -> DataFrame:
     Rows are scored one by one without a shuffle, so repeated rows and null ids pass through.
     A null text scores as the empty text.
     """
-    featured = _with_features(docs.select("doc_id", "text"))
-    return featured.select("row.doc_id", _score(model).alias("score"))
+    return docs.select("doc_id", _score(model).alias("score"))
 
 
 def drop_low_quality(docs: DataFrame, model: AdditiveModel, min_score: float = 0.5) -> DataFrame:
     """The rows that score ``min_score`` or more, with all their columns."""
-    return _with_features(docs).where(_score(model) >= min_score).select("row.*")
-
-
-def _with_features(docs: DataFrame) -> DataFrame:
-    counted = docs.select(F.struct("*").alias("row"), text_counts().alias("counts"))
-    return counted.select("row", "counts.*").select(
-        "row", F.array(*map(F.expr, FEATURES)).alias("features")
-    )
+    return docs.where(_score(model) >= min_score)
 
 
 def _score(model: AdditiveModel) -> Column:
     @F.arrow_udf("double")
-    def add_up_tables(features: pa.Array) -> pa.Array:
-        return pa.array(model.probabilities(_matrix(features)))
-
-    return add_up_tables("features")
-
+    def score(texts: pa.Array) -> pa.Array:
+        return pa.array(model.probabilities(text_features(texts)))
 
-def _matrix(features: pa.Array) -> np.ndarray:
-    return features.flatten().to_numpy().reshape(-1, len(FEATURES))
+    return score(utf8("text"))

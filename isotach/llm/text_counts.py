@@ -38,20 +38,24 @@ COUNTS = (
 )
 
 
-def text_counts(name: str = "text") -> Column:
-    """A struct of all ``COUNTS`` of a text column; those of a null or empty text are zero.
+def count_texts(texts: pa.Array) -> dict[str, np.ndarray]:
+    """All ``COUNTS`` of each UTF-8 text.
 
     Words are split at ASCII white space, and only lines with a word count. ``n_dup_lines`` are
     equal to an earlier line, and ``n_repeat_words`` lie in a run of five that occurs twice.
     """
+    counts = np.array([_count(text.as_py()) for text in texts], np.int64)
+    return dict(zip(COUNTS, counts.reshape(-1, len(COUNTS)).T))
+
+
+def text_counts(name: str = "text") -> Column:
+    """A struct of the counts of a text column; those of a null or empty text are zero."""
 
     @F.arrow_udf(", ".join(f"{count} bigint" for count in COUNTS))
-    def count_texts(texts: pa.Array) -> pa.Array:
-        counts = np.array([_count(text.as_py()) for text in texts], np.int64)
-        return pa.StructArray.from_arrays(list(counts.reshape(-1, len(COUNTS)).T), COUNTS)
+    def counts(texts: pa.Array) -> pa.Array:
+        return pa.record_batch(count_texts(texts)).to_struct_array()
 
-    # Marked so that the optimizer does not copy it into a later filter and count twice.
-    return count_texts.asNondeterministic()(utf8(name))
+    return counts(utf8(name))
 
 
 def _count(text: bytes) -> tuple[int, ...]:
