@@ -36,6 +36,10 @@ class Folder:
     def __truediv__(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def resolved(self) -> str:
+        """Where this existing folder really is, once mount tables and links are followed."""
+        return self._files.resolvePath(self._hadoop_path(self.path)).toString()
+
     def holds(self, name: str) -> bool:
         """Whether there is a file or folder of that name."""
         return self._files.exists(self._hadoop_path(self / name))
