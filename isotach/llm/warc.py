@@ -3,9 +3,6 @@
 Every record is a gzip member of its own, so it can be read without its neighbours. The index
 holds where each lies. A read selects rows of the index, sorts them by place, and fetches
 neighbouring records with one request.
-
-Tasks open the archives through PyArrow, so the folder must be on a shared mount or in a store
-that PyArrow can reach.
 """
 
 from __future__ import annotations
@@ -23,12 +20,12 @@ from operator import itemgetter
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from isotach.llm.rows import look_up, utf8
+from isotach.llm.task_files import TaskFolder
 from isotach.workspace import Folder, store
 
 MIN_REVISIT_BYTES = 1000
@@ -71,8 +68,8 @@ class WarcCollection:
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        folder = Folder(spark, path)
-        self._spark, self._archives, self._index = spark, folder / "archives", folder / "index"
+        self._spark, self._folder = spark, Folder(spark, path)
+        self._archives, self._index = self._folder / "archives", self._folder / "index"
 
     def write(
         self,
@@ -98,7 +95,9 @@ class WarcCollection:
             .where("copies > 1")
         )
         originals = store(originals, "originals")
-        archives, date = self._archives, f"{captured_at or datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
+        self._folder.make("archives")
+        archives = TaskFolder.resolve(self._spark, self._archives)
+        date = f"{captured_at or datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}"
 
         def write_archives(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             members = (_member(page, date) for batch in batches for page in batch.to_pylist())
@@ -116,14 +115,14 @@ class WarcCollection:
 
         Records of every type are listed. Those that this library did not write have no page id.
         """
-        archives = self._archives
+        archives = TaskFolder.resolve(self._spark, self._archives)
 
         def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for name in chain.from_iterable(batch["name"].to_pylist() for batch in batches):
                 for entries in batched(_index_entries(archives, name), INDEX_BATCH_ROWS):
                     yield pa.RecordBatch.from_pylist(entries, INDEX)
 
-        files = self._spark.read.load(archives, "binaryFile", pathGlobFilter="*.warc.gz")
+        files = self._spark.read.load(self._archives, "binaryFile", pathGlobFilter="*.warc.gz")
         names = files.select(F.substring_index("path", "/", -1).alias("name"))
         names.mapInArrow(scan, from_arrow_schema(INDEX)).write.parquet(self._index)
 
@@ -163,7 +162,7 @@ class WarcCollection:
 
     def _fetch(self, wanted: DataFrame) -> DataFrame:
         """Add the parsed ``record`` to rows that begin with an archive, an offset and a length."""
-        archives = self._archives
+        archives = TaskFolder.resolve(self._spark, self._archives)
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
@@ -198,21 +197,23 @@ def coalesce_ranges(
         yield request
 
 
-def _read_records(folder: str, wanted: pa.RecordBatch) -> Iterator[dict]:
-    files, root = _open_folder(folder)
+def _read_records(folder: TaskFolder, wanted: pa.RecordBatch) -> Iterator[dict]:
+    files, root = folder.open()
     places = zip(*(wanted[name].to_pylist() for name in ("archive", "offset", "length")))
     for archive, records in groupby(places, itemgetter(0)):
         with files.open_input_file(f"{root}/{archive}") as file:
             for request in coalesce_ranges((start, start + size) for _, start, size in records):
                 first, last = request[0][0], request[-1][1]
                 fetched = file.read_at(last - first, first)
-                for start, end in request:
-                    yield _verified(_parse(gzip.decompress(fetched[start - first : end - first])))
+                for (start, end), asked in groupby(request):
+                    member = fetched[start - first : end - first]
+                    record = _verified(_parse(gzip.decompress(member)))
+                    yield from (record for _ in asked)
 
 
-def _index_entries(folder: str, archive: str) -> Iterator[dict]:
+def _index_entries(folder: TaskFolder, archive: str) -> Iterator[dict]:
     """Inflate member after member: only that tells where one ends."""
-    files, root = _open_folder(folder)
+    files, root = folder.open()
     with files.open_input_file(f"{root}/{archive}") as file:
         offset, ahead = 0, b""
         while offset < file.size():
@@ -228,10 +229,9 @@ def _index_entries(folder: str, archive: str) -> Iterator[dict]:
             offset = end
 
 
-def _write_archive(folder: str, members: Iterator[tuple], limit: int) -> pa.RecordBatch:
+def _write_archive(folder: TaskFolder, members: Iterator[tuple], limit: int) -> pa.RecordBatch:
     """Write members until the archive is full, and return their index rows."""
-    files, root = _open_folder(folder)
-    files.create_dir(root)
+    files, root = folder.open()
     unfinished, content, entries = f"{root}/.{uuid.uuid4().hex}.open", hashlib.sha1(), []
     with files.open_output_stream(unfinished, compression=None, buffer_size=1 << 20) as file:
         for entry, member in members:
@@ -245,10 +245,6 @@ def _write_archive(folder: str, members: Iterator[tuple], limit: int) -> pa.Reco
     return pa.RecordBatch.from_pylist([entry | {"archive": name} for entry in entries], INDEX)
 
 
-def _open_folder(path: str) -> tuple[FileSystem, str]:
-    return FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
-
-
 def _member(page: dict, date: str) -> tuple[dict, bytes]:
     """The index entry and the compressed record of a page."""
     page_id, payload = page["page_id"], page["payload"]

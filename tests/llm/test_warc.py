@@ -11,6 +11,7 @@ import pytest
 from pyspark.errors import AnalysisException, PythonException
 
 from isotach.llm.tables import PAGES
+from isotach.llm.task_files import TaskFolder
 from isotach.llm.warc import WarcCollection, coalesce_ranges
 from tests.builders import frame, tuples
 from tests.llm.corpus import prose, with_clashes
@@ -71,6 +72,34 @@ def test_a_collection_may_be_empty_but_is_written_only_once(spark, tmp_path):
         collection.write(pages)
 
 
+def test_a_collection_may_lie_on_a_mount_that_only_the_session_knows(spark, tmp_path):
+    mounts = spark.sparkContext._jsc.hadoopConfiguration()
+    mounts.set("fs.viewfs.mounttable.crawls.link./kept", tmp_path.as_uri())
+    collection = WarcCollection(spark, "viewfs://crawls/kept/the crawl")
+    collection.write(frame(spark, PAGES.schema, [(n, "a.org", LARGE) for n in range(20)]))
+    found = tuples(collection.read(), "page_id", "payload")
+    assert found == [(n, LARGE.encode()) for n in range(20)]
+    assert list(tmp_path.glob("the crawl/archives/*.warc.gz"))
+
+
+def test_tasks_reach_a_bucket_as_the_session_does():
+    # The addresses and credentials are made up for the test.
+    settings = {
+        "fs.s3a.endpoint": "https://all.example.org",
+        "fs.s3a.bucket.crawls.endpoint": "https://crawls.example.org",
+        "fs.s3a.access.key": "name",
+        "fs.s3a.secret.key": "hush",
+    }
+    folder = TaskFolder.configured("s3a://crawls/2020", settings.get)
+    assert folder.options == {
+        "endpoint_override": "https://crawls.example.org",
+        "access_key": "name",
+        "secret_key": "hush",
+    }
+    assert "hush" not in repr(folder)
+    assert not TaskFolder.configured("hdfs://crawls/2020", settings.get).options
+
+
 def test_archives_from_elsewhere_are_indexed_and_verified(spark, tmp_path):
     def member(name: str, kind: str, payload: bytes = b"", refers_to: str = "") -> bytes:
         digest = base64.b32encode(hashlib.sha1(b"page").digest()).decode()
