@@ -10,6 +10,7 @@ import math
 import re
 from collections import Counter, defaultdict
 from dataclasses import dataclass, replace
+from itertools import dropwhile, filterfalse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +33,8 @@ FURNITURE_NAME = re.compile(
     r"|notice|pagination|popup|promo|related|replies|reply|share|sidebar|social|sponsor|sponsored"
     r"|subscribe|widget)s?(?:$|[-_\d])"
 )
+# Names such as "has-sidebar" or "tag-social" describe a page and mark no part of it.
+DESCRIPTIVE_NAME = re.compile(r"(?:^|[-_])(?:has|no|with|without)[-_]|^(?:category|tag)-")
 
 # A slot is boilerplate if this share of its text is links, or recurs on so many pages at least.
 BOILERPLATE_SHARE = 0.7
@@ -106,9 +109,10 @@ class _ArticleReader:
                 by_slot[filling.slot or filling.role].append(filling)
         self._links = {slot for slot, found in by_slot.items() if _is_links(found)}
         self._stock = {slot for slot, found in by_slot.items() if _is_stock(found)}
+        self._bylines = {slot for slot, found in by_slot.items() if _is_short(found)}
 
     def article(self, page: list[Part], fillings: list[Filling]) -> str:
-        """The text of the page's best container, with the headline that leads up to it."""
+        """The text of the page's best container, with the headline and lead that go before it."""
         roles = [self.template.role_of[part.element] for part in page]
         best = max(roles, key=self._votes.__getitem__)
         if not self._votes[best]:
@@ -125,7 +129,7 @@ class _ArticleReader:
 
         kept = self._without_boilerplate(inside)
         if kept and all(filling.role.tag != "h1" for filling in kept):
-            kept = [filling for filling in before if self._is_headline(filling)][-1:] + kept
+            kept = self._opening(before) + kept
         return "\n".join(filling.part.text for filling in kept)
 
     def _vote(self, fillings: list[Filling]) -> None:
@@ -162,9 +166,34 @@ class _ArticleReader:
         }
         return frozenset(name for name, holds in traits.items() if holds)
 
-    def _is_headline(self, filling: Filling) -> bool:
-        is_own = filling.slot is not None and not self._settings[filling.role].furniture
-        return filling.role.tag == "h1" and is_own
+    def _opening(self, before: list[Filling]) -> list[Filling]:
+        """The headline among the texts before a body, and the paragraphs that go with it."""
+        headline = self._headline(before)
+        if headline is None:
+            return []
+        container = self._settings[headline.role].container
+
+        def is_lead(filling: Filling) -> bool:
+            setting = self._settings[filling.role]
+            is_beside = setting.container is container and not setting.furniture
+            is_running_text = filling.role.tag == "p" and filling.slot not in self._bylines
+            return is_beside and is_running_text and not self._traits(filling)
+
+        element = headline.part.element
+        following = dropwhile(lambda filling: filling.part.element is not element, before)
+        return [one for one in following if one.part.element is element or is_lead(one)]
+
+    def _headline(self, before: list[Filling]) -> Filling | None:
+        """The page's last own h1, or else an h2 that only a byline parts from the body."""
+        lesser, distance = None, 0
+        for filling in reversed(before):
+            if filling.slot and not self._settings[filling.role].furniture:
+                if filling.role.tag == "h1":
+                    return filling
+                if filling.role.tag == "h2" and distance < BYLINE_CHARS:
+                    lesser = lesser or (None if self._traits(filling) else filling)
+            distance += len(filling.part.text)
+        return lesser
 
     def _setting(self, role: Role) -> _Setting:
         """Running text and repeated classes belong to the container around them."""
@@ -180,7 +209,8 @@ class _ArticleReader:
             setting = replace(setting, in_record=in_record, weight=weight)
 
         names = {name for element in role.elements for name in element.names}
-        named = role.tag == "form" or any(map(FURNITURE_NAME.search, names))
+        hints = filterfalse(DESCRIPTIVE_NAME.search, names)
+        named = role.tag == "form" or any(map(FURNITURE_NAME.search, hints))
         marked = role.tag in FURNITURE_TAGS or (named and role not in self._leads_to_article)
         furniture = setting.furniture or marked
         if role.tag == "h1" and setting.article:
@@ -199,6 +229,10 @@ def _is_links(fillings: list[Filling]) -> bool:
     return linked >= BOILERPLATE_SHARE * sum(len(filling.part.text) for filling in fillings)
 
 
+def _is_short(fillings: list[Filling]) -> bool:
+    return sum(len(filling.part.text) for filling in fillings) < BYLINE_CHARS * len(fillings)
+
+
 def _is_stock(fillings: list[Filling]) -> bool:
     recurring = sum(filling.pages >= MIN_WITNESSES or not filling.slot for filling in fillings)
     return recurring >= BOILERPLATE_SHARE * len(fillings)

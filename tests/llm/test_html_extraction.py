@@ -29,6 +29,11 @@ LAYOUTS = {
         <tr><td>Imprint</table>""",
     "inline_comments": """<div class="a">{menu}</div><div class="b"><h1>{title}</h1>{first}{rest}
         <div class="c">{comments}</div></div>""",
+    "described": """<div class="page has-sidebar"><div class="post tag-social"><h2>{title}</h2>
+        {first}{rest}</div><div class="sidebar"><p>{side}</div></div>""",
+    "lesser_headline": """<div class="a"><h1>Site</h1>{menu}</div><div class="b"><h2>{title}</h2>
+        <div class="c">Staff writer</div><div class="d">{first}{rest}</div></div>
+        <div class="e"><h2>About us</h2><p>{side}</div>""",
 }
 
 
@@ -76,6 +81,20 @@ def test_exactly_the_article_is_extracted(extracted, host):
         assert found == expected
 
 
+def test_a_broken_headline_and_its_lead_go_with_the_body(spark):
+    pages, expected = [], []
+    for n in range(6):
+        sizes = enumerate([3, 3, 24, 2, 200, 200])
+        top, bottom, lead, author, *body = (prose(10 * n + part, size) for part, size in sizes)
+        head = f'<h1>{top}<br>{bottom}</h1><p class="a">{lead}<p class="b">{author}'
+        html = f'<div class="c">{head}</div><div class="d"><p>{"<p>".join(body)}</div>'
+        pages.append((n, "a.org", html))
+        blocks = (" ".join(block.split()) for block in (top, bottom, lead, *body))
+        expected.append((n, "\n".join(blocks)))
+    found = extract_articles(frame(spark, PAGES.schema, pages))
+    assert tuples(found, "page_id", "text") == expected
+
+
 def test_odd_pages(spark):
     cases = [
         (None, None, None, ""),
