@@ -8,6 +8,7 @@ order of the input, so nothing is shuffled and each keeps the mix of sources tha
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -64,16 +65,26 @@ class Vocabulary:
         entries = map(bytes.split, file.read_bytes().splitlines())
         return cls({base64.b64decode(token): int(rank) for token, rank in entries})
 
+    @property
+    def end_of_text(self) -> int:
+        """The id that ends a document and pads a sequence."""
+        return max(self.ranks.values()) + 1
+
+    def digest(self) -> str:
+        """A SHA-256 of the pattern and the ranks, which together decide every id."""
+        definition = ascii((self.pattern, sorted(self.ranks.items())))
+        return hashlib.sha256(definition.encode()).hexdigest()
+
     def encoding(self) -> tiktoken.Encoding:
         """The tokenizer."""
-        special = {"<|endoftext|>": max(self.ranks.values()) + 1}
+        special = {"<|endoftext|>": self.end_of_text}
         return tiktoken.Encoding(
             "corpus", pat_str=self.pattern, mergeable_ranks=self.ranks, special_tokens=special
         )
 
     def id_type(self, context: int) -> np.dtype:
         """The little-endian unsigned type in which ids and positions are stored."""
-        return np.dtype("<u2" if max(max(self.ranks.values()) + 2, context) <= 2**16 else "<u4")
+        return np.dtype("<u2" if max(self.end_of_text + 1, context) <= 2**16 else "<u4")
 
 
 class Piece(NamedTuple):

@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
+from isotach.llm.packed_corpus import PackedCorpus
 from isotach.llm.packing import Vocabulary, as_matrix, best_fit_decreasing, pack_documents
 from tests.llm.corpus import ODD_ROWS, documents, prose
 
@@ -57,3 +61,25 @@ def test_repeated_rows_are_packed_twice_and_no_rows_give_no_sequences(spark):
     docs, vocabulary = documents(spark, [(1, "Twice")] * 2), Vocabulary.load()
     assert sum((row.doc_ids for row in pack_documents(docs, vocabulary).collect()), []) == [1, 1]
     assert pack_documents(docs.limit(0), vocabulary).isEmpty()
+
+
+def test_a_trainer_reads_a_written_corpus_by_its_manifest_without_spark(spark, tmp_path):
+    corpus, vocabulary = PackedCorpus(spark, str(tmp_path)), Vocabulary.load()
+    corpus.write(documents(spark, ODD_ROWS).coalesce(2), vocabulary, context=64)
+    manifest, table = corpus.manifest(), pq.read_table(tmp_path / "sequences")
+    ids, positions = manifest.matrix(table["input_ids"]), manifest.matrix(table["position_ids"])
+    assert ids.shape == positions.shape == (corpus.sequences().count(), 64)
+    assert (manifest.n_sequences, manifest.n_documents) == (len(ids), len(ODD_ROWS))
+    assert manifest.n_tokens == np.count_nonzero(ids != manifest.end_of_text) + len(ODD_ROWS)
+    assert manifest.vocabulary_sha256 == vocabulary.digest()
+    assert manifest.vocabulary_sha256 != Vocabulary(vocabulary.ranks, r"\S+|\s+").digest()
+
+
+def test_a_corpus_may_be_empty_but_is_written_only_once(spark, tmp_path):
+    corpus, docs = PackedCorpus(spark, str(tmp_path)), documents(spark, [])
+    with pytest.raises(FileNotFoundError, match="no complete"):
+        corpus.sequences()
+    corpus.write(docs, Vocabulary.load())
+    assert corpus.sequences().isEmpty() and corpus.manifest().n_tokens == 0
+    with pytest.raises(AnalysisException, match="already exists"):
+        corpus.write(docs, Vocabulary.load())
