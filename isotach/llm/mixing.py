@@ -7,6 +7,9 @@ from ``w * t`` (Baruah et al., 1996).
 
 With whole-number weights the schedule repeats after their sum. One period is worked out, and
 every block finds its slot from that by arithmetic.
+
+Weights and blocks count documents, unless ``size`` says what else a row amounts to, such as its
+tokens or characters.
 """
 
 from __future__ import annotations
@@ -14,7 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literals
@@ -29,55 +32,70 @@ ROWS_PER_SORT = 500_000
 Weights = Mapping[str | None, float]
 
 
-def capped_weights(docs: DataFrame, max_ratio: float = 2.0) -> dict[str | None, int]:
+def capped_weights(
+    docs: DataFrame, max_ratio: float = 2.0, size: Column | None = None
+) -> dict[str | None, int]:
     """Weights by size, except that no source counts for more than ``max_ratio`` times the mean.
 
-    Null sources and those with under a thousandth of the documents share the key ``None``.
+    Null sources and those with under a thousandth of the corpus share the key ``None``. Its
+    weight is zero if together they make up less than one part in ``MAX_PERIOD``.
     """
-    total = docs.count()
-    counts = docs.where("source IS NOT NULL").groupBy("source").count()
-    sizes = dict(counts.where(F.col("count") * MAX_NAMED_SOURCES >= total).collect())
+    amount = F.sum(_amount(size)).alias("amount")
+    total = docs.agg(amount).first()[0] or 0
+    sources = docs.where("source IS NOT NULL").groupBy("source").agg(amount)
+    sizes = dict(sources.where(F.col("amount") * MAX_NAMED_SOURCES >= total).collect())
     if rest := total - sum(sizes.values()):
         sizes[None] = rest
     capped = {
-        source: size if source is None else min(size, max_ratio * total / len(sizes))
-        for source, size in sizes.items()
+        source: own if source is None else min(own, max_ratio * total / len(sizes))
+        for source, own in sizes.items()
     }
     unit = max(1, sum(capped.values()) / MAX_PERIOD)
-    return {source: int(size / unit) for source, size in capped.items()}
+    return {source: int(own / unit) for source, own in capped.items()}
+
+
+def parse_weights(text: str) -> dict[str | None, float]:
+    """Weights written as ``books=0.3,code=0.2,*=0.5``, where ``*`` is all other sources."""
+    entries = (entry.strip().rpartition("=") for entry in text.split(","))
+    return {None if source == "*" else source: float(weight) for source, _, weight in entries}
 
 
 def schedule_sources(
     docs: DataFrame,
     weights: Weights,
-    block_documents: int = BLOCK_DOCUMENTS,
+    block_size: int = BLOCK_DOCUMENTS,
     epochs: int = 1,
     seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """The place in the mix of every row, in each of up to ``epochs`` passes over its source.
 
     Columns: ``doc_id``, ``source``, its ``share``, ``epoch``, ``block``, that block's ``release``,
     ``deadline`` and ``slot``, the row's ``position``, and ``in_mix``. The mix ends at the first
-    slot for which a source has no block left. A source's last block may be short.
+    slot for which a source has no block left. A source's last block may be short. A row lies in
+    the block where it begins and uses up as many as its ``size`` covers, which is 1 at least.
 
     The weight under ``None`` is that of all sources not named, null included. Rows whose source has
     no weight get nulls and are not in the mix; a weight without rows is ignored. Weights are
     rounded down to ten-thousandths unless they are small whole numbers. Equal deadlines go by
     name. Repeated rows each get a position, and texts are not looked at.
     """
-    placed = _place(docs.select("doc_id", "source"), weights, block_documents, epochs, seed)
+    rows = docs.select(F.struct("doc_id", "source").alias("row"), _amount(size))
+    placed = _place(rows, weights, block_size, epochs, seed)
     return placed.select("row.doc_id", "row.source", *placed.columns[1:])
 
 
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
-    block_documents: int = BLOCK_DOCUMENTS,
+    block_size: int = BLOCK_DOCUMENTS,
     epochs: int = 1,
     seed: int = 0,
+    size: Column | None = None,
 ) -> DataFrame:
     """The rows that :func:`schedule_sources` puts in the mix, in its order, with all columns."""
-    placed = _place(docs, weights, block_documents, epochs, seed)
+    rows = docs.select(F.struct("*").alias("row"), _amount(size))
+    placed = _place(rows, weights, block_size, epochs, seed)
     return placed.where("in_mix").orderBy("position").select("row.*")
 
 
@@ -97,15 +115,18 @@ def period_schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
     return spark.sql(f"SELECT posexplode({lanes}) AS (offset, lane)").withColumn("turn", turn)
 
 
-def _place(
-    docs: DataFrame, weights: Weights, block_documents: int, epochs: int, seed: int
-) -> DataFrame:
+def _amount(size: Column | None) -> Column:
+    least = F.lit(1).cast("bigint")
+    return (least if size is None else F.greatest(size.cast("bigint"), least)).alias("amount")
+
+
+def _place(rows: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int) -> DataFrame:
     named = sorted(source for source in weights if source is not None)
-    ranked, sizes = _rank_in_lanes(docs, named, seed)
+    ranked, sizes = _rank_in_lanes(rows, named, seed)
     lanes = enumerate([None, *named])
     quotas = _quotas([weights.get(source, 0) if lane in sizes else 0 for lane, source in lanes])
     period = sum(quotas)
-    turns = store(period_schedule(docs.sparkSession, quotas), "period").rows
+    turns = store(period_schedule(rows.sparkSession, quotas), "period").rows
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         return (
@@ -116,13 +137,13 @@ def _place(
         )
 
     size = f"bigint(array({literals(sizes.get(lane, 0) for lane in range(len(quotas)))})[lane])"
-    n_blocks = F.expr(f"({size} * {epochs} + {block_documents - 1}) div {block_documents}")
+    n_blocks = F.expr(f"({size} * {epochs} + {block_size - 1}) div {block_size}")
     lacking = turns.select("lane").distinct().withColumn("block", n_blocks)
     end = with_slots(lacking).agg(F.min("slot")).first()[0] or 0
     blocks = (
         ranked.withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
         .withColumn("rank", F.expr(f"epoch * {size} + rank"))
-        .withColumn("block", F.expr(f"rank div {block_documents}"))
+        .withColumn("block", F.expr(f"rank div {block_size}"))
     )
     return with_slots(blocks).selectExpr(
         "row",
@@ -132,32 +153,40 @@ def _place(
         f"block * {period} div quota AS release",
         f"((block + 1) * {period} + quota - 1) div quota AS deadline",
         "slot",
-        f"slot * {block_documents} + rank % {block_documents} AS position",
+        f"slot * {block_size} + rank % {block_size} AS position",
         f"coalesce(slot < {end}, false) AS in_mix",
     )
 
 
-def _rank_in_lanes(docs: DataFrame, named: list[str], seed: int) -> tuple[DataFrame, dict]:
-    """Each ``row`` with its ``lane`` and a random ``rank`` in it, and the size of each lane.
+def _rank_in_lanes(rows: DataFrame, named: list[str], seed: int) -> tuple[DataFrame, dict]:
+    """Each ``row`` with its ``lane`` and ``rank``, and the size of each lane.
 
-    No source is sorted in one task: ranges of the random draw are ranked by themselves, and the
-    sizes of the earlier ranges are added.
+    A rank is the amount that comes before the row in a random order of its lane. No source is
+    sorted in one task: ranges of the random draw are ranked by themselves, and the sizes of the
+    earlier ranges are added.
     """
-    range_bits = max(8, (docs.count() // ROWS_PER_SORT).bit_length())
-    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source"))
-    drawn = docs.select(
-        F.struct("*").alias("row"),
+    range_bits = max(8, (rows.count() // ROWS_PER_SORT).bit_length())
+    place = F.array_position(F.lit(named).cast("array<string>"), F.col("row.source"))
+    drawn = rows.select(
+        "*",
         F.coalesce(place, F.lit(0)).cast("int").alias("lane"),
-        F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 1).alias("draw"),
+        F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 1).alias("draw"),
     ).withColumn("range", F.shiftright("draw", 63 - range_bits))
-    earlier = F.sum("count").over(Window.partitionBy("lane").orderBy("range")) - F.col("count")
-    ranges = store(drawn.groupBy("lane", "range").count().withColumn("earlier", earlier), "ranges")
-    sizes = dict(ranges.rows.groupBy("lane").sum("count").collect())
-
-    ties = [f"row.{name}" for name in ("doc_id", "source", "text") if name in docs.columns]
-    within = F.row_number().over(Window.partitionBy("lane", "range").orderBy("draw", *ties))
+    totals = drawn.groupBy("lane", "range").agg(F.sum("amount").alias("total"))
+    earlier = _sum_before("total", ["lane"], ["range"])
+    ranges = store(totals.withColumn("earlier", earlier), "ranges")
+    sizes = dict(ranges.rows.groupBy("lane").sum("total").collect())
+
+    fields = rows.schema["row"].dataType.names
+    ties = [f"row.{name}" for name in ("doc_id", "source", "text") if name in fields]
+    within = _sum_before("amount", ["lane", "range"], ["draw", "amount", *ties])
     ranked = drawn.join(ranges.for_lookup(MAX_LOOKUP_ROWS), ["lane", "range"])
-    return ranked.select("row", "lane", (F.col("earlier") + within - 1).alias("rank")), sizes
+    return ranked.select("row", "lane", (F.col("earlier") + within).alias("rank")), sizes
+
+
+def _sum_before(name: str, group: list[str], order: list[str]) -> Column:
+    so_far = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return F.sum(name).over(so_far) - F.col(name)
 
 
 def _quotas(weights: list[float]) -> list[int]:

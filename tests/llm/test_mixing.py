@@ -7,6 +7,7 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotach.llm.mixing import capped_weights, mix_sources, schedule_sources
 from tests.builders import tuples
@@ -21,7 +22,7 @@ def corpus(spark, sizes: dict):
 def test_slots_equal_those_of_a_sequential_schedule(spark):
     weights = {"a": 12, "b": 1, "c": 1, "d": 1, "e": 2}
     docs = corpus(spark, {"a": 100, "b": 9, "c": 30, "d": 30, "e": 30, "unweighted": 3})
-    schedule = schedule_sources(docs, {**weights, "absent": 5}, block_documents=2)
+    schedule = schedule_sources(docs, {**weights, "absent": 5}, block_size=2)
     assert not runs_python(schedule)
     rows = schedule.collect()
     assert sorted(row.doc_id for row in rows) == list(range(202))
@@ -41,12 +42,24 @@ def test_slots_equal_those_of_a_sequential_schedule(spark):
 
 def test_a_small_source_repeats_for_as_many_epochs_as_allowed(spark):
     docs = corpus(spark, {"large": 60, None: 2, "unnamed": 1})
-    mixed = mix_sources(docs, {"large": 0.75, None: 0.25}, block_documents=1, epochs=2).collect()
+    mixed = mix_sources(docs, {"large": 0.75, None: 0.25}, block_size=1, epochs=2).collect()
     assert mixed[0].__fields__ == docs.columns
     assert Counter(row.doc_id for row in mixed if row.source != "large") == {60: 2, 61: 2, 62: 2}
     assert [row.source == "large" for row in mixed[:24]] == [True, True, False, True] * 6
 
 
+def test_shares_can_be_those_of_characters(spark):
+    rows = [(n, "x" * (30 + n % 20), "en", "long") for n in range(40)]
+    rows += [(n, "x" * (n % 8) or None, "en", "short") for n in range(40, 640)]
+    docs, size = documents(spark, rows), F.length("text")
+    assert capped_weights(docs, size=size) == {"long": 1580, "short": 2175}
+    seen = Counter()
+    for row in mix_sources(docs, {"long": 1, "short": 1}, block_size=20, size=size).collect():
+        seen[row.source] += len(row.text or "x")
+        assert abs(seen["long"] - seen["short"]) < 20 + 50
+    assert seen["long"] == 1580
+
+
 def test_only_a_dominant_source_is_capped(spark):
     sizes = {"hot": 70, "a": 10, "b": 10, "c": 9, None: 1}
     assert capped_weights(corpus(spark, sizes)) == {**sizes, "hot": 40}
@@ -54,7 +67,7 @@ def test_only_a_dominant_source_is_capped(spark):
 
 def test_odd_rows_all_get_a_place(spark):
     docs = documents(spark, ODD_ROWS)
-    assert tuples(mix_sources(docs, capped_weights(docs), block_documents=1)) == tuples(docs)
+    assert tuples(mix_sources(docs, capped_weights(docs), block_size=1)) == tuples(docs)
 
 
 @pytest.mark.parametrize("weight", [-1, math.nan, 1e-9])
