@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from isotach.functions.literals import literals
 from isotach.llm.rows import identity, look_up, matching, utf8
 from isotach.operators.components import connected_components, relabel
-from isotach.workspace import Stored, store
+from isotach.workspace import FREE_SHUFFLES, Stored, session_settings, store
 
 HASH_SEED = 42
 SHINGLE_WORDS = 3
@@ -106,15 +106,20 @@ def _group_members(docs: DataFrame, shingle_words: int, max_distance: int) -> Da
             F.min("identity.doc_id").alias("first_id"), F.count("*").alias("copies")
         ),
         "distinct-fingerprints",
-    ).rows
-    labels = connected_components(close_links(distinct, max_distance), LINKS_PER_TASK)
-    labelled = relabel(distinct.withColumn("component", F.col("fingerprint")), "component", labels)
+    )
+    with session_settings(docs.sparkSession, FREE_SHUFFLES):
+        labels = connected_components(close_links(distinct.rows, max_distance), LINKS_PER_TASK)
+    alone = distinct.rows.withColumn("component", F.col("fingerprint"))
+    labelled = relabel(alone, "component", labels)
     components = labelled.groupBy("component").agg(
         F.min("first_id").alias("component_id"), F.sum("copies").alias("component_size")
     )
     shared = store(components.where("component_size > 1"), "components")
     named = look_up(labelled, shared, "component", "component_size").where("component_size > 1")
-    return look_up(prints, store(named, "components"), "fingerprint", "copies").select(
+    named = store(named, "components")
+    for spent in (distinct, labels, shared):
+        spent.free()
+    return look_up(prints, named, "fingerprint", "copies").select(
         "identity",
         "fingerprint",
         F.coalesce("component_id", "identity.doc_id").alias("component_id"),
