@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from isotach.llm.additive_model import AdditiveModel
 from isotach.llm.decontamination import flag_contaminated
 from isotach.llm.html_extraction import extract_articles
-from isotach.llm.mixing import capped_weights, schedule_sources
-from isotach.llm.packing import Vocabulary, pack_documents
+from isotach.llm.mixing import BLOCK_DOCUMENTS, capped_weights, parse_weights, schedule_sources
+from isotach.llm.packed_corpus import PackedCorpus
+from isotach.llm.packing import Vocabulary
 from isotach.llm.quality_classifier import score_quality, train_quality_model
 from isotach.llm.quality_rules import judge_quality
 from isotach.llm.repeated_passages import remove_repeated_passages
@@ -60,10 +61,23 @@ def article_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return articles.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
-def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give every document its place in a mix in which no source outweighs twice the mean."""
+def source_mix(
+    spark: SparkSession,
+    data_dir: str,
+    weights: str | None = None,
+    epochs: int = 1,
+    block_chars: int | None = None,
+) -> DataFrame:
+    """Give every document its place in a mix of the sources.
+
+    ``weights`` are targets such as ``books=0.3,code=0.2,*=0.5``. Without them, sources count by
+    their size, but for no more than twice the mean. With ``block_chars``, the shares are those of
+    characters and not of documents.
+    """
     docs = DOCUMENTS.read(spark, data_dir)
-    return schedule_sources(docs, capped_weights(docs))
+    size = F.length("text") if block_chars else None
+    targets = parse_weights(weights) if weights else capped_weights(docs, size=size)
+    return schedule_sources(docs, targets, block_chars or BLOCK_DOCUMENTS, epochs, size=size)
 
 
 def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,9 +95,13 @@ def quality_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
-    """Tokenize all documents and pack them into training sequences."""
-    return pack_documents(DOCUMENTS.read(spark, data_dir), Vocabulary.load(vocabulary))
+def packed_tokens(
+    spark: SparkSession, data_dir: str, vocabulary: str | None = None, output: str | None = None
+) -> DataFrame:
+    """Write all documents to ``output`` as packed training sequences, and read those back."""
+    corpus = PackedCorpus(spark, output or scratch_folder(spark, "packed"))
+    corpus.write(DOCUMENTS.read(spark, data_dir), Vocabulary.load(vocabulary))
+    return corpus.sequences()
 
 
 def warc_round_trip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections import Counter
 from functools import partial
 
 import pyarrow.parquet as pq
@@ -11,8 +13,9 @@ import corpus_pipeline
 from isotach.llm import jobs
 from isotach.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from isotach.workspace import side_by_side, store
-from tests.builders import arrow_table
+from tests.builders import arrow_table, tuples
 from tests.llm import brute_force
+from tests.llm.corpus import ODD_ROWS, documents, prose
 
 
 def test_every_job_returns_no_rows_for_empty_tables(spark, tmp_path):
@@ -34,6 +37,48 @@ def test_every_job_returns_no_rows_for_empty_tables(spark, tmp_path):
     assert not any(side_by_side(spark, *(partial(count, job) for job in every_job)))
 
 
+def test_reported_digests_equal_those_of_brute_force(spark, data_dirs):
+    data = data_dirs["sf0.001"]
+    texts = dict(tuples(DOCUMENTS.read(spark, data), "doc_id", "text"))
+    scanned, cut = side_by_side(
+        spark,
+        lambda: dict(tuples(jobs.secret_scan(spark, data), "doc_id", "base_sha256")),
+        lambda: tuples(jobs.suffix_array_dedup(spark, data)),
+    )
+    for doc_id, text in texts.items():
+        spans = ",".join(":".join(map(str, span)) for span in brute_force.pattern_spans(text))
+        assert scanned[doc_id] == hashlib.sha256(spans.encode()).hexdigest()
+    assert cut == [
+        (doc_id, size, size - len(kept), len(removed), hashlib.sha256(kept).hexdigest())
+        for doc_id, size, kept, removed in brute_force.cut_repeats(list(texts.items()), 50)
+    ]
+
+
+def test_a_mix_meets_the_weights_that_the_caller_names(spark, data_dirs):
+    schedule = jobs.source_mix(spark, data_dirs["sf0.01"], "src0=0.5, src1=0.25, *=0.25", epochs=4)
+    sources = Counter(row.source for row in schedule.where("in_mix").collect())
+    assert (sources["src0"], sources["src1"], sources.total()) == (200, 100, 400)
+
+
+def test_odd_rows_pass_through_every_stage(spark, tmp_path):
+    item = prose(1, 30)
+    for table, rows in ((BENCHMARK, [(None, item), (1, None)]), (LABELS, [(None, 0), (905, None)])):
+        pq.write_table(arrow_table(table.schema, rows), tmp_path / f"{table.name}.parquet")
+    tables = [documents(spark, [*ODD_ROWS, (905, f"{prose(2, 50)} {item}", None, "web")])]
+    for name, stage in corpus_pipeline.STAGES:
+        tables.append(store(stage(spark, tables[-1], str(tmp_path)), name).rows)
+
+    given, good, distinct, clean, mixed = (Counter(tuples(table)) for table in tables[:-1])
+    assert good == given
+    assert sorted(row[0] for row in (good - distinct).elements()) == [901, 902, 905]
+    assert clean == Counter(row for row in distinct if item not in (row[1] or "")) != distinct
+    # The largest source runs out of blocks before the lone row without a source is due.
+    assert mixed == Counter(row for row in clean if row[3] is not None)
+    pieces = tables[-1].selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").collect()
+    begun = Counter(doc_id for doc_id, offset in pieces if offset == 0)
+    assert begun == Counter(row[0] for row in mixed.elements())
+
+
 def test_the_classifier_is_accurate_on_held_out_labels(spark, data_dirs):
     scores = jobs.quality_scores(spark, data_dirs["sf0.01"])
     judged = scores.where("held_out").join(LABELS.read(spark, data_dirs["sf0.01"]), "doc_id")
