@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage's result is written as Parquet and read again by the next, so a lost executor costs
-part of one stage at most.
+part of one stage at most. Every stage reads whole texts and makes an empty table of an empty one.
+All but the last pass on every column that they are given, whatever its name.
 """
 
 from __future__ import annotations
@@ -19,27 +20,45 @@ from isotach.workspace import store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from the folder's labels rejects."""
+    """Drop the documents that a classifier learned from the folder's labels rejects.
+
+    Only the text counts, and null is the empty text, so repeated rows stay or go together. A
+    score of exactly one half stays, as does everything if there are no labels.
+    """
     return drop_low_quality(docs, quality_model(docs, sf_dir))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep the document with the smallest id of each group of near duplicates.
+
+    Null, empty and blank texts are one group. Repeated rows stay once, and a null id stays only
+    if its group has no other.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the folder's benchmark."""
+    """Drop the documents that hold an item of the folder's benchmark.
+
+    Each row is judged by its own text, also under a null or repeated id. Null and empty texts stay.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources evenly, cutting those that outweigh twice the mean down to that."""
+    """Interleave the sources evenly, cutting those that outweigh twice the mean down to that.
+
+    Null sources are one source. Every row counts as a document, whatever its id and text. The mix
+    ends when a source runs out, which can leave out the last block of the others.
+    """
     return mix_sources(docs, capped_weights(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into training sequences."""
+    """Tokenize the documents and pack them into training sequences.
+
+    Every row is packed: a long text in pieces, and a null or empty one as the end-of-text id alone.
+    """
     return pack_documents(docs, Vocabulary.load())
 
 
