@@ -10,6 +10,7 @@ from __future__ import annotations
 import base64
 import gzip
 import hashlib
+import math
 import string
 import uuid
 import zlib
@@ -32,6 +33,7 @@ MIN_REVISIT_BYTES = 1000
 ARCHIVE_BYTES = 256 << 20
 MAX_GAP_BYTES = 64 << 10
 MAX_REQUEST_BYTES = 4 << 20
+FETCH_TASK_BYTES = 64 << 20
 GZIP_LEVEL = 4
 INDEX_BATCH_ROWS = 10_000
 
@@ -175,8 +177,13 @@ class WarcCollection:
                         yield rows.append_column("record", pa.array(found, RECORD))
                         done, found, size = done + len(found), [], 0
 
+        # Left to itself, Spark would size the tasks by these narrow rows, not by what they fetch.
+        size = wanted.agg(F.sum("length")).first()[0] or 1
+        busy = min(self._spark.sparkContext.defaultParallelism, size / MAX_REQUEST_BYTES)
+        tasks = math.ceil(max(size / FETCH_TASK_BYTES, busy))
         # The later columns spread the many requests for one record over several tasks.
-        in_order = wanted.orderBy(*wanted.columns)
+        order = wanted.columns
+        in_order = wanted.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
         record = from_arrow_schema(pa.schema({"record": RECORD}))
         return in_order.mapInArrow(fetch, f"{wanted.schema.toDDL()}, {record.toDDL()}")
 

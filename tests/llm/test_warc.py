@@ -51,6 +51,14 @@ def test_a_selected_revisit_finds_its_unselected_response(spark, folder):
     assert tuples(found, "refers_to", "payload") == [(9, LARGE.encode())]
 
 
+def test_reads_are_shared_out_by_the_bytes_that_they_fetch(spark, folder, monkeypatch):
+    monkeypatch.setattr("isotach.llm.warc.FETCH_TASK_BYTES", 4000)
+    collection = WarcCollection(spark, str(folder))
+    responses = collection.read(collection.index().where("record_type = 'response'"))
+    tasks = [task for (task,) in responses.selectExpr("spark_partition_id()").collect()]
+    assert len(tasks) == 7 and len(set(tasks)) > 2
+
+
 def test_the_index_tiles_the_archives_with_well_formed_records(spark, folder):
     archives = {path.name: path.read_bytes() for path in (folder / "archives").iterdir()}
     ends = dict.fromkeys(archives, 0)
