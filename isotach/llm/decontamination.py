@@ -1,10 +1,10 @@
 """Find benchmark items inside documents, with DataFrame functions only.
 
-1. Windows about as long as the items slide over every document, and each gets a SimHash.
+1. Windows that fit between the edits of a copy slide over every document, and each gets a SimHash.
 2. A fingerprint is cut into ``radius + 1`` blocks of bits. Two fingerprints within the radius
    agree in one block at least, so an equi-join on blocks finds them all (multi-index hashing).
-3. Each hit tells where the item would begin. The passage there, exactly as long as the item, is
-   compared with it by the weighted Jaccard similarity of their shingles.
+3. Each hit tells where the item would begin. The passages around there, exactly as long as the
+   item, are compared with it by the weighted Jaccard similarity of their shingles.
 
 One window size per item length would cost hundreds of windows per word. Sizes come from a
 geometric ladder instead, and a window advances by a stride. Items are indexed at every offset
@@ -132,7 +132,8 @@ def _verified_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
         benchmark.groupBy(_words().alias("words"))
         .agg(F.min("item_id").alias("item_id"))
         .where("size(words) > 0")
-        .withColumn("item", F.xxhash64("words")),
+        .withColumn("item", F.xxhash64("words"))
+        .withColumn("spare", _spare_shingles(search)),
         "items",
     ).rows
     hits = store(_candidates(docs, items, search), "candidates")
@@ -147,11 +148,17 @@ def _verified_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
         .select("identity", "hits", _words().alias("words"))
         .select("identity", "words", F.inline_outer("hits"))
         .withColumn("first_word", F.expr("greatest(least(first_word, size(words) - n_words), 0)"))
-        .withColumn("passage", F.expr("slice(words, first_word + 1, n_words)"))
+        .withColumn("origin", F.expr("greatest(first_word - n_words, 0)"))
+        .withColumn("around", F.expr("slice(words, origin + 1, 3 * n_words)"))
         .drop("words")
     )
     item_bytes = items.agg(F.sum(F.octet_length(F.array_join("words", " ")))).first()[0] or 0
     compared = passages.join(F.broadcast(items) if item_bytes <= MAX_ITEM_BYTES else items, "item")
+    compared = (
+        compared.withColumn("shift", F.explode(_passage_starts(search)))
+        .withColumn("first_word", F.expr("origin + shift"))
+        .withColumn("passage", F.expr("slice(around, shift + 1, n_words)"))
+    )
     for name in ("words", "passage"):
         shingles = _shingles(name, search.shingle_words, "concat_ws(' ', {})")
         compared = compared.withColumn(name, shingles)
@@ -165,6 +172,45 @@ def _verified_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch) -
     )
 
 
+def _spare_shingles(search: LeakSearch) -> Column:
+    """The most shingles of an item that a similar enough passage can lack: its lightest ones."""
+    weights = F.sort_array(_shingles("words", search.shingle_words, "length(concat_ws(' ', {}))"))
+    total = F.aggregate(weights, F.lit(0.0), lambda so_far, weight: so_far + weight)
+
+    def state(left: Column, count: Column) -> Column:
+        return F.struct(left.alias("left"), count.alias("count"))
+
+    def spend(before: Column, weight: Column) -> Column:
+        left = before["left"] - weight
+        return state(left, before["count"] + (left >= 0).cast("int"))
+
+    allowance = F.ceil(total * (1 - search.min_similarity))
+    return F.aggregate(weights, state(allowance, F.lit(0)), spend)["count"]
+
+
+def _passage_starts(search: LeakSearch) -> Column:
+    """Where ``around`` a hit the item stands verbatim, or else all that may be similar enough.
+
+    A passage has no more foreign shingles than it lacks of the item's, so ``spare`` at most.
+    """
+    length = search.shingle_words
+    n_shingles = F.greatest(F.col("n_words") - length + 1, F.lit(1))
+
+    def foreign(own: Column) -> Column:
+        return F.transform(_shingles("around", length), lambda one: ~F.array_contains(own, one))
+
+    def close_enough(marks: Column) -> Column:
+        return F.filter(
+            F.expr("sequence(0, greatest(size(around) - n_words, 0))"),
+            lambda n: F.size(F.array_remove(F.slice(marks, n + 1, n_shingles), False))
+            <= F.col("spare"),
+        )
+
+    near = F.transform(F.transform(F.array(_shingles("words", length)), foreign), close_enough)[0]
+    verbatim = F.expr("slice(around, first_word - origin + 1, n_words) = words")
+    return F.when(verbatim, F.expr("array(first_word - origin)")).otherwise(near)
+
+
 def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
     """Where in which documents an item would begin, going by windows within the radius."""
     item_windows = store(_item_windows(items, search), "item-windows")
@@ -196,19 +242,20 @@ def _candidates(docs: DataFrame, items: DataFrame, search: LeakSearch) -> DataFr
 def _item_windows(items: DataFrame, search: LeakSearch) -> DataFrame:
     """The fingerprints under which items are indexed.
 
-    An item's rung is the highest that fits into what a similar enough passage keeps of it. If
-    the item stays similar enough with a word changed, it is also indexed on the rung that fits
-    between such changes.
+    An item's rung is the highest that fits into the longest unbroken run which a similar enough
+    passage must keep of it. Each edit that breaks a run costs the shingles across it, out of the
+    ``spare`` ones. Where the item repeats a phrase, a run can break for next to nothing.
     """
-    words, least = search.shingle_words, search.min_similarity
-    kept = f"ceil(size(hashes) * {2 * least / (1 + least)})"
-    unbroken = round(words * least / (1 - least)) if least < 1 else SPANS[-1]
-    runs = f"array({kept}, IF(size(hashes) - {words} >= {kept}, least({unbroken}, {kept}), {kept}))"
-    rungs = f"transform({runs}, run -> array_max(filter(array({literals(SPANS)}), s -> s <= run)))"
+    words = search.shingle_words
+    phrases = _shingles("words", max(words - 2, 1))
+    breaks = f"spare div {max(words - 1, 1)} + 2 * repeats"
+    run = f"greatest(ceil((size(hashes) - spare) / ({breaks} + 1)), 1)"
+    rung = f"array_max(filter(array({literals(SPANS)}), span -> span <= {run}))"
     windows = (
         items.withColumn("hashes", _shingles("words", words))
         .withColumn("n_words", F.size("words"))
-        .withColumn("span", F.expr(f"explode(array_distinct({rungs}))"))
+        .withColumn("repeats", F.size(phrases) - F.size(F.array_distinct(phrases)))
+        .withColumn("span", F.expr(rung))
         .withColumn("width", F.expr(_WIDTH))
         .withColumn("start", F.expr("explode(sequence(0, size(hashes) - width))"))
     )

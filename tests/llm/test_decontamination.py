@@ -58,6 +58,23 @@ def test_leaks_equal_those_of_comparing_every_passage(spark):
     assert min(expected.values()) < 0.9
 
 
+def test_edited_copies_are_found_wherever_the_edit_lies(spark):
+    # The edits are made up for the test.
+    items, copies = [prose(2000 + length, length) for length in range(37, 49)], []
+    for item_id, item in enumerate(items):
+        words = item.split()
+        for place in range(len(words)):
+            head, tail = words[:place], words[place:]
+            edits = ([*head, "x", *tail[1:]], [*head, "x", *tail], head + tail[1:], tail + head)
+            copies += [(item_id, " ".join([prose(place, 9), *x, prose(1, 6)])) for x in edits]
+    scores = {(n, x): best_similarity(text, items[x]) for n, (x, text) in enumerate(copies)}
+    expected = {pair: score for pair, score in scores.items() if score >= 0.8}
+    docs = documents(spark, enumerate(text for _, text in copies))
+    leaks = find_leaks(docs, frame(spark, BENCHMARK.schema, enumerate(items))).collect()
+    assert len(leaks) == len(expected) == 952
+    assert {(row.doc_id, row.item_id): row.similarity for row in leaks} == pytest.approx(expected)
+
+
 def test_window_fingerprints_are_bitwise_majorities(spark):
     draw = random.Random(1)
     hashes = [draw.getrandbits(64) - 2**63 for _ in range(70)]
