@@ -48,8 +48,8 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources evenly, cutting those that outweigh twice the mean down to that.
 
-    Null sources are one source. Every row counts as a document, whatever its id and text. The mix
-    ends when a source runs out, which can leave out the last block of the others.
+    Null sources are one source. Every row counts as a document, whatever its id and text. Only a
+    source that is cut down loses rows.
     """
     return mix_sources(docs, capped_weights(docs))
 

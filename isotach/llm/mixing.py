@@ -5,8 +5,8 @@ slot ``floor(j / w)`` and due before slot ``ceil((j + 1) / w)``. Every slot goes
 block with the earliest deadline, so after any ``t`` slots each source is less than one block away
 from ``w * t`` (Baruah et al., 1996).
 
-With whole-number weights the schedule repeats after their sum. One period is worked out, and
-every block finds its slot from that by arithmetic.
+With whole-number weights the schedule repeats after their sum. One period is worked out, in
+stretches that tasks share, and every block finds its slot from that by arithmetic.
 
 Weights and blocks count documents, unless ``size`` says what else a row amounts to, such as its
 tokens or characters.
@@ -28,17 +28,19 @@ MAX_PERIOD = 10_000
 MAX_NAMED_SOURCES = 1000
 BLOCK_DOCUMENTS = 4
 ROWS_PER_SORT = 500_000
+STRETCH_SLOTS = 1000
 
 Weights = Mapping[str | None, float]
 
 
-def capped_weights(
-    docs: DataFrame, max_ratio: float = 2.0, size: Column | None = None
-) -> dict[str | None, int]:
+class Amounts(dict[str | None, int]):
+    """Weights that also say how much of each source the mix takes. They are never rounded down."""
+
+
+def capped_weights(docs: DataFrame, max_ratio: float = 2.0, size: Column | None = None) -> Amounts:
     """Weights by size, except that no source counts for more than ``max_ratio`` times the mean.
 
-    Null sources and those with under a thousandth of the corpus share the key ``None``. Its
-    weight is zero if together they make up less than one part in ``MAX_PERIOD``.
+    Null sources and those with under a thousandth of the corpus share the key ``None``.
     """
     amount = F.sum(_amount(size)).alias("amount")
     total = docs.agg(amount).first()[0] or 0
@@ -50,8 +52,7 @@ def capped_weights(
         source: own if source is None else min(own, max_ratio * total / len(sizes))
         for source, own in sizes.items()
     }
-    unit = max(1, sum(capped.values()) / MAX_PERIOD)
-    return {source: int(own / unit) for source, own in capped.items()}
+    return Amounts({source: math.ceil(own) for source, own in capped.items()})
 
 
 def parse_weights(text: str) -> dict[str | None, float]:
@@ -79,6 +80,9 @@ def schedule_sources(
     no weight get nulls and are not in the mix; a weight without rows is ignored. Weights are
     rounded down to ten-thousandths unless they are small whole numbers. Equal deadlines go by
     name. Repeated rows each get a position, and texts are not looked at.
+
+    :class:`Amounts` are rounded up to whole blocks instead, and the mix ends after just those
+    blocks. So with :func:`capped_weights` only a capped source has rows outside the mix.
     """
     rows = docs.select(F.struct("doc_id", "source").alias("row"), _amount(size))
     placed = _place(rows, weights, block_size, epochs, seed)
@@ -100,19 +104,44 @@ def mix_sources(
 
 
 def period_schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
-    """The ``offset`` in a period of each ``turn`` of each ``lane``, an index into ``quotas``."""
+    """The ``offset`` in a period of each ``turn`` of each ``lane``, an index into ``quotas``.
+
+    A stretch of slots needs nothing from the one before. How many blocks wait at a slot follows
+    from the quotas, and they are taken to be those due last. That is right for a block which
+    outlasts all others, so after a run-up in which all others fall due the schedule is exact.
+    """
     period = sum(quotas)
-    quota = f"array({literals(quotas)})[lane]"
+    run_up = max((period // quota + 2 for quota in sorted(filter(None, quotas))[1:]), default=0)
+    stretch = max(STRETCH_SLOTS, run_up)
+    every_quota = f"CAST(array({literals(quotas)}) AS array<bigint>)"
+    quota = f"{every_quota}[lane]"
+    released = f"transform({every_quota}, q -> (q * origin + {period - 1}) div {max(period, 1)})"
+    due = f"struct((n * {period} + {quota} - 1) div nullif({quota}, 0) AS due, lane AS lane)"
+    latest = f"sort_array(transform(released, (n, lane) -> {due}), false).lane"
+    backlog = "int(aggregate(released, -origin, (total, n) -> total + n))"
+    stretches = (
+        spark.range(0, period, stretch)
+        .selectExpr("id AS begin", f"greatest(id - {run_up}, 0) AS origin")
+        .withColumn("released", F.expr(released))
+        .withColumn("waiting", F.expr(f"explode(array(slice({latest}, 1, {backlog})))"))
+    )
     deadline = f"((turn + 1) * {period} + {quota} - 1) div {quota}"
     bid = f"IF(turn * {period} < (slot + 1) * {quota}, struct({deadline}, lane AS lane), NULL)"
     earliest = f"array_min(transform(state.turns, (turn, lane) -> {bid})).lane"
     counted = "transform(state.turns, (turn, lane) -> turn + int(lane = won))"
     advanced = f"struct({counted} AS turns, array_append(state.lanes, won) AS lanes)"
-    start = f"struct(array_repeat(0, {len(quotas)}) AS turns, array_repeat(0, 0) AS lanes)"
+    taken = "transform(released, (n, lane) -> n - int(array_contains(waiting, lane)))"
+    start = f"struct({taken} AS turns, array_repeat(0, 0) AS lanes)"
     step = f"(state, slot) -> transform(array({earliest}), won -> {advanced})[0]"
-    lanes = f"aggregate(sequence(0, {period - 1}), {start}, {step}).lanes"
-    turn = F.row_number().over(Window.partitionBy("lane").orderBy("offset")) - 1
-    return spark.sql(f"SELECT posexplode({lanes}) AS (offset, lane)").withColumn("turn", turn)
+    slots = f"sequence(origin, least(begin + {stretch}, {period}) - 1)"
+    from_last = F.row_number().over(Window.partitionBy("begin", "lane").orderBy(F.desc("step")))
+    return (
+        stretches.withColumn("done", F.expr(f"explode(array(aggregate({slots}, {start}, {step})))"))
+        .selectExpr("begin", "origin", "done.turns", "posexplode(done.lanes) AS (step, lane)")
+        .where("origin + step >= begin")
+        .selectExpr("begin", "step", "origin + step AS offset", "lane", "turns[lane] AS turns")
+        .select("offset", "lane", (F.col("turns") - from_last).alias("turn"))
+    )
 
 
 def _amount(size: Column | None) -> Column:
@@ -124,22 +153,24 @@ def _place(rows: DataFrame, weights: Weights, block_size: int, epochs: int, seed
     named = sorted(source for source in weights if source is not None)
     ranked, sizes = _rank_in_lanes(rows, named, seed)
     lanes = enumerate([None, *named])
-    quotas = _quotas([weights.get(source, 0) if lane in sizes else 0 for lane, source in lanes])
+    present = [weights.get(source, 0) if lane in sizes else 0 for lane, source in lanes]
+    whole = isinstance(weights, Amounts)
+    quotas = [-(-own * epochs // block_size) for own in present] if whole else _quotas(present)
     period = sum(quotas)
-    turns = store(period_schedule(rows.sparkSession, quotas), "period").rows
+    turns = store(period_schedule(rows.sparkSession, quotas), "period")
 
     def with_slots(blocks: DataFrame) -> DataFrame:
         return (
             blocks.withColumn("quota", F.expr(f"nullif(array({literals(quotas)})[lane], 0)"))
             .withColumn("turn", F.expr("block % quota"))
-            .join(F.broadcast(turns), ["lane", "turn"], "left")
+            .join(turns.for_lookup(MAX_LOOKUP_ROWS), ["lane", "turn"], "left")
             .withColumn("slot", F.expr(f"block div quota * {period} + offset"))
         )
 
     size = f"bigint(array({literals(sizes.get(lane, 0) for lane in range(len(quotas)))})[lane])"
     n_blocks = F.expr(f"({size} * {epochs} + {block_size - 1}) div {block_size}")
-    lacking = turns.select("lane").distinct().withColumn("block", n_blocks)
-    end = with_slots(lacking).agg(F.min("slot")).first()[0] or 0
+    lacking = turns.rows.select("lane").distinct().withColumn("block", n_blocks)
+    end = period if whole else with_slots(lacking).agg(F.min("slot")).first()[0] or 0
     blocks = (
         ranked.withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
         .withColumn("rank", F.expr(f"epoch * {size} + rank"))

@@ -72,8 +72,7 @@ def test_odd_rows_pass_through_every_stage(spark, tmp_path):
     assert good == given
     assert sorted(row[0] for row in (good - distinct).elements()) == [901, 902, 905]
     assert clean == Counter(row for row in distinct if item not in (row[1] or "")) != distinct
-    # The largest source runs out of blocks before the lone row without a source is due.
-    assert mixed == Counter(row for row in clean if row[3] is not None)
+    assert mixed == clean
     pieces = tables[-1].selectExpr("inline(arrays_zip(doc_ids, doc_offsets))").collect()
     begun = Counter(doc_id for doc_id, offset in pieces if offset == 0)
     assert begun == Counter(row[0] for row in mixed.elements())

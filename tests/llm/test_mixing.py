@@ -9,7 +9,7 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from isotach.llm.mixing import capped_weights, mix_sources, schedule_sources
+from isotach.llm.mixing import capped_weights, mix_sources, period_schedule, schedule_sources
 from tests.builders import tuples
 from tests.llm.corpus import ODD_ROWS, documents, runs_python
 
@@ -65,6 +65,25 @@ def test_only_a_dominant_source_is_capped(spark):
     assert capped_weights(corpus(spark, sizes)) == {**sizes, "hot": 40}
 
 
+def test_uncapped_sources_of_a_large_corpus_lose_nothing(spark):
+    source = "CASE WHEN id < 15 THEN NULL WHEN id < 234 THEN 'small' ELSE string(id % 20) END"
+    docs = spark.range(200_015).selectExpr("id AS doc_id", f"{source} AS source")
+    placed = schedule_sources(docs, capped_weights(docs))
+    on_time = placed.where("in_mix AND release <= slot AND slot < deadline")
+    assert on_time.select("position").distinct().count() == 200_015
+
+
+@pytest.mark.parametrize("quotas", [[1, 7001, 0, 13, 2999, 500, 500], [3, *range(90, 130)], [2500]])
+def test_stretches_of_a_long_period_add_up_to_the_sequential_schedule(spark, quotas):
+    period, done, expected = sum(quotas), Counter(), []
+    for slot in range(period):
+        released = [n for n, quota in enumerate(quotas) if done[n] * period < (slot + 1) * quota]
+        lane = min(released, key=lambda n: -(-(done[n] + 1) * period // quotas[n]))
+        expected.append((slot, lane, done[lane]))
+        done[lane] += 1
+    assert tuples(period_schedule(spark, quotas), "offset", "lane", "turn") == expected
+
+
 def test_odd_rows_all_get_a_place(spark):
     docs = documents(spark, ODD_ROWS)
     assert tuples(mix_sources(docs, capped_weights(docs), block_size=1)) == tuples(docs)
