@@ -15,17 +15,17 @@ tokens or characters.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from isotach.functions.literals import literals
-from isotach.llm.rows import MAX_LOOKUP_ROWS
-from isotach.workspace import store
+from isotach.llm.rows import MAX_LOOKUP_ROWS, look_up
+from isotach.workspace import Stored, store
 
 MAX_PERIOD = 10_000
-MAX_NAMED_SOURCES = 1000
 BLOCK_DOCUMENTS = 4
 ROWS_PER_SORT = 500_000
 STRETCH_SLOTS = 1000
@@ -33,26 +33,39 @@ STRETCH_SLOTS = 1000
 Weights = Mapping[str | None, float]
 
 
-class Amounts(dict[str | None, int]):
-    """Weights that also say how much of each source the mix takes. They are never rounded down."""
+class Amounts(Mapping[str | None, int]):
+    """Weights that also say how much of each source the mix takes. They are never rounded down.
+
+    They stay in a ``table`` of ``source`` and ``weight``, and are fetched only if read as a
+    mapping. The key ``None`` stands for the null source alone.
+    """
+
+    def __init__(self, table: Stored) -> None:
+        self.table = table
+
+    def __getitem__(self, source: str | None) -> int:
+        return self._fetched[source]
+
+    def __iter__(self) -> Iterator[str | None]:
+        return iter(self._fetched)
+
+    def __len__(self) -> int:
+        return self.table.count
+
+    @cached_property
+    def _fetched(self) -> dict[str | None, int]:
+        return dict(self.table.rows.collect())
 
 
 def capped_weights(docs: DataFrame, max_ratio: float = 2.0, size: Column | None = None) -> Amounts:
     """Weights by size, except that no source counts for more than ``max_ratio`` times the mean.
 
-    Null sources and those with under a thousandth of the corpus share the key ``None``.
+    Every source has a weight of its own and counts for the mean. Null sources are one source.
     """
-    amount = F.sum(_amount(size)).alias("amount")
-    total = docs.agg(amount).first()[0] or 0
-    sources = docs.where("source IS NOT NULL").groupBy("source").agg(amount)
-    sizes = dict(sources.where(F.col("amount") * MAX_NAMED_SOURCES >= total).collect())
-    if rest := total - sum(sizes.values()):
-        sizes[None] = rest
-    capped = {
-        source: own if source is None else min(own, max_ratio * total / len(sizes))
-        for source, own in sizes.items()
-    }
-    return Amounts({source: math.ceil(own) for source, own in capped.items()})
+    sizes = store(docs.groupBy("source").agg(F.sum(_amount(size)).alias("amount")), "sources")
+    total = sizes.rows.agg(F.sum("amount")).first()[0] or 0
+    weight = F.ceil(F.least("amount", F.lit(max_ratio * total / max(sizes.count, 1))))
+    return Amounts(Stored(sizes.rows.select("source", weight.alias("weight")), sizes.count))
 
 
 def parse_weights(text: str) -> dict[str | None, float]:
@@ -82,7 +95,8 @@ def schedule_sources(
     name. Repeated rows each get a position, and texts are not looked at.
 
     :class:`Amounts` are rounded up to whole blocks instead, and the mix ends after just those
-    blocks. So with :func:`capped_weights` only a capped source has rows outside the mix.
+    blocks. So with :func:`capped_weights` only a capped source has rows outside the mix. Sources
+    with equally many blocks bid for slots together, and take them in turn by name.
     """
     rows = docs.select(F.struct("doc_id", "source").alias("row"), _amount(size))
     placed = _place(rows, weights, block_size, epochs, seed)
@@ -106,74 +120,104 @@ def mix_sources(
 def period_schedule(spark: SparkSession, quotas: list[int]) -> DataFrame:
     """The ``offset`` in a period of each ``turn`` of each ``lane``, an index into ``quotas``.
 
-    A stretch of slots needs nothing from the one before. How many blocks wait at a slot follows
-    from the quotas, and they are taken to be those due last. That is right for a block which
-    outlasts all others, so after a run-up in which all others fall due the schedule is exact.
+    Each stretch of slots starts from the turns taken before it, so tasks work side by side.
     """
     period = sum(quotas)
-    run_up = max((period // quota + 2 for quota in sorted(filter(None, quotas))[1:]), default=0)
-    stretch = max(STRETCH_SLOTS, run_up)
-    every_quota = f"CAST(array({literals(quotas)}) AS array<bigint>)"
-    quota = f"{every_quota}[lane]"
-    released = f"transform({every_quota}, q -> (q * origin + {period - 1}) div {max(period, 1)})"
-    due = f"struct((n * {period} + {quota} - 1) div nullif({quota}, 0) AS due, lane AS lane)"
-    latest = f"sort_array(transform(released, (n, lane) -> {due}), false).lane"
-    backlog = "int(aggregate(released, -origin, (total, n) -> total + n))"
-    stretches = (
-        spark.range(0, period, stretch)
-        .selectExpr("id AS begin", f"greatest(id - {run_up}, 0) AS origin")
-        .withColumn("released", F.expr(released))
-        .withColumn("waiting", F.expr(f"explode(array(slice({latest}, 1, {backlog})))"))
-    )
+    quota = f"{_array(quotas)}[lane]"
     deadline = f"((turn + 1) * {period} + {quota} - 1) div {quota}"
     bid = f"IF(turn * {period} < (slot + 1) * {quota}, struct({deadline}, lane AS lane), NULL)"
     earliest = f"array_min(transform(state.turns, (turn, lane) -> {bid})).lane"
     counted = "transform(state.turns, (turn, lane) -> turn + int(lane = won))"
     advanced = f"struct({counted} AS turns, array_append(state.lanes, won) AS lanes)"
-    taken = "transform(released, (n, lane) -> n - int(array_contains(waiting, lane)))"
-    start = f"struct({taken} AS turns, array_repeat(0, 0) AS lanes)"
+    start = "struct(taken AS turns, array_repeat(0, 0) AS lanes)"
     step = f"(state, slot) -> transform(array({earliest}), won -> {advanced})[0]"
-    slots = f"sequence(origin, least(begin + {stretch}, {period}) - 1)"
-    from_last = F.row_number().over(Window.partitionBy("begin", "lane").orderBy(F.desc("step")))
+    slots = f"sequence(begin, least(begin + {STRETCH_SLOTS}, {period}) - 1)"
+    from_last = F.row_number().over(Window.partitionBy("begin", "lane").orderBy(F.desc("offset")))
     return (
-        stretches.withColumn("done", F.expr(f"explode(array(aggregate({slots}, {start}, {step})))"))
-        .selectExpr("begin", "origin", "done.turns", "posexplode(done.lanes) AS (step, lane)")
-        .where("origin + step >= begin")
-        .selectExpr("begin", "step", "origin + step AS offset", "lane", "turns[lane] AS turns")
+        _stretches(spark, quotas)
+        .withColumn("done", F.expr(f"explode(array(aggregate({slots}, {start}, {step})))"))
+        .selectExpr("begin", "done.turns", "posexplode(done.lanes) AS (step, lane)")
+        .selectExpr("begin", "begin + step AS offset", "lane", "turns[lane] AS turns")
         .select("offset", "lane", (F.col("turns") - from_last).alias("turn"))
     )
 
 
+def _stretches(spark: SparkSession, quotas: list[int]) -> DataFrame:
+    """The slots at which stretches ``begin``, and the turns that each lane has ``taken`` by then.
+
+    How many released blocks wait at a slot follows from the quotas. A block can have waited only
+    in a place that the backlog has had ever since its release. Blocks that are due last are served
+    last, so they choose first, each the highest such place that is free. The others are done.
+    """
+    period, tasks = sum(quotas), spark.sparkContext.defaultParallelism
+    released = f"(quota * {{}} + {period - 1}) div {max(period, 1)}".format
+    backlog = f"aggregate({_array(quotas)}, -slot, (total, quota) -> total + {released('slot')})"
+    backlogs = f"transform(sequence(begin - {STRETCH_SLOTS - 1}, begin), slot -> {backlog})"
+    waited = f"int(least(begin - (released - 1) * {period} div quota, {STRETCH_SLOTS}))"
+    lowest = f"IF(released = 0, 0, array_min(slice(backlogs, -{waited}, {waited})))"
+    since_release = Window.partitionBy("lane", "released").orderBy("begin")
+    last_blocks = (
+        spark.range(0, period, STRETCH_SLOTS)
+        .toDF("begin")
+        .withColumn("backlogs", F.expr(f"explode(array({backlogs}))"))
+        .selectExpr("*", f"posexplode({_array(quotas)}) AS (lane, quota)")
+        .withColumn("released", F.expr(released("begin")))
+        .withColumn("due", F.expr(f"(released * {period} + quota - 1) div nullif(quota, 0)"))
+        .selectExpr("begin", "due", "lane", "released", f"{lowest} AS room")
+        .withColumn("room", F.min("room").over(since_release))
+    )
+    taken = "struct(block.lane AS lane, block.released - int(place > 0) AS turns)"
+    chosen = f"array_remove(state.free, place) AS free, array_append(state.lanes, {taken}) AS lanes"
+    highest = "coalesce(array_max(filter(state.free, place -> place <= block.room)), 0)"
+    choose = f"(state, block) -> transform(array({highest}), place -> struct({chosen}))[0]"
+    nothing = "CAST(array() AS array<struct<lane: int, turns: bigint>>)"
+    start = f"struct(CAST(sequence(1, size(blocks)) AS array<int>) AS free, {nothing} AS lanes)"
+    settled = f"sort_array(aggregate(sort_array(blocks, false), {start}, {choose}).lanes)"
+    return (
+        last_blocks.repartition(tasks, "begin")
+        .groupBy("begin")
+        .agg(F.collect_list(F.struct("due", "lane", "released", "room")).alias("blocks"))
+        .selectExpr("begin", f"{settled}.turns AS taken")
+    )
+
+
+def _array(numbers: list[int]) -> str:
+    return f"CAST(array({literals(numbers)}) AS array<bigint>)"
+
+
 def _amount(size: Column | None) -> Column:
     least = F.lit(1).cast("bigint")
     return (least if size is None else F.greatest(size.cast("bigint"), least)).alias("amount")
 
 
 def _place(rows: DataFrame, weights: Weights, block_size: int, epochs: int, seed: int) -> DataFrame:
-    named = sorted(source for source in weights if source is not None)
-    ranked, sizes = _rank_in_lanes(rows, named, seed)
-    lanes = enumerate([None, *named])
-    present = [weights.get(source, 0) if lane in sizes else 0 for lane, source in lanes]
-    whole = isinstance(weights, Amounts)
-    quotas = [-(-own * epochs // block_size) for own in present] if whole else _quotas(present)
-    period = sum(quotas)
+    draw = F.xxhash64("row.doc_id", F.lit(seed))
+    if whole := isinstance(weights, Amounts):
+        ranked, sizes = _rank_in_groups(rows, F.struct("row.source"), draw)
+        seated, quotas = _lanes_by_quota(sizes, weights, block_size, epochs)
+    else:
+        named = sorted(source for source in weights if source is not None)
+        place = F.array_position(F.lit(named).cast("array<string>"), F.col("row.source"))
+        ranked, sizes = _rank_in_groups(rows, F.coalesce(place, F.lit(0)).cast("int"), draw)
+        seated, quotas = _lanes_by_name(sizes, [weights.get(one, 0) for one in [None, *named]])
+    period, seats = sum(quotas), store(seated, "seats")
     turns = store(period_schedule(rows.sparkSession, quotas), "period")
 
     def with_slots(blocks: DataFrame) -> DataFrame:
+        n_seats = f"{_array(quotas)}[lane] div quota"
         return (
-            blocks.withColumn("quota", F.expr(f"nullif(array({literals(quotas)})[lane], 0)"))
-            .withColumn("turn", F.expr("block % quota"))
+            blocks.withColumn("turn", F.expr(f"block % quota * ({n_seats}) + seat"))
             .join(turns.for_lookup(MAX_LOOKUP_ROWS), ["lane", "turn"], "left")
             .withColumn("slot", F.expr(f"block div quota * {period} + offset"))
         )
 
-    size = f"bigint(array({literals(sizes.get(lane, 0) for lane in range(len(quotas)))})[lane])"
-    n_blocks = F.expr(f"({size} * {epochs} + {block_size - 1}) div {block_size}")
-    lacking = turns.rows.select("lane").distinct().withColumn("block", n_blocks)
+    n_blocks = F.expr(f"(size * {epochs} + {block_size - 1}) div {block_size}")
+    lacking = seats.rows.withColumn("block", n_blocks)
     end = period if whole else with_slots(lacking).agg(F.min("slot")).first()[0] or 0
     blocks = (
-        ranked.withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
-        .withColumn("rank", F.expr(f"epoch * {size} + rank"))
+        look_up(ranked, seats, "group", "size")
+        .withColumn("epoch", F.explode(F.lit(list(range(epochs)))))
+        .withColumn("rank", F.expr("epoch * size + rank"))
         .withColumn("block", F.expr(f"rank div {block_size}"))
     )
     return with_slots(blocks).selectExpr(
@@ -189,30 +233,60 @@ def _place(rows: DataFrame, weights: Weights, block_size: int, epochs: int, seed
     )
 
 
-def _rank_in_lanes(rows: DataFrame, named: list[str], seed: int) -> tuple[DataFrame, dict]:
-    """Each ``row`` with its ``lane`` and ``rank``, and the size of each lane.
+def _lanes_by_name(sizes: DataFrame, weights: list[float]) -> tuple[DataFrame, list[int]]:
+    """Each numbered ``group`` in the only ``seat`` of its own ``lane``, and the lanes' quotas."""
+    present = {row.group for row in sizes.collect()}
+    quotas = _quotas([weight if lane in present else 0 for lane, weight in enumerate(weights)])
+    quota = f"nullif({_array(quotas)}[`group`], 0) AS quota"
+    return sizes.selectExpr("*", quota, "`group` AS lane", "0 AS seat"), quotas
+
+
+def _lanes_by_quota(
+    sizes: DataFrame, amounts: Amounts, block_size: int, epochs: int
+) -> tuple[DataFrame, list[int]]:
+    """Each source's ``quota`` of blocks and its ``seat`` in a ``lane``, and the lanes' quotas.
+
+    Sources with equal quotas take the turns of one lane in rotation. Each such turn lies between
+    the source's own release and deadline, and ``n`` blocks make under ``sqrt(2 * n)`` lanes.
+    """
+    weights = amounts.table.rows.select(F.struct("source").alias("group"), "weight")
+    quota = F.expr(f"(weight * {epochs} + {block_size - 1}) div {block_size}").alias("quota")
+    weighted = sizes.join(weights, "group").select("group", "size", quota).where("quota > 0")
+    places = {"part": F.spark_partition_id(), "id": F.monotonically_increasing_id()}
+    sources = store(weighted.orderBy("quota", "group").withColumns(places), "quotas").rows
+    parts = (
+        sources.groupBy("quota", "part")
+        .agg(F.count("*").alias("total"), F.min("id").alias("first_id"))
+        .withColumn("earlier", _sum_before("total", ["quota"], ["part"]))
+    )
+    n_seats = dict(sorted(sources.groupBy("quota").count().collect()))
+    lane = f"int(array_position({_array(list(n_seats))}, quota)) - 1 AS lane"
+    seated = sources.join(parts, ["quota", "part"]).selectExpr(
+        "`group`", "size", "quota", lane, "earlier + id - first_id AS seat"
+    )
+    return seated, [own * count for own, count in n_seats.items()]
+
+
+def _rank_in_groups(rows: DataFrame, group: Column, draw: Column) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``group`` and ``rank``, and the ``size`` of each group.
 
-    A rank is the amount that comes before the row in a random order of its lane. No source is
+    A rank is the amount that comes before the row in a random order of its group. No group is
     sorted in one task: ranges of the random draw are ranked by themselves, and the sizes of the
     earlier ranges are added.
     """
     range_bits = max(8, (rows.count() // ROWS_PER_SORT).bit_length())
-    place = F.array_position(F.lit(named).cast("array<string>"), F.col("row.source"))
-    drawn = rows.select(
-        "*",
-        F.coalesce(place, F.lit(0)).cast("int").alias("lane"),
-        F.shiftrightunsigned(F.xxhash64("row.doc_id", F.lit(seed)), 1).alias("draw"),
-    ).withColumn("range", F.shiftright("draw", 63 - range_bits))
-    totals = drawn.groupBy("lane", "range").agg(F.sum("amount").alias("total"))
-    earlier = _sum_before("total", ["lane"], ["range"])
+    drawn = rows.select("*", group.alias("group"), F.shiftrightunsigned(draw, 1).alias("draw"))
+    drawn = drawn.withColumn("range", F.shiftright("draw", 63 - range_bits))
+    totals = drawn.groupBy("group", "range").agg(F.sum("amount").alias("total"))
+    earlier = _sum_before("total", ["group"], ["range"])
     ranges = store(totals.withColumn("earlier", earlier), "ranges")
-    sizes = dict(ranges.rows.groupBy("lane").sum("total").collect())
+    sizes = ranges.rows.groupBy("group").agg(F.sum("total").alias("size"))
 
     fields = rows.schema["row"].dataType.names
     ties = [f"row.{name}" for name in ("doc_id", "source", "text") if name in fields]
-    within = _sum_before("amount", ["lane", "range"], ["draw", "amount", *ties])
-    ranked = drawn.join(ranges.for_lookup(MAX_LOOKUP_ROWS), ["lane", "range"])
-    return ranked.select("row", "lane", (F.col("earlier") + within).alias("rank")), sizes
+    within = _sum_before("amount", ["group", "range"], ["draw", "amount", *ties])
+    ranked = drawn.join(ranges.for_lookup(MAX_LOOKUP_ROWS), ["group", "range"])
+    return ranked.select("row", "group", (F.col("earlier") + within).alias("rank")), sizes
 
 
 def _sum_before(name: str, group: list[str], order: list[str]) -> Column:

@@ -73,7 +73,16 @@ def test_uncapped_sources_of_a_large_corpus_lose_nothing(spark):
     assert on_time.select("position").distinct().count() == 200_015
 
 
-@pytest.mark.parametrize("quotas", [[1, 7001, 0, 13, 2999, 500, 500], [3, *range(90, 130)], [2500]])
+@pytest.mark.parametrize(
+    "quotas",
+    [
+        [1, 7001, 0, 13, 2999, 500, 500],
+        [3, *range(90, 130)],
+        [2500],
+        [1, 1, 2, 3, 5, 8, 13, 9001, 20_011],
+        list(range(120)),
+    ],
+)
 def test_stretches_of_a_long_period_add_up_to_the_sequential_schedule(spark, quotas):
     period, done, expected = sum(quotas), Counter(), []
     for slot in range(period):
@@ -84,6 +93,21 @@ def test_stretches_of_a_long_period_add_up_to_the_sequential_schedule(spark, quo
     assert tuples(period_schedule(spark, quotas), "offset", "lane", "turn") == expected
 
 
+def test_every_source_of_a_long_tail_has_its_own_weight_and_deadlines(spark):
+    sizes = {"hot": 12_500, None: 1} | {f"s{n}": 1 + n % 24 for n in range(2000)}
+    cap = math.ceil(2 * sum(sizes.values()) / len(sizes))
+    docs = corpus(spark, sizes)
+    mixed = schedule_sources(docs, capped_weights(docs), block_size=1).where("in_mix").collect()
+    taken, done = Counter(row.source for row in mixed), Counter()
+    assert taken["hot"] == cap
+    assert taken == {**sizes, "hot": cap}
+    for slot, row in enumerate(sorted(mixed, key=lambda row: row.position)):
+        share, block = Fraction(taken[row.source], len(mixed)), done[row.source]
+        assert (row.release, row.deadline) == (block // share, math.ceil((block + 1) / share))
+        assert row.release <= row.slot == slot < row.deadline
+        done[row.source] += 1
+
+
 def test_odd_rows_all_get_a_place(spark):
     docs = documents(spark, ODD_ROWS)
     assert tuples(mix_sources(docs, capped_weights(docs), block_size=1)) == tuples(docs)
