@@ -38,12 +38,34 @@ class RandomnessModel:
 
     def log_likelihood_ratio(self, token: Column) -> Column:
         """Positive where the token looks more like a random string than like an identifier."""
-        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        return F.aggregate(self._step_ratios(token), F.lit(0.0), lambda total, step: total + step)
+
+    def has_random_run(self, token: Column, min_chars: int, min_log_ratio: float) -> Column:
+        """Whether ``min_chars`` or more successive characters reach ``min_log_ratio`` each."""
+        steps = max(min_chars - 1, 0)
+
+        def state(last: Column, before: Column, found: Column) -> Column:
+            return F.struct(last.alias("last"), before.alias("before"), found.alias("found"))
+
+        def reached(run: Column, end: Column) -> Column:
+            return run.found | ((end >= steps) & (run.last + run.before >= min_log_ratio))
 
-        def summed(ratios: Column) -> Column:
-            return F.aggregate(_steps(token), F.lit(0.0), lambda total, n: total + F.get(ratios, n))
+        def search(gains: Column) -> Column:
+            # The best run up to a step is the shortest one allowed, and what pays off before it.
+            def advance(run: Column, n: Column) -> Column:
+                leaving = F.coalesce(F.get(gains, n - steps), F.lit(0.0))
+                before = F.greatest(run.before + leaving, F.lit(0.0))
+                return state(run.last + F.get(gains, n) - leaving, before, reached(run, n))
 
-        return _let(table, summed)
+            start = state(F.lit(0.0), F.lit(0.0), F.lit(False))
+            places = F.transform(gains, lambda _, n: n)
+            return F.aggregate(places, start, advance, lambda run: reached(run, F.size(gains)))
+
+        return _let(F.transform(self._step_ratios(token), lambda one: one - min_log_ratio), search)
+
+    def _step_ratios(self, token: Column) -> Column:
+        table = F.split(F.lit(",".join(map(str, self.log_ratios))), ",").cast("array<double>")
+        return _let(table, lambda ratios: F.transform(_steps(token), lambda n: F.get(ratios, n)))
 
 
 def train_randomness_model(samples: DataFrame, smoothing: float = 0.5) -> RandomnessModel:
@@ -123,7 +145,8 @@ def find_secrets(
 ) -> DataFrame:
     """Each row's ``doc_id`` and ``spans``: ``kind``, ``start`` and ``end``, in code points.
 
-    A token of ``min_chars`` or more is ``random`` from ``min_log_ratio`` per character on.
+    A token is ``random`` if any run of ``min_chars`` or more in it reaches ``min_log_ratio`` per
+    character, so a long path does not hide a key. The span is that of the whole token.
     Spans start at zero, exclude their end, and are ordered by start and then as in ``KINDS``.
     Spans of different kinds may overlap, but a ``random`` token that is just a match of a
     pattern is not reported twice. Rows are scanned one by one without a shuffle, so repeated rows
@@ -136,7 +159,7 @@ def find_secrets(
 
     def looks_random(match: Column) -> Column:
         known = match.rlike(f"^({ACCESS}|{HEX})$")
-        return ~known & (model.log_likelihood_ratio(match) >= min_log_ratio * F.length(match))
+        return ~known & model.has_random_run(match, min_chars, min_log_ratio)
 
     rules = (
         (ASSIGN, long_value),

@@ -49,6 +49,17 @@ def test_unseen_random_strings_are_told_from_identifiers(spark, model):
     assert not any(found[100:])
 
 
+def test_a_long_path_does_not_hide_a_key(spark, model):
+    draw = random.Random(5)
+    alphabets = [string.ascii_letters + string.digits, string.ascii_lowercase]
+    keys = ["".join(draw.choices(alphabet, k=20)) for alphabet in alphabets * 100]
+    paths = ["/".join(prose(seed, 12).rstrip(".").lower().split()) for seed in range(200)]
+    forms = ["{0}", "{1}/{0}", "{1}={0}-{1}", "{1}/{1}"]
+    found = spans_of(spark, model, [x.format(*pair) for x in forms for pair in zip(keys, paths)])
+    bare, after, within, without = (sum(map(bool, found[n : n + 200])) for n in range(0, 800, 200))
+    assert (bare, after, within, without) == (200, 200, 200, 0)
+
+
 def test_without_samples_only_patterns_count(spark):
     samples = spark.sql("SELECT * FROM VALUES ('ab', NULL), (NULL, true) AS t (token, is_secret)")
     blank = train_randomness_model(samples.union(labelled_samples(documents(spark, []))))
