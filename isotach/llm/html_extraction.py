@@ -2,6 +2,7 @@
 
 The pages of a host are gathered in cohorts of bounded size, and each cohort deduces its template.
 The article is the part of the template whose slots hold the most text of each page's own.
+Recurring texts are counted over the whole host first, as a cohort may hold few pages of a layout.
 """
 
 from __future__ import annotations
@@ -9,17 +10,19 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from itertools import dropwhile, filterfalse
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from isotach.llm.html_blocks import PROSE, Part, read_blocks
 from isotach.llm.page_templates import Filling, Role, Template
 from isotach.llm.rows import look_up, utf8
-from isotach.workspace import store
+from isotach.workspace import FREE_SHUFFLES, session_settings, store
 
 COHORT_PAGES = 100
 COHORT_BYTES = 8 << 20
@@ -58,20 +61,78 @@ def extract_articles(pages: DataFrame, cohort_pages: int = COHORT_PAGES) -> Data
     cohorts = F.ceil(load).alias("cohorts")
     large_hosts = store(hosted.groupBy("host").agg(cohorts).where("cohorts > 1"), "hosts")
     cohort = F.pmod(F.xxhash64("page_id", "url", "html"), F.coalesce("cohorts", F.lit(1)))
+    dealt = look_up(hosted, large_hosts, "host", "cohorts").withColumn("cohort", cohort)
+    recurring = _recurring_texts(dealt.where("cohorts > 1"), cohort_pages)
     return (
-        look_up(hosted, large_hosts, "host", "cohorts")
-        .withColumn("cohort", cohort)
-        .groupBy("host", "cohort")
+        dealt.groupBy("host", "cohort")
+        .cogroup(recurring.groupBy("host", "cohort"))
         .applyInArrow(_extract_cohort, "page_id bigint, url string, text string")
     )
 
 
-def _extract_cohort(cohort: pa.Table) -> pa.Table:
+def _recurring_texts(pages: DataFrame, cohort_pages: int) -> DataFrame:
+    """For each ``host`` and ``cohort``, the ``text`` keys that recur on the host, by ``witnesses``.
+
+    Those are the distinct pages with the text at the same place, out of at most ``cohort_pages``
+    that use the place. So texts that meet by chance do not turn into stock as a host grows.
+    """
+    schema = "host bigint, cohort bigint, page bigint, keys array<struct<place:bigint,text:bigint>>"
+    named = pages.select("host", "cohort", F.xxhash64("html").alias("page"), "html")
+    listed = store(named.mapInArrow(_list_texts, schema), "texts", "zstd")
+    distinct = listed.rows.dropDuplicates(["host", "page"])
+    seen = distinct.select(F.inline("keys")).groupBy("place", "text").count()
+    places = distinct.select(F.explode(F.array_distinct("keys.place")).alias("place"))
+    users = places.groupBy("place").agg(F.count("*").alias("users"))
+    witnesses = F.expr(f"least(count, count * {cohort_pages} div users)").alias("witnesses")
+    shared = seen.where(f"count >= {MIN_WITNESSES}").join(users, "place")
+    stock = shared.select("text", "count", witnesses).where(f"witnesses >= {MIN_WITNESSES}")
+    asked = listed.rows.select("host", "cohort", F.explode("keys.text").alias("text"))
+    with session_settings(pages.sparkSession, FREE_SHUFFLES):
+        counted = store(stock, "stock")
+        found = look_up(asked, counted, "text", "count").where("witnesses IS NOT NULL")
+        recurring = store(found.drop("count").distinct(), "recurring")
+    listed.free()
+    counted.free()
+    return recurring.rows
+
+
+def _list_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kind = pa.list_(pa.struct({"place": pa.int64(), "text": pa.int64()}))
+    for batch in batches:
+        pages = (read_blocks(html.as_py().decode(errors="replace")) for html in batch["html"])
+        keys = (list(set(one)) for one in map(_text_keys, pages, batch["host"].to_pylist()))
+        yield batch.drop_columns("html").append_column("keys", pa.array(keys, kind))
+
+
+def _text_keys(page: list[Part], host: int) -> Iterator[tuple[int, int]]:
+    """For each text of a page, a hash of its place on the host, and one of the text there."""
+
+    def within(place: int, name: str) -> int:
+        return xxhash.xxh64_intdigest(name.encode(errors="replace"), place % 2**64) - 2**63
+
+    places = [host]
+    for kind, element, text, _ in page:
+        if kind == "start":
+            names = (name for name in element.names if not name[-3:].isdigit())
+            places.append(within(places[-1], " ".join((element.tag, *names))))
+        elif kind == "end":
+            places.pop()
+        else:
+            yield places[-1], within(places[-1], text)
+
+
+def _extract_cohort(cohort: pa.Table, recurring: pa.Table) -> pa.Table:
     htmls = cohort["html"].to_pylist()
     distinct = sorted(set(htmls))
     pages = [read_blocks(html.decode(errors="replace")) for html in distinct]
-    reader = _ArticleReader(Template(pages))
-    texts = dict(zip(distinct, map(reader.article, pages, reader.template.fillings)))
+    template = Template(pages)
+    if witnesses := dict(zip(recurring["text"].to_pylist(), recurring["witnesses"].to_pylist())):
+        for page, fillings in zip(pages, template.fillings):
+            for n, (_, text) in enumerate(_text_keys(page, recurring["host"][0].as_py())):
+                if witnesses.get(text, 0) > fillings[n].pages:
+                    fillings[n] = fillings[n]._replace(pages=witnesses[text])
+    reader = _ArticleReader(template)
+    texts = dict(zip(distinct, map(reader.article, pages, template.fillings)))
     extracted = pa.array([texts[html] for html in htmls], pa.string())
     return cohort.select(["page_id", "url"]).append_column("text", extracted)
 

@@ -95,6 +95,14 @@ def test_a_broken_headline_and_its_lead_go_with_the_body(spark):
     assert tuples(found, "page_id", "text") == expected
 
 
+def test_fixed_text_of_a_rare_layout_is_known_from_the_whole_host(spark):
+    made = [page("semantic" if n % 250 else "meaningless", n, n) for n in range(2000)]
+    pages = [(n, f"https://large.example.org/{n}", html) for n, (html, _) in enumerate(made)]
+    found = tuples(extract_articles(frame(spark, PAGES.schema, pages)), "page_id", "text")
+    assert sum("Tell your friends" in text for _, text in found) == 0
+    assert found == [(n, text) for n, (_, text) in enumerate(made)]
+
+
 def test_odd_pages(spark):
     cases = [
         (None, None, None, ""),
