@@ -22,6 +22,7 @@ from isotach.plans.loads import warehouse_with_facts
 from isotach.quality import gates
 from isotach.sinks.fact_table import INSERTED
 from isotach.sinks.warehouse import Warehouse
+from isotach.sizing import sized_session
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
 from isotach.streaming.weather import DailyClose, StrongWindEpisodes, TemperatureAlerts
@@ -107,6 +108,7 @@ def insert_staged(
     Grid files are staged as 'file_cells' and bulk text as 'text_cells'. A failed check of the
     staged cells fails the job before anything is inserted.
     """
+    spark = sized_session(spark, f"{warehouse_dir}/staging/{table}")
     warehouse = Warehouse(spark, warehouse_dir)
     staged = warehouse.read(f"staging/{table}")
     report = gates.run_checks_by_variable(staged, gates.staging_checks(box, row_floor))

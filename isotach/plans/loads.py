@@ -41,7 +41,13 @@ from isotach.operators.keys import require_primary_key
 from isotach.quality.caller_checks import CallerCheck, first_value_is
 from isotach.sinks.views import create_views
 from isotach.sinks.warehouse import Warehouse
-from isotach.sources.tables import GRID_SLICES, SOURCE_OBJECTS, STAGED_READINGS, WEATHER_FACTS
+from isotach.sources.tables import (
+    GRID_SLICES,
+    SOURCE_OBJECTS,
+    STAGED_READINGS,
+    WEATHER_FACTS,
+    session_for,
+)
 from isotach.workspace import side_by_side
 
 FIRST_RUN = date(2020, 11, 1)
@@ -134,6 +140,7 @@ def monthly_load(
     and an existing row always wins, so a second run adds nothing. The outcome is logged; with
     ``enforce`` a bad one also fails the job.
     """
+    spark = session_for(spark, data_dir, GRID_SLICES, WEATHER_FACTS)
     warehouse = warehouse_with_facts(spark, data_dir, output)
     outcome = MonthlyLoad(warehouse, slice_archive(spark, data_dir)).run(run_date)
     if enforce:
@@ -233,6 +240,7 @@ def assemble_and_insert(spark: SparkSession, data_dir: str, output: str | None =
     This is the second half of a load, without gates, for staging that was filled in another way.
     Readings without a whole key go to quarantine.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS, WEATHER_FACTS)
     warehouse = warehouse_with_facts(spark, data_dir, output)
     staged, before = STAGED_READINGS.read(spark, data_dir), warehouse.facts.read()
     insert, _ = side_by_side(
@@ -268,6 +276,7 @@ def fact_partitioned_write(
     This moves an existing table into a warehouse. The report is read back from the files, with
     rows that no range takes as 'unrouted', so its counts must add up to the input's.
     """
+    spark = session_for(spark, data_dir, WEATHER_FACTS)
     facts, table = WEATHER_FACTS.read(spark, data_dir), Warehouse(spark, output).facts
     require_primary_key(facts, FACT_KEY)
     table.insert(facts, unique_keys=True)
@@ -287,6 +296,7 @@ def fact_range_read(
     ``start`` is included and ``end`` is not. Storage ranges and days outside them stay unread.
     A warehouse is read in place, and a plain table is partitioned into one first.
     """
+    spark = session_for(spark, data_dir, WEATHER_FACTS)
     in_place = WEATHER_FACTS.warehouse(spark, data_dir)
     warehouse = in_place or warehouse_with_facts(spark, data_dir, output)
     return warehouse.facts.read_between(start, end, box)

@@ -13,8 +13,13 @@ from pyspark.sql import SparkSession
 # is not split although packed grids grow tenfold when flattened. Staging sets this in any session.
 SMALL_FILES = {"spark.sql.files.openCostInBytes": "128k"}
 
+# A task keeps a file open for every variable instead of sorting its rows by variable. This
+# must not change while the session runs: a write planned under one value fails under another.
+OPEN_WRITERS = {"spark.sql.maxConcurrentOutputFileWriters": "12"}
+
 SETTINGS = {
     **SMALL_FILES,
+    **OPEN_WRITERS,
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,9 +27,6 @@ SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where that costs a following aggregate another shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A task keeps a file open for every variable instead of sorting its rows by variable. This
-    # must not change while the session runs: a write planned under one value fails under another.
-    "spark.sql.maxConcurrentOutputFileWriters": "12",
     # Listing a few years of day folders is quicker than starting a job to list them.
     "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
     # Every month and every batch runs the same few hundred pieces of generated code.

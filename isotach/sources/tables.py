@@ -16,6 +16,7 @@ from isotach.functions.times import is_within
 from isotach.model import DELIVERY_SCHEMA, FACT_SCHEMA
 from isotach.operators.periods import falls_on
 from isotach.sinks.warehouse import Warehouse
+from isotach.sizing import sized_session
 from isotach.workspace import Folder
 
 
@@ -26,6 +27,10 @@ class InputTable:
     name: str
     schema: str
 
+    def location(self, spark: SparkSession, data_dir: str) -> str:
+        """Where the table's files lie."""
+        return f"{data_dir}/{self.name}.parquet"
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """The table as it lies in ``data_dir``."""
         return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.name}.parquet")
@@ -41,6 +46,10 @@ class InputFacts(InputTable):
         found = Warehouse(spark, data_dir)
         return found if found.facts.files.version() else None
 
+    def location(self, spark: SparkSession, data_dir: str) -> str:
+        warehouse = self.warehouse(spark, data_dir)
+        return warehouse.facts.files.path if warehouse else super().location(spark, data_dir)
+
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse = self.warehouse(spark, data_dir)
         return warehouse.facts.read() if warehouse else super().read(spark, data_dir)
@@ -60,6 +69,11 @@ class InputFacts(InputTable):
         return super().read(spark, data_dir).where(falls_on("ts", days))
 
 
+def session_for(spark: SparkSession, data_dir: str, *tables: InputTable) -> SparkSession:
+    """The :func:`sized_session` for a job on these tables."""
+    return sized_session(spark, *(table.location(spark, data_dir) for table in tables))
+
+
 SOURCE_OBJECTS = InputTable(
     "source_objects", "object_key string, size_bytes bigint, modified_at timestamp_ntz"
 )

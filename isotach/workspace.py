@@ -49,6 +49,11 @@ class Folder:
         matches = self._files.globStatus(self._hadoop_path(self / pattern)) or []
         return sorted(match.getPath().toString()[len(self.path) + 1 :] for match in matches)
 
+    def size(self) -> int:
+        """The bytes of all files at or beneath this path; 0 if there are none."""
+        matches = self._files.globStatus(self._hadoop_path(self.path)) or []
+        return sum(self._files.getContentSummary(match.getPath()).getLength() for match in matches)
+
     def make(self, name: str) -> None:
         """Create a subfolder and its parents."""
         self._files.mkdirs(self._hadoop_path(self / name))
