@@ -36,7 +36,11 @@ class FileStore:
 
     def stage(self, warehouse: Warehouse, month: FileMonth, box: Box, tag: str) -> None:
         # A variable whose file is absent is staged empty, which its gates then refuse by name.
-        stage_month_files(warehouse, self._root / listing.data_folder(month), box, tag)
+        stage_month_files(warehouse, self.folder(month), box, tag)
+
+    def folder(self, month: FileMonth) -> str:
+        """Where the month's data files lie."""
+        return self._root / listing.data_folder(month)
 
 
 @dataclass(frozen=True)

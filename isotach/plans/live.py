@@ -12,6 +12,7 @@ from isotach.loading.monthly import (
     LoadSettings,
     MonthlyLoad,
     insert_readings,
+    monthly_run_dates,
     outcome_table,
     require_success,
 )
@@ -23,9 +24,11 @@ from isotach.quality import gates
 from isotach.sinks.fact_table import INSERTED
 from isotach.sinks.warehouse import Warehouse
 from isotach.sizing import sized_session
+from isotach.sources.tables import WEATHER_FACTS
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
 from isotach.streaming.weather import DailyClose, StrongWindEpisodes, TemperatureAlerts
+from isotach.workspace import Folder
 
 STREAM_JOBS = {
     job.name: job
@@ -56,6 +59,9 @@ def load_from_store(
     With ``until`` it catches up on all monthly runs up to that date. It fails, after all runs
     are done and logged, if any month was unavailable or failed a gate.
     """
+    runs = {run_date, *monthly_run_dates(run_date, until or run_date)}
+    months = (Folder(spark, _month_folder(spark, store, day)) for day in runs)
+    spark = sized_session(spark, max(months, key=Folder.size).path)
     settings = LoadSettings(box=box, row_floor=row_floor)
     load = MonthlyLoad(Warehouse(spark, warehouse_dir), FileStore(spark, store), settings)
     outcomes = load.catch_up(run_date, until) if until else [load.run(run_date)]
@@ -77,6 +83,8 @@ def facts_after_load(
     This shows what a load from the store would do, and leaves the given facts as they are. A month
     that is unpublished, has an unreadable file or fails a gate adds nothing; the logs say why.
     """
+    files = _month_folder(spark, store, run_date)
+    spark = sized_session(spark, files, WEATHER_FACTS.location(spark, data_dir))
     warehouse = warehouse_with_facts(spark, data_dir, output)
     settings = LoadSettings(box=box, row_floor=row_floor)
     MonthlyLoad(warehouse, FileStore(spark, store), settings).run(run_date)
@@ -88,6 +96,7 @@ def stage_grid_files(
     spark: SparkSession, folder: str, warehouse_dir: str, box: Box = LOAD_BOX
 ) -> DataFrame:
     """Stage the NetCDF files in a folder, and return those that had to be quarantined."""
+    spark = sized_session(spark, folder)
     return staging.stage_grid_files(Warehouse(spark, warehouse_dir), folder, box).refused
 
 
@@ -163,3 +172,7 @@ def query_warehouse(spark: SparkSession, warehouse_dir: str, statement: str) ->
     """Run Spark SQL on a warehouse's views ``facts`` and ``staging_<variable>``."""
     Warehouse(spark, warehouse_dir).create_views()
     return spark.sql(statement)
+
+
+def _month_folder(spark: SparkSession, store: str, run_date: date) -> str:
+    return FileStore(spark, store).folder(FileMonth.loaded_on(run_date))

@@ -37,6 +37,7 @@ def sized_session(spark: SparkSession, *inputs: str) -> SparkSession:
         "spark.sql.files.openCostInBytes": read_bytes // 4,
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * read_bytes,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": read_bytes // 4,
+        "spark.sql.execution.arrow.maxBytesPerBatch": READ_BYTES,
     }
     as_bytes = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     for name, ceiling in ceilings.items():

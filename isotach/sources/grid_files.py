@@ -19,7 +19,8 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from isotach.model import Box
 from isotach.sources.netcdf import GridFile, UnreadableFile
 
-_CELLS_PER_BATCH = 4_000_000
+# A slice of a small tile takes far more memory as Python objects than its cells do.
+_CELLS_PER_BATCH, _SLICES_PER_BATCH = 500_000, 2_000
 _SCHEMA = pa.schema(
     {
         "path": pa.string(),
@@ -75,7 +76,7 @@ def _decode(batches: Iterator[pa.RecordBatch], box: Box) -> Iterator[pa.RecordBa
             for row in _slice_rows(box, path, content.as_buffer()):
                 rows.append(row)
                 cell_count += len(row.get("cells", ()))
-                if cell_count >= _CELLS_PER_BATCH:
+                if cell_count >= _CELLS_PER_BATCH or len(rows) >= _SLICES_PER_BATCH:
                     yield pa.RecordBatch.from_pylist(rows, _SCHEMA)
                     rows, cell_count = [], 0
     yield pa.RecordBatch.from_pylist(rows, _SCHEMA)

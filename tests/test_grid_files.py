@@ -8,6 +8,7 @@ from contextlib import suppress
 from datetime import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from isotach.loading.staging import stage_grid_files
 from isotach.model import LOAD_BOX, TEMPERATURE
 from isotach.operators.grid import flatten
-from isotach.sources.grid_files import GridFiles
+from isotach.sources.grid_files import GridFiles, _decode
 from isotach.sources.netcdf import GridFile, UnreadableFile
 from tests.builders import INF, NAN, grid_file, hour, tuples
 
@@ -103,3 +104,10 @@ def test_the_slices_of_a_file_are_shared_out_among_tasks(spark, tmp_path, spread
 def test_a_file_with_packed_values_is_refused_with_the_reason():
     with pytest.raises(UnreadableFile, match="scale factor or an offset"):
         GridFile(io.BytesIO(CONTENT.replace(b"_FillValue", b"add_offset")))
+
+
+def test_the_slices_of_many_small_files_are_handed_on_in_small_batches():
+    files = pa.record_batch({"path": [f"{n}.nc" for n in range(1000)], "content": [CONTENT] * 1000})
+    sizes = [batch.num_rows for batch in _decode(iter([files]), LOAD_BOX)]
+    assert sum(sizes) == 1000 * len(TIMES)
+    assert max(sizes) <= 2000
