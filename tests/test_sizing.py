@@ -13,6 +13,7 @@ from tests.tasks import divided_stages
 SIZED_JOBS = [
     "monthly_load",
     "caller_gated_load",
+    "catchup_backfill",
 ]
 
 
