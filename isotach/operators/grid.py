@@ -29,19 +29,30 @@ def of_file_month(slices: DataFrame, month: FileMonth) -> DataFrame:
     return slices.where((F.col("file_year") == month.year) & (F.col("file_month") == month.month))
 
 
-def flatten(slices: DataFrame, box: Box | None = None, keep: Sequence[str] = ()) -> DataFrame:
+def flatten(
+    slices: DataFrame, box: Box | None = None, keep: Sequence[str] = (), *, gathered: bool = False
+) -> DataFrame:
     """One cell row per value of the well-formed slices, with the ``keep`` columns in front.
 
     Cells outside ``box`` or without coordinates are dropped, and missing values become null.
     Latitudes are tested first, so grid rows outside the box are never unpacked.
+
+    ``gathered`` is for callers that go on to collapse repeats. Exact copies of a slice count once,
+    and the grid rows are dealt out in order of time while still packed. All repeats of a cell are
+    then in one task, for a fraction of the bytes that shuffling the cells would take.
     """
     carried = [*keep, "var_name", "time0", "lons"]
     grid_row = F.expr("slice(cells, lat_no * size(lons) + 1, size(lons))")
-    return (
-        slices.where(is_well_formed())
+    whole = slices.where(is_well_formed()).select(*carried, "lats", "cells")
+    rows = (
+        (whole.distinct() if gathered else whole)
         .select(*carried, "cells", F.posexplode("lats").alias("lat_no", "lat"))
         .where(box.holds_lat() if box else is_present("lat"))
-        .select(*carried, "lat", F.posexplode(grid_row).alias("lon_no", "reading"))
+        .select(*carried, "lat", grid_row.alias("cells"))
+    )
+    return (
+        (rows.repartitionByRange("time0", "var_name", "lat") if gathered else rows)
+        .select(*carried, "lat", F.posexplode("cells").alias("lon_no", "reading"))
         .withColumns({"lon": F.get("lons", "lon_no"), "reading": present("reading")})
         .where(box.holds_lon() if box else is_present("lon"))
         .select(*keep, "var_name", *POINT, "time0", "reading")

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from isotach.plans.loads import warehouse_with_facts
 from isotach.sinks.warehouse import Warehouse
-from isotach.sources.tables import GRID_SLICES, SOURCE_OBJECTS, STAGED_READINGS, WEATHER_FACTS
+from isotach.sources.tables import (
+    GRID_SLICES,
+    SOURCE_OBJECTS,
+    STAGED_READINGS,
+    WEATHER_FACTS,
+    session_for,
+)
 from isotach.streaming.loads import FactLoad, SliceStaging
 from isotach.streaming.monitors import DailyQuality, LatestConditions, MonthReadiness
 from isotach.streaming.replay import replay
@@ -31,6 +37,7 @@ def stream_slice_staging(
 
     The smallest value ever delivered is kept, so a slice that comes again changes nothing.
     """
+    spark = session_for(spark, data_dir, GRID_SLICES)
     job = SliceStaging(Warehouse(spark, output))
     return replay(job, GRID_SLICES.read(spark, data_dir), "time0")
 
@@ -40,6 +47,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str, output: str | None = No
 
     A variable's first delivery counts. Returns the inserted rows, with when each was completed.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS, WEATHER_FACTS)
     job = FactLoad(warehouse_with_facts(spark, data_dir, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -51,6 +59,7 @@ def stream_daily_quality(
 
     They show a short or late delivery on the day, long before the month's gates would.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS)
     job = DailyQuality(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -62,6 +71,7 @@ def stream_latest_conditions(
 
     This feeds a live map. A revision replaces a value, but a late row for an older time does not.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS)
     job = LatestConditions(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -74,6 +84,7 @@ def stream_strong_wind_episodes(
     An episode is winds of 12 m/s or more, at most six hours apart. Late cells extend or join
     them.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS)
     job = StrongWindEpisodes(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -83,6 +94,7 @@ def stream_daily_close(spark: SparkSession, data_dir: str, output: str | None =
 
     The cut-off is the midnight three days on. A mean that was published never changes afterwards.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS)
     job = DailyClose(Warehouse(spark, output))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")
 
@@ -95,6 +107,7 @@ def stream_temperature_alerts(
     Far means beyond three standard deviations. A cell alerts once, and revisions withdraw
     nothing.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS, WEATHER_FACTS)
     job = TemperatureAlerts(Warehouse(spark, output))
     job.learn_normals(WEATHER_FACTS.read(spark, data_dir))
     return replay(job, STAGED_READINGS.read(spark, data_dir), "loaded_at")

@@ -37,10 +37,23 @@ class CellLedger:
         """All that counts so far."""
         return self._table.read().drop("day")
 
-    def merge(self, rows: DataFrame, tag: str = "", days: list[date] | None = None) -> TouchedDays:
-        """Take in a batch. A caller that knows its ``days`` saves a pass over it."""
+    def merge(
+        self,
+        rows: DataFrame,
+        tag: str = "",
+        days: list[date] | None = None,
+        *,
+        gathered: bool = False,
+    ) -> TouchedDays:
+        """Take in a batch. A caller that knows its ``days`` saves a pass over it.
+
+        Rows that are ``gathered`` in order of time are written where they are if all days are new.
+        """
         days = touched_days(rows, "time0") if days is None else days
         version, earlier = self._table.version(), self._table.read(day=days).drop("day")
-        winners = self._settle(rows.unionByName(earlier)).withColumn("day", F.to_date("time0"))
-        by_day = winners.hint("rebalance", "day")
+        all_new = set(map(str, days)).isdisjoint(self._table.partition_values("day"))
+        winners = self._settle(rows if all_new else rows.unionByName(earlier))
+        by_day = winners.withColumn("day", F.to_date("time0"))
+        if not (gathered and all_new):
+            by_day = by_day.hint("rebalance", "day")
         return TouchedDays(days, self._table.replace_partitions(by_day, tag, based_on=version))

@@ -34,10 +34,10 @@ class SliceStaging(StreamJob):
 
     def write(self, batch: DataFrame, tag: str) -> None:
         slices = batch.where(readings.is_variable())
-        cells = flatten(slices, self._box)
+        cells = flatten(slices, self._box, gathered=True)
         side_by_side(
             batch.sparkSession,
-            lambda: self.cells.merge(cells, tag, touched_days(slices, "time0")),
+            lambda: self.cells.merge(cells, tag, touched_days(slices, "time0"), gathered=True),
             lambda: self.malformed.append(batch.where(~is_well_formed()).hint("rebalance"), tag),
         )
 

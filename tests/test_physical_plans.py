@@ -15,9 +15,11 @@ from isotach.model import SPEED_100M, TEMPERATURE, Box, FileMonth
 from isotach.operators.grid import flatten, of_file_month
 from isotach.operators.readings import align
 from isotach.plans.loads import warehouse_with_facts
+from isotach.sinks.versioned import VersionedTable
 from isotach.sources.tables import GRID_SLICES
+from isotach.streaming.loads import SliceStaging
 from isotach.workspace import session_settings
-from tests.builders import START, deliveries, facts, whole_cell
+from tests.builders import START, deliveries, facts, slices, tuples, whole_cell
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
@@ -31,6 +33,24 @@ def plan_of(capsys) -> Callable[[DataFrame], str]:
     return explain
 
 
+@pytest.fixture
+def written_plans(monkeypatch, plan_of) -> list[str]:
+    """The plans of the rows that replace partitions of any table during the test."""
+    plans, replace = [], VersionedTable.replace_partitions
+
+    def noted(table: VersionedTable, rows: DataFrame, *args, **options) -> DataFrame:
+        plans.append(plan_of(rows))
+        return replace(table, rows, *args, **options)
+
+    monkeypatch.setattr(VersionedTable, "replace_partitions", noted)
+    return plans
+
+
+def shuffled_columns(plan: str) -> list[str]:
+    """For each shuffle of a plan, from the scan upwards, the columns that it moves."""
+    return re.findall(r"^\(\d+\) Exchange\nInput \[\d+\]: (.*)", plan, re.MULTILINE)
+
+
 def steps(plan: str) -> list[str]:
     """The names of a plan's operators, from the scan upwards."""
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
@@ -126,3 +146,13 @@ def test_jobs_on_a_warehouse_open_only_the_days_that_they_need(
     opened = [file for file in jobs()[job](spark, warehouse.root).inputFiles() if "/facts/" in file]
     assert [file.split("/")[-2] for file in opened] == [f"day={year}-09-01"]
     assert warehouse.root in opened[0]
+
+
+def test_streamed_slices_are_shuffled_packed_and_not_cell_by_cell(spark, warehouse, written_plans):
+    job, tile = SliceStaging(warehouse), (2020, 9, TEMPERATURE, START)
+    sent_twice = (*tile, [0.0, 1.0], [100.0, 101.0], [1.0, 2.0, 3.0, None])
+    overlapping = (*tile, [1.0, -0.0], [101.0, 151.0], [4.0, 5.0, 0.5, 6.0])
+    job.write(slices(spark, [sent_twice, sent_twice, overlapping]), "batch-0")
+    staged = tuples(job.cells.read(), "lat", "lon", "reading")
+    assert staged == [(0, 100, 1), (0, 101, 0.5), (1, 100, 3), (1, 101, 4)]
+    assert ["cells#" in moved for moved in shuffled_columns(written_plans[0])] == [True, True]

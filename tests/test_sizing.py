@@ -14,6 +14,7 @@ SIZED_JOBS = [
     "monthly_load",
     "caller_gated_load",
     "catchup_backfill",
+    "stream_slice_staging",
 ]
 
 
