@@ -20,6 +20,7 @@ from isotach.sources.tables import (
     TURBINE_CURVES,
     WEATHER_FACTS,
     WIND_SITES,
+    session_for,
 )
 
 
@@ -178,6 +179,7 @@ def typical_weather_year(spark: SparkSession, data_dir: str) -> DataFrame:
     Energy simulations need real sequences, which averages smooth away. Each calendar month comes
     from the year whose values are distributed most like those of all years.
     """
+    spark = session_for(spark, data_dir, WEATHER_FACTS, widening=True)
     return typical_year(WEATHER_FACTS.read(spark, data_dir))
 
 

@@ -19,12 +19,15 @@ MAX_READ_TASKS = 10_000
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
-def sized_session(spark: SparkSession, *inputs: str) -> SparkSession:
+def sized_session(spark: SparkSession, *inputs: str, widening: bool = False) -> SparkSession:
     """A session with the settings of ``spark`` and small tasks, for a job on the given paths.
 
     Spark has no such options per query, and reads them only when a result is computed. So they
     go into a new session, which has its own temporary views, and ``spark`` stays as it is.
     Where ``spark`` asks for even smaller tasks, that holds.
+
+    A ``widening`` job holds each shuffled row many times over, as in a neighbourhood or a chain
+    of windows. Its tasks get a quarter as many.
     """
     sized = spark.newSession()
     for name, value in spark.conf.getAll.items() - sized.conf.getAll.items():
@@ -32,10 +35,11 @@ def sized_session(spark: SparkSession, *inputs: str) -> SparkSession:
 
     total = sum(Folder(spark, path).size() for path in inputs)
     read_bytes = max(READ_BYTES, total // MAX_READ_TASKS)
+    shuffled_bytes = read_bytes // 2 if widening else 2 * read_bytes
     ceilings = {
         "spark.sql.files.maxPartitionBytes": read_bytes,
         "spark.sql.files.openCostInBytes": read_bytes // 4,
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": 2 * read_bytes,
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": shuffled_bytes,
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": read_bytes // 4,
         "spark.sql.execution.arrow.maxBytesPerBatch": READ_BYTES,
     }

@@ -69,9 +69,12 @@ class InputFacts(InputTable):
         return super().read(spark, data_dir).where(falls_on("ts", days))
 
 
-def session_for(spark: SparkSession, data_dir: str, *tables: InputTable) -> SparkSession:
+def session_for(
+    spark: SparkSession, data_dir: str, *tables: InputTable, widening: bool = False
+) -> SparkSession:
     """The :func:`sized_session` for a job on these tables."""
-    return sized_session(spark, *(table.location(spark, data_dir) for table in tables))
+    inputs = (table.location(spark, data_dir) for table in tables)
+    return sized_session(spark, *inputs, widening=widening)
 
 
 SOURCE_OBJECTS = InputTable(

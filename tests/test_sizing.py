@@ -15,6 +15,7 @@ SIZED_JOBS = [
     "caller_gated_load",
     "catchup_backfill",
     "stream_slice_staging",
+    "typical_weather_year",
 ]
 
 
