@@ -12,7 +12,7 @@ from isotach.learning import forecasts
 from isotach.model import GRID_STEP
 from isotach.operators.regrid import regrid
 from isotach.sinks.warehouse import Warehouse
-from isotach.sources.tables import AREA_BOXES, WEATHER_FACTS
+from isotach.sources.tables import AREA_BOXES, WEATHER_FACTS, session_for
 
 
 def daily_point_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -168,6 +168,7 @@ def vorticity_divergence(
     They mark where weather systems turn and where air converges. A cell needs all four
     neighbours.
     """
+    spark = session_for(spark, data_dir, WEATHER_FACTS, widening=True)
     return wind_field.vorticity_and_divergence(WEATHER_FACTS.read(spark, data_dir), grid_step)
 
 

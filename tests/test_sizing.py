@@ -16,6 +16,7 @@ SIZED_JOBS = [
     "catchup_backfill",
     "stream_slice_staging",
     "typical_weather_year",
+    "vorticity_divergence",
 ]
 
 
