@@ -12,7 +12,13 @@ from isotach.operators import grid
 from isotach.operators.readings import is_variable
 from isotach.sinks.warehouse import Warehouse
 from isotach.sources import bulk_text, listing
-from isotach.sources.tables import GRID_SLICES, SOURCE_OBJECTS, STAGED_READINGS, WEATHER_FACTS
+from isotach.sources.tables import (
+    GRID_SLICES,
+    SOURCE_OBJECTS,
+    STAGED_READINGS,
+    WEATHER_FACTS,
+    session_for,
+)
 
 
 def source_availability_gate(
@@ -79,6 +85,7 @@ def stage_month(
     Repeated slices give repeated rows, so that the gates see what was delivered. Malformed slices
     go to quarantine. Returns staging as it is read back.
     """
+    spark = session_for(spark, data_dir, GRID_SLICES)
     warehouse = Warehouse(spark, output)
     stage_slices(warehouse, GRID_SLICES.read(spark, data_dir), month)
     return warehouse.staging.read()
@@ -92,6 +99,7 @@ def stage_variable(
     output: str | None = None,
 ) -> DataFrame:
     """Stage one variable anew, as when it was published again, and leave the others as they are."""
+    spark = session_for(spark, data_dir, GRID_SLICES)
     slices = GRID_SLICES.read(spark, data_dir)
     staged = stage_slices(Warehouse(spark, output), slices, month, variables=[variable])
     return staged.cells.drop("var_name").withColumnRenamed("reading", variable)

@@ -17,6 +17,7 @@ SIZED_JOBS = [
     "stream_slice_staging",
     "typical_weather_year",
     "vorticity_divergence",
+    "stage_month",
 ]
 
 
