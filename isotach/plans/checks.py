@@ -15,6 +15,7 @@ from isotach.sources.tables import (
     GRID_SLICES,
     STAGED_READINGS,
     WEATHER_FACTS,
+    session_for,
 )
 
 
@@ -111,6 +112,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A load collapses or drops these without a word, so this is where to see what it decided.
     """
+    spark = session_for(spark, data_dir, STAGED_READINGS)
     return staging_audits.key_violations(STAGED_READINGS.read(spark, data_dir))
 
 

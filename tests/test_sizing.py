@@ -18,6 +18,7 @@ SIZED_JOBS = [
     "typical_weather_year",
     "vorticity_divergence",
     "stage_month",
+    "key_violations",
 ]
 
 
