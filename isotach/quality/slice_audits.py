@@ -45,7 +45,7 @@ def count_verdicts(checked: DataFrame) -> DataFrame:
 def field_summary(slices: DataFrame, box: Box = LOAD_BOX) -> DataFrame:
     """Size, holes, extremes and area-weighted mean of each variable's map at each time label."""
     return (
-        smallest_readings(flatten(slices, box))
+        smallest_readings(flatten(slices, box, gathered=True))
         .withColumn("weight", F.when(F.isnotnull("reading"), area_weight()))
         .groupBy("var_name", "time0")
         .agg(

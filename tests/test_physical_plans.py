@@ -15,6 +15,7 @@ from isotach.model import SPEED_100M, TEMPERATURE, Box, FileMonth
 from isotach.operators.grid import flatten, of_file_month
 from isotach.operators.readings import align
 from isotach.plans.loads import warehouse_with_facts
+from isotach.quality.slice_audits import field_summary
 from isotach.sinks.versioned import VersionedTable
 from isotach.sources.tables import GRID_SLICES
 from isotach.streaming.loads import SliceStaging
@@ -156,3 +157,11 @@ def test_streamed_slices_are_shuffled_packed_and_not_cell_by_cell(spark, warehou
     staged = tuples(job.cells.read(), "lat", "lon", "reading")
     assert staged == [(0, 100, 1), (0, 101, 0.5), (1, 100, 3), (1, 101, 4)]
     assert ["cells#" in moved for moved in shuffled_columns(written_plans[0])] == [True, True]
+
+
+def test_a_field_summary_shuffles_no_single_cells(spark, plan_of):
+    tile = (2020, 9, TEMPERATURE, START, [0.0], [100.0, 101.0])
+    summary = field_summary(slices(spark, [(*tile, [1.0, 5.0]), (*tile, [2.0, 3.0])]))
+    shuffles = shuffled_columns(plan_of(summary))
+    assert shuffles and not [moved for moved in shuffles if "lon#" in moved]
+    assert tuples(summary) == [(TEMPERATURE, START, 2, 0, 1, 3, 2)]

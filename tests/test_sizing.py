@@ -19,6 +19,7 @@ SIZED_JOBS = [
     "vorticity_divergence",
     "stage_month",
     "key_violations",
+    "grid_field_summary",
 ]
 
 
