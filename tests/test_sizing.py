@@ -20,6 +20,7 @@ SIZED_JOBS = [
     "stage_month",
     "key_violations",
     "grid_field_summary",
+    "revision_diff",
 ]
 
 
