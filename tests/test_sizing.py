@@ -22,6 +22,7 @@ SIZED_JOBS = [
     "grid_field_summary",
     "revision_diff",
     "tsv_export_reload",
+    "neighbour_outliers",
 ]
 
 
