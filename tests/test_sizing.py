@@ -23,6 +23,7 @@ SIZED_JOBS = [
     "revision_diff",
     "tsv_export_reload",
     "neighbour_outliers",
+    "pressure_low_tracks",
 ]
 
 
