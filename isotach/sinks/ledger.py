@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from isotach.model import CELL
 from isotach.operators.periods import touched_days
 from isotach.sinks.versioned import VersionedTable
 
@@ -47,13 +48,16 @@ class CellLedger:
     ) -> TouchedDays:
         """Take in a batch. A caller that knows its ``days`` saves a pass over it.
 
+        The batch is settled alone first, which shrinks a flooded key. One shuffle by time then
+        both brings it to the earlier rows and lays out the files, whose order packs them well.
         Rows that are ``gathered`` in order of time are written where they are if all days are new.
         """
         days = touched_days(rows, "time0") if days is None else days
         version, earlier = self._table.version(), self._table.read(day=days).drop("day")
         all_new = set(map(str, days)).isdisjoint(self._table.partition_values("day"))
-        winners = self._settle(rows if all_new else rows.unionByName(earlier))
-        by_day = winners.withColumn("day", F.to_date("time0"))
+        winners = self._settle(rows)
         if not (gathered and all_new):
-            by_day = by_day.hint("rebalance", "day")
+            together = winners.unionByName(earlier).repartitionByRange(*CELL)
+            winners = (together if all_new else self._settle(together)).sortWithinPartitions(*CELL)
+        by_day = winners.withColumn("day", F.to_date("time0"))
         return TouchedDays(days, self._table.replace_partitions(by_day, tag, based_on=version))

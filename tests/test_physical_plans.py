@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 
 from isotach.cli import jobs
 from isotach.model import SPEED_100M, TEMPERATURE, Box, FileMonth
+from isotach.operators.deliveries import LATEST
 from isotach.operators.grid import flatten, of_file_month
 from isotach.operators.readings import align
 from isotach.plans.loads import warehouse_with_facts
 from isotach.quality.slice_audits import field_summary
+from isotach.sinks.ledger import CellLedger
 from isotach.sinks.versioned import VersionedTable
 from isotach.sources.tables import GRID_SLICES
 from isotach.streaming.loads import SliceStaging
@@ -165,3 +167,12 @@ def test_a_field_summary_shuffles_no_single_cells(spark, plan_of):
     shuffles = shuffled_columns(plan_of(summary))
     assert shuffles and not [moved for moved in shuffles if "lon#" in moved]
     assert tuples(summary) == [(TEMPERATURE, START, 2, 0, 1, 3, 2)]
+
+
+def test_a_ledger_shuffles_its_earlier_rows_once(spark, tmp_path, written_plans):
+    ledger = CellLedger(spark, str(tmp_path), LATEST.schema, LATEST.settle)
+    for reading in (2.0, 1.0):
+        ledger.merge(LATEST.spread(deliveries(spark, whole_cell(START, START, reading))))
+    assert tuples(LATEST.readings(ledger.read()), TEMPERATURE) == [(2.0,)]
+    above_earlier_rows = re.split(r"\(\d+\) Scan parquet", written_plans[1])[1]
+    assert steps(above_earlier_rows).count("Exchange") == 1

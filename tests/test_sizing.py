@@ -24,6 +24,7 @@ SIZED_JOBS = [
     "tsv_export_reload",
     "neighbour_outliers",
     "pressure_low_tracks",
+    "daily_upsert",
 ]
 
 
