@@ -25,6 +25,8 @@ SIZED_JOBS = [
     "neighbour_outliers",
     "pressure_low_tracks",
     "daily_upsert",
+    "batch_dedupe",
+    "wide_pivot",
 ]
 
 
