@@ -20,6 +20,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from isotach.sizing import rows_per_file
 from isotach.workspace import Folder, parquet_writer
 
 COMMITS = "_commits"
@@ -152,6 +153,7 @@ class VersionedTable:
 
         name = f"version={state.version + 1}-{uuid.uuid4().hex[:8]}"
         writer = parquet_writer(rows.to(self._schema))
+        writer.option("maxRecordsPerFile", rows_per_file(self._spark))
         writer.partitionBy(*self._partition_by).save(self._folder / name)
         held = self._folder.glob(name + "/*=*" * len(self._partition_by))
         written = [path.partition("/")[2] for path in held]

@@ -16,6 +16,11 @@ from isotach.workspace import Folder
 READ_BYTES = 4 * 2**20
 MAX_READ_TASKS = 10_000
 
+# A field that hardly varies, such as snow in summer, packs a whole month into one small row group,
+# which no reader can split. Spark charges a task for every file that it opens, so a limit on the
+# rows of a file also limits those of a task, however well they compress.
+FILE_ROWS = 250_000
+
 _FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
 
@@ -53,3 +58,9 @@ def sized_session(spark: SparkSession, *inputs: str, widening: bool = False) ->
     for name, value in OPEN_WRITERS.items():
         sized.conf.set(name, spark.conf.get(name, value))
     return sized
+
+
+def rows_per_file(spark: SparkSession) -> int:
+    """The rows after which a table's writer starts a new file; fewer if ``spark`` asks for that."""
+    asked = int(spark.conf.get("spark.sql.files.maxRecordsPerFile"))
+    return asked if 0 < asked < FILE_ROWS else FILE_ROWS

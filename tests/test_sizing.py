@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from isotach.cli import jobs
 from isotach.functions.literals import literals
 from isotach.model import PRESSURE, SPEED_100M, TEMPERATURE, U_100M, V_100M, VARIABLES
+from isotach.sinks.warehouse import Warehouse
 from isotach.sizing import READ_BYTES, sized_session
 from tests.tasks import divided_stages
 
@@ -77,3 +79,30 @@ def test_a_sized_session_takes_over_the_settings_and_leaves_them_as_they_are(spa
     assert sized.get("spark.sql.session.timeZone") == "Asia/Tokyo"
     assert sized.get("spark.sql.files.maxPartitionBytes") == "1024"
     assert sized.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum") == "100"
+
+
+def test_a_staged_field_that_compresses_to_nearly_nothing_is_read_in_small_tasks(spark, tmp_path):
+    snowless = spark.range(300, numPartitions=1).selectExpr(
+        "2020 AS file_year",
+        "10 AS file_month",
+        "'snow_density' AS var_name",
+        "TIMESTAMP_NTZ'2020-10-01' + INTERVAL 1 HOUR * id AS time0",
+        "transform(sequence(0, 99), i -> -i / 8) AS lats",
+        "transform(sequence(0, 99), i -> 100 + i / 8) AS lons",
+        "array_repeat(float(100), 10000) AS cells",
+    )
+    snowless.write.parquet(f"{tmp_path}/grid_slices.parquet")
+    plain = spark.newSession()
+    plain.conf.set("spark.sql.files.openCostInBytes", "4m")
+    plain.conf.set("spark.sql.leafNodeDefaultParallelism", 1)
+    staged = jobs()["stage_month"](plain, str(tmp_path))
+    per_task = [rows for _, rows in staged.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 3_000_000
+    assert max(per_task) <= 1_000_000
+
+
+def test_a_session_that_asks_for_fewer_rows_per_file_gets_them(spark, tmp_path):
+    own = spark.newSession()
+    own.conf.set("spark.sql.files.maxRecordsPerFile", 10)
+    written = Warehouse(own, str(tmp_path)).publish("products/ids", own.range(35, numPartitions=1))
+    assert len(written.inputFiles()) == 4 and written.count() == 35
